@@ -22,11 +22,12 @@ _FIELDS = (
 BRANCH_FIELDS = tuple(name for name, _, _ in _FIELDS)
 
 
-def encode_id() -> str:
-    """The id of a row that has the seven fields as columns. Whole thresholds are written without decimals."""
+def encode_id(direction: str = "direction", threshold: str = "threshold") -> str:
+    """The id of a row that has the fields as columns. Whole thresholds are written without decimals."""
     spelled = {
         "indicator": "lower(indicator)",
-        "threshold": "if(threshold = floor(threshold), string(floor(threshold)), string(threshold))",
+        "direction": direction,
+        "threshold": f"if({threshold} = floor({threshold}), string(floor({threshold})), string({threshold}))",
     }
     return f"concat_ws('-', {', '.join(spelled.get(name, f'string({name})') for name in BRANCH_FIELDS)})"
 

@@ -6,6 +6,7 @@ last d days is above t". So all shuffles, sorts and windows run per series, and
 joined in afterwards. For the standard grid that is 108 times fewer rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,17 @@ from rulescreen.functions.numeric import price_change
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
 from rulescreen.functions.sql import named, sorted_list
 from rulescreen.operators.bars import histories
-from rulescreen.operators.grid import with_variants
+from rulescreen.operators.grid import grid_members
 from rulescreen.operators.keyed import with_bundle
 from rulescreen.operators.rsi import rsi_by_bar, with_rsi
-from rulescreen.session import materialize, spread
+from rulescreen.session import materialize, scatter, spread
 from rulescreen.settings import GRID_DAYS
 
 SERIES_FIELDS = ("indicator", "period", "indicator_ticker", "days", "trading_ticker")
 
+_EXTREMES = ("lowest", "highest")
+_PREVIOUS_EXTREMES = ("previous_lowest", "previous_highest")
+
 # A window frame cannot depend on a column. Spacing a series' rows FRAME_WIDTH / days apart on an artificial
 # axis makes one constant range frame hold exactly `days` rows, for every days up to the root of the width.
 _FRAME_WIDTH = 1 << 40
@@ -33,35 +37,31 @@ _FRAME_WIDTH = 1 << 40
 class RuleSet:
     """Rules grouped by the series they share.
 
-    ``series`` has a ``series_id`` and the ``SERIES_FIELDS``; ``rules`` has the ``series_id``, ``branch``,
-    ``direction`` and ``threshold``. ``has_streaks`` tells whether any rule needs more than one day.
+    A row of ``series`` has a ``series_id``, the ``SERIES_FIELDS`` and its ``members``: a bounded array of
+    ``branch``, ``direction`` and ``threshold``. Days before its ``since``, which is usually null, are left out.
+    ``has_streaks`` tells whether any rule needs more than one day.
     """
 
     series: DataFrame
-    rules: DataFrame
     has_streaks: bool
 
     @classmethod
     def of_rules(cls, rules: DataFrame) -> "RuleSet":
         """Group rules given by their fields. A series with very many rules is computed once per bundle."""
-        grouped = materialize(
+        series = materialize(
             with_bundle(rules, SERIES_FIELDS, "branch")
             .groupBy(*SERIES_FIELDS, "bundle")
-            .agg(*named(members="collect_list(struct(branch, direction, threshold))"))
-            .withColumn("series_id", F.monotonically_increasing_id())
-        )
-        return cls(
-            grouped.select("series_id", *SERIES_FIELDS),
-            grouped.select("series_id", F.inline("members")),
-            has_streaks=not grouped.where("days > 1").isEmpty(),
+            .agg(*named(members=sorted_list("branch", "direction", "threshold")))
+            .select(*named(series_id="monotonically_increasing_id()", since="date(NULL)"), *SERIES_FIELDS, "members")
         )
+        return cls(series, has_streaks=not series.where("days > 1").isEmpty())
 
     @classmethod
-    def of_grid(cls, grid_series: DataFrame) -> "RuleSet":
+    def of_grid(cls, grid_series: DataFrame, since: str = "date(NULL)") -> "RuleSet":
         """Give each row of ``Grid.series`` all thresholds and directions of the grid."""
-        series = materialize(grid_series.select(*named(series_id="monotonically_increasing_id()"), *SERIES_FIELDS))
-        rules = with_variants(spread(series, "series_id")).select("series_id", "branch", "direction", "threshold")
-        return cls(series, rules, has_streaks=GRID_DAYS > 1)
+        numbered = grid_series.select(*named(series_id="monotonically_increasing_id()", since=since), *SERIES_FIELDS)
+        series = spread(materialize(numbered), "series_id").select("*", *named(members=grid_members()))
+        return cls(series, has_streaks=GRID_DAYS > 1)
 
 
 @dataclass(frozen=True)
@@ -78,60 +78,58 @@ class Evaluation:
     series_days: DataFrame
 
     def where(self, condition: str) -> "Evaluation":
-        """Keep only some days. Their signals and changes still rest on the whole history."""
+        """Keep only some days. Their signals and changes still rest on the days before them."""
         return replace(self, series_days=self.series_days.where(condition))
 
-    def with_rules(self, per_series: DataFrame) -> DataFrame:
+    def for_each_rule(self, per_series: DataFrame) -> DataFrame:
         """Repeat rows that are partitioned by ``series_id`` for each of the series' rules, without a shuffle."""
-        return per_series.join(self.rule_set.rules.hint("merge"), "series_id")
+        return self._with_members(per_series).select(*per_series.columns, F.inline("members"))
 
     def daily(self) -> DataFrame:
         """One row per rule and day with ``condition_met``, ``position`` and ``trade_returns_day``.
 
         The position is the previous row's signal, so that no return is earned with hindsight.
         """
-        signals = named(
-            condition_met=f"int({fires('lowest', 'highest')})",
-            position=f"if(row_no = 1, NULL, int({fires('previous_lowest', 'previous_highest')}))",
-        )
-        signalled = self.with_rules(self.series_days).select("*", *signals)
-        return signalled.select("*", *named(trade_returns_day=gross_factor("position", "change")))
+        return _with_returns(self.for_each_rule(self.series_days))
+
+    def daily_by_month(self) -> DataFrame:
+        """The rows of ``daily``, arranged for the daily store: by month, then rule, then date.
+
+        Months are packed per series for the shuffle and only unpacked for each rule behind it.
+        """
+        months = _packed(self.series_days, ("row_no", "close_price", "change", *_EXTREMES, *_PREVIOUS_EXTREMES))
+        by_month = self._with_members(months).hint("rebalance", "month_start")
+        ordered = by_month.sortWithinPartitions("month_start", F.expr("members[0].branch"))
+        by_rule = ordered.select("month_start", "month_days", F.inline("members"))
+        return _with_returns(by_rule.select("month_start", "branch", "direction", "threshold", F.inline("month_days")))
 
     def rule_months(self, keep_infinite: bool = False) -> DataFrame:
-        """One row per rule and ``month_start`` with the parallel arrays ``dates``, ``signals`` and ``factors``.
+        """One row per rule and ``month_start`` with the parallel arrays ``dates`` and ``factors``.
 
-        Days are packed per series, so rows per rule and day never exist. Infinite factors become 1 unless kept.
+        Rows per rule and day never exist. Infinite factors become 1 unless they are kept.
         """
         held = gross_factor("1", "change")
-        outcomes = named(if_held=held if keep_infinite else infinite_as_cash(held), if_not=gross_factor("0", "change"))
-        day_fields = ("if_held", "if_not", "lowest", "highest", "previous_lowest", "previous_highest")
-        months = (
-            self.series_days.select("*", *outcomes)
-            .groupBy("series_id", *named(month_start=month_of("trade_date")))
-            .agg(*named(month_days=sorted_list("trade_date", *day_fields)))
-        )
+        outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
+        months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *_PREVIOUS_EXTREMES))
         is_held = fires("d.previous_lowest", "d.previous_highest")
-        return self.with_rules(months).select(
-            "branch",
-            "month_start",
-            *named(
-                dates="month_days.trade_date",
-                signals=f"transform(month_days, d -> int({fires('d.lowest', 'd.highest')}))",
-                factors=f"transform(month_days, d -> if({is_held}, d.if_held, d.if_not))",
-            ),
+        return self.for_each_rule(months.select("*", *named(dates="month_days.trade_date"))).select(
+            "branch", "month_start", "dates", *named(factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))")
         )
 
+    def _with_members(self, per_series: DataFrame) -> DataFrame:
+        return per_series.join(self.rule_set.series.select("series_id", "members").hint("merge"), "series_id")
+
 
 def evaluate_rsi(rule_set: RuleSet, closes: DataFrame) -> Evaluation:
     """Evaluate RSI rules on clean closes, computing only the periods that some rule reads."""
-    work = _series_bundles(rule_set.series, "indicator_ticker").select(
-        "*", *named(periods="array_distinct(wanted.period)")
-    )
     signal_histories = histories(closes).withColumnRenamed("ticker", "indicator_ticker")
-    requests = spread(work.join(signal_histories, "indicator_ticker"), "indicator_ticker", "bundle")
-    by_bar = rsi_by_bar(with_rsi(requests.select("wanted", "periods", "bars")), "wanted", "periods")
-    readings = by_bar.select("trade_date", "periods", "rsi", F.inline("wanted")).select(
-        "*", *named(indicator_value="element_at(rsi, int(array_position(periods, period)))")
+    requests = _shared_out(rule_set, signal_histories, ["indicator_ticker"]).select(
+        "wanted", "bars", *named(periods="array_distinct(wanted.period)")
+    )
+    readings = (
+        rsi_by_bar(with_rsi(requests), "wanted", "periods")
+        .select("trade_date", "periods", "rsi", F.inline("wanted"))
+        .select("*", *named(indicator_value="element_at(rsi, int(array_position(periods, period)))"))
     )
     return Evaluation(rule_set, _align(readings, closes, rule_set.has_streaks))
 
@@ -144,29 +142,29 @@ def evaluate_indicators(rule_set: RuleSet, indicators: DataFrame, closes: DataFr
         .groupBy(*keys)
         .agg(*named(readings="collect_list(struct(trade_date, indicator_value))"))
     )
-    work = spread(_series_bundles(rule_set.series, *keys).join(packed, keys), *keys, "bundle")
-    readings = work.select("wanted", F.inline("readings")).select("trade_date", "indicator_value", F.inline("wanted"))
+    by_day = _shared_out(rule_set, packed, keys).select("wanted", F.inline("readings"))
+    readings = by_day.select("trade_date", "indicator_value", F.inline("wanted"))
     return Evaluation(rule_set, _align(readings, closes, rule_set.has_streaks))
 
 
-def _series_bundles(series: DataFrame, *source: str) -> DataFrame:
-    """The series that read each source, as arrays of bounded size, so that a popular source is shared out."""
-    return (
-        with_bundle(series, source, "series_id")
-        .groupBy(*source, "bundle")
-        .agg(*named(wanted="collect_list(struct(series_id, period, days, trading_ticker))"))
+def _shared_out(rule_set: RuleSet, sources: DataFrame, keys: list[str]) -> DataFrame:
+    """Each source with the series that read it as ``wanted``. A popular source is copied to several tasks."""
+    bundles = (
+        with_bundle(rule_set.series, keys, "series_id")
+        .groupBy(*keys, "bundle")
+        .agg(*named(wanted="collect_list(struct(series_id, period, days, trading_ticker, since))"))
     )
+    return scatter(bundles.join(sources, keys), *keys, "bundle")
 
 
 def _align(readings: DataFrame, closes: DataFrame, has_streaks: bool) -> DataFrame:
     """Keep the readings on which the traded ticker has a close, and look back along those common days."""
-    traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price")
-    common = readings.select("series_id", "period", "days", "trading_ticker", "trade_date", "indicator_value").join(
-        traded, ["trading_ticker", "trade_date"]
-    )
-    rows = spread(common.drop("trading_ticker"), "series_id")
+    # Spark takes exploded rows to be as small as their source; without the hint it would broadcast the readings.
+    traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price").hint("shuffle_hash")
+    common = readings.where("since IS NULL OR trade_date >= since").join(traded, ["trading_ticker", "trade_date"])
+    rows = spread(common.select("series_id", "period", "days", "trade_date", "indicator_value", "close_price"), "series_id")
     in_order = "PARTITION BY series_id ORDER BY trade_date"
-    extremes = {"lowest": "indicator_value", "highest": "indicator_value"}
+    extremes = dict.fromkeys(_EXTREMES, "indicator_value")
     if has_streaks:
         spacing = f"(({_FRAME_WIDTH} + days - 1) div days)"
         rows = rows.select("*", *named(place=f"row_number() OVER ({in_order}) * {spacing}"))
@@ -174,12 +172,23 @@ def _align(readings: DataFrame, closes: DataFrame, has_streaks: bool) -> DataFra
         streak = f"OVER ({in_order} RANGE BETWEEN {_FRAME_WIDTH - 1} PRECEDING AND CURRENT ROW)"
         extremes = {
             name: f"if(count(indicator_value) {streak} = days, {extreme}(indicator_value) {streak}, NULL)"
-            for name, extreme in (("lowest", "min"), ("highest", "max"))
+            for name, extreme in zip(_EXTREMES, ("min", "max"))
         }
     looking_back = named(
         row_no=f"row_number() OVER ({in_order})",
         change=price_change("close_price", f"lag(close_price) OVER ({in_order})"),
-        previous_lowest=f"lag(lowest) OVER ({in_order})",
-        previous_highest=f"lag(highest) OVER ({in_order})",
+        **{f"previous_{name}": f"lag({name}) OVER ({in_order})" for name in _EXTREMES},
     )
     return rows.select("*", *named(**extremes)).select("*", *looking_back).drop("place")
+
+
+def _packed(series_days: DataFrame, fields: Sequence[str]) -> DataFrame:
+    by_month = series_days.groupBy("series_id", *named(month_start=month_of("trade_date")))
+    return by_month.agg(*named(month_days=sorted_list("trade_date", *fields)))
+
+
+def _with_returns(rule_days: DataFrame) -> DataFrame:
+    signals = named(
+        condition_met=f"int({fires(*_EXTREMES)})", position=f"if(row_no = 1, NULL, int({fires(*_PREVIOUS_EXTREMES)}))"
+    )
+    return rule_days.select("*", *signals).select("*", *named(trade_returns_day=gross_factor("position", "change")))

@@ -1,18 +1,28 @@
 """The rule grid: every combination of indicator period, signal ticker, threshold, direction and traded ticker."""
 
+import itertools
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.branch_ids import BRANCH_FIELDS, encode_id
-from rulescreen.functions.sql import constant, named
+from rulescreen.functions.sql import constant, named, struct_of
 from rulescreen.operators.branches import IS_RSI_RULE
 from rulescreen.operators.keyed import combine_axes
 from rulescreen.operators.ranking import first_rows
 from rulescreen.operators.tickers import list_entries
 from rulescreen.settings import GRID_DAYS, GRID_DIRECTIONS, GRID_THRESHOLDS, RSI_PERIODS
 
+RULES_PER_SERIES = len(GRID_THRESHOLDS) * len(GRID_DIRECTIONS)
+
+_VARIANTS = constant(
+    [
+        {"variant_no": number, "threshold": threshold, "direction": direction}
+        for number, (threshold, direction) in enumerate(itertools.product(GRID_THRESHOLDS, GRID_DIRECTIONS))
+    ],
+    "array<struct<variant_no int, threshold double, direction string>>",
+)
 _GENERATION_ORDER = ("indicator_line", "signal_line", "period", "variant_no", "traded_line")
 
 
@@ -39,9 +49,13 @@ def rsi_periods(spec: DataFrame) -> list[int]:
 
 def variants() -> Column:
     """A generator of the grid's ``threshold`` and ``direction`` combinations, numbered by ``variant_no``."""
-    pairs = [(threshold, direction) for threshold in GRID_THRESHOLDS for direction in GRID_DIRECTIONS]
-    rows = [{"variant_no": no, "threshold": pair[0], "direction": pair[1]} for no, pair in enumerate(pairs)]
-    return F.inline(F.expr(constant(rows, "array<struct<variant_no int, threshold double, direction string>>")))
+    return F.expr(f"inline({_VARIANTS})")
+
+
+def grid_members() -> str:
+    """A series' grid rules as an array of ``branch``, ``direction`` and ``threshold``."""
+    fields = {"direction": "v.direction", "threshold": "v.threshold"}
+    return f"transform({_VARIANTS}, v -> {struct_of({'branch': encode_id(**fields), **fields})})"
 
 
 def with_variants(series: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from rulescreen.functions.dates import month_of
 from rulescreen.functions.sql import named
 from rulescreen.session import parallelism, spread
 
+BUNDLE_ROWS = 256
 _TILES_PER_TASK = 8
-_BUNDLE_ROWS = 256
 _MONTH_DAYS = range(1, 32)
 
 # The dates that `latest_per_day` found a value for, in the order of `array_compact(slots)`.
@@ -36,28 +36,26 @@ def latest_per_day(rows: DataFrame, key: str, value: str, version: str) -> DataF
     return rows.select(key, *dated).groupBy(key, "month_start").agg(*named(slots=f"array({slots})"))
 
 
-def with_bundle(rows: DataFrame, keys: Sequence[str], identity: str, size: int = _BUNDLE_ROWS) -> DataFrame:
-    """Add ``bundle``, a salt that splits each key's rows into groups of about ``size``.
+def with_bundle(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """Add ``bundle``, a salt that splits each key's rows into groups of about ``BUNDLE_ROWS``.
 
     Only large keys are split, and each no further than it needs. ``identity`` tells a key's rows apart.
     """
-    counts = rows.groupBy(*keys).agg(*named(bundles=f"ceil(count(*) / {size})"))
     salt = named(bundle=f"pmod(xxhash64({identity}), bundles)")
-    return rows.join(counts, list(keys)).select(*rows.columns, *salt)
+    return rows.join(_bundle_counts(rows, keys), list(keys)).select(*rows.columns, *salt)
 
 
 def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """An inner many-to-many join in which no task gets the whole output of a large key.
 
-    Adaptive execution only sees skew in a join's input. Here ``split`` is cut into bundles, and a key's rows
-    in ``copied`` are repeated once per bundle.
+    Adaptive execution only sees skew in a join's input. Here ``split`` is cut into bundles, a key's rows in
+    ``copied`` are repeated once per bundle, and the bundles are spread over the cluster.
     """
-    bundled = with_bundle(split, keys, identity)
-    bundles = bundled.groupBy(*keys).agg(*named(last_bundle="max(bundle)"))
-    copies = copied.join(bundles, list(keys)).select(
-        *copied.columns, *named(bundle="explode(sequence(0L, last_bundle))")
+    copies = copied.join(_bundle_counts(split, keys), list(keys)).select(
+        *copied.columns, *named(bundle="explode(sequence(0L, bundles - 1))")
     )
-    return bundled.join(copies, [*keys, "bundle"]).drop("bundle")
+    bundled = spread(with_bundle(split, keys, identity), *keys, "bundle")
+    return copies.join(bundled.hint("shuffle_hash"), [*keys, "bundle"]).drop("bundle")
 
 
 def combine_axes(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
@@ -70,3 +68,7 @@ def combine_axes(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
     cut = spread(long_axis.select("*", *named(tile=f"pmod(hash(*), {tiles})")), "tile")
     copied = short_axis.select("*", *named(tile=f"explode(sequence(0, {tiles - 1}))"))
     return cut.join(copied.hint("merge"), "tile").drop("tile")
+
+
+def _bundle_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*named(bundles=f"ceil(count(*) / {BUNDLE_ROWS})"))

@@ -19,7 +19,7 @@ from rulescreen.operators.branches import decode
 from rulescreen.operators.calendars import PAIR
 from rulescreen.operators.graphs import connected_components, relabel
 from rulescreen.operators.keyed import salted_join
-from rulescreen.session import materialize, spread
+from rulescreen.session import materialize, scatter, spread
 
 FAMILY_SIMILARITY = Fraction(9, 10)
 TWIN_SIMILARITY = Fraction(7, 10)
@@ -107,7 +107,7 @@ def _signal_sets(compacted: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("set_key", *PAIR)
         .agg(*named(branch="min(branch)", days="first(days)"))
     )
-    numbered = spread(distinct, "set_key").select("*", *named(size="size(days)", node="monotonically_increasing_id()"))
+    numbered = scatter(distinct, "set_key").select("*", *named(size="size(days)", node="monotonically_increasing_id()"))
     return branches, materialize(numbered)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from rulescreen.functions.sql import named
 from rulescreen.operators import branches, tickers
 from rulescreen.operators.grid import Grid, with_variants
-from rulescreen.session import materialize
 from rulescreen.sources.lists import read_indicator_spec, read_ticker_list, write_branch_list
 from rulescreen.sources.prices import read_bar_lines
 from rulescreen.sources.reports import write_findings
@@ -48,9 +47,7 @@ def write_grid(grid: Grid, output: str) -> DataFrame:
     return rules
 
 
-def evaluable_series(grid: Grid, closes: DataFrame, output: str) -> DataFrame:
-    """The grid's series that can be evaluated. The rules of all others are listed with their reason."""
-    checked = materialize(branches.with_failure(grid.series(), closes))
-    failing = with_variants(checked.where("reason IS NOT NULL")).select("branch", "reason")
-    write_findings(failing, f"{output}/failed_branches", "Grid branches that cannot be evaluated")
-    return checked.where("reason IS NULL")
+def record_grid_failures(series: DataFrame, closes: DataFrame, output: str) -> None:
+    """List the rules of the grid series that cannot be evaluated, each with its reason."""
+    failing = with_variants(branches.with_failure(series, closes).where("reason IS NOT NULL"))
+    write_findings(failing.select("branch", "reason"), f"{output}/failed_branches", "Branches that cannot be evaluated")

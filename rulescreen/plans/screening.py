@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import constant
 from rulescreen.operators import bars, monthly
+from rulescreen.operators.branches import IS_RSI_RULE
 from rulescreen.operators.grid_screen import grid_split_metrics
 from rulescreen.operators.split import GROSS_FOOTERS, cagr_report, gross_report, split_metrics
-from rulescreen.plans.grid import GridPaths, evaluable_series, read_grid
-from rulescreen.session import materialize
+from rulescreen.plans.grid import GridPaths, read_grid, record_grid_failures
+from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT, Split
 from rulescreen.sources.monthly_store import read_monthly_shards
 from rulescreen.sources.prices import read_bar_lines
@@ -26,7 +27,8 @@ def read_cells(spark: SparkSession, shards: str) -> DataFrame:
 
 def back_forward_report(spark: SparkSession, shards: str, output: str, split: Split = CAGR_SPLIT) -> DataFrame:
     """Screen and rank all stored rules by back CAGR, and report the winners' metrics on both sides."""
-    return _publish(cagr_report(split_metrics(read_cells(spark, shards), split), split), split, report_path(output, split))
+    metrics = split_metrics(read_cells(spark, shards), split)
+    return _publish(cagr_report(metrics, split), split, report_path(output, split))
 
 
 def back_forward_gross(spark: SparkSession, shards: str, output: str, split: Split = GROSS_SPLIT) -> DataFrame:
@@ -39,9 +41,11 @@ def screen_full_grid(
 ) -> DataFrame:
     """Go from bars, lists and ranges straight to the back/forward report of the whole RSI grid."""
     lines = read_bar_lines(spark, prices)
-    closes = materialize(bars.clean_closes(lines))
-    series = evaluable_series(read_grid(spark, lists, lines), closes, output)
-    return _publish(cagr_report(grid_split_metrics(series, closes, split), split), split, report_path(output, split))
+    with meanwhile(spark, materialize, bars.clean_closes(lines)) as closes:
+        series = materialize(read_grid(spark, lists, lines).series())
+    with meanwhile(spark, record_grid_failures, series, closes.result(), output):
+        metrics = grid_split_metrics(series.where(IS_RSI_RULE), closes.result(), split)
+        return _publish(cagr_report(metrics, split), split, report_path(output, split))
 
 
 def report_path(output: str, split: Split) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen.operators import daily, walk_studies
 from rulescreen.operators import walk as walking
-from rulescreen.session import materialize
+from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, ROLLING_WALKS, STRICT_LINEAR_WALK, Walk
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.reports import in_one_file, write_csv_report, write_findings, write_per_anchor
@@ -65,7 +65,7 @@ def run_walk(months: DataFrame, walk: Walk, output: str) -> WalkResult:
 
 def write_detail(result: WalkResult, output: str) -> WalkResult:
     """Replace ``output/detail`` with the winners per anchor and ``output/summary`` with their means."""
-    write_per_anchor(walking.detail(result.winners), f"{output}/detail")
     means = result.summary.select("period", "avg_back_cagr", "avg_forward_cagr")
-    write_csv_report(means, f"{output}/summary", "period")
+    with meanwhile(means.sparkSession, write_csv_report, means, f"{output}/summary", "period"):
+        write_per_anchor(walking.detail(result.winners), f"{output}/detail")
     return result

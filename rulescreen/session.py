@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -15,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Returns compress very well, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep a history of up to eighty years in a window's memory buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "20000",
     # Cut per-anchor rankings before the shuffle for every top count the presets use.
     "spark.sql.optimizer.windowGroupLimitThreshold": "25000",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,3 +77,21 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     An explicit partition count is exempt from that.
     """
     return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, for rows just grouped or joined by these keys, where Spark would drop that shuffle."""
+    return spread(rows, F.xxhash64(*keys))
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[..., Result], *arguments: object) -> Iterator[Future[Result]]:
+    """Run ``step`` as a concurrent Spark job during the block. Leaving the block waits for it and raises its error.
+
+    A small report then fills the gaps between the main job's stages instead of holding it up.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+        yield started
+        started.result()

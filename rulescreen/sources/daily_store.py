@@ -1,6 +1,6 @@
-"""The daily store: Parquet partitioned by year and month, sorted by branch and date within each file.
+"""The daily store: Parquet partitioned by year and month, clustered by branch and date within each file.
 
-A folder per branch and month would hold about 21 rows. Sorted files serve reads by branch nearly as well,
+A folder per branch and month would hold about 21 rows. Clustered files serve reads by branch nearly as well,
 through their row group statistics.
 """
 
@@ -20,7 +20,10 @@ _PARTITION = ("year", "month")
 
 @dataclass(frozen=True)
 class DailyStore:
-    """Rows per branch, day and run at ``path``. One job writes to a store at a time."""
+    """Rows per branch, day and run at ``path``. One job writes to a store at a time.
+
+    Rows to be written that also have a ``month_start`` are taken to be arranged by it, and are not shuffled again.
+    """
 
     spark: SparkSession
     path: str
@@ -101,6 +104,9 @@ class DailyStore:
         """Rebalancing gives each month one file, and splits a month that is too large for one task."""
         if folders.is_table(self.path):
             raise ValueError(f"{self.path} is a plain table and can only be read.")
-        dated = rows.select("*", *named(year="year(trade_date)", month="month(trade_date)"))
-        clustered = dated.hint("rebalance", *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
-        return clustered.write.partitionBy(*_PARTITION)
+        if "month_start" in rows.columns:
+            arranged = rows.select("*", *named(year="year(month_start)", month="month(month_start)")).drop("month_start")
+        else:
+            dated = rows.select("*", *named(year="year(trade_date)", month="month(trade_date)"))
+            arranged = dated.hint("rebalance", *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
+        return arranged.write.partitionBy(*_PARTITION)
