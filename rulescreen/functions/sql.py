@@ -12,6 +12,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def computed_once(**expressions: str) -> Column:
+    """Like ``named``, for costly expressions.
+
+    The optimizer copies a plain column's expression into every later filter and lambda that reads it. It
+    cannot do that with the output of a generator.
+    """
+    return F.expr(f"inline(array({struct_of(expressions)}))")
+
+
 def struct_of(fields: Mapping[str, str]) -> str:
     """A struct with the given field names and expressions."""
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"

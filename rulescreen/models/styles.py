@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.numeric import array_mean
-from rulescreen.functions.sql import constant, constant_rows, named
+from rulescreen.functions.sql import computed_once, constant, constant_rows, named
 from rulescreen.session import materialize
 
 STYLE_FEATURES = ("mean_gross", "volatility", "days_in_market")
@@ -34,7 +34,7 @@ def style_clusters(cells: DataFrame, output: str, clusters: int = 8) -> DataFram
     distance = "aggregate(zip_with(point, center, (p, c) -> pow(p - c, 2)), 0D, (total, x) -> total + x)"
     distances = f"transform({constant(model['centers'], 'array<array<double>>')}, center -> {distance})"
     return (
-        styles.select("*", *named(point=f"explode(array({standardized}))"))
+        styles.select("*", computed_once(point=standardized))
         .select("*", *named(distances=distances))
         .select("branch", *STYLE_FEATURES, *named(cluster="int(array_position(distances, array_min(distances))) - 1"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rulescreen.functions.dates import parse_bar_day
 from rulescreen.functions.numeric import is_finite, price_change
-from rulescreen.functions.sql import named, sorted_list
+from rulescreen.functions.sql import computed_once, named, sorted_list
 from rulescreen.operators.keyed import latest_per_key
 from rulescreen.schemas import BAR_FIELDS
 from rulescreen.session import spread
@@ -15,8 +15,7 @@ _GOOD_CLOSE = f"({is_finite('close_price')} AND close_price >= 0)"
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Bar lines with an upper-case ticker, a parsed ``trade_date`` and a ``reason`` if they are unusable."""
-    # A generator keeps the optimizer from repeating the parse in every filter on its result.
-    parsed = named(ticker="upper(ticker)", trade_date=f"explode(array({parse_bar_day('date_text')}))")
+    parsed = [*named(ticker="upper(ticker)"), computed_once(trade_date=parse_bar_day("date_text"))]
     reason = f"CASE WHEN trade_date IS NULL THEN 'bad_date' WHEN NOT {_GOOD_CLOSE} THEN 'bad_close' END"
     return lines.select("line_no", *parsed, "date_text", *BAR_FIELDS).select("*", *named(reason=reason))
 

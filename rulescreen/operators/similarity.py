@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.matrices import as_lists
-from rulescreen.functions.sql import constant, named
+from rulescreen.functions.sql import computed_once, constant, named
 from rulescreen.operators.branches import decode
 from rulescreen.operators.calendars import PAIR
 from rulescreen.operators.graphs import connected_components, relabel
@@ -181,7 +181,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
         .distinct()
         .join(own, "node")
         .join(others, ["other", "trading_ticker"])
-        .select("*", *named(both_days="explode(array(size(array_intersect(days, other_days))))"))
+        .select("*", computed_once(both_days="size(array_intersect(days, other_days))"))
         .select("*", *named(either_days="size(days) + size(other_days) - both_days"))
         .where(f"both_days * {similarity.denominator} >= either_days * {similarity.numerator}")
         .select("*", *named(similarity="both_days / either_days"))

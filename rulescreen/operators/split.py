@@ -4,12 +4,11 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rulescreen.functions.compounding import tally
 from rulescreen.functions.metrics import ROLLUP
 from rulescreen.functions.numeric import at_least, null_if_nan
-from rulescreen.functions.sql import named, sorted_list, struct_of
+from rulescreen.functions.sql import computed_once, named, sorted_list, struct_of
 from rulescreen.operators.monthly import stored_months
 from rulescreen.operators.ranking import top_branches
 from rulescreen.session import materialize
@@ -60,7 +59,7 @@ def side_metrics(
     return (
         cells.groupBy("branch", *per)
         .agg(*named(**gathered))
-        .select("*", F.expr(f"inline(array({struct_of(tallies)}))"))
+        .select("*", computed_once(**tallies))
         .where("back IS NOT NULL")
         .select("branch", *per, *named(**{name: metrics[name] for name in REPORT_METRICS}), "back_returns")
     )

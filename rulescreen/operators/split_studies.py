@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.matrices import as_matrix
 from rulescreen.functions.numeric import COMPARED_DECIMALS, array_mean, comparable
-from rulescreen.functions.sql import constant, constant_rows, named
+from rulescreen.functions.sql import computed_once, constant, constant_rows, named
 from rulescreen.operators.branches import well_formed
 from rulescreen.operators.calendars import PAIR
 from rulescreen.operators.monthly import stored_months
@@ -139,7 +139,7 @@ def _with_pattern(metrics: DataFrame) -> DataFrame:
     A constant series has no ``pattern``.
     """
     return (
-        metrics.select("*", *named(mean=f"explode(array({array_mean('back_returns')}))"))
+        metrics.select("*", computed_once(mean=array_mean("back_returns")))
         .select("*", *named(length="sqrt(aggregate(back_returns, 0D, (total, g) -> total + pow(g - mean, 2)))"))
         .select("*", *named(pattern="if(length > 0, transform(back_returns, g -> (g - mean) / length), NULL)"))
     )

@@ -16,7 +16,7 @@ from rulescreen.functions.compounding import merge_tallies, tally
 from rulescreen.functions.dates import month_end, month_label, month_of, month_starts, within
 from rulescreen.functions.metrics import PROFILES
 from rulescreen.functions.numeric import at_least
-from rulescreen.functions.sql import constant, constant_rows, named, sorted_list, struct_of, with_gaps
+from rulescreen.functions.sql import computed_once, constant, constant_rows, named, sorted_list, struct_of, with_gaps
 from rulescreen.operators.daily import fill_null_factors
 from rulescreen.operators.ranking import top_branches
 from rulescreen.session import spread
@@ -42,30 +42,17 @@ def score_windows(months: DataFrame, *walks: Walk) -> DataFrame:
     profile = PROFILES[walks[0].profile]
     cuts = _segment_cuts(walks)
     timelines = _timelines(fill_null_factors(months) if walks[0].strict else months, cuts, profile.fields)
-
-    def segments(start: str, end: str) -> str:
-        start = f"greatest({start}, first_segment)"
-        return f"slice(tallies, {start} - first_segment + 1, greatest({end} - {start}, 0))"
-
-    scored = struct_of(
-        {
-            **{name: f"w.{name}" for name in ("walk_no", "anchor", "back_start", "forward_end")},
-            "recently_active": f"exists({segments('w.recent_from', 'w.forward_from')}, t -> t IS NOT NULL)",
-            "back": merge_tallies(segments("w.back_from", "w.forward_from"), profile.fields),
-            "forward": merge_tallies(segments("w.forward_from", "w.forward_until"), profile.fields),
-        }
+    # The forward side is merged in a step of its own, so that a screen on the back side spares that work.
+    tallied = _window_slices(timelines, _window_segments(walks, cuts), profile.fields).select(
+        "*", *named(forward=merge_tallies("forward_segments", profile.fields))
     )
-    windows = constant(_window_segments(walks, cuts), f"array<struct<{_WINDOW_FIELDS}>>")
-    in_reach = f"filter({windows}, w -> w.forward_until > first_segment AND w.back_from < first_segment + size(tallies))"
     metrics = named(
         back_rows="bigint(back.periods)",
         **profile.metrics("back", "datediff(anchor, back_start)", "back_"),
         forward_rows="bigint(forward.periods)",
         **profile.metrics("forward", "datediff(forward_end, anchor) + 1", "forward_"),
     )
-    return timelines.select("branch", F.expr(f"inline(transform({in_reach}, w -> {scored}))")).select(
-        "walk_no", "anchor", "forward_end", "branch", "recently_active", *metrics
-    )
+    return tallied.select("walk_no", "anchor", "forward_end", "branch", "recently_active", *metrics)
 
 
 def pick_winners(scores: DataFrame, walk: Walk) -> DataFrame:
@@ -172,15 +159,15 @@ def _timelines(months: DataFrame, cuts: list[date], fields: Sequence[str]) -> Da
     by_month = [list(group) for _, group in groupby(pieces, lambda piece: piece["first_day"].replace(day=1))]
     month_index = f"(year(month_start) - {cuts[0].year}) * 12 + month(month_start) - {cuts[0].month}"
     own_pieces = f"get({constant(by_month, f'array<array<struct<{_PIECE_FIELDS}>>>')}, {month_index})"
-    cut_arrays = {
-        name: f"if(whole_month, {name}, filter({name}, (entry, i) -> dates[i] BETWEEN first_day AND last_day))"
-        for name in ("dates", "factors")
-    }
+    in_piece = "filter(dates, d -> d BETWEEN first_day AND last_day)"
+    piece_factors = "slice(factors, int(array_position(dates, piece_dates[0])), size(piece_dates))"
     segments = (
         spread(months.where(within("month_start", cuts[0].replace(day=1), cuts[-1] - _DAY)), "branch")
         .select("branch", "dates", "factors", F.expr(f"inline({own_pieces})"))
-        .select("branch", "segment", *named(**cut_arrays))
-        .select("branch", "segment", *named(tally=f"if(size(factors) > 0, {tally('factors', fields, 'dates')}, NULL)"))
+        .select("*", computed_once(piece_dates=f"if(whole_month, dates, {in_piece})"))
+        .where("size(piece_dates) > 0")
+        .select("*", *named(piece_factors=f"if(size(piece_dates) = size(dates), factors, {piece_factors})"))
+        .select("branch", "segment", *named(tally=tally("piece_factors", fields, "piece_dates")))
     )
     first_segment = "segments[0].segment"
     return (
@@ -191,3 +178,21 @@ def _timelines(months: DataFrame, cuts: list[date], fields: Sequence[str]) -> Da
             *named(first_segment=first_segment, tallies=with_gaps("segments", "segment", "tally", first_segment)),
         )
     )
+
+
+def _window_slices(timelines: DataFrame, windows: list[dict], fields: Sequence[str]) -> DataFrame:
+    """One row per branch and anchor within its reach, with the ``back`` tally and the ``forward_segments``."""
+
+    def segments(start: str, end: str) -> str:
+        start = f"greatest({start}, first_segment)"
+        return f"slice(tallies, {start} - first_segment + 1, greatest({end} - {start}, 0))"
+
+    sliced = {
+        **{name: f"w.{name}" for name in ("walk_no", "anchor", "back_start", "forward_end")},
+        "recently_active": f"exists({segments('w.recent_from', 'w.forward_from')}, t -> t IS NOT NULL)",
+        "back": merge_tallies(segments("w.back_from", "w.forward_from"), fields),
+        "forward_segments": segments("w.forward_from", "w.forward_until"),
+    }
+    in_reach = f"""filter({constant(windows, f"array<struct<{_WINDOW_FIELDS}>>")},
+        w -> w.forward_until > first_segment AND w.back_from < first_segment + size(tallies))"""
+    return timelines.selectExpr("branch", f"inline(transform({in_reach}, w -> {struct_of(sliced)}))")
