@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,6 +26,12 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
     return run_sql(definition(name), data_dir)
 
 
+def back_returns(data_dir: str) -> pd.DataFrame:
+    """The gross returns of the standard split's back-complete branches, by branch and month."""
+    cells = defined_result("scan_monthly_shards", data_dir).to_pandas().query("'2010-02' <= month_year <= '2015-12'")
+    return cells.pivot(index="branch", columns="month_year", values="gross_return").dropna()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check names, types and rows in any order. Doubles may differ by the tolerance; null differs from NaN."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
