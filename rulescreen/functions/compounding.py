@@ -52,7 +52,11 @@ _MERGE = {
     "last_date": "b.last_date",
 }
 
-DRAWDOWN_FIELDS = ("gross", "high", "low", "drawdown")
+
+def fields_needed_for(wanted: Sequence[str]) -> list[str]:
+    """The ``wanted`` fields and those that it takes to tally and merge them."""
+    needed = {"gross", *wanted, *(("high", "low") if "drawdown" in wanted else ())}
+    return [field for field in _EMPTY if field in needed]
 
 
 def tally(factors: str, fields: Sequence[str], dates: str | None = None) -> str:

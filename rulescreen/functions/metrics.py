@@ -4,10 +4,11 @@ Reports use the same names, such as ``cagr``, for different formulas and units,
 a named *profile*. RoMaD is return over maximum drawdown.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from rulescreen.functions.compounding import DRAWDOWN_FIELDS
+from rulescreen.functions.compounding import fields_needed_for
 from rulescreen.functions.numeric import INFINITY, null_if_nan, ratio
 
 TRADING_YEAR = 252
@@ -16,20 +17,18 @@ CALENDAR_YEAR = 365.25
 
 @dataclass(frozen=True)
 class Profile:
-    """Metric formulas and the tally fields they read.
+    """Metric formulas by name, in which ``{t}`` is the tally and ``{window_days}`` its window's calendar days."""
 
-    In a formula, ``{t}`` stands for the tally and ``{window_days}`` for its window's calendar days.
-    """
-
-    fields: tuple[str, ...]
     formulas: Mapping[str, str]
 
+    @property
+    def fields(self) -> list[str]:
+        """The tally fields that have to be kept for these formulas."""
+        return fields_needed_for(re.findall(r"\{t}\.(\w+)", " ".join(self.formulas.values())))
+
     def metrics(self, tally: str, window_days: str = "NULL", prefix: str = "") -> dict[str, str]:
-        """The metrics of the struct column ``tally``, by their prefixed names."""
-        return {
-            prefix + name: formula.format(t=tally, window_days=window_days)
-            for name, formula in self.formulas.items()
-        }
+        """The metrics of the struct ``tally``, by their prefixed names."""
+        return {prefix + name: formula.format(t=tally, window_days=window_days) for name, formula in self.formulas.items()}
 
 
 def _yearly_rate(year_length: float, elapsed: str) -> str:
@@ -40,70 +39,64 @@ _GAIN = null_if_nan("{t}.gross - 1")
 _GAIN_PERCENT = f"(100 * {_GAIN})"
 _COMPOUND_CAGR = f"(100 * {_yearly_rate(TRADING_YEAR, '{t}.periods')})"
 _GAIN_PERCENT_PER_YEAR = f"try_divide({_GAIN_PERCENT}, {{t}}.periods / 12)"
+_SHARE_IN_MARKET = "try_divide({t}.active, {t}.periods)"
 
 
 def _geometric(romad_days: str) -> Profile:
     """Compounded percentages, with RoMaD scaled from ``romad_days`` to a year."""
     romad = ratio(_COMPOUND_CAGR, "100 * {t}.drawdown")
     return Profile(
-        ("periods", "active", *DRAWDOWN_FIELDS),
         {
             "cum_return": _GAIN_PERCENT,
             "cagr": _COMPOUND_CAGR,
             "max_drawdown": "100 * {t}.drawdown",
-            "percent_days_in_market": "100 * try_divide({t}.active, {t}.periods)",
             "romad": f"{romad} * sqrt(try_divide({TRADING_YEAR}, {romad_days}))",
-        },
+        }
     )
 
 
-# Percentages spread evenly over the days that have a factor. `max_drawdown` is a level of equity, not a fall.
-_LINEAR = Profile(
-    ("periods", "valued", "gross", "low"),
-    {
-        "cum_return": f"if({{t}}.valued > 0, {_GAIN_PERCENT}, NULL)",
-        "cagr": f"try_divide({_GAIN_PERCENT} * {TRADING_YEAR}, {{t}}.valued)",
-        "max_drawdown": "100 * {t}.low",
-        "romad": ratio(_GAIN_PERCENT, "{t}.low"),
-    },
-)
-
-# Fractions instead of percentages, compounded over the time between the first and the last row.
-_CALENDAR = Profile(
-    ("periods", "first_date", "last_date", *DRAWDOWN_FIELDS),
-    {
-        "cum_return": _GAIN,
-        "cagr": _yearly_rate(CALENDAR_YEAR, "datediff({t}.last_date, {t}.first_date)"),
-        "max_drawdown": "0 - {t}.drawdown",
-        "romad": ratio(_GAIN, "{t}.drawdown"),
-    },
-)
-
 # The profiles by which a walk-forward can score windows of daily factors.
 PROFILES = {
     "geometric": _geometric("{window_days}"),
     "geometric_rows": _geometric("{t}.periods"),
-    "linear": _LINEAR,
-    "calendar": _CALENDAR,
+    # Percentages spread evenly over the days that have a factor. `max_drawdown` is a level of equity, not a fall.
+    "linear": Profile(
+        {
+            "cum_return": f"if({{t}}.valued > 0, {_GAIN_PERCENT}, NULL)",
+            "cagr": f"try_divide({_GAIN_PERCENT} * {TRADING_YEAR}, {{t}}.valued)",
+            "max_drawdown": "100 * {t}.low",
+            "romad": ratio(_GAIN_PERCENT, "{t}.low"),
+        }
+    ),
+    # Fractions instead of percentages, compounded over the time between the first and the last row.
+    "calendar": Profile(
+        {
+            "cum_return": _GAIN,
+            "cagr": _yearly_rate(CALENDAR_YEAR, "datediff({t}.last_date, {t}.first_date)"),
+            "max_drawdown": "0 - {t}.drawdown",
+            "romad": ratio(_GAIN, "{t}.drawdown"),
+        }
+    ),
 }
 
+# No selection reads this, so it is only tallied on request. A day counts unless its factor is exactly 1.
+IN_MARKET = Profile({"percent_days_in_market": f"100 * {_SHARE_IN_MARKET}"})
+
 # One month of daily factors. Calmar divides a percentage by a fraction and is infinite without a drawdown.
 MONTH = Profile(
-    ("periods", "active", *DRAWDOWN_FIELDS),
     {
         "cagr": _COMPOUND_CAGR,
-        "days_in_market": "try_divide({t}.active, {t}.periods)",
+        "days_in_market": _SHARE_IN_MARKET,
         "calmar": null_if_nan(f"if({{t}}.drawdown = 0, {INFINITY}, {_COMPOUND_CAGR} / {{t}}.drawdown)"),
         "gross_return": null_if_nan("{t}.gross"),
-    },
+    }
 )
 
 # A run of monthly gross returns. Calmar divides by the deepest loss of the start value, at least 1 percent.
 ROLLUP = Profile(
-    ("periods", "gross", "low"),
     {
         "cagr": _GAIN_PERCENT_PER_YEAR,
         "calmar": f"{_GAIN_PERCENT_PER_YEAR} / greatest(100 * (1 - {{t}}.low), 1)",
         "gross_return_percent": _GAIN_PERCENT,
-    },
+    }
 )

@@ -45,7 +45,7 @@ def learned_walk_forward(
     if not walk.profile.startswith("geometric"):
         raise ValueError("The model's features are those of a geometric profile.")
     spark = months.sparkSession
-    scores = materialize(score_windows(months, walk).where("back_rows > 0"))
+    scores = materialize(score_windows(months, walk, in_market=True).where("back_rows > 0"))
     sums = scores.where("forward_rows > 0").groupBy("anchor").agg(ridge.moments(_FEATURES, _LABEL))
     fitted = _fit_models({row.anchor: np.array(row.moments) for row in sums.collect()}, walk, penalties)
     constant_rows(spark, fitted, _MODEL_FIELDS).write.mode("overwrite").json(f"{output}/models")

@@ -112,9 +112,9 @@ class Evaluation:
         outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
         months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *_PREVIOUS_EXTREMES))
         is_held = fires("d.previous_lowest", "d.previous_highest")
-        return self.for_each_rule(months.select("*", *named(dates="month_days.trade_date"))).select(
-            "branch", "month_start", "dates", *named(factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))")
-        )
+        factors = named(factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))")
+        dated = months.select("*", *named(dates="month_days.trade_date"))
+        return self.for_each_rule(dated).select("series_id", "branch", "month_start", "dates", *factors)
 
     def _with_members(self, per_series: DataFrame) -> DataFrame:
         return per_series.join(self.rule_set.series.select("series_id", "members").hint("merge"), "series_id")

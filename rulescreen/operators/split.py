@@ -12,9 +12,8 @@ from rulescreen.functions.sql import computed_once, named, sorted_list, struct_o
 from rulescreen.operators.monthly import stored_months
 from rulescreen.operators.ranking import top_branches
 from rulescreen.session import materialize
-from rulescreen.settings import Split
+from rulescreen.settings import SIDES, Split
 
-SIDES = ("back", "forward")
 REPORT_METRICS = tuple(
     f"{side}_{metric}" for side in SIDES for metric in ("cagr", "days_in_market", "calmar", "gross_return_percent")
 )

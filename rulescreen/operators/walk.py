@@ -1,58 +1,37 @@
-"""Walk-forward selection over rule months, for all anchors in one plan.
-
-Windows overlap heavily: with three years each way, a day lies in seventy of them. Instead of copying days
-to windows, time is cut into *segments* at every month start and window edge. Each segment is tallied once,
-and a window's tally is the merge of a slice of its branch's segment tallies.
-"""
+"""Walk-forward selection over rule months, for all anchors in one plan."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
-from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescreen.functions.compounding import merge_tallies, tally
-from rulescreen.functions.dates import month_end, month_label, month_of, month_starts, within
-from rulescreen.functions.metrics import PROFILES
+from rulescreen.functions.dates import month_label, month_of
+from rulescreen.functions.metrics import IN_MARKET, PROFILES, Profile
 from rulescreen.functions.numeric import at_least
-from rulescreen.functions.sql import computed_once, constant, constant_rows, named, sorted_list, struct_of, with_gaps
+from rulescreen.functions.sql import constant_rows, named
 from rulescreen.operators.daily import fill_null_factors
 from rulescreen.operators.ranking import top_branches
-from rulescreen.session import spread
-from rulescreen.settings import Walk
-
-_DAY = timedelta(1)
-_PIECE_FIELDS = "segment int, first_day date, last_day date, whole_month boolean"
-_WINDOW_FIELDS = (
-    "walk_no int, anchor date, back_start date, forward_end date, "
-    "back_from int, recent_from int, forward_from int, forward_until int"
-)
+from rulescreen.operators.segments import window_tallies
+from rulescreen.settings import SIDES, Walk
 
 
-def score_windows(months: DataFrame, *walks: Walk) -> DataFrame:
+def score_windows(months: DataFrame, *walks: Walk, in_market: bool = False) -> DataFrame:
     """Score every branch in the back and forward window of every anchor that it has rows for.
 
     Several walks can share the pass if they agree in mode and profile; ``walk_no`` tells them apart. Metrics
     and the count of ``rows`` are prefixed ``back_`` and ``forward_``; a side without rows means nothing.
-    ``recently_active`` tells whether the branch has a row in the month before the anchor.
+    ``in_market`` adds the percentage of days in the market.
     """
     if len({(walk.mode, walk.profile) for walk in walks}) != 1:
         raise ValueError("Walks that are scored together need the same mode and profile.")
-    profile = PROFILES[walks[0].profile]
-    cuts = _segment_cuts(walks)
-    timelines = _timelines(fill_null_factors(months) if walks[0].strict else months, cuts, profile.fields)
-    # The forward side is merged in a step of its own, so that a screen on the back side spares that work.
-    tallied = _window_slices(timelines, _window_segments(walks, cuts), profile.fields).select(
-        "*", *named(forward=merge_tallies("forward_segments", profile.fields))
-    )
+    optional = IN_MARKET.formulas if in_market else {}
+    profile = Profile({"rows": "bigint({t}.periods)", **PROFILES[walks[0].profile].formulas, **optional})
     metrics = named(
-        back_rows="bigint(back.periods)",
         **profile.metrics("back", "datediff(anchor, back_start)", "back_"),
-        forward_rows="bigint(forward.periods)",
         **profile.metrics("forward", "datediff(forward_end, anchor) + 1", "forward_"),
     )
-    return tallied.select("walk_no", "anchor", "forward_end", "branch", "recently_active", *metrics)
+    tallies = window_tallies(fill_null_factors(months) if walks[0].strict else months, walks, profile.fields)
+    return tallies.select("walk_no", "anchor", "forward_end", "branch", "recently_active", *metrics)
 
 
 def pick_winners(scores: DataFrame, walk: Walk) -> DataFrame:
@@ -79,7 +58,7 @@ def walk_forward(months: DataFrame, walk: Walk) -> DataFrame:
 
 def detail(measured: DataFrame) -> DataFrame:
     """The columns of ``walk_forward`` that a walk stores per anchor."""
-    sides = {f"{metric}_{side}": f"{side}_{metric}" for side in ("back", "forward") for metric in ("cagr", "romad")}
+    sides = {f"{metric}_{side}": f"{side}_{metric}" for side in SIDES for metric in ("cagr", "romad")}
     return measured.select("anchor", "branch", "rank", *named(**sides))
 
 
@@ -119,80 +98,3 @@ def month_coverage(branch_months: DataFrame, walks: Sequence[Walk]) -> DataFrame
             )
         )
     )
-
-
-def _segment_cuts(walks: Sequence[Walk]) -> list[date]:
-    """The first day of every segment, followed by the day after the last."""
-    first, last = min(walk.span[0] for walk in walks), max(walk.span[1] for walk in walks)
-    edges = {edge for walk in walks for w in walk.windows for edge in (w.back_start, w.forward_end + _DAY)}
-    return sorted(edges.union(day for day in month_starts(first, last) if day >= first))
-
-
-def _window_segments(walks: Sequence[Walk], cuts: list[date]) -> list[dict]:
-    """Every anchor's windows as half-open ranges of segment numbers."""
-    number = {day: index for index, day in enumerate(cuts)}
-    return [
-        {
-            "walk_no": walk_no,
-            **vars(windows),
-            "back_from": number[windows.back_start],
-            "recent_from": number[(windows.anchor - _DAY).replace(day=1)],
-            "forward_from": number[windows.anchor],
-            "forward_until": number[windows.forward_end + _DAY],
-        }
-        for walk_no, walk in enumerate(walks)
-        for windows in walk.windows
-    ]
-
-
-def _timelines(months: DataFrame, cuts: list[date], fields: Sequence[str]) -> DataFrame:
-    """Per branch, the array ``tallies`` from its ``first_segment`` on, null for a segment without rows."""
-    pieces = [
-        {
-            "segment": segment,
-            "first_day": start,
-            "last_day": end - _DAY,
-            "whole_month": start.day == 1 and end - _DAY == month_end(start),
-        }
-        for segment, (start, end) in enumerate(pairwise(cuts))
-    ]
-    by_month = [list(group) for _, group in groupby(pieces, lambda piece: piece["first_day"].replace(day=1))]
-    month_index = f"(year(month_start) - {cuts[0].year}) * 12 + month(month_start) - {cuts[0].month}"
-    own_pieces = f"get({constant(by_month, f'array<array<struct<{_PIECE_FIELDS}>>>')}, {month_index})"
-    in_piece = "filter(dates, d -> d BETWEEN first_day AND last_day)"
-    piece_factors = "slice(factors, int(array_position(dates, piece_dates[0])), size(piece_dates))"
-    segments = (
-        spread(months.where(within("month_start", cuts[0].replace(day=1), cuts[-1] - _DAY)), "branch")
-        .select("branch", "dates", "factors", F.expr(f"inline({own_pieces})"))
-        .select("*", computed_once(piece_dates=f"if(whole_month, dates, {in_piece})"))
-        .where("size(piece_dates) > 0")
-        .select("*", *named(piece_factors=f"if(size(piece_dates) = size(dates), factors, {piece_factors})"))
-        .select("branch", "segment", *named(tally=tally("piece_factors", fields, "piece_dates")))
-    )
-    first_segment = "segments[0].segment"
-    return (
-        segments.groupBy("branch")
-        .agg(*named(segments=sorted_list("segment", "tally")))
-        .select(
-            "branch",
-            *named(first_segment=first_segment, tallies=with_gaps("segments", "segment", "tally", first_segment)),
-        )
-    )
-
-
-def _window_slices(timelines: DataFrame, windows: list[dict], fields: Sequence[str]) -> DataFrame:
-    """One row per branch and anchor within its reach, with the ``back`` tally and the ``forward_segments``."""
-
-    def segments(start: str, end: str) -> str:
-        start = f"greatest({start}, first_segment)"
-        return f"slice(tallies, {start} - first_segment + 1, greatest({end} - {start}, 0))"
-
-    sliced = {
-        **{name: f"w.{name}" for name in ("walk_no", "anchor", "back_start", "forward_end")},
-        "recently_active": f"exists({segments('w.recent_from', 'w.forward_from')}, t -> t IS NOT NULL)",
-        "back": merge_tallies(segments("w.back_from", "w.forward_from"), fields),
-        "forward_segments": segments("w.forward_from", "w.forward_until"),
-    }
-    in_reach = f"""filter({constant(windows, f"array<struct<{_WINDOW_FIELDS}>>")},
-        w -> w.forward_until > first_segment AND w.back_from < first_segment + size(tallies))"""
-    return timelines.selectExpr("branch", f"inline(transform({in_reach}, w -> {struct_of(sliced)}))")

@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_end, within
-from rulescreen.functions.metrics import PROFILES
 from rulescreen.functions.sql import constant, named, struct_of
 from rulescreen.operators.curves import with_equity
 from rulescreen.operators.ranking import with_tie_span
-from rulescreen.operators.split import SIDES
 from rulescreen.operators.walk import pick_winners, score_windows, summarize, walk_forward, walk_winners, window_bounds
 from rulescreen.session import materialize
-from rulescreen.settings import Walk
+from rulescreen.settings import SIDES, Walk
 
 
 def window_metrics(months: DataFrame, walk: Walk) -> DataFrame:
     """All of the walk's metrics, in one row per anchor, ``side`` and branch that has rows there."""
-    metrics = list(PROFILES[walk.profile].formulas)
-    sides = _by_side(score_windows(months, walk), ["rows", *metrics]).where("rows > 0")
+    metrics = ("cum_return", "cagr", "max_drawdown", "percent_days_in_market", "romad")
+    sides = _by_side(score_windows(months, walk, in_market=True), ["rows", *metrics]).where("rows > 0")
     return sides.select("anchor", "side", "branch", *named(days="rows"), *metrics)
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rulescreen.functions.compounding import merge_tallies, tally
-from rulescreen.functions.metrics import MONTH, PROFILES, ROLLUP
+from rulescreen.functions.metrics import IN_MARKET, MONTH, PROFILES, ROLLUP
 from rulescreen.functions.numeric import ratio
 from rulescreen.functions.sql import named
 from tests.builders import INF, frame
@@ -23,9 +23,10 @@ def metrics_of(spark, profile, factors):
     ("profile", "expected"),
     [
         (MONTH, (204084.5578, 1, 4081691.1555, 1.1286)),
+        (IN_MARKET, (100,)),
         (ROLLUP, (38.58, 3.858, 12.86)),
-        (PROFILES["geometric"], (12.86, 204084.5578, 5, 100, 323974.1918)),
-        (PROFILES["geometric_rows"], (12.86, 204084.5578, 5, 100, 323974.1918)),
+        (PROFILES["geometric"], (12.86, 204084.5578, 5, 323974.1918)),
+        (PROFILES["geometric_rows"], (12.86, 204084.5578, 5, 323974.1918)),
         (PROFILES["linear"], (12.86, 810.18, 90, 14.288889)),
         (PROFILES["calendar"], (0.1286, 2493161.5372, -0.05, 2.572)),
     ],
