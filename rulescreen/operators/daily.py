@@ -1,7 +1,8 @@
 """Stored daily returns: resolving reruns, packing days into months, and monthly metrics.
 
 A *rule month* is one row per ``branch`` and ``month_start`` with the date-ordered, parallel arrays ``dates``
-and ``factors``. Both the store and a fresh evaluation produce them, and all metrics start from them.
+and ``factors``. All metrics start from rule months. Those of a fresh evaluation are partitioned by
+``series_id`` and have, in place of ``branch``, the array of ``branches`` that share the month's factors.
 """
 
 from pyspark.sql import DataFrame
@@ -44,18 +45,33 @@ def fill_null_factors(months: DataFrame) -> DataFrame:
     return months.withColumn("factors", F.expr("transform(factors, f -> coalesce(f, 1D))"))
 
 
+def partition_key(months: DataFrame) -> str:
+    """The column by which to partition so that each branch's months are together."""
+    return "series_id" if "series_id" in months.columns else "branch"
+
+
+def per_branch(months: DataFrame, **columns: str) -> DataFrame:
+    """Compute ``columns`` once per row of rule months, and return them for each ``branch`` that shares it."""
+    if "branches" not in months.columns:
+        return months.select("branch", *named(**columns))
+    shared = months.select("series_id", "branches", *named(**columns))
+    return shared.select("series_id", *named(branch="explode(branches)"), *columns)
+
+
 def monthly_metrics(months: DataFrame) -> DataFrame:
     """Per rule month: its ``trading_days``, CAGR, share of days in the market, Calmar ratio and gross return."""
-    return months.select("branch", "month_start", *named(run=tally("factors", MONTH.fields))).select(
-        "branch",
-        *named(month_year=month_label("month_start"), trading_days="bigint(run.periods)", **MONTH.metrics("run")),
+    return per_branch(
+        months.select("*", *named(run=tally("factors", MONTH.fields))),
+        month_year=month_label("month_start"),
+        trading_days="bigint(run.periods)",
+        **MONTH.metrics("run"),
     )
 
 
 def monthly_gross_returns(months: DataFrame) -> DataFrame:
     """Per rule month, only the product of its non-null factors."""
     gross = null_if_nan("aggregate(factors, 1D, (product, f) -> product * coalesce(f, 1D))")
-    return months.select("branch", *named(month_year=month_label("month_start"), gross_return=gross))
+    return per_branch(months, month_year=month_label("month_start"), gross_return=gross)
 
 
 def touched_months(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rulescreen.functions.dates import month_of
 from rulescreen.functions.numeric import price_change
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
-from rulescreen.functions.sql import named, sorted_list
+from rulescreen.functions.sql import computed_once, named, sorted_list
 from rulescreen.operators.bars import histories
 from rulescreen.operators.grid import grid_members
 from rulescreen.operators.keyed import with_bundle
@@ -104,17 +104,38 @@ class Evaluation:
         return _with_returns(by_rule.select("month_start", "branch", "direction", "threshold", F.inline("month_days")))
 
     def rule_months(self, keep_infinite: bool = False) -> DataFrame:
-        """One row per rule and ``month_start`` with the parallel arrays ``dates`` and ``factors``.
+        """The factors as rule months (see ``operators.daily``), in which infinite factors become 1 unless they are kept.
 
-        Rows per rule and day never exist. Infinite factors become 1 unless they are kept.
+        Within one month most thresholds of a series hold the same days. Such rules share a row.
         """
         held = gross_factor("1", "change")
         outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
         months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *_PREVIOUS_EXTREMES))
+        extremes = computed_once(lows="month_days.previous_lowest", highs="month_days.previous_highest")
+        # In each direction, the number of held days tells which days they are.
+        patterns = """transform(members, m -> if(m.direction = '>',
+            size(filter(lows, x -> x > m.threshold)), -size(filter(highs, x -> x < m.threshold))))"""
         is_held = fires("d.previous_lowest", "d.previous_highest")
-        factors = named(factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))")
-        dated = months.select("*", *named(dates="month_days.trade_date"))
-        return self.for_each_rule(dated).select("series_id", "branch", "month_start", "dates", *factors)
+        return (
+            self._with_members(months.select("*", extremes))
+            .select("series_id", "month_start", "month_days", "members", computed_once(patterns=patterns))
+            .selectExpr(
+                "series_id",
+                "month_start",
+                "month_days",
+                "explode(transform(array_distinct(patterns), p -> filter(members, (m, i) -> patterns[i] = p))) AS alike",
+            )
+            .select("*", computed_once(direction="alike[0].direction", threshold="alike[0].threshold"))
+            .select(
+                "series_id",
+                "month_start",
+                *named(
+                    branches="alike.branch",
+                    dates="month_days.trade_date",
+                    factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))",
+                ),
+            )
+        )
 
     def _with_members(self, per_series: DataFrame) -> DataFrame:
         return per_series.join(self.rule_set.series.select("series_id", "members").hint("merge"), "series_id")

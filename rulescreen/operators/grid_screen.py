@@ -16,6 +16,7 @@ from rulescreen.functions.metrics import ROLLUP
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
 from rulescreen.functions.sql import named, sorted_list, struct_of
 from rulescreen.operators.calendars import PAIR, common_months, trading_months
+from rulescreen.operators.daily import monthly_metrics
 from rulescreen.operators.evaluation import Evaluation, RuleSet, evaluate_rsi
 from rulescreen.operators.grid import RULES_PER_SERIES
 from rulescreen.operators.split import side_metrics, window_conditions, window_months, winners
@@ -44,7 +45,7 @@ def grid_split_metrics(series: DataFrame, closes: DataFrame, split: Split) -> Da
         rule_set = _narrowed(rule_set, winners(_pooled_metrics(back_days, needed["back"]), split))
 
     in_either = " OR ".join(within("trade_date", *span) for span in spans.values())
-    cells = _monthly_cells(evaluate_rsi(rule_set, closes).where(in_either))
+    cells = monthly_metrics(evaluate_rsi(rule_set, closes).where(in_either).rule_months())
     return side_metrics(cells, belongs, needed, ["series_id"]).drop("series_id")
 
 
@@ -84,18 +85,3 @@ def _pooled_metrics(evaluation: Evaluation, months: str) -> DataFrame:
 def _narrowed(rule_set: RuleSet, rules: DataFrame) -> RuleSet:
     members = rules.groupBy("series_id").agg(*named(members=sorted_list("branch", "direction", "threshold")))
     return replace(rule_set, series=materialize(rule_set.series.drop("members").join(members, "series_id")))
-
-
-def _monthly_cells(evaluation: Evaluation) -> DataFrame:
-    """The two monthly figures that a split reads. Neither needs ordered days, so this is a plain aggregate."""
-    dated = replace(evaluation, series_days=evaluation.series_days.select("*", *named(month_start=month_of("trade_date"))))
-    factor = infinite_as_cash("trade_returns_day")
-    return (
-        dated.daily()
-        .groupBy("series_id", "branch", "month_start")
-        .agg(
-            F.product(F.expr(f"coalesce({factor}, 1D)")).alias("gross_return"),
-            *named(days_in_market=f"count_if(NOT {factor} <=> 1) / count(*)"),
-        )
-        .select("*", *named(month_year=month_label("month_start")))
-    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from rulescreen.functions.compounding import merge_tallies, tally
 from rulescreen.functions.dates import month_end, month_starts, within
 from rulescreen.functions.sql import computed_once, constant, named, sorted_list, struct_of, with_gaps
+from rulescreen.operators.daily import partition_key, per_branch
 from rulescreen.session import spread
 from rulescreen.settings import Walk
 
@@ -92,21 +93,22 @@ def _pieces_of_month(cuts: list[date]) -> str:
 def _timelines(months: DataFrame, cuts: list[date], fields: Sequence[str]) -> DataFrame:
     """Per branch, the array ``tallies`` from its ``first_segment`` on, null for a segment without rows."""
     months = months.where(within("month_start", cuts[0].replace(day=1), cuts[-1] - _DAY))
-    # A fresh evaluation is partitioned by series, which already keeps each branch's months together.
-    owner = ["series_id", "branch"] if "series_id" in months.columns else ["branch"]
+    key = partition_key(months)
     in_piece = "filter(dates, d -> d BETWEEN first_day AND last_day)"
     cut_factors = "slice(factors, int(array_position(dates, piece_dates[0])), size(piece_dates))"
-    first_segment = "segments[0].segment"
-    return (
-        spread(months, owner[0])
-        .selectExpr(*owner, "dates", "factors", f"inline({_pieces_of_month(cuts)})")
+    pieces = (
+        spread(months, key)
+        .selectExpr("*", f"inline({_pieces_of_month(cuts)})")
         .select("*", computed_once(piece_dates=f"if(whole_month, dates, {in_piece})"))
         .where("size(piece_dates) > 0")
         .select("*", *named(piece_factors=f"if(size(piece_dates) = size(dates), factors, {cut_factors})"))
-        .select(*owner, "segment", *named(tally=tally("piece_factors", fields, "piece_dates")))
-        .groupBy(*owner)
+    )
+    first = "segments[0].segment"
+    return (
+        per_branch(pieces, segment="segment", tally=tally("piece_factors", fields, "piece_dates"))
+        .groupBy(*dict.fromkeys([key, "branch"]))
         .agg(*named(segments=sorted_list("segment", "tally")))
-        .select("branch", *named(first_segment=first_segment, tallies=with_gaps("segments", "segment", "tally", first_segment)))
+        .select("branch", *named(first_segment=first, tallies=with_gaps("segments", "segment", "tally", first)))
     )
 
 
