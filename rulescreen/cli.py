@@ -53,6 +53,7 @@ JOBS = (
     indicators.populate_indicators,
     indicators.start_rsi,
     indicators.update_rsi,
+    grid.export_lists,
     grid.generate_branches,
     evaluation.evaluate_branches,
     evaluation.append_run,
@@ -70,6 +71,7 @@ JOBS = (
     screening.screen_full_grid,
     walk_forward.walk_forward,
     walk_forward.walk_forward_averages,
+    walk_forward.single_anchor,
     walk_forward.merge_walk_summaries,
     rebuild.full_rebuild,
     price_streams.stream_price_refresh,

@@ -28,7 +28,7 @@ class Profile:
 
     def metrics(self, tally: str, window_days: str = "NULL", prefix: str = "") -> dict[str, str]:
         """The metrics of the struct ``tally``, by their prefixed names."""
-        return {prefix + name: formula.format(t=tally, window_days=window_days) for name, formula in self.formulas.items()}
+        return {prefix + name: text.format(t=tally, window_days=window_days) for name, text in self.formulas.items()}
 
 
 def _yearly_rate(year_length: float, elapsed: str) -> str:

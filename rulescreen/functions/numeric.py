@@ -29,6 +29,11 @@ def price_change(close: str, previous_close: str) -> str:
     return f"({ratio(close, previous_close)} - 1)"
 
 
+def clamp_unit(correlation: str) -> str:
+    """A correlation without the noise that could put it beyond -1 or 1."""
+    return f"if(abs({correlation}) > 1, signum({correlation}), {correlation})"
+
+
 def comparable(score: str) -> str:
     """The score as screens and rankings see it, without the noise that could reorder equal rules."""
     return f"round({score}, {COMPARED_DECIMALS})"
@@ -39,7 +44,22 @@ def at_least(score: str, minimum: float) -> str:
     return f"{comparable(score)} >= double('{float(minimum)!r}')"
 
 
+def array_sum(values: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({values}, 0D, (total, x) -> total + x)"
+
+
+def array_product(values: str) -> str:
+    """The product of an array's non-null entries, in order; null for zero times infinity."""
+    return null_if_nan(f"aggregate({values}, 1D, (product, x) -> product * coalesce(x, 1D))")
+
+
 def array_mean(values: str) -> str:
     """The mean of a non-empty array; exactly the value itself when all entries are equal."""
     first = f"get({values}, 0)"
     return f"({first} + aggregate({values}, 0D, (total, x) -> total + (x - {first})) / size({values}))"
+
+
+def dot_product(left: str, right: str) -> str:
+    """The dot product of two equally long arrays."""
+    return array_sum(f"zip_with({left}, {right}, (a, b) -> a * b)")

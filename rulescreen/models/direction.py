@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
-from rulescreen.models.logistic import fit_and_score, record_quality
+from rulescreen.models.logistic import fit_and_score
+from rulescreen.models.saving import record_quality
 from rulescreen.operators.bars import histories
 from rulescreen.operators.rsi import with_periods, with_rsi
 from rulescreen.session import materialize
@@ -22,7 +23,8 @@ def next_day_direction(
 ) -> DataFrame:
     """Score every warmed-up bar from ``first_scored`` on with a model that has seen no price from that day on."""
     computed = with_rsi(with_periods(histories(closes), periods))
-    steps = computed.selectExpr("ticker", "inline(arrays_zip(bars, slice(bars, 2, size(bars)), rsi)) AS (bar, next, rsi)")
+    with_next = "inline(arrays_zip(bars, slice(bars, 2, size(bars)), rsi)) AS (bar, next, rsi)"
+    steps = computed.selectExpr("ticker", with_next)
     rows = materialize(
         steps.where("size(array_compact(rsi)) = size(rsi)").select(
             "ticker",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import constant_rows, named
 from rulescreen.models import ridge
+from rulescreen.models.saving import saved_copy
 from rulescreen.operators.ranking import top_branches
 from rulescreen.operators.walk import pick_winners, score_windows
 from rulescreen.session import materialize
@@ -30,9 +31,7 @@ _FEATURES = (
     "tanh(coalesce(back_romad, 0D) / 10)",
 )
 _LABEL = "tanh(forward_cum_return / 100)"
-_MODEL_FIELDS = (
-    "anchor date, training_examples bigint, penalty double, validation_error double, coefficients array<double>"
-)
+_MODELS = "anchor date, training_examples bigint, penalty double, validation_error double, coefficients array<double>"
 
 
 def learned_walk_forward(
@@ -44,30 +43,14 @@ def learned_walk_forward(
     """
     if not walk.profile.startswith("geometric"):
         raise ValueError("The model's features are those of a geometric profile.")
-    spark = months.sparkSession
     scores = materialize(score_windows(months, walk, in_market=True).where("back_rows > 0"))
     sums = scores.where("forward_rows > 0").groupBy("anchor").agg(ridge.moments(_FEATURES, _LABEL))
     fitted = _fit_models({row.anchor: np.array(row.moments) for row in sums.collect()}, walk, penalties)
-    constant_rows(spark, fitted, _MODEL_FIELDS).write.mode("overwrite").json(f"{output}/models")
-    models = F.broadcast(spark.read.schema(_MODEL_FIELDS).json(f"{output}/models"))
+    models = F.broadcast(saved_copy(constant_rows(months.sparkSession, fitted, _MODELS), f"{output}/models"))
 
     predicted = scores.join(models, "anchor").select("*", *named(predicted=ridge.prediction("coefficients", _FEATURES)))
-    picks = {
-        "learned": top_branches(predicted, "predicted", walk.top_n, ["anchor"]),
-        "romad": pick_winners(scores, walk),
-    }
-    learned, by_romad = (
-        rows.where("forward_rows > 0").select("anchor", "branch", "forward_cum_return", F.lit(name).alias("ranking"))
-        for name, rows in picks.items()
-    )
-    picked = learned.unionByName(by_romad).groupBy("anchor", "branch").agg(
-        *named(outcome="max(forward_cum_return)", **{name: f"bool_or(ranking = '{name}')" for name in picks})
-    )
-    outcomes = {"shared_branches": "count_if(learned AND romad)"}
-    for name in picks:
-        outcomes |= {f"{name}_branches": f"count_if({name})", f"{name}_return": f"avg(outcome) FILTER (WHERE {name})"}
-    compared = picked.groupBy("anchor").agg(*named(**outcomes))
-    return compared.join(models, "anchor").select("anchor", "training_examples", "penalty", "validation_error", *outcomes)
+    compared = _compare(top_branches(predicted, "predicted", walk.top_n, ["anchor"]), pick_winners(scores, walk))
+    return models.join(compared, "anchor").drop("coefficients")
 
 
 def _fit_models(sums: Mapping[date, np.ndarray], walk: Walk, penalties: Sequence[float]) -> list[dict]:
@@ -91,3 +74,19 @@ def _fit_models(sums: Mapping[date, np.ndarray], walk: Walk, penalties: Sequence
                 }
             )
     return models
+
+
+def _compare(learned: DataFrame, by_romad: DataFrame) -> DataFrame:
+    """Per anchor, the count and mean forward return of each ranking's measured picks, and their overlap."""
+    rankings = {"learned": learned, "romad": by_romad}
+    first, second = (
+        picks.where("forward_rows > 0").select("anchor", "branch", "forward_cum_return", F.lit(name).alias("ranking"))
+        for name, picks in rankings.items()
+    )
+    picked_by = {name: f"bool_or(ranking = '{name}')" for name in rankings}
+    outcomes = {"shared_branches": "count_if(learned AND romad)"}
+    for name in rankings:
+        outcomes[f"{name}_branches"] = f"count_if({name})"
+        outcomes[f"{name}_return"] = f"avg(forward_cum_return) FILTER (WHERE {name})"
+    picks = first.unionByName(second).groupBy("anchor", "branch", "forward_cum_return").agg(*named(**picked_by))
+    return picks.groupBy("anchor").agg(*named(**outcomes))

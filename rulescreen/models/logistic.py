@@ -1,6 +1,5 @@
-"""Fitting, saving and applying a logistic model, and recording how a model did."""
+"""Fitting, saving and applying a logistic model."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from rulescreen.session import materialize
 
-log = logging.getLogger(__name__)
-
 
 def fit_and_score(
     training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str, penalty: float, output: str
@@ -32,11 +29,5 @@ def fit_and_score(
     return scored.select(*rated.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def record_quality(figures: DataFrame, output: str) -> None:
-    """Write a one-row table of quality figures to ``output/quality`` as JSON, and log it."""
-    figures.write.mode("overwrite").json(f"{output}/quality", ignoreNullFields=False)
-    log.info("Model quality: %s", figures.sparkSession.read.text(f"{output}/quality").first().value)
-
-
 def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")

@@ -11,7 +11,8 @@ from rulescreen.functions.dates import month_number
 from rulescreen.functions.numeric import comparable
 from rulescreen.functions.sql import constant, constant_rows, named
 from rulescreen.models import ridge
-from rulescreen.models.logistic import fit_and_score, record_quality
+from rulescreen.models.logistic import fit_and_score
+from rulescreen.models.saving import record_quality, saved_copy
 from rulescreen.session import materialize
 
 PAST_MONTHS, FORWARD_MONTHS = 12, 3
@@ -20,6 +21,7 @@ BIG_LOSS_BELOW = 0.95
 
 # Gross returns are shifted to lie around 0, which keeps their moments precise and only moves the intercept.
 _REGRESSION_FEATURES = ("last_gross - 1", "year_gross - 1", "volatility", "days_in_market")
+_REGRESSION_MODEL = "features array<string>, coefficients array<double>, training_mean double"
 # The offset keeps the logarithm of an idle year finite.
 RISK_FEATURES = ("ln(volatility + 0.001)",)
 
@@ -49,16 +51,13 @@ def forward_return_regression(
     cells: DataFrame, output: str, first_scored: str = FIRST_SCORED_MONTH, penalty: float = 0.0001
 ) -> DataFrame:
     """Predict the next quarter's gross return with a ridge regression; null without training examples."""
-    spark = cells.sparkSession
     training, scoring = _split_in_time(cells, first_scored)
-    sums = training.agg(ridge.moments(_REGRESSION_FEATURES, "forward_gross")).first().moments
-    model = {"features": _REGRESSION_FEATURES}
-    if sums[0][0]:
-        model |= {"coefficients": ridge.fit(np.array(sums), penalty).tolist(), "training_mean": sums[0][-1] / sums[0][0]}
-    fields = "features array<string>, coefficients array<double>, training_mean double"
-    constant_rows(spark, [model], fields).write.mode("overwrite").json(f"{output}/model")
+    sums = np.array(training.agg(ridge.moments(_REGRESSION_FEATURES, "forward_gross")).first().moments)
+    fitted = {"features": _REGRESSION_FEATURES}
+    if example_count := sums[0, 0]:
+        fitted |= {"coefficients": ridge.fit(sums, penalty).tolist(), "training_mean": sums[0, -1] / example_count}
+    saved = saved_copy(constant_rows(cells.sparkSession, [fitted], _REGRESSION_MODEL), f"{output}/model").first()
 
-    saved = spark.read.schema(fields).json(f"{output}/model").first()
     predicted = ridge.prediction(constant(saved.coefficients, "array<double>"), saved.features)
     scored = scoring.select("branch", "month_year", "forward_gross", *named(predicted_gross=predicted))
     errors = named(

@@ -33,10 +33,11 @@ def bootstrap_intervals(metrics: DataFrame, level: float = 0.9, resamples: int =
         matrix = as_matrix(returns)
         centers = np.median(matrix, axis=1, keepdims=True)
         blocks = _resampled_means(matrix - centers, resamples, seed)
-        return as_lists(centers + np.vstack([np.quantile(block, tails, axis=1, method="nearest").T for block in blocks]))
+        deviations = [np.quantile(block, tails, axis=1, method="nearest").T for block in blocks]
+        return as_lists(centers + np.vstack(deviations))
 
-    bounded = metrics.select("branch", *named(mean_gross=array_mean("back_returns")), interval("back_returns").alias("bounds"))
-    return bounded.select("branch", "mean_gross", *named(lower_gross="bounds[0]", upper_gross="bounds[1]"))
+    figures = named(mean_gross=array_mean("back_returns"), lower_gross="bounds[0]", upper_gross="bounds[1]")
+    return metrics.withColumn("bounds", interval("back_returns")).select("branch", *figures)
 
 
 def data_snooping_test(metrics: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
@@ -69,4 +70,5 @@ def _best_luck(batches: Iterator[pa.RecordBatch], resamples: int, seed: int) ->
     for batch in batches:
         matrix = as_matrix(batch["back_returns"])
         blocks = _resampled_means(matrix - matrix.mean(axis=1, keepdims=True), resamples, seed)
-        yield pa.record_batch({"resample": np.arange(resamples), "luck": np.max([block.max(axis=0) for block in blocks], axis=0)})
+        luck = np.max([block.max(axis=0) for block in blocks], axis=0)
+        yield pa.record_batch({"resample": np.arange(resamples), "luck": luck})

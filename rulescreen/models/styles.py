@@ -1,74 +1,53 @@
-"""The structure of the rule population: clusters of style and the main patterns in returns."""
+"""Clusters of rules with a similar style."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.numeric import array_mean
+from rulescreen.functions.numeric import array_mean, array_sum
 from rulescreen.functions.sql import computed_once, constant, constant_rows, named
+from rulescreen.models.saving import saved_copy
 from rulescreen.session import materialize
 
 STYLE_FEATURES = ("mean_gross", "volatility", "days_in_market")
-MIN_VARIANCE_SHARE = 1e-6
-_CLUSTERING_ATTEMPTS = 10
+_MODEL = "means array<double>, deviations array<double>, centers array<array<double>>"
+_ATTEMPTS = 10
 
 
 def style_clusters(cells: DataFrame, output: str, clusters: int = 8) -> DataFrame:
     """Cluster all branches by their standardized mean return, volatility and share of days in the market."""
-    spark = cells.sparkSession
     styles = materialize(_styles(cells))
-    point = f"array({', '.join(STYLE_FEATURES)})"
-    scaling = styles.selectExpr(
-        *[f"array({', '.join(f'{how}({name})' for name in STYLE_FEATURES)}) AS {how}" for how in ("mean", "stddev_pop")]
-    ).first()
-    standardized = _standardized(point, scaling.mean, scaling.stddev_pop)
-    points = materialize(styles.groupBy(*named(point=standardized)).agg(*named(weight="double(count(*))")))
-    model = {"means": scaling.mean, "deviations": scaling.stddev_pop, "centers": _centers(points, clusters)}
-    fields = "means array<double>, deviations array<double>, centers array<array<double>>"
-    constant_rows(spark, [model], fields).write.mode("overwrite").json(f"{output}/model")
-
-    distance = "aggregate(zip_with(point, center, (p, c) -> pow(p - c, 2)), 0D, (total, x) -> total + x)"
-    distances = f"transform({constant(model['centers'], 'array<array<double>>')}, center -> {distance})"
+    statistics = [F.array(*map(statistic, STYLE_FEATURES)) for statistic in (F.mean, F.stddev_pop)]
+    means, deviations = styles.select(*statistics).first()
+    points = styles.groupBy(*named(point=_standardized(means, deviations))).agg(*named(weight="double(count(*))"))
+    fitted = {"means": means, "deviations": deviations, "centers": _centers(materialize(points), clusters)}
+    model = saved_copy(constant_rows(cells.sparkSession, [fitted], _MODEL), f"{output}/model").first()
+
+    distance = array_sum("zip_with(point, center, (p, c) -> pow(p - c, 2))")
+    distances = f"transform({constant(model.centers, 'array<array<double>>')}, center -> {distance})"
     return (
-        styles.select("*", computed_once(point=standardized))
+        styles.select("*", computed_once(point=_standardized(model.means, model.deviations)))
         .select("*", *named(distances=distances))
         .select("branch", *STYLE_FEATURES, *named(cluster="int(array_position(distances, array_min(distances))) - 1"))
     )
 
 
-def return_components(metrics: DataFrame, output: str, components: int = 3) -> DataFrame:
-    """Each branch's scores on the principal axes of all branches' monthly back returns."""
-    branches = materialize(metrics.select("branch", "back_returns"))
-    model = _principal_axes(branches, components)
-    axes_type = "array<struct<component int, variance_share double, axis array<double>>>"
-    saved = constant_rows(metrics.sparkSession, [model], f"means array<double>, axes {axes_type}")
-    saved.write.mode("overwrite").json(f"{output}/model")
-
-    centered = f"zip_with(back_returns, {constant(model['means'], 'array<double>')}, (g, mean) -> g - mean)"
-    score = f"aggregate(zip_with({centered}, axis, (x, weight) -> x * weight), 0D, (total, x) -> total + x)"
-    projected = branches.selectExpr("*", f"inline({constant(model['axes'], axes_type)})")
-    return projected.select("branch", "component", *named(score=score), "variance_share")
-
-
 def _styles(cells: DataFrame) -> DataFrame:
     """Sums run over sorted values, so that branches with the same cells get exactly the same point."""
+    squares = array_sum("transform(gross, g -> pow(g - mean_gross, 2))")
     return (
         cells.repartition("branch")
         .groupBy("branch")
         .agg(*named(gross="sort_array(collect_list(gross_return))", shares="sort_array(collect_list(days_in_market))"))
-        .select("branch", "gross", *named(mean_gross=array_mean("gross"), days_in_market=array_mean("shares")))
-        .select("*", *named(volatility="sqrt(aggregate(gross, 0D, (total, g) -> total + pow(g - mean_gross, 2)) / size(gross))"))
-        .drop("gross")
+        .select("*", computed_once(mean_gross=array_mean("gross"), days_in_market=array_mean("shares")))
+        .select("branch", "mean_gross", *named(volatility=f"sqrt({squares} / size(gross))"), "days_in_market")
     )
 
 
-def _standardized(point: str, means: list[float], deviations: list[float]) -> str:
+def _standardized(means: list[float], deviations: list[float]) -> str:
     mean, deviation = (constant(values, "array<double>") + "[i]" for values in (means, deviations))
-    return f"transform({point}, (x, i) -> coalesce(try_divide(x - {mean}, {deviation}), 0D))"
+    return f"transform(array({', '.join(STYLE_FEATURES)}), (x, i) -> coalesce(try_divide(x - {mean}, {deviation}), 0D))"
 
 
 def _centers(points: DataFrame, clusters: int) -> list[list[float]]:
@@ -77,26 +56,10 @@ def _centers(points: DataFrame, clusters: int) -> list[list[float]]:
     if len(few) <= clusters:
         return sorted(row.point for row in few)
     vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
-    for seed in range(_CLUSTERING_ATTEMPTS):
+    for seed in range(_ATTEMPTS):
         # The usual seeding can come up short when a few points carry most of the weight; random seeding cannot.
         seeding = "random" if seed else "k-means||"
-        fitted = KMeans(k=clusters, weightCol="weight", initMode=seeding, seed=seed, maxIter=100, tol=0.005).fit(vectors)
-        if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
-            return sorted(center.tolist() for center in fitted.clusterCenters())
+        model = KMeans(k=clusters, weightCol="weight", initMode=seeding, seed=seed, maxIter=100, tol=0.005).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return sorted(center.tolist() for center in model.clusterCenters())
     raise RuntimeError(f"No attempt gave {clusters} non-empty clusters.")
-
-
-def _principal_axes(branches: DataFrame, components: int) -> dict[str, list]:
-    """The monthly ``means`` and the ``axes`` that matter, each signed so that its largest coordinate is positive."""
-    if branches.isEmpty():
-        return {"means": [], "axes": []}
-    vectors = branches.select(array_to_vector(F.col("back_returns")).alias("returns"))
-    summary = vectors.select(Summarizer.metrics("mean", "variance").summary(vectors.returns)).first()[0]
-    axes = []
-    if summary.variance.toArray().any():
-        fitted = PCA(k=min(components, len(summary.mean)), inputCol="returns").fit(vectors)
-        for share, axis in zip(fitted.explainedVariance, fitted.pc.toArray().T):
-            if share >= MIN_VARIANCE_SHARE:
-                signed = axis * np.sign(axis[np.abs(axis).argmax()])
-                axes.append({"component": len(axes) + 1, "variance_share": share, "axis": signed.tolist()})
-    return {"means": summary.mean.toArray().tolist(), "axes": axes}

@@ -91,3 +91,14 @@ def quality_report(lines: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def price_spikes(closes: DataFrame, factor: float = 1.5) -> DataFrame:
+    """The closes that lie more than ``factor`` times above, or below, both the previous and the next close.
+
+    Such a close is nearly always a bad print, and a rule that happens to trade it tops every ranking.
+    """
+    around = named(previous_close=f"lag(close_price) {_BY_DATE}", next_close=f"lead(close_price) {_BY_DATE}")
+    direction = f"""CASE WHEN close_price > {float(factor)}D * greatest(previous_close, next_close) THEN 'up'
+        WHEN close_price * {float(factor)}D < least(previous_close, next_close) THEN 'down' END"""
+    return closes.select("*", *around).select("*", *named(direction=direction)).dropna()

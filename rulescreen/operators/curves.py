@@ -1,10 +1,12 @@
 """Day-by-day views of compacted returns: equity curves, trades and drawdown episodes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulescreen.functions.numeric import null_if_nan
-from rulescreen.functions.sql import named
+from rulescreen.functions.numeric import comparable, null_if_nan
+from rulescreen.functions.sql import constant, named
 
 # Drawdowns closer than this are the same; a price that returns to its peak need not multiply out exactly.
 DRAWDOWN_TOLERANCE = 1e-9
@@ -74,3 +76,19 @@ def drawdown_episodes(curves: DataFrame) -> DataFrame:
         )
         .drop("peak_date")
     )
+
+
+def cost_sweep(spells: DataFrame, costs_bps: Sequence[int] = (0, 5, 10, 25)) -> DataFrame:
+    """Each branch's total growth over its ``holding_spells`` when every entry and exit costs some basis points.
+
+    ``break_even_bps`` is the cost that would just eat the whole gain, and null without a gain.
+    """
+    totals = spells.groupBy("branch").agg(
+        *named(orders="count(entry_date) + count(exit_date)"), F.product("gross_return").alias("gross_return")
+    )
+    after_costs = named(
+        after_costs="gross_return * pow(1 - cost_bps / 1e4, orders)",
+        break_even_bps=f"if({comparable('gross_return')} > 1, 1e4 * (1 - pow(gross_return, -1 / orders)), NULL)",
+    )
+    by_cost = totals.select("*", *named(cost_bps=f"explode({constant(list(costs_bps), 'array<int>')})"))
+    return by_cost.select("branch", "cost_bps", "orders", "gross_return", *after_costs)

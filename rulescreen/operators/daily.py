@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rulescreen.functions.compounding import tally
 from rulescreen.functions.dates import month_label, month_of, within
 from rulescreen.functions.metrics import MONTH
-from rulescreen.functions.numeric import null_if_nan
+from rulescreen.functions.numeric import array_product, null_if_nan
 from rulescreen.functions.returns import usable_factor
 from rulescreen.functions.sql import named
 from rulescreen.operators.keyed import SLOT_DATES, latest_per_day, latest_per_key
@@ -70,8 +70,7 @@ def monthly_metrics(months: DataFrame) -> DataFrame:
 
 def monthly_gross_returns(months: DataFrame) -> DataFrame:
     """Per rule month, only the product of its non-null factors."""
-    gross = null_if_nan("aggregate(factors, 1D, (product, f) -> product * coalesce(f, 1D))")
-    return per_branch(months, month_year=month_label("month_start"), gross_return=gross)
+    return per_branch(months, month_year=month_label("month_start"), gross_return=array_product("factors"))
 
 
 def touched_months(rows: DataFrame) -> DataFrame:

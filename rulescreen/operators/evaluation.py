@@ -20,7 +20,7 @@ from rulescreen.operators.bars import histories
 from rulescreen.operators.grid import grid_members
 from rulescreen.operators.keyed import with_bundle
 from rulescreen.operators.rsi import rsi_by_bar, with_rsi
-from rulescreen.session import materialize, scatter, spread
+from rulescreen.session import materialize, rebalance, scatter, spread
 from rulescreen.settings import GRID_DAYS
 
 SERIES_FIELDS = ("indicator", "period", "indicator_ticker", "days", "trading_ticker")
@@ -81,6 +81,10 @@ class Evaluation:
         """Keep only some days. Their signals and changes still rest on the days before them."""
         return replace(self, series_days=self.series_days.where(condition))
 
+    def materialized(self) -> "Evaluation":
+        """The same evaluation, computed once for several uses."""
+        return replace(self, series_days=spread(materialize(self.series_days), "series_id"))
+
     def for_each_rule(self, per_series: DataFrame) -> DataFrame:
         """Repeat rows that are partitioned by ``series_id`` for each of the series' rules, without a shuffle."""
         return self._with_members(per_series).select(*per_series.columns, F.inline("members"))
@@ -98,44 +102,21 @@ class Evaluation:
         Months are packed per series for the shuffle and only unpacked for each rule behind it.
         """
         months = _packed(self.series_days, ("row_no", "close_price", "change", *_EXTREMES, *_PREVIOUS_EXTREMES))
-        by_month = self._with_members(months).hint("rebalance", "month_start")
+        by_month = rebalance(self._with_members(months), "month_start")
         ordered = by_month.sortWithinPartitions("month_start", F.expr("members[0].branch"))
         by_rule = ordered.select("month_start", "month_days", F.inline("members"))
         return _with_returns(by_rule.select("month_start", "branch", "direction", "threshold", F.inline("month_days")))
 
     def rule_months(self, keep_infinite: bool = False) -> DataFrame:
-        """The factors as rule months (see ``operators.daily``), in which infinite factors become 1 unless they are kept.
-
-        Within one month most thresholds of a series hold the same days. Such rules share a row.
-        """
+        """The factors as rule months (see ``operators.daily``). Infinite factors become 1 unless they are kept."""
         held = gross_factor("1", "change")
         outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
         months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *_PREVIOUS_EXTREMES))
-        extremes = computed_once(lows="month_days.previous_lowest", highs="month_days.previous_highest")
-        # In each direction, the number of held days tells which days they are.
-        patterns = """transform(members, m -> if(m.direction = '>',
-            size(filter(lows, x -> x > m.threshold)), -size(filter(highs, x -> x < m.threshold))))"""
         is_held = fires("d.previous_lowest", "d.previous_highest")
-        return (
-            self._with_members(months.select("*", extremes))
-            .select("series_id", "month_start", "month_days", "members", computed_once(patterns=patterns))
-            .selectExpr(
-                "series_id",
-                "month_start",
-                "month_days",
-                "explode(transform(array_distinct(patterns), p -> filter(members, (m, i) -> patterns[i] = p))) AS alike",
-            )
-            .select("*", computed_once(direction="alike[0].direction", threshold="alike[0].threshold"))
-            .select(
-                "series_id",
-                "month_start",
-                *named(
-                    branches="alike.branch",
-                    dates="month_days.trade_date",
-                    factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))",
-                ),
-            )
+        arrays = named(
+            dates="month_days.trade_date", factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))"
         )
+        return _alike_members(self._with_members(months)).select("series_id", "month_start", "branches", *arrays)
 
     def _with_members(self, per_series: DataFrame) -> DataFrame:
         return per_series.join(self.rule_set.series.select("series_id", "members").hint("merge"), "series_id")
@@ -179,11 +160,16 @@ def _shared_out(rule_set: RuleSet, sources: DataFrame, keys: list[str]) -> DataF
 
 
 def _align(readings: DataFrame, closes: DataFrame, has_streaks: bool) -> DataFrame:
-    """Keep the readings on which the traded ticker has a close, and look back along those common days."""
+    """Keep the readings on which the traded ticker has a close, and give them that close."""
     # Spark takes exploded rows to be as small as their source; without the hint it would broadcast the readings.
     traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price").hint("shuffle_hash")
     common = readings.where("since IS NULL OR trade_date >= since").join(traded, ["trading_ticker", "trade_date"])
-    rows = spread(common.select("series_id", "period", "days", "trade_date", "indicator_value", "close_price"), "series_id")
+    kept = common.select("series_id", "period", "days", "trade_date", "indicator_value", "close_price")
+    return _looking_back(spread(kept, "series_id"), has_streaks)
+
+
+def _looking_back(rows: DataFrame, has_streaks: bool) -> DataFrame:
+    """Add what a series' day needs from the days before it. Without streaks that takes one window, not three."""
     in_order = "PARTITION BY series_id ORDER BY trade_date"
     extremes = dict.fromkeys(_EXTREMES, "indicator_value")
     if has_streaks:
@@ -208,6 +194,24 @@ def _packed(series_days: DataFrame, fields: Sequence[str]) -> DataFrame:
     return by_month.agg(*named(month_days=sorted_list("trade_date", *fields)))
 
 
+def _alike_members(months: DataFrame) -> DataFrame:
+    """Split each month's members into groups of ``branches`` that hold the same days, as most thresholds do.
+
+    A group comes with the ``direction`` and ``threshold`` of one of its members.
+    """
+    # In each direction, the number of held days tells which days they are.
+    patterns = """transform(members, m -> if(m.direction = '>',
+        size(filter(lows, x -> x > m.threshold)), -size(filter(highs, x -> x < m.threshold))))"""
+    groups = "transform(array_distinct(patterns), p -> filter(members, (m, i) -> patterns[i] = p))"
+    example = computed_once(branches="alike.branch", direction="alike[0].direction", threshold="alike[0].threshold")
+    return (
+        months.select("*", computed_once(lows="month_days.previous_lowest", highs="month_days.previous_highest"))
+        .select("*", computed_once(patterns=patterns))
+        .select("series_id", "month_start", "month_days", *named(alike=f"explode({groups})"))
+        .select("*", example)
+    )
+
+
 def _with_returns(rule_days: DataFrame) -> DataFrame:
     signals = named(
         condition_met=f"int({fires(*_EXTREMES)})", position=f"if(row_no = 1, NULL, int({fires(*_PREVIOUS_EXTREMES)}))"

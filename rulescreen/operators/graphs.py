@@ -5,21 +5,22 @@ from pyspark.sql import DataFrame
 from rulescreen.functions.sql import named
 from rulescreen.session import materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``target`` until a node points at itself; return that ``root`` and the ``hops``.
 
-    Every target must be a node, and there may be no other cycle. Each pass doubles the distance covered.
+    Every target must be a node, and there may be no other cycle. A jump follows a whole path of the previous
+    pass, so the distance covered multiplies with each pass. Finished paths leave the joins.
     """
     paths = materialize(pointers.select("node", "target", *named(hops="int(node <> target)", done="node = target")))
-    while not paths.where("NOT done").isEmpty():
+    while not (unfinished := paths.where("NOT done")).isEmpty():
         onward = paths.toDF("target", "next_target", "next_hops", "next_done")
-        extended = paths.where("NOT done").join(onward, "target")
-        paths = materialize(
-            paths.where("done").unionByName(
-                extended.select("node", *named(target="next_target", hops="hops + next_hops", done="next_done"))
-            )
-        )
+        jumped = named(target="next_target", hops="hops + next_hops", done="next_done")
+        for _ in range(_JUMPS_PER_PASS):
+            unfinished = unfinished.join(onward, "target").select("node", *jumped)
+        paths = materialize(paths.where("done").unionByName(unfinished))
     return paths.select("node", *named(root="target"), "hops")
 
 
@@ -28,21 +29,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass hooks every node to its smallest neighbor and contracts the resulting trees.
     """
-    edges = materialize(edges.where("node <> other"))
-    labels = edges.select(*named(node="explode(array(node, other))")).distinct()
-    labels = labels.select("node", *named(component="node"))
-    while not edges.isEmpty():
-        ends = edges.select(*named(end="explode(array(node, other))", smaller="least(node, other)"))
-        roots = follow_to_roots(ends.groupBy(*named(node="end")).agg(*named(target="min(smaller)")))
-        merged = roots.select("node", *named(component="root"))
-        labels = relabel(labels, "component", merged)
-        contracted = relabel(relabel(edges, "node", merged), "other", merged)
-        edges = materialize(contracted.where("node <> other").distinct())
-    return labels
-
-
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their ``component``; nodes without one stay."""
-    renamed = {name: f"coalesce(new_label, {name})" if name == column else name for name in rows.columns}
-    lookup = components.select("node", "component").toDF(column, "new_label")
-    return rows.join(lookup, column, "left").select(*named(**renamed))
+    edges = materialize(edges.where("node <> other").distinct())
+    if edges.isEmpty():
+        return edges.toDF("node", "component").limit(0)
+    ends = edges.select(*named(end="explode(array(node, other))", smaller="least(node, other)"))
+    hooked = ends.groupBy(*named(node="end")).agg(*named(target="min(smaller)"))
+    trees = follow_to_roots(hooked).select("node", *named(component="root"))
+    return materialize(relabel(trees, connected_components(relabel(edges, trees, "node", "other")), "component"))
+
+
+def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their ``component``; nodes without one stay."""
+    for column in columns:
+        renamed = {name: f"coalesce(new_label, {name})" if name == column else name for name in rows.columns}
+        rows = rows.join(components.toDF(column, "new_label"), column, "left").select(*named(**renamed))
+    return rows

@@ -63,6 +63,11 @@ def with_variants(series: DataFrame) -> DataFrame:
     return series.select("*", variants()).select("*", *named(branch=encode_id()))
 
 
+def grid_rules(series: DataFrame) -> DataFrame:
+    """Every rule on the given series, with just its id and seven fields."""
+    return with_variants(series).select("branch", *BRANCH_FIELDS)
+
+
 @dataclass(frozen=True)
 class Grid:
     """The grid's three open axes, each with the line numbers that order it."""
@@ -97,10 +102,6 @@ class Grid:
         combined = combine_axes(self.signals, combine_axes(self.traded, self.periods))
         return combined.select("*", *named(days=str(GRID_DAYS)))
 
-    def branches(self) -> DataFrame:
-        """Every rule, with its id and seven fields."""
-        return with_variants(self.series()).select("branch", *BRANCH_FIELDS)
-
     def first_branches(self, count: int) -> DataFrame:
         """The first rules in generation order, which follows the lists and not the alphabet."""
         # No axis can contribute more than its own first `count` values.

@@ -79,7 +79,8 @@ def _pooled_metrics(evaluation: Evaluation, months: str) -> DataFrame:
         F.product(F.expr(f"if({is_held}, coalesce(gross_if_held, 1D), 1D)")).alias("gross"),
         *named(back_days_in_market=f"sum(if({is_held}, share_if_held, share_if_not))"),
     )
-    return totals.select("*", *named(back_cagr=ROLLUP.metrics(struct_of({"gross": "gross", "periods": months}))["cagr"]))
+    whole_window = struct_of({"gross": "gross", "periods": months})
+    return totals.select("*", *named(back_cagr=ROLLUP.metrics(whole_window)["cagr"]))
 
 
 def _narrowed(rule_set: RuleSet, rules: DataFrame) -> RuleSet:

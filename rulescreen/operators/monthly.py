@@ -103,9 +103,8 @@ def shard_matrices(cells: DataFrame, shard_size: int = SHARD_BRANCHES) -> tuple[
     Returns one row per ``shard`` with its sorted ``branches``, and one row per shard and month with the
     parallel array ``gross_returns``, null where a branch has no cell.
     """
-    branches = (
-        cells.repartition("branch").groupBy("branch").agg(*named(cells="collect_list(struct(month_year, gross_return))"))
-    )
+    packed = named(cells="collect_list(struct(month_year, gross_return))")
+    branches = cells.repartition("branch").groupBy("branch").agg(*packed)
     placed = with_position(branches, ["branch"]).select(
         "branch",
         "cells",

@@ -1,4 +1,10 @@
-"""A rule among its neighbors: the rules that differ by at most 1 in period and in threshold, and not otherwise."""
+"""A rule among its neighbors: the rules that differ by at most 1 in period and in threshold, and not otherwise.
+
+Thresholds can be arbitrarily dense, so pairs are never formed. Parameters are cut into unit cells, and every
+rule visits its own cell and the eight around it. Within a cell, visitors line up by the fraction of their
+threshold. A rule's neighbors are then the visitors before it that do not come from a lower threshold cell, and
+those after it that do not come from a higher one: two running aggregates.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -11,61 +17,61 @@ from rulescreen.session import materialize
 _CELL = "indicator_ticker, trading_ticker, indicator, direction, days, cell_period, cell_threshold"
 
 
-def neighborhoods(metrics: DataFrame) -> DataFrame:
-    """Per well-formed branch: count, mean and minimum of its neighbors' back CAGR, and the ``best`` of them.
-
-    Thresholds can be arbitrarily dense, so pairs are never formed. Parameters are cut into unit cells, and
-    every rule visits its own cell and the eight around it. Within a cell, visitors are lined up by the
-    fraction of their threshold. A rule's neighbors are then the visitors before it that do not come from a
-    lower threshold cell and those after it that do not come from a higher one: two running aggregates.
-    """
-    visits = (
-        well_formed(metrics.select("branch", "back_cagr"))
-        .select("*", *named(period_step="explode(array(-1, 0, 1))"))
-        .select("*", *named(threshold_step="explode(array(-1, 0, 1))"))
-        .select(
-            "*",
-            *named(
-                cell_period="period + period_step",
-                cell_threshold="threshold - pmod(threshold, 1) + threshold_step",
-                fraction="round(pmod(threshold, 1), 12)",
-                standing=f"struct(-{comparable('back_cagr')} AS place, branch)",
-            ),
-        )
-    )
-    running = {}
-    for side, order, counted in (("before", "ASC", "threshold_step <= 0"), ("after", "DESC", "threshold_step >= 0")):
-        line_up = ", ".join(f"{key} {order}" for key in ("fraction", "threshold_step", "branch"))
-        others = f"OVER (PARTITION BY {_CELL} ORDER BY {line_up} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        running |= {f"{how}_{side}": f"{how}(if({counted}, back_cagr, NULL)) {others}" for how in ("count", "sum", "min")}
-        running[f"best_{side}"] = f"min(if({counted}, standing, NULL)) {others}"
-    return (
-        visits.select("branch", "back_cagr", "standing", "period_step", "threshold_step", *named(**running))
-        .where("period_step = 0 AND threshold_step = 0")
-        .select(
-            "branch",
-            "back_cagr",
-            "standing",
-            *named(
-                neighbors="count_before + count_after",
-                neighbor_mean_cagr="try_divide(zeroifnull(sum_before) + zeroifnull(sum_after), count_before + count_after)",
-                neighbor_min_cagr="least(min_before, min_after)",
-                best="least(best_before, best_after)",
-            ),
-        )
-    )
-
-
 def neighbor_robustness(metrics: DataFrame) -> DataFrame:
     """Each rule's back CAGR beside its neighbors', which tells a plateau from a lucky spike."""
-    return neighborhoods(metrics).drop("standing", "best")
+    return _neighborhoods(metrics).drop("standing", "best")
 
 
 def hill_climb(metrics: DataFrame) -> DataFrame:
     """Move from each rule to its best neighbor while that is strictly better, and size each peak's basin."""
     step = named(node="branch", target="if(best.place < standing.place, best.branch, branch)")
-    steps = materialize(neighborhoods(metrics).select(*step, "back_cagr"))
+    steps = materialize(_neighborhoods(metrics).select(*step, "back_cagr"))
     climbs = follow_to_roots(steps).toDF("branch", "peak", "moves")
     heights = steps.where("node = target").select(*named(peak="node", peak_cagr="back_cagr"))
     peaks = climbs.groupBy("peak").agg(*named(basin_size="count(*)")).join(heights, "peak")
     return climbs.join(peaks, "peak").select("branch", "peak", "moves", "peak_cagr", "basin_size")
+
+
+def _neighborhoods(metrics: DataFrame) -> DataFrame:
+    """Per well-formed branch: its ``standing``, the ``best`` standing nearby, and figures of its neighbors' CAGR."""
+    running = {
+        **_running_figures("before", order="ASC", counted="threshold_step <= 0"),
+        **_running_figures("after", order="DESC", counted="threshold_step >= 0"),
+    }
+    combined = named(
+        neighbors="count_before + count_after",
+        neighbor_mean_cagr="try_divide(sum_before + sum_after, count_before + count_after)",
+        neighbor_min_cagr="least(min_before, min_after)",
+        best="least(best_before, best_after)",
+    )
+    at_home = _visits(metrics).select("*", *named(**running)).where("period_step = 0 AND threshold_step = 0")
+    return at_home.select("branch", "back_cagr", "standing", *combined)
+
+
+def _visits(metrics: DataFrame) -> DataFrame:
+    """Nine rows per rule. The smaller of two standings is the better rule."""
+    placement = named(
+        cell_period="period + period_step",
+        cell_threshold="threshold - pmod(threshold, 1) + threshold_step",
+        fraction="round(pmod(threshold, 1), 12)",
+        standing=f"struct(-{comparable('back_cagr')} AS place, branch)",
+    )
+    return (
+        well_formed(metrics.select("branch", "back_cagr"))
+        .select("*", *named(period_step="explode(array(-1, 0, 1))"))
+        .select("*", *named(threshold_step="explode(array(-1, 0, 1))"))
+        .select("*", *placement)
+    )
+
+
+def _running_figures(side: str, order: str, counted: str) -> dict[str, str]:
+    """Aggregates of the ``counted`` visitors on one side of a row."""
+    line_up = ", ".join(f"{key} {order}" for key in ("fraction", "threshold_step", "branch"))
+    others = f"OVER (PARTITION BY {_CELL} ORDER BY {line_up} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    cagr = f"if({counted}, back_cagr, NULL)"
+    return {
+        f"count_{side}": f"count({cagr}) {others}",
+        f"sum_{side}": f"coalesce(sum({cagr}) {others}, 0D)",
+        f"min_{side}": f"min({cagr}) {others}",
+        f"best_{side}": f"min(if({counted}, standing, NULL)) {others}",
+    }

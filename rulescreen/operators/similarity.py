@@ -1,34 +1,23 @@
 """Rules that behave alike: exact duplicates, families of near-copies, and twins on other signal tickers.
 
-A rule's *signal set* is the days on which it fired, and the similarity of two sets is the size of their
-intersection over that of their union. Sets are only compared if they share a hash bucket, in two steps.
-First each member is compared with one or two fixed members of its bucket, which settles crowds of
-near-copies in linear time. Then whatever is still open is compared without any cap.
+Families and twins search the buckets of ``signal_sets`` in two steps. First each member is compared with one
+fixed member of its bucket, which settles crowds of near-copies in linear time. Then whatever is still open is
+compared without any cap.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rulescreen.functions.matrices import as_lists
-from rulescreen.functions.sql import computed_once, constant, named
-from rulescreen.operators.branches import decode
-from rulescreen.operators.calendars import PAIR
+from rulescreen.functions.sql import named
+from rulescreen.operators import signal_sets
 from rulescreen.operators.graphs import connected_components, relabel
-from rulescreen.operators.keyed import salted_join
-from rulescreen.session import materialize, scatter, spread
+from rulescreen.session import materialize
 
 FAMILY_SIMILARITY = Fraction(9, 10)
 TWIN_SIMILARITY = Fraction(7, 10)
 # A twin this close is within 0.1 of the best there could be, so the search for it ends.
 _CLOSE_ENOUGH = 0.9
-# Two sets of similarity 0.8 share one of these MinHash bands with probability 0.997.
-_BANDS, _HASHES_PER_BAND = 32, 8
-# The numbers of parts that a set may be cut into; each is about a quarter more than the one before.
-_PART_COUNTS = sorted({int(1.25**step) for step in range(70)})
 
 
 def duplicate_groups(compacted: DataFrame) -> DataFrame:
@@ -37,7 +26,8 @@ def duplicate_groups(compacted: DataFrame) -> DataFrame:
     A history is reduced to a 128-bit fingerprint that does not depend on row order, so it needs no sort.
     """
     halves = {
-        f"print_{seed}": f"bit_xor(xxhash64({seed}, trade_date, condition_met, coalesce(factor, -1D)))" for seed in (1, 2)
+        f"fingerprint_{seed}": f"bit_xor(xxhash64({seed}, trade_date, condition_met, coalesce(factor, -1D)))"
+        for seed in (1, 2)
     }
     branches = materialize(compacted.groupBy("branch").agg(*named(signal_days="sum(condition_met)", **halves)))
     groups = branches.groupBy(*halves).agg(*named(representative="min(branch)", group_size="count(*)"))
@@ -45,22 +35,23 @@ def duplicate_groups(compacted: DataFrame) -> DataFrame:
 
 
 def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARITY) -> DataFrame:
-    """Group each ticker pair's branches by chains of links between sets of at least ``similarity``. Exact."""
-    branches, sets = _signal_sets(compacted)
-    members = materialize(_part_buckets(sets, similarity))
+    """Group each ticker pair's branches by chains of signal sets that reach ``similarity``. The result is exact."""
+    branches = signal_sets.branch_sets(compacted)
+    sets = signal_sets.distinct_sets(branches)
+    members = materialize(signal_sets.part_buckets(sets, similarity))
 
     def links(pairs: DataFrame) -> DataFrame:
-        similar = _compare(pairs, sets, similarity)
+        similar = signal_sets.similar_pairs(pairs, sets, similarity)
         return similar.where("indicator_ticker = other_signal").select("node", "other")
 
     hubs = members.groupBy("bucket").agg(*named(other="min(node)"))
-    rough = connected_components(links(members.join(hubs, "bucket").where("node <> other")))
-    labelled = materialize(relabel(members.select("*", *named(label="node", seeking="true")), "label", rough))
-    bridges = links(_unlike_pairs(labelled, similarity).where("node < other"))
-    fine = connected_components(relabel(relabel(bridges, "node", rough), "other", rough))
+    crowds = connected_components(links(members.join(hubs, "bucket").where("node <> other")))
+    by_crowd = relabel(members.select("*", *named(label="node", seeking="true")), crowds, "label")
+    bridges = links(signal_sets.unlike_pairs(by_crowd, similarity).where("node < other"))
+    joined_crowds = connected_components(relabel(bridges, crowds, "node", "other"))
 
-    nodes = relabel(relabel(sets.select("set_key", "node"), "node", rough), "node", fine)
-    placed = materialize(branches.select("branch", "set_key").join(nodes, "set_key"))
+    components = relabel(relabel(sets.select("set_key", "node"), crowds, "node"), joined_crowds, "node")
+    placed = branches.select("branch", "set_key").join(components, "set_key")
     families = placed.groupBy("node").agg(*named(family="min(branch)", family_size="count(*)"))
     loners = branches.where("set_key IS NULL").select("branch", *named(family="branch", family_size="1L"))
     return placed.join(families, "node").select(*loners.columns).unionByName(loners)
@@ -71,118 +62,21 @@ def nearest_twins(compacted: DataFrame) -> DataFrame:
 
     Candidates come from MinHash bands, so a twin can be missed; the reported similarity is exact.
     """
-    branches, sets = _signal_sets(compacted)
-    bands = sets.withColumn("bands", F.arrow_udf(_min_hash_bands, "array<bigint>")(F.expr("transform(days, d -> xxhash64(d))")))
-    buckets = "explode(transform(array_append(bands, xxhash64(days)), band -> xxhash64(trading_ticker, band)))"
-    members = materialize(bands.select("node", "size", *named(label="indicator_ticker", bucket=buckets)))
+    branches = signal_sets.branch_sets(compacted)
+    sets = signal_sets.distinct_sets(branches)
+    members = materialize(signal_sets.min_hash_buckets(sets).withColumnRenamed("indicator_ticker", "label"))
 
-    def best_rivals(pairs: DataFrame) -> DataFrame:
-        return _compare(pairs, sets, TWIN_SIMILARITY).select("node", *named(rival="struct(similarity, other_branch AS twin)"))
+    def rivals(pairs: DataFrame) -> DataFrame:
+        similar = signal_sets.similar_pairs(pairs, sets, TWIN_SIMILARITY)
+        return similar.select("node", *named(rival="struct(similarity, other_branch AS twin)"))
 
-    # Unless a bucket has one signal ticker only, its first or its last member is a rival of any member.
+    # In a bucket with several signal tickers, the first or the last member is a rival of any member.
     hubs = members.groupBy("bucket").agg(*named(first="min(struct(label, node))", last="max(struct(label, node))"))
     with_hubs = members.join(hubs.where("first.label <> last.label"), "bucket")
-    quick = materialize(best_rivals(with_hubs.select("node", *named(other="if(label = first.label, last, first).node"))))
-    settled = quick.where(f"rival.similarity >= {_CLOSE_ENOUGH}D").select("node", *named(settled="true")).distinct()
-    seekers = materialize(members.join(settled, "node", "left").select(*members.columns, *named(seeking="settled IS NULL")))
-    rivals = quick.unionByName(best_rivals(_unlike_pairs(seekers, TWIN_SIMILARITY)))
+    quick = materialize(rivals(with_hubs.select("node", *named(other="if(label = first.label, last, first).node"))))
+    settled = quick.where(f"rival.similarity >= {_CLOSE_ENOUGH}D").select("node", *named(seeking="false")).distinct()
+    seekers = members.join(settled, "node", "left").fillna({"seeking": True})
+    found = quick.unionByName(rivals(signal_sets.unlike_pairs(seekers, TWIN_SIMILARITY)))
 
-    best = sets.select("set_key", "node").join(rivals.groupBy("node").agg(*named(rival="max(rival)")), "node", "left")
+    best = sets.select("set_key", "node").join(found.groupBy("node").agg(*named(rival="max(rival)")), "node", "left")
     return branches.select("branch", "set_key").join(best, "set_key").select("branch", "rival.twin", "rival.similarity")
-
-
-def _signal_sets(compacted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every branch with the ``set_key`` of its tickers and signal set, and one numbered ``node`` per key.
-
-    A malformed or silent branch has no key.
-    """
-    fired = "sort_array(collect_list(unix_date(trade_date)) FILTER (WHERE condition_met = 1))"
-    key = f"if(well_formed AND size(days) > 0, sha2(concat_ws('-', {', '.join(PAIR)}, string(days)), 256), NULL)"
-    by_branch = spread(compacted, "branch").groupBy("branch").agg(*named(signal_days=fired))
-    branches = materialize(
-        decode(by_branch).select("branch", "well_formed", *PAIR, *named(days="signal_days")).select("*", *named(set_key=key))
-    )
-    distinct = (
-        branches.where("set_key IS NOT NULL")
-        .groupBy("set_key", *PAIR)
-        .agg(*named(branch="min(branch)", days="first(days)"))
-    )
-    numbered = scatter(distinct, "set_key").select("*", *named(size="size(days)", node="monotonically_increasing_id()"))
-    return branches, materialize(numbered)
-
-
-def _part_buckets(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Buckets that two similar sets of one ticker pair are certain to share.
-
-    Two such sets differ in few days. Cut into more parts than that, they agree completely in some part
-    (Arasu, Ganti and Kaushik, *Efficient Exact Set-Similarity Joins*, 2006). The smaller set fixes the number
-    of parts, so a set is cut once for every number that a partner up to its own size could fix.
-    """
-    shared, whole = similarity.numerator, similarity.denominator
-
-    def parts_for(size: str) -> str:
-        most_differences = f"({size} * {whole - shared}) div {shared}"
-        return f"array_min(filter({counts}, n -> n > {most_differences}))"
-
-    counts = constant(_PART_COUNTS, "array<int>")
-    smallest_partner = f"((size * {shared} + {whole - 1}) div {whole})"
-    marks = """inline(concat(
-        transform(days, d -> named_struct('part', pmod(hash(d), parts), 'mark', xxhash64(d))),
-        transform(sequence(0, parts - 1), p -> named_struct('part', p, 'mark', 0L))))"""
-    return (
-        sets.selectExpr("*", f"stack(1, {parts_for(smallest_partner)}, {parts_for('size')}) AS (fewest, most)")
-        .select("*", *named(parts=f"explode(filter({counts}, n -> n BETWEEN fewest AND most))"))
-        .select("node", "size", "parts", *named(pair=f"xxhash64({', '.join(PAIR)})"), F.expr(marks))
-        .groupBy("node", "size", "pair", "parts", "part")
-        .agg(*named(content="bit_xor(mark)"))
-        .select("node", "size", *named(bucket="xxhash64(pair, parts, part, content)"))
-    )
-
-
-def _min_hash_bands(day_hashes: pa.Array) -> pa.Array:
-    """One hash per band for each non-empty list of hashed days."""
-    odd_numbers = np.random.default_rng(0).integers(0, 2**63, (_BANDS, _HASHES_PER_BAND), dtype=np.int64) * 2 + 1
-    minima = np.stack([np.multiply.outer(odd_numbers, days.values.to_numpy()).min(axis=2) for days in day_hashes])
-    return as_lists((minima * odd_numbers).sum(axis=2))
-
-
-def _unlike_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """Pair each ``seeking`` member with the members of its buckets that have another label and a fitting size.
-
-    Members of a bucket's most frequent label only meet the others, never each other, so one crowd costs nothing.
-    """
-    counts = members.groupBy("bucket", "label").agg(*named(members="count(*)"))
-    mixed = counts.groupBy("bucket").agg(*named(labels="count(*)", crowd="max(struct(members, label)).label"))
-    marked = materialize(
-        members.join(mixed.where("labels > 1"), "bucket").select(*members.columns, *named(in_crowd="label = crowd"))
-    )
-    offered = marked.select(
-        "bucket",
-        *named(
-            other="node",
-            other_label="label",
-            other_size="size",
-            to_crowd="explode(if(in_crowd, array(false), array(false, true)))",
-        ),
-    )
-    seekers = marked.where("seeking").select("bucket", "node", "label", "size", *named(to_crowd="in_crowd"))
-    sizes_fit = f"least(size, other_size) * {similarity.denominator} >= greatest(size, other_size) * {similarity.numerator}"
-    return salted_join(seekers, offered, ["bucket", "to_crowd"], "node").where(f"label <> other_label AND {sizes_fit}")
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` that trade the same ticker and reach ``similarity``."""
-    own = sets.select("node", *PAIR, "days")
-    others = sets.select(
-        "trading_ticker", *named(other="node", other_signal="indicator_ticker", other_branch="branch", other_days="days")
-    )
-    return (
-        pairs.select("node", "other")
-        .distinct()
-        .join(own, "node")
-        .join(others, ["other", "trading_ticker"])
-        .select("*", computed_once(both_days="size(array_intersect(days, other_days))"))
-        .select("*", *named(either_days="size(days) + size(other_days) - both_days"))
-        .where(f"both_days * {similarity.denominator} >= either_days * {similarity.numerator}")
-        .select("*", *named(similarity="both_days / either_days"))
-    )

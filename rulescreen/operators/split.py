@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rulescreen.functions.compounding import tally
 from rulescreen.functions.metrics import ROLLUP
-from rulescreen.functions.numeric import at_least, null_if_nan
+from rulescreen.functions.numeric import array_product, at_least
 from rulescreen.functions.sql import computed_once, named, sorted_list, struct_of
 from rulescreen.operators.monthly import stored_months
 from rulescreen.operators.ranking import top_branches
@@ -94,7 +94,7 @@ def period_returns(cells: DataFrame, split: Split) -> DataFrame:
     gathered, compounded = {}, {}
     for side, months in window_months(cells, split).items():
         gathered[side] = sorted_list("month_year", "gross_return", where=window_conditions(split)[side])
-        product = null_if_nan(f"aggregate({side}.gross_return, 1D, (product, g) -> product * g)")
+        product = array_product(f"{side}.gross_return")
         reaches_end = f"array_contains({side}.month_year, '{months[-1]}')" if months else "false"
         compounded[f"{side}_period_returns"] = f"if({reaches_end}, {product}, NULL)"
     branches = in_windows(cells, split).repartition("branch").groupBy("branch").agg(*named(**gathered))

@@ -1,18 +1,14 @@
-"""Checks on whether a split's winners are worth trusting: other years, other screens, overlap."""
+"""Checks on whether a split's winners are worth trusting: other years, other screens, other samples."""
 
 import itertools
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.matrices import as_matrix
-from rulescreen.functions.numeric import COMPARED_DECIMALS, array_mean, comparable
-from rulescreen.functions.sql import computed_once, constant, constant_rows, named
+from rulescreen.functions.numeric import array_product, comparable
+from rulescreen.functions.sql import constant, constant_rows, named
 from rulescreen.operators.branches import well_formed
 from rulescreen.operators.calendars import PAIR
 from rulescreen.operators.monthly import stored_months
@@ -26,7 +22,6 @@ _OUTCOME = {
     "avg_back_cagr": "avg(back_cagr)",
     "avg_forward_cagr": "avg(forward_cagr)",
 }
-_SHORTLIST_ROWS = 256
 
 
 def rolling_splits(cells: DataFrame, screen: Split, back_years: int = 3) -> DataFrame:
@@ -93,71 +88,31 @@ def best_per_pair(metrics: DataFrame, split: Split) -> DataFrame:
     return pairs.select(*PAIR, "candidates", *[f"best.{name}" for name in shown])
 
 
-def winner_correlations(metrics: DataFrame, split: Split, top_n: int = 100) -> DataFrame:
-    """The correlation matrix of the ``top_n`` winners' back returns, one row per pair in rank order."""
-    best = winners(metrics, replace(split, top_n=min(top_n, split.top_n)))
-    series = materialize(_with_pattern(best).select("rank", "branch", "back_returns", "pattern"))
-    better = series.toDF("rank_a", "branch_a", "returns_a", "pattern_a")
-    worse = series.where("rank > 1").select("*", *named(rank_a="explode(sequence(1, rank - 1))"))
-    dot = "aggregate(zip_with(pattern_a, pattern, (a, b) -> a * b), 0D, (total, x) -> total + x)"
-    return worse.join(better, "rank_a").select(
-        "branch_a",
-        *named(
-            branch_b="branch",
-            correlation=f"if(pattern_a IS NULL OR pattern IS NULL, NULL, greatest(-1D, least(1D, {dot})))",
-            joint_loss_months="size(array_remove(zip_with(returns_a, back_returns, (a, b) -> a < 1 AND b < 1), false))",
-        ),
-    )
-
-
-def diversified_selection(
-    metrics: DataFrame, split: Split, count: int = 50, max_correlation: float = 0.7
-) -> DataFrame:
-    """Pick winners in rank order, skipping any whose back returns correlate too closely with an earlier pick.
-
-    Each pass settles a short list of the best remaining candidates and then lets the cluster strike out all
-    others that clash with the new picks. A pass makes at least one pick, and usually all of them.
-    """
-    candidates = materialize(_with_pattern(winners(metrics, split)).select("branch", "rank", "back_cagr", "pattern"))
-    picks: list[int] = []
-    patterns: list[list[float]] = []
-    remaining = candidates
-    while len(picks) < count and (shortlist := remaining.orderBy("rank").take(_SHORTLIST_ROWS)):
-        for row in shortlist:
-            if len(picks) < count and not (row.pattern and _clashes([row.pattern], patterns, max_correlation)[0]):
-                picks.append(row["rank"])
-                patterns += [row.pattern] if row.pattern else []
-        later = candidates.where(f"rank > {shortlist[-1]['rank']}")
-        remaining = _without_clashes(later, list(patterns), max_correlation)
-    pick_no = named(pick_no=f"int(array_position({constant(picks, 'array<int>')}, rank))")
-    return candidates.select(*pick_no, "branch", "rank", "back_cagr").where("pick_no > 0")
-
-
-def _with_pattern(metrics: DataFrame) -> DataFrame:
-    """Add the back returns centered and scaled to length 1, so that a dot product is a correlation.
+def overfitting_trials(metrics: DataFrame, blocks: int = 8) -> DataFrame:
+    """Cut the back window into blocks, and for every half of them see how its best branch does in the other half.
 
-    A constant series has no ``pattern``.
+    The share of ``overfit`` rows, in which half of all branches or more beat the pick, estimates the probability
+    of backtest overfitting (Bailey, Borwein, López de Prado and Zhu, 2015).
     """
-    return (
-        metrics.select("*", computed_once(mean=array_mean("back_returns")))
-        .select("*", *named(length="sqrt(aggregate(back_returns, 0D, (total, g) -> total + pow(g - mean, 2)))"))
-        .select("*", *named(pattern="if(length > 0, transform(back_returns, g -> (g - mean) / length), NULL)"))
+    in_block = f"filter(back_returns, (g, i) -> (i * {blocks}) div size(back_returns) = block)"
+    compounded = named(block_returns=f"transform(sequence(0, {blocks - 1}), block -> {array_product(in_block)})")
+    halves = [
+        {"picked_on": half, "held_out": [block for block in range(blocks) if block not in half]}
+        for half in itertools.combinations(range(blocks), blocks // 2)
+    ]
+    each_half = f"inline({constant(halves, 'array<struct<picked_on array<int>, held_out array<int>>>')})"
+    returns = named(
+        in_sample_blocks="array_join(picked_on, ',')",
+        in_sample_gross=array_product("transform(picked_on, block -> block_returns[block])"),
+        out_of_sample_gross=array_product("transform(held_out, block -> block_returns[block])"),
     )
-
-
-def _clashes(patterns: np.ndarray | list, picked: list[list[float]], limit: float) -> np.ndarray:
-    if not picked:
-        return np.zeros(len(patterns), dtype=bool)
-    return (np.inner(patterns, picked).round(COMPARED_DECIMALS) >= limit).any(axis=1)
-
-
-def _without_clashes(candidates: DataFrame, picked: list[list[float]], limit: float) -> DataFrame:
-    @F.arrow_udf("boolean")
-    def clashes(patterns: pa.Array) -> pa.Array:
-        verdicts = np.zeros(len(patterns), dtype=bool)
-        if patterns.null_count < len(patterns):
-            varying = patterns.is_valid().to_numpy(zero_copy_only=False)
-            verdicts[varying] = _clashes(as_matrix(patterns.drop_null()), picked, limit)
-        return pa.array(verdicts)
-
-    return candidates.where(~clashes("pattern"))
+    trials = materialize(metrics.select("branch", *compounded)).selectExpr("*", each_half).select("branch", *returns)
+    best = f"min(struct(-{comparable('in_sample_gross')} AS place, branch, in_sample_gross, out_of_sample_gross))"
+    picks = trials.groupBy("in_sample_blocks").agg(*named(pick=best))
+    beats_pick = f"{comparable('out_of_sample_gross')} > {comparable('pick.out_of_sample_gross')}"
+    outcomes = (
+        trials.join(F.broadcast(picks), "in_sample_blocks")
+        .groupBy("in_sample_blocks", "pick.branch", "pick.in_sample_gross", "pick.out_of_sample_gross")
+        .agg(*named(branches="count(*)", beaten_by=f"count_if({beats_pick})"))
+    )
+    return outcomes.select("*", *named(overfit="2 * beaten_by >= branches"))

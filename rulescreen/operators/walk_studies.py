@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_end, within
+from rulescreen.functions.numeric import clamp_unit
 from rulescreen.functions.sql import constant, named, struct_of
 from rulescreen.operators.curves import with_equity
 from rulescreen.operators.ranking import with_tie_span
@@ -101,7 +102,7 @@ def rank_persistence(months: DataFrame, walk: Walk) -> DataFrame:
     return (
         ranks.groupBy("anchor")
         .agg(*named(branches="count(*)", r=pearson))
-        .select("anchor", "branches", *named(rank_correlation="if(abs(r) > 1, signum(r), r)"))
+        .select("anchor", "branches", *named(rank_correlation=clamp_unit("r")))
     )
 
 

@@ -3,12 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from rulescreen.functions.sql import named
 from rulescreen.operators import branches, tickers
-from rulescreen.operators.grid import Grid, with_variants
-from rulescreen.sources.lists import read_indicator_spec, read_ticker_list, write_branch_list
+from rulescreen.operators.grid import RULES_PER_SERIES, Grid, grid_rules, with_variants
+from rulescreen.session import materialize, meanwhile
+from rulescreen.sources.lists import (
+    read_indicator_spec,
+    read_ticker_list,
+    write_branch_list,
+    write_indicator_spec,
+    write_ticker_list,
+)
 from rulescreen.sources.prices import read_bar_lines
 from rulescreen.sources.reports import write_findings
 
@@ -34,16 +40,27 @@ def read_grid(spark: SparkSession, lists: GridPaths, bar_lines: DataFrame) -> Gr
     )
 
 
+def export_lists(spark: SparkSession, lists: GridPaths, output: str) -> GridPaths:
+    """Write lists and ranges that are kept as tables as files to edit by hand, and return where they are."""
+    files = GridPaths(f"{output}/signal_list", f"{output}/traded_list", f"{output}/indicator_spec")
+    with (
+        meanwhile(spark, write_ticker_list, read_ticker_list(spark, lists.signal_list), files.signal_list),
+        meanwhile(spark, write_ticker_list, read_ticker_list(spark, lists.traded_list), files.traded_list),
+    ):
+        write_indicator_spec(read_indicator_spec(spark, lists.indicator_spec), files.indicator_spec)
+    return files
+
+
 def generate_branches(spark: SparkSession, lists: GridPaths, prices: str, output: str) -> DataFrame:
     """Expand the lists and ranges into all rules that have data, and write their ids to ``output/branches``."""
-    return write_grid(read_grid(spark, lists, read_bar_lines(spark, prices)), output)
+    return write_grid(materialize(read_grid(spark, lists, read_bar_lines(spark, prices)).series()), output)
 
 
-def write_grid(grid: Grid, output: str) -> DataFrame:
-    """Write a grid's ids, log how many there are, and return its rules."""
-    rules, counted = grid.branches(), Observation()
-    write_branch_list(rules.observe(counted, *named(rows="count(*)")), f"{output}/branches")
-    log.info("Generated %d branches in %s/branches", counted.get.get("rows", 0), output)
+def write_grid(series: DataFrame, output: str) -> DataFrame:
+    """Write the ids of all rules on a grid's series, log how many there are, and return the rules."""
+    rules = grid_rules(series)
+    write_branch_list(rules, f"{output}/branches")
+    log.info("Generated %d branches in %s/branches", series.count() * RULES_PER_SERIES, output)
     return rules
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
 from rulescreen.operators import bars, branches, freshness, tickers
-from rulescreen.operators.payloads import newest_usable, parse_payloads, payload_bars, rejected_payloads
+from rulescreen.operators.payloads import (
+    best_per_ticker,
+    newest_usable,
+    parse_payloads,
+    payload_bars,
+    rejected_payloads,
+)
 from rulescreen.session import materialize
 from rulescreen.sources.ledger import read_ledger, write_ledger
 from rulescreen.sources.lists import read_branch_list, read_ticker_list
@@ -49,7 +55,9 @@ def import_prices(spark: SparkSession, prices: str, old_ledger: str, bar_folder:
     write_ledger(read_ledger(spark, old_ledger), ledger)
 
 
-def find_stale_symbols(spark: SparkSession, signal_list: str, traded_list: str, ledger: str, now: datetime) -> DataFrame:
+def find_stale_symbols(
+    spark: SparkSession, signal_list: str, traded_list: str, ledger: str, now: datetime
+) -> DataFrame:
     """List the watched and traded symbols that were not refreshed since the last market close."""
     symbols = tickers.symbol_universe(read_ticker_list(spark, signal_list), read_ticker_list(spark, traded_list))
     return freshness.stale_symbols(symbols, read_ledger(spark, ledger), now)
@@ -74,10 +82,10 @@ def refresh_in_waves(
     if waves < 1:
         raise ValueError("waves must be at least 1.")
     stale = materialize(_stale_with_newest_payload(spark, paths, now))
-    failed = stale.where("bars IS NULL").select("symbol", "last_updated")
+    failed = stale.where("reason IS NOT NULL").select("symbol", "last_updated", "reason")
     write_findings(failed, f"{output}/failed_symbols", "Stale symbols without a usable payload")
     for wave in range(waves):
-        due = stale.where(f"bars IS NOT NULL AND pmod(hash(ticker), {waves}) = {wave}")
+        due = stale.where(f"reason IS NULL AND pmod(hash(ticker), {waves}) = {wave}")
         write_bars(payload_bars(due.where("writes_bars")), paths.bars)
         write_ledger(freshness.log_refresh(read_ledger(spark, paths.ledger), due, now), paths.ledger)
         yield due.select("symbol", "ticker")
@@ -98,11 +106,16 @@ def branches_to_recompute(spark: SparkSession, paths: PricePaths, branch_list: s
 
 
 def _stale_with_newest_payload(spark: SparkSession, paths: PricePaths, now: datetime) -> DataFrame:
-    """Each stale symbol with the ``bars`` of its newest usable payload, or null. Only their payloads are parsed."""
+    """Each stale symbol with the ``bars`` of its newest usable payload, or with the ``reason`` why there is none.
+
+    Only the stale symbols' payloads are parsed.
+    """
     stale = find_stale_symbols(spark, paths.signal_list, paths.traded_list, paths.ledger, now).select(
         "*",
         # Outside ASCII, two lower-case symbols can share one upper-case ticker.
         *named(ticker="upper(symbol)", writes_bars="symbol = min(symbol) OVER (PARTITION BY upper(symbol))"),
     )
-    wanted = read_payloads(spark, paths.payloads).join(stale.select("ticker"), F.expr("upper(symbol) = ticker"), "left_semi")
-    return stale.join(newest_usable(parse_payloads(wanted, now.date())), "ticker", "left")
+    landed = read_payloads(spark, paths.payloads)
+    wanted = landed.join(stale.select("ticker"), F.expr("upper(symbol) = ticker"), "left_semi")
+    answered = stale.join(best_per_ticker(parse_payloads(wanted, now.date())), "ticker", "left")
+    return answered.withColumn("reason", F.expr("if(payload_id IS NULL, 'no_payload', reason)"))

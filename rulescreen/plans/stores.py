@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rulescreen.functions.dates import month_end
 from rulescreen.functions.sql import named
 from rulescreen.operators import daily, monthly, walk_studies
-from rulescreen.session import materialize
+from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, Walk
 from rulescreen.sources.daily_store import DailyStore
+from rulescreen.sources.folders import next_numbered_child
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.monthly_store import monthly_store, read_monthly_shards, sharded
 from rulescreen.sources.wide_shards import read_wide_shards, write_wide_shards
@@ -57,14 +58,19 @@ def export_winner_histories(spark: SparkSession, returns: str, output: str, walk
 def export_wide_shards(
     spark: SparkSession, shards: str, output: str, shard_size: int = monthly.SHARD_BRANCHES
 ) -> DataFrame:
-    """Write monthly gross returns as wide month-by-branch files, and check that they read back unchanged."""
+    """Write monthly gross returns as wide month-by-branch files, and check that they read back unchanged.
+
+    Every run fills a new ``output/export=N``, since shards of different runs must not be mixed.
+    """
+    export = next_numbered_child(spark, output, "export")
     cells = monthly.usable_cells(read_monthly_shards(spark, shards))
-    rosters, matrices = monthly.shard_matrices(cells, shard_size)
-    matrices = materialize(matrices)
-    write_wide_shards(rosters, matrices, output)
-    exported = read_wide_shards(spark, f"{output}/shards").select("*", *named(gross_return="cell[3]"))
-    if _checksum(exported.where("gross_return IS NOT NULL")) != _checksum(cells):
-        raise RuntimeError(f"The wide shards in {output} do not read back as the cells they were made from.")
+    with meanwhile(spark, _checksum, cells) as expected:
+        rosters, matrices = monthly.shard_matrices(cells, shard_size)
+        matrices = materialize(matrices)
+        write_wide_shards(rosters, matrices, export)
+    exported = read_wide_shards(spark, f"{export}/shards").select("*", *named(gross_return="cell[3]"))
+    if _checksum(exported.where("gross_return IS NOT NULL")) != expected.result():
+        raise RuntimeError(f"The wide shards in {export} do not read back as the cells they were made from.")
     return matrices
 
 

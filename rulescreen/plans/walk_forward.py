@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,27 @@ def walk_forward_averages(
     return WalkResult(result.winners, summary)
 
 
+def single_anchor(
+    spark: SparkSession,
+    returns: str,
+    output: str,
+    anchor: date = date(2019, 1, 1),
+    profile: str = "linear",
+    look_back_days: int = 3650,
+    look_forward_days: int = 3650,
+    top_n: int = 5000,
+    min_cagr: float | None = None,
+) -> WalkResult:
+    """Pick among the rules that are still active at one month start, and measure the winners afterwards.
+
+    ``min_cagr`` defaults to 5 percent, in the units of the profile.
+    """
+    if min_cagr is None:
+        min_cagr = 0.05 if profile == "calendar" else 5.0
+    walk = Walk("exact", profile, look_back_days, look_forward_days, top_n, min_cagr, anchor, anchor)
+    return walk_forward_averages(spark, returns, output, walk)
+
+
 def merge_walk_summaries(
     spark: SparkSession, returns: str, output: str, walks: Sequence[Walk] = ROLLING_WALKS
 ) -> DataFrame:

@@ -73,6 +73,11 @@ def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.holding_spells(_compacted(spark, data_dir))
 
 
+def transaction_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every stored rule's growth at several costs per order, and the cost at which nothing is."""
+    return curves.cost_sweep(holding_spells(spark, data_dir))
+
+
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored rule's falls below its peak, with depth, length and recovery date."""
     return curves.drawdown_episodes(equity_drawdown_curve(spark, data_dir))

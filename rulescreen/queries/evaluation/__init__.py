@@ -62,7 +62,8 @@ def current_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def streak_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed rule again with one to five confirming days, to see whether waiting pays."""
     tables = Tables(spark, data_dir)
-    return rule_studies.streak_length_sweep(evaluation.read_rsi_rules(spark, tables.path("branch_list")), tables.closes())
+    rules = evaluation.read_rsi_rules(spark, tables.path("branch_list"))
+    return rule_studies.streak_length_sweep(rules, tables.closes())
 
 
 def excess_over_buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def clean_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross returns as month-by-rule shards of 500 rules, also written as wide files for notebooks."""
-    return stores.export_wide_shards(spark, Tables(spark, data_dir).path("monthly_shards"), scratch_folder(spark, "wide"))
+    shards = Tables(spark, data_dir).path("monthly_shards")
+    return stores.export_wide_shards(spark, shards, scratch_folder(spark, "wide"))
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

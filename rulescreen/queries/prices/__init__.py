@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen.functions.sql import named
-from rulescreen.operators import bars, freshness, tickers
+from rulescreen.operators import bars, freshness, payloads, tickers
 from rulescreen.plans import prices
 from rulescreen.queries.tables import AS_OF, Tables
 from rulescreen.schemas import BAR_FIELDS
@@ -16,8 +16,14 @@ from rulescreen.sources.prices import read_bar_lines
 
 def ingest_price_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted daily bars of every landed payload, within the 25-year horizon."""
-    payloads = Tables(spark, data_dir).path("price_payloads")
-    return prices.ingest_payloads(spark, payloads, AS_OF.date(), scratch_folder(spark, "ingest"))
+    landed = Tables(spark, data_dir).path("price_payloads")
+    return prices.ingest_payloads(spark, landed, AS_OF.date(), scratch_folder(spark, "ingest"))
+
+
+def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payloads that give no bar, each with the reason to take up with the vendor."""
+    parsed = payloads.parse_payloads(Tables(spark, data_dir).read("price_payloads"), AS_OF.date())
+    return payloads.rejected_payloads(parsed)
 
 
 def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,11 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.quality_report(Tables(spark, data_dir).read("price_bars"))
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-day jumps that revert at once, which pass validation but are nearly always bad prints."""
+    return bars.price_spikes(Tables(spark, data_dir).closes())
+
+
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes that each ticker's newest usable payload would add, remove or restate."""
     paths = Tables(spark, data_dir).price_paths()

@@ -11,9 +11,10 @@ TRIAL_BRANCHES = 1000
 
 
 def generate_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full grid of rules that have data, also written as a branch list."""
-    tables = Tables(spark, data_dir)
-    return grid.generate_branches(spark, tables.grid_paths(), tables.path("price_bars"), scratch_folder(spark, "grid"))
+    """The full grid of rules that have data, generated from the lists as files and written as a branch list."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "grid")
+    list_files = grid.export_lists(spark, tables.grid_paths(), output)
+    return grid.generate_branches(spark, list_files, tables.path("price_bars"), output)
 
 
 def first_n_branches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulescreen.operators import neighbors, split_studies
+from rulescreen.operators import correlation, neighbors, split_studies
 from rulescreen.plans import screening
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
@@ -23,8 +23,8 @@ def back_forward_gross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report for the whole RSI grid, computed from the bars in one job."""
-    tables = Tables(spark, data_dir)
-    return screening.screen_full_grid(spark, tables.grid_paths(), tables.path("price_bars"), scratch_folder(spark, "report"))
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "report")
+    return screening.screen_full_grid(spark, tables.grid_paths(), tables.path("price_bars"), output)
 
 
 def rolling_split_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,11 @@ def decile_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_studies.decile_outcomes(Tables(spark, data_dir).split_metrics())
 
 
+def overfitting_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of 70 ways to halve the back window, how the best rule of one half ranks in the other."""
+    return split_studies.overfitting_trials(Tables(spark, data_dir).split_metrics())
+
+
 def best_branch_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker pair's best screened rule, so that one pair's near-copies do not fill a report."""
     return split_studies.best_per_pair(Tables(spark, data_dir).split_metrics(), CAGR_SPLIT)
@@ -49,12 +54,12 @@ def best_branch_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winner_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the monthly returns of the 100 best screened rules overlap."""
-    return split_studies.winner_correlations(Tables(spark, data_dir).split_metrics(), CAGR_SPLIT)
+    return correlation.winner_correlations(Tables(spark, data_dir).split_metrics(), CAGR_SPLIT)
 
 
 def diversified_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 50 winners, each the best that is not closely correlated with those picked before it."""
-    return split_studies.diversified_selection(Tables(spark, data_dir).split_metrics(), CAGR_SPLIT)
+    return correlation.diversified_selection(Tables(spark, data_dir).split_metrics(), CAGR_SPLIT)
 
 
 def neighbor_robustness(spark: SparkSession, data_dir: str) -> DataFrame:

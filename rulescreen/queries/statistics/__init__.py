@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulescreen.models import direction, learned_walk, next_quarter, resampling, styles
+from rulescreen.models import components, direction, learned_walk, next_quarter, resampling, styles
 from rulescreen.plans.walk_forward import read_rule_months
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
@@ -41,7 +41,7 @@ def branch_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's scores on the three main patterns in all rules' monthly back returns."""
-    return styles.return_components(Tables(spark, data_dir).split_metrics(), scratch_folder(spark, "components"))
+    return components.return_components(Tables(spark, data_dir).split_metrics(), scratch_folder(spark, "components"))
 
 
 def learned_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:

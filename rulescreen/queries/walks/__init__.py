@@ -34,13 +34,13 @@ def walk_forward_linear_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_anchor_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules still active at one anchor, picked on ten years with linear metrics and measured on the next ten."""
-    result = walk_forward.walk_forward_averages(*_job_arguments(spark, data_dir), settings.SINGLE_ANCHOR_LINEAR)
+    result = walk_forward.single_anchor(*_job_arguments(spark, data_dir), profile="linear")
     return _anchor_report(result.winners, _ANCHOR_METRICS)
 
 
 def single_anchor_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules still active at one anchor, picked by return over true drawdown, with CAGR over calendar time."""
-    result = walk_forward.walk_forward_averages(*_job_arguments(spark, data_dir), settings.SINGLE_ANCHOR_CALENDAR)
+    result = walk_forward.single_anchor(*_job_arguments(spark, data_dir), profile="calendar")
     return _anchor_report(result.winners, ("cum_return", "cagr"))
 
 
@@ -63,8 +63,8 @@ def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each window mode and anchor: its bounds, whether all its months are stored, and its active rules."""
-    anchors = {"first_anchor": GEOMETRIC_WALK.first_anchor, "last_anchor": GEOMETRIC_WALK.last_anchor}
-    walks = [replace(preset, **anchors) for preset in (settings.SINGLE_ANCHOR_LINEAR, *settings.ROLLING_WALKS)]
+    ten_years = Walk("exact", look_back_days=3650, look_forward_days=3650)
+    walks = [ten_years, *(replace(preset, first_anchor=ten_years.first_anchor) for preset in settings.ROLLING_WALKS)]
     return walk.month_coverage(daily.touched_months(Tables(spark, data_dir).read("daily_returns")), walks)
 
 

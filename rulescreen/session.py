@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MIN_REBALANCE_SLICES = 64
 
 # Every job is correct under Spark's defaults; these settings only make it faster or leaner.
 RECOMMENDED_SETTINGS = {
@@ -84,6 +85,11 @@ def scatter(rows: DataFrame, *keys: str) -> DataFrame:
     return spread(rows, F.xxhash64(*keys))
 
 
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into tasks of even size for a write. Small keys share a task and large ones are split."""
+    return rows.hint("rebalance", max(parallelism(rows.sparkSession), _MIN_REBALANCE_SLICES), *keys)
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, step: Callable[..., Result], *arguments: object) -> Iterator[Future[Result]]:
     """Run ``step`` as a concurrent Spark job during the block. Leaving the block waits for it and raises its error.

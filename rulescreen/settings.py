@@ -132,13 +132,6 @@ class Walk:
         return AnchorWindows(anchor, back_start, forward_end)
 
 
-def single_anchor(
-    profile: str, min_cagr: float, anchor: date = date(2019, 1, 1), days: int = 3650, top_n: int = 5000
-) -> Walk:
-    """A walk of one anchor with ``days`` on either side of it."""
-    return Walk("exact", profile, days, days, top_n, min_cagr, first_anchor=anchor, last_anchor=anchor)
-
-
 CAGR_SPLIT = Split()
 GROSS_SPLIT = Split("2010-02", "2010-12", "2011-01", "2011-03", top_n=100)
 
@@ -147,6 +140,4 @@ WHOLE_MONTHS_WALK = Walk("whole_months", "geometric_rows")
 STRICT_LINEAR_WALK = Walk(
     "whole_months_strict", "linear", 1080, 1080, top_n=5000, min_cagr=5.0, first_anchor=date(2006, 2, 1)
 )
-SINGLE_ANCHOR_LINEAR = single_anchor("linear", min_cagr=5.0)
-SINGLE_ANCHOR_CALENDAR = single_anchor("calendar", min_cagr=0.05)
 ROLLING_WALKS = (GEOMETRIC_WALK, WHOLE_MONTHS_WALK, STRICT_LINEAR_WALK)

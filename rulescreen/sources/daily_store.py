@@ -13,6 +13,7 @@ from rulescreen import schemas
 from rulescreen.functions.dates import within
 from rulescreen.functions.sql import named
 from rulescreen.operators.daily import in_months, touched_months
+from rulescreen.session import rebalance
 from rulescreen.sources import folders
 
 _PARTITION = ("year", "month")
@@ -51,6 +52,7 @@ class DailyStore:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole store."""
+        folders.require_only_partitions(self.spark, self.path, "year")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -69,8 +71,8 @@ class DailyStore:
         if self.is_empty():
             self._replace_months(rows)
             return
-        number = max(folders.numbered_children(self.spark, self._journals, "merge"), default=0) + 1
-        with folders.kept_on_failure(self.spark, f"{self._journals}/merge={number}") as journal:
+        journal = folders.next_numbered_child(self.spark, self._journals, "merge")
+        with folders.kept_on_failure(self.spark, journal):
             rows.write.parquet(f"{journal}/new")
             touched = touched_months(folders.read_table(self.spark, f"{journal}/new", self.schema))
             months = [f"{row.month_start:%Y%m}" for row in touched.select("month_start").distinct().collect()]
@@ -104,9 +106,9 @@ class DailyStore:
         """Rebalancing gives each month one file, and splits a month that is too large for one task."""
         if folders.is_table(self.path):
             raise ValueError(f"{self.path} is a plain table and can only be read.")
-        if "month_start" in rows.columns:
-            arranged = rows.select("*", *named(year="year(month_start)", month="month(month_start)")).drop("month_start")
-        else:
-            dated = rows.select("*", *named(year="year(trade_date)", month="month(trade_date)"))
-            arranged = dated.hint("rebalance", *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
-        return arranged.write.partitionBy(*_PARTITION)
+        is_arranged = "month_start" in rows.columns
+        day = "month_start" if is_arranged else "trade_date"
+        dated = rows.select("*", *named(year=f"year({day})", month=f"month({day})")).drop("month_start")
+        if not is_arranged:
+            dated = rebalance(dated, *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
+        return dated.write.partitionBy(*_PARTITION)

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # The name of the file that a row was read from. Spark reports it percent-encoded.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+# CSV options under which any text survives a write and a read. With another null marker than the empty text,
+# the reader tells a quoted empty text from a missing one.
+EXACT_CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_CSV_READ = {**EXACT_CSV_WRITE, "multiLine": True, "nullValue": "\0"}
+
 
 def is_table(path: str) -> bool:
     """Whether the path names a Parquet table rather than an input's file form."""
@@ -53,12 +58,24 @@ def numbered_children(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(int(name.removeprefix(prefix)) for name in child_names(spark, folder) if name.startswith(prefix))
 
 
+def next_numbered_child(spark: SparkSession, folder: str, column: str) -> str:
+    """The path of a subfolder ``column=N`` whose number is above all existing ones."""
+    return f"{folder}/{column}={max(numbered_children(spark, folder, column), default=0) + 1}"
+
+
 def is_partitioned_by(spark: SparkSession, folder: str, column: str) -> bool:
     """Whether the folder's visible content is ``column=value`` subfolders. An empty folder counts as such."""
     visible = (name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
     return next(visible, f"{column}=").startswith(f"{column}=")
 
 
+def require_only_partitions(spark: SparkSession, folder: str, column: str) -> None:
+    """Refuse to replace a folder that holds anything visible but ``column=value`` subfolders."""
+    for name in child_names(spark, folder):
+        if not name.startswith(("_", ".", f"{column}=")):
+            raise ValueError(f"{folder} is not a store that can be replaced: it holds {name}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
@@ -66,13 +83,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def kept_on_failure(spark: SparkSession, folder: str) -> Iterator[str]:
+def kept_on_failure(spark: SparkSession, folder: str) -> Iterator[None]:
     """Create a new folder for the block's own files, and remove it again only if the block succeeds."""
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
-    yield folder
+    yield
     file_system.delete(location, True)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import schemas
 from rulescreen.functions.sql import named
-from rulescreen.sources.folders import is_table, read_table
+from rulescreen.sources.folders import EXACT_CSV_READ, EXACT_CSV_WRITE, is_table, read_table
+from rulescreen.sources.reports import in_one_file
 
 # Rises with the position in a file, with gaps.
 _LINE_NO = "monotonically_increasing_id()"
@@ -28,7 +29,7 @@ def read_indicator_spec(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header whose columns are, by position, an indicator and its first and last period."""
     if is_table(path):
         return read_table(spark, path, schemas.INDICATOR_SPEC)
-    rows = spark.read.csv(path, "name string, first string, last string", header=True, escape='"')
+    rows = spark.read.csv(path, "name string, first string, last string", **EXACT_CSV_READ)
     return rows.select(
         *named(
             line_no=_LINE_NO,
@@ -39,6 +40,17 @@ def read_indicator_spec(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_ticker_list(lines: DataFrame, folder: str) -> None:
+    """Replace a ticker list with the given lines, in order."""
+    single_lines = lines.orderBy("line_no").selectExpr(r"translate(ticker, '\r\n', '  ')")
+    single_lines.write.mode("overwrite").text(folder)
+
+
+def write_indicator_spec(spec: DataFrame, folder: str) -> None:
+    """Replace a file of indicator ranges with the given rows, in order."""
+    in_one_file(spec, "line_no").drop("line_no").write.mode("overwrite").csv(folder, **EXACT_CSV_WRITE)
+
+
 def write_branch_list(branches: DataFrame, folder: str) -> None:
     """Replace a branch list with the given ids, one per line."""
     branches.select("branch").write.mode("overwrite").text(folder)

@@ -2,9 +2,8 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 
-from rulescreen.functions.sql import named
 from rulescreen.session import spread
 
 log = logging.getLogger(__name__)
@@ -26,11 +25,9 @@ def write_per_anchor(rows: DataFrame, folder: str) -> None:
     writer.partitionBy("anchor").parquet(folder)
 
 
-def write_findings(rows: DataFrame, folder: str, what: str) -> int:
-    """Replace a Parquet list of problems, warn if there are any, and return how many."""
-    counted = Observation()
-    rows.observe(counted, *named(rows="count(*)")).write.mode("overwrite").parquet(folder)
-    count = counted.get.get("rows", 0)
+def write_findings(rows: DataFrame, folder: str, what: str) -> None:
+    """Replace a Parquet list of problems, and warn if there are any."""
+    rows.write.mode("overwrite").parquet(folder)
+    count = rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
     if count:
         log.warning("%s: %d, listed in %s", what, count, folder)
-    return count

@@ -6,19 +6,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulescreen.session import parallelism
+_REPLAY_ROWS_PER_TASK = 10_000_000
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where files land, how many one batch takes, and how often to look; without that, only until caught up."""
+    """Where Parquet files land and how they are taken in.
+
+    Without ``every_seconds`` a job returns once it has caught up. ``state_partitions`` is fixed by a stream's
+    first run and defaults to the session's shuffle partitions.
+    """
 
     landing: str
     files_per_batch: int = 1000
     every_seconds: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The landed rows as a stream."""
+        if self.state_partitions:
+            spark = _with_shuffle_partitions(spark, self.state_partitions)
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing)
 
     def run(self, updates: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str) -> None:
@@ -29,9 +36,19 @@ class Feed:
 
 
 def replay(rows: DataFrame, landing: str, batches: int) -> Feed:
-    """Land a stored table unchanged, as a feed that backfills it in about that many batches."""
-    spark = rows.sparkSession
-    rows_per_file = math.ceil(rows.count() / (batches * parallelism(spark)))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+    """Land a stored table unchanged, as a feed that is sized to backfill it in about that many batches."""
+    spark, row_count = rows.sparkSession, rows.count()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _REPLAY_ROWS_PER_TASK))
+    rows.write.option("maxRecordsPerFile", math.ceil(row_count / (batches * tasks))).parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return Feed(landing, files_per_batch=max(1, math.ceil(files / batches)))
+    return Feed(landing, files_per_batch=max(1, math.ceil(files / batches)), state_partitions=tasks)
+
+
+def _with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like the caller's, whose own settings stay untouched."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    return own

@@ -36,7 +36,8 @@ def stream_price_refresh(spark: SparkSession, feed: Feed, today: date, output: s
         rejected.upsert(rejected_payloads(parsed), batch_id)
         stored = histories.read(before=batch_id).select("ticker", *named(stored="struct(fetched_at, payload_id)"))
         arrived = newest_usable(parsed).join(stored, "ticker", "left")
-        histories.upsert(arrived.where("stored IS NULL OR struct(fetched_at, payload_id) > stored").drop("stored"), batch_id)
+        newer = arrived.where("stored IS NULL OR struct(fetched_at, payload_id) > stored")
+        histories.upsert(newer.drop("stored"), batch_id)
 
     feed.run(feed.read(spark, schemas.PAYLOADS), on_batch, output)
     return payload_bars(histories.read()).select("ticker", "trade_date", "payload_id", *schemas.BAR_FIELDS)

@@ -47,7 +47,8 @@ def stream_anchor_leaders(spark: SparkSession, feed: Feed, output: str, walk: Wa
         first, last = changed.selectExpr("min(month_start)", "max(month_start)").first()
         touched = [w.anchor for w in walk.windows if first and first < w.anchor and w.back_start <= month_end(last)]
         if touched:
-            leaders.upsert(_leader_lists(months.read(), replace(walk, first_anchor=touched[0], last_anchor=touched[-1])), batch_id)
+            touched_walk = replace(walk, first_anchor=touched[0], last_anchor=touched[-1])
+            leaders.upsert(_leader_lists(months.read(), touched_walk), batch_id)
 
     feed.run(daily.rule_months(feed.read(spark, schemas.DAILY_RETURNS)), on_batch, output)
     rows = leaders.read().selectExpr("anchor", "inline(leaders)")

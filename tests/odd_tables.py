@@ -97,7 +97,8 @@ def _payloads() -> list[tuple]:
         {"date": "1999-07-05", "adjClose": 0, "open": "3", "high": true, "low": [1], "volume": "9"},
         {"date": "1999-07-04", "adjClose": 1}, {"date": "2023-02-30", "adjClose": 1}, {"date": 20230105, "adjClose": 1},
         {"date": "2023-1-5", "adjClose": 1}, {"date": "2023-01-05 00:00", "adjClose": 1}, {"date": null, "adjClose": 1},
-        {"date": "2023-01-06", "adjClose": -1}, {"date": "2023-01-07", "close": 4}, {"date": "2023-01-08", "adjclose": 4},
+        {"date": "2023-01-06", "adjClose": -1}, {"date": "2023-01-07", "close": 4},
+        {"date": "2023-01-08", "adjclose": 4}, "{\\"date\\": \\"2023-01-04\\", \\"adjClose\\": 4}",
         {"volume": 9007199254740993, "adjClose": 2.5, "extra": {"date": 1}, "date": "2023-01-09"},
         {"date": "2023-01-10", "adjClose": 1e-3, "volume": 1e19, "open": -2},
         {"date": "2023-01-11", "adjClose": 3, "volume": -500.9}, {"date": "2023-01-12", "adjClose": 3, "volume": 500.9}
@@ -140,13 +141,14 @@ def _bar_lines() -> list[tuple]:
     lines += [bar_line(next(numbers), "aaa", days[-5], close) for close in (77.0, None, NAN, INF, -1.0)]
     lines.append((next(numbers), "ONE", f"{days[-1]:%Y%m%d} 00:00", NAN, -INF, INF, 1.5, None))
     lines.append((next(numbers), "E.X", f"{days[-1]:%Y%m%d} 00:00", None, 1.0, 2.0, 1e-7, 1 << 62))
-    bad_dates = [None, "", "date", "20230230 00:00", "20230105 16:00", "2023-01-05", "20230105 00:00\n", "00000101 00:00"]
+    bad_dates = [None, "", "date", "2023-01-05"]
+    bad_dates += ["20230230 00:00", "20230105 16:00", "20230105 00:00\n", "00000101 00:00"]
     return lines + [(next(numbers), "BAD", text, 1.0, 1.0, 1.0, 1.0, 1) for text in bad_dates]
 
 
 def _indicator_files() -> list[tuple]:
     stamps = [f"{when:%Y%m%d} 00:00" for when in _edge_days(2024, date(2024, 6, 28))]
-    fields = itertools.cycle(["", "80", "75.5", "n/a", "1e1", "nan", "90", "inf", " 3", "-2", ".5", "1e999", "7d", "99."])
+    fields = itertools.cycle(",80,75.5,n/a,1e1,nan,90,inf, 3,-2,.5,1e999,7d,99.".split(","))
     plain = "\n".join(["date,close,flow_14,mood_5", *(f"{stamp},1,{next(fields)},60" for stamp in stamps)])
     shuffled = ["flow_014,date,Flow_3,flow_14,x_1234567890,rsi_2", f"1,{stamps[0]},2,3,4,5", f"6,{stamps[1]},7,8,9,10"]
     return [
@@ -174,12 +176,14 @@ def _branch_lines() -> list[str]:
     return [
         *swept,
         *["", " \t", f" {swept[0]}\r", swept[0], "rsi-2-AAA-<-45.0-1-BBB", "rsi-02-AAA->=-45.5-01-BBB"],
-        *["rsi-2-FLAT->-100-1-AAA", "rsi-2-FLAT->-99.9-3-BBB", "rsi-200-AAA->-0-400-AAA", "rsi-2-AAA->-0-999999999-AAA"],
+        *["rsi-2-FLAT->-100-1-AAA", "rsi-2-FLAT->-99.9-3-BBB"],
+        *["rsi-200-AAA->-0-400-AAA", "rsi-2-AAA->-0-999999999-AAA"],
         *["rsi-2-ONE-<-50-1-AAA", "rsi-2-ÖL-<-70-1-A B", "rsi-2-AAA-<-" + "9" * 400 + "-1-BBB"],
         *["rsi-2-OLD-<-50-1-AAA", "rsi-2-BAD-<-50-1-AAA", "rsi-2-ccc-<-50-1-AAA", "rsi-2-AAA-<-50-1-NEW"],
         *["RSI-2-AAA-<-50-1-BBB", "rsi-1-AAA-<-50-1-BBB", "rsi-201-AAA-<-50-1-OLD", "rsi-2-NEW-<-50-1-NEW"],
         *["flow-14-AAA->-75-1-BBB", "mood-5-AAA->-50-2-AAA", "rsi-2-E.X-<-7-1-AAA", "flow-15-AAA->-75-1-BBB"],
-        *["rsi-2-D-B-<-5-1-AAA", "rsi-2-AAA-<-50-0-BBB", "rsi-2-AAA-<-50-00-BBB", "rsi-2-AAA-<-5.-1-BBB", "rsi-2-AAA-<-50"],
+        *["rsi-2-D-B-<-5-1-AAA", "rsi-2-AAA-<-50"],
+        *["rsi-2-AAA-<-50-0-BBB", "rsi-2-AAA-<-50-00-BBB", "rsi-2-AAA-<-5.-1-BBB"],
         *["rsi-2-AAA--50-1-BBB", "rsi-9999999999-AAA-<-50-1-BBB", "rsi-٢-AAA-<-50-1-BBB", "rsi–2–AAA–<–50–1–BBB"],
     ]
 
@@ -204,14 +208,16 @@ def _daily_returns() -> list[tuple]:
     rows += series("rsi-2-AAA-<-45-1-BBB", days[:-7], "also listed") + series("late", days[-9:], "late", run=BIG)
     rows += spoiled("faulty", {5: INF, 6: -INF, 50: NAN, 51: -0.5, 52: None, **dict.fromkeys(range(300, 340), NAN)})
     rows += [("faulty", days[50], 7, 2, None), ("faulty", days[300], 7, -1, NAN)]
-    rows += spoiled("wiped out", {702: 0.0}) + spoiled("wiped at a month start", {705: 0.0}) + spoiled("stillborn", {1: 0.0})
+    rows += spoiled("ruined", {702: 0.0}) + spoiled("ruined at a month start", {705: 0.0})
+    rows += spoiled("ruined at once", {1: 0.0})
     rows += [("never falls", when, 1, 1, 1.01) for when in days[600:]] + [("lone", date(2018, 12, 31), 1, 1, 1.5)]
     rows += [(branch, when, 1, 0, 1.0) for branch in ("idle", "Idle") for when in days[-50:]]
     rows += [("far", date(1969, 12, 31), 1, 1, 1.1), ("far", date(2040, 1, 1), 1, 1, 0.9)]
     rows += series("ends early", days[:655], "early") + series("skips a month", days[:655] + days[660:], "skips")
     for step in range(8):
         rows += series(f"rsi-3-CCC->-{70 + step}-1-AAA", days[-200:], "chain", flipped=range(7 * step))
-        rows += series(f"rsi-3-T{step % 3}->-{70 + step}-1-AAA", days[-200:], "chain", flipped=range(100, 100 + 6 * step))
+        drift = range(100, 100 + 6 * step)
+        rows += series(f"rsi-3-T{step % 3}->-{70 + step}-1-AAA", days[-200:], "chain", flipped=drift)
     for branch in ("", "a,b/c%20=é.", "😀", "\uffff", " padded "):
         rows += [(branch, when, 1, 1, 1.02) for when in days[-30:]]
     return rows
@@ -236,11 +242,14 @@ def _monthly_shards() -> list[tuple]:
         rows += cells(branch, months, "tie")
     rows += cells("ends early", months[:100], "early") + cells("starts late", months[30:], "late")
     rows += cells("holey", [label for label in months if label not in ("2010-12", "2011-02")], "holey")
-    rows += [(branch, label, 1, [0.0, share, NAN, gross]) for branch, share, gross in (("idle", 0.0, 1.0), ("steady", 0.03, 1.01)) for label in months]
+    rows += [("idle", label, 1, [0.0, 0.0, NAN, 1.0]) for label in months]
+    rows += [("steady", label, 1, [0.0, 0.03, NAN, 1.01]) for label in months]
     rows += cells("restated", months, "old") + cells("restated", months[20:60], "new", shard=BIG)
     unusable = [None, [], [1.0, 0.5, 1.0], [1.0, 0.5, 1.0, 2.0, 3.0], [NAN, NAN, 1.0, 2.0], [-INF, 0.5, None, INF]]
     rows += [("restated", label, BIG + 1, cell) for label, cell in zip(months[30:], unusable)]
     rows += cells("ruined", months, "ruined") + [("ruined", "2011-01", 2, [None, 0.5, -INF, 0.0])]
-    rows += cells("negative", months, "negative") + [("negative", label, 2, [NAN, 1.0, 1.0, -1.1]) for label in months[40:42]]
-    rows += [("bad labels", label, 1, [1.0, 0.5, 1.0, 2.0]) for label in ("2011-13", "2011-1", "2011-01\n", "", "0000-01")]
+    rows += cells("negative", months, "negative")
+    rows += [("negative", label, 2, [NAN, 1.0, 1.0, -1.1]) for label in months[40:42]]
+    bad_labels = ("2011-13", "2011-1", "2011-01\n", "", "0000-01")
+    rows += [("bad labels", label, 1, [1.0, 0.5, 1.0, 2.0]) for label in bad_labels]
     return [*rows, ("only null", "2007-01", 1, None)]

@@ -42,7 +42,7 @@ def test_a_tie_that_spans_tasks_and_blocks_gets_one_span(spark):
 def test_a_salted_join_is_complete_and_shares_out_a_hot_key(spark):
     many = spark.range(20_000).selectExpr("if(id < 19000, 0, id) AS key", "id AS member")
     few = spark.range(30).selectExpr("if(id < 20, 0, 19000 + id) AS key", "id AS partner")
-    joined = salted_join(many, few, ["key"], "member").selectExpr("member", "partner", "spark_partition_id() AS task").toArrow()
+    joined = salted_join(many, few, ["key"], "member").selectExpr("*", "spark_partition_id() AS task").toArrow()
     assert joined.num_rows == joined.group_by(["member", "partner"]).aggregate([]).num_rows == 19_000 * 20 + 10
     assert max(Counter(joined["task"].to_pylist()).values()) < joined.num_rows / 3
 

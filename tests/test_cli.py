@@ -20,7 +20,8 @@ def test_presets_supply_the_defaults():
 
 
 @pytest.mark.parametrize(
-    "command", ["walk-forward --returns r", "walk-forward --returns r --output o --mode weekly", "query --name x --data-dir d"]
+    "command",
+    ["walk-forward --returns r", "walk-forward --returns r --output o --mode weekly", "query --name x --data-dir d"],
 )
 def test_mistakes_end_with_a_message(run, command):
     with pytest.raises(SystemExit):
@@ -37,10 +38,12 @@ def test_the_jobs_chain_from_plain_files_to_the_same_report_as_the_single_job(ru
     split = "--back-start 2024-01 --back-end 2024-02 --forward-start 2024-03 --forward-end 2024-04 --top-n 20"
 
     run(f"generate-branches {grid} --output {tmp_path}")
-    run(f"build-monthly-store --branch-list {tmp_path}/branches --prices {tmp_path}/data --store {tmp_path}/store --output {tmp_path}")
+    inputs = f"--branch-list {tmp_path}/branches --prices {tmp_path}/data"
+    run(f"build-monthly-store {inputs} --store {tmp_path}/store --output {tmp_path}")
     run(f"back-forward-report --shards {tmp_path}/store {split} --output {tmp_path}/chained")
     run(f"screen-full-grid {grid} {split} --output {tmp_path}/single")
 
-    chained, single = ([line.split(",")[:2] for line in read_lines(tmp_path / name, "report_*/*.csv")] for name in ("chained", "single"))
+    reports = (read_lines(tmp_path / name, "report_*/*.csv") for name in ("chained", "single"))
+    chained, single = ([line.split(",")[:2] for line in lines] for lines in reports)
     assert len(chained) == 22
     assert chained == single

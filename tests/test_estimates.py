@@ -27,7 +27,7 @@ def test_quantiles_are_within_a_percent_in_rank(spark, any_dir):
 
 def test_small_counts_of_active_branches_are_exact(spark, any_dir):
     exact = """SELECT span, count(*), count(DISTINCT branch), count(DISTINCT branch) FILTER (condition_met = 1)
-        FROM (SELECT *, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS span FROM daily_returns)
+        FROM daily_returns, unnest([strftime(trade_date, '%Y-%m'), strftime(trade_date, '%Y'), 'all']) AS spans(span)
         GROUP BY span"""
     expected = sorted(tuple(row.values()) for row in run_sql(exact, any_dir).to_pylist())
     assert sorted(daily_store.approx_active_branches(spark, any_dir).collect()) == expected
@@ -35,7 +35,7 @@ def test_small_counts_of_active_branches_are_exact(spark, any_dir):
 
 def test_large_counts_are_close_and_ignore_repeats(spark):
     rows = spark.range(200_000).selectExpr(
-        "string(id) AS branch", "date_add(DATE'2024-01-01', int(id div 4000)) AS trade_date", "int(id < 50000) AS condition_met"
+        "string(id) AS branch", "DATE'2024-01-01' + int(id div 4000) AS trade_date", "int(id < 50000) AS condition_met"
     )
     once, repeated = (
         {row.span: row[2:] for row in store_audits.active_branch_estimates(stored).collect()}
@@ -80,7 +80,8 @@ def test_families_of_sets_near_the_threshold_match_comparing_all_pairs(spark, th
                 families |= dict.fromkeys(joined, joined)
 
     rows = [(branch, day(int(number)), 1) for branch, days in sets.items() for number in days]
-    found = similarity.signal_families(frame(spark, rows, "branch string, trade_date date, condition_met int"), threshold)
+    compacted = frame(spark, rows, "branch string, trade_date date, condition_met int")
+    found = similarity.signal_families(compacted, threshold)
     assert sorted(found.collect()) == sorted((branch, min(family), len(family)) for branch, family in families.items())
 
 

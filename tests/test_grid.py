@@ -8,6 +8,7 @@ from rulescreen import schemas
 from rulescreen.functions.branch_ids import BRANCH_FIELDS
 from rulescreen.operators import branches, daily, split
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
+from rulescreen.operators.grid import grid_rules
 from rulescreen.plans.grid import GridPaths, generate_branches, read_grid
 from rulescreen.plans.screening import screen_full_grid
 from rulescreen.queries.tables import Tables
@@ -25,8 +26,9 @@ def grid_files(folder, signals, traded, *ranges):
 
 def test_sixteen_tickers_and_nineteen_periods_give_half_a_million_rules(spark, tmp_path):
     tickers = [f"T{number}" for number in range(16)]
-    bars = frame(spark, [bar_line(number, ticker, day(0), 1.0) for number, ticker in enumerate(tickers)], schemas.BAR_LINES)
-    rules = read_grid(spark, grid_files(tmp_path, tickers, tickers, "RSI,2,20"), bars).branches()
+    lines = [bar_line(number, ticker, day(0), 1.0) for number, ticker in enumerate(tickers)]
+    bars = frame(spark, lines, schemas.BAR_LINES)
+    rules = grid_rules(read_grid(spark, grid_files(tmp_path, tickers, tickers, "RSI,2,20"), bars).series())
     assert tuple(rules.selectExpr("count(*)", "count(DISTINCT branch)").first()) == (525_312, 525_312)
 
 
@@ -42,24 +44,27 @@ def test_the_written_list_replaces_the_old_one_and_decodes_to_the_grid(spark, tm
     assert_same_rows(written, rules.select("branch", *BRANCH_FIELDS))
 
     first = read_grid(spark, lists, spark.read.parquet(prices)).first_branches(3)
-    assert sorted(first.collect()) == [(1, "rsi-4-ZZZ-<-1-1-ZZZ"), (2, "rsi-4-ZZZ-<-1-1-A.X"), (3, "rsi-4-ZZZ->-1-1-ZZZ")]
+    assert dict(first.collect()) == {1: "rsi-4-ZZZ-<-1-1-ZZZ", 2: "rsi-4-ZZZ-<-1-1-A.X", 3: "rsi-4-ZZZ->-1-1-ZZZ"}
 
 
 @pytest.fixture(scope="module")
 def all_grid_cells(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    rules = read_grid(spark, tables.grid_paths(), tables.read("price_bars")).rsi_only().branches()
+    rules = grid_rules(read_grid(spark, tables.grid_paths(), tables.read("price_bars")).rsi_only().series())
     return materialize(daily.monthly_metrics(evaluate_rsi(RuleSet.of_rules(rules), tables.closes()).rule_months()))
 
 
 @pytest.mark.parametrize(
     "screen",
-    [replace(CAGR_SPLIT, top_n=40, min_days_in_market=0.6), Split("2009-01", "2009-08", "2016-06", "2017-06", 150, -100, 0.05)],
+    [
+        replace(CAGR_SPLIT, top_n=40, min_days_in_market=0.6),
+        Split("2009-01", "2009-08", "2016-06", "2017-06", top_n=150, min_cagr=-100, min_days_in_market=0.05),
+    ],
 )
 def test_the_screen_shortcuts_agree_with_evaluating_every_rule(spark, odd_dir, all_grid_cells, tmp_path, screen):
     tables = Tables(spark, odd_dir)
     report = screen_full_grid(spark, tables.grid_paths(), tables.path("price_bars"), str(tmp_path), screen)
     assert report.count() == screen.top_n + 1
     assert_same_rows(report, split.cagr_report(split.split_metrics(all_grid_cells, screen), screen))
-    reasons = {row.reason for row in spark.read.parquet(str(tmp_path / "failed_branches")).select("reason").distinct().collect()}
+    reasons = {row.reason for row in spark.read.parquet(str(tmp_path / "failed_branches")).collect()}
     assert reasons == {"no_signal_data", "unknown_indicator", "no_common_dates"}

@@ -50,7 +50,8 @@ def test_edge_months(spark, factors, expected):
 
 
 def test_division_by_zero_keeps_the_sign(spark):
-    cases = frame(spark, [(2.0, 0.0), (-2.0, 0.0), (2.0, -0.0), (0.0, 0.0), (None, 0.0), (INF, INF)], "a double, b double")
+    pairs = [(2.0, 0.0), (-2.0, 0.0), (2.0, -0.0), (0.0, 0.0), (None, 0.0), (INF, INF)]
+    cases = frame(spark, pairs, "a double, b double")
     assert [row[0] for row in cases.selectExpr(ratio("a", "b")).collect()] == [INF, -INF, INF, None, None, None]
 
 
@@ -58,10 +59,13 @@ def test_merged_tallies_equal_the_tally_of_the_whole(spark):
     draw = random.Random(1)
 
     def run():
-        return [draw.choice([None, 0.0, 1.0, 1.0, *(draw.uniform(0.5, 1.6) for _ in range(8))]) for _ in range(draw.randrange(6))]
+        choices = [None, 0.0, 1.0, 1.0, *(draw.uniform(0.5, 1.6) for _ in range(8))]
+        return draw.choices(choices, k=draw.randrange(6))
 
-    parts = frame(spark, [(run(), run(), run()) for _ in range(3000)], "x array<double>, y array<double>, z array<double>")
+    runs = [(run(), run(), run()) for _ in range(3000)]
+    parts = frame(spark, runs, "x array<double>, y array<double>, z array<double>")
     tallies = f"array({tally('x', MONTH.fields)}, NULL, {tally('y', MONTH.fields)}, {tally('z', MONTH.fields)})"
-    for merged, whole in parts.selectExpr(merge_tallies(tallies, MONTH.fields), tally("concat(x, y, z)", MONTH.fields)).collect():
+    both_ways = parts.selectExpr(merge_tallies(tallies, MONTH.fields), tally("concat(x, y, z)", MONTH.fields))
+    for merged, whole in both_ways.collect():
         assert merged.asDict() == pytest.approx(whole.asDict(), abs=1e-12)
         assert (merged.drawdown == 0) == (whole.drawdown == 0)

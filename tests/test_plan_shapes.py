@@ -42,7 +42,8 @@ def test_rules_fan_out_after_the_last_shuffle_and_python_only_computes_rsi(spark
 
 
 @pytest.mark.parametrize(
-    "name", ["generate_branches", "clean_monthly_metrics", "neighbor_robustness", "winner_correlation", "walk_window_coverage"]
+    "name",
+    ["generate_branches", "clean_monthly_metrics", "neighbor_robustness", "winner_correlation", "walk_window_coverage"],
 )
 def test_grids_and_neighborhoods_need_no_nested_loop(spark, odd_dir, plan_of, name):
     plan = plan_of(ready_made_queries()[name](spark, odd_dir))

@@ -24,13 +24,15 @@ def paths(spark, tmp_path):
     lines = [bar_line(number, ticker, day(0), 1.0) for number, ticker in enumerate(list(bodies)[1:])]
     found = prices.PricePaths(
         write_lines(tmp_path / "signals.txt", *STALE),
-        write_lines(tmp_path / "traded.txt", "FRESH", "BROKEN", "S0"),
+        write_lines(tmp_path / "traded.txt", "FRESH", "BROKEN", "S0", "SILENT"),
         write_table(tmp_path / "payloads.parquet", payloads, schemas.PAYLOADS),
         str(tmp_path / "bars"),
         str(tmp_path / "ledger"),
     )
-    old_ledger = write_lines(tmp_path / "old.csv", "symbol,updated", "fresh,2024-01-10 16:00:00", "S1,2024-01-10 15:59:59")
-    prices.import_prices(spark, write_table(tmp_path / "old.parquet", lines, schemas.BAR_LINES), old_ledger, found.bars, found.ledger)
+    entries = ["fresh,2024-01-10 16:00:00", "S1,2024-01-10 15:59:59"]
+    old_ledger = write_lines(tmp_path / "old.csv", "symbol,updated", *entries)
+    old_bars = write_table(tmp_path / "old.parquet", lines, schemas.BAR_LINES)
+    prices.import_prices(spark, old_bars, old_ledger, found.bars, found.ledger)
     return found
 
 
@@ -45,11 +47,13 @@ def test_a_second_refresh_finds_nothing_to_do(spark, paths, tmp_path):
     assert prices.refresh_prices(spark, paths, NOW, str(tmp_path)).collect() == []
     assert set((tmp_path / "bars").rglob("*.csv")) == files
     assert_refreshed(spark, paths)
-    assert [row.symbol for row in spark.read.parquet(str(tmp_path / "failed_symbols")).collect()] == ["broken"]
+    failed = spark.read.parquet(str(tmp_path / "failed_symbols")).select("symbol", "reason")
+    assert dict(failed.collect()) == {"broken": "malformed_json", "silent": "no_payload"}
 
 
 def test_a_restart_skips_the_finished_waves(spark, paths, tmp_path):
-    finished = {row.ticker for row in next(prices.refresh_in_waves(spark, paths, NOW, str(tmp_path), waves=2)).collect()}
+    first_wave = next(prices.refresh_in_waves(spark, paths, NOW, str(tmp_path), waves=2))
+    finished = {row.ticker for row in first_wave.collect()}
     assert set() < finished < set(STALE)
     restarted = {row.ticker for row in prices.refresh_prices(spark, paths, NOW, str(tmp_path)).collect()}
     assert restarted == set(STALE) - finished

@@ -36,7 +36,8 @@ def test_writing_bars_replaces_only_the_given_tickers(spark, tmp_path):
 
 
 def test_plain_ticker_files_are_read_but_never_written_over(spark, tmp_path):
-    write_lines(tmp_path / "brk.b+ x.csv", f"{BAR_HEADER},flow_3", "20240101 00:00,1,2,,3,5.0,7", "20240101 00:00,1,2,,4,1.2E3,8")
+    lines = [f"{BAR_HEADER},flow_3", "20240101 00:00,1,2,,3,5.0,7", "20240101 00:00,1,2,,4,1.2E3,8"]
+    write_lines(tmp_path / "brk.b+ x.csv", *lines)
     write_lines(tmp_path / "last_updated.csv", "symbol,updated", "aaa,2024-01-01 00:00:00")
     write_lines(tmp_path / "AAA.csv.tmp", BAR_HEADER, "20240101 00:00,1,2,3,4,5")
     clean = bars.clean_bars(read_bar_lines(spark, str(tmp_path)))
@@ -78,7 +79,8 @@ def test_an_export_of_histories_replaces_the_earlier_one(spark, tmp_path):
 def test_upserts_can_be_repeated_and_snapshots_keep_every_key(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"), ("key",), "key string, value double")
     assert table.read().collect() == []
-    writes = [(0, "a", 1.0), (1, "b", 2.0), (2, "lost", 0.0), (2, "a", None), (SNAPSHOT_INTERVAL, "b", 3.0), (None, "c", 4.0)]
+    writes = [(0, "a", 1.0), (1, "b", 2.0), (2, "lost", 0.0), (2, "a", None)]
+    writes += [(SNAPSHOT_INTERVAL, "b", 3.0), (None, "c", 4.0)]
     for version, *row in writes:
         table.upsert(frame(spark, [row], table.schema), version)
     assert dict(table.read().collect()) == {"a": None, "b": 3, "c": 4}
@@ -99,11 +101,11 @@ def test_a_monthly_store_holds_each_branch_in_one_shard_and_feeds_the_reports(sp
     assert_same_rows(read_cells(spark, store).select(*columns), cells.where(cells.gross_return < INF).select(*columns))
 
 
-def test_wide_shards_open_in_pandas_and_a_rerun_leaves_no_extra_shard(spark, odd_dir, tmp_path):
+def test_wide_shards_open_in_pandas_and_runs_are_not_mixed(spark, odd_dir, tmp_path):
     shards = Tables(spark, odd_dir).path("monthly_shards")
     export_wide_shards(spark, shards, str(tmp_path / "wide export"), shard_size=4)
     export_wide_shards(spark, shards, str(tmp_path / "wide export"), shard_size=25)
-    folder = tmp_path / "wide export" / "shards"
+    folder = tmp_path / "wide export" / "export=2" / "shards"
     assert sorted(path.name for path in folder.glob("*.parquet")) == ["shard-0.parquet", "shard-1.parquet"]
     assert pd.read_parquet(folder / "shard-1.parquet").set_index("month-year").loc["2010-01", "steady"] == 1.01
     columns = ("branch", "month_year", "gross_return")
@@ -113,7 +115,8 @@ def test_wide_shards_open_in_pandas_and_a_rerun_leaves_no_extra_shard(spark, odd
 
 def test_wide_shards_from_pandas_are_read_and_empty_ones_skipped(spark, tmp_path):
     months = pd.Index(["2020-01", "2020-02"], name="month-year")
-    pd.DataFrame({"a": [(1.0, 0.5, INF, 1.1), (2.0, 0.5, NAN, 1.2)], "b": [None, None]}, months).to_parquet(tmp_path / "m_2.parquet")
+    cells = {"a": [(1.0, 0.5, INF, 1.1), (2.0, 0.5, NAN, 1.2)], "b": [None, None]}
+    pd.DataFrame(cells, months).to_parquet(tmp_path / "m_2.parquet")
     pd.DataFrame({"a": [None, (3.0, 1.0, 4.0, 1.3)]}, months).to_parquet(tmp_path / "m_10.parquet")
     pd.DataFrame().to_parquet(tmp_path / "m_11.parquet")
     (tmp_path / "m_12.parquet").touch()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rulescreen import schemas
-from rulescreen.operators.split_studies import diversified_selection
+from rulescreen.operators.correlation import diversified_selection
 from rulescreen.plans.screening import back_forward_gross, back_forward_report, report_path
 from rulescreen.settings import Split
 from tests.builders import frame, read_lines, write_table
@@ -63,6 +63,7 @@ def test_diversified_selection_over_many_short_lists_matches_a_plain_loop(spark)
             picks.append(index)
 
     rows = [(f"b{index}", 5000.0 - index, 1.0, series.tolist()) for index, series in enumerate(returns)]
-    metrics = frame(spark, rows, "branch string, back_cagr double, back_days_in_market double, back_returns array<double>")
+    schema = "branch string, back_cagr double, back_days_in_market double, back_returns array<double>"
+    metrics = frame(spark, rows, schema)
     selection = sorted(diversified_selection(metrics, Split()).collect())
     assert [row.branch for row in selection] == [f"b{index}" for index in picks]

@@ -1,13 +1,12 @@
 """Streams that are stopped, fed late corrections and restarted."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rulescreen import schemas
-from rulescreen.settings import GEOMETRIC_WALK
+from rulescreen.settings import Walk
 from rulescreen.sources.versioned import VersionedTable
 from rulescreen.streaming import prices, returns
 from rulescreen.streaming.feed import Feed
@@ -35,9 +34,11 @@ def test_only_a_newer_usable_payload_replaces_a_history(spark, land, tmp_path):
         return sorted(bars.select("ticker", "trade_date", "payload_id").collect())
 
     run(payload(1, "aaa", 12, {day(0): 1, day(1): 1}), payload(2, "bbb", 12, {day(0): 1}))
-    late, unusable, newer = payload(3, "bbb", 11, {day(5): 1}), payload(4, "bbb", 13, {}), payload(5, "AAA", 12, {day(2): 1})
+    late, unusable = payload(3, "bbb", 11, {day(5): 1}), payload(4, "bbb", 13, {})
+    newer = payload(5, "AAA", 12, {day(2): 1})
     assert run(late, unusable, newer) == [("AAA", day(2), 5), ("BBB", day(0), 2)]
-    assert spark.read.parquet(str(tmp_path / "rejected_payloads")).drop("version").collect() == [(4, "BBB", "no_valid_bar")]
+    quarantine = spark.read.parquet(str(tmp_path / "rejected_payloads"))
+    assert quarantine.drop("version").collect() == [(4, "BBB", "no_valid_bar")]
 
 
 def test_late_lines_move_the_latest_rsi_and_outdated_ones_do_not(spark, land, tmp_path):
@@ -81,7 +82,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, land, tmp
 
 
 def test_restatements_let_another_leader_in_or_leave_none(spark, land, tmp_path):
-    walk = replace(GEOMETRIC_WALK, look_back_days=5, top_n=1, first_anchor=date(2024, 2, 1), last_anchor=date(2024, 4, 1))
+    walk = Walk(look_back_days=5, top_n=1, first_anchor=date(2024, 2, 1), last_anchor=date(2024, 4, 1))
 
     def run(*rows):
         leaders = returns.stream_anchor_leaders(spark, land(rows, schemas.DAILY_RETURNS), str(tmp_path), walk)

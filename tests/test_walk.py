@@ -31,12 +31,15 @@ def stored_rows(branch, days, factor):
 def test_merged_segments_equal_scoring_each_window_from_its_days(spark, mode, back, forward):
     draw = random.Random(5)
     calendars = {"dense": range(-70, 260), "sparse": range(-3, 260, 37), "brief": range(88, 95)}
-    rows = [row for branch, days in calendars.items() for row in stored_rows(branch, days, lambda: draw.uniform(0.9, 1.1))]
+    rows = []
+    for branch, days in calendars.items():
+        rows += stored_rows(branch, days, lambda: draw.uniform(0.9, 1.1))
     walk = replace(WALK, mode=mode, look_back_days=back, look_forward_days=forward)
 
     expected = {}
     for w in walk.windows:
-        for side, first, last in (("back", w.back_start, w.anchor - timedelta(1)), ("forward", w.anchor, w.forward_end)):
+        sides = {"back": (w.back_start, w.anchor - timedelta(1)), "forward": (w.anchor, w.forward_end)}
+        for side, (first, last) in sides.items():
             for branch in calendars:
                 factors = [row[4] for row in rows if row[0] == branch and first <= row[1] <= last]
                 equity = [math.prod(factors[:end]) for end in range(1, len(factors) + 1)]
@@ -60,7 +63,7 @@ def test_a_rerun_leaves_no_result_of_the_earlier_run(spark, tmp_path):
     assert len(list((tmp_path / "detail").glob("anchor=*"))) == 4
 
     walk_forward(spark, returns, str(tmp_path), replace(WALK, min_cagr=100))
-    assert sorted(path.name for path in (tmp_path / "detail").glob("anchor=*")) == ["anchor=2024-05-01", "anchor=2024-06-01"]
+    assert {path.name for path in (tmp_path / "detail").glob("anchor=*")} == {"anchor=2024-05-01", "anchor=2024-06-01"}
     header, *summary = read_lines(tmp_path / "summary")
     assert header == "period,avg_back_cagr,avg_forward_cagr"
     assert [line[:7] for line in summary] == ["2024-05", "2024-06"]
