@@ -61,6 +61,7 @@ JOBS = (
     evaluation.build_monthly_store,
     evaluation.build_monthly_gross_store,
     stores.import_daily_store,
+    stores.import_branch_folders,
     stores.compact_daily_store,
     stores.rebuild_monthly_store,
     stores.merge_run_into_monthly_store,
@@ -92,10 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for name, kind, default in _options(job):
-            shown = None if default in (_REQUIRED, None) else f"default: {default}"
-            command.add_argument(
-                f"--{_dashed(name)}", type=_PARSERS[kind], required=default is _REQUIRED, default=default, help=shown
-            )
+            _add_option(command, name, kind, default)
     return parser
 
 
@@ -112,6 +110,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given["job"](build_session(), **job_arguments)
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    flag = f"--{_dashed(name)}"
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
+    else:
+        shown = None if default in (_REQUIRED, None) else f"default: {default}"
+        command.add_argument(flag, type=_PARSERS[kind], required=default is _REQUIRED, default=default, help=shown)
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 
@@ -123,7 +130,7 @@ def _options(job: Callable) -> Iterator[tuple[str, type, object]]:
             preset = parameter.annotation if parameter.default is _REQUIRED else parameter.default
             for field in dataclasses.fields(parameter.annotation):
                 yield field.name, _plain_type(field.type), getattr(preset, field.name, _REQUIRED)
-        elif (kind := _plain_type(parameter.annotation)) in _PARSERS:
+        elif (kind := _plain_type(parameter.annotation)) in (bool, *_PARSERS):
             clock = {"now": datetime.now().replace(microsecond=0), "today": date.today()}
             yield parameter.name, kind, clock.get(parameter.name, parameter.default)
 

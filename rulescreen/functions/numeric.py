@@ -1,5 +1,7 @@
 """Arithmetic that never raises and never leaves a NaN, which Spark would rank above every number."""
 
+from collections.abc import Sequence
+
 INFINITY = "double('inf')"
 COMPARED_DECIMALS = 6
 
@@ -63,3 +65,8 @@ def array_mean(values: str) -> str:
 def dot_product(left: str, right: str) -> str:
     """The dot product of two equally long arrays."""
     return array_sum(f"zip_with({left}, {right}, (a, b) -> a * b)")
+
+
+def linear_score(coefficients: str, features: Sequence[str]) -> str:
+    """A linear model's value, given the array of its intercept and weights."""
+    return " + ".join(f"{coefficients}[{index}] * ({term})" for index, term in enumerate(["1D", *features]))

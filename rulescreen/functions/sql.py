@@ -39,7 +39,7 @@ def with_gaps(entries: str, index: str, value: str, first_index: str) -> str:
     return f"flatten(transform({entries}, (e, i) -> {padded}))"
 
 
-def constant(value: list | dict, data_type: str) -> str:
+def constant(value: list | dict | None, data_type: str) -> str:
     """A nested Python value (lists, dicts, numbers, dates, text) that Spark folds into one literal."""
     text = json.dumps(value, default=str, separators=(",", ":"))
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -38,7 +38,7 @@ def next_day_direction(
     scored = fit_and_score(training, scoring, features, "went_up", penalty, output)
     losses = {
         name: f"avg(-ln(if(went_up = 1, {chance}, 1 - {chance})))"
-        for name, chance in (("log_loss", "probability"), ("training_rate_log_loss", "training_rate"))
+        for name, chance in (("log_loss", "probability"), ("training_rate_log_loss", "training_mean"))
     }
     record_quality(scored.where("went_up IS NOT NULL").agg(*named(**losses)), output)
     return scored.select("ticker", "trade_date", "went_up", *named(up_probability="probability"))

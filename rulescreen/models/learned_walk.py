@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulescreen.functions.numeric import linear_score
 from rulescreen.functions.sql import constant_rows, named
 from rulescreen.models import ridge
 from rulescreen.models.saving import saved_copy
@@ -48,7 +49,7 @@ def learned_walk_forward(
     fitted = _fit_models({row.anchor: np.array(row.moments) for row in sums.collect()}, walk, penalties)
     models = F.broadcast(saved_copy(constant_rows(months.sparkSession, fitted, _MODELS), f"{output}/models"))
 
-    predicted = scores.join(models, "anchor").select("*", *named(predicted=ridge.prediction("coefficients", _FEATURES)))
+    predicted = scores.join(models, "anchor").select("*", *named(predicted=linear_score("coefficients", _FEATURES)))
     compared = _compare(top_branches(predicted, "predicted", walk.top_n, ["anchor"]), pick_winners(scores, walk))
     return models.join(compared, "anchor").drop("coefficients")
 

@@ -2,32 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.session import materialize
+from rulescreen.functions.sql import named
+from rulescreen.models.saving import with_saved_score
 
 
 def fit_and_score(
-    training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str, penalty: float, output: str
+    training: DataFrame,
+    scoring: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float,
+    output: str,
+    decimals: int = 12,
 ) -> DataFrame:
-    """Add ``probability`` and the constant ``training_rate`` to ``scoring``, from a model saved in ``output/model``.
+    """Add ``probability`` and the constant ``training_mean`` to ``scoring``, from a model saved in ``output/model``.
 
-    The model minimizes mean log loss plus ``penalty`` times the squared weights, on unscaled features. Unless
-    the training rows hold both labels there is no model, and the probability is null.
+    The model minimizes mean log loss plus ``penalty`` times the squared weights, on unscaled features, and is
+    kept to that many ``decimals``. Unless the training rows hold both labels, the probability is null.
     """
-    examples = materialize(training.select(_vector(features), F.col(label).cast("double").alias("label")))
+    vectors = array_to_vector(F.expr(f"array({', '.join(features)})"))
+    examples = training.select(vectors.alias("features"), F.col(label).cast("double").alias("label"))
     rate = examples.agg(F.avg("label")).first()[0]
-    rated = scoring.withColumn("training_rate", F.lit(rate).cast("double"))
-    if rate in (None, 0, 1):
-        return rated.withColumn("probability", F.lit(None).cast("double"))
-    trainer = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=200, family="binomial")
-    trainer.fit(examples).write().overwrite().save(f"{output}/model")
-    scored = LogisticRegressionModel.load(f"{output}/model").transform(rated.select("*", _vector(features)))
-    return scored.select(*rated.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
-
-
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
+    coefficients = None
+    if rate not in (None, 0, 1):
+        model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=200).fit(examples)
+        coefficients = [round(float(value), decimals) for value in (model.intercept, *model.coefficients)]
+    scored = with_saved_score(scoring, features, coefficients, rate, output)
+    return scored.select("*", *named(probability="1 / (1 + exp(-score))"))

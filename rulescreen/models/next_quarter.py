@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_number
 from rulescreen.functions.numeric import comparable
-from rulescreen.functions.sql import constant, constant_rows, named
+from rulescreen.functions.sql import constant_rows, named
 from rulescreen.models import ridge
 from rulescreen.models.logistic import fit_and_score
-from rulescreen.models.saving import record_quality, saved_copy
+from rulescreen.models.saving import record_quality, with_saved_score
 from rulescreen.session import materialize
 
 PAST_MONTHS, FORWARD_MONTHS = 12, 3
@@ -21,7 +21,6 @@ BIG_LOSS_BELOW = 0.95
 
 # Gross returns are shifted to lie around 0, which keeps their moments precise and only moves the intercept.
 _REGRESSION_FEATURES = ("last_gross - 1", "year_gross - 1", "volatility", "days_in_market")
-_REGRESSION_MODEL = "features array<string>, coefficients array<double>, training_mean double"
 # The offset keeps the logarithm of an idle year finite.
 RISK_FEATURES = ("ln(volatility + 0.001)",)
 
@@ -53,40 +52,41 @@ def forward_return_regression(
     """Predict the next quarter's gross return with a ridge regression; null without training examples."""
     training, scoring = _split_in_time(cells, first_scored)
     sums = np.array(training.agg(ridge.moments(_REGRESSION_FEATURES, "forward_gross")).first().moments)
-    fitted = {"features": _REGRESSION_FEATURES}
-    if example_count := sums[0, 0]:
-        fitted |= {"coefficients": ridge.fit(sums, penalty).tolist(), "training_mean": sums[0, -1] / example_count}
-    saved = saved_copy(constant_rows(cells.sparkSession, [fitted], _REGRESSION_MODEL), f"{output}/model").first()
-
-    predicted = ridge.prediction(constant(saved.coefficients, "array<double>"), saved.features)
-    scored = scoring.select("branch", "month_year", "forward_gross", *named(predicted_gross=predicted))
+    count, label_total = sums[0, 0], sums[0, -1]
+    coefficients, mean = (ridge.fit(sums, penalty).tolist(), label_total / count) if count else (None, None)
+    scored = with_saved_score(scoring, _REGRESSION_FEATURES, coefficients, mean, output)
     errors = named(
-        squared_error="avg(pow(forward_gross - predicted_gross, 2))",
+        squared_error="avg(pow(forward_gross - score, 2))",
         training_mean_squared_error="avg(pow(forward_gross - training_mean, 2))",
     )
-    record_quality(scored.withColumn("training_mean", F.lit(saved.training_mean).cast("double")).agg(*errors), output)
-    return scored
+    record_quality(scored.agg(*errors), output)
+    return scored.select("branch", "month_year", "forward_gross", *named(predicted_gross="score"))
 
 
 def forward_loss_classifier(
-    cells: DataFrame, output: str, first_scored: str = FIRST_SCORED_MONTH, features: Sequence[str] = RISK_FEATURES
+    cells: DataFrame,
+    output: str,
+    first_scored: str = FIRST_SCORED_MONTH,
+    penalty: float = 0.0001,
+    features: Sequence[str] = RISK_FEATURES,
 ) -> DataFrame:
-    """Estimate the chance of losing more than 5 percent in the next quarter.
+    """Estimate the chance of losing more than 5 percent in the next quarter with a logistic model.
 
     ``features`` are expressions over the columns of ``examples``. The default turns past volatility into a
-    calibrated probability.
+    probability. Coefficients are kept to four decimals, so that the order of summation cannot change a rerun.
     """
     label = named(big_loss=f"int({comparable('forward_gross')} < {BIG_LOSS_BELOW}D)")
     training, scoring = (rows.select("*", *label) for rows in _split_in_time(cells, first_scored))
-    scored = fit_and_score(training, scoring, features, "big_loss", 0.0001, output).select(
-        "branch", "month_year", "big_loss", *named(loss_probability="probability")
-    )
-    rated = scored.where("loss_probability IS NOT NULL")
-    area = None
-    if rated.select("big_loss").distinct().count() == 2:
-        area = BinaryClassificationEvaluator(rawPredictionCol="loss_probability", labelCol="big_loss").evaluate(rated)
-    record_quality(constant_rows(cells.sparkSession, [{"area_under_roc": area}], "area_under_roc double"), output)
-    return scored
+    scored = fit_and_score(training, scoring, features, "big_loss", penalty, output, decimals=4)
+    quality = {"area_under_roc": _area_under_roc(scored.where("probability IS NOT NULL"))}
+    record_quality(constant_rows(cells.sparkSession, [quality], "area_under_roc double"), output)
+    return scored.select("branch", "month_year", "big_loss", *named(loss_probability="probability"))
+
+
+def _area_under_roc(scored: DataFrame) -> float | None:
+    if scored.select("big_loss").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="big_loss").evaluate(scored)
 
 
 def _split_in_time(cells: DataFrame, first_scored: str) -> tuple[DataFrame, DataFrame]:

@@ -30,8 +30,3 @@ def mean_squared_error(coefficients: np.ndarray, sums: np.ndarray) -> float:
     """A model's error on the examples behind ``sums``."""
     residual = np.append(-coefficients, 1.0)
     return float(residual @ sums @ residual / sums[0, 0])
-
-
-def prediction(coefficients: str, features: Sequence[str]) -> str:
-    """The model's value, given an array expression that holds the result of ``fit``."""
-    return " + ".join(f"{coefficients}[{index}] * ({term})" for index, term in enumerate(["1D", *features]))

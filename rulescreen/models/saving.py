@@ -1,11 +1,18 @@
 """Saving small fitted values and quality figures as JSON."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rulescreen.functions.numeric import linear_score
+from rulescreen.functions.sql import constant, constant_rows, named
 
 log = logging.getLogger(__name__)
 
+_LINEAR_MODEL = "features array<string>, coefficients array<double>, training_mean double"
+
 
 def saved_copy(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with ``rows`` and read them back, so that what is applied is what was saved."""
@@ -13,6 +20,19 @@ def saved_copy(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder)
 
 
+def with_saved_score(
+    rows: DataFrame, features: Sequence[str], coefficients: list[float] | None, training_mean: float | None, output: str
+) -> DataFrame:
+    """Save a linear model in ``output/model``, and add its ``score`` and its label's ``training_mean`` to ``rows``.
+
+    ``features`` are SQL expressions. The intercept is the first coefficient; without coefficients scores are null.
+    """
+    fitted = {"features": list(features), "coefficients": coefficients, "training_mean": training_mean}
+    model = saved_copy(constant_rows(rows.sparkSession, [fitted], _LINEAR_MODEL), f"{output}/model").first()
+    score = linear_score(constant(model.coefficients, "array<double>"), model.features)
+    return rows.select("*", *named(score=score), F.lit(model.training_mean).cast("double").alias("training_mean"))
+
+
 def record_quality(figures: DataFrame, output: str) -> None:
     """Write a one-row table of quality figures to ``output/quality``, and log it."""
     log.info("Model quality: %s", saved_copy(figures, f"{output}/quality").first().asDict())

@@ -1,6 +1,7 @@
 """Stored bar lines: validation, one series per ticker, and audits of their quality."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import parse_bar_day
 from rulescreen.functions.numeric import is_finite, price_change
@@ -13,6 +14,11 @@ _BY_DATE = "OVER (PARTITION BY ticker ORDER BY trade_date)"
 _GOOD_CLOSE = f"({is_finite('close_price')} AND close_price >= 0)"
 
 
+def lines_of(lines: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The bar lines of the given upper-case tickers, so that no others need to be parsed."""
+    return lines.withColumn("ticker", F.upper("ticker")).join(tickers, "ticker", "left_semi")
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Bar lines with an upper-case ticker, a parsed ``trade_date`` and a ``reason`` if they are unusable."""
     parsed = [*named(ticker="upper(ticker)"), computed_once(trade_date=parse_bar_day("date_text"))]

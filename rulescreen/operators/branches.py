@@ -34,6 +34,11 @@ def listed_rules(lines: DataFrame) -> DataFrame:
     return well_formed(listed_ids(lines)).select("branch", *BRANCH_FIELDS)
 
 
+def named_tickers(rules: DataFrame) -> DataFrame:
+    """The distinct tickers that the rules watch or trade."""
+    return rules.select(*named(ticker=f"explode(array({', '.join(PAIR)}))")).distinct()
+
+
 def with_failure(rules: DataFrame, bars: DataFrame) -> DataFrame:
     """Add ``reason``: the first check that keeps a rule from being evaluated on ``bars``, or null.
 

@@ -13,25 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_of
-from rulescreen.functions.numeric import price_change
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
 from rulescreen.functions.sql import computed_once, named, sorted_list
 from rulescreen.operators.bars import histories
 from rulescreen.operators.grid import grid_members
 from rulescreen.operators.keyed import with_bundle
 from rulescreen.operators.rsi import rsi_by_bar, with_rsi
+from rulescreen.operators.streaks import EXTREMES, PREVIOUS_EXTREMES, look_back
 from rulescreen.session import materialize, rebalance, scatter, spread
 from rulescreen.settings import GRID_DAYS
 
 SERIES_FIELDS = ("indicator", "period", "indicator_ticker", "days", "trading_ticker")
 
-_EXTREMES = ("lowest", "highest")
-_PREVIOUS_EXTREMES = ("previous_lowest", "previous_highest")
-
-# A window frame cannot depend on a column. Spacing a series' rows FRAME_WIDTH / days apart on an artificial
-# axis makes one constant range frame hold exactly `days` rows, for every days up to the root of the width.
-_FRAME_WIDTH = 1 << 40
-
 
 @dataclass(frozen=True)
 class RuleSet:
@@ -39,11 +32,11 @@ class RuleSet:
 
     A row of ``series`` has a ``series_id``, the ``SERIES_FIELDS`` and its ``members``: a bounded array of
     ``branch``, ``direction`` and ``threshold``. Days before its ``since``, which is usually null, are left out.
-    ``has_streaks`` tells whether any rule needs more than one day.
+    ``longest_streak`` is at least the greatest number of days.
     """
 
     series: DataFrame
-    has_streaks: bool
+    longest_streak: int
 
     @classmethod
     def of_rules(cls, rules: DataFrame) -> "RuleSet":
@@ -54,24 +47,22 @@ class RuleSet:
             .agg(*named(members=sorted_list("branch", "direction", "threshold")))
             .select(*named(series_id="monotonically_increasing_id()", since="date(NULL)"), *SERIES_FIELDS, "members")
         )
-        return cls(series, has_streaks=not series.where("days > 1").isEmpty())
+        return cls(series, longest_streak=series.agg(F.max("days")).first()[0] or 1)
 
     @classmethod
     def of_grid(cls, grid_series: DataFrame, since: str = "date(NULL)") -> "RuleSet":
         """Give each row of ``Grid.series`` all thresholds and directions of the grid."""
         numbered = grid_series.select(*named(series_id="monotonically_increasing_id()", since=since), *SERIES_FIELDS)
         series = spread(materialize(numbered), "series_id").select("*", *named(members=grid_members()))
-        return cls(series, has_streaks=GRID_DAYS > 1)
+        return cls(series, longest_streak=GRID_DAYS)
 
 
 @dataclass(frozen=True)
 class Evaluation:
     """A rule set with the aligned days of its series.
 
-    A row of ``series_days`` has the ``indicator_value``, the traded ``close_price``, its ``change`` since the
-    series' previous row and the ``row_no``. ``lowest`` and ``highest`` bound the indicator over the last
-    ``days`` rows and are null unless all of them have a value; ``previous_lowest`` and ``previous_highest``
-    are those of the row before, which decide today's position.
+    A row of ``series_days`` has the series' ``period`` and ``days``, the ``indicator_value``, the traded
+    ``close_price``, and what ``streaks.look_back`` adds.
     """
 
     rule_set: RuleSet
@@ -101,7 +92,7 @@ class Evaluation:
 
         Months are packed per series for the shuffle and only unpacked for each rule behind it.
         """
-        months = _packed(self.series_days, ("row_no", "close_price", "change", *_EXTREMES, *_PREVIOUS_EXTREMES))
+        months = _packed(self.series_days, ("row_no", "close_price", "change", *EXTREMES, *PREVIOUS_EXTREMES))
         by_month = rebalance(self._with_members(months), "month_start")
         ordered = by_month.sortWithinPartitions("month_start", F.expr("members[0].branch"))
         by_rule = ordered.select("month_start", "month_days", F.inline("members"))
@@ -111,7 +102,7 @@ class Evaluation:
         """The factors as rule months (see ``operators.daily``). Infinite factors become 1 unless they are kept."""
         held = gross_factor("1", "change")
         outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
-        months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *_PREVIOUS_EXTREMES))
+        months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *PREVIOUS_EXTREMES))
         is_held = fires("d.previous_lowest", "d.previous_highest")
         arrays = named(
             dates="month_days.trade_date", factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))"
@@ -133,7 +124,7 @@ def evaluate_rsi(rule_set: RuleSet, closes: DataFrame) -> Evaluation:
         .select("trade_date", "periods", "rsi", F.inline("wanted"))
         .select("*", *named(indicator_value="element_at(rsi, int(array_position(periods, period)))"))
     )
-    return Evaluation(rule_set, _align(readings, closes, rule_set.has_streaks))
+    return Evaluation(rule_set, _align(readings, closes, rule_set.longest_streak))
 
 
 def evaluate_indicators(rule_set: RuleSet, indicators: DataFrame, closes: DataFrame) -> Evaluation:
@@ -146,7 +137,7 @@ def evaluate_indicators(rule_set: RuleSet, indicators: DataFrame, closes: DataFr
     )
     by_day = _shared_out(rule_set, packed, keys).select("wanted", F.inline("readings"))
     readings = by_day.select("trade_date", "indicator_value", F.inline("wanted"))
-    return Evaluation(rule_set, _align(readings, closes, rule_set.has_streaks))
+    return Evaluation(rule_set, _align(readings, closes, rule_set.longest_streak))
 
 
 def _shared_out(rule_set: RuleSet, sources: DataFrame, keys: list[str]) -> DataFrame:
@@ -159,34 +150,13 @@ def _shared_out(rule_set: RuleSet, sources: DataFrame, keys: list[str]) -> DataF
     return scatter(bundles.join(sources, keys), *keys, "bundle")
 
 
-def _align(readings: DataFrame, closes: DataFrame, has_streaks: bool) -> DataFrame:
+def _align(readings: DataFrame, closes: DataFrame, longest_streak: int) -> DataFrame:
     """Keep the readings on which the traded ticker has a close, and give them that close."""
     # Spark takes exploded rows to be as small as their source; without the hint it would broadcast the readings.
     traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price").hint("shuffle_hash")
     common = readings.where("since IS NULL OR trade_date >= since").join(traded, ["trading_ticker", "trade_date"])
     kept = common.select("series_id", "period", "days", "trade_date", "indicator_value", "close_price")
-    return _looking_back(spread(kept, "series_id"), has_streaks)
-
-
-def _looking_back(rows: DataFrame, has_streaks: bool) -> DataFrame:
-    """Add what a series' day needs from the days before it. Without streaks that takes one window, not three."""
-    in_order = "PARTITION BY series_id ORDER BY trade_date"
-    extremes = dict.fromkeys(_EXTREMES, "indicator_value")
-    if has_streaks:
-        spacing = f"(({_FRAME_WIDTH} + days - 1) div days)"
-        rows = rows.select("*", *named(place=f"row_number() OVER ({in_order}) * {spacing}"))
-        in_order = "PARTITION BY series_id ORDER BY place"
-        streak = f"OVER ({in_order} RANGE BETWEEN {_FRAME_WIDTH - 1} PRECEDING AND CURRENT ROW)"
-        extremes = {
-            name: f"if(count(indicator_value) {streak} = days, {extreme}(indicator_value) {streak}, NULL)"
-            for name, extreme in zip(_EXTREMES, ("min", "max"))
-        }
-    looking_back = named(
-        row_no=f"row_number() OVER ({in_order})",
-        change=price_change("close_price", f"lag(close_price) OVER ({in_order})"),
-        **{f"previous_{name}": f"lag({name}) OVER ({in_order})" for name in _EXTREMES},
-    )
-    return rows.select("*", *named(**extremes)).select("*", *looking_back).drop("place")
+    return look_back(spread(kept, "series_id"), longest_streak)
 
 
 def _packed(series_days: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -214,6 +184,6 @@ def _alike_members(months: DataFrame) -> DataFrame:
 
 def _with_returns(rule_days: DataFrame) -> DataFrame:
     signals = named(
-        condition_met=f"int({fires(*_EXTREMES)})", position=f"if(row_no = 1, NULL, int({fires(*_PREVIOUS_EXTREMES)}))"
+        condition_met=f"int({fires(*EXTREMES)})", position=f"if(row_no = 1, NULL, int({fires(*PREVIOUS_EXTREMES)}))"
     )
     return rule_days.select("*", *signals).select("*", *named(trade_returns_day=gross_factor("position", "change")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rulescreen.functions.sql import named
-from rulescreen.session import materialize
+from rulescreen.session import as_table
 
 _JUMPS_PER_PASS = 3
 
@@ -14,13 +14,13 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     Every target must be a node, and there may be no other cycle. A jump follows a whole path of the previous
     pass, so the distance covered multiplies with each pass. Finished paths leave the joins.
     """
-    paths = materialize(pointers.select("node", "target", *named(hops="int(node <> target)", done="node = target")))
+    paths = as_table(pointers.select("node", "target", *named(hops="int(node <> target)", done="node = target")))
     while not (unfinished := paths.where("NOT done")).isEmpty():
         onward = paths.toDF("target", "next_target", "next_hops", "next_done")
         jumped = named(target="next_target", hops="hops + next_hops", done="next_done")
         for _ in range(_JUMPS_PER_PASS):
             unfinished = unfinished.join(onward, "target").select("node", *jumped)
-        paths = materialize(paths.where("done").unionByName(unfinished))
+        paths = as_table(paths.where("done").unionByName(unfinished))
     return paths.select("node", *named(root="target"), "hops")
 
 
@@ -29,13 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass hooks every node to its smallest neighbor and contracts the resulting trees.
     """
-    edges = materialize(edges.where("node <> other").distinct())
+    edges = as_table(edges.where("node <> other").distinct())
     if edges.isEmpty():
         return edges.toDF("node", "component").limit(0)
     ends = edges.select(*named(end="explode(array(node, other))", smaller="least(node, other)"))
     hooked = ends.groupBy(*named(node="end")).agg(*named(target="min(smaller)"))
     trees = follow_to_roots(hooked).select("node", *named(component="root"))
-    return materialize(relabel(trees, connected_components(relabel(edges, trees, "node", "other")), "component"))
+    return as_table(relabel(trees, connected_components(relabel(edges, trees, "node", "other")), "component"))
 
 
 def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:

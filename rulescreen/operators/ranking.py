@@ -46,8 +46,10 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], per: Sequence[
     The rows are sorted across the cluster and numbered within their slice of that order. Only the sizes
     of the slices meet in a window, to give each slice its offset.
     """
+    # A range sort reads its input twice, first to sample it.
     ordered = materialize(
-        rows.repartitionByRange(parallelism(rows.sparkSession), *per, *order)
+        materialize(rows)
+        .repartitionByRange(parallelism(rows.sparkSession), *per, *order)
         .sortWithinPartitions(*per, *order)
         .select("*", *named(slice_no="spark_partition_id()", row_id="monotonically_increasing_id()"))
     )

@@ -1,15 +1,16 @@
 """Questions about evaluated rules: what they say now, and how their parameters matter."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.numeric import finite_or, is_finite, null_if_nan
 from rulescreen.functions.returns import fires, gross_factor
-from rulescreen.functions.sql import constant, named, sorted_list
+from rulescreen.functions.sql import named, sorted_list
 from rulescreen.operators.evaluation import Evaluation, RuleSet, evaluate_rsi
 from rulescreen.operators.grid import variants
+from rulescreen.operators.streaks import LONGEST_LAGGED_STREAK, lagged_extremes
 
 
 def current_signals(evaluation: Evaluation) -> DataFrame:
@@ -45,11 +46,14 @@ def signal_changes(evaluation: Evaluation) -> DataFrame:
     )
 
 
-def streak_length_sweep(rules: DataFrame, closes: DataFrame, lengths: Sequence[int] = range(1, 6)) -> DataFrame:
-    """Each RSI rule's signal days and total return with every one of ``lengths`` as its number of days."""
-    varied = rules.withColumn("days", F.explode(F.expr(constant(list(lengths), "array<int>"))))
+def streak_length_sweep(rule_set: RuleSet, closes: DataFrame, longest: int = 5) -> DataFrame:
+    """Each RSI rule's signal days and total return with 1 to ``longest`` in place of its own number of days."""
+    if not 1 <= longest <= LONGEST_LAGGED_STREAK:
+        raise ValueError(f"longest must be from 1 to {LONGEST_LAGGED_STREAK}.")
+    evaluation = evaluate_rsi(replace(rule_set, longest_streak=longest), closes)
+    every_length = evaluation.series_days.withColumn("days", F.expr(f"explode(sequence(1, {longest}))"))
     return (
-        evaluate_rsi(RuleSet.of_rules(varied), closes)
+        replace(evaluation, series_days=lagged_extremes(every_length, longest))
         .daily()
         .groupBy("series_id", "branch", "days")
         .agg(*named(signal_days="sum(condition_met)"), _finite_product("trade_returns_day").alias("gross_return"))

@@ -65,7 +65,7 @@ def detail(measured: DataFrame) -> DataFrame:
 def summarize(measured: DataFrame, *per: str) -> DataFrame:
     """Per anchor, how many winners were measured and their plain mean CAGR on each side."""
     return measured.groupBy(*per, *named(period=month_label("anchor")), "anchor", "forward_end").agg(
-        *named(branches="count(*)", avg_back_cagr="avg(back_cagr)", avg_forward_cagr="avg(forward_cagr)")
+        *named(branches="count(branch)", avg_back_cagr="avg(back_cagr)", avg_forward_cagr="avg(forward_cagr)")
     )
 
 

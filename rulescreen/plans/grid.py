@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen.operators import branches, tickers
 from rulescreen.operators.grid import RULES_PER_SERIES, Grid, grid_rules, with_variants
-from rulescreen.session import materialize, meanwhile
+from rulescreen.session import materialize, meanwhile, scatter
 from rulescreen.sources.lists import (
     read_indicator_spec,
     read_ticker_list,
@@ -66,5 +66,6 @@ def write_grid(series: DataFrame, output: str) -> DataFrame:
 
 def record_grid_failures(series: DataFrame, closes: DataFrame, output: str) -> None:
     """List the rules of the grid series that cannot be evaluated, each with its reason."""
-    failing = with_variants(branches.with_failure(series, closes).where("reason IS NOT NULL"))
+    failing_series = branches.with_failure(series, closes).where("reason IS NOT NULL")
+    failing = with_variants(scatter(failing_series, *series.columns))
     write_findings(failing.select("branch", "reason"), f"{output}/failed_branches", "Branches that cannot be evaluated")

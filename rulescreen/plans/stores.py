@@ -8,7 +8,7 @@ from rulescreen.functions.sql import named
 from rulescreen.operators import daily, monthly, walk_studies
 from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, Walk
-from rulescreen.sources.daily_store import DailyStore
+from rulescreen.sources.daily_store import DailyStore, read_branch_folders
 from rulescreen.sources.folders import next_numbered_child
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.monthly_store import monthly_store, read_monthly_shards, sharded
@@ -20,6 +20,11 @@ def import_daily_store(spark: SparkSession, returns: str, store: str) -> None:
     DailyStore(spark, store).replace(DailyStore(spark, returns).read())
 
 
+def import_branch_folders(spark: SparkSession, returns: str, store: str) -> None:
+    """Replace a partitioned daily store with the rows of one that pandas wrote with a folder per month and branch."""
+    DailyStore(spark, store).replace(read_branch_folders(spark, returns))
+
+
 def compact_daily_store(spark: SparkSession, returns: str, store: str) -> DataFrame:
     """Replace ``store`` with one usable factor per branch and day of ``returns``, from the latest run."""
     compacted = DailyStore(spark, store)

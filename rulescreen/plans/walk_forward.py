@@ -22,9 +22,19 @@ class WalkResult:
     summary: DataFrame
 
 
-def walk_forward(spark: SparkSession, returns: str, output: str, walk: Walk = GEOMETRIC_WALK) -> WalkResult:
-    """Run a walk-forward, writing every anchor's winners as Parquet and the summary as CSV."""
-    return write_detail(run_walk(read_rule_months(spark, returns, walk), walk, output), output)
+def walk_forward(
+    spark: SparkSession, returns: str, output: str, walk: Walk = GEOMETRIC_WALK, keep_empty_anchors: bool = False
+) -> WalkResult:
+    """Run a walk-forward, writing every anchor's winners as Parquet and the summary as CSV.
+
+    An anchor without a measured winner is left out of the summary, unless it is kept with empty means.
+    """
+    result = run_walk(read_rule_months(spark, returns, walk), walk, output)
+    if keep_empty_anchors:
+        anchors = walking.window_bounds(spark, [walk]).select("anchor", "forward_end")
+        padded = result.winners.unionByName(anchors, allowMissingColumns=True)
+        result = WalkResult(result.winners, walking.summarize(padded))
+    return write_detail(result, output)
 
 
 def walk_forward_averages(

@@ -6,7 +6,7 @@ from rulescreen.operators import rule_studies, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.plans import evaluation, grid, stores
 from rulescreen.queries.tables import Tables
-from rulescreen.session import scratch_folder
+from rulescreen.session import materialize, meanwhile, scratch_folder
 from rulescreen.sources.daily_store import DailyStore
 
 
@@ -61,9 +61,7 @@ def current_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streak_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed rule again with one to five confirming days, to see whether waiting pays."""
-    tables = Tables(spark, data_dir)
-    rules = evaluation.read_rsi_rules(spark, tables.path("branch_list"))
-    return rule_studies.streak_length_sweep(rules, tables.closes())
+    return rule_studies.streak_length_sweep(*evaluation.read_list_and_closes(spark, *_list_and_prices(spark, data_dir)))
 
 
 def excess_over_buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,9 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over the whole RSI grid, how often each period, direction and threshold fires and what the next day pays."""
     tables = Tables(spark, data_dir)
     series = grid.read_grid(spark, tables.grid_paths(), tables.read("price_bars")).rsi_only().series()
-    return rule_studies.threshold_sensitivity(evaluate_rsi(RuleSet.of_grid(series), tables.closes()))
+    with meanwhile(spark, RuleSet.of_grid, series) as rule_set:
+        closes = materialize(tables.closes())
+    return rule_studies.threshold_sensitivity(evaluate_rsi(rule_set.result(), closes))
 
 
 def _list_and_prices(spark: SparkSession, data_dir: str) -> tuple[str, str]:

@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has dozens of stages; spend less on describing and recompiling them.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Returns compress very well, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -66,6 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the steps of a loop: write ``rows`` as Parquet, whose true size Spark can see.
+
+    A checkpoint keeps the size estimate of its plan. Repeated joins multiply that into numbers so long that
+    planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage should have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -17,6 +17,18 @@ from rulescreen.session import rebalance
 from rulescreen.sources import folders
 
 _PARTITION = ("year", "month")
+_NANOSECONDS_PER_DAY = 24 * 60 * 60 * 10**9
+
+
+def read_branch_folders(spark: SparkSession, path: str) -> DataFrame:
+    """A store with ``year=/month=/branch=`` folders and a nanosecond ``date``, as pandas writes it, as run 1."""
+    schema = "date bigint, condition_met bigint, trade_returns_day double, year int, month int, branch string"
+    columns = named(
+        trade_date=f"date_from_unix_date(int(date div {_NANOSECONDS_PER_DAY}))",
+        run_id="1L",
+        condition_met="int(condition_met)",
+    )
+    return folders.read_table(spark, path, schema).select("branch", *columns, "trade_returns_day")
 
 
 @dataclass(frozen=True)

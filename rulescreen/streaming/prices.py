@@ -1,12 +1,13 @@
 """Streams of vendor payloads and bar lines."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import schemas
 from rulescreen.functions.sql import named
-from rulescreen.operators import bars, freshness, rsi, rule_studies
+from rulescreen.operators import bars, branches, freshness, rsi, rule_studies
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.operators.keyed import SLOT_DATES, latest_per_day
 from rulescreen.operators.payloads import newest_usable, parse_payloads, payload_bars, rejected_payloads
@@ -68,12 +69,12 @@ def stream_signal_changes(spark: SparkSession, feed: Feed, branch_list: str, out
     """
     alerts = VersionedTable(spark, f"{output}/alerts", ("branch",), _ALERTS)
     closes = _StoredCloses(spark, output)
-    rules = materialize(read_rsi_rules(spark, branch_list))
+    listed = RuleSet.of_rules(read_rsi_rules(spark, branch_list))
 
     def on_batch(changed_months: DataFrame, batch_id: int) -> None:
-        rule_set = RuleSet.of_rules(freshness.affected_rules(rules, closes.upsert(changed_months, batch_id)))
-        involved = rule_set.series.select(*named(ticker="explode(array(indicator_ticker, trading_ticker))"))
-        alerts.upsert(rule_studies.signal_changes(evaluate_rsi(rule_set, closes.of(involved))), batch_id)
+        series = materialize(freshness.affected_rules(listed.series, closes.upsert(changed_months, batch_id)))
+        evaluation = evaluate_rsi(replace(listed, series=series), closes.of(branches.named_tickers(series)))
+        alerts.upsert(rule_studies.signal_changes(evaluation), batch_id)
 
     feed.run(_changed_months(spark, feed), on_batch, output)
     return alerts.read().selectExpr("branch", "inline(alerts)")

@@ -48,8 +48,9 @@ def test_a_salted_join_is_complete_and_shares_out_a_hot_key(spark):
 
 
 def test_long_paths_reach_their_roots(spark):
-    pointers = spark.range(301).selectExpr("id AS node", "if(id = 300, id, greatest(id - 1, 0)) AS target")
-    assert sorted(follow_to_roots(pointers).collect()) == [*((node, 0, node) for node in range(300)), (300, 300, 0)]
+    pointers = spark.range(100_001).selectExpr("id AS node", "if(id = 100000, id, greatest(id - 1, 0)) AS target")
+    expected = [*((node, 0, node) for node in range(100_000)), (100_000, 100_000, 0)]
+    assert sorted(follow_to_roots(pointers).collect()) == expected
 
 
 def test_shuffled_chains_are_found_as_components(spark):

@@ -69,6 +69,14 @@ def test_a_rerun_leaves_no_result_of_the_earlier_run(spark, tmp_path):
     assert [line[:7] for line in summary] == ["2024-05", "2024-06"]
 
 
+def test_anchors_without_winners_can_stay_in_the_summary(spark, tmp_path):
+    rows = stored_rows("late", range(100, 200), lambda: 1.01)
+    returns = write_table(tmp_path / "returns.parquet", rows, schemas.DAILY_RETURNS)
+    summary = walk_forward(spark, returns, str(tmp_path), WALK, keep_empty_anchors=True).summary
+    assert [row.branches for row in summary.orderBy("period").collect()] == [0, 0, 0, 1, 1]
+    assert read_lines(tmp_path / "summary")[1] == "2024-02,,"
+
+
 def test_a_strict_walk_reports_the_anchors_it_skips(spark, tmp_path):
     rows = [row for row in stored_rows("only", range(200), lambda: 1.01) if row[1].month != 3]
     returns = write_table(tmp_path / "returns.parquet", rows, schemas.DAILY_RETURNS)
