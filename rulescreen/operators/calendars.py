@@ -21,7 +21,7 @@ def common_months(pairs: DataFrame, calendars: DataFrame) -> DataFrame:
     """The months in which the tickers of each distinct pair share a day, given their ``trading_months``."""
     signal = calendars.toDF("indicator_ticker", "month_start", "signal_mask")
     traded = calendars.toDF("trading_ticker", "month_start", "traded_mask")
-    shared = _for_each_pair(pairs, signal).join(traded, ["trading_ticker", "month_start"])
+    shared = _for_each_pair(pairs, signal).join(traded, ["month_start", "trading_ticker"])
     return shared.where("signal_mask & traded_mask <> 0").select(*PAIR, "month_start")
 
 
@@ -34,7 +34,7 @@ def aligned_closes(pairs: DataFrame, closes: DataFrame) -> DataFrame:
         gap_days=f"datediff(trade_date, lag(trade_date) {by_date})",
         traded_change=price_change("traded_close", f"lag(traded_close) {by_date}"),
     )
-    aligned = _for_each_pair(pairs, signal).join(traded, ["trading_ticker", "trade_date"])
+    aligned = _for_each_pair(pairs, signal).join(traded, ["trade_date", "trading_ticker"])
     return aligned.select(*PAIR, "trade_date", "signal_close", "traded_close", *steps)
 
 

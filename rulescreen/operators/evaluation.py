@@ -153,8 +153,8 @@ def _shared_out(rule_set: RuleSet, sources: DataFrame, keys: list[str]) -> DataF
 def _align(readings: DataFrame, closes: DataFrame, longest_streak: int) -> DataFrame:
     """Keep the readings on which the traded ticker has a close, and give them that close."""
     # Spark takes exploded rows to be as small as their source; without the hint it would broadcast the readings.
-    traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price").hint("shuffle_hash")
-    common = readings.where("since IS NULL OR trade_date >= since").join(traded, ["trading_ticker", "trade_date"])
+    traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price").hint("merge")
+    common = readings.where("since IS NULL OR trade_date >= since").join(traded, ["trade_date", "trading_ticker"])
     kept = common.select("series_id", "period", "days", "trade_date", "indicator_value", "close_price")
     return look_back(spread(kept, "series_id"), longest_streak)
 

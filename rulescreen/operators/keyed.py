@@ -55,7 +55,7 @@ def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], identi
         *copied.columns, *named(bundle="explode(sequence(0L, bundles - 1))")
     )
     bundled = spread(with_bundle(split, keys, identity), *keys, "bundle")
-    return copies.join(bundled.hint("shuffle_hash"), [*keys, "bundle"]).drop("bundle")
+    return copies.join(bundled.hint("merge"), [*keys, "bundle"]).drop("bundle")
 
 
 def combine_axes(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:

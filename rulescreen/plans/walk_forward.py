@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rulescreen.operators import daily, walk_studies
 from rulescreen.operators import walk as walking
 from rulescreen.session import materialize, meanwhile
-from rulescreen.settings import GEOMETRIC_WALK, ROLLING_WALKS, STRICT_LINEAR_WALK, Walk
+from rulescreen.settings import GEOMETRIC_WALK, ROLLING_WALKS, SINGLE_ANCHOR_WALK, STRICT_LINEAR_WALK, Walk
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.reports import in_one_file, write_csv_report, write_findings, write_per_anchor
 
@@ -52,11 +52,11 @@ def single_anchor(
     spark: SparkSession,
     returns: str,
     output: str,
-    anchor: date = date(2019, 1, 1),
-    profile: str = "linear",
-    look_back_days: int = 3650,
-    look_forward_days: int = 3650,
-    top_n: int = 5000,
+    anchor: date = SINGLE_ANCHOR_WALK.first_anchor,
+    profile: str = SINGLE_ANCHOR_WALK.profile,
+    look_back_days: int = SINGLE_ANCHOR_WALK.look_back_days,
+    look_forward_days: int = SINGLE_ANCHOR_WALK.look_forward_days,
+    top_n: int = SINGLE_ANCHOR_WALK.top_n,
     min_cagr: float | None = None,
 ) -> WalkResult:
     """Pick among the rules that are still active at one month start, and measure the winners afterwards.
@@ -64,7 +64,7 @@ def single_anchor(
     ``min_cagr`` defaults to 5 percent, in the units of the profile.
     """
     if min_cagr is None:
-        min_cagr = 0.05 if profile == "calendar" else 5.0
+        min_cagr = SINGLE_ANCHOR_WALK.min_cagr / (100 if profile == "calendar" else 1)
     walk = Walk("exact", profile, look_back_days, look_forward_days, top_n, min_cagr, anchor, anchor)
     return walk_forward_averages(spark, returns, output, walk)
 

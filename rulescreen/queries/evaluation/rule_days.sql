@@ -1,7 +1,8 @@
 -- uses: clean_bars
 -- Signal, position and factor on every day of readings on which the traded ticker has a bar.
 WITH aligned AS (
-    SELECT readings.*, close_price, row_number() OVER by_date AS row_no, lag(close_price) OVER by_date AS previous_close,
+    SELECT readings.*, close_price, row_number() OVER by_date AS row_no,
+           lag(close_price) OVER by_date AS previous_close,
            coalesce(if(direction = '>', indicator_value > threshold, indicator_value < threshold), false) AS passes
     FROM readings JOIN clean_bars ON ticker = trading_ticker AND clean_bars.trade_date = readings.trade_date
     WINDOW by_date AS (PARTITION BY branch, days ORDER BY readings.trade_date)

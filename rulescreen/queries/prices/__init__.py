@@ -26,6 +26,12 @@ def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.rejected_payloads(parsed)
 
 
+def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct symbols of both lists, which is what a fetcher has to ask the vendor for."""
+    tables = Tables(spark, data_dir)
+    return tickers.symbol_universe(tables.read("signal_tickers"), tables.read("traded_tickers"))
+
+
 def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched and traded symbols whose prices were not refreshed since the last market close."""
     paths = Tables(spark, data_dir).price_paths()
@@ -37,6 +43,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.load_bars(spark, Tables(spark, data_dir).path("price_bars"), scratch_folder(spark, "bars"))
 
 
+def scan_ticker_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars as they read back from a bar folder with one CSV file per ticker."""
+    return _stored_bars(spark, _imported_prices(Tables(spark, data_dir), scratch_folder(spark, "bars")))
+
+
 def available_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers are listed, which have a data file, and how much usable history each has."""
     tables = Tables(spark, data_dir)
@@ -70,8 +81,7 @@ def refresh_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "refresh")
     paths = _imported_prices(Tables(spark, data_dir), output)
     refreshed = prices.refresh_prices(spark, paths, AS_OF, output)
-    stored = bars.good_lines(read_bar_lines(spark, paths.bars)).select("ticker", "trade_date", *BAR_FIELDS)
-    return _mark_refreshed(stored, refreshed, "ticker")
+    return _mark_refreshed(_stored_bars(spark, paths), refreshed, "ticker")
 
 
 def resume_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +102,10 @@ def _imported_prices(tables: Tables, output: str) -> prices.PricePaths:
     return writable
 
 
+def _stored_bars(spark: SparkSession, paths: prices.PricePaths) -> DataFrame:
+    return bars.good_lines(read_bar_lines(spark, paths.bars)).select("ticker", "trade_date", *BAR_FIELDS)
+
+
 def _mark_refreshed(rows: DataFrame, refreshed: DataFrame, key: str) -> DataFrame:
     marks = refreshed.select(key, *named(refreshed="true")).distinct()
     return rows.join(marks, key, "left").fillna({"refreshed": False})

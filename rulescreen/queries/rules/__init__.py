@@ -6,6 +6,7 @@ from rulescreen.operators import bars, branches, calendars
 from rulescreen.plans import grid
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
+from rulescreen.sources.lists import read_branch_list
 
 TRIAL_BRANCHES = 1000
 
@@ -17,6 +18,13 @@ def generate_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.generate_branches(spark, list_files, tables.path("price_bars"), output)
 
 
+def sink_branch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generated branch list as an evaluation will read it, which shows the ids that a hyphen made unreadable."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "grid")
+    grid.generate_branches(spark, tables.grid_paths(), tables.path("price_bars"), output)
+    return branches.decode(read_branch_list(spark, f"{output}/branches").select("branch"))
+
+
 def first_n_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rules of the grid in generation order, for a trial run."""
     tables = Tables(spark, data_dir)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulescreen.operators import correlation, neighbors, split_studies
+from rulescreen.operators import correlation, neighbors, split, split_studies
 from rulescreen.plans import screening
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
-from rulescreen.settings import CAGR_SPLIT
+from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT
 
 
 def back_forward_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,16 @@ def screen_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_full_grid(spark, tables.grid_paths(), tables.path("price_bars"), output)
 
 
+def complete_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report's metrics for every rule that has all back months, before any screen or cut."""
+    return Tables(spark, data_dir).split_metrics().drop("back_returns")
+
+
+def metrics_gross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross report's compounded back and forward return for every rule, before the cut."""
+    return split.period_returns(Tables(spark, data_dir).cells(), GROSS_SPLIT)
+
+
 def rolling_split_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main screening repeated for every year, to see whether its winners keep paying."""
     return split_studies.rolling_splits(Tables(spark, data_dir).cells(), CAGR_SPLIT)

@@ -1,15 +1,8 @@
--- uses: scan_monthly_shards
-WITH sided AS (
-    SELECT *, month_year <= '2010-12' AS is_back, max(month_year) OVER (PARTITION BY is_back) AS last_month
-    FROM scan_monthly_shards WHERE month_year BETWEEN '2010-02' AND '2011-03'
-), compounded AS (
-    SELECT branch, is_back, product(gross_return) AS gross FROM sided
-    GROUP BY branch, is_back HAVING bool_or(month_year = last_month)
-), ranked AS (
-    SELECT branch, (row_number() OVER (ORDER BY round(back.gross, 6) DESC, branch))::INT AS rank,
-           back.gross AS back_period_returns, ahead.gross AS forward_period_returns
-    FROM compounded AS back LEFT JOIN (SELECT * FROM compounded WHERE NOT is_back) AS ahead USING (branch)
-    WHERE back.is_back QUALIFY rank <= 100
+-- uses: metrics_gross
+WITH ranked AS (
+    SELECT branch, (row_number() OVER (ORDER BY round(back_period_returns, 6) DESC, branch))::INT AS rank,
+           back_period_returns, forward_period_returns
+    FROM metrics_gross WHERE back_period_returns IS NOT NULL QUALIFY rank <= 100
 ), means AS (
     SELECT 100 * (avg(back_period_returns) - 1) AS back, 100 * (avg(forward_period_returns) - 1) AS ahead FROM ranked
 )

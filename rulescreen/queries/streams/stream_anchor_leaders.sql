@@ -1,2 +1,2 @@
--- uses: snap_start_windows, walk_winners
-SELECT anchor, branch, rank, back.cagr AS cagr_back, back.romad AS romad_back FROM walk_winners
+-- uses: top_by_romad
+SELECT * FROM top_by_romad

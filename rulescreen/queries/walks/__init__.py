@@ -58,13 +58,39 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored rule's geometric metrics in the back and forward window of every anchor."""
-    return walk_studies.window_metrics(_rule_months(spark, data_dir), GEOMETRIC_WALK)
+    return _all_window_metrics(spark, data_dir, GEOMETRIC_WALK)
+
+
+def metrics_geometric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored rule's metrics in each whole-month window, with RoMaD scaled by its trading days."""
+    return _all_window_metrics(spark, data_dir, settings.WHOLE_MONTHS_WALK)
+
+
+def metrics_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored rule's linear metrics in the ten years before and after the single anchor."""
+    return _all_window_metrics(spark, data_dir, settings.SINGLE_ANCHOR_WALK)
+
+
+def metrics_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored rule's calendar-time metrics in the ten years before and after the single anchor."""
+    return _all_window_metrics(spark, data_dir, replace(settings.SINGLE_ANCHOR_WALK, profile="calendar"))
+
+
+def top_by_romad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every anchor's picks as they were known on that day, whether or not they could be measured afterwards."""
+    winners = walk.walk_winners(_rule_months(spark, data_dir), GEOMETRIC_WALK)
+    return walk.detail(winners).drop("cagr_forward", "romad_forward")
+
+
+def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly walk-forward's mean back and forward CAGR per anchor."""
+    return walk.summarize(walk.walk_forward(_rule_months(spark, data_dir), GEOMETRIC_WALK))
 
 
 def walk_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each window mode and anchor: its bounds, whether all its months are stored, and its active rules."""
-    ten_years = Walk("exact", look_back_days=3650, look_forward_days=3650)
-    walks = [ten_years, *(replace(preset, first_anchor=ten_years.first_anchor) for preset in settings.ROLLING_WALKS)]
+    anchors = {"first_anchor": GEOMETRIC_WALK.first_anchor, "last_anchor": GEOMETRIC_WALK.last_anchor}
+    walks = [replace(preset, **anchors) for preset in (settings.SINGLE_ANCHOR_WALK, *settings.ROLLING_WALKS)]
     return walk.month_coverage(daily.touched_months(Tables(spark, data_dir).read("daily_returns")), walks)
 
 
@@ -97,6 +123,10 @@ def _rule_months(spark: SparkSession, data_dir: str, needed_by: Walk = GEOMETRIC
     return walk_forward.read_rule_months(spark, Tables(spark, data_dir).path("daily_returns"), needed_by)
 
 
+def _all_window_metrics(spark: SparkSession, data_dir: str, preset: Walk) -> DataFrame:
+    return walk_studies.window_metrics(_rule_months(spark, data_dir, preset), preset)
+
+
 def _anchor_report(winners: DataFrame, forward_metrics: tuple[str, ...]) -> DataFrame:
     back = named(**{metric: f"back_{metric}" for metric in _ANCHOR_METRICS})
     return winners.select("branch", "rank", *back, *[f"forward_{metric}" for metric in forward_metrics])

@@ -1,6 +1,7 @@
 -- uses: walk_windows
 WITH stored AS (
-    SELECT date_trunc('month', trade_date) AS month_start, count(DISTINCT branch) AS branches FROM daily_returns GROUP BY ALL
+    SELECT date_trunc('month', trade_date) AS month_start, count(DISTINCT branch) AS branches
+    FROM daily_returns GROUP BY ALL
 )
 SELECT mode, anchor, back_start, forward_end, (date_diff('month', back_start, forward_end) + 1)::INT AS months_needed,
        count(month_start)::INT AS months_stored, months_needed = months_stored AS complete,

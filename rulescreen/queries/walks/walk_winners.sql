@@ -12,5 +12,6 @@ WITH ranked AS (
     QUALIFY rank <= if(look_back_days > 360, 5000, 100)
 )
 SELECT * FROM ranked
-LEFT JOIN (SELECT mode, look_back_days, anchor, branch, window_scores AS ahead FROM window_scores WHERE side = 'forward')
+LEFT JOIN (SELECT mode, look_back_days, anchor, branch, window_scores AS ahead
+           FROM window_scores WHERE side = 'forward')
 USING (mode, look_back_days, anchor, branch)

@@ -17,13 +17,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MIN_REBALANCE_SLICES = 64
 
 # Every job is correct under Spark's defaults; these settings only make it faster or leaner.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A job has dozens of stages; spend less on describing and recompiling them.
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
+    # A job has dozens of stages, and its plan is described again after each.
+    "spark.sql.ui.explainMode": "simple",
     # Returns compress very well, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -38,11 +40,15 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; ``settings`` override them."""
+    """A session tuned for these jobs. ``settings`` override anything, the cluster's own the ``SQL_DEFAULTS``."""
     builder = SparkSession.builder.appName("rulescreen")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

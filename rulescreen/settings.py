@@ -140,4 +140,7 @@ WHOLE_MONTHS_WALK = Walk("whole_months", "geometric_rows")
 STRICT_LINEAR_WALK = Walk(
     "whole_months_strict", "linear", 1080, 1080, top_n=5000, min_cagr=5.0, first_anchor=date(2006, 2, 1)
 )
+SINGLE_ANCHOR_WALK = Walk(
+    "exact", "linear", 3650, 3650, top_n=5000, min_cagr=5.0, first_anchor=date(2019, 1, 1), last_anchor=date(2019, 1, 1)
+)
 ROLLING_WALKS = (GEOMETRIC_WALK, WHOLE_MONTHS_WALK, STRICT_LINEAR_WALK)
