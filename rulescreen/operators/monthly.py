@@ -19,15 +19,19 @@ IDLE_CELL = {"cagr": "0D", "days_in_market": "0D", "calmar": "0D", "gross_return
 SHARD_BRANCHES = 500
 
 
-def usable_cells(shards: DataFrame) -> DataFrame:
-    """One cell per branch and month: the latest with four entries and a finite share of days and gross return."""
+def usable_rows(shards: DataFrame) -> DataFrame:
+    """The cells of real months that have four entries, with a finite share of days and gross return, as columns."""
     entries = {name: null_if_nan(f"get(cell, {index})") for index, name in enumerate(CELL_FIELDS)}
-    usable = (
+    return (
         shards.where(f"size(cell) = {len(CELL_FIELDS)} AND {is_month_label('month_year')}")
         .select("branch", "month_year", "shard_no", *named(**entries))
         .where(f"{is_finite('days_in_market')} AND {is_finite('gross_return')}")
     )
-    return latest_per_key(usable, ["branch", "month_year"], "shard_no")
+
+
+def usable_cells(shards: DataFrame) -> DataFrame:
+    """One cell per branch and month: the usable one from the latest shard."""
+    return latest_per_key(usable_rows(shards), ["branch", "month_year"], "shard_no")
 
 
 def stored_months(rows: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
 """Walk-forward selection over rule months, for all anchors in one plan."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from rulescreen.functions.dates import month_label, month_of
 from rulescreen.functions.metrics import IN_MARKET, PROFILES, Profile
 from rulescreen.functions.numeric import at_least
-from rulescreen.functions.sql import constant_rows, named
+from rulescreen.functions.sql import constant, constant_rows, named
 from rulescreen.operators.daily import fill_null_factors
 from rulescreen.operators.ranking import top_branches
 from rulescreen.operators.segments import window_tallies
@@ -44,11 +45,13 @@ def pick_winners(scores: DataFrame, walk: Walk) -> DataFrame:
 
 def walk_winners(months: DataFrame, walk: Walk) -> DataFrame:
     """Every anchor's winners with their scores, whether or not they have forward rows."""
-    scores = score_windows(months, walk)
-    if walk.strict:
-        complete = month_coverage(months, [walk]).where("complete").select("anchor")
-        scores = scores.join(F.broadcast(complete), "anchor", "left_semi")
-    return pick_winners(scores, walk)
+    if not walk.strict:
+        return pick_winners(score_windows(months, walk), walk)
+    complete = [row.anchor for row in month_coverage(months, [walk]).where("complete").collect()]
+    if complete:
+        walk = replace(walk, first_anchor=min(complete), last_anchor=max(complete))
+    is_complete = f"array_contains({constant(complete, 'array<date>')}, anchor)"
+    return pick_winners(score_windows(months, walk).where(is_complete), walk)
 
 
 def walk_forward(months: DataFrame, walk: Walk) -> DataFrame:

@@ -6,25 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import constant
-from rulescreen.operators import bars, monthly
+from rulescreen.operators import bars
 from rulescreen.operators.branches import IS_RSI_RULE
 from rulescreen.operators.grid_screen import grid_split_metrics
 from rulescreen.operators.split import GROSS_FOOTERS, cagr_report, gross_report, split_metrics
 from rulescreen.plans.grid import GridPaths, read_grid, record_grid_failures
 from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT, Split
-from rulescreen.sources.monthly_store import read_monthly_shards
+from rulescreen.sources.monthly_store import read_cells
 from rulescreen.sources.prices import read_bar_lines
 from rulescreen.sources.reports import write_csv_report
 
 log = logging.getLogger(__name__)
 
 
-def read_cells(spark: SparkSession, shards: str) -> DataFrame:
-    """All shards as one table with one usable cell per branch and month."""
-    return monthly.usable_cells(read_monthly_shards(spark, shards))
-
-
 def back_forward_report(spark: SparkSession, shards: str, output: str, split: Split = CAGR_SPLIT) -> DataFrame:
     """Screen and rank all stored rules by back CAGR, and report the winners' metrics on both sides."""
     metrics = split_metrics(read_cells(spark, shards), split)

@@ -11,7 +11,7 @@ from rulescreen.settings import GEOMETRIC_WALK, Walk
 from rulescreen.sources.daily_store import DailyStore, read_branch_folders
 from rulescreen.sources.folders import next_numbered_child
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
-from rulescreen.sources.monthly_store import monthly_store, read_monthly_shards, sharded
+from rulescreen.sources.monthly_store import monthly_store, read_cells, sharded
 from rulescreen.sources.wide_shards import read_wide_shards, write_wide_shards
 
 
@@ -68,7 +68,7 @@ def export_wide_shards(
     Every run fills a new ``output/export=N``, since shards of different runs must not be mixed.
     """
     export = next_numbered_child(spark, output, "export")
-    cells = monthly.usable_cells(read_monthly_shards(spark, shards))
+    cells = read_cells(spark, shards)
     with meanwhile(spark, _checksum, cells) as expected:
         rosters, matrices = monthly.shard_matrices(cells, shard_size)
         matrices = materialize(matrices)

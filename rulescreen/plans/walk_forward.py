@@ -1,6 +1,7 @@
 """Walk-forward jobs over the daily store."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -34,7 +35,7 @@ def walk_forward(
         anchors = walking.window_bounds(spark, [walk]).select("anchor", "forward_end")
         padded = result.winners.unionByName(anchors, allowMissingColumns=True)
         result = WalkResult(result.winners, walking.summarize(padded))
-    return write_detail(result, output)
+    return write_detail(result, walk, output)
 
 
 def walk_forward_averages(
@@ -43,8 +44,8 @@ def walk_forward_averages(
     """Run a walk-forward with many winners, writing only their averages: per anchor and as one summary."""
     result = run_walk(read_rule_months(spark, returns, walk), walk, output)
     summary = materialize(result.summary)
-    write_per_anchor(summary, f"{output}/averages")
-    in_one_file(summary, "anchor").write.mode("overwrite").parquet(f"{output}/summary")
+    with meanwhile(spark, write_per_anchor, summary, walk.anchors, f"{output}/averages"):
+        in_one_file(summary, "anchor").write.mode("overwrite").parquet(f"{output}/summary")
     return WalkResult(result.winners, summary)
 
 
@@ -87,17 +88,20 @@ def read_rule_months(spark: SparkSession, returns: str, *walks: Walk) -> DataFra
 
 def run_walk(months: DataFrame, walk: Walk, output: str) -> WalkResult:
     """Pick and measure the winners. A strict walk lists the anchors it skips in ``output/skipped_anchors``."""
+    reporting = nullcontext()
     if walk.strict:
         months = materialize(months)
         skipped = walking.month_coverage(months, [walk]).where("NOT complete")
-        write_findings(skipped, f"{output}/skipped_anchors", "Anchors skipped for missing months")
-    winners = materialize(walking.walk_forward(months, walk))
+        report = f"{output}/skipped_anchors"
+        reporting = meanwhile(months.sparkSession, write_findings, skipped, report, "Anchors that lack a month")
+    with reporting:
+        winners = materialize(walking.walk_forward(months, walk))
     return WalkResult(winners, walking.summarize(winners))
 
 
-def write_detail(result: WalkResult, output: str) -> WalkResult:
-    """Replace ``output/detail`` with the winners per anchor and ``output/summary`` with their means."""
+def write_detail(result: WalkResult, walk: Walk, output: str) -> WalkResult:
+    """Replace the walk's anchors in ``output/detail`` with their winners, and ``output/summary`` with their means."""
     means = result.summary.select("period", "avg_back_cagr", "avg_forward_cagr")
     with meanwhile(means.sparkSession, write_csv_report, means, f"{output}/summary", "period"):
-        write_per_anchor(walking.detail(result.winners), f"{output}/detail")
+        write_per_anchor(walking.detail(result.winners), walk.anchors, f"{output}/detail")
     return result

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.text import from_folder_name, to_folder_name
 from rulescreen.session import spread
-from rulescreen.sources.folders import empty_table, exists
 
 
 def write_csv_per_key(
@@ -28,11 +27,9 @@ def write_csv_per_key(
 
 
 def read_csv_per_key(spark: SparkSession, folder: str, key: str, schema: str) -> DataFrame:
-    """All files of such a folder, with ``key`` restored from the folder names. A missing folder is empty."""
-    keyed_schema = f"{schema}, {key} string"
-    if not exists(spark, folder):
-        return empty_table(spark, keyed_schema)
-    return spark.read.csv(folder, keyed_schema, header=True).withColumn(key, F.expr(from_folder_name(key)))
+    """All files of such a folder, with ``key`` restored from the folder names."""
+    rows = spark.read.csv(folder, f"{schema}, {key} string", header=True)
+    return rows.withColumn(key, F.expr(from_folder_name(key)))
 
 
 def write_branch_histories(daily: DataFrame, folder: str) -> None:

@@ -1,10 +1,13 @@
 """Writers for reports and for the rows that a job had to set aside."""
 
 import logging
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
 from rulescreen.session import spread
+from rulescreen.sources.folders import child_names
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +22,20 @@ def write_csv_report(report: DataFrame, folder: str, *order: str | Column) -> No
     in_one_file(report, *order).write.mode("overwrite").csv(folder, header=True, escape='"')
 
 
-def write_per_anchor(rows: DataFrame, folder: str) -> None:
-    """Replace a walk's results with one Parquet partition per anchor; no anchor keeps outdated rows."""
-    writer = spread(rows, "anchor").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("anchor").parquet(folder)
+def write_per_anchor(rows: DataFrame, anchors: Sequence[date], folder: str) -> None:
+    """Replace the Parquet partition of each of ``anchors``, and keep those of all other anchors.
+
+    An anchor that had rows and now has none gets an empty file.
+    """
+    earlier = set(child_names(rows.sparkSession, folder))
+    writer = spread(rows, "anchor").write.partitionBy("anchor")
+    if not earlier:
+        writer.mode("append").parquet(folder)
+        return
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    written = {row.anchor for row in rows.select("anchor").distinct().collect()}
+    for name in earlier.intersection(f"anchor={anchor}" for anchor in anchors if anchor not in written):
+        rows.drop("anchor").limit(0).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def write_findings(rows: DataFrame, folder: str, what: str) -> None:

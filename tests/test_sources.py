@@ -2,16 +2,17 @@
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from rulescreen import schemas
 from rulescreen.operators import bars, indicator_files, monthly
 from rulescreen.plans.evaluation import build_monthly_gross_store, build_monthly_store
-from rulescreen.plans.screening import read_cells
 from rulescreen.plans.stores import export_wide_shards
 from rulescreen.queries.tables import Tables
 from rulescreen.sources.indicators import read_indicator_files
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.ledger import read_ledger, write_ledger
+from rulescreen.sources.monthly_store import read_cells
 from rulescreen.sources.prices import read_bar_lines, write_bars
 from rulescreen.sources.versioned import SNAPSHOT_INTERVAL, VersionedTable
 from tests.builders import INF, NAN, bar_line, day, frame, read_lines, write_lines
@@ -49,6 +50,12 @@ def test_plain_ticker_files_are_read_but_never_written_over(spark, tmp_path):
         write_bars(clean, str(tmp_path))
 
 
+@pytest.mark.parametrize("read", [read_bar_lines, read_indicator_files, read_cells])
+def test_a_mistyped_input_path_is_an_error_and_not_an_empty_table(spark, tmp_path, read):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read(spark, str(tmp_path / "missing"))
+
+
 def test_skipped_indicator_lines_keep_their_file_name(spark, odd_dir):
     skipped = indicator_files.skipped_lines(Tables(spark, odd_dir).read("indicator_files"))
     assert sorted(skipped.select("file_name", "reason").collect()) == [

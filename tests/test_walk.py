@@ -56,14 +56,17 @@ def test_merged_segments_equal_scoring_each_window_from_its_days(spark, mode, ba
     }
 
 
-def test_a_rerun_leaves_no_result_of_the_earlier_run(spark, tmp_path):
+def test_a_rerun_replaces_its_own_anchors_even_with_nothing_and_keeps_the_others(spark, tmp_path):
     rows = stored_rows("early", range(70), lambda: 1.001) + stored_rows("late", range(100, 200), lambda: 1.01)
     returns = write_table(tmp_path / "returns.parquet", rows, schemas.DAILY_RETURNS)
-    walk_forward(spark, returns, str(tmp_path), WALK)
-    assert len(list((tmp_path / "detail").glob("anchor=*"))) == 4
 
-    walk_forward(spark, returns, str(tmp_path), replace(WALK, min_cagr=100))
-    assert {path.name for path in (tmp_path / "detail").glob("anchor=*")} == {"anchor=2024-05-01", "anchor=2024-06-01"}
+    def stored_months_after(walk):
+        walk_forward(spark, returns, str(tmp_path), walk)
+        return sorted(row.anchor.month for row in spark.read.parquet(str(tmp_path / "detail")).collect())
+
+    assert stored_months_after(WALK) == [2, 3, 5, 6]
+    assert stored_months_after(replace(WALK, min_cagr=100, first_anchor=date(2024, 3, 1))) == [2, 5, 6]
+    assert stored_months_after(replace(WALK, min_cagr=100)) == [5, 6]
     header, *summary = read_lines(tmp_path / "summary")
     assert header == "period,avg_back_cagr,avg_forward_cagr"
     assert [line[:7] for line in summary] == ["2024-05", "2024-06"]
