@@ -10,6 +10,7 @@ import typing
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import queries
@@ -101,13 +102,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job."""
     parser = build_parser()
     given = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rulescreen").setLevel(logging.INFO)
     try:
         job_arguments = _job_arguments(given["job"], given)
+        given["job"](build_session(), **job_arguments)
     except ValueError as problem:
         parser.error(str(problem))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("rulescreen").setLevel(logging.INFO)
-    given["job"](build_session(), **job_arguments)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(problem.getMessage())
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:

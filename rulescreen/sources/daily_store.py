@@ -46,6 +46,8 @@ class DailyStore:
         """All rows, or those in an inclusive range of days, for which only the months in it are opened."""
         if folders.is_table(self.path):
             rows = folders.read_table(self.spark, self.path, self.schema)
+        elif self._stopped_merges():
+            raise ValueError(f"A merge into {self.path} has not finished. Run it again before reading the store.")
         else:
             rows = self._with_partitions()
             if span:
@@ -97,12 +99,16 @@ class DailyStore:
     def _journals(self) -> str:
         return f"{self.path}/_journals"
 
+    def _stopped_merges(self) -> list[str]:
+        """The journals that were complete but not wholly applied."""
+        numbers = folders.numbered_children(self.spark, self._journals, "merge")
+        journals = [f"{self._journals}/merge={number}" for number in numbers]
+        ready = [journal for journal in journals if folders.exists(self.spark, f"{journal}/_READY")]
+        return [journal for journal in ready if not folders.exists(self.spark, f"{journal}/_APPLIED")]
+
     def _finish_stopped_merges(self) -> None:
-        for number in folders.numbered_children(self.spark, self._journals, "merge"):
-            journal = f"{self._journals}/merge={number}"
-            markers = set(folders.child_names(self.spark, journal))
-            if "_READY" in markers and "_APPLIED" not in markers:
-                self._apply(journal)
+        for journal in self._stopped_merges():
+            self._apply(journal)
 
     def _apply(self, journal: str) -> None:
         self._replace_months(self.spark.read.schema(self.schema).parquet(f"{journal}/new", f"{journal}/kept"))

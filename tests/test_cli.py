@@ -21,7 +21,12 @@ def test_presets_supply_the_defaults():
 
 @pytest.mark.parametrize(
     "command",
-    ["walk-forward --returns r", "walk-forward --returns r --output o --mode weekly", "query --name x --data-dir d"],
+    [
+        "walk-forward --returns missing",
+        "walk-forward --returns missing --output o",
+        "walk-forward --returns missing --output o --mode weekly",
+        "query --name unknown --data-dir missing",
+    ],
 )
 def test_mistakes_end_with_a_message(run, command):
     with pytest.raises(SystemExit):
