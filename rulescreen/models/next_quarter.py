@@ -13,7 +13,7 @@ from rulescreen.functions.sql import constant_rows, named
 from rulescreen.models import ridge
 from rulescreen.models.logistic import fit_and_score
 from rulescreen.models.saving import record_quality, with_saved_score
-from rulescreen.session import materialize
+from rulescreen.session import materialize, spread
 
 PAST_MONTHS, FORWARD_MONTHS = 12, 3
 FIRST_SCORED_MONTH = "2016-01"
@@ -30,7 +30,8 @@ def examples(cells: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("branch").orderBy("month_no")
     past, ahead = by_month.rangeBetween(-PAST_MONTHS, -1), by_month.rangeBetween(0, FORWARD_MONTHS - 1)
     return (
-        cells.select("*", *named(month_no=month_number("month_year")))
+        spread(cells, "branch")
+        .select("*", *named(month_no=month_number("month_year")))
         .select(
             "branch",
             "month_year",

@@ -27,7 +27,7 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``node``, ``other``) with the smallest node of its ``component``.
 
-    Each pass hooks every node to its smallest neighbor and contracts the resulting trees.
+    Each pass hooks every node to its smallest neighbor and collapses the resulting trees.
     """
     edges = as_table(edges.where("node <> other").distinct())
     if edges.isEmpty():

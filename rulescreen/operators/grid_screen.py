@@ -6,12 +6,11 @@ winners, do not depend on the order of days, so they follow from days pooled by
 """
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.dates import month_end, month_label, month_of, within
+from rulescreen.functions.dates import month_label, month_of, within
 from rulescreen.functions.metrics import ROLLUP
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
 from rulescreen.functions.sql import named, sorted_list, struct_of
@@ -29,31 +28,31 @@ def grid_split_metrics(series: DataFrame, closes: DataFrame, split: Split) -> Da
     shared = common_months(series.select(*PAIR).distinct(), trading_months(closes))
     pair_months = materialize(shared.select("*", *named(month_year=month_label("month_start"))))
     needed = {side: str(len(months)) for side, months in window_months(pair_months, split).items()}
-    belongs, spans = window_conditions(split), _day_spans(split)
-    first_day, last_day = min(first for first, _ in spans.values()), max(last for _, last in spans.values())
+    complete_series = series.join(_complete_pairs(pair_months, split, needed["back"]), list(PAIR))
+    rule_set = RuleSet.of_grid(complete_series, since="lead_in")
 
-    # A grid rule looks back one common day, so the last common month before the windows is history enough.
-    coverage = named(
-        back_months=f"count_if({belongs['back']})",
-        lead_in=f"max(month_start) FILTER (WHERE month_start < DATE'{first_day}')",
-    )
-    complete = pair_months.groupBy(*PAIR).agg(*coverage).where(f"back_months = {needed['back']} AND back_months > 0")
-    rule_set = RuleSet.of_grid(series.join(complete, list(PAIR)), since="lead_in")
-    closes = closes.where(F.col("trade_date") <= last_day)
+    spans = split.day_spans
+    closes = closes.where(F.col("trade_date") <= max(last for _, last in spans.values()))
     if rule_set.series.count() * RULES_PER_SERIES > split.top_n:
         back_days = evaluate_rsi(rule_set, closes).where(within("trade_date", *spans["back"]))
         rule_set = _narrowed(rule_set, winners(_pooled_metrics(back_days, needed["back"]), split))
 
     in_either = " OR ".join(within("trade_date", *span) for span in spans.values())
     cells = monthly_metrics(evaluate_rsi(rule_set, closes).where(in_either).rule_months())
-    return side_metrics(cells, belongs, needed, ["series_id"]).drop("series_id")
+    return side_metrics(cells, window_conditions(split), needed, ["series_id"]).drop("series_id")
+
 
+def _complete_pairs(pair_months: DataFrame, split: Split, back_months: str) -> DataFrame:
+    """The pairs that share a day in every back month, with ``lead_in``: their last month before both windows.
 
-def _day_spans(split: Split) -> dict[str, tuple[date, date]]:
-    return {
-        side: (date.fromisoformat(f"{first}-01"), month_end(date.fromisoformat(f"{last}-01")))
-        for side, (first, last) in split.windows.items()
-    }
+    A grid rule looks back one common day, so that month is all the history its returns need.
+    """
+    first_day = min(first for first, _ in split.day_spans.values())
+    coverage = named(
+        months=f"count_if({window_conditions(split)['back']})",
+        lead_in=f"max(month_start) FILTER (WHERE month_start < DATE'{first_day}')",
+    )
+    return pair_months.groupBy(*PAIR).agg(*coverage).where(f"months = {back_months} AND months > 0")
 
 
 def _pooled_metrics(evaluation: Evaluation, months: str) -> DataFrame:

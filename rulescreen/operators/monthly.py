@@ -13,6 +13,7 @@ from rulescreen.functions.sql import constant, named, sorted_list, struct_of, wi
 from rulescreen.operators.keyed import latest_per_key
 from rulescreen.operators.ranking import with_position, with_tie_span
 from rulescreen.schemas import CELL_FIELDS
+from rulescreen.session import spread
 
 # The cell of a month spent in cash.
 IDLE_CELL = {"cagr": "0D", "days_in_market": "0D", "calmar": "0D", "gross_return": "1D"}
@@ -56,7 +57,7 @@ def filled_cells(shards: DataFrame) -> DataFrame:
     unstored = struct_of({"month_year": "label", **IDLE_CELL, "absent": "true"})
     other_months = f"array_except({constant(stored_months(dated), 'array<string>')}, cells.month_year)"
     return (
-        latest.repartition("branch")
+        spread(latest, "branch")
         .groupBy("branch")
         .agg(*named(cells=f"collect_list({stored})"))
         .select("branch", F.expr(f"inline(concat(cells, transform({other_months}, label -> {unstored})))"))
@@ -67,9 +68,8 @@ def yearly_rollup(cells: DataFrame) -> DataFrame:
     """Each branch's metrics per calendar year, ``complete`` if it has all months that any branch has there."""
     months_per_year = constant(Counter(month[:4] for month in stored_months(cells)), "map<string, int>")
     years = (
-        cells.select("*", *named(year_label="left(month_year, 4)"))
-        .repartition("branch", "year_label")
-        .groupBy("branch", "year_label")
+        spread(cells, "branch")
+        .groupBy("branch", *named(year_label="left(month_year, 4)"))
         .agg(*named(cells=sorted_list("month_year", "gross_return"), days_in_market="avg(days_in_market)"))
         .select("*", *named(run=tally("cells.gross_return", ROLLUP.fields)))
     )
@@ -86,7 +86,8 @@ def trailing_ranks(cells: DataFrame, months: int = 12) -> DataFrame:
     """Each branch's return over every unbroken run of ``months``, ranked among the runs that end with it."""
     trailing = Window.partitionBy("branch").orderBy("month_no").rangeBetween(1 - months, 0)
     runs = (
-        cells.select("*", *named(month_no=month_number("month_year")))
+        spread(cells, "branch")
+        .select("*", *named(month_no=month_number("month_year")))
         .select(
             "branch",
             "month_year",
@@ -108,7 +109,7 @@ def shard_matrices(cells: DataFrame, shard_size: int = SHARD_BRANCHES) -> tuple[
     parallel array ``gross_returns``, null where a branch has no cell.
     """
     packed = named(cells="collect_list(struct(month_year, gross_return))")
-    branches = cells.repartition("branch").groupBy("branch").agg(*packed)
+    branches = spread(cells, "branch").groupBy("branch").agg(*packed)
     placed = with_position(branches, ["branch"]).select(
         "branch",
         "cells",
@@ -120,7 +121,7 @@ def shard_matrices(cells: DataFrame, shard_size: int = SHARD_BRANCHES) -> tuple[
     )
     padding = "array_repeat(double(NULL), width - 1 - array_max(entries.column_no))"
     matrices = (
-        placed.repartition("shard")
+        spread(placed, "shard")
         .select("shard", "column_no", F.inline("cells"))
         .groupBy("shard", "month_year")
         .agg(*named(entries=sorted_list("column_no", "gross_return")))

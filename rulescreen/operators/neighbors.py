@@ -61,6 +61,8 @@ def _visits(metrics: DataFrame) -> DataFrame:
         .select("*", *named(period_step="explode(array(-1, 0, 1))"))
         .select("*", *named(threshold_step="explode(array(-1, 0, 1))"))
         .select("*", *placement)
+        # A threshold can be so large that a step of 1 leads back to its own cell.
+        .where("threshold_step = 0 OR threshold + threshold_step <> threshold")
     )
 
 

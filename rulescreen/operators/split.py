@@ -1,7 +1,6 @@
 """One back/forward split over monthly cells: pick winners on the back window and see how they did forward."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +10,7 @@ from rulescreen.functions.numeric import array_product, at_least
 from rulescreen.functions.sql import computed_once, named, sorted_list, struct_of
 from rulescreen.operators.monthly import stored_months
 from rulescreen.operators.ranking import top_branches
-from rulescreen.session import materialize
+from rulescreen.session import materialize, spread
 from rulescreen.settings import SIDES, Split
 
 REPORT_METRICS = tuple(
@@ -67,7 +66,7 @@ def side_metrics(
 def split_metrics(cells: DataFrame, split: Split) -> DataFrame:
     """``side_metrics`` for one split. A side is complete if it has all months that any branch has there."""
     needed = {side: str(len(months)) for side, months in window_months(cells, split).items()}
-    return side_metrics(in_windows(cells, split).repartition("branch"), window_conditions(split), needed)
+    return side_metrics(spread(in_windows(cells, split), "branch"), window_conditions(split), needed)
 
 
 def screened(metrics: DataFrame, split: Split) -> DataFrame:
@@ -97,7 +96,7 @@ def period_returns(cells: DataFrame, split: Split) -> DataFrame:
         product = array_product(f"{side}.gross_return")
         reaches_end = f"array_contains({side}.month_year, '{months[-1]}')" if months else "false"
         compounded[f"{side}_period_returns"] = f"if({reaches_end}, {product}, NULL)"
-    branches = in_windows(cells, split).repartition("branch").groupBy("branch").agg(*named(**gathered))
+    branches = spread(in_windows(cells, split), "branch").groupBy("branch").agg(*named(**gathered))
     return branches.select("branch", *named(**compounded))
 
 
@@ -111,9 +110,8 @@ def gross_report(cells: DataFrame, split: Split) -> DataFrame:
     columns = [f"{side}_period_returns" for side in SIDES]
     ranked = materialize(top_branches(candidates, columns[0], split.top_n).select("branch", "rank", *columns))
     footers = {label: {"branch": f"'{label}'", "rank": "int(NULL)"} for label in GROSS_FOOTERS}
-    for column, bounds in zip(columns, split.windows.values()):
-        first, last = (date.fromisoformat(f"{month}-01") for month in bounds)
-        portion = f"{(last - first).days} / 365"
+    for column, (first, last) in zip(columns, split.day_spans.values()):
+        portion = f"{(last.replace(day=1) - first).days} / 365"
         footers["avg"][column] = column
         footers["portion_of_year"][column] = portion
         footers["cagr"][column] = f"try_divide({column}, {portion})"

@@ -18,6 +18,7 @@ from rulescreen.operators.payloads import (
     rejected_payloads,
 )
 from rulescreen.session import materialize
+from rulescreen.sources.folders import is_partitioned_by
 from rulescreen.sources.ledger import read_ledger, write_ledger
 from rulescreen.sources.lists import read_branch_list, read_ticker_list
 from rulescreen.sources.prices import read_bar_lines, read_payloads, write_bars
@@ -81,6 +82,8 @@ def refresh_in_waves(
     """
     if waves < 1:
         raise ValueError("waves must be at least 1.")
+    if not is_partitioned_by(spark, paths.ledger, "version"):
+        raise ValueError(f"{paths.ledger} is not a ledger folder. Import it into one first.")
     stale = materialize(_stale_with_newest_payload(spark, paths, now))
     failed = stale.where("reason IS NOT NULL").select("symbol", "last_updated", "reason")
     write_findings(failed, f"{output}/failed_symbols", "Stale symbols without a usable payload")

@@ -47,6 +47,14 @@ class Split:
         """First and last month of each side."""
         return {"back": (self.back_start, self.back_end), "forward": (self.forward_start, self.forward_end)}
 
+    @property
+    def day_spans(self) -> dict[str, tuple[date, date]]:
+        """First and last day of each side."""
+        return {
+            side: (date.fromisoformat(f"{first}-01"), month_end(date.fromisoformat(f"{last}-01")))
+            for side, (first, last) in self.windows.items()
+        }
+
     @property
     def overlaps(self) -> bool:
         """Whether some month both picks the winners and measures them."""

@@ -7,8 +7,9 @@ from rulescreen.functions.sql import named
 from rulescreen.sources.folders import EXACT_CSV_READ, EXACT_CSV_WRITE, is_table, read_table
 from rulescreen.sources.reports import in_one_file
 
-# Rises with the position in a file, with gaps.
-_LINE_NO = "monotonically_increasing_id()"
+# Rises, with gaps, through each file and from one numbered part of a folder to the next.
+_PART_NO = "coalesce(try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS bigint), 0)"
+_LINE_NO = f"shiftleft({_PART_NO}, 48) + monotonically_increasing_id()"
 
 
 def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:

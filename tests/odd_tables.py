@@ -235,7 +235,7 @@ def _monthly_shards() -> list[tuple]:
     rows = []
     for step in range(12):
         rows += cells(f"rsi-{2 + step // 3}-AAA-<-{10 + step}-1-BBB", months, "slope", 0.004 + step / 2000)
-    for threshold in ("24", "24.25", "25", "25.0", "025", "25.25", "25.5", "26", "26.25", "26.3", "28"):
+    for threshold in ("24", "24.25", "25", "25.0", "025", "25.25", "25.5", "26", "26.25", "26.3", "28", "9" * 20):
         rows += cells(f"rsi-5-CCC->-{threshold}-1-AAA", months, threshold)
     rows += cells("rsi-6-CCC->-25-1-AAA", months, "25") + cells("rsi-5-CCC->-25-2-AAA", months, "days")
     for branch in ("😀", "\uffff", "a.b`c", "A.B`C", "month-year", " rsi-5-CCC->-25-1-AAA"):

@@ -9,7 +9,7 @@ from rulescreen.functions.branch_ids import BRANCH_FIELDS
 from rulescreen.operators import branches, daily, split
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.operators.grid import grid_rules
-from rulescreen.plans.grid import GridPaths, generate_branches, read_grid
+from rulescreen.plans.grid import GridPaths, export_lists, generate_branches, read_grid
 from rulescreen.plans.screening import screen_full_grid
 from rulescreen.queries.tables import Tables
 from rulescreen.session import materialize
@@ -47,6 +47,13 @@ def test_the_written_list_replaces_the_old_one_and_decodes_to_the_grid(spark, tm
     assert dict(first.collect()) == {1: "rsi-4-ZZZ-<-1-1-ZZZ", 2: "rsi-4-ZZZ-<-1-1-A.X", 3: "rsi-4-ZZZ->-1-1-ZZZ"}
 
 
+def test_exported_lists_keep_the_generation_order(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    exported = export_lists(spark, tables.grid_paths(), str(tmp_path))
+    grids = (read_grid(spark, lists, tables.read("price_bars")) for lists in (exported, tables.grid_paths()))
+    assert_same_rows(*(grid.first_branches(10_000) for grid in grids))
+
+
 @pytest.fixture(scope="module")
 def all_grid_cells(spark, odd_dir):
     tables = Tables(spark, odd_dir)

@@ -1,5 +1,6 @@
 """Refreshing a bar folder, also twice and after a stop."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -51,6 +52,13 @@ def test_a_second_refresh_finds_nothing_to_do(spark, paths, tmp_path):
     assert dict(failed.collect()) == {"broken": "malformed_json", "silent": "no_payload"}
 
 
+def test_a_ledger_that_cannot_be_updated_stops_the_refresh_before_any_bar_changes(spark, paths, tmp_path):
+    files = set((tmp_path / "bars").rglob("*.csv"))
+    with pytest.raises(ValueError, match="ledger folder"):
+        prices.refresh_prices(spark, replace(paths, ledger=str(tmp_path / "old.csv")), NOW, str(tmp_path))
+    assert set((tmp_path / "bars").rglob("*.csv")) == files
+
+
 def test_a_restart_skips_the_finished_waves(spark, paths, tmp_path):
     first_wave = next(prices.refresh_in_waves(spark, paths, NOW, str(tmp_path), waves=2))
     finished = {row.ticker for row in first_wave.collect()}
