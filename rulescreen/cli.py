@@ -95,6 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, kind, default in _options(job):
             _add_option(command, name, kind, default)
+        if job is query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in ready_made_queries().items())
     return parser
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rulescreen.functions.dates import parse_bar_day
 from rulescreen.functions.numeric import is_finite, price_change
 from rulescreen.functions.sql import computed_once, named, sorted_list
-from rulescreen.operators.keyed import latest_per_key
+from rulescreen.operators.keyed import latest_per_key, lookup
 from rulescreen.schemas import BAR_FIELDS
 from rulescreen.session import spread
 
@@ -16,7 +16,7 @@ _GOOD_CLOSE = f"({is_finite('close_price')} AND close_price >= 0)"
 
 def lines_of(lines: DataFrame, tickers: DataFrame) -> DataFrame:
     """The bar lines of the given upper-case tickers, so that no others need to be parsed."""
-    return lines.withColumn("ticker", F.upper("ticker")).join(tickers, "ticker", "left_semi")
+    return lookup(lines.withColumn("ticker", F.upper("ticker")), tickers, ["ticker"], "left_semi")
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from rulescreen.functions.branch_ids import BRANCH_FIELDS, id_parts, is_well_for
 from rulescreen.functions.sql import named
 from rulescreen.functions.text import strip
 from rulescreen.operators.calendars import PAIR, common_months, trading_months
+from rulescreen.operators.keyed import lookup
 from rulescreen.session import materialize
 from rulescreen.settings import RSI_PERIODS
 
@@ -53,12 +54,9 @@ def with_failure(rules: DataFrame, bars: DataFrame) -> DataFrame:
         WHEN has_traded IS NULL THEN 'no_traded_data'
         WHEN NOT {IS_RSI_RULE} THEN 'unknown_indicator'
         WHEN `overlaps` IS NULL THEN 'no_common_dates' END"""
-    return (
-        rules.join(tickers.toDF("indicator_ticker", "has_signal"), "indicator_ticker", "left")
-        .join(tickers.toDF("trading_ticker", "has_traded"), "trading_ticker", "left")
-        .join(overlapping, list(PAIR), "left")
-        .select(*rules.columns, *named(reason=reason))
-    )
+    checked = lookup(rules, tickers.toDF("indicator_ticker", "has_signal"), ["indicator_ticker"], "left")
+    checked = lookup(checked, tickers.toDF("trading_ticker", "has_traded"), ["trading_ticker"], "left")
+    return lookup(checked, overlapping, PAIR, "left").select(*rules.columns, *named(reason=reason))
 
 
 def failing_branches(rules: DataFrame, bars: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from rulescreen.functions.metrics import MONTH
 from rulescreen.functions.numeric import array_product, null_if_nan
 from rulescreen.functions.returns import usable_factor
 from rulescreen.functions.sql import named
-from rulescreen.operators.keyed import SLOT_DATES, latest_per_day, latest_per_key
+from rulescreen.operators.keyed import SLOT_DATES, latest_per_day, latest_per_key, lookup
 from rulescreen.settings import AnchorWindows
 
 
@@ -82,14 +82,11 @@ def in_months(rows: DataFrame, branch_months: DataFrame, keep: bool = True) -> D
     """The daily rows that lie in the given ``touched_months``, or with ``keep=False`` those that do not."""
     dated = rows.select("*", *named(month_start=month_of("trade_date")))
     how = "left_semi" if keep else "left_anti"
-    return dated.join(branch_months, ["branch", "month_start"], how).select(*rows.columns)
+    return lookup(dated, branch_months, ["branch", "month_start"], how).select(*rows.columns)
 
 
 def window_rows(stored: DataFrame, branches: DataFrame, windows: AnchorWindows) -> DataFrame:
     """The given branches' stored rows in one anchor's windows, unchanged, each with its ``side``."""
     side = f"if({within('trade_date', windows.anchor, windows.forward_end)}, 'forward', 'back')"
-    return (
-        stored.where(within("trade_date", windows.back_start, windows.forward_end))
-        .join(branches, "branch", "left_semi")
-        .select("*", *named(side=side))
-    )
+    in_windows = stored.where(within("trade_date", windows.back_start, windows.forward_end))
+    return lookup(in_windows, branches, ["branch"], "left_semi").select("*", *named(side=side))

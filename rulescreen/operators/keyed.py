@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rulescreen.functions.dates import month_of
-from rulescreen.functions.sql import named
+from rulescreen.functions.sql import computed_once, named
 from rulescreen.session import parallelism, spread
 
 BUNDLE_ROWS = 256
@@ -36,26 +36,34 @@ def latest_per_day(rows: DataFrame, key: str, value: str, version: str) -> DataF
     return rows.select(key, *dated).groupBy(key, "month_start").agg(*named(slots=f"array({slots})"))
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
+
+    Adaptive execution only splits a skewed join whose sides both come straight from a shuffle. A table that was
+    just grouped by the keys would skip its shuffle, so they are hidden behind a generator.
+    """
+    values = [name for name in table.columns if name not in keys]
+    return rows.join(table.select(computed_once(**{key: key for key in keys}), *values), list(keys), how)
+
+
 def with_bundle(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
-    """Add ``bundle``, a salt that splits each key's rows into groups of about ``BUNDLE_ROWS``.
+    """Add ``bundle``, a salt that splits each key's rows into groups of about ``BUNDLE_ROWS``, and spread those.
 
     Only large keys are split, and each no further than it needs. ``identity`` tells a key's rows apart.
     """
     salt = named(bundle=f"pmod(xxhash64({identity}), bundles)")
-    return rows.join(_bundle_counts(rows, keys), list(keys)).select(*rows.columns, *salt)
+    return spread(_with_bundle_count(rows, rows, keys).select(*rows.columns, *salt), *keys, "bundle")
 
 
 def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """An inner many-to-many join in which no task gets the whole output of a large key.
 
-    Adaptive execution only sees skew in a join's input. Here ``split`` is cut into bundles, a key's rows in
-    ``copied`` are repeated once per bundle, and the bundles are spread over the cluster.
+    Adaptive execution only sees skew in a join's input. Here ``split`` is cut into bundles, and a key's rows in
+    ``copied`` are repeated once per bundle.
     """
-    copies = copied.join(_bundle_counts(split, keys), list(keys)).select(
-        *copied.columns, *named(bundle="explode(sequence(0L, bundles - 1))")
-    )
-    bundled = spread(with_bundle(split, keys, identity), *keys, "bundle")
-    return copies.join(bundled.hint("merge"), [*keys, "bundle"]).drop("bundle")
+    each_bundle = named(bundle="explode(sequence(0L, bundles - 1))")
+    copies = _with_bundle_count(copied, split, keys).select(*copied.columns, *each_bundle)
+    return copies.join(with_bundle(split, keys, identity).hint("merge"), [*keys, "bundle"]).drop("bundle")
 
 
 def combine_axes(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
@@ -70,5 +78,5 @@ def combine_axes(long_axis: DataFrame, short_axis: DataFrame) -> DataFrame:
     return cut.join(copied.hint("merge"), "tile").drop("tile")
 
 
-def _bundle_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(bundles=f"ceil(count(*) / {BUNDLE_ROWS})"))
+def _with_bundle_count(rows: DataFrame, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, counted.groupBy(*keys).agg(*named(bundles=f"ceil(count(*) / {BUNDLE_ROWS})")), keys)

@@ -12,6 +12,7 @@ from rulescreen.functions.numeric import comparable
 from rulescreen.functions.sql import named
 from rulescreen.operators.branches import well_formed
 from rulescreen.operators.graphs import follow_to_roots
+from rulescreen.operators.keyed import lookup
 from rulescreen.session import materialize
 
 _CELL = "indicator_ticker, trading_ticker, indicator, direction, days, cell_period, cell_threshold"
@@ -29,7 +30,7 @@ def hill_climb(metrics: DataFrame) -> DataFrame:
     climbs = follow_to_roots(steps).toDF("branch", "peak", "moves")
     heights = steps.where("node = target").select(*named(peak="node", peak_cagr="back_cagr"))
     peaks = climbs.groupBy("peak").agg(*named(basin_size="count(*)")).join(heights, "peak")
-    return climbs.join(peaks, "peak").select("branch", "peak", "moves", "peak_cagr", "basin_size")
+    return lookup(climbs, peaks, ["peak"]).select("branch", "peak", "moves", "peak_cagr", "basin_size")
 
 
 def _neighborhoods(metrics: DataFrame) -> DataFrame:

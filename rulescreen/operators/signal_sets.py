@@ -15,7 +15,7 @@ from rulescreen.functions.matrices import as_lists
 from rulescreen.functions.sql import computed_once, constant, named
 from rulescreen.operators.branches import decode
 from rulescreen.operators.calendars import PAIR
-from rulescreen.operators.keyed import salted_join
+from rulescreen.operators.keyed import lookup, salted_join
 from rulescreen.session import materialize, scatter, spread
 
 # Two sets of similarity 0.8 share one of these MinHash bands with probability 0.997.
@@ -85,7 +85,7 @@ def unlike_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
     """
     counts = members.groupBy("bucket", "label").agg(*named(members="count(*)"))
     labels = counts.groupBy("bucket").agg(*named(labels="count(*)", crowd="max(struct(members, label)).label"))
-    in_mixed_buckets = members.join(labels.where("labels > 1"), "bucket")
+    in_mixed_buckets = lookup(members, labels.where("labels > 1"), ["bucket"])
     marked = materialize(in_mixed_buckets.select("*", *named(in_crowd="label = crowd")))
     seekers = marked.where("seeking").select("bucket", "node", "label", "size", *named(for_crowd="in_crowd"))
     audiences = "explode(if(in_crowd, array(false), array(false, true)))"

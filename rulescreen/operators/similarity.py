@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from rulescreen.functions.sql import named
 from rulescreen.operators import signal_sets
 from rulescreen.operators.graphs import connected_components, relabel
+from rulescreen.operators.keyed import lookup
 from rulescreen.session import materialize
 
 FAMILY_SIMILARITY = Fraction(9, 10)
@@ -31,7 +32,7 @@ def duplicate_groups(compacted: DataFrame) -> DataFrame:
     }
     branches = materialize(compacted.groupBy("branch").agg(*named(signal_days="sum(condition_met)", **halves)))
     groups = branches.groupBy(*halves).agg(*named(representative="min(branch)", group_size="count(*)"))
-    return branches.join(groups, list(halves)).select("branch", "representative", "group_size", "signal_days")
+    return lookup(branches, groups, list(halves)).select("branch", "representative", "group_size", "signal_days")
 
 
 def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARITY) -> DataFrame:
@@ -45,7 +46,7 @@ def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARI
         return similar.where("indicator_ticker = other_signal").select("node", "other")
 
     hubs = members.groupBy("bucket").agg(*named(other="min(node)"))
-    crowds = connected_components(links(members.join(hubs, "bucket").where("node <> other")))
+    crowds = connected_components(links(lookup(members, hubs, ["bucket"]).where("node <> other")))
     by_crowd = relabel(members.select("*", *named(label="node", seeking="true")), crowds, "label")
     bridges = links(signal_sets.unlike_pairs(by_crowd, similarity).where("node < other"))
     joined_crowds = connected_components(relabel(bridges, crowds, "node", "other"))
@@ -54,7 +55,7 @@ def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARI
     placed = branches.select("branch", "set_key").join(components, "set_key")
     families = placed.groupBy("node").agg(*named(family="min(branch)", family_size="count(*)"))
     loners = branches.where("set_key IS NULL").select("branch", *named(family="branch", family_size="1L"))
-    return placed.join(families, "node").select(*loners.columns).unionByName(loners)
+    return lookup(placed, families, ["node"]).select(*loners.columns).unionByName(loners)
 
 
 def nearest_twins(compacted: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def nearest_twins(compacted: DataFrame) -> DataFrame:
 
     # In a bucket with several signal tickers, the first or the last member is a rival of any member.
     hubs = members.groupBy("bucket").agg(*named(first="min(struct(label, node))", last="max(struct(label, node))"))
-    with_hubs = members.join(hubs.where("first.label <> last.label"), "bucket")
+    with_hubs = lookup(members, hubs.where("first.label <> last.label"), ["bucket"])
     quick = materialize(rivals(with_hubs.select("node", *named(other="if(label = first.label, last, first).node"))))
     settled = quick.where(f"rival.similarity >= {_CLOSE_ENOUGH}D").select("node", *named(seeking="false")).distinct()
     seekers = members.join(settled, "node", "left").fillna({"seeking": True})

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from rulescreen.functions.dates import month_label, month_of
 from rulescreen.functions.numeric import finite_or
 from rulescreen.functions.sql import named
+from rulescreen.operators.keyed import lookup
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A quantile's rank is off by at most one part in this many.
@@ -64,7 +65,7 @@ def audit_runs(stored: DataFrame) -> DataFrame:
         .where("last_run > first_run")
     )
     return (
-        written.join(rewritten, ["branch", "trade_date"], "left")
+        lookup(written, rewritten, ["branch", "trade_date"], "left")
         .groupBy("run_id")
         .agg(
             *named(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
 from rulescreen.operators import bars, branches, freshness, tickers
+from rulescreen.operators.keyed import lookup
 from rulescreen.operators.payloads import (
     best_per_ticker,
     newest_usable,
@@ -118,7 +119,7 @@ def _stale_with_newest_payload(spark: SparkSession, paths: PricePaths, now: date
         # Outside ASCII, two lower-case symbols can share one upper-case ticker.
         *named(ticker="upper(symbol)", writes_bars="symbol = min(symbol) OVER (PARTITION BY upper(symbol))"),
     )
-    landed = read_payloads(spark, paths.payloads)
-    wanted = landed.join(stale.select("ticker"), F.expr("upper(symbol) = ticker"), "left_semi")
+    landed = read_payloads(spark, paths.payloads).withColumn("ticker", F.upper("symbol"))
+    wanted = lookup(landed, stale.select("ticker"), ["ticker"], "left_semi").drop("ticker")
     answered = stale.join(best_per_ticker(parse_payloads(wanted, now.date())), "ticker", "left")
     return answered.withColumn("reason", F.expr("if(payload_id IS NULL, 'no_payload', reason)"))

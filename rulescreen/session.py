@@ -29,6 +29,8 @@ SQL_DEFAULTS = {
     # Returns compress very well, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Split a hot key's join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a history of up to eighty years in a window's memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "20000",
     # Cut per-anchor rankings before the shuffle for every top count the presets use.
