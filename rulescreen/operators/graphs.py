@@ -1,10 +1,16 @@
 """Paths and connected components of any length, in a logarithmic number of joins."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rulescreen.functions.sql import named
 from rulescreen.session import as_table
 
+EDGES_PER_TASK = 250_000
 _JUMPS_PER_PASS = 3
 
 
@@ -24,18 +30,20 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     return paths.select("node", *named(root="target"), "hops")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` of the edges (``node``, ``other``) with the smallest node of its ``component``.
 
-    Each pass hooks every node to its smallest neighbor and collapses the resulting trees.
+    Each pass hooks every node to its smallest neighbor and collapses the resulting trees. Once at most
+    ``edges_per_task`` edges are left, one task makes the remaining passes in memory, with the same result.
     """
-    edges = as_table(edges.where("node <> other").distinct())
-    if edges.isEmpty():
-        return edges.toDF("node", "component").limit(0)
+    edges = as_table(edges.where("node <> other").select("node", "other"))
+    if edges.count() <= edges_per_task:
+        return as_table(edges.coalesce(1).mapInArrow(_label_in_memory, edges.toDF("node", "component").schema))
     ends = edges.select(*named(end="explode(array(node, other))", smaller="least(node, other)"))
     hooked = ends.groupBy(*named(node="end")).agg(*named(target="min(smaller)"))
     trees = follow_to_roots(hooked).select("node", *named(component="root"))
-    return as_table(relabel(trees, connected_components(relabel(edges, trees, "node", "other")), "component"))
+    between_trees = relabel(edges, trees, "node", "other").distinct()
+    return as_table(relabel(trees, connected_components(between_trees, edges_per_task), "component"))
 
 
 def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
@@ -44,3 +52,16 @@ def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
         renamed = {name: f"coalesce(new_label, {name})" if name == column else name for name in rows.columns}
         rows = rows.join(components.toDF(column, "new_label"), column, "left").select(*named(**renamed))
     return rows
+
+
+def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (filled := [batch for batch in batches if batch.num_rows]):
+        return
+    ends = pa.concat_arrays(pa.concat_batches(filled).columns)
+    nodes = pc.unique(ends).sort()
+    places, labels = pc.index_in(ends, nodes).to_numpy().reshape(2, -1), np.arange(len(nodes))
+    while np.not_equal(*(joined := labels[places])).any():
+        np.minimum.at(labels, joined.max(axis=0), joined.min(axis=0))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+    yield pa.record_batch({"node": nodes, "component": nodes.take(labels)})
