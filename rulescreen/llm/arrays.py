@@ -1,6 +1,7 @@
 """NumPy idioms for hashes and for ragged data, which is a flat array cut into rows by ``offsets``."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -8,6 +9,7 @@ import numpy as np
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
+_CACHED_ROWS = 12_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,11 +23,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of equally shaped integer columns. The order of the columns matters."""
-    state = GOLDEN_GAMMA
-    for column in columns:
-        state = mix(state + column.astype(np.uint64, copy=False))
-    return state
+    """A 64-bit hash of each row of integer columns, whose order matters. It works in pieces that fit the CPU cache."""
+    operands = [GOLDEN_GAMMA, *columns, None]
+    flags, types = ["external_loop", "buffered", "zerosize_ok"], [np.uint64] * len(operands)
+    modes = [["readonly"]] * (len(operands) - 1) + [["writeonly", "allocate"]]
+    with np.nditer(operands, flags, modes, types, order="C", casting="unsafe", buffersize=_CACHED_ROWS) as pieces:
+        for *own, result in pieces:
+            result[...] = reduce(lambda state, column: mix(state + column), own)
+        return pieces.operands[-1]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -62,6 +67,31 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in rising order, and the index that each came from.
+
+    Sorting values is much faster than sorting indices, so each index rides in the low bits of its hash. The second
+    sort only has to mend the few places where those bits mattered.
+    """
+    index_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~index_mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= index_mask
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    mended = np.argsort(ordered, kind="stable") if (ordered[1:] < ordered[:-1]).any() else slice(None)
+    return ordered[mended], order[mended]
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, the index of the first occurrence of each, and every hash's place among them."""
+    ordered, order = sort_hashes(hashes)
+    runs, inverse = run_offsets(ordered), np.empty(len(hashes), np.int64)
+    inverse[order] = owners_of(runs)
+    return ordered.take(runs[:-1]), order.take(runs[:-1]), inverse
+
+
 def count_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's distinct values in rising order, how often each occurs there, and their offsets."""
     ordered = values.copy()

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.llm.arrays import hash_columns
 from rulescreen.llm.ngrams.model import (
     NGRAM_VALUES,
     NgramModel,
@@ -99,10 +98,10 @@ def _count_tokens(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _write_vocabulary(tables: Tables, shard: int, runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards take turns in giving out ids, each to its most frequent token first. Small ids compress well."""
-    tokens = merge_runs(runs, 1, 1)
+    tokens = merge_runs(runs, tables.shards, 1, 1)
     tokens = tokens[np.argsort(tokens.counts[0], kind="stable")[::-1]]
     ids = narrowed(FIRST_TOKEN_ID + shard + tables.shards * np.arange(len(tokens)))
-    tables.write(VOCABULARY, shard, hash_columns(tokens.keys), [*tokens.counts, ids])
+    tables.write(VOCABULARY, shard, tokens.keys, [*tokens.counts, ids])
     yield pa.record_batch({"tokens": [int(tokens.counts[0].sum())], "distinct": [len(tokens)]})
 
 
@@ -120,9 +119,9 @@ def _write_order(
 
     An n-gram with several start marks is only padding: it is not stored, and hands its whole count to its suffix.
     """
-    ngrams = merge_runs(runs, size, 1 if is_highest else NGRAM_VALUES)
-    stored = ngrams[ngrams.keys[1] != START_ID] if size > 1 else ngrams
-    tables.write(ngram_table(size), shard, hash_columns(stored.keys), stored.counts)
+    ngrams = merge_runs(runs, tables.shards, size, 1 if is_highest else NGRAM_VALUES)
+    stored = ngrams[np.flatnonzero(ngrams.keys[1] != START_ID)] if size > 1 else ngrams
+    tables.write(ngram_table(size), shard, stored.keys, stored.counts)
     if size > 1:
         yield merge_tallies([_as_suffixes(ngrams), _as_contexts(stored)], size - 1, NGRAM_VALUES).runs(tables.shards)
 

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rulescreen.llm.arrays import hash_columns, owners_of, reduce_rows
-from rulescreen.llm.ngrams.model import NGRAM_VALUES, NgramModel, ngram_table
+from rulescreen.llm.arrays import owners_of, reduce_rows
+from rulescreen.llm.ngrams.model import NgramModel, ngram_table
 from rulescreen.llm.ngrams.tokens import Tokens
 from rulescreen.llm.tasks import text_of, with_results
 
@@ -44,11 +44,10 @@ def _token_probabilities(model: NgramModel, tokens: Tokens) -> np.ndarray:
     probabilities = np.full(len(own), 1 / (model.distinct_tokens + 1))
     contexts = np.array(model.empty_context)[:, None]
     for size, discounts in enumerate(map(np.array, model.discounts), 1):
-        hashes = hash_columns(tokens.ngrams(last_places, size))
-        values = model.tables.lookup(ngram_table(size), hashes, 1 if size == model.order else NGRAM_VALUES)
-        counts, (totals, ones, twos, more) = values[0, own], contexts
+        values = model.tables.lookup(ngram_table(size), tokens.ngrams(last_places, size))
+        counts, (totals, ones, twos, more) = values[0].take(own), contexts
         freed = discounts[1] * ones + discounts[2] * twos + discounts[3] * more
-        mass = counts - discounts[np.minimum(counts, 3)] + freed * probabilities
+        mass = counts - discounts.take(np.minimum(counts, 3)) + freed * probabilities
         np.divide(mass, totals, out=probabilities, where=totals > 0)
         contexts = values[1:].take(own - 1, axis=1)
     return probabilities

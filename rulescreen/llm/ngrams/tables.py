@@ -2,14 +2,13 @@
 
 import uuid
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 
-from rulescreen.llm.arrays import hash_columns, run_offsets
+from rulescreen.llm.arrays import distinct, hash_columns, run_offsets
 from rulescreen.llm.ngrams.tallies import shard_of
 
 VOCABULARY = "words"
@@ -30,15 +29,14 @@ class Tables:
     is_shipped: bool
     mapped: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, repr=False)
 
-    def write(self, name: str, shard: int, hashes: np.ndarray, values: list[np.ndarray]) -> None:
+    def write(self, name: str, shard: int, keys: list[np.ndarray], values: list[np.ndarray]) -> None:
         """Store one shard. The file appears complete or not at all, and a retried task writes the same bytes."""
+        hashes = hash_columns(keys)
         if name == VOCABULARY:
             listed = np.argsort(hashes)
             entries = hashes[listed]
         else:
-            kinds, pointers = np.unique(hash_columns(values), return_inverse=True)
-            listed = np.zeros(len(kinds), np.int64)
-            listed[pointers] = np.arange(len(pointers))
+            _, listed, pointers = distinct(hash_columns(values))
             entries = np.sort(hashes & ~_pointer_mask(len(listed)) | pointers.astype(np.uint64))
         file_system, folder = FileSystem.from_uri(self.folder(name).replace("s3a://", "s3://", 1))
         file_system.create_dir(folder)
@@ -66,21 +64,25 @@ class Tables:
         entries, matrix = self.arrays(name, shard)
         return matrix[0, entries & _pointer_mask(matrix.shape[1])]
 
-    def lookup(self, name: str, hashes: np.ndarray, width: int) -> np.ndarray:
-        """A column of ``width`` values for each key hash, all 0 for an absent one. Each shard is searched once."""
-        wanted, inverse = np.unique(hashes, return_inverse=True)
-        shards = shard_of(wanted, self.shards)
-        by_shard, values = np.argsort(shards, kind="stable"), np.zeros((width, len(wanted)), np.int64)
-        for start, end in pairwise(run_offsets(shards[by_shard]).tolist()):
-            own = by_shard[start:end]
-            entries, matrix = self.arrays(name, int(shards[own[0]]))
-            if len(entries):
-                mask = _pointer_mask(1 if name == VOCABULARY else matrix.shape[1])
-                places = np.minimum(np.searchsorted(entries, wanted[own] & ~mask), len(entries) - 1)
-                found = entries[places] ^ wanted[own] <= mask
-                pointers = places[found] if name == VOCABULARY else entries[places[found]] & mask
-                values[:, own[found]] = matrix[:, pointers]
-        return values.take(inverse, axis=1)
+    def lookup(self, name: str, keys: list[np.ndarray]) -> np.ndarray:
+        """A column of values for each row of keys, all 0 for an absent one. Each shard is searched once."""
+        wanted, examples, inverse = distinct(hash_columns(keys))
+        shards = shard_of([key.take(examples) for key in keys], self.shards)
+        by_shard, places = np.argsort(shards, kind="stable"), np.empty(len(wanted), np.int64)
+        places[by_shard] = np.arange(len(wanted))
+        groups = np.split(by_shard, run_offsets(shards.take(by_shard))[1:-1])
+        values = np.hstack([self._search(name, int(shards[own[0]]), wanted.take(own)) for own in groups])
+        return values.take(places.take(inverse), axis=1)
+
+    def _search(self, name: str, shard: int, hashes: np.ndarray) -> np.ndarray:
+        entries, matrix = self.arrays(name, shard)
+        if not len(entries):
+            return np.zeros((len(matrix), len(hashes)), np.uint8)
+        mask = _pointer_mask(1 if name == VOCABULARY else matrix.shape[1])
+        places = np.searchsorted(entries, hashes & ~mask)
+        nearest = entries.take(places, mode="clip")
+        pointers = places if name == VOCABULARY else (nearest & mask).view(np.int64)
+        return matrix.take(pointers, axis=1, mode="clip") * (nearest ^ hashes <= mask)
 
 
 def _pointer_mask(choices: int) -> np.uint64:

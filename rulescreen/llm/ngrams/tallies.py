@@ -2,17 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from rulescreen.llm.arrays import hash_columns, run_offsets
+from rulescreen.llm.arrays import hash_columns, offsets_of, run_offsets, sort_hashes
 
 # A run is the part of a tally that belongs to one shard. Each of its columns is a list of compressed byte planes.
 RUN_SCHEMA = "shard long, size long, columns array<array<binary>>"
 _PLANES = pa.list_(pa.list_(pa.binary()))
 _MERGE_FROM_ROWS = 3_000_000
+_SORTED_KEYS = 2
 
 
 @dataclass(frozen=True)
@@ -26,37 +28,33 @@ class Tally:
         return len(self.counts[0])
 
     def __getitem__(self, rows: np.ndarray) -> "Tally":
-        return Tally([key[rows] for key in self.keys], [count[rows] for count in self.counts])
+        return Tally([key.take(rows) for key in self.keys], [count.take(rows) for count in self.counts])
 
     def summed(self) -> "Tally":
         """One row per key."""
-        hashes = hash_columns(self.keys)
-        order = np.argsort(hashes)
-        starts = run_offsets(hashes[order])[:-1]
-        sums = [narrowed(np.add.reduceat(count[order], starts, dtype=np.uint64)) for count in self.counts]
-        return Tally([key[order[starts]] for key in self.keys], sums)
+        hashes, order = sort_hashes(hash_columns(self.keys))
+        bounds = run_offsets(hashes)
+        sums = [narrowed(np.diff(offsets_of(count.take(order)).take(bounds))) for count in self.counts]
+        firsts = order.take(bounds[:-1])
+        return Tally([key.take(firsts) for key in self.keys], sums)
 
     def runs(self, shards: int) -> pa.RecordBatch:
-        """Deal the rows to shards by a hash of the whole key, so that no frequent word makes a shard large.
+        """Deal the rows to their shards.
 
-        A run is sorted by its first key, which is stored as differences.
+        The shard implies the last key's remainder, so only its quotient is sent. A run is sorted by its leading keys,
+        which are sent as differences.
         """
-        order = np.argsort(self.keys[0])
-        targets = shard_of(hash_columns(self.keys), shards)[order]
-        by_shard = np.argsort(targets, kind="stable")
-        bounds = run_offsets(targets[by_shard])
-        packed = []
-        for start, end in pairwise(bounds.tolist()):
-            run = self[order[by_shard[start:end]]]
-            steps = np.diff(run.keys[0], prepend=np.uint8(0))
-            packed.append([_compress(column) for column in (steps, *run.keys[1:], *run.counts)])
-        shard_numbers = targets[by_shard[bounds[:-1]]].astype(np.int64)
+        targets, keys = shard_of(self.keys, shards), [*self.keys[:-1], narrowed(self.keys[-1] // np.uint32(shards))]
+        order, sent = np.argsort(targets, kind="stable"), Tally(keys, self.counts)
+        bounds = run_offsets(targets.take(order))
+        packed = [_packed(sent[order[start:end]]) for start, end in pairwise(bounds.tolist())]
+        shard_numbers = targets[order[bounds[:-1]]].astype(np.int64)
         return pa.record_batch({"shard": shard_numbers, "size": np.diff(bounds), "columns": pa.array(packed, _PLANES)})
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that each key hash belongs to."""
-    return narrowed(hashes % shards)
+def shard_of(keys: Sequence[np.ndarray], shards: int) -> np.ndarray:
+    """The shard of each row. It depends on all keys, so that no frequent word makes a shard large."""
+    return narrowed(_remainder(_shard_shift(keys[:-1]) + _remainder(keys[-1], shards), shards))
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -76,16 +74,50 @@ def merge_tallies(tallies: Iterable[Tally], keys: int, counts: int) -> Tally:
     return _concatenated(pending).summed()
 
 
-def merge_runs(batches: Iterable[pa.RecordBatch], keys: int, counts: int) -> Tally:
-    """The sum of the runs that reached a shard."""
+def merge_runs(batches: Iterable[pa.RecordBatch], shards: int, keys: int, counts: int) -> Tally:
+    """The sum of the runs that reached one of the ``shards``."""
 
     def unpacked(run: dict) -> Tally:
-        steps, *others = (_decompress(planes, run["size"]) for planes in run["columns"])
-        return Tally([narrowed(np.cumsum(steps, dtype=np.uint64)), *others[: keys - 1]], others[keys - 1 :])
+        columns = [_decompress(planes, run["size"]) for planes in run["columns"]]
+        *leading, quotients = _from_steps(columns[:keys])
+        remainders = _remainder(shards + run["shard"] - _remainder(_shard_shift(leading), shards), shards)
+        return Tally([*map(narrowed, leading), narrowed(quotients * np.uint64(shards) + remainders)], columns[keys:])
 
     return merge_tallies((unpacked(run) for batch in batches for run in batch.to_pylist() if run["size"]), keys, counts)
 
 
+def _shard_shift(leading_keys: Sequence[np.ndarray]) -> np.ndarray:
+    return (hash_columns(leading_keys) >> 33).astype(np.uint32)
+
+
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant several times faster than it takes the remainder."""
+    return values - values // np.uint32(divisor) * np.uint32(divisor)
+
+
+def _packed(run: Tally) -> list[list[bytes]]:
+    ordered = run[np.argsort(reduce(lambda high, low: high.astype(np.uint64) << 32 | low, run.keys[:_SORTED_KEYS]))]
+    return [_compress(column) for column in (*_to_steps(ordered.keys), *ordered.counts)]
+
+
+def _to_steps(keys: list[np.ndarray]) -> list[np.ndarray]:
+    """Each sorted key as its rise since the row before, starting from 0 again where an earlier key changes."""
+    steps, goes_on = list(keys), np.ones(len(keys[0]) - 1, bool)
+    for place, key in enumerate(keys[:_SORTED_KEYS]):
+        steps[place] = key.astype(np.uint64)
+        steps[place][1:] -= key[:-1] * goes_on
+        goes_on &= key[1:] == key[:-1]
+    return steps
+
+
+def _from_steps(steps: list[np.ndarray]) -> list[np.ndarray]:
+    keys = [np.cumsum(steps[0], dtype=np.uint64)]
+    for own in steps[1:_SORTED_KEYS]:
+        totals, restarts = np.cumsum(own, dtype=np.uint64), run_offsets(*keys)
+        keys.append(totals - np.repeat((totals - own)[restarts[:-1]], np.diff(restarts)))
+    return keys + steps[_SORTED_KEYS:]
+
+
 def _concatenated(tallies: Sequence[Tally]) -> Tally:
     keys = [np.concatenate(parts) for parts in zip(*(tally.keys for tally in tallies))]
     return Tally(keys, [np.concatenate(parts) for parts in zip(*(tally.counts for tally in tallies))])

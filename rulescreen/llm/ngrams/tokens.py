@@ -5,10 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rulescreen.llm.arrays import hash_columns, ranges
+from rulescreen.llm.arrays import offsets_of, ranges
 from rulescreen.llm.ngrams.tables import VOCABULARY, Tables
 from rulescreen.llm.ngrams.tallies import narrowed
-from rulescreen.llm.texts import NON_SPACE, split_words
+from rulescreen.llm.texts import NON_SPACE, block_slices, split_words
 
 UNKNOWN_ID, START_ID, FIRST_TOKEN_ID = 0, 1, 2
 _END_HASH = 0
@@ -16,8 +16,10 @@ _END_HASH = 0
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and each text's offsets. A null or empty text is just the end token."""
-    words = split_words(texts, NON_SPACE)
-    return np.insert(words.hashes, words.offsets[1:], _END_HASH), words.offsets + np.arange(len(words.offsets))
+    blocks = (split_words(texts[rows], NON_SPACE) for rows in block_slices(texts))
+    ended = ((np.insert(words.hashes, words.offsets[1:], _END_HASH), words.counts + 1) for words in blocks)
+    hashes, counts = map(np.concatenate, zip(*ended))
+    return hashes, offsets_of(counts)
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Tokens:
     def of(cls, texts: pa.Array, tables: Tables, start_marks: int) -> "Tokens":
         """Look up a block of texts in the vocabulary."""
         hashes, offsets = token_hashes(texts)
-        counts, ids = map(narrowed, tables.lookup(VOCABULARY, hash_columns([hashes]), 2))
+        counts, ids = map(narrowed, tables.lookup(VOCABULARY, [hashes]))
         places = ranges(offsets[:-1] + start_marks * np.arange(1, len(offsets)), np.diff(offsets))
         padded_ids = np.full(len(ids) + start_marks * len(texts), START_ID, ids.dtype)
         padded_ids[places] = ids
@@ -41,4 +43,4 @@ class Tokens:
 
     def ngrams(self, last_places: np.ndarray, size: int) -> list[np.ndarray]:
         """The id columns of the n-grams that end at these places."""
-        return [self.padded_ids[last_places - back] for back in reversed(range(size))]
+        return [self.padded_ids.take(last_places - back) for back in reversed(range(size))]
