@@ -18,7 +18,7 @@ from rulescreen.llm.tasks import text_of, with_results
 from rulescreen.llm.texts import binary_array, flat_bytes, list_array
 
 # Large blocks put more words into one trie, so that more prefixes are shared.
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _PACKED_ID = np.dtype("<u4")
 _MEMO_BYTES, _MEMO_BYTES_PER_WORD = 96 << 20, 130
 
@@ -31,8 +31,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "tex
     linear in the length of a text, even if it is all one word.
     """
     encoder = _Encoder(vocabulary, character_classes(), packed)
-    schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_results(documents, [text_of(text_column)], encoder, schema, _BLOCK_BYTES)
+    return with_results(documents, [text_of(text_column)], encoder, encoder.schema, _BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
@@ -45,6 +44,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
     return with_results(encoded, [F.col(ids_column)], decoder, "decoded string")
 
 
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker, so that the ids need not travel to a second one."""
+    encoder = _Encoder(vocabulary, character_classes(), packed)
+    both = partial(_encode_and_decode_block, encoder, pa.array(vocabulary.tokens, pa.large_binary()))
+    return with_results(documents, [text_of(text_column)], both, f"{encoder.schema}, decoded string", _BLOCK_BYTES)
+
+
 @dataclass
 class _Encoder:
     """Encodes the blocks of one task, and remembers words from block to block within a fixed amount of memory."""
@@ -55,6 +63,10 @@ class _Encoder:
     memo: dict[bytes, bytes] = field(default_factory=dict)
     memo_bytes: int = 0
 
+    @property
+    def schema(self) -> str:
+        return f"token_ids {'binary' if self.packed else 'array<int>'}, n_tokens long"
+
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         cuts = word_offsets(data, text_offsets, self.classes, self.vocabulary.special_tokens)
@@ -80,6 +92,11 @@ def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _encode_and_decode_block(encoder: _Encoder, tokens: pa.Array, texts: pa.Array) -> tuple:
+    ids, counts = encoder(texts)
+    return ids, counts, *_decode_block(tokens, ids)
+
+
 def _decode_block(tokens: pa.Array, encodings: pa.Array) -> tuple[list[str]]:
     if pa.types.is_nested(encodings.type):
         ids = encodings.flatten().fill_null(NO_TOKEN).to_numpy()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
-from rulescreen.llm.bpe import Vocabulary, decode, encode, load_vocabulary
+from rulescreen.llm.bpe import Vocabulary, load_vocabulary, round_trip
 from rulescreen.llm.chat import format_chats
 from rulescreen.llm.decontamination import find_contamination
 from rulescreen.llm.language import identify_language, train_language_model
@@ -42,10 +42,9 @@ def definition(name: str) -> str:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its token ids and of the text that comes back."""
-    vocabulary = standard_vocabulary()
-    encoded = encode(read_table(spark, sf_dir, "documents"), vocabulary, packed=True)
+    coded = round_trip(read_table(spark, sf_dir, "documents"), standard_vocabulary(), packed=True)
     digests = named(ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(decoded, 256)")
-    return decode(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+    return coded.select("doc_id", "n_tokens", *digests)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
