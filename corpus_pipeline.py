@@ -7,7 +7,7 @@ Each stage takes the session, the documents that the stage before kept, and the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescreen.llm.bpe import decode, encode
+from rulescreen.llm.bpe import round_trip
 from rulescreen.llm.decontamination import find_contamination
 from rulescreen.llm.language import identify_language, train_language_model
 from rulescreen.llm.near_duplicates import drop_near_duplicates
@@ -49,9 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no tokens. Input columns with these names, or ``decoded``, do not survive.
     """
-    vocabulary = standard_vocabulary()
-    decoded = decode(encode(docs, vocabulary), vocabulary)
-    return decoded.withColumn("round_trips", F.expr("decoded = coalesce(text, '')")).drop("text", "decoded")
+    coded = round_trip(docs, standard_vocabulary())
+    return coded.withColumn("round_trips", F.expr("decoded = coalesce(text, '')")).drop("text", "decoded")
 
 
 STAGES = [
