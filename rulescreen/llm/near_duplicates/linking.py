@@ -19,7 +19,7 @@ from rulescreen.operators.graphs import connected_components
 from rulescreen.operators.keyed import BUNDLE_ROWS, lookup
 from rulescreen.session import as_table
 
-_PIVOT_GROWTH = 32
+_FIRST_PIVOTS, _PIVOT_GROWTH = 16, 64
 
 
 def linked_classes(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -29,17 +29,18 @@ def linked_classes(entries: DataFrame, texts: DataFrame, similarity: Similarity)
     involved = as_table(members.select(*named(id="explode(array(id, pivot))")).distinct())
     candidates = as_table(texts.join(broadcast_if_small(involved), "id", "left_semi").distinct())
 
-    links = _verified(members, candidates, similarity)
-    classes = connected_components(links)
+    classes = connected_components(_verified(members, candidates, similarity))
     labelled = _labelled(members.drop("pivot"), classes)
     mixed = labelled.groupBy("bucket").agg(*named(is_mixed="min(label) < max(label)")).where("is_mixed")
     unsettled = as_table(lookup(members, mixed, ["bucket"]).select("id").distinct())
     waiting = _rare_shingle_buckets(candidates.join(broadcast_if_small(unsettled), "id", "left_semi"), similarity)
 
-    quota = 1
-    while not (contested := _with_pivots(_labelled(waiting, classes), quota, similarity)).isEmpty():
-        links = links.unionByName(_verified(_pivot_pairs(contested, similarity), candidates, similarity))
-        classes = connected_components(links)
+    quota = _FIRST_PIVOTS
+    while not waiting.isEmpty():
+        contested = _with_pivots(_labelled(waiting, classes), quota, similarity)
+        bridges = _verified(_pivot_pairs(contested, similarity), candidates, similarity)
+        if not bridges.isEmpty():
+            classes = connected_components(classes.toDF("node", "other").unionByName(bridges))
         waiting = contested.where(f"NOT is_pivot AND outsiders > {quota}").select(*waiting.columns)
         quota *= _PIVOT_GROWTH
     return classes
@@ -60,20 +61,21 @@ def _labelled(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Put each text into the ``bucket`` of every shingle that could be the rarest one it shares with a near copy.
 
-    All rarer shingles would then be unshared, which gives the text at least ``odds``. ``previous`` is the bucket of its
-    next rarer shingle. Shingles of a single text lead to no pair and only count toward the odds.
+    All rarer shingles would then be unshared, which gives the text at least ``odds`` and leaves at most ``sharable``
+    shingles. ``previous`` is the bucket of its next rarer shingle. Shingles of a single text lead to no pair.
     """
-    schema = "shares array<struct<shingle: long, share: double>>"
-    listed = with_results(texts, [F.col("text")], similarity.shares, schema)
-    shingles = as_table(listed.select("id", F.inline("shares")))
+    schema = "shingles array<struct<shingle: long, weight: long>>, n_shingles long, repeats long"
+    listed = with_results(texts, [F.col("text")], similarity.shingles, schema)
+    shingles = as_table(listed.select("id", "n_shingles", "repeats", F.inline("shingles")))
     frequencies = shingles.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1")
     commonest_first = "PARTITION BY id ORDER BY holders DESC, shingle"
     placed = named(
         bucket="shingle",
-        odds=f"1 / sum(share) OVER ({commonest_first} ROWS UNBOUNDED PRECEDING) - 1",
+        odds=f"(n_shingles + repeats) / sum(weight) OVER ({commonest_first} ROWS UNBOUNDED PRECEDING) - 1",
+        sharable=f"row_number() OVER ({commonest_first})",
         previous=f"lead(shingle) OVER ({commonest_first})",
     )
-    entries = lookup(shingles, frequencies, ["shingle"]).select("id", *placed)
+    entries = lookup(shingles, frequencies, ["shingle"]).select("id", "n_shingles", "repeats", *placed)
     return as_table(entries.where(F.col("odds") <= similarity.max_odds))
 
 
@@ -83,16 +85,19 @@ def _with_pivots(members: DataFrame, quota: int, similarity: Similarity) -> Data
     Pivots are the member with the lowest odds, which resembles the most others, and about ``quota`` of the
     ``outsiders`` to the bucket's largest class. A bucket is finished once all its outsiders have been pivots.
     """
-    classes = members.groupBy("bucket", "label").agg(*named(size="count(*)", lead="min(struct(odds, id))"))
+    extremes = named(lead="min(struct(odds, id))", fewest_shingles="min(n_shingles)", most_repeats="max(repeats)")
+    classes = members.groupBy("bucket", "label").agg(*named(size="count(*)"), *extremes)
     summary = named(
         bundles=f"ceil(sum(size) / {BUNDLE_ROWS})",
         outsiders="sum(size) - max(size)",
         largest="max(struct(size, lead, label)).label",
         lead="min(lead)",
+        easiest="struct(min(lead.odds) AS odds, min(fewest_shingles) AS n_shingles, max(most_repeats) AS repeats)",
     )
     buckets = classes.groupBy("bucket").agg(*summary).where("outsiders > 0")
     drawn = f"pmod(xxhash64(id), {1 << 52}) / {1 << 52} * outsiders < {quota}"
-    viable = lookup(members, buckets, ["bucket"]).where(F.expr("odds + lead.odds") <= similarity.max_odds)
+    best_case = F.expr(f"odds + {_least_odds('easiest.', 'sharable')}")
+    viable = lookup(members, buckets, ["bucket"]).where(best_case <= similarity.max_odds)
     return as_table(viable.withColumn("is_pivot", F.expr(f"id = lead.id OR label <> largest AND {drawn}")))
 
 
@@ -101,11 +106,17 @@ def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     Two texts with the same previous bucket have met in a rarer one, so they are not paired again.
     """
-    copies = named(pivot="id", own="struct(label, odds, previous)", bundle="explode(sequence(0L, bundles - 1))")
+    traits = "struct(label, odds, n_shingles, repeats, sharable, previous)"
+    copies = named(pivot="id", own=traits, bundle="explode(sequence(0L, bundles - 1))")
     pivots = members.where("is_pivot").select("bucket", *copies)
     bundled = members.withColumn("bundle", F.expr("pmod(xxhash64(id), bundles)"))
     return (
         bundled.join(pivots, ["bucket", "bundle"])
         .where("label <> own.label AND (NOT is_pivot OR pivot < id) AND (previous = own.previous) IS NOT TRUE")
-        .where(F.expr("odds + own.odds") <= similarity.max_odds)
+        .where(F.expr(f"{_least_odds('', 'own.sharable')} + {_least_odds('own.', 'sharable')}") <= similarity.max_odds)
     )
+
+
+def _least_odds(prefix: str, sharable: str) -> str:
+    """The lowest odds of the member whose columns have this prefix, beside one with that many sharable shingles."""
+    return f"greatest({prefix}odds, ({prefix}n_shingles - {sharable}) / ({prefix}repeats + {sharable}))"

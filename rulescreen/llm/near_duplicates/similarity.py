@@ -46,12 +46,12 @@ class Similarity:
         buckets = hash_columns([np.arange(self.bands), *np.moveaxis(slots, 2, 0)])
         return binary_array(digests.tobytes(), 16 * np.arange(len(texts) + 1)), matrix_rows(buckets.view(np.int64))
 
-    def shares(self, texts: pa.Array) -> tuple[pa.Array]:
-        """Each text's shingles with their share of its weight."""
-        shingles = weighted_shingles(texts, self.shingle_words)
-        totals = np.repeat(reduce_rows(np.add, shingles.weights, shingles.offsets), np.diff(shingles.offsets))
-        columns = [shingles.hashes.view(np.int64), shingles.weights / totals]
-        return (list_array(pa.StructArray.from_arrays(columns, ["shingle", "share"]), shingles.offsets),)
+    def shingles(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Each text's shingles with their weights, their number, and how much of its weight comes from repeats."""
+        found = weighted_shingles(texts, self.shingle_words)
+        listed = pa.StructArray.from_arrays([found.hashes.view(np.int64), found.weights], ["shingle", "weight"])
+        repeats = reduce_rows(np.add, found.weights - 1, found.offsets)
+        return list_array(listed, found.offsets), np.diff(found.offsets), repeats
 
     def verify(self, texts: pa.Array, others: pa.Array) -> tuple[np.ndarray]:
         """Whether the exact similarity of each pair reaches the threshold."""
