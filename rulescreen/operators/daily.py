@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rulescreen.functions.compounding import tally
 from rulescreen.functions.dates import month_label, month_of, within
-from rulescreen.functions.metrics import MONTH
+from rulescreen.functions.metrics import MONTH, Profile
 from rulescreen.functions.numeric import array_product, null_if_nan
 from rulescreen.functions.returns import usable_factor
 from rulescreen.functions.sql import named
@@ -30,7 +30,7 @@ def compact(stored: DataFrame) -> DataFrame:
 
 
 def rule_months(stored: DataFrame) -> DataFrame:
-    """The factors of ``compact`` as rule months, in a single shuffle. Also accepts a stream."""
+    """The factors of ``compact`` as rule months, in a single shuffle."""
     # An empty slot means "no row", so a row with a null factor travels as NaN.
     factor = f"coalesce({usable_factor('trade_returns_day')}, double('nan'))"
     return latest_per_day(stored, "branch", factor, "run_id").select(
@@ -68,6 +68,13 @@ def monthly_metrics(months: DataFrame) -> DataFrame:
     )
 
 
+def monthly_screen_cells(months: DataFrame) -> DataFrame:
+    """The two of the ``monthly_metrics`` that a split reads, which spares tallying drawdowns."""
+    profile = Profile({name: MONTH.formulas[name] for name in ("days_in_market", "gross_return")})
+    tallied = months.select("*", *named(run=tally("factors", profile.fields)))
+    return per_branch(tallied, month_year=month_label("month_start"), **profile.metrics("run"))
+
+
 def monthly_gross_returns(months: DataFrame) -> DataFrame:
     """Per rule month, only the product of its non-null factors."""
     return per_branch(months, month_year=month_label("month_start"), gross_return=array_product("factors"))

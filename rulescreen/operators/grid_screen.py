@@ -1,30 +1,24 @@
-"""The back/forward metrics of a grid's possible winners, straight from prices.
+"""The back/forward metrics of a grid's rules, straight from prices.
 
-Two exact shortcuts keep nearly all rules from ever being evaluated month by month. Whether a rule is complete
-depends only on the calendars of its two tickers. And back CAGR and days in the market, which alone pick the
-winners, do not depend on the order of days, so they follow from days pooled by their RSI.
+Whether a rule has all back months depends only on the calendars of its two tickers, so incomplete pairs are never
+evaluated. Every other rule is scored month by month, exactly as if its cells had been stored first.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.dates import month_label, month_of, within
-from rulescreen.functions.metrics import ROLLUP
-from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
-from rulescreen.functions.sql import named, sorted_list, struct_of
+from rulescreen.functions.dates import month_label, within
+from rulescreen.functions.sql import named
 from rulescreen.operators.calendars import PAIR, common_months, trading_months
-from rulescreen.operators.daily import monthly_metrics
-from rulescreen.operators.evaluation import Evaluation, RuleSet, evaluate_rsi
-from rulescreen.operators.grid import RULES_PER_SERIES
-from rulescreen.operators.split import side_metrics, window_conditions, window_months, winners
+from rulescreen.operators.daily import monthly_screen_cells
+from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
+from rulescreen.operators.split import side_metrics, window_conditions, window_months
 from rulescreen.session import materialize
 from rulescreen.settings import Split
 
 
 def grid_split_metrics(series: DataFrame, closes: DataFrame, split: Split) -> DataFrame:
-    """The ``split_metrics`` of a set of rules that holds all winners among the given RSI series of a grid."""
+    """The ``split_metrics`` of all rules on the given RSI series of a grid."""
     shared = common_months(series.select(*PAIR).distinct(), trading_months(closes))
     pair_months = materialize(shared.select("*", *named(month_year=month_label("month_start"))))
     needed = {side: str(len(months)) for side, months in window_months(pair_months, split).items()}
@@ -33,12 +27,8 @@ def grid_split_metrics(series: DataFrame, closes: DataFrame, split: Split) -> Da
 
     spans = split.day_spans
     closes = closes.where(F.col("trade_date") <= max(last for _, last in spans.values()))
-    if rule_set.series.count() * RULES_PER_SERIES > split.top_n:
-        back_days = evaluate_rsi(rule_set, closes).where(within("trade_date", *spans["back"]))
-        rule_set = _narrowed(rule_set, winners(_pooled_metrics(back_days, needed["back"]), split))
-
     in_either = " OR ".join(within("trade_date", *span) for span in spans.values())
-    cells = monthly_metrics(evaluate_rsi(rule_set, closes).where(in_either).rule_months())
+    cells = monthly_screen_cells(evaluate_rsi(rule_set, closes).where(in_either).rule_months())
     return side_metrics(cells, window_conditions(split), needed, ["series_id"]).drop("series_id")
 
 
@@ -53,35 +43,3 @@ def _complete_pairs(pair_months: DataFrame, split: Split, back_months: str) -> D
         lead_in=f"max(month_start) FILTER (WHERE month_start < DATE'{first_day}')",
     )
     return pair_months.groupBy(*PAIR).agg(*coverage).where(f"months = {back_months} AND months > 0")
-
-
-def _pooled_metrics(evaluation: Evaluation, months: str) -> DataFrame:
-    """Every rule's ``back_cagr`` and ``back_days_in_market`` over an evaluation of that many whole months."""
-    held = infinite_as_cash(gross_factor("1", "change"))
-    days = evaluation.series_days.select(
-        "series_id",
-        *named(
-            # The grid's thresholds are whole numbers, so all values between two of them act alike.
-            level="(floor(previous_lowest) + ceil(previous_lowest)) / 2",
-            weight=f"1 / count(*) OVER (PARTITION BY series_id, {month_of('trade_date')}) / {months}",
-            held=held,
-            in_cash=gross_factor("0", "change"),
-        ),
-    )
-    pools = days.groupBy("series_id", "level").agg(
-        F.product("held").alias("gross_if_held"),
-        *named(share_if_held="sum(if(held <=> 1, 0, weight))", share_if_not="sum(if(in_cash <=> 1, 0, weight))"),
-    )
-    is_held = fires("level", "level")
-    rules = evaluation.for_each_rule(pools).groupBy("series_id", "branch", "direction", "threshold")
-    totals = rules.agg(
-        F.product(F.expr(f"if({is_held}, coalesce(gross_if_held, 1D), 1D)")).alias("gross"),
-        *named(back_days_in_market=f"sum(if({is_held}, share_if_held, share_if_not))"),
-    )
-    whole_window = struct_of({"gross": "gross", "periods": months})
-    return totals.select("*", *named(back_cagr=ROLLUP.metrics(whole_window)["cagr"]))
-
-
-def _narrowed(rule_set: RuleSet, rules: DataFrame) -> RuleSet:
-    members = rules.groupBy("series_id").agg(*named(members=sorted_list("branch", "direction", "threshold")))
-    return replace(rule_set, series=materialize(rule_set.series.drop("members").join(members, "series_id")))
