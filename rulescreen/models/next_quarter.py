@@ -1,5 +1,6 @@
 """What a rule's past year says about its next quarter, learned across all rules."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_number
-from rulescreen.functions.numeric import comparable
-from rulescreen.functions.sql import constant_rows, named
+from rulescreen.functions.numeric import comparable, linear_score
+from rulescreen.functions.sql import constant, constant_rows, named
 from rulescreen.models import ridge
 from rulescreen.models.logistic import fit_and_score
 from rulescreen.models.saving import record_quality, with_saved_score
@@ -21,8 +22,14 @@ BIG_LOSS_BELOW = 0.95
 
 # Gross returns are shifted to lie around 0, which keeps their moments precise and only moves the intercept.
 _REGRESSION_FEATURES = ("last_gross - 1", "year_gross - 1", "volatility", "days_in_market")
-# The offset keeps the logarithm of an idle year finite.
-RISK_FEATURES = ("ln(volatility + 0.001)",)
+# The feature sets that the loss classifier chooses from, simplest first. The offset keeps an idle year finite.
+_LOG_VOLATILITY = "ln(volatility + 0.001)"
+RISK_FEATURE_SETS = (
+    (_LOG_VOLATILITY,),
+    (_LOG_VOLATILITY, "days_in_market"),
+    (_LOG_VOLATILITY, "days_in_market", "last_gross - 1", "year_gross - 1"),
+)
+VALIDATION_MONTHS = 36
 
 
 def examples(cells: DataFrame) -> DataFrame:
@@ -69,29 +76,53 @@ def forward_loss_classifier(
     output: str,
     first_scored: str = FIRST_SCORED_MONTH,
     penalty: float = 0.0001,
-    features: Sequence[str] = RISK_FEATURES,
+    feature_sets: Sequence[Sequence[str]] = RISK_FEATURE_SETS,
 ) -> DataFrame:
     """Estimate the chance of losing more than 5 percent in the next quarter with a logistic model.
 
-    ``features`` are expressions over the columns of ``examples``. The default turns past volatility into a
-    probability. Coefficients are kept to four decimals, so that the order of summation cannot change a rerun.
+    Its features are one of ``feature_sets``, which hold expressions over the columns of ``examples``. Both that choice
+    and the fit use only training examples. Coefficients are kept to four decimals, so that the order of summation
+    cannot change a rerun.
     """
     label = named(big_loss=f"int({comparable('forward_gross')} < {BIG_LOSS_BELOW}D)")
     training, scoring = (rows.select("*", *label) for rows in _split_in_time(cells, first_scored))
+    features = _chosen_features(training, feature_sets, penalty)
     scored = fit_and_score(training, scoring, features, "big_loss", penalty, output, decimals=4)
     quality = {"area_under_roc": _area_under_roc(scored.where("probability IS NOT NULL"))}
     record_quality(constant_rows(cells.sparkSession, [quality], "area_under_roc double"), output)
     return scored.select("branch", "month_year", "big_loss", *named(loss_probability="probability"))
 
 
+def _chosen_features(training: DataFrame, feature_sets: Sequence[Sequence[str]], penalty: float) -> Sequence[str]:
+    """The set whose linear discriminant, fitted on the early training months, best ranks the last ones.
+
+    A later set has to win by more than the noise of the comparison, in which overlapping quarters count once.
+    """
+    early = training.where(f"months_left >= {VALIDATION_MONTHS + FORWARD_MONTHS}")
+    late = training.where(f"months_left <= {VALIDATION_MONTHS}")
+    rarer_label = min(late.selectExpr("count_if(big_loss = 0)", "count_if(big_loss = 1)").first())
+    if not rarer_label or early.isEmpty():
+        return feature_sets[0]
+    chosen, bar = feature_sets[0], -math.inf
+    for features in feature_sets:
+        sums = np.array(early.agg(ridge.moments(features, "big_loss")).first().moments)
+        score = linear_score(constant(ridge.fit(sums, penalty).tolist(), "array<double>"), features)
+        if (area := _exact_area(late.select("big_loss", *named(probability=score)))) > bar:
+            chosen, bar = features, area + math.sqrt(FORWARD_MONTHS / rarer_label)
+    return chosen
+
+
 def _area_under_roc(scored: DataFrame) -> float | None:
-    if scored.select("big_loss").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="big_loss").evaluate(scored)
+    return _exact_area(scored) if scored.select("big_loss").distinct().count() == 2 else None
+
+
+def _exact_area(scored: DataFrame) -> float:
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="big_loss", numBins=0)
+    return evaluator.evaluate(scored)
 
 
 def _split_in_time(cells: DataFrame, first_scored: str) -> tuple[DataFrame, DataFrame]:
     """The examples whose quarter ends before ``first_scored`` (``yyyy-MM``), and those from that month on."""
     rows = materialize(examples(cells)).withColumn("first_scored", F.lit(first_scored))
-    months_left = f"{month_number('first_scored')} - {month_number('month_year')}"
-    return rows.where(f"{months_left} >= {FORWARD_MONTHS}"), rows.where(f"{months_left} <= 0")
+    rows = rows.select("*", *named(months_left=f"{month_number('first_scored')} - {month_number('month_year')}"))
+    return rows.where(f"months_left >= {FORWARD_MONTHS}"), rows.where("months_left <= 0")
