@@ -18,8 +18,8 @@ from rulescreen.operators.calendars import PAIR
 from rulescreen.operators.keyed import lookup, salted_join
 from rulescreen.session import materialize, scatter, spread
 
-# Two sets of similarity 0.8 share one of these MinHash bands with probability 0.997.
-_BANDS, _HASHES_PER_BAND = 32, 8
+# Each set has a pool of this many MinHashes, from which every band draws as many as it is wide.
+_POOL_HASHES = 512
 # The numbers of parts that a set may be cut into; each is about a quarter more than the one before.
 _PART_COUNTS = constant(sorted({int(1.25**step) for step in range(70)}), "array<int>")
 
@@ -71,11 +71,20 @@ def part_buckets(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def min_hash_buckets(sets: DataFrame) -> DataFrame:
-    """Buckets that similar sets of one traded ticker very probably share. One of them holds only equal sets."""
-    bands = F.arrow_udf(_min_hash_bands, "array<bigint>")(F.expr("transform(days, d -> xxhash64(d))"))
-    buckets = "explode(transform(array_append(bands, xxhash64(days)), band -> xxhash64(trading_ticker, band)))"
-    return sets.withColumn("bands", bands).select("node", "size", "indicator_ticker", *named(bucket=buckets))
+def with_min_hashes(sets: DataFrame) -> DataFrame:
+    """Replace each set's ``days`` by its ``pool`` of MinHashes."""
+    pool = F.arrow_udf(_min_hashes, "array<int>")(F.expr("transform(days, d -> xxhash64(d))"))
+    return materialize(sets.select("node", "size", *PAIR, pool.alias("pool")))
+
+
+def min_hash_buckets(pools: DataFrame) -> DataFrame:
+    """A ``bucket`` for each of a row's ``bands`` of its ``width``, with the number of the ``band``.
+
+    Two sets of one traded ticker share it with a probability of their similarity to the power of that width.
+    """
+    drawn = f"transform(sequence(1, width), place -> pool[pmod(hash(width, band, place), {_POOL_HASHES})])"
+    buckets = f"transform(sequence(1, bands), band -> xxhash64(trading_ticker, band, {drawn}))"
+    return pools.selectExpr("* EXCEPT (pool)", f"posexplode({buckets}) AS (band, bucket)")
 
 
 def unlike_pairs(members: DataFrame, similarity: Fraction) -> DataFrame:
@@ -113,8 +122,8 @@ def _reaches(part: str, whole: str, share: Fraction) -> str:
     return f"{part} * {share.denominator} >= {whole} * {share.numerator}"
 
 
-def _min_hash_bands(day_hashes: pa.Array) -> pa.Array:
-    """One hash per band for each non-empty list of hashed days. An odd multiplier permutes the 64-bit numbers."""
-    multipliers = np.random.default_rng(0).integers(0, 2**63, (_BANDS, _HASHES_PER_BAND), dtype=np.int64) * 2 + 1
-    minima = np.stack([np.multiply.outer(multipliers, days.values.to_numpy()).min(axis=2) for days in day_hashes])
-    return as_lists((minima * multipliers).sum(axis=2))
+def _min_hashes(day_hashes: pa.Array) -> pa.Array:
+    """The pool of each non-empty list of hashed days. An odd multiplier permutes the 64-bit numbers."""
+    multipliers = np.random.default_rng(0).integers(0, 2**63, _POOL_HASHES, dtype=np.int64) * 2 + 1
+    minima = [np.multiply.outer(multipliers, days.values.to_numpy()).min(axis=1) for days in day_hashes]
+    return as_lists(np.stack(minima).astype(np.int32))

@@ -13,12 +13,17 @@ from rulescreen.functions.sql import named
 from rulescreen.operators import signal_sets
 from rulescreen.operators.graphs import connected_components, relabel
 from rulescreen.operators.keyed import lookup
-from rulescreen.session import materialize
+from rulescreen.session import materialize, scatter
 
 FAMILY_SIMILARITY = Fraction(9, 10)
 TWIN_SIMILARITY = Fraction(7, 10)
-# A twin this close is within 0.1 of the best there could be, so the search for it ends.
-_CLOSE_ENOUGH = 0.9
+# The search looks for rivals from the first similarity on, and only for those that beat a twin by the second.
+_SOUGHT_FROM, _TOLERANCE = 0.8, 0.1
+_HUB_BANDS, _NARROWEST_BAND, _WIDEST_BAND = 16, 8, 64
+# Fetching and comparing the days of two sets costs about as much as this many bucket entries.
+_PAIR_COST = 16
+# How many bands a rival that is just worth finding shares on average. It is then found 97 times in 100.
+_EXPECTED_COLLISIONS = 5.3
 
 
 def duplicate_groups(compacted: DataFrame) -> DataFrame:
@@ -61,23 +66,66 @@ def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARI
 def nearest_twins(compacted: DataFrame) -> DataFrame:
     """For each branch that fires, a similar one that trades the same ticker but watches another.
 
-    Candidates come from MinHash bands, so a twin can be missed; the reported similarity is exact.
+    Candidates come from MinHash bands, so a twin can be missed; the reported similarity is exact. A first round finds
+    a provisional twin and measures how crowded a set's buckets are. The second only looks for clearly better rivals,
+    through bands as wide as that crowd calls for. Rules that fire on most days all resemble each other, and wide
+    bands keep them from all meeting.
     """
     branches = signal_sets.branch_sets(compacted)
     sets = signal_sets.distinct_sets(branches)
-    members = materialize(signal_sets.min_hash_buckets(sets).withColumnRenamed("indicator_ticker", "label"))
+    pools = signal_sets.with_min_hashes(sets).withColumnRenamed("indicator_ticker", "label")
 
     def rivals(pairs: DataFrame) -> DataFrame:
         similar = signal_sets.similar_pairs(pairs, sets, TWIN_SIMILARITY)
         return similar.select("node", *named(rival="struct(similarity, other_branch AS twin)"))
 
-    # In a bucket with several signal tickers, the first or the last member is a rival of any member.
-    hubs = members.groupBy("bucket").agg(*named(first="min(struct(label, node))", last="max(struct(label, node))"))
-    with_hubs = lookup(members, hubs.where("first.label <> last.label"), ["bucket"])
-    quick = materialize(rivals(with_hubs.select("node", *named(other="if(label = first.label, last, first).node"))))
-    settled = quick.where(f"rival.similarity >= {_CLOSE_ENOUGH}D").select("node", *named(seeking="false")).distinct()
-    seekers = members.join(settled, "node", "left").fillna({"seeking": True})
-    found = quick.unionByName(rivals(signal_sets.unlike_pairs(seekers, TWIN_SIMILARITY)))
+    with_hubs = _with_hubs(pools)
+    quick = materialize(rivals(with_hubs).groupBy("node").agg(*named(rival="max(rival)")))
+    crowds = with_hubs.groupBy("node").agg(*named(crowd=f"sum(others) / {_HUB_BANDS}"))
+    known = pools.select("node", "trading_ticker").join(quick, "node", "left").join(crowds, "node", "left")
+    searches = _planned_searches(known)
+    offered = searches.groupBy("trading_ticker", "width").agg(*named(bands="max(own_bands)"))
+    requests = lookup(pools, offered, ["trading_ticker"]).join(searches, ["node", "trading_ticker", "width"], "left")
+    seeking = named(seeking="coalesce(band < own_bands, false)")
+    entries = signal_sets.min_hash_buckets(scatter(requests, "node"))
+    members = materialize(entries.select("bucket", "node", "label", "size", *seeking))
+    found = quick.unionByName(rivals(signal_sets.unlike_pairs(members, TWIN_SIMILARITY)))
 
     best = sets.select("set_key", "node").join(found.groupBy("node").agg(*named(rival="max(rival)")), "node", "left")
     return branches.select("branch", "set_key").join(best, "set_key").select("branch", "rival.twin", "rival.similarity")
+
+
+def _with_hubs(pools: DataFrame) -> DataFrame:
+    """Per ``node`` and narrow bucket with several signal tickers: a rival as ``other``, and the number of ``others``.
+
+    The first or the last member of such a bucket is a rival of any member.
+    """
+    narrow = named(width=str(_NARROWEST_BAND), bands=str(_HUB_BANDS))
+    members = materialize(signal_sets.min_hash_buckets(pools.select("*", *narrow)))
+    ends = named(first="min(struct(label, node))", last="max(struct(label, node))", others="count(*) - 1")
+    hubs = members.groupBy("bucket").agg(*ends).where("first.label <> last.label")
+    hub = named(other="if(label = first.label, last, first).node")
+    return materialize(lookup(members, hubs, ["bucket"]).select("node", *hub, "others"))
+
+
+def _planned_searches(known: DataFrame) -> DataFrame:
+    """For each set that could still gain, the ``width`` of its bands and the number of its ``own_bands``.
+
+    Wider bands have emptier buckets, but more of them are needed, and all sets of the traded ticker have to be hashed
+    for them. So seekers that need about the same share the width of their least total work. The choice changes the
+    cost and not the recall.
+    """
+    sought = f"greatest({_SOUGHT_FROM}D, rival.similarity + {_TOLERANCE}D)"
+    counted = lookup(known, known.groupBy("trading_ticker").agg(*named(sets="count(*)")), ["trading_ticker"])
+    needs = named(sought=sought, level=f"floor(50 * {sought})", is_crowded="crowd > 1")
+    seekers = counted.fillna({"crowd": 0}).select("*", *needs)
+    options = (
+        materialize(seekers.where("sought < 1"))
+        .select("*", *named(width=f"explode(sequence({_NARROWEST_BAND}, {_WIDEST_BAND}))"))
+        .select("*", *named(own_bands=f"int(ceil({_EXPECTED_COLLISIONS} / pow(sought, width)))"))
+    )
+    pairs = f"sum(own_bands * sets * pow(crowd / sets, width / {_NARROWEST_BAND}))"
+    group = ["trading_ticker", "level", "is_crowded"]
+    totals = options.groupBy(*group, "width").agg(*named(work=f"max(own_bands * sets) + {_PAIR_COST} * {pairs}"))
+    cheapest = totals.groupBy(*group).agg(*named(width="min(struct(work, width)).width"))
+    return lookup(options, cheapest, [*group, "width"]).select("node", "trading_ticker", "width", "own_bands")
