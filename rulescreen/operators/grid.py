@@ -1,6 +1,7 @@
 """The rule grid: every combination of indicator period, signal ticker, threshold, direction and traded ticker."""
 
 import itertools
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from rulescreen.operators.branches import IS_RSI_RULE
 from rulescreen.operators.keyed import combine_axes
 from rulescreen.operators.ranking import first_rows
 from rulescreen.operators.tickers import list_entries
+from rulescreen.session import materialize
 from rulescreen.settings import GRID_DAYS, GRID_DIRECTIONS, GRID_THRESHOLDS, RSI_PERIODS
 
 RULES_PER_SERIES = len(GRID_THRESHOLDS) * len(GRID_DIRECTIONS)
@@ -103,12 +105,18 @@ class Grid:
         return combined.select("*", *named(days=str(GRID_DAYS)))
 
     def first_branches(self, count: int) -> DataFrame:
-        """The first rules in generation order, which follows the lists and not the alphabet."""
-        # No axis can contribute more than its own first `count` values.
-        corner = Grid(
-            self.periods.orderBy("indicator_line", "period").limit(count),
-            self.signals.orderBy("signal_line").limit(count),
-            self.traded.orderBy("traded_line").limit(count),
-        )
-        numbered = first_rows(with_variants(corner.series()), _GENERATION_ORDER, count, "grid_position")
-        return numbered.select("grid_position", "branch")
+        """The first rules in generation order, which follows the lists and not the alphabet.
+
+        Only the values that those rules can reach are taken from each axis, so long lists cost nothing more.
+        """
+        traded = materialize(self.traded.orderBy("traded_line").limit(count))
+        variants_needed = math.ceil(count / max(traded.count(), 1))
+        series_needed = math.ceil(variants_needed / RULES_PER_SERIES)
+        periods = materialize(self.periods.orderBy("indicator_line", "period").limit(series_needed))
+        first_indicator = periods.groupBy("indicator_line").count().orderBy("indicator_line").first()
+        signals_needed = math.ceil(series_needed / first_indicator["count"]) if first_indicator else 0
+        corner = combine_axes(self.signals.orderBy("signal_line").limit(signals_needed), periods)
+        leading = corner.select("*", variants()).orderBy(*_GENERATION_ORDER[:-1]).limit(variants_needed)
+        rules = combine_axes(leading, traded).select("*", *named(days=str(GRID_DAYS)))
+        numbered = first_rows(rules, _GENERATION_ORDER, count, "grid_position")
+        return numbered.select("grid_position", *named(branch=encode_id()))

@@ -3,9 +3,12 @@
 Thresholds can be arbitrarily dense, so pairs are never formed. Parameters are cut into unit cells, and every
 rule visits its own cell and the eight around it. Within a cell, visitors line up by the fraction of their
 threshold. A rule's neighbors are then the visitors before it that do not come from a lower threshold cell, and
-those after it that do not come from a higher one: two running aggregates.
+those after it that do not come from a higher one: two running aggregates. The line is cut into even slices,
+and only their totals meet in one task, so a crowded cell is shared by many.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rulescreen.functions.numeric import comparable
@@ -13,9 +16,19 @@ from rulescreen.functions.sql import named
 from rulescreen.operators.branches import well_formed
 from rulescreen.operators.graphs import follow_to_roots
 from rulescreen.operators.keyed import lookup
+from rulescreen.operators.ranking import in_slices
 from rulescreen.session import materialize
 
-_CELL = "indicator_ticker, trading_ticker, indicator, direction, days, cell_period, cell_threshold"
+_CELL = ("indicator_ticker", "trading_ticker", "indicator", "direction", "days", "cell_period", "cell_threshold")
+# Per side of a rule in its cell's line: the order that puts that side first, and which visitors count there.
+_SIDES = {"before": ("ASC", "threshold_step <= 0"), "after": ("DESC", "threshold_step >= 0")}
+# Per figure: its aggregate, and what a visitor contributes.
+_FIGURES = {
+    "count": ("sum", "1L"),
+    "sum": ("sum", "back_cagr"),
+    "min": ("min", "back_cagr"),
+    "best": ("min", "standing"),
+}
 
 
 def neighbor_robustness(metrics: DataFrame) -> DataFrame:
@@ -35,18 +48,31 @@ def hill_climb(metrics: DataFrame) -> DataFrame:
 
 def _neighborhoods(metrics: DataFrame) -> DataFrame:
     """Per well-formed branch: its ``standing``, the ``best`` standing nearby, and figures of its neighbors' CAGR."""
-    running = {
-        **_running_figures("before", order="ASC", counted="threshold_step <= 0"),
-        **_running_figures("after", order="DESC", counted="threshold_step >= 0"),
+    visitors = {
+        f"{figure}_{side}": (aggregate, order, f"if({counted}, {value}, NULL)")
+        for figure, (aggregate, value) in _FIGURES.items()
+        for side, (order, counted) in _SIDES.items()
     }
+    totals, other_slices, own_slice = {}, {}, {}
+    for name, (aggregate, order, value) in visitors.items():
+        totals[name] = f"{aggregate}({value})"
+        other_slices[f"{name}_outside"] = f"{aggregate}({name}) {_earlier(_CELL, f'slice_no {order}')}"
+        own_slice[f"{name}_inside"] = f"{aggregate}({value}) {_earlier([*_CELL, 'slice_no'], f'row_id {order}')}"
+    line = in_slices(_visits(metrics), *_CELL, "fraction", "threshold_step", "branch")
+    carried = line.groupBy(*_CELL, "slice_no").agg(*named(**totals)).select(*_CELL, "slice_no", *named(**other_slices))
+    running = line.join(carried, [*_CELL, "slice_no"]).select("*", *named(**own_slice))
+
+    def parts(figure: str) -> list[str]:
+        return [name for name in (*other_slices, *own_slice) if name.startswith(figure)]
+
+    count, total = (" + ".join(f"coalesce({name}, 0)" for name in parts(figure)) for figure in ("count", "sum"))
     combined = named(
-        neighbors="count_before + count_after",
-        neighbor_mean_cagr="try_divide(sum_before + sum_after, count_before + count_after)",
-        neighbor_min_cagr="least(min_before, min_after)",
-        best="least(best_before, best_after)",
+        neighbors=count,
+        neighbor_mean_cagr=f"try_divide({total}, {count})",
+        neighbor_min_cagr=f"least({', '.join(parts('min'))})",
+        best=f"least({', '.join(parts('best'))})",
     )
-    at_home = _visits(metrics).select("*", *named(**running)).where("period_step = 0 AND threshold_step = 0")
-    return at_home.select("branch", "back_cagr", "standing", *combined)
+    return running.where("period_step = 0 AND threshold_step = 0").select("branch", "back_cagr", "standing", *combined)
 
 
 def _visits(metrics: DataFrame) -> DataFrame:
@@ -67,14 +93,5 @@ def _visits(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _running_figures(side: str, order: str, counted: str) -> dict[str, str]:
-    """Aggregates of the ``counted`` visitors on one side of a row."""
-    line_up = ", ".join(f"{key} {order}" for key in ("fraction", "threshold_step", "branch"))
-    others = f"OVER (PARTITION BY {_CELL} ORDER BY {line_up} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    cagr = f"if({counted}, back_cagr, NULL)"
-    return {
-        f"count_{side}": f"count({cagr}) {others}",
-        f"sum_{side}": f"coalesce(sum({cagr}) {others}, 0D)",
-        f"min_{side}": f"min({cagr}) {others}",
-        f"best_{side}": f"min(if({counted}, standing, NULL)) {others}",
-    }
+def _earlier(keys: Sequence[str], order: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -40,19 +40,21 @@ def top_branches(rows: DataFrame, score: str, top_n: int, per: Sequence[str] = (
     return cut(rows, *per)
 
 
+def in_slices(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort the rows across the cluster. Add the ``slice_no`` of each task's even share, and a rising ``row_id``."""
+    # A range sort reads its input twice, first to sample it.
+    ordered = materialize(rows).repartitionByRange(parallelism(rows.sparkSession), *order).sortWithinPartitions(*order)
+    numbering = named(slice_no="spark_partition_id()", row_id="monotonically_increasing_id()")
+    return materialize(ordered.select("*", *numbering))
+
+
 def with_position(rows: DataFrame, order: Sequence[str | Column], per: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` from 1 in ``order`` within its group, and the group's ``total`` of rows.
 
     The rows are sorted across the cluster and numbered within their slice of that order. Only the sizes
     of the slices meet in a window, to give each slice its offset.
     """
-    # A range sort reads its input twice, first to sample it.
-    ordered = materialize(
-        materialize(rows)
-        .repartitionByRange(parallelism(rows.sparkSession), *per, *order)
-        .sortWithinPartitions(*per, *order)
-        .select("*", *named(slice_no="spark_partition_id()", row_id="monotonically_increasing_id()"))
-    )
+    ordered = in_slices(rows, *per, *order)
     group = f"PARTITION BY {', '.join(per)}" if per else ""
     offsets = (
         ordered.groupBy(*per, "slice_no")

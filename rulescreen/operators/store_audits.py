@@ -101,18 +101,13 @@ def active_branch_estimates(stored: DataFrame) -> DataFrame:
 
     The store is sketched once by month, and the longer spans are unions of those sketches.
     """
-    months = (
-        stored.groupBy("branch", *named(month_start=month_of("trade_date")))
-        .agg(*named(rows="count(*)", fired="bool_or(condition_met = 1)"))
-        .groupBy(*named(month_year=month_label("month_start")))
-        .agg(
-            *named(
-                rows="sum(rows)",
-                stored=f"theta_sketch_agg(xxhash64(branch), {_SKETCH_SIZE_LOG2})",
-                firing=f"theta_sketch_agg(if(fired, xxhash64(branch), NULL), {_SKETCH_SIZE_LOG2})",
-            )
-        )
+    sketches = named(
+        rows="count(*)",
+        stored=f"theta_sketch_agg(xxhash64(branch), {_SKETCH_SIZE_LOG2})",
+        firing=f"theta_sketch_agg(if(condition_met = 1, xxhash64(branch), NULL), {_SKETCH_SIZE_LOG2})",
     )
+    by_month = stored.groupBy(*named(month_start=month_of("trade_date"))).agg(*sketches)
+    months = by_month.select("*", *named(month_year=month_label("month_start")))
     estimates = {
         f"{kind}_branches": f"theta_sketch_estimate(theta_union_agg({kind}, {_SKETCH_SIZE_LOG2}))"
         for kind in ("stored", "firing")
