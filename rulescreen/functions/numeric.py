@@ -21,6 +21,15 @@ def null_if_nan(value: str) -> str:
     return f"nanvl({value}, NULL)"
 
 
+def whole_number(value: str) -> str:
+    """A text or JSON number without its fraction, or null beyond 64 bits.
+
+    Spark's own cast turns the double 2^63 into the largest bigint. A decimal keeps the two apart.
+    """
+    exact = f"try_cast({value} AS decimal(38, 18))"
+    return f"if(abs(try_cast({value} AS double)) < 1e19, try_cast({exact} AS bigint), NULL)"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """Division in which x/0 is infinity with the sign of x, and 0/0 is null."""
     return null_if_nan(f"if(({denominator}) = 0, ({numerator}) * {INFINITY}, ({numerator}) / ({denominator}))")

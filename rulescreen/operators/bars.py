@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import parse_bar_day
-from rulescreen.functions.numeric import is_finite, price_change
+from rulescreen.functions.numeric import comparable, is_finite, price_change
 from rulescreen.functions.sql import computed_once, named, sorted_list
 from rulescreen.operators.keyed import latest_per_key, lookup
 from rulescreen.schemas import BAR_FIELDS
@@ -99,12 +99,14 @@ def quality_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_spikes(closes: DataFrame, factor: float = 1.5) -> DataFrame:
-    """The closes that lie more than ``factor`` times above, or below, both the previous and the next close.
+def price_spikes(closes: DataFrame, jump: float = 0.5, leftover: float = 0.1) -> DataFrame:
+    """The closes that move by the share ``jump`` or more, after which the next is back within ``leftover``.
 
-    Such a close is nearly always a bad print, and a rule that happens to trade it tops every ranking.
+    Both shares are of the previous close, which must be positive. Such a close is nearly always a bad print, and a
+    rule that happens to trade it tops every ranking.
     """
     around = named(previous_close=f"lag(close_price) {_BY_DATE}", next_close=f"lead(close_price) {_BY_DATE}")
-    direction = f"""CASE WHEN close_price > {float(factor)}D * greatest(previous_close, next_close) THEN 'up'
-        WHEN close_price * {float(factor)}D < least(previous_close, next_close) THEN 'down' END"""
-    return closes.select("*", *around).select("*", *named(direction=direction)).dropna()
+    moved = comparable("abs(try_divide(close_price, previous_close) - 1)")
+    left = comparable("abs(try_divide(next_close, previous_close) - 1)")
+    spikes = closes.select("*", *around).where((F.expr(moved) >= jump) & (F.expr(left) <= leftover))
+    return spikes.select("*", *named(direction="if(close_price > previous_close, 'up', 'down')"))

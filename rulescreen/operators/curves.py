@@ -78,17 +78,19 @@ def drawdown_episodes(curves: DataFrame) -> DataFrame:
     )
 
 
-def cost_sweep(spells: DataFrame, costs_bps: Sequence[int] = (0, 5, 10, 25)) -> DataFrame:
-    """Each branch's total growth over its ``holding_spells`` when every entry and exit costs some basis points.
+def cost_sweep(compacted: DataFrame, costs_bps: Sequence[int] = (0, 5, 10, 25)) -> DataFrame:
+    """Each branch's growth over its whole history when every entry and exit costs some basis points.
 
-    ``break_even_bps`` is the cost that would just eat the whole gain, and null without a gain.
+    Without costs that is its final equity. ``break_even_bps`` is the cost that would just eat the whole gain, and null
+    without a gain or without an order.
     """
-    totals = spells.groupBy("branch").agg(
-        *named(orders="count(entry_date) + count(exit_date)"), F.product("gross_return").alias("gross_return")
-    )
+    orders = compacted.select("*", *named(is_order=f"condition_met <> lag(condition_met, 1, 0) OVER ({_BY_DATE})"))
+    growth = F.product(F.expr("coalesce(factor, 1D)")).alias("gross_return")
+    totals = orders.groupBy("branch").agg(*named(orders="count_if(is_order)"), growth)
+    gains = f"{comparable('gross_return')} > 1"
     after_costs = named(
         after_costs="gross_return * pow(1 - cost_bps / 1e4, orders)",
-        break_even_bps=f"if({comparable('gross_return')} > 1, 1e4 * (1 - pow(gross_return, -1 / orders)), NULL)",
+        break_even_bps=f"if({gains}, 1e4 * (1 - pow(gross_return, try_divide(-1, orders))), NULL)",
     )
     by_cost = totals.select("*", *named(cost_bps=f"explode({constant(list(costs_bps), 'array<int>')})"))
     return by_cost.select("branch", "cost_bps", "orders", "gross_return", *after_costs)

@@ -75,7 +75,7 @@ def holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every stored rule's growth at several costs per order, and the cost at which nothing is."""
-    return curves.cost_sweep(holding_spells(spark, data_dir))
+    return curves.cost_sweep(_compacted(spark, data_dir))
 
 
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 -- uses: clean_bars
 SELECT bar.ticker, bar.trade_date, bar.close_price,
        earlier.close_price AS previous_close, later.close_price AS next_close,
-       CASE WHEN bar.close_price > 1.5 * previous_close AND bar.close_price > 1.5 * next_close THEN 'up'
-            WHEN 1.5 * bar.close_price < previous_close AND 1.5 * bar.close_price < next_close THEN 'down'
-       END AS direction
+       if(bar.close_price > previous_close, 'up', 'down') AS direction
 FROM clean_bars AS bar
 JOIN clean_bars AS earlier ON earlier.ticker = bar.ticker AND earlier.bar_no = bar.bar_no - 1
 JOIN clean_bars AS later ON later.ticker = bar.ticker AND later.bar_no = bar.bar_no + 1
-WHERE direction IS NOT NULL
+WHERE previous_close > 0 AND round(abs(bar.close_price / previous_close - 1), 6) >= 0.5
+  AND round(abs(next_close / previous_close - 1), 6) <= 0.1
