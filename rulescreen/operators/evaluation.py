@@ -16,6 +16,7 @@ from rulescreen.functions.dates import month_of
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
 from rulescreen.functions.sql import computed_once, named, sorted_list
 from rulescreen.operators.bars import histories
+from rulescreen.operators.branches import with_failure
 from rulescreen.operators.grid import grid_members
 from rulescreen.operators.keyed import with_bundle
 from rulescreen.operators.rsi import rsi_by_bar, with_rsi
@@ -24,6 +25,7 @@ from rulescreen.session import materialize, rebalance, scatter, spread
 from rulescreen.settings import GRID_DAYS
 
 SERIES_FIELDS = ("indicator", "period", "indicator_ticker", "days", "trading_ticker")
+_REQUEST_FIELDS = ("series_id", "period", "days", "trading_ticker", "since")
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,7 @@ class Evaluation:
 
     rule_set: RuleSet
     series_days: DataFrame
+    is_materialized: bool = False
 
     def where(self, condition: str) -> "Evaluation":
         """Keep only some days. Their signals and changes still rest on the days before them."""
@@ -74,7 +77,9 @@ class Evaluation:
 
     def materialized(self) -> "Evaluation":
         """The same evaluation, computed once for several uses."""
-        return replace(self, series_days=spread(materialize(self.series_days), "series_id"))
+        if self.is_materialized:
+            return self
+        return replace(self, series_days=spread(materialize(self.series_days), "series_id"), is_materialized=True)
 
     def for_each_rule(self, per_series: DataFrame) -> DataFrame:
         """Repeat rows that are partitioned by ``series_id`` for each of the series' rules, without a shuffle."""
@@ -88,21 +93,28 @@ class Evaluation:
         return _with_returns(self.for_each_rule(self.series_days))
 
     def daily_by_month(self) -> DataFrame:
-        """The rows of ``daily``, arranged for the daily store: by month, then rule, then date.
+        """The rows of ``daily`` with their ``year`` and ``month``, arranged for the daily store.
 
-        Months are packed per series for the shuffle and only unpacked for each rule behind it.
+        A series crosses the shuffle as twelve rows, one with all its Januaries and so on, so its members travel twelve
+        times however long its history is. These rows are sorted, and only then unpacked for each rule.
         """
-        months = _packed(self.series_days, ("row_no", "close_price", "change", *EXTREMES, *PREVIOUS_EXTREMES))
-        by_month = rebalance(self._with_members(months), "month_start")
-        ordered = by_month.sortWithinPartitions("month_start", F.expr("members[0].branch"))
-        by_rule = ordered.select("month_start", "month_days", F.inline("members"))
-        return _with_returns(by_rule.select("month_start", "branch", "direction", "threshold", F.inline("month_days")))
+        fields = ("row_no", "close_price", "change", *EXTREMES, *PREVIOUS_EXTREMES)
+        months = _packed(self.series_days, fields, month="month(trade_date)")
+        ordered = rebalance(self._with_members(months), "month").sortWithinPartitions(F.expr("members[0].branch"))
+        by_rule = ordered.select("month", "month_days", F.inline("members"))
+        by_day = by_rule.select("month", "branch", "direction", "threshold", F.inline("month_days"))
+        return _with_returns(by_day).select("*", *named(year="year(trade_date)"))
+
+    def evaluated_series(self) -> DataFrame:
+        """The series of the rule set that have any day."""
+        return self.rule_set.series.join(self.series_days.select("series_id").distinct(), "series_id", "left_semi")
 
     def rule_months(self, keep_infinite: bool = False) -> DataFrame:
         """The factors as rule months (see ``operators.daily``). Infinite factors become 1 unless they are kept."""
         held = gross_factor("1", "change")
         outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
-        months = _packed(self.series_days.select("*", *outcomes), ("held", "in_cash", *PREVIOUS_EXTREMES))
+        fields = ("held", "in_cash", *PREVIOUS_EXTREMES)
+        months = _packed(self.series_days.select("*", *outcomes), fields, month_start=month_of("trade_date"))
         is_held = fires("d.previous_lowest", "d.previous_highest")
         arrays = named(
             dates="month_days.trade_date", factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))"
@@ -115,37 +127,52 @@ class Evaluation:
 
 def evaluate_rsi(rule_set: RuleSet, closes: DataFrame) -> Evaluation:
     """Evaluate RSI rules on clean closes, computing only the periods that some rule reads."""
+    return Evaluation(rule_set, _align(_rsi_readings(rule_set.series, closes), closes, rule_set.longest_streak))
+
+
+def evaluate_indicators(rule_set: RuleSet, indicators: DataFrame, closes: DataFrame) -> Evaluation:
+    """Evaluate rules on any long table of ``ticker``, ``indicator``, ``period``, day and ``indicator_value``."""
+    return Evaluation(rule_set, _align(_given_readings(rule_set.series, indicators), closes, rule_set.longest_streak))
+
+
+def evaluate_any(rule_set: RuleSet, indicators: DataFrame, closes: DataFrame) -> Evaluation:
+    """Evaluate each rule on RSI from the closes if that gives it any row, and otherwise on the given indicators."""
+    checked = materialize(with_failure(rule_set.series.drop("members"), closes))
+    computed = _rsi_readings(checked.where("reason IS NULL"), closes)
+    given = _given_readings(checked.where("reason IS NOT NULL"), indicators)
+    return Evaluation(rule_set, _align(computed.unionByName(given), closes, rule_set.longest_streak))
+
+
+def _rsi_readings(series: DataFrame, closes: DataFrame) -> DataFrame:
     signal_histories = histories(closes).withColumnRenamed("ticker", "indicator_ticker")
-    requests = _shared_out(rule_set, signal_histories, ["indicator_ticker"]).select(
+    requests = _shared_out(series, signal_histories, ["indicator_ticker"]).select(
         "wanted", "bars", *named(periods="array_distinct(wanted.period)")
     )
-    readings = (
+    value = named(indicator_value="element_at(rsi, int(array_position(periods, period)))")
+    return (
         rsi_by_bar(with_rsi(requests), "wanted", "periods")
         .select("trade_date", "periods", "rsi", F.inline("wanted"))
-        .select("*", *named(indicator_value="element_at(rsi, int(array_position(periods, period)))"))
+        .select(*_REQUEST_FIELDS, "trade_date", *value)
     )
-    return Evaluation(rule_set, _align(readings, closes, rule_set.longest_streak))
 
 
-def evaluate_indicators(rule_set: RuleSet, indicators: DataFrame, closes: DataFrame) -> Evaluation:
-    """Evaluate rules on any long table of ``ticker``, ``indicator``, ``period``, day and ``indicator_value``."""
+def _given_readings(series: DataFrame, indicators: DataFrame) -> DataFrame:
     keys = ["indicator_ticker", "indicator", "period"]
     packed = (
         indicators.withColumnRenamed("ticker", "indicator_ticker")
         .groupBy(*keys)
         .agg(*named(readings="collect_list(struct(trade_date, indicator_value))"))
     )
-    by_day = _shared_out(rule_set, packed, keys).select("wanted", F.inline("readings"))
-    readings = by_day.select("trade_date", "indicator_value", F.inline("wanted"))
-    return Evaluation(rule_set, _align(readings, closes, rule_set.longest_streak))
+    by_day = _shared_out(series, packed, keys).select("wanted", F.inline("readings"))
+    return by_day.select("trade_date", "indicator_value", F.inline("wanted"))
 
 
-def _shared_out(rule_set: RuleSet, sources: DataFrame, keys: list[str]) -> DataFrame:
+def _shared_out(series: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
     """Each source with the series that read it as ``wanted``. A popular source is copied to several tasks."""
     bundles = (
-        with_bundle(rule_set.series, keys, "series_id")
+        with_bundle(series, keys, "series_id")
         .groupBy(*keys, "bundle")
-        .agg(*named(wanted="collect_list(struct(series_id, period, days, trading_ticker, since))"))
+        .agg(*named(wanted=f"collect_list(struct({', '.join(_REQUEST_FIELDS)}))"))
     )
     return scatter(bundles.join(sources, keys), *keys, "bundle")
 
@@ -159,8 +186,8 @@ def _align(readings: DataFrame, closes: DataFrame, longest_streak: int) -> DataF
     return look_back(spread(kept, "series_id"), longest_streak)
 
 
-def _packed(series_days: DataFrame, fields: Sequence[str]) -> DataFrame:
-    by_month = series_days.groupBy("series_id", *named(month_start=month_of("trade_date")))
+def _packed(series_days: DataFrame, fields: Sequence[str], **period: str) -> DataFrame:
+    by_month = series_days.groupBy("series_id", *named(**period))
     return by_month.agg(*named(month_days=sorted_list("trade_date", *fields)))
 
 

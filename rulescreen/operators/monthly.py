@@ -102,6 +102,12 @@ def trailing_ranks(cells: DataFrame, months: int = 12) -> DataFrame:
     return ranked.select(*runs.columns, *named(rank="first_tied", ranked="total"))
 
 
+def with_shard_place(branches: DataFrame, order: str, shard_size: int) -> DataFrame:
+    """Cut one row per branch into consecutive groups: add its ``shard`` and its ``column_no`` there, both from 0."""
+    place = named(shard=f"int((position - 1) div {shard_size})", column_no=f"int(pmod(position - 1, {shard_size}))")
+    return with_position(branches, [order]).select(*branches.columns, *place)
+
+
 def shard_matrices(cells: DataFrame, shard_size: int = SHARD_BRANCHES) -> tuple[DataFrame, DataFrame]:
     """Cut the sorted branches into shards and pivot their gross returns.
 
@@ -110,11 +116,7 @@ def shard_matrices(cells: DataFrame, shard_size: int = SHARD_BRANCHES) -> tuple[
     """
     packed = named(cells="collect_list(struct(month_year, gross_return))")
     branches = spread(cells, "branch").groupBy("branch").agg(*packed)
-    placed = with_position(branches, ["branch"]).select(
-        "branch",
-        "cells",
-        *named(shard=f"int((position - 1) div {shard_size})", column_no=f"int(pmod(position - 1, {shard_size}))"),
-    )
+    placed = with_shard_place(branches, "branch", shard_size)
     rosters = placed.groupBy("shard").agg(*named(branches="sort_array(collect_list(branch))"))
     bounds = rosters.select(
         "shard", *named(first_branch="array_min(branches)", last_branch="array_max(branches)", width="size(branches)")

@@ -60,12 +60,16 @@ def rsi_table(closes: DataFrame, periods: Sequence[int]) -> DataFrame:
     return rsi_by_period(with_rsi(with_periods(histories(closes), periods)))
 
 
-def indicator_bank(bars: DataFrame, periods: Sequence[int]) -> DataFrame:
-    """Every bar with its ``pct_change`` and the array ``rsi``, which has one entry per period."""
-    computed = with_rsi(with_periods(histories(bars), periods))
+def indicator_histories(bars: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """One row per ticker with its ``bars`` and, parallel to them, ``pct_change`` and ``rsi`` for all periods."""
     change = price_change("bar.close_price", "get(bars, i - 1).close_price")
-    changed = computed.select("*", *named(pct_change=f"transform(bars, (bar, i) -> {change})"))
-    by_bar = changed.select("ticker", F.expr("inline(arrays_zip(bars, pct_change, rsi))"))
+    changes = named(pct_change=f"transform(bars, (bar, i) -> {change})")
+    return with_rsi(with_periods(histories(bars), periods)).select("ticker", "bars", *changes, "rsi")
+
+
+def indicator_bank(computed: DataFrame) -> DataFrame:
+    """From ``indicator_histories`` to one row per bar. A ticker's rows stay together in their partition."""
+    by_bar = computed.select("ticker", F.expr("inline(arrays_zip(bars, pct_change, rsi))"))
     bar_fields = [f"bars.{name}" for name in ("trade_date", *BAR_FIELDS)]
     return by_bar.select("ticker", *bar_fields, "pct_change", "rsi")
 

@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rulescreen.functions.compounding import tally
 from rulescreen.functions.metrics import ROLLUP
 from rulescreen.functions.numeric import array_product, at_least
 from rulescreen.functions.sql import computed_once, named, sorted_list, struct_of
-from rulescreen.operators.monthly import stored_months
+from rulescreen.operators.monthly import filled_cells, stored_months, usable_cells
 from rulescreen.operators.ranking import top_branches
 from rulescreen.session import materialize, spread
 from rulescreen.settings import SIDES, Split
@@ -88,6 +89,20 @@ def cagr_report(metrics: DataFrame, split: Split) -> DataFrame:
     return ranked.unionByName(ranked.agg(*named(branch="'avg'", rank="int(NULL)", **means)))
 
 
+def survivorship_report(shards: DataFrame, split: Split) -> DataFrame:
+    """The ``cagr_report`` of all rules with their absent months filled as idle, so young and delisted ones compete.
+
+    Each winner also has its number of absent months per side, and its ``strict_rank`` in the report without filling.
+    """
+    filled = materialize(in_windows(filled_cells(shards), split))
+    absent = {f"{side}_absent": f"int(count_if(absent AND {own}))" for side, own in window_conditions(split).items()}
+    strict = winners(split_metrics(usable_cells(shards), split), split).select("branch", *named(strict_rank="rank"))
+    notes = filled.groupBy("branch").agg(*named(**absent)).join(strict, "branch", "left")
+    report = cagr_report(split_metrics(filled, split), split)
+    noted = report.join(notes.withColumnRenamed("branch", "noted"), F.expr("branch = noted AND rank > 0"), "left")
+    return noted.select("branch", "rank", "strict_rank", *absent, *REPORT_METRICS)
+
+
 def period_returns(cells: DataFrame, split: Split) -> DataFrame:
     """Each branch's compounded return per side. Gaps are skipped, but without the last month it is null."""
     gathered, compounded = {}, {}
@@ -96,7 +111,7 @@ def period_returns(cells: DataFrame, split: Split) -> DataFrame:
         product = array_product(f"{side}.gross_return")
         reaches_end = f"array_contains({side}.month_year, '{months[-1]}')" if months else "false"
         compounded[f"{side}_period_returns"] = f"if({reaches_end}, {product}, NULL)"
-    branches = spread(in_windows(cells, split), "branch").groupBy("branch").agg(*named(**gathered))
+    branches = spread(cells, "branch").groupBy("branch").agg(*named(**gathered))
     return branches.select("branch", *named(**compounded))
 
 
@@ -106,7 +121,7 @@ def gross_report(cells: DataFrame, split: Split) -> DataFrame:
     ``avg`` is the winners' mean return in percent, ``portion_of_year`` the time between a window's first and
     last month start, and ``cagr`` their ratio.
     """
-    candidates = period_returns(cells, split).where("back_period_returns IS NOT NULL")
+    candidates = period_returns(in_windows(cells, split), split).where("back_period_returns IS NOT NULL")
     columns = [f"{side}_period_returns" for side in SIDES]
     ranked = materialize(top_branches(candidates, columns[0], split.top_n).select("branch", "rank", *columns))
     footers = {label: {"branch": f"'{label}'", "rank": "int(NULL)"} for label in GROSS_FOOTERS}

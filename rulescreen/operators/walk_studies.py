@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.dates import month_end, within
+from rulescreen.functions.dates import month_end, month_of, within
 from rulescreen.functions.numeric import clamp_unit
 from rulescreen.functions.sql import constant, named, struct_of
+from rulescreen.operators import daily
+from rulescreen.operators.branches import well_formed
 from rulescreen.operators.curves import with_equity
 from rulescreen.operators.ranking import with_tie_span
 from rulescreen.operators.walk import pick_winners, score_windows, summarize, walk_forward, walk_winners, window_bounds
@@ -68,6 +70,31 @@ def portfolio_equity(months: DataFrame, walk: Walk) -> DataFrame:
     return with_equity(portfolio, "portfolio_factor").drop("peak")
 
 
+def target_weights(stored: DataFrame, walk: Walk) -> DataFrame:
+    """Net the signals of each month's winners into a daily ``target_weight`` and ``order_weight`` per traded ticker.
+
+    Every winner has an equal share, which is in cash unless it fires. A ticker has a row while its weight is positive,
+    and on the next trading day, when it is sold.
+    """
+    held = stored.where(within("trade_date", walk.anchors[0], month_end(walk.anchors[-1])))
+    seats = named(month_start="anchor", picks="count(*) OVER (PARTITION BY walk_no, anchor)")
+    picks = materialize(well_formed(walk_winners(daily.rule_months(stored), walk).select("branch", *seats)))
+    fired = daily.compact(daily.in_months(held, picks.select("branch", "month_start"))).where("condition_met = 1")
+    targets = (
+        fired.select("*", *named(month_start=month_of("trade_date")))
+        .join(picks, ["branch", "month_start"])
+        .groupBy("trade_date", "trading_ticker")
+        .agg(*named(rules="count(*)", weight="count(*) / max(picks)"))
+    )
+    # One row per trading day, so the calendar bounds this window.
+    next_day = named(next_day="lead(trade_date) OVER (ORDER BY trade_date)")
+    days = held.select("trade_date").distinct().select("*", *next_day)
+    bought_and_sold = "stack(2, trade_date, rules, weight, next_day, 0L, -weight) AS (trade_date, rules, change)"
+    changes = targets.join(days, "trade_date").selectExpr("trading_ticker", bought_and_sold).dropna()
+    netted = named(firing_rules="sum(rules)", target_weight="greatest(max(change), 0D)", order_weight="sum(change)")
+    return changes.groupBy("trade_date", "trading_ticker").agg(*netted)
+
+
 def winner_turnover(months: DataFrame, walk: Walk) -> DataFrame:
     """Per anchor, how many winners were kept from the previous anchor, entered, and dropped out."""
     seats = walk_winners(months, walk).selectExpr(

@@ -66,6 +66,10 @@ def write_grid(series: DataFrame, output: str) -> DataFrame:
 
 def record_grid_failures(series: DataFrame, closes: DataFrame, output: str) -> None:
     """List the rules of the grid series that cannot be evaluated, each with its reason."""
-    failing_series = branches.with_failure(series, closes).where("reason IS NOT NULL")
-    failing = with_variants(scatter(failing_series, *series.columns))
+    record_failed_series(branches.with_failure(series, closes).where("reason IS NOT NULL"), output)
+
+
+def record_failed_series(series: DataFrame, output: str) -> None:
+    """List all rules of grid series that come with the ``reason`` why they failed."""
+    failing = with_variants(scatter(series, *series.columns))
     write_findings(failing.select("branch", "reason"), f"{output}/failed_branches", "Branches that cannot be evaluated")

@@ -5,15 +5,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescreen.functions.sql import constant
+from rulescreen.functions.sql import constant, named
 from rulescreen.operators import bars
 from rulescreen.operators.branches import IS_RSI_RULE
+from rulescreen.operators.daily import monthly_metrics
+from rulescreen.operators.evaluation import SERIES_FIELDS, RuleSet, evaluate_indicators
+from rulescreen.operators.grid import rsi_periods
 from rulescreen.operators.grid_screen import grid_split_metrics
-from rulescreen.operators.split import GROSS_FOOTERS, cagr_report, gross_report, split_metrics
-from rulescreen.plans.grid import GridPaths, read_grid, record_grid_failures
+from rulescreen.operators.indicator_files import indicator_values
+from rulescreen.operators.split import GROSS_FOOTERS, cagr_report, gross_report, split_metrics, survivorship_report
+from rulescreen.plans.grid import GridPaths, read_grid, record_failed_series, record_grid_failures
+from rulescreen.plans.indicators import write_indicators
 from rulescreen.session import materialize, meanwhile
-from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT, Split
-from rulescreen.sources.monthly_store import read_cells
+from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT, RSI_PERIODS, Split
+from rulescreen.sources.indicators import read_indicator_files
+from rulescreen.sources.lists import read_indicator_spec, read_ticker_list
+from rulescreen.sources.monthly_store import monthly_store, read_cells, read_shard_rows, sharded
 from rulescreen.sources.prices import read_bar_lines
 from rulescreen.sources.reports import write_csv_report
 
@@ -28,7 +35,14 @@ def back_forward_report(spark: SparkSession, shards: str, output: str, split: Sp
 
 def back_forward_gross(spark: SparkSession, shards: str, output: str, split: Split = GROSS_SPLIT) -> DataFrame:
     """Rank all stored rules by compounded back return, and report the winners' return on both sides."""
-    return _publish(gross_report(read_cells(spark, shards), split), split, f"{output}/gross_{_windows_label(split)}")
+    report = gross_report(read_cells(spark, shards, gross_suffices=True), split)
+    return _publish(report, split, f"{output}/gross_{_windows_label(split)}")
+
+
+def back_forward_filled(spark: SparkSession, shards: str, output: str, split: Split = CAGR_SPLIT) -> DataFrame:
+    """The back/forward report with absent months counted as idle, beside each winner's rank in the strict report."""
+    report = materialize(survivorship_report(read_shard_rows(spark, shards), split))
+    return _publish(report, split, f"{report_path(output, split)}_filled")
 
 
 def screen_full_grid(
@@ -43,6 +57,41 @@ def screen_full_grid(
         return _publish(cagr_report(metrics, split), split, report_path(output, split))
 
 
+def screen_all_indicators(
+    spark: SparkSession,
+    lists: GridPaths,
+    prices: str,
+    indicators: str,
+    store: str,
+    output: str,
+    split: Split = CAGR_SPLIT,
+) -> DataFrame:
+    """Evaluate the whole grid, RSI and outside ``indicators`` alike, into a monthly store, and report on that store.
+
+    The grid's RSI is first stored in ``output/indicators``, so every series is read from a file by its column name.
+    """
+    lines = read_bar_lines(spark, prices)
+    clean, grid = materialize(bars.clean_bars(lines)), read_grid(spark, lists, lines)
+    periods = rsi_periods(read_indicator_spec(spark, lists.indicator_spec)) or RSI_PERIODS[:1]
+    write_indicators(read_ticker_list(spark, lists.signal_list), clean, output, periods)
+    own = indicator_values(read_indicator_files(spark, f"{output}/indicators"))
+    outside = indicator_values(read_indicator_files(spark, indicators))
+    # An earlier run may have left the file of a ticker that has no bars any more.
+    current = own.where(IS_RSI_RULE).join(clean.select("ticker").distinct(), "ticker", "left_semi")
+    values = current.unionByName(outside.where(f"NOT {IS_RSI_RULE}"))
+
+    rule_set = RuleSet.of_grid(grid.series())
+    evaluation = evaluate_indicators(rule_set, values, clean).materialized()
+    failed = rule_set.series.join(evaluation.evaluated_series().select("series_id"), "series_id", "left_anti")
+    explained = failed.select(*SERIES_FIELDS, *named(reason="'no_series_on_traded_dates'"))
+    with meanwhile(spark, record_failed_series, explained, output):
+        monthly_store(spark, store).replace(sharded(monthly_metrics(evaluation.rule_months()).drop("trading_days")))
+
+    report = cagr_report(split_metrics(read_cells(spark, store), split), split)
+    indicator = named(indicator="if(rank IS NULL, NULL, substring_index(branch, '-', 1))")
+    return _publish(report.select("branch", *indicator, *report.columns[1:]), split, report_path(output, split))
+
+
 def report_path(output: str, split: Split) -> str:
     """Where the report of a split goes. The name holds all parameters, so reports can lie side by side."""
     return f"{output}/report_{_windows_label(split)}_min_cagr_{split.min_cagr:g}_min_dim_{split.min_days_in_market:g}"

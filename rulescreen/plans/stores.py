@@ -9,7 +9,7 @@ from rulescreen.operators import daily, monthly, walk_studies
 from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, Walk
 from rulescreen.sources.daily_store import DailyStore, read_branch_folders
-from rulescreen.sources.folders import next_numbered_child, qualified
+from rulescreen.sources.folders import next_numbered_child
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.monthly_store import monthly_store, read_cells, sharded
 from rulescreen.sources.wide_shards import read_wide_shards, write_wide_shards
@@ -17,17 +17,17 @@ from rulescreen.sources.wide_shards import read_wide_shards, write_wide_shards
 
 def import_daily_store(spark: SparkSession, returns: str, store: str) -> None:
     """Replace a partitioned daily store with the rows of a table, repeats included."""
-    _other_store(spark, store, returns).replace(DailyStore(spark, returns).read())
+    DailyStore(spark, store).replace(DailyStore(spark, returns).read())
 
 
 def import_branch_folders(spark: SparkSession, returns: str, store: str) -> None:
     """Replace a partitioned daily store with the rows of one that pandas wrote with a folder per month and branch."""
-    _other_store(spark, store, returns).replace(read_branch_folders(spark, returns))
+    DailyStore(spark, store).replace(read_branch_folders(spark, returns))
 
 
 def compact_daily_store(spark: SparkSession, returns: str, store: str) -> DataFrame:
     """Replace ``store`` with one usable factor per branch and day of ``returns``, from the latest run."""
-    compacted = _other_store(spark, store, returns)
+    compacted = DailyStore(spark, store)
     compacted.replace(daily.compact(DailyStore(spark, returns).read()).withColumnRenamed("factor", "trade_returns_day"))
     return compacted.read().withColumnRenamed("trade_returns_day", "factor")
 
@@ -51,6 +51,11 @@ def merge_run_into_monthly_store(spark: SparkSession, returns: str, store: str,
     return touched
 
 
+def compact_monthly_store(spark: SparkSession, store: str) -> None:
+    """Merge a monthly store's upserts into one snapshot, which makes later reads a plain scan."""
+    monthly_store(spark, store).compact()
+
+
 def export_winner_histories(spark: SparkSession, returns: str, output: str, walk: Walk = GEOMETRIC_WALK) -> DataFrame:
     """Write the whole history of each of the latest walk-forward winners as a CSV file; return the files' rows."""
     store = DailyStore(spark, returns)
@@ -68,24 +73,17 @@ def export_wide_shards(
     Every run fills a new ``output/export=N``, since shards of different runs must not be mixed.
     """
     export = next_numbered_child(spark, output, "export")
-    cells = read_cells(spark, shards)
+    cells = read_cells(spark, shards, gross_suffices=True)
     with meanwhile(spark, _checksum, cells) as expected:
         rosters, matrices = monthly.shard_matrices(cells, shard_size)
         matrices = materialize(matrices)
         write_wide_shards(rosters, matrices, export)
-    exported = read_wide_shards(spark, f"{export}/shards").select("*", *named(gross_return="cell[3]"))
+    exported = read_wide_shards(spark, f"{export}/shards").select("*", *named(gross_return="cell[0]"))
     if _checksum(exported.where("gross_return IS NOT NULL")) != expected.result():
         raise RuntimeError(f"The wide shards in {export} do not read back as the cells they were made from.")
     return matrices
 
 
-def _other_store(spark: SparkSession, store: str, source: str) -> DailyStore:
-    """A store to be replaced from ``source``. It must not hold the source, which a lost task could not read again."""
-    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, store)}/"):
-        raise ValueError(f"{store} cannot be replaced from its own content. Name another folder.")
-    return DailyStore(spark, store)
-
-
 def _monthly_cells(stored: DataFrame) -> DataFrame:
     return sharded(daily.monthly_metrics(daily.rule_months(stored)).drop("trading_days"))
 

@@ -6,4 +6,4 @@ WITH sided AS (
 SELECT branch,
        if(bool_or(is_last AND is_back), product(gross_return) FILTER (is_back), NULL) AS back_period_returns,
        if(bool_or(is_last AND NOT is_back), product(gross_return) FILTER (NOT is_back), NULL) AS forward_period_returns
-FROM sided GROUP BY branch
+FROM (SELECT DISTINCT branch FROM scan_monthly_shards) LEFT JOIN sided USING (branch) GROUP BY branch

@@ -53,6 +53,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's but for some settings, so that the caller's other jobs are not affected."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
+def under_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed in a ``session_with`` these settings."""
+    spark, name = rows.sparkSession, f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session_with(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -89,7 +108,11 @@ def as_table(rows: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
+    """How many tasks a compute-heavy stage should have.
+
+    Adaptive execution does not change this count. Set ``spark.sql.shuffle.partitions`` so that a task gets at most
+    about five million series-days: indicator series times traded tickers times trading days.
+    """
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 

@@ -1,41 +1,68 @@
 """The daily store: Parquet partitioned by year and month, clustered by branch and date within each file.
 
-A folder per branch and month would hold about 21 rows. Clustered files serve reads by branch nearly as well,
-through their row group statistics.
+Every write fills a new ``commit=N`` folder and then publishes a small manifest there, which names the earlier files
+that it retires. Readers follow the manifests, so a write takes effect at once or not at all, and no stored file is
+ever changed. A folder per branch and month would hold about 21 rows. Clustered files serve reads by branch nearly as
+well, through their row group statistics.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulescreen import schemas
 from rulescreen.functions.dates import within
 from rulescreen.functions.sql import named
-from rulescreen.operators.daily import in_months, touched_months
-from rulescreen.session import rebalance
+from rulescreen.operators.keyed import lookup
+from rulescreen.session import materialize, rebalance, under_settings
 from rulescreen.sources import folders
 
 _PARTITION = ("year", "month")
-_NANOSECONDS_PER_DAY = 24 * 60 * 60 * 10**9
+_MANIFEST = "_manifest.json"
+_FILE = "substring_index(_metadata.file_path, '/', -4)"
+_SECONDS_PER_DAY = 24 * 60 * 60
+# With a file open for each of a task's months, Spark does not sort the rows before it writes them.
+_OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "1200"}
 
 
 def read_branch_folders(spark: SparkSession, path: str) -> DataFrame:
-    """A store with ``year=/month=/branch=`` folders and a nanosecond ``date``, as pandas writes it, as run 1."""
+    """A store with ``year=/month=/branch=`` folders and a timestamp ``date``, as pandas writes it, as run 1.
+
+    A timestamp's unit is the one that puts it into its folder's month. If none does, reading fails.
+    """
     schema = "date bigint, condition_met bigint, trade_returns_day double, year int, month int, branch string"
+    days = ", ".join(f"floor((date div {10**digits}) / {_SECONDS_PER_DAY})" for digits in (0, 3, 6, 9))
+    first = "make_date(year, month, 1)"
+    fitting = f"get(filter(array({days}), day -> day BETWEEN unix_date({first}) AND unix_date(last_day({first}))), 0)"
+    misplaced = "raise_error(concat_ws(' ', 'The timestamp', date, 'of', branch, 'is not in its month', year, month))"
     columns = named(
-        trade_date=f"date_from_unix_date(int(date div {_NANOSECONDS_PER_DAY}))",
+        trade_date=f"date_from_unix_date(int(coalesce({fitting}, {misplaced})))",
         run_id="1L",
         condition_met="int(condition_met)",
     )
     return folders.read_table(spark, path, schema).select("branch", *columns, "trade_returns_day")
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """What a commit does to the earlier ones, and the store's highest run id afterwards, if that is known."""
+
+    last_run_id: int | None
+    retired_files: list[str] = field(default_factory=list)
+    retires_all: bool = False
+
+
 @dataclass(frozen=True)
 class DailyStore:
     """Rows per branch, day and run at ``path``. One job writes to a store at a time.
 
-    Rows to be written that also have a ``month_start`` are taken to be arranged by it, and are not shuffled again.
+    Rows to be written that already have a ``year`` and ``month`` are taken to be arranged, and are neither shuffled
+    nor sorted again. A write that names the ``run_id`` it got from ``next_run_id`` spares the next one a scan. A plain
+    table, or a folder of just ``year=/month=`` partitions, can be read but not written.
     """
 
     spark: SparkSession
@@ -46,87 +73,101 @@ class DailyStore:
         """All rows, or those in an inclusive range of days, for which only the months in it are opened."""
         if folders.is_table(self.path):
             rows = folders.read_table(self.spark, self.path, self.schema)
-        elif self._stopped_merges():
-            raise ValueError(f"A merge into {self.path} has not finished. Run it again before reading the store.")
         else:
-            rows = self._with_partitions()
+            rows = self._live_rows()
             if span:
                 rows = rows.where(f"year * 100 + month BETWEEN {span[0]:%Y%m} AND {span[1]:%Y%m}")
-            rows = rows.drop(*_PARTITION)
+            rows = rows.drop(*_PARTITION, "file")
         return rows.where(within("trade_date", *span)) if span else rows
 
-    def is_empty(self) -> bool:
-        """Whether no month has been written."""
-        return not folders.numbered_children(self.spark, self.path, "year")
+    def is_new(self) -> bool:
+        """Whether no write has completed."""
+        return not self._manifests()
 
     def next_run_id(self) -> int:
         """A run id above all stored ones."""
-        self._finish_stopped_merges()
-        return 1 if self.is_empty() else self.read().selectExpr("coalesce(max(run_id), 0) + 1").first()[0]
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole store."""
-        folders.require_only_partitions(self.spark, self.path, "year")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files, without touching earlier ones."""
-        self._finish_stopped_merges()
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def merge(self, rows: DataFrame) -> None:
-        """Replace the branch-months that ``rows`` touch and keep everything else.
-
-        Spark replaces a month by removing its folder and moving the new one in. So that a stop between the
-        two loses nothing, the months' new content goes to a journal first, from which the next write repairs
-        the store.
-        """
-        self._finish_stopped_merges()
-        if self.is_empty():
-            self._replace_months(rows)
-            return
-        journal = folders.next_numbered_child(self.spark, self._journals, "merge")
-        with folders.kept_on_failure(self.spark, journal):
-            rows.write.parquet(f"{journal}/new")
-            touched = touched_months(folders.read_table(self.spark, f"{journal}/new", self.schema))
-            months = [f"{row.month_start:%Y%m}" for row in touched.select("month_start").distinct().collect()]
-            neighbors = self._with_partitions().where(f"year * 100 + month IN ({', '.join(months) or 'NULL'})")
-            in_months(neighbors.drop(*_PARTITION), touched, keep=False).write.parquet(f"{journal}/kept")
-            folders.touch(self.spark, f"{journal}/_READY")
-            self._apply(journal)
-
-    @property
-    def _journals(self) -> str:
-        return f"{self.path}/_journals"
-
-    def _stopped_merges(self) -> list[str]:
-        """The journals that were complete but not wholly applied."""
-        numbers = folders.numbered_children(self.spark, self._journals, "merge")
-        journals = [f"{self._journals}/merge={number}" for number in numbers]
-        ready = [journal for journal in journals if folders.exists(self.spark, f"{journal}/_READY")]
-        return [journal for journal in ready if not folders.exists(self.spark, f"{journal}/_APPLIED")]
-
-    def _finish_stopped_merges(self) -> None:
-        for journal in self._stopped_merges():
-            self._apply(journal)
-
-    def _apply(self, journal: str) -> None:
-        self._replace_months(self.spark.read.schema(self.schema).parquet(f"{journal}/new", f"{journal}/kept"))
-        folders.touch(self.spark, f"{journal}/_APPLIED")
-
-    def _replace_months(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _with_partitions(self) -> DataFrame:
-        return folders.read_table(self.spark, self.path, f"{self.schema}, year int, month int")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives each month one file, and splits a month that is too large for one task."""
+        last_run_id = next(iter(self._manifests().values()), _Manifest(0)).last_run_id
+        if last_run_id is None:
+            (last_run_id,) = self.read().selectExpr("coalesce(max(run_id), 0)").first()
+        return last_run_id + 1
+
+    def replace(self, rows: DataFrame, run_id: int | None = None) -> None:
+        """Make ``rows`` the whole store. They may come from the store itself."""
+        self._publish(self._new_commit(rows), _Manifest(run_id, retires_all=True))
+
+    def append(self, rows: DataFrame, run_id: int | None = None) -> None:
+        """Add ``rows`` and keep all earlier ones."""
+        self._publish(self._new_commit(rows), _Manifest(run_id))
+
+    def merge(self, rows: DataFrame, run_id: int | None = None) -> None:
+        """Replace the branch-months that ``rows`` touch. Only the files that hold one of them are written again."""
+        commit, retired = self._new_commit(rows), []
+        if not self.is_new():
+            touched = materialize(self._scan([commit]).select("branch", *_PARTITION).distinct())
+            months = [str(row[0]) for row in touched.selectExpr("year * 100 + month").distinct().collect()]
+            stored = self._live_rows().where(f"year * 100 + month IN ({', '.join(months) or 'NULL'})")
+            retired = self._carry_over(stored, touched, commit)
+        self._publish(commit, _Manifest(run_id, retired))
+
+    def replace_branches(self, branches: DataFrame, rows: DataFrame, run_id: int | None = None) -> None:
+        """Replace all stored rows of each distinct ``branch`` in ``branches`` by ``rows``, which need not have any."""
+        commit = self._new_commit(rows)
+        self._publish(commit, _Manifest(run_id, self._carry_over(self._live_rows(), branches.select("branch"), commit)))
+
+    def _carry_over(self, stored: DataFrame, outdated: DataFrame, commit: str) -> list[str]:
+        """Name the files that hold an ``outdated`` key, and copy their other rows into the commit."""
+        keys, (lowest, highest) = outdated.columns, outdated.selectExpr("min(branch)", "max(branch)").first()
+        contents = stored.where(F.col("branch").between(lowest, highest)).select(*keys, "file").distinct()
+        files = sorted(row.file for row in contents.join(outdated, keys).select("file").distinct().collect())
+        if files:
+            others = lookup(stored.where(_is_one_of(files)), outdated, keys, "left_anti")
+            self._write(others.drop(*_PARTITION, "file"), commit)
+        return files
+
+    def _manifests(self) -> dict[str, _Manifest]:
+        """The completed commits that still count, by folder, newest first."""
+        found = {}
+        for number in reversed(folders.numbered_children(self.spark, self.path, "commit")):
+            commit = f"{self.path}/commit={number}"
+            if folders.exists(self.spark, f"{commit}/{_MANIFEST}"):
+                found[commit] = _Manifest(**json.loads(folders.read_small_file(self.spark, f"{commit}/{_MANIFEST}")))
+                if found[commit].retires_all:
+                    break
+        return found
+
+    def _live_rows(self) -> DataFrame:
+        if manifests := self._manifests():
+            retired = [name for manifest in manifests.values() for name in manifest.retired_files]
+            return self._scan(manifests).where(f"NOT {_is_one_of(retired)}")
+        if folders.numbered_children(self.spark, self.path, "commit"):
+            raise ValueError(f"No write to {self.path} has completed.")
+        return self._scan([self.path])
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, year int, month int").option("basePath", self.path)
+        return reader.parquet(*paths).select("*", *named(file=_FILE)).drop("commit")
+
+    def _new_commit(self, rows: DataFrame) -> str:
         if folders.is_table(self.path):
             raise ValueError(f"{self.path} is a plain table and can only be read.")
-        is_arranged = "month_start" in rows.columns
-        day = "month_start" if is_arranged else "trade_date"
-        dated = rows.select("*", *named(year=f"year({day})", month=f"month({day})")).drop("month_start")
-        if not is_arranged:
-            dated = rebalance(dated, *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
-        return dated.write.partitionBy(*_PARTITION)
+        folders.require_only_partitions(self.spark, self.path, "commit")
+        commit = folders.next_numbered_child(self.spark, self.path, "commit")
+        self._write(rows, commit)
+        return commit
+
+    def _write(self, rows: DataFrame, commit: str) -> None:
+        """Rebalancing gives each month one file, and splits a month that is too large for one task."""
+        if "year" in rows.columns:
+            arranged = under_settings(rows, _OPEN_MONTHS)
+        else:
+            dated = rows.select("*", *named(year="year(trade_date)", month="month(trade_date)"))
+            arranged = rebalance(dated, *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
+        arranged.write.mode("append").partitionBy(*_PARTITION).parquet(commit)
+
+    def _publish(self, commit: str, manifest: _Manifest) -> None:
+        folders.publish_small_file(self.spark, f"{commit}/{_MANIFEST}", json.dumps(asdict(manifest)))
+
+
+def _is_one_of(files: list[str]) -> str:
+    """A condition that Spark checks per file, before it opens any."""
+    return f"file IN ({', '.join(map(repr, files))})" if files else "false"

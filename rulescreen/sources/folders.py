@@ -1,7 +1,7 @@
 """Looking at folders through the cluster's own file system client."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -70,27 +70,32 @@ def is_partitioned_by(spark: SparkSession, folder: str, column: str) -> bool:
 
 
 def require_only_partitions(spark: SparkSession, folder: str, column: str) -> None:
-    """Refuse to replace a folder that holds anything visible but ``column=value`` subfolders."""
+    """Refuse to write to a folder that holds anything visible but ``column=value`` subfolders."""
     for name in child_names(spark, folder):
         if not name.startswith(("_", ".", f"{column}=")):
-            raise ValueError(f"{folder} is not a store that can be replaced: it holds {name}.")
+            raise ValueError(f"{folder} is not a store that can be written: it holds {name}.")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, True).close()
-
-
-@contextmanager
-def kept_on_failure(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Create a new folder for the block's own files, and remove it again only if the block succeeds."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
     file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
     file_system.mkdirs(location)
-    yield
-    file_system.delete(location, True)
+
+
+def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file that appears complete or not at all."""
+    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -14,9 +14,10 @@ def write_csv_per_key(
 ) -> None:
     """Replace the file of every key in ``rows`` with the given ``columns``, oldest ``trade_date`` first.
 
-    Files appear whole or not at all. Other keys' files stay unless ``keep_other_keys`` is false.
+    Each key's rows must be in one partition. Files appear whole or not at all. Other keys' files stay unless
+    ``keep_other_keys`` is false.
     """
-    by_key = spread(rows.withColumn(key, F.expr(to_folder_name(key))), key).sortWithinPartitions(key, "trade_date")
+    by_key = rows.withColumn(key, F.expr(to_folder_name(key))).sortWithinPartitions(key, "trade_date")
     (
         by_key.selectExpr(key, *[f"{value} AS `{name}`" for name, value in columns.items()])
         .write.mode("overwrite")
@@ -35,7 +36,7 @@ def read_csv_per_key(spark: SparkSession, folder: str, key: str, schema: str) ->
 def write_branch_histories(daily: DataFrame, folder: str) -> None:
     """Replace an export of daily factors with one file for each branch in ``daily``."""
     columns = {"date": "string(trade_date)", "trade_returns_day": "trade_returns_day"}
-    write_csv_per_key(daily, folder, "branch", columns, keep_other_keys=False)
+    write_csv_per_key(spread(daily, "branch"), folder, "branch", columns, keep_other_keys=False)
 
 
 def read_branch_histories(spark: SparkSession, folder: str) -> DataFrame:

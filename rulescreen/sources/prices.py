@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import schemas
 from rulescreen.functions.dates import format_bar_day
-from rulescreen.functions.sql import named
+from rulescreen.functions.numeric import whole_number
+from rulescreen.functions.sql import computed_once, named
+from rulescreen.functions.text import from_folder_name
+from rulescreen.session import spread
 from rulescreen.sources.folders import FILE_NAME, is_partitioned_by, is_table, read_table
-from rulescreen.sources.keyed_csv import read_csv_per_key, write_csv_per_key
+from rulescreen.sources.keyed_csv import write_csv_per_key
 
 # The header of a bar file, and where each column comes from.
 BAR_FILE_COLUMNS = {
@@ -17,7 +20,7 @@ BAR_FILE_COLUMNS = {
     "close": "close_price",
     "volume": "volume",
 }
-_BAR_FILE_SCHEMA = "date string, open double, high double, low double, close double, volume string"
+_PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -25,29 +28,40 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PAYLOADS)
 
 
+def read_ticker_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file with its ``file_name`` and ``csv_text``. A file in ``ticker=X`` goes by the name ``X.csv``."""
+    if is_partitioned_by(spark, folder, "ticker"):
+        schema, name = "value string, ticker string", f"concat({from_folder_name('ticker')}, '.csv')"
+    else:
+        schema, name = "value string", FILE_NAME
+    files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.csv")
+    return files.select(*named(file_name=name, csv_text="value"))
+
+
 def read_bar_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Unvalidated bar lines, from a folder that ``write_bars`` keeps or one of plain ``<TICKER>.csv`` files."""
+    """Unvalidated bar lines, from a folder that ``write_bars`` keeps or one of plain ``<TICKER>.csv`` files.
+
+    Each file is read by the names in its own header, in any order and letter case. A missing column is null, so a
+    file without dates or closes gives only bad lines.
+    """
     if is_table(path):
         return read_table(spark, path, schemas.BAR_LINES)
-    if is_partitioned_by(spark, path, "ticker"):
-        rows = read_csv_per_key(spark, path, "ticker", _BAR_FILE_SCHEMA)
-        # These files hold each day once, so the order of their lines decides nothing.
-        origin = named(line_no="0L", ticker="ticker")
-    else:
-        rows = spark.read.csv(path, _BAR_FILE_SCHEMA, header=True, multiLine=True, pathGlobFilter="*.csv")
-        rows = rows.where(f"_metadata.file_name <> '{schemas.LEDGER_FILE}'")
-        ticker = rf"regexp_replace({FILE_NAME}, r'\.csv$', '')"
-        origin = named(line_no="monotonically_increasing_id()", ticker=ticker)
-    return rows.select(
-        *origin,
-        *named(
-            date_text="date",
-            open_price="open",
-            high_price="high",
-            low_price="low",
-            close_price="close",
-            volume="coalesce(try_cast(volume AS bigint), try_cast(try_cast(volume AS double) AS bigint))",
-        ),
+    header = r"transform(split(lower(get(lines, 0)), ','), name -> btrim(name, ' ﻿'))"
+    places = {f"{name}_no": f"int(array_position({header}, '{name}')) - 1" for name in BAR_FILE_COLUMNS}
+    prices = {BAR_FILE_COLUMNS[name]: f"try_cast(get(fields, {name}_no) AS double)" for name in _PRICE_COLUMNS}
+    # Two spellings of a ticker are two files, whose lines must not tie.
+    line_no = "shiftleft(bigint(place), 32) + crc32(file_name)"
+    origin = named(line_no=line_no, ticker="left(file_name, length(file_name) - length('.csv'))")
+    volume = whole_number("get(fields, volume_no)")
+    return (
+        read_ticker_files(spark, path)
+        .where(f"file_name <> '{schemas.LEDGER_FILE}'")
+        .select("file_name", computed_once(lines=r"""split(replace(csv_text, '"', ''), '\r?\n')"""))
+        .select("*", computed_once(**places))
+        .selectExpr("file_name", *places, "posexplode(lines) AS (place, line)")
+        .where("place > 0 AND line <> ''")
+        .select("*", *named(fields="split(line, ',')"))
+        .select(*origin, *named(date_text="nullif(get(fields, date_no), '')", **prices, volume=volume))
     )
 
 
@@ -55,4 +69,4 @@ def write_bars(bars: DataFrame, folder: str) -> None:
     """Replace the whole history of every ticker in ``bars``; other tickers keep their files."""
     if not is_partitioned_by(bars.sparkSession, folder, "ticker"):
         raise ValueError(f"{folder} holds other files than ticker folders. Import them into a new bar folder first.")
-    write_csv_per_key(bars, folder, "ticker", BAR_FILE_COLUMNS)
+    write_csv_per_key(spread(bars, "ticker"), folder, "ticker", BAR_FILE_COLUMNS)

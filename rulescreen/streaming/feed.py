@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulescreen.session import session_with
+
 _REPLAY_ROWS_PER_TASK = 10_000_000
 
 
@@ -25,7 +27,7 @@ class Feed:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The landed rows as a stream."""
         if self.state_partitions:
-            spark = _with_shuffle_partitions(spark, self.state_partitions)
+            spark = session_with(spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)})
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing)
 
     def run(self, updates: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str) -> None:
@@ -42,13 +44,3 @@ def replay(rows: DataFrame, landing: str, batches: int) -> Feed:
     rows.write.option("maxRecordsPerFile", math.ceil(row_count / (batches * tasks))).parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     return Feed(landing, files_per_batch=max(1, math.ceil(files / batches)), state_partitions=tasks)
-
-
-def _with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A session like the caller's, whose own settings stay untouched."""
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            own.conf.set(name, value)
-    own.conf.set("spark.sql.shuffle.partitions", partitions)
-    return own

@@ -35,7 +35,7 @@ def stream_price_refresh(spark: SparkSession, feed: Feed, today: date, output: s
     def on_batch(payloads: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_payloads(payloads, today))
         rejected.upsert(rejected_payloads(parsed), batch_id)
-        stored = histories.read(before=batch_id).select("ticker", *named(stored="struct(fetched_at, payload_id)"))
+        stored = histories.read(before_batch=batch_id).select("ticker", *named(stored="struct(fetched_at, payload_id)"))
         arrived = newest_usable(parsed).join(stored, "ticker", "left")
         newer = arrived.where("stored IS NULL OR struct(fetched_at, payload_id) > stored")
         histories.upsert(newer.drop("stored"), batch_id)

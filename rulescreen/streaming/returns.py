@@ -1,33 +1,43 @@
 """Streams of daily returns from evaluator runs.
 
-Both jobs group by branch and month in the state store, which resolves repeats and restatements and emits
-just the months that a batch touched.
+Neither job keeps state in Spark. A batch is filed by month, and repeats and restatements are resolved against the
+filed rows of just the months that it touched.
 """
 
-from dataclasses import replace
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import schemas
-from rulescreen.functions.dates import month_end
+from rulescreen.functions.dates import month_of, month_starts
 from rulescreen.functions.sql import named, sorted_list
 from rulescreen.operators import daily
-from rulescreen.operators.walk import walk_winners, window_bounds
-from rulescreen.session import materialize
-from rulescreen.settings import GEOMETRIC_WALK, Walk
+from rulescreen.operators.walk import pick_winners, score_windows, window_bounds
+from rulescreen.session import materialize, rebalance
+from rulescreen.settings import GEOMETRIC_WALK, AnchorWindows, Walk
+from rulescreen.sources.folders import child_names
 from rulescreen.sources.monthly_store import monthly_store
 from rulescreen.sources.versioned import VersionedTable
 from rulescreen.streaming.feed import Feed
 
 _METRICS = f"branch string, month_year string, trading_days bigint, {schemas.CELL_VALUES}"
-_RULE_MONTHS = "branch string, month_start date, dates array<date>, factors array<double>"
 _LEADERS = "anchor date, leaders array<struct<rank int, branch string, cagr_back double, romad_back double>>"
 
 
 def stream_monthly_metrics(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Keep a monthly store current as daily returns land; return its cells."""
-    store = monthly_store(spark, f"{output}/monthly_metrics", _METRICS)
-    feed.run(daily.monthly_metrics(daily.rule_months(feed.read(spark, schemas.DAILY_RETURNS))), store.upsert, output)
+    filed, store = _FiledDays(spark, f"{output}/days"), monthly_store(spark, f"{output}/monthly_metrics", _METRICS)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        batch, months = filed.add(rows)
+        if months:
+            touched = daily.in_months(filed.of(months), daily.touched_months(batch))
+            store.upsert(daily.monthly_metrics(daily.rule_months(touched)), batch_id)
+
+    feed.run(feed.read(spark, schemas.DAILY_RETURNS), on_batch, output)
     return store.read()
 
 
@@ -38,28 +48,56 @@ def stream_anchor_leaders(spark: SparkSession, feed: Feed, output: str, walk: Wa
     """
     if walk.strict:
         raise ValueError("Leaders depend on back windows only, which is not true of a strict walk.")
-    months = VersionedTable(spark, f"{output}/rule_months", ("branch", "month_start"), _RULE_MONTHS)
+    filed = _FiledDays(spark, f"{output}/days")
     leaders = VersionedTable(spark, f"{output}/leaders", ("anchor",), _LEADERS)
 
-    def on_batch(changed_months: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed_months)
-        months.upsert(changed.sortWithinPartitions("month_start"), batch_id)
-        first, last = changed.selectExpr("min(month_start)", "max(month_start)").first()
-        touched = [w.anchor for w in walk.windows if first and first < w.anchor and w.back_start <= month_end(last)]
-        if touched:
-            touched_walk = replace(walk, first_anchor=touched[0], last_anchor=touched[-1])
-            leaders.upsert(_leader_lists(months.read(), touched_walk), batch_id)
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        _, months = filed.add(rows)
+        if stretches := _touched_stretches(walk, months):
+            needed = {month for stretch in stretches for windows in stretch.windows for month in _back_months(windows)}
+            leaders.upsert(_leader_lists(daily.rule_months(filed.of(needed)), stretches), batch_id)
 
-    feed.run(daily.rule_months(feed.read(spark, schemas.DAILY_RETURNS)), on_batch, output)
+    feed.run(feed.read(spark, schemas.DAILY_RETURNS), on_batch, output)
     rows = leaders.read().selectExpr("anchor", "inline(leaders)")
     return rows.select("anchor", "branch", "rank", "cagr_back", "romad_back")
 
 
-def _leader_lists(months: DataFrame, walk: Walk) -> DataFrame:
-    """One row for every anchor of the walk, so that an anchor that lost all its leaders is replaced too."""
-    winners = walk_winners(months, walk).select(
+@dataclass(frozen=True)
+class _FiledDays:
+    """All rows that have arrived, in a folder per month. A repeated batch only adds copies, which count once."""
+
+    spark: SparkSession
+    folder: str
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, set[date]]:
+        """File a batch, and return it with its months."""
+        batch = materialize(rows.select("*", *named(month_start=month_of("trade_date"))))
+        by_month = rebalance(batch, "month_start").sortWithinPartitions("month_start", "branch")
+        by_month.write.mode("append").partitionBy("month_start").parquet(self.folder)
+        return batch, {row.month_start for row in batch.select("month_start").distinct().collect()}
+
+    def of(self, months: Iterable[date]) -> DataFrame:
+        """The rows of some months, at least one of which has any. No other month's folder is listed or opened."""
+        names = {f"month_start={month}" for month in months}.intersection(child_names(self.spark, self.folder))
+        return self.spark.read.schema(schemas.DAILY_RETURNS).parquet(*(f"{self.folder}/{name}" for name in names))
+
+
+def _back_months(windows: AnchorWindows) -> list[date]:
+    return month_starts(windows.back_start, windows.anchor - timedelta(1))
+
+
+def _touched_stretches(walk: Walk, months: set[date]) -> list[Walk]:
+    """The anchors whose back windows hold one of the months, as one walk per unbroken stretch of them."""
+    by_touch = groupby(walk.windows, lambda windows: not months.isdisjoint(_back_months(windows)))
+    stretches = [list(windows) for is_touched, windows in by_touch if is_touched]
+    return [replace(walk, first_anchor=own[0].anchor, last_anchor=own[-1].anchor) for own in stretches]
+
+
+def _leader_lists(months: DataFrame, stretches: list[Walk]) -> DataFrame:
+    """One row for every anchor of the stretches, so that an anchor that lost all its leaders is replaced too."""
+    winners = pick_winners(score_windows(months, *stretches), stretches[0]).select(
         "anchor", "rank", "branch", *named(cagr_back="back_cagr", romad_back="back_romad")
     )
-    anchors = window_bounds(months.sparkSession, [walk]).select("anchor")
+    anchors = window_bounds(months.sparkSession, stretches).select("anchor")
     listed = sorted_list("rank", "branch", "cagr_back", "romad_back", where="rank IS NOT NULL")
     return winners.unionByName(anchors, allowMissingColumns=True).groupBy("anchor").agg(*named(leaders=listed))
