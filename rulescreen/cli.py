@@ -14,7 +14,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import queries
-from rulescreen.plans import evaluation, grid, indicators, prices, rebuild, screening, stores, walk_forward
+from rulescreen.plans import (
+    evaluation,
+    grid,
+    indicators,
+    nightly,
+    prices,
+    publishing,
+    rebuild,
+    screening,
+    stores,
+    walk_forward,
+)
 from rulescreen.session import build_session
 from rulescreen.streaming import prices as price_streams
 from rulescreen.streaming import returns as return_streams
@@ -66,16 +77,22 @@ JOBS = (
     stores.compact_daily_store,
     stores.rebuild_monthly_store,
     stores.merge_run_into_monthly_store,
+    stores.compact_monthly_store,
     stores.export_winner_histories,
     stores.export_wide_shards,
+    publishing.publish_ticker_files,
+    publishing.publish_rule_files,
     screening.back_forward_report,
+    screening.back_forward_filled,
     screening.back_forward_gross,
     screening.screen_full_grid,
+    screening.screen_all_indicators,
     walk_forward.walk_forward,
     walk_forward.walk_forward_averages,
     walk_forward.single_anchor,
     walk_forward.merge_walk_summaries,
     rebuild.full_rebuild,
+    nightly.nightly_update,
     price_streams.stream_price_refresh,
     price_streams.stream_latest_rsi,
     price_streams.stream_signal_changes,

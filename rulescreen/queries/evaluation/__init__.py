@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen.operators import rule_studies, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
-from rulescreen.plans import evaluation, grid, stores
+from rulescreen.plans import evaluation, grid, publishing, stores
 from rulescreen.queries.tables import Tables
 from rulescreen.session import materialize, meanwhile, scratch_folder
 from rulescreen.sources.daily_store import DailyStore
@@ -53,6 +53,13 @@ def evaluate_custom_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_custom_indicators(spark, *paths)
 
 
+def publish_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily CSV files and wide monthly shards of all listed rules hold, whatever their indicator."""
+    output, indicators = scratch_folder(spark, "rule-files"), Tables(spark, data_dir).path("indicator_files")
+    folders = f"{output}/histories", f"{output}/shards", output, indicators
+    return publishing.publish_rule_files(spark, *_list_and_prices(spark, data_dir), *folders)
+
+
 def current_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every listed rule's latest bar says to do next: enter, hold, exit or stay in cash."""
     evaluated = evaluation.evaluate_list(spark, *_list_and_prices(spark, data_dir))

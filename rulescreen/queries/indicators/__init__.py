@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescreen.operators import grid, rsi
-from rulescreen.plans import indicators
+from rulescreen.plans import indicators, publishing
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
 
@@ -25,6 +25,13 @@ def populate_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.populate_indicators(spark, paths.signal_list, paths.bars, scratch_folder(spark, "indicators"))
 
 
+def publish_ticker_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each plain ``<TICKER>.csv`` holds after all bars and indicators were published for tools outside Spark."""
+    paths, output = Tables(spark, data_dir).price_paths(), scratch_folder(spark, "ticker-files")
+    folders = f"{output}/data", f"{output}/indicator_data", output
+    return publishing.publish_ticker_files(spark, paths.bars, paths.signal_list, *folders)
+
+
 def scan_indicator_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-ticker indicator files, whose columns differ, as one long table."""
     files = Tables(spark, data_dir).path("indicator_files")

@@ -4,13 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulescreen.functions.dates import month_label
 from rulescreen.functions.sql import named
 from rulescreen.operators import bars, freshness, payloads, tickers
-from rulescreen.plans import prices
+from rulescreen.plans import nightly, prices
 from rulescreen.queries.tables import AS_OF, Tables
 from rulescreen.schemas import BAR_FIELDS
 from rulescreen.session import scratch_folder
+from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.ledger import read_ledger
+from rulescreen.sources.monthly_store import MONTH_KEY, monthly_store
 from rulescreen.sources.prices import read_bar_lines
 
 
@@ -94,6 +97,18 @@ def resume_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mark_refreshed(ledger, before_stop.unionByName(after_restart), "symbol")
 
 
+def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly store with the daily store's row counts, after a refresh and an update of the affected rules."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "nightly")
+    paths, returns, store = _imported_prices(tables, output), f"{output}/daily", f"{output}/monthly"
+    affected = nightly.nightly_update(spark, paths, tables.path("branch_list"), returns, store, AS_OF, output)
+    by_month = DailyStore(spark, returns).read().groupBy("branch", *named(month_year=month_label("trade_date")))
+    days = by_month.agg(*named(daily_rows="count(*)", signal_rows="count_if(condition_met = 1)"))
+    cells = monthly_store(spark, store).read().join(days, list(MONTH_KEY), "left")
+    marks = affected.select("branch", *named(recomputed="true"))
+    return cells.join(marks, "branch", "left").fillna({"daily_rows": 0, "signal_rows": 0, "recomputed": False})
+
+
 def _imported_prices(tables: Tables, output: str) -> prices.PricePaths:
     """Copy the stored bars and ledger to folders that a refresh may change."""
     given = tables.price_paths()

@@ -6,7 +6,10 @@ from rulescreen.operators import correlation, neighbors, split, split_studies
 from rulescreen.plans import screening
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
-from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT
+from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT, Split
+
+# Outside indicators mostly have short, recent histories.
+RECENT_SPLIT = Split("2024-01", "2024-03", "2024-04", "2024-06")
 
 
 def back_forward_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,19 @@ def screen_full_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_full_grid(spark, tables.grid_paths(), tables.path("price_bars"), output)
 
 
+def screen_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report on ``RECENT_SPLIT`` for the whole grid, with RSI and outside indicators competing."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "report")
+    folders = tables.path("price_bars"), tables.path("indicator_files"), f"{output}/store", output
+    return screening.screen_all_indicators(spark, tables.grid_paths(), *folders, RECENT_SPLIT)
+
+
+def survivorship_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report with absent months counted as idle, which shows the winners that the strict report misses."""
+    shards = Tables(spark, data_dir).path("monthly_shards")
+    return screening.back_forward_filled(spark, shards, scratch_folder(spark, "report"))
+
+
 def complete_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report's metrics for every rule that has all back months, before any screen or cut."""
     return Tables(spark, data_dir).split_metrics().drop("back_returns")

@@ -105,6 +105,11 @@ def walk_forward_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_studies.portfolio_equity(_rule_months(spark, data_dir), GEOMETRIC_WALK)
 
 
+def winner_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily target weight and order per traded ticker of one portfolio that follows each month's winners."""
+    return walk_studies.target_weights(Tables(spark, data_dir).read("daily_returns"), GEOMETRIC_WALK)
+
+
 def winner_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the set of winners changes from one anchor to the next."""
     return walk_studies.winner_turnover(_rule_months(spark, data_dir), GEOMETRIC_WALK)
