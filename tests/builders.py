@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulescreen import schemas
 
@@ -98,3 +99,14 @@ def random_walk(count: int, seed: object) -> list[float]:
     while len(closes) < count:
         closes.append(round(closes[-1] * (1 + steps.gauss(0.004, 0.03)), 2))
     return closes
+
+
+def stop(*_arguments: object, **_keywords: object) -> None:
+    """Stands in for the step at which a job is stopped."""
+    raise InterruptedError
+
+
+def failing_late(rows: DataFrame) -> DataFrame:
+    """The rows with a first column that raises an error behind their last shuffle."""
+    failure = F.when(F.spark_partition_id() >= 0, F.raise_error("made-up failure")).otherwise(rows[0])
+    return rows.repartition(2).withColumn(rows.columns[0], failure)

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB results and with each other."""
 
+from collections.abc import Iterable
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -43,6 +45,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not len(wrong), f"{name} differs in {len(wrong)} rows, such as {shown[0]} instead of {shown[1]}"
 
 
+def assert_rows_are(actual: pa.Table, expected: Iterable[tuple]) -> None:
+    """Like ``assert_same_rows``, for tuples in the order of the table's columns."""
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema))
+
+
 def _signature(rows: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id, getattr(field.type, "value_type", None)) for field in rows.schema]
 

@@ -101,6 +101,8 @@ def _payloads() -> list[tuple]:
         {"date": "2023-01-08", "adjclose": 4}, "{\\"date\\": \\"2023-01-04\\", \\"adjClose\\": 4}",
         {"volume": 9007199254740993, "adjClose": 2.5, "extra": {"date": 1}, "date": "2023-01-09"},
         {"date": "2023-01-10", "adjClose": 1e-3, "volume": 1e19, "open": -2},
+        {"date": "2023-01-13", "adjClose": 1, "volume": 9.223372036854775808E18},
+        {"date": "2023-01-14", "adjClose": 1, "volume": 9223372036854775807},
         {"date": "2023-01-11", "adjClose": 3, "volume": -500.9}, {"date": "2023-01-12", "adjClose": 3, "volume": 500.9}
     ] }\n"""
     broken = [None, "", " ", "[]", "{}", "null", "<html></html>", '{"historical": {}}', '{"historical": []}']

@@ -53,9 +53,10 @@ def test_long_paths_reach_their_roots(spark):
     assert sorted(follow_to_roots(pointers).collect()) == expected
 
 
-def test_shuffled_chains_are_found_as_components(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 30, 1000])
+def test_shuffled_chains_are_found_as_components(spark, edges_per_task):
     nodes = random.Random(2).sample(range(1000), 60)
     chains = [nodes[:40], nodes[40:58], nodes[58:]]
     edges = [edge for chain in chains for edge in zip(chain, chain[1:])]
-    labels = connected_components(frame(spark, edges + edges[:3], "node bigint, other bigint"))
+    labels = connected_components(frame(spark, edges + edges[:3], "node bigint, other bigint"), edges_per_task)
     assert dict(labels.collect()) == {node: min(chain) for chain in chains for node in chain}

@@ -6,7 +6,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from rulescreen.operators import similarity, store_audits
+from rulescreen.functions.sql import named
+from rulescreen.operators import signal_sets, similarity, store_audits
 from rulescreen.queries import daily_store, statistics
 from tests.builders import day, frame
 from tests.compare import back_returns, defined_result, run_sql
@@ -63,6 +64,25 @@ def test_twins_are_true_rivals_and_nearly_always_among_the_best(spark, any_dir):
     assert sum(hits) >= int(0.95 * len(hits))
 
 
+def test_among_dense_sets_twins_are_found_and_twice_the_rules_cost_far_less_than_four_times(spark, monkeypatch):
+    compared, similar_pairs = defaultdict(int), signal_sets.similar_pairs
+
+    def counting(pairs, sets, threshold):
+        compared[sets.count()] += pairs.select("node", "other").distinct().count()
+        return similar_pairs(pairs, sets, threshold)
+
+    monkeypatch.setattr(signal_sets, "similar_pairs", counting)
+    # Made-up rules that fire on 85 percent of days. Each shares draws with one other, for a similarity of 0.87.
+    draw = "if(pmod(hash(rule div 2, day, 1), 100) < 55, hash(rule div 2, day, 2), hash(rule, day, 3))"
+    columns = named(branch="concat('rsi-2-T', rule, '-<-80-1-B')", trade_date="date_from_unix_date(day)")
+    for rules in (300, 600):
+        days = spark.range(rules * 800).select(*named(rule="id div 800", day="int(id % 800)"))
+        twins = similarity.nearest_twins(days.select(*columns, *named(condition_met=f"int(pmod({draw}, 100) < 85)")))
+        assert twins.where("similarity > 0.82").count() >= 0.95 * rules
+    assert compared[600] < 3.3 * compared[300]
+    assert compared[600] < 0.3 * 600**2
+
+
 @pytest.mark.parametrize("threshold", [Fraction(9, 10), Fraction(3, 4)])
 def test_families_of_sets_near_the_threshold_match_comparing_all_pairs(spark, threshold):
     draw, sets = np.random.default_rng(4), {}

@@ -3,8 +3,10 @@
 import pytest
 
 from rulescreen.cli import ready_made_queries
+from rulescreen.operators.neighbors import neighbor_robustness
 from rulescreen.operators.walk import walk_forward
-from rulescreen.plans.evaluation import evaluate_list
+from rulescreen.plans.evaluation import evaluate_branches, evaluate_list
+from rulescreen.plans.indicators import populate_indicators
 from rulescreen.plans.walk_forward import read_rule_months
 from rulescreen.queries.tables import Tables
 from rulescreen.settings import GEOMETRIC_WALK
@@ -41,6 +43,51 @@ def test_rules_fan_out_after_the_last_shuffle_and_python_only_computes_rsi(spark
     assert "open_price" not in plan
 
 
+@pytest.fixture
+def write_plan(spark):
+    """The executed plan of the only write into a folder."""
+
+    def find(folder):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(store.executionsCount() - 30, 0), 30)
+        plans = (recent.apply(number).physicalPlanDescription() for number in range(recent.size()))
+        (plan,) = (plan for plan in plans if f"InsertIntoHadoopFsRelationCommand file:{folder}" in plan)
+        return plan.split("== Initial Plan ==")[0]
+
+    return find
+
+
+def test_the_daily_store_is_written_without_a_sort_or_shuffle_after_the_fan_out(spark, odd_dir, tmp_path, write_plan):
+    paths = map(Tables(spark, odd_dir).path, ("branch_list", "price_bars"))
+    evaluate_branches(spark, *paths, f"{tmp_path}/store", str(tmp_path))
+    after_fan_out, _ = write_plan(f"{tmp_path}/store").split("inline(members")
+    assert "Sort" not in after_fan_out
+    assert "Exchange" not in after_fan_out
+
+
+def test_indicators_are_computed_once_and_not_shuffled_afterwards(spark, odd_dir, tmp_path, write_plan, plan_of):
+    paths = map(Tables(spark, odd_dir).path, ("signal_tickers", "price_bars"))
+    bank = populate_indicators(spark, *paths, str(tmp_path))
+    for plan in (write_plan(f"{tmp_path}/indicators"), plan_of(bank)):
+        assert "Exchange" not in plan
+        assert "MapInArrow" not in plan
+
+
+def test_branches_are_sketched_before_the_first_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(ready_made_queries()["approx_active_branches"](spark, odd_dir))
+    assert "partial_theta_sketch_agg" in plan.rpartition("Exchange")[2]
+
+
+def test_a_crowded_cell_of_neighbors_is_lined_up_in_slices(spark, plan_of):
+    ids = "concat('rsi-2-A-<-20.', lpad(string(id), 4, '0'), '-1-B') AS branch"
+    robustness = neighbor_robustness(spark.range(2000).selectExpr(ids, "double(id) AS back_cagr"))
+    row_windows = [line for line in plan_of(robustness).splitlines() if "Window" in line and "row_id" in line]
+    assert row_windows
+    assert all("slice_no" in line for line in row_windows)
+    assert sorted(robustness.collect())[0][1:] == (0, 1999, 1000, 1)
+
+
 @pytest.mark.parametrize(
     "name",
     ["generate_branches", "clean_monthly_metrics", "neighbor_robustness", "winner_correlation", "walk_window_coverage"],

@@ -1,4 +1,4 @@
-"""Every ready-made query that SQL can state returns exactly what its SQL does."""
+"""Every ready-made query returns what its SQL does, and on the hand-built tables what plain loops do."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -9,12 +9,14 @@ import pytest
 from rulescreen.cli import ready_made_queries
 from rulescreen.queries.definitions import defined_names
 from tests.builders import NAN
-from tests.compare import assert_same_rows, defined_result
+from tests.compare import assert_rows_are, assert_same_rows, defined_result
 from tests.odd_tables import write_empty_tables
+from tests.plain_loops import PLAIN_LOOPS
 
 QUERIES = ready_made_queries()
 STATED = sorted(set(QUERIES) & set(defined_names()))
-CASES = [(tables, name) for tables in ("generated", "odd") for name in STATED] + [("empty", name) for name in QUERIES]
+CHECKED = {"generated": STATED, "odd": sorted({*STATED, *PLAIN_LOOPS}), "empty": sorted(QUERIES)}
+CASES = [(tables, name) for tables, names in CHECKED.items() for name in names]
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +25,13 @@ def outcomes(request, spark, data_dir, odd_dir, tmp_path_factory) -> Iterator[di
     folders = {"generated": data_dir, "odd": odd_dir, "empty": write_empty_tables(tmp_path_factory.mktemp("empty"))}
 
     def check(tables: str, name: str) -> None:
-        result = QUERIES[name](spark, folders[tables])
+        result = QUERIES[name](spark, folders[tables]).toArrow()
         if name in STATED:
             assert_same_rows(result, defined_result(name, folders[tables]))
-        else:
-            assert result.collect() == []
+        if name in PLAIN_LOOPS and tables != "generated":
+            assert_rows_are(result, PLAIN_LOOPS[name](folders[tables]))
+        elif name not in STATED:
+            assert result.num_rows == 0
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_result"]
     pool = ThreadPoolExecutor(5)

@@ -44,6 +44,16 @@ def test_updates_equal_a_full_computation_however_they_are_cut_or_repeated(spark
     assert_same_rows(series.values(), rsi_table(closes, RSI_PERIODS).where(F.col("trade_date") >= day(10)))
 
 
+def test_a_late_or_corrected_bar_recomputes_its_ticker_from_there_on(spark, tmp_path):
+    final = closes_of(spark, LATE=[10, 11, 9, 12, 13, 14], FIXED=[5, 6, 7, 4, None, 8], CALM=[3, 2, 4, 3, 5, 4])
+    series = IncrementalRsi(spark, str(tmp_path))
+    series.start(closes_of(spark, LATE=[10, 11, None, 12], FIXED=[5, 6, 7, 40], CALM=[3, 2, 4, 3]))
+    series.update(final.where(F.col("trade_date").between(day(2), day(4))))
+    series.update(final.where(F.col("trade_date") == day(5)))
+    changed = "day(trade_date) > CASE ticker WHEN 'LATE' THEN 2 WHEN 'FIXED' THEN 3 ELSE 4 END"
+    assert_same_rows(series.values(), rsi_table(final, RSI_PERIODS).where(changed))
+
+
 def test_indicator_files_are_replaced_and_read_back(spark, tmp_path):
     signals = write_lines(tmp_path / "signals.txt", "aaa", "GONE")
     for closes in ([1.0, 2.0, 3.0, 4.0], [10.0, 12.5, 10.0]):

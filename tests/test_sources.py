@@ -7,15 +7,17 @@ from pyspark.errors import AnalysisException
 from rulescreen import schemas
 from rulescreen.operators import bars, indicator_files, monthly
 from rulescreen.plans.evaluation import build_monthly_gross_store, build_monthly_store
+from rulescreen.plans.prices import load_bars
+from rulescreen.plans.screening import back_forward_gross, back_forward_report
 from rulescreen.plans.stores import export_wide_shards
 from rulescreen.queries.tables import Tables
 from rulescreen.sources.indicators import read_indicator_files
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.ledger import read_ledger, write_ledger
-from rulescreen.sources.monthly_store import read_cells
+from rulescreen.sources.monthly_store import monthly_store, read_cells
 from rulescreen.sources.prices import read_bar_lines, write_bars
 from rulescreen.sources.versioned import SNAPSHOT_INTERVAL, VersionedTable
-from tests.builders import INF, NAN, bar_line, day, frame, read_lines, write_lines
+from tests.builders import INF, NAN, bar_line, day, failing_late, frame, read_lines, write_lines
 from tests.compare import assert_same_rows
 
 BAR_HEADER = "date,open,high,low,close,volume"
@@ -83,17 +85,50 @@ def test_an_export_of_histories_replaces_the_earlier_one(spark, tmp_path):
     assert read_lines(tmp_path / "branch=rsi-2-A.X-<-5-1-B")[:2] == ["date,trade_returns_day", "2024-01-01,"]
 
 
-def test_upserts_can_be_repeated_and_snapshots_keep_every_key(spark, tmp_path):
+def test_upserts_write_only_their_rows_can_be_repeated_and_are_kept_by_a_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "table"), ("key",), "key string, value double")
     assert table.read().collect() == []
-    writes = [(0, "a", 1.0), (1, "b", 2.0), (2, "lost", 0.0), (2, "a", None)]
-    writes += [(SNAPSHOT_INTERVAL, "b", 3.0), (None, "c", 4.0)]
-    for version, *row in writes:
-        table.upsert(frame(spark, [row], table.schema), version)
-    assert dict(table.read().collect()) == {"a": None, "b": 3, "c": 4}
-    assert dict(table.read(before=2).collect()) == {"a": 1, "b": 2}
+    writes = [(0, "a", 1.0), (1, "b", 2.0), (2, "lost", 0.0), (2, "a", None), (15, "b", 3.0), (None, "c", 4.0)]
+    for batch, *row in writes:
+        table.upsert(frame(spark, [row], table.schema), batch)
+    assert spark.read.parquet(table.folder).count() == len(writes) - 1
+    assert dict(table.read(before_batch=2).collect()) == {"a": 1, "b": 2}
+    table.compact()
+    table.upsert(frame(spark, [("d", 5.0)], table.schema), 17, removed_keys=frame(spark, [("c",)], "key string"))
+    assert dict(table.read().collect()) == {"a": None, "b": 3, "d": 5}
     opened = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert opened == {f"version={SNAPSHOT_INTERVAL}", f"version={SNAPSHOT_INTERVAL + 1}"}
+    assert opened == {f"version={SNAPSHOT_INTERVAL}", f"version={SNAPSHOT_INTERVAL + 18}"}
+
+
+def test_a_failed_replacement_leaves_the_old_table_and_an_empty_one_empties_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ("key",), "key string")
+    table.replace(frame(spark, [("old",)], table.schema))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing_late(frame(spark, [("new",)], table.schema)))
+    assert table.read().collect() == [("old",)]
+    table.replace(frame(spark, [], table.schema))
+    assert table.read().collect() == []
+
+
+def test_bar_files_are_read_by_their_headers_and_bad_lines_are_quarantined(spark, tmp_path):
+    write_lines(tmp_path / "bars" / "A.csv", "date,close,open,high,low,volume", "20240101 00:00,4,1,2,3,5")
+    write_lines(tmp_path / "bars" / "B.csv", '\ufeffClose,extra, Date\r', '7,x,"20240101 00:00"\r', "8,x,tomorrow\r")
+    write_lines(tmp_path / "bars" / "C.csv", "date,price", "20240101 00:00,9")
+    clean = load_bars(spark, str(tmp_path / "bars"), str(tmp_path)).select("ticker", *schemas.BAR_FIELDS)
+    assert sorted(clean.collect()) == [("A", 1, 2, 3, 4, 5), ("B", None, None, None, 7, None)]
+    rejected = spark.read.parquet(str(tmp_path / "rejected_lines")).select("ticker", "date_text", "reason")
+    assert sorted(rejected.collect()) == [("B", "tomorrow", "bad_date"), ("C", "20240101 00:00", "bad_close")]
+
+
+def test_gross_returns_alone_cannot_be_screened_by_days_in_the_market(spark, tmp_path):
+    cells = frame(spark, [("a", "2010-02", 1.5)], schemas.MONTHLY_GROSS)
+    monthly_store(spark, str(tmp_path / "store"), schemas.MONTHLY_GROSS).replace(cells)
+    (tmp_path / "wide").mkdir()
+    pd.DataFrame({"month-year": ["2010-02"], "a": [1.5]}).to_parquet(tmp_path / "wide" / "1.parquet")
+    for source in (str(tmp_path / "store"), str(tmp_path / "wide")):
+        assert back_forward_gross(spark, source, str(tmp_path)).where("rank = 1").first()[:3] == ("a", 1, 1.5)
+        with pytest.raises(Exception, match="needs days in the market"):
+            back_forward_report(spark, source, str(tmp_path))
 
 
 @pytest.mark.parametrize("build", [build_monthly_store, build_monthly_gross_store])
@@ -101,11 +136,12 @@ def test_a_monthly_store_holds_each_branch_in_one_shard_and_feeds_the_reports(sp
     tables, store = Tables(spark, data_dir), str(tmp_path / "store")
     VersionedTable(spark, store, ("branch",), "branch string").upsert(frame(spark, [("stale",)], "branch string"), 3)
     cells = build(spark, tables.path("branch_list"), tables.path("price_bars"), store, str(tmp_path))
-    homes = spark.read.parquet(store).selectExpr("branch", "_metadata.file_name").distinct().collect()
+    homes = cells.selectExpr("branch", "input_file_name()").distinct().collect()
     assert len(homes) == len(dict(homes))
     assert "stale" not in dict(homes)
     columns = ("branch", "month_year", "gross_return")
-    assert_same_rows(read_cells(spark, store).select(*columns), cells.where(cells.gross_return < INF).select(*columns))
+    read_back = read_cells(spark, store, gross_suffices=build is build_monthly_gross_store)
+    assert_same_rows(read_back.select(*columns), cells.where(cells.gross_return < INF).select(*columns))
 
 
 def test_wide_shards_open_in_pandas_and_runs_are_not_mixed(spark, odd_dir, tmp_path):
@@ -117,7 +153,7 @@ def test_wide_shards_open_in_pandas_and_runs_are_not_mixed(spark, odd_dir, tmp_p
     assert pd.read_parquet(folder / "shard-1.parquet").set_index("month-year").loc["2010-01", "steady"] == 1.01
     columns = ("branch", "month_year", "gross_return")
     cells = monthly.usable_cells(Tables(spark, odd_dir).read("monthly_shards"))
-    assert_same_rows(read_cells(spark, str(folder)).select(*columns), cells.select(*columns))
+    assert_same_rows(read_cells(spark, str(folder), gross_suffices=True).select(*columns), cells.select(*columns))
 
 
 def test_wide_shards_from_pandas_are_read_and_empty_ones_skipped(spark, tmp_path):

@@ -91,3 +91,10 @@ def test_restatements_let_another_leader_in_or_leave_none(spark, land, tmp_path)
     first = [("a", day(0), 1, 1, 1.1), ("b", day(0), 1, 1, 1.1), ("a", day(40), 1, 1, 1.1), ("a", day(70), 1, 1, 1.1)]
     assert run(*first) == {2: "a", 3: "a", 4: "a"}
     assert run(("a", day(0), 2, 1, 0.9), ("a", day(40), 2, 1, 0.9)) == {2: "b", 4: "a"}
+
+
+def test_two_rows_decades_apart_rank_only_the_anchors_whose_windows_hold_them(spark, land, tmp_path):
+    rows = [("a", date(2000, 6, 15), 1, 1, 1.1), ("a", date(2023, 6, 15), 1, 1, 1.1)]
+    returns.stream_anchor_leaders(spark, land(rows, schemas.DAILY_RETURNS), str(tmp_path))
+    written = sorted(row.anchor for row in spark.read.parquet(str(tmp_path / "leaders")).collect())
+    assert written == [date(year, month, 1) for year in (2000, 2023) for month in (7, 8, 9)]
