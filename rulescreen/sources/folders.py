@@ -52,6 +52,11 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The ``child_names`` that Spark's readers do not skip."""
+    return (name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
+
+
 def numbered_children(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The numbers N of the subfolders named ``column=N``, in rising order."""
     prefix = f"{column}="
@@ -65,14 +70,13 @@ def next_numbered_child(spark: SparkSession, folder: str, column: str) -> str:
 
 def is_partitioned_by(spark: SparkSession, folder: str, column: str) -> bool:
     """Whether the folder's visible content is ``column=value`` subfolders. An empty folder counts as such."""
-    visible = (name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
-    return next(visible, f"{column}=").startswith(f"{column}=")
+    return next(visible_names(spark, folder), f"{column}=").startswith(f"{column}=")
 
 
 def require_only_partitions(spark: SparkSession, folder: str, column: str) -> None:
     """Refuse to write to a folder that holds anything visible but ``column=value`` subfolders."""
-    for name in child_names(spark, folder):
-        if not name.startswith(("_", ".", f"{column}=")):
+    for name in visible_names(spark, folder):
+        if not name.startswith(f"{column}="):
             raise ValueError(f"{folder} is not a store that can be written: it holds {name}.")
 
 

@@ -8,7 +8,7 @@ from rulescreen.functions.numeric import whole_number
 from rulescreen.functions.sql import computed_once, named
 from rulescreen.functions.text import from_folder_name
 from rulescreen.session import spread
-from rulescreen.sources.folders import FILE_NAME, is_partitioned_by, is_table, read_table
+from rulescreen.sources.folders import FILE_NAME, is_partitioned_by, is_table, read_table, visible_names
 from rulescreen.sources.keyed_csv import write_csv_per_key
 
 # The header of a bar file, and where each column comes from.
@@ -30,7 +30,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ticker_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file with its ``file_name`` and ``csv_text``. A file in ``ticker=X`` goes by the name ``X.csv``."""
-    if is_partitioned_by(spark, folder, "ticker"):
+    if next(visible_names(spark, folder), "").startswith("ticker="):
         schema, name = "value string, ticker string", f"concat({from_folder_name('ticker')}, '.csv')"
     else:
         schema, name = "value string", FILE_NAME
