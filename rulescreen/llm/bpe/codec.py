@@ -76,7 +76,7 @@ class _Encoder:
         offsets = byte_offsets // _PACKED_ID.itemsize
         if self.packed:
             return binary_array(ids, byte_offsets), np.diff(offsets)
-        return list_array(np.frombuffer(ids, _PACKED_ID), offsets), np.diff(offsets)
+        return list_array(np.frombuffer(ids, "<i4"), offsets), np.diff(offsets)
 
     def _encodings(self, words: list[bytes]) -> pa.Array:
         if not self.memo or self.memo_bytes > _MEMO_BYTES:
