@@ -10,7 +10,8 @@ from rulescreen.llm.ngrams.tables import VOCABULARY, Tables
 from rulescreen.llm.ngrams.tallies import narrowed
 from rulescreen.llm.texts import NON_SPACE, block_slices, split_words
 
-UNKNOWN_ID, START_ID, FIRST_TOKEN_ID = 0, 1, 2
+# A word that the vocabulary lacks has the id 0.
+START_ID, FIRST_TOKEN_ID = 1, 2
 _END_HASH = 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rulescreen.llm import queries
-from rulescreen.llm.bpe import Vocabulary, decode, encode, load_vocabulary, trie
+from rulescreen.llm.bpe import Vocabulary, decode, encode, load_vocabulary, round_trip, trie
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
 BYTE_IDS = {bytes([byte]): byte for byte in range(256)}
@@ -67,14 +67,14 @@ def test_odd_texts_encode_as_in_the_library_and_come_back(spark, library, vocabu
     texts = [*ODD_TEXTS, "".join(f"a{chr(point)}'s" for point in points[:30_000])]
     texts += ["".join(generator.choices(pieces, k=generator.randint(0, 9))) for _ in range(3000)]
     rows = by_id(decode(encode(documents(spark, texts), vocabulary), vocabulary))
-    filled = [text or "" for text in texts]
-    assert [row.token_ids for row in rows] == [own.ids for own in library.encode_batch(filled, add_special_tokens=False)]
+    expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert [row.token_ids for row in rows] == [own.ids for own in expected]
     assert [(row.decoded, row.n_tokens) for row in rows] == [(row.text or "", len(row.token_ids)) for row in rows]
 
 
 def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     generator = random.Random(2)
-    lists = [[generator.choice([generator.randrange(256), generator.randrange(50_300)]) for _ in "abcd"] for _ in range(500)]
+    lists = [[generator.randrange(generator.choice([256, 50_300])) for _ in range(4)] for _ in range(500)]
     rows = spark.createDataFrame([*enumerate([None, [None, -1, 64], *lists])], "doc_id bigint, token_ids array<int>")
     expected = ["", "a", *library.decode_batch(lists, skip_special_tokens=False)]
     assert [row.decoded for row in by_id(decode(rows, vocabulary))] == expected
@@ -83,6 +83,7 @@ def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
 def test_empty_tables_repeated_rows_and_clashing_columns(spark, vocabulary):
     rows = documents(spark, ["a"]).withColumns({"token_ids": F.lit("old"), "decoded": F.lit(1)})
     assert decode(encode(rows.union(rows), vocabulary), vocabulary).collect() == [(0, "a", [64], "a", 1)] * 2
+    assert round_trip(rows, vocabulary).collect() == [(0, "a", [64], "a", 1)]
     assert decode(encode(rows.limit(0), vocabulary, packed=True), vocabulary).collect() == []
 
 

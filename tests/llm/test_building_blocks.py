@@ -36,7 +36,7 @@ def test_distinct_hashes_are_found_even_if_only_their_low_bits_differ(values):
 
 
 def test_a_row_beyond_the_block_size_is_a_block_of_its_own():
-    assert [(rows.start, rows.stop) for rows in bounded_slices(np.array([2, 3, 9, 1, 0]), 5)] == [(0, 2), (2, 3), (3, 5)]
+    assert list(bounded_slices(np.array([2, 3, 9, 1, 0]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
 
 def test_results_replace_clashing_columns_and_are_computed_once_under_a_filter(spark):

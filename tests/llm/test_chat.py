@@ -14,11 +14,11 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
 def maximal_by_comparing_all(conversations):
-    return {
-        own: turns
-        for own, turns in conversations.items()
-        if not any(others[: len(turns)] == turns and (len(others), own) > (len(turns), other) for other, others in conversations.items())
-    }
+    def is_covered(own, turns):
+        continuing = ((other, others) for other, others in conversations.items() if others[: len(turns)] == turns)
+        return any(len(others) > len(turns) or other < own for other, others in continuing)
+
+    return {own: turns for own, turns in conversations.items() if not is_covered(own, turns)}
 
 
 def chatml(turns):

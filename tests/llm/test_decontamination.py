@@ -58,7 +58,8 @@ def test_winnowing_keeps_two_sevenths_of_the_grams():
 def test_odd_rows_worked_by_hand(spark):
     passage = "one two three four five six seven eight nine ten"
     items = [(10, f"zero {passage}"), (9, passage), (9, passage), (None, "Café_au"), (3, "?!"), (4, None)]
-    texts = ["é, CAFé-AU lait", "CAFÉ au", passage[:-4], "x " * 400_000 + passage.upper().replace(" ", ",\n"), *ODD_TEXTS]
+    buried = "x " * 400_000 + passage.upper().replace(" ", ",\n")
+    texts = ["é, CAFé-AU lait", "CAFÉ au", passage[:-4], buried, *ODD_TEXTS]
     rows = documents(spark, texts).withColumns({"n_hit": F.lit("old"), "item_ids": F.lit(0)})
     found = by_id(find_contamination(rows.union(rows), frame(spark, items, ITEMS)))
     assert found[::2] == found[1::2]

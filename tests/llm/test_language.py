@@ -15,7 +15,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, made_up_words, prose
 
 SCHEMA = "doc_id bigint, text string, lang string"
 SYLLABLES = [first + second for first in "bdgklmnrst" for second in "aeiouä"]
-VOCABULARIES = {f"l{seed:02}": made_up_words(300, random.Random(seed).sample(SYLLABLES, 14), seed) for seed in range(12)}
+VOCABULARIES = {
+    f"l{seed:02}": made_up_words(300, random.Random(seed).sample(SYLLABLES, 14), seed) for seed in range(12)
+}
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,7 @@ def test_unseen_texts_of_many_languages_are_identified_from_their_whole_length(s
 
 def test_an_even_mixture_is_ambiguous(spark, model):
     generator, first, second = random.Random(2), VOCABULARIES["l03"], VOCABULARIES["l04"]
-    mixed = [f"{prose(generator, first, words)} {prose(generator, second, 1000 - words)}" for words in range(0, 1001, 10)]
+    mixed = [f"{prose(generator, first, size)} {prose(generator, second, 1000 - size)}" for size in range(0, 1001, 10)]
     flagged = [row.doc_id for row in identify_language(documents(spark, mixed), model).collect() if row.is_ambiguous]
     assert flagged
     assert 30 < min(flagged) <= max(flagged) < 70

@@ -39,7 +39,8 @@ def test_on_clustered_vectors_the_search_stops_after_few_leaves(monkeypatch):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(80, 32)).repeat(100, axis=0) + 0.1 * random.normal(size=(8000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    shard, opened, verify = Shard.of(Projection.draw(32, 1, 10, 0.99, 0), np.arange(8000), vectors, 5), [], Shard._verify
+    shard = Shard.of(Projection.draw(32, 1, 10, 0.99, 0), np.arange(8000), vectors, 5)
+    opened, verify = [], Shard._verify
     monkeypatch.setattr(Shard, "_verify", lambda *arguments: opened.append(len(arguments[2])) or verify(*arguments))
     asked = np.arange(0, 8000, 100)
     numbers, ids, scores = shard.search(asked, vectors[asked], np.full(80, -np.inf), 5)
@@ -52,7 +53,8 @@ def test_many_cells_shards_and_blocks_with_unequal_norms_and_a_crowd_of_copies(s
     vectors = random.normal(size=(900, 12)) * random.uniform(0.2, 3, (900, 1))
     vectors[::3] = 1.5 * vectors[np.linalg.norm(vectors, axis=1).argmax()]
     rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    found = nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, 8, Search(shard_rows=150, block_queries=30)).collect()
+    small_tasks = Search(shard_rows=150, block_queries=30)
+    found = nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, 8, small_tasks).collect()
     assert recall(found, vectors, range(0, 900, 20), 8) >= 0.95
     assert [row.neighbor_id for row in sorted(found) if row.query_id == 0] == list(range(3, 27, 3))
 
