@@ -46,7 +46,7 @@ def read_bar_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return read_table(spark, path, schemas.BAR_LINES)
-    header = r"transform(split(lower(get(lines, 0)), ','), name -> btrim(name, ' ﻿'))"
+    header = r"transform(split(lower(get(lines, 0)), ','), name -> btrim(name, ' \uFEFF'))"
     places = {f"{name}_no": f"int(array_position({header}, '{name}')) - 1" for name in BAR_FILE_COLUMNS}
     prices = {BAR_FILE_COLUMNS[name]: f"try_cast(get(fields, {name}_no) AS double)" for name in _PRICE_COLUMNS}
     # Two spellings of a ticker are two files, whose lines must not tie.

@@ -133,7 +133,7 @@ def test_with_huge_tied_scores_the_grid_screen_picks_the_start_of_the_uncut_rank
 
 def test_the_first_rules_of_long_lists_expand_hardly_more_than_are_asked_for(spark, monkeypatch):
     expanded, first_rows = [], grid.first_rows
-    monkeypatch.setattr(grid, "first_rows", lambda rows, *rest: expanded.append(rows.count()) or first_rows(rows, *rest))
+    monkeypatch.setattr(grid, "first_rows", lambda *given: expanded.append(given[0].count()) or first_rows(*given))
     spec = frame(spark, [(1, "rsi", 2, 200)], schemas.INDICATOR_SPEC)
     for tickers, last in ((3, "rsi-5-T0->-5-1-T0"), (1000, "rsi-2-T0-<-1-1-T999")):
         lines = spark.range(tickers).selectExpr("id AS line_no", "concat('T', id) AS ticker")
