@@ -20,8 +20,11 @@ from rulescreen.session import materialize, scatter, spread
 
 # Each set has a pool of this many MinHashes, from which every band draws as many as it is wide.
 _POOL_HASHES = 512
-# The numbers of parts that a set may be cut into; each is about a quarter more than the one before.
-_PART_COUNTS = constant(sorted({int(1.25**step) for step in range(70)}), "array<int>")
+# The values that a bound on differing days is rounded up to; each is about a quarter more than the one before.
+_SLACKS = constant(sorted({int(1.25**step) for step in range(70)}), "array<int>")
+_WIDEST_CODE = 12
+# Fetching and comparing the days of two sets costs about as much as this many bucket entries.
+PAIR_COST = 16
 
 
 def branch_sets(compacted: DataFrame) -> DataFrame:
@@ -43,34 +46,71 @@ def distinct_sets(branches: DataFrame) -> DataFrame:
     return materialize(scatter(distinct, "set_key").select("*", *numbering))
 
 
-def part_buckets(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Buckets that two sets of one ticker pair are certain to share if they reach ``similarity``.
+def size_cohorts(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each set once per ``cohort`` of one ticker pair and ``slack`` in which it may have a partner.
 
-    Such sets differ in few days. Cut into more parts than that, they agree completely in some part (Arasu,
-    Ganti and Kaushik, *Efficient Exact Set-Similarity Joins*, 2006). The smaller set fixes the number of parts,
-    so a set is cut once for every number that a partner up to its own size could fix.
+    Two sets that reach ``similarity`` differ in fewer days than the slack that the smaller one fixes. So a set joins
+    the cohort of every slack that a partner up to its own size could fix.
     """
     shared, whole = similarity.as_integer_ratio()
 
-    def parts_for(size: str) -> str:
+    def slack_for(size: str) -> str:
         most_differences = f"({size} * {whole - shared}) div {shared}"
-        return f"array_min(filter({_PART_COUNTS}, n -> n > {most_differences}))"
+        return f"array_min(filter({_SLACKS}, n -> n > {most_differences}))"
 
     smallest_partner = f"((size * {shared} + {whole - 1}) div {whole})"
+    return (
+        sets.select("*", computed_once(fewest=slack_for(smallest_partner), most=slack_for("size")))
+        .select("*", *named(slack=f"explode(filter({_SLACKS}, n -> n BETWEEN fewest AND most))"))
+        .select("node", "size", "days", "slack", *named(cohort=f"xxhash64({', '.join(PAIR)}, slack)"))
+    )
+
+
+def covering_buckets(cohorts: DataFrame) -> DataFrame:
+    """Buckets of which two sets of a cohort are certain to share one if they differ in fewer days than its slack.
+
+    The days are cut into so many parts that one holds fewer than ``width`` of the differences. Each day has a code of
+    that many bits, and a mask sees the days whose code has an odd number of bits in common with it. Fewer codes than
+    bits always leave a mask that sees none of them, and under it the two sets look the same (Pagh, *Locality-sensitive
+    Hashing without False Negatives*, 2016). Wider codes make more buckets, but far emptier ones.
+    """
+    shape = named(parts="int(ceil(slack / width))", masks="shiftleft(1, width) - 1")
+    # Multiples of the golden ratio deal any stretch of days out evenly, with or without its weekends.
+    part = "int(shiftright((d * 2654435769L & 4294967295L) * parts, 32))"
     # The marks of 0 keep the parts in which a set has no day.
-    marks = """inline(concat(
-        transform(days, d -> named_struct('part', pmod(hash(d), parts), 'mark', xxhash64(d))),
-        transform(sequence(0, parts - 1), p -> named_struct('part', p, 'mark', 0L))))"""
+    marks = f"""inline(concat(
+        transform(days, d -> named_struct(
+            'part', {part}, 'code', 1 + pmod(hash(d, width), masks), 'mark', xxhash64(d))),
+        transform(sequence(0, parts - 1), p -> named_struct('part', p, 'code', 0, 'mark', 0L))))"""
+    # The XOR of the marks that a mask sees is the XOR of what each of its bits sees alone.
+    lanes = {f"lane_{bit}": f"bit_xor(mark * bit_get(code, {bit}))" for bit in range(_WIDEST_CODE)}
+    seen = " ^ ".join(f"({lane} * bit_get(mask, {bit}))" for bit, lane in enumerate(lanes))
     return (
-        sets.select("*", computed_once(fewest=parts_for(smallest_partner), most=parts_for("size")))
-        .select("*", *named(parts=f"explode(filter({_PART_COUNTS}, n -> n BETWEEN fewest AND most))"))
-        .selectExpr("node", "size", "parts", f"xxhash64({', '.join(PAIR)}) AS pair", marks)
-        .groupBy("node", "size", "pair", "parts", "part")
-        .agg(*named(content="bit_xor(mark)"))
-        .select("node", "size", *named(bucket="xxhash64(pair, parts, part, content)"))
+        spread(cohorts, "node")
+        .select("*", *shape)
+        .selectExpr("node", "size", "cohort", "masks", marks)
+        .groupBy("node", "size", "cohort", "masks", "part")
+        .agg(*named(**lanes))
+        .select("*", *named(mask="explode(sequence(1, masks))"))
+        .select("node", "size", "cohort", *named(bucket=f"xxhash64(cohort, part, mask, {seen})"))
     )
 
 
+def widened_cohorts(cohorts: DataFrame, members: DataFrame) -> DataFrame:
+    """The cohorts in whose buckets of width 1 ``members`` with different labels meet, with the ``width`` to part them.
+
+    One more bit about doubles the entries and leaves each a third of its chance meetings, so the width grows until
+    both cost the same. It changes the work, and never which links are found.
+    """
+    labels = members.groupBy("cohort", "bucket", "label").agg(*named(members="count(*)"))
+    unlike = named(entries="sum(members)", meetings="pow(sum(members), 2) - sum(pow(members, 2))")
+    buckets = labels.groupBy("cohort", "bucket").agg(*unlike)
+    crowding = buckets.groupBy("cohort").agg(*named(rivals="sum(meetings) / sum(entries)")).where("rivals > 0")
+    balanced = f"int(least(round(2 + log(3, rivals * {PAIR_COST})), slack, {_WIDEST_CODE}))"
+    width = named(width=f"if(rivals > 2, {balanced}, 1)")
+    return lookup(cohorts, crowding, ["cohort"]).select(*cohorts.columns, *width)
+
+
 def with_min_hashes(sets: DataFrame) -> DataFrame:
     """Replace each set's ``days`` by its ``pool`` of MinHashes."""
     pool = F.arrow_udf(_min_hashes, "array<int>")(F.expr("transform(days, d -> xxhash64(d))"))

@@ -20,8 +20,6 @@ TWIN_SIMILARITY = Fraction(7, 10)
 # The search looks for rivals from the first similarity on, and only for those that beat a twin by the second.
 _SOUGHT_FROM, _TOLERANCE = 0.8, 0.1
 _HUB_BANDS, _NARROWEST_BAND, _WIDEST_BAND = 16, 8, 64
-# Fetching and comparing the days of two sets costs about as much as this many bucket entries.
-_PAIR_COST = 16
 # How many bands a rival that is just worth finding shares on average. It is then found 97 times in 100.
 _EXPECTED_COLLISIONS = 5.3
 
@@ -41,10 +39,15 @@ def duplicate_groups(compacted: DataFrame) -> DataFrame:
 
 
 def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARITY) -> DataFrame:
-    """Group each ticker pair's branches by chains of signal sets that reach ``similarity``. The result is exact."""
+    """Group each ticker pair's branches by chains of signal sets that reach ``similarity``. The result is exact.
+
+    Rules that fire on most days all meet in narrow buckets without being linked. The second step therefore deals
+    the sets out again, into buckets as selective as the crowding in the first calls for.
+    """
     branches = signal_sets.branch_sets(compacted)
     sets = signal_sets.distinct_sets(branches)
-    members = materialize(signal_sets.part_buckets(sets, similarity))
+    cohorts = signal_sets.size_cohorts(sets, similarity)
+    members = materialize(signal_sets.covering_buckets(cohorts.select("*", *named(width="1"))))
 
     def links(pairs: DataFrame) -> DataFrame:
         similar = signal_sets.similar_pairs(pairs, sets, similarity)
@@ -52,8 +55,12 @@ def signal_families(compacted: DataFrame, similarity: Fraction = FAMILY_SIMILARI
 
     hubs = members.groupBy("bucket").agg(*named(other="min(node)"))
     crowds = connected_components(links(lookup(members, hubs, ["bucket"]).where("node <> other")))
-    by_crowd = relabel(members.select("*", *named(label="node", seeking="true")), crowds, "label")
-    bridges = links(signal_sets.unlike_pairs(by_crowd, similarity).where("node < other"))
+
+    def by_crowd(entries: DataFrame) -> DataFrame:
+        return relabel(entries.select("*", *named(label="node", seeking="true")), crowds, "label")
+
+    parted = materialize(signal_sets.covering_buckets(signal_sets.widened_cohorts(cohorts, by_crowd(members))))
+    bridges = links(signal_sets.unlike_pairs(by_crowd(parted), similarity).where("node < other"))
     joined_crowds = connected_components(relabel(bridges, crowds, "node", "other"))
 
     components = relabel(relabel(sets.select("set_key", "node"), crowds, "node"), joined_crowds, "node")
@@ -126,6 +133,7 @@ def _planned_searches(known: DataFrame) -> DataFrame:
     )
     pairs = f"sum(own_bands * sets * pow(crowd / sets, width / {_NARROWEST_BAND}))"
     group = ["trading_ticker", "level", "is_crowded"]
-    totals = options.groupBy(*group, "width").agg(*named(work=f"max(own_bands * sets) + {_PAIR_COST} * {pairs}"))
+    work = named(work=f"max(own_bands * sets) + {signal_sets.PAIR_COST} * {pairs}")
+    totals = options.groupBy(*group, "width").agg(*work)
     cheapest = totals.groupBy(*group).agg(*named(width="min(struct(work, width)).width"))
     return lookup(options, cheapest, [*group, "width"]).select("node", "trading_ticker", "width", "own_bands")

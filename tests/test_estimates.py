@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -64,14 +65,20 @@ def test_twins_are_true_rivals_and_nearly_always_among_the_best(spark, any_dir):
     assert sum(hits) >= int(0.95 * len(hits))
 
 
-def test_among_dense_sets_twins_are_found_and_twice_the_rules_cost_far_less_than_four_times(spark, monkeypatch):
-    compared, similar_pairs = defaultdict(int), signal_sets.similar_pairs
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of signal sets are compared day by day, by the number of sets that were searched."""
+    counts, similar_pairs = defaultdict(int), signal_sets.similar_pairs
 
     def counting(pairs, sets, threshold):
-        compared[sets.count()] += pairs.select("node", "other").distinct().count()
+        counts[sets.count()] += pairs.select("node", "other").distinct().count()
         return similar_pairs(pairs, sets, threshold)
 
     monkeypatch.setattr(signal_sets, "similar_pairs", counting)
+    return counts
+
+
+def test_among_dense_sets_twins_are_found_and_twice_the_rules_cost_far_less_than_four_times(spark, compared):
     # Made-up rules that fire on 85 percent of days. Each shares draws with one other, for a similarity of 0.87.
     draw = "if(pmod(hash(rule div 2, day, 1), 100) < 55, hash(rule div 2, day, 2), hash(rule, day, 3))"
     columns = named(branch="concat('rsi-2-T', rule, '-<-80-1-B')", trade_date="date_from_unix_date(day)")
@@ -92,12 +99,30 @@ def test_families_of_sets_near_the_threshold_match_comparing_all_pairs(spark, th
             dropped, added = draw.integers(0, 2 + size * (1 - threshold) // 1, 2)
             days = {*draw.permutation(core)[dropped:], *draw.choice(400, added)}
             sets[f"rsi-{size}-AAA-<-{variant}-1-BBB"] = days or {0}
+    assert_exact_families(spark, sets, threshold)
+
+
+def test_among_dense_sets_families_are_exact_and_four_times_the_rules_cost_far_less_than_sixteen(spark, compared):
+    draw = np.random.default_rng(5)
+    for rules in (200, 800):
+        # Made-up rules that fire on 342 of 400 days. Each has one partner, exactly at the threshold or just below.
+        sets = {}
+        for couple in range(rules // 2):
+            days, swapped = draw.permutation(400).tolist(), 18 + couple % 2
+            sets[f"rsi-2-AAA-<-{couple}-1-BBB"] = set(days[:342])
+            sets[f"rsi-3-AAA-<-{couple}-1-BBB"] = set(days[swapped : 342 + swapped])
+        assert_exact_families(spark, sets, Fraction(9, 10))
+    assert compared[800] < 9 * compared[200]
+    assert compared[800] < 0.4 * 800 * 799 / 2
+
+
+def assert_exact_families(spark, sets, threshold):
     families = {branch: {branch} for branch in sets}
-    for branch, days in sets.items():
-        for other, other_days in sets.items():
-            if len(days & other_days) >= threshold * len(days | other_days):
-                joined = families[branch] | families[other]
-                families |= dict.fromkeys(joined, joined)
+    for (branch, days), (other, other_days) in combinations(sets.items(), 2):
+        shared = len(days & other_days)
+        if shared >= threshold * (len(days) + len(other_days) - shared):
+            joined = families[branch] | families[other]
+            families |= dict.fromkeys(joined, joined)
 
     rows = [(branch, day(int(number)), 1) for branch, days in sets.items() for number in days]
     compacted = frame(spark, rows, "branch string, trade_date date, condition_met int")
