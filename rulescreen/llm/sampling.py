@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
@@ -17,19 +17,20 @@ _SURPLUS_SHARE, _SURPLUS_ROWS = 1.25, 100
 def bounded_sample(keys: DataFrame, max_rows: int, per: str | None = None) -> DataFrame:
     """At most ``max_rows`` distinct rows of a narrow table with an ``id``, overall or for each value of ``per``.
 
-    A hash of the id thins each group to about that size before any window sees it. The result is ready to be
-    joined to the wide rows.
+    A hash of the id thins each group to about that size before it is ranked. The result is ready to be joined to the
+    wide rows.
     """
-    grouped = keys.withColumn("stratum", F.col(per) if per else F.lit(0))
-    sizes = as_table(grouped.groupBy("stratum").agg(*named(stratum_rows="approx_count_distinct(id)")))
-    drawn = (
-        grouped.join(broadcast_if_small(sizes), "stratum")
-        .withColumn("ticket", F.expr(f"pmod(xxhash64(id), {_TICKETS}) / {_TICKETS}"))
-        .where(f"ticket * stratum_rows < {_SURPLUS_SHARE * max_rows + _SURPLUS_ROWS}")
-        .distinct()
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY stratum, stratum_rows ORDER BY ticket, id)"))
-    )
-    return broadcast_if_small(as_table(drawn.where(F.col("place") <= max_rows).select(*keys.columns)))
+    ticketed = keys.withColumn("ticket", F.expr(f"pmod(xxhash64(id), {_TICKETS}) / {_TICKETS}"))
+    size, draws = F.approx_count_distinct("id").alias("group_rows"), _SURPLUS_SHARE * max_rows + _SURPLUS_ROWS
+    if per:
+        sized = ticketed.join(broadcast_if_small(as_table(keys.groupBy(per).agg(size))), per)
+        drawn = sized.where(F.col("ticket") * F.col("group_rows") < draws).distinct()
+        place = F.row_number().over(Window.partitionBy(per).orderBy("ticket", "id"))
+        chosen = drawn.withColumn("place", place).where(F.col("place") <= max_rows)
+    else:
+        drawn = ticketed.where(F.col("ticket") * keys.agg(size).first().group_rows < draws).distinct()
+        chosen = drawn.orderBy("ticket", "id").limit(max_rows)
+    return broadcast_if_small(as_table(chosen.select(*keys.columns)))
 
 
 def labelled_sample(

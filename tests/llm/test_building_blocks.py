@@ -63,6 +63,14 @@ def test_a_sample_is_bounded_per_group_and_ignores_partitioning_and_repeats(spar
     assert by_id(bounded_sample(keys.union(keys).repartition(3), 50, per="kind"), "id") == sample
 
 
+def test_an_overall_sample_is_that_of_one_group_and_may_be_empty(spark):
+    keys = spark.range(5000).withColumn("kind", F.lit("only"))
+    sample = by_id(bounded_sample(keys.union(keys).repartition(3), 50), "id")
+    assert len(sample) == 50
+    assert sample == by_id(bounded_sample(keys, 50, per="kind"), "id")
+    assert bounded_sample(keys.limit(0), 50).isEmpty()
+
+
 def test_labels_without_a_value_or_a_document_are_left_out(spark):
     labels = frame(spark, [(0, 0), (0, 1), (1, None), (2, 0), (9, 1), (None, 1)], "doc_id bigint, good int")
     texts = documents(spark, ["a", "b", None])
