@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
-from rulescreen.llm.arrays import count_in_rows, find_sorted, offsets_of
+from rulescreen.llm.arrays import find_sorted, offsets_of
 from rulescreen.llm.sampling import labelled_sample
 from rulescreen.llm.tasks import text_of, with_results
-from rulescreen.llm.texts import ALPHANUMERIC, list_array, padded_matrix, split_words
+from rulescreen.llm.texts import list_array, padded_matrix
 from rulescreen.llm.toxicity.chain import NO_FOLD, Chain, Occurrences, fit_links
 from rulescreen.llm.toxicity.seeds import seeded_label
+from rulescreen.llm.toxicity.terms import distinct_terms, whole_word_keys
 from rulescreen.session import as_table
 
 # A word is a candidate if this many positive texts hold it, and more than chance explains by this many deviations.
@@ -46,7 +47,7 @@ def train_toxicity_chain(
     if len(set(categories)) < len(categories):
         raise ValueError(f"Categories must have different names: {categories}")
     sample = labelled_sample(documents, labels, label_columns, max_training_rows, id_column, text_column)
-    seeds = [_distinct_words(pa.array([" ".join(words)]))[0].tolist() for words in seed_words.values()]
+    seeds = map(whole_word_keys, seed_words.values())
     seeded = [F.array(seeded_label(F.element_at("labels", -1), F.col("words"), hashes)) for hashes in seeds]
     examples = as_table(
         with_results(sample, [F.col("text")], _list_words, "words array<long>").select(
@@ -68,8 +69,8 @@ def train_toxicity_chain(
 def score_toxicity(documents: DataFrame, chain: Chain, text_column: str = "text") -> DataFrame:
     """Add ``<category>_score``, the whole text's probability for each category, and ``is_toxic``.
 
-    That is true where the last category reaches one half. Words count by presence, in any letter case. A null or
-    empty text gets the scores of a text without any telling word.
+    That is true where the last category reaches one half. Words and their stems count by presence, in any letter case.
+    A null or empty text gets the scores of a text without any telling word.
     """
     schema = ", ".join([*(f"`{category}_score` double" for category in chain.links), "is_toxic boolean"])
     return with_results(documents, [text_of(text_column)], partial(_score_block, chain), schema)
@@ -105,18 +106,12 @@ def _telling_words(examples: DataFrame, categories: int, folds: int, max_words:
     )
 
 
-def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    hashes, _, offsets = count_in_rows(words.hashes.view(np.int64), words.offsets)
-    return hashes, offsets
-
-
 def _flat_words(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
 
 
 def _list_words(texts: pa.Array) -> tuple[pa.Array]:
-    return (list_array(*_distinct_words(texts)),)
+    return (list_array(*distinct_terms(texts)),)
 
 
 def _keep_words(vocabulary: np.ndarray, lists: pa.Array) -> tuple[pa.Array]:
@@ -126,5 +121,5 @@ def _keep_words(vocabulary: np.ndarray, lists: pa.Array) -> tuple[pa.Array]:
 
 
 def _score_block(chain: Chain, texts: pa.Array) -> list[np.ndarray]:
-    scores = chain.probabilities(Occurrences.of(chain.vocabulary, *_distinct_words(texts)))
+    scores = chain.probabilities(Occurrences.of(chain.vocabulary, *distinct_terms(texts)))
     return [*scores.T, scores[:, -1] >= 0.5]

@@ -50,6 +50,15 @@ def test_categories_are_found_in_unseen_texts_and_odd_rows_are_harmless(spark):
     assert [row.is_toxic for row in scored] == [*map(max, flags), True] + [False] * len(ODD_TEXTS)
 
 
+def test_a_form_that_no_labelled_text_holds_is_found_by_its_stem(spark):
+    generator, vocabulary = random.Random(1), made_up_words(400)
+    flags = [number % 5 == 0 for number in range(400)]
+    texts = [f"{prose(generator, vocabulary, 40)}{f' Zörk{end}' * flag}" for end, flag in zip(vocabulary, flags)]
+    rows = documents(spark, texts)
+    labels = frame(spark, [*enumerate(map(int, flags[:300]))], "doc_id bigint, toxic int")
+    assert [row.is_toxic for row in by_id(score_toxicity(rows, train_toxicity_chain(rows, labels)))] == flags
+
+
 def test_without_labels_nothing_is_toxic(spark):
     rows = documents(spark, ["zork", None])
     chain = train_toxicity_chain(rows.limit(0), frame(spark, [], "doc_id bigint, toxic int"))
