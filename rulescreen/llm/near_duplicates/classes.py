@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
+from rulescreen.llm.crowds import salted_lookup
 from rulescreen.llm.near_duplicates.linking import linked_classes
 from rulescreen.llm.near_duplicates.similarity import Similarity
 from rulescreen.llm.tasks import broadcast_if_small, text_of, with_results
@@ -23,12 +24,14 @@ def near_duplicate_classes(
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")).dropna(subset="id")
     sketched = with_results(texts, [F.col("text")], similarity.sketch, "digest binary, buckets array<long>")
     sketches = as_table(sketched.drop("text"))
-    originals = as_table(sketches.groupBy("digest").agg(*named(id="min(id)", buckets="any_value(buckets)")))
+    per_text = named(id="min(id)", size="count(*)", buckets="any_value(buckets)")
+    originals = as_table(sketches.groupBy("digest").agg(*per_text))
     classes = linked_classes(originals.select("id", *named(bucket="explode(buckets)")), texts, similarity)
 
-    with_original = sketches.select("id", "digest").join(originals.select("digest", *named(node="id")), "digest")
-    labelled = with_original.join(broadcast_if_small(classes), "node", "left")
-    per_id = labelled.groupBy("id").agg(*named(class_id="min(coalesce(component, node))"))
+    labelled = originals.select("digest", "size", *named(node="id")).join(broadcast_if_small(classes), "node", "left")
+    shared = labelled.where("size > 1 OR component < node").select("digest", *named(label="coalesce(component, node)"))
+    members = salted_lookup(sketches.select("id", "digest"), as_table(shared), "digest", originals, "left")
+    per_id = members.groupBy("id").agg(*named(class_id="min(coalesce(label, id))"))
     return per_id.select(F.col("id").alias(id_column), "class_id", *named(is_duplicate="id <> class_id"))
 
 

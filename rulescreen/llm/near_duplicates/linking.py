@@ -6,17 +6,19 @@
 3. In the new buckets, growing numbers of pivots are verified against the members of other classes and then retire,
    until one class is left in each.
 
-No bucket is capped, and a pair is only skipped if it cannot be linked or is already in one class.
+No bucket is capped, and a pair is only skipped if it cannot be linked or is already in one class. Crowded buckets,
+shingles and pivots are salted, so that no task joins or verifies a whole crowd.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
+from rulescreen.llm.crowds import salted_lookup
 from rulescreen.llm.near_duplicates.similarity import Similarity
-from rulescreen.llm.tasks import broadcast_if_small, with_results
+from rulescreen.llm.tasks import broadcast_if_small, is_small, with_results
 from rulescreen.operators.graphs import connected_components
-from rulescreen.operators.keyed import BUNDLE_ROWS, lookup
+from rulescreen.operators.keyed import BUNDLE_ROWS
 from rulescreen.session import as_table
 
 _FIRST_PIVOTS, _PIVOT_GROWTH = 16, 64
@@ -25,14 +27,14 @@ _FIRST_PIVOTS, _PIVOT_GROWTH = 16, 64
 def linked_classes(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The smallest id of the ``component`` of each linked ``node``, given its ``bucket`` entries and its ``text``."""
     shared = as_table(entries.groupBy("bucket").agg(*named(pivot="min(id)", size="count(*)")).where("size > 1"))
-    members = as_table(entries.join(broadcast_if_small(shared.drop("size")), "bucket").where("id <> pivot"))
+    members = as_table(_in_buckets(entries, shared).where("id <> pivot"))
     involved = as_table(members.select(*named(id="explode(array(id, pivot))")).distinct())
     candidates = as_table(texts.join(broadcast_if_small(involved), "id", "left_semi").distinct())
 
     classes = connected_components(_verified(members, candidates, similarity))
     labelled = _labelled(members.drop("pivot"), classes)
-    mixed = labelled.groupBy("bucket").agg(*named(is_mixed="min(label) < max(label)")).where("is_mixed")
-    unsettled = as_table(lookup(members, mixed, ["bucket"]).select("id").distinct())
+    mixed = labelled.groupBy("bucket").agg(*named(size="count(*)", is_mixed="min(label) < max(label)"))
+    unsettled = as_table(_in_buckets(members, as_table(mixed.where("is_mixed"))).select("id").distinct())
     waiting = _rare_shingle_buckets(candidates.join(broadcast_if_small(unsettled), "id", "left_semi"), similarity)
 
     quota = _FIRST_PIVOTS
@@ -46,9 +48,18 @@ def linked_classes(entries: DataFrame, texts: DataFrame, similarity: Similarity)
     return classes
 
 
+def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The entries of the stored ``buckets``, each with all that is known of its bucket except the ``size``."""
+    if is_small(buckets):
+        return entries.join(F.broadcast(buckets.drop("size")), "bucket")
+    return salted_lookup(entries, buckets.drop("size"), "bucket", buckets)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``id`` and ``pivot`` that are linked, as edges."""
-    with_text = pairs.select("id", "pivot").distinct().join(texts, "id").join(texts.toDF("pivot", "other"), "pivot")
+    pairs = as_table(pairs.select("id", "pivot").distinct())
+    partners = pairs.groupBy("pivot").agg(*named(size="count(*)"))
+    with_text = salted_lookup(pairs.join(texts, "id"), texts.toDF("pivot", "other"), "pivot", partners)
     judged = with_results(with_text, [F.col("text"), F.col("other")], similarity.verify, "is_linked boolean")
     return as_table(judged.where("is_linked").select(*named(node="id", other="pivot")))
 
@@ -67,15 +78,15 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     schema = "shingles array<struct<shingle: long, weight: long>>, n_shingles long, repeats long"
     listed = with_results(texts, [F.col("text")], similarity.shingles, schema)
     shingles = as_table(listed.select("id", "n_shingles", "repeats", F.inline("shingles")))
-    frequencies = shingles.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1")
-    commonest_first = "PARTITION BY id ORDER BY holders DESC, shingle"
+    holders = as_table(shingles.groupBy("shingle").agg(*named(size="count(*)")).where("size > 1"))
+    commonest_first = "PARTITION BY id ORDER BY size DESC, shingle"
     placed = named(
         bucket="shingle",
         odds=f"(n_shingles + repeats) / sum(weight) OVER ({commonest_first} ROWS UNBOUNDED PRECEDING) - 1",
         sharable=f"row_number() OVER ({commonest_first})",
         previous=f"lead(shingle) OVER ({commonest_first})",
     )
-    entries = lookup(shingles, frequencies, ["shingle"]).select("id", "n_shingles", "repeats", *placed)
+    entries = salted_lookup(shingles, holders, "shingle", holders).select("id", "n_shingles", "repeats", *placed)
     return as_table(entries.where(F.col("odds") <= similarity.max_odds))
 
 
@@ -88,16 +99,17 @@ def _with_pivots(members: DataFrame, quota: int, similarity: Similarity) -> Data
     extremes = named(lead="min(struct(odds, id))", fewest_shingles="min(n_shingles)", most_repeats="max(repeats)")
     classes = members.groupBy("bucket", "label").agg(*named(size="count(*)"), *extremes)
     summary = named(
-        bundles=f"ceil(sum(size) / {BUNDLE_ROWS})",
+        population="sum(size)",
         outsiders="sum(size) - max(size)",
         largest="max(struct(size, lead, label)).label",
         lead="min(lead)",
         easiest="struct(min(lead.odds) AS odds, min(fewest_shingles) AS n_shingles, max(most_repeats) AS repeats)",
     )
-    buckets = classes.groupBy("bucket").agg(*summary).where("outsiders > 0")
+    buckets = as_table(classes.groupBy("bucket").agg(*summary).where("outsiders > 0"))
+    sizes = buckets.select("bucket", *named(size="population"))
     drawn = f"pmod(xxhash64(id), {1 << 52}) / {1 << 52} * outsiders < {quota}"
     best_case = F.expr(f"odds + {_least_odds('easiest.', 'sharable')}")
-    viable = lookup(members, buckets, ["bucket"]).where(best_case <= similarity.max_odds)
+    viable = salted_lookup(members, buckets, "bucket", sizes).where(best_case <= similarity.max_odds)
     return as_table(viable.withColumn("is_pivot", F.expr(f"id = lead.id OR label <> largest AND {drawn}")))
 
 
@@ -107,9 +119,10 @@ def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     Two texts with the same previous bucket have met in a rarer one, so they are not paired again.
     """
     traits = "struct(label, odds, n_shingles, repeats, sharable, previous)"
-    copies = named(pivot="id", own=traits, bundle="explode(sequence(0L, bundles - 1))")
+    bundles = f"ceil(population / {BUNDLE_ROWS})"
+    copies = named(pivot="id", own=traits, bundle=f"explode(sequence(0L, {bundles} - 1))")
     pivots = members.where("is_pivot").select("bucket", *copies)
-    bundled = members.withColumn("bundle", F.expr("pmod(xxhash64(id), bundles)"))
+    bundled = members.withColumn("bundle", F.expr(f"pmod(xxhash64(id), {bundles})"))
     return (
         bundled.join(pivots, ["bucket", "bundle"])
         .where("label <> own.label AND (NOT is_pivot OR pivot < id) AND (previous = own.previous) IS NOT TRUE")

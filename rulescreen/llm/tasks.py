@@ -63,9 +63,14 @@ def with_results(
     return rows.withColumn(packed, function(arguments)).withColumns(unpacked).drop(packed)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of ids has few enough rows to be broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of ids for broadcast if its row count allows, which spares the other side's texts a shuffle.
 
     A larger table is joined through the shuffle.
     """
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if is_small(table) else table
