@@ -27,7 +27,7 @@ from rulescreen.llm.ngrams.tallies import RUN_SCHEMA, Tally, merge_runs, merge_t
 from rulescreen.llm.ngrams.tokens import FIRST_TOKEN_ID, START_ID, Tokens, token_hashes
 from rulescreen.llm.tasks import text_of
 from rulescreen.llm.texts import text_blocks
-from rulescreen.session import parallelism, scratch_folder
+from rulescreen.session import scratch_folder
 from rulescreen.sources.folders import exists
 
 _BLOCK_BYTES = 8 << 20
@@ -79,15 +79,14 @@ def train_ngram_model(
 
 
 def _per_shard(runs: DataFrame, shards: int, finish: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Stream each shard's runs through ``finish``. An empty run makes sure that every shard gets its file."""
+    """Stream each shard's runs through ``finish`` in a task of its own. An empty run gives every shard its file."""
 
     def finish_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from finish(key[0].as_py(), batches)
 
     empty_runs = runs.sparkSession.range(shards, numPartitions=1).selectExpr("id AS shard", "0L AS size")
-    dealt = runs.unionByName(empty_runs, allowMissingColumns=True)
-    tasks = max(shards, parallelism(runs.sparkSession))
-    return dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(finish_group, schema)
+    dealt = runs.unionByName(empty_runs, allowMissingColumns=True).withColumn("shard", F.col("shard").cast("int"))
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(finish_group, schema)
 
 
 def _count_tokens(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
