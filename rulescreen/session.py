@@ -26,6 +26,8 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # A job has dozens of stages, and its plan is described again after each.
     "spark.sql.ui.explainMode": "simple",
+    # The first `upper` through ICU stalls each JVM for seconds while it builds tables. Java's own mappings need none.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Returns compress very well, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
