@@ -109,12 +109,16 @@ class Evaluation:
         """The series of the rule set that have any day."""
         return self.rule_set.series.join(self.series_days.select("series_id").distinct(), "series_id", "left_semi")
 
+    def outcomes(self, keep_infinite: bool = False) -> DataFrame:
+        """Per series and day, the factor if ``held`` and if ``in_cash``, and the extremes that decide between them."""
+        held = gross_factor("1", "change")
+        factors = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
+        return self.series_days.select("series_id", "trade_date", *factors, *PREVIOUS_EXTREMES)
+
     def rule_months(self, keep_infinite: bool = False) -> DataFrame:
         """The factors as rule months (see ``operators.daily``). Infinite factors become 1 unless they are kept."""
-        held = gross_factor("1", "change")
-        outcomes = named(held=held if keep_infinite else infinite_as_cash(held), in_cash=gross_factor("0", "change"))
         fields = ("held", "in_cash", *PREVIOUS_EXTREMES)
-        months = _packed(self.series_days.select("*", *outcomes), fields, month_start=month_of("trade_date"))
+        months = _packed(self.outcomes(keep_infinite), fields, month_start=month_of("trade_date"))
         is_held = fires("d.previous_lowest", "d.previous_highest")
         arrays = named(
             dates="month_days.trade_date", factors=f"transform(month_days, d -> if({is_held}, d.held, d.in_cash))"

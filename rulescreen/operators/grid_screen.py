@@ -4,17 +4,29 @@ Whether a rule has all back months depends only on the calendars of its two tick
 evaluated. Every other rule is scored month by month, exactly as if its cells had been stored first.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rulescreen.functions.dates import month_label, within
+from rulescreen.functions.matrices import as_lists
 from rulescreen.functions.sql import named
 from rulescreen.operators.calendars import PAIR, common_months, trading_months
-from rulescreen.operators.daily import monthly_screen_cells
-from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
-from rulescreen.operators.split import side_metrics, window_conditions, window_months
+from rulescreen.operators.evaluation import Evaluation, RuleSet, evaluate_rsi
+from rulescreen.operators.split import rolled_up, window_conditions, window_months
+from rulescreen.operators.streaks import PREVIOUS_EXTREMES
 from rulescreen.session import materialize
-from rulescreen.settings import Split
+from rulescreen.settings import SIDES, Split
+
+_SIDE_FIELDS = {"returns": pa.list_(pa.float64()), "share": pa.float64()}
+_RULE_SIDES = pa.schema(
+    {"branch": pa.string()} | {f"{side}_{name}": kind for side in SIDES for name, kind in _SIDE_FIELDS.items()}
+)
 
 
 def grid_split_metrics(series: DataFrame, closes: DataFrame, split: Split) -> DataFrame:
@@ -28,8 +40,43 @@ def grid_split_metrics(series: DataFrame, closes: DataFrame, split: Split) -> Da
     spans = split.day_spans
     closes = closes.where(F.col("trade_date") <= max(last for _, last in spans.values()))
     in_either = " OR ".join(within("trade_date", *span) for span in spans.values())
-    cells = monthly_screen_cells(evaluate_rsi(rule_set, closes).where(in_either).rule_months())
-    return side_metrics(cells, window_conditions(split), needed, ["series_id"]).drop("series_id")
+    return rolled_up(_rule_sides(evaluate_rsi(rule_set, closes).where(in_either), split), needed)
+
+
+def _rule_sides(evaluation: Evaluation, split: Split) -> DataFrame:
+    """Per rule and side, the monthly gross returns and the mean share of days in the market.
+
+    A group is one series: the calendar bounds its days, and the grid its rules. Both are already partitioned alike.
+    """
+    spans = [split.day_spans[side] for side in SIDES]
+
+    def of_series(days: pa.Table, rules: pa.Table) -> pa.Table:
+        return _compounded(days.sort_by("trade_date"), rules, spans) if days.num_rows else _RULE_SIDES.empty_table()
+
+    rules = evaluation.rule_set.series.select(*named(of_series="series_id"), F.inline("members"))
+    both = evaluation.outcomes().groupBy("series_id").cogroup(rules.groupBy("of_series"))
+    return both.applyInArrow(of_series, from_arrow_schema(_RULE_SIDES))
+
+
+def _compounded(days: pa.Table, rules: pa.Table, spans: Iterable[tuple[date, date]]) -> pa.Table:
+    """Multiply each month's days in date order, as a tally does, so that the returns equal stored ones bit for bit."""
+    factors = _daily_factors(days, rules)
+    day_months = days["trade_date"].to_numpy().astype("datetime64[M]")
+    months, starts, lengths = np.unique(day_months, return_index=True, return_counts=True)
+    shares = np.add.reduceat(factors != 1, starts, axis=1, dtype=np.int64) / lengths
+    returns = np.multiply.reduceat(np.where(np.isnan(factors), 1.0, factors), starts, axis=1)
+    columns = [rules["branch"]]
+    for first, last in spans:
+        own = (months >= np.datetime64(first, "M")) & (months <= np.datetime64(last, "M"))
+        columns += [as_lists(returns[:, own], np.isnan(returns[:, own])), shares[:, own].sum(1) / max(own.sum(), 1)]
+    return pa.table(columns, schema=_RULE_SIDES)
+
+
+def _daily_factors(days: pa.Table, rules: pa.Table) -> np.ndarray:
+    """A row per rule and a column per day. Null is NaN here, which never fires."""
+    held, in_cash, lowest, highest = (days[name].to_numpy() for name in ("held", "in_cash", *PREVIOUS_EXTREMES))
+    directions, thresholds = (rules[name].to_numpy()[:, None] for name in ("direction", "threshold"))
+    return np.where(np.where(directions == ">", lowest > thresholds, highest < thresholds), held, in_cash)
 
 
 def _complete_pairs(pair_months: DataFrame, split: Split, back_months: str) -> DataFrame:

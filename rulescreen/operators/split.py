@@ -47,18 +47,23 @@ def side_metrics(
     Only back-complete branches are returned, with the ``REPORT_METRICS`` and the month-ordered array
     ``back_returns``. Forward metrics are null unless the forward side is complete.
     """
-    gathered, tallies, metrics = {}, {}, {}
+    gathered = {}
     for side in SIDES:
-        complete = f"size({side}_returns) > 0 AND size({side}_returns) = {months_needed[side]}"
         gathered[f"{side}_returns"] = sorted_list("month_year", "gross_return", where=belongs[side]) + ".gross_return"
         gathered[f"{side}_share"] = f"avg(days_in_market) FILTER (WHERE {belongs[side]})"
+    return rolled_up(cells.groupBy("branch", *per).agg(*named(**gathered)), months_needed, per)
+
+
+def rolled_up(sides: DataFrame, months_needed: Mapping[str, str], per: Sequence[str] = ()) -> DataFrame:
+    """The ``side_metrics`` of branches that come with each side's monthly ``_returns`` and mean ``_share`` of days."""
+    tallies, metrics = {}, {}
+    for side in SIDES:
+        complete = f"size({side}_returns) > 0 AND size({side}_returns) = {months_needed[side]}"
         tallies[side] = f"if({complete}, {tally(f'{side}_returns', ROLLUP.fields)}, NULL)"
         metrics |= ROLLUP.metrics(side, prefix=f"{side}_")
         metrics[f"{side}_days_in_market"] = f"if({side} IS NULL, NULL, {side}_share)"
     return (
-        cells.groupBy("branch", *per)
-        .agg(*named(**gathered))
-        .select("*", computed_once(**tallies))
+        sides.select("*", computed_once(**tallies))
         .where("back IS NOT NULL")
         .select("branch", *per, *named(**{name: metrics[name] for name in REPORT_METRICS}), "back_returns")
     )

@@ -11,6 +11,7 @@ from rulescreen.operators import bars, daily, grid, split
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.operators.grid_screen import grid_split_metrics
 from rulescreen.plans import evaluation, nightly, prices, publishing, screening, walk_forward
+from rulescreen.session import materialize
 from rulescreen.settings import Split, Walk
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.monthly_store import monthly_store
@@ -131,6 +132,21 @@ def test_with_huge_tied_scores_the_grid_screen_picks_the_start_of_the_uncut_rank
     assert_same_rows(split.winners(grid_split_metrics(series, closes, cut), cut), expected)
 
 
+@pytest.mark.parametrize("forward", [("2024-05", "2024-09"), ("2030-01", "2030-02")])
+def test_the_grid_screen_compounds_bit_for_bit_like_the_store_across_gaps_and_zero_closes(spark, forward):
+    faults = {45: 0, 46: 0, 100: None, 101: None, 200: 0}
+    traded = [faults.get(number, close) for number, close in enumerate(random_walk(300, "traded"))]
+    closes = closes_of(spark, AAA=random_walk(300, "signal"), BBB=traded)
+    fields = "indicator string, period int, indicator_ticker string, days int, trading_ticker string"
+    series = frame(spark, [("rsi", period, "AAA", 1, "BBB") for period in (2, 5, 40)], fields)
+    screen, exact = Split("2024-01", "2024-06", *forward), ("branch", "back_returns", "back_cagr", "forward_cagr")
+    cells = daily.monthly_metrics(evaluate_rsi(RuleSet.of_grid(series), closes).rule_months())
+    stored, direct = map(materialize, (split.split_metrics(cells, screen), grid_split_metrics(series, closes, screen)))
+    assert direct.count() == 3 * grid.RULES_PER_SERIES
+    assert sorted(direct.select(*exact).collect()) == sorted(stored.select(*exact).collect())
+    assert_same_rows(direct.drop("back_returns"), stored.drop("back_returns"))
+
+
 def test_the_first_rules_of_long_lists_expand_hardly_more_than_are_asked_for(spark, monkeypatch):
     expanded, first_rows = [], grid.first_rows
     monkeypatch.setattr(grid, "first_rows", lambda *given: expanded.append(given[0].count()) or first_rows(*given))
