@@ -10,19 +10,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescreen.functions.sql import named
+from rulescreen.functions.sql import constant, named
 from rulescreen.llm.bpe import Vocabulary, load_vocabulary, round_trip
 from rulescreen.llm.chat import format_chats
 from rulescreen.llm.decontamination import find_contamination
+from rulescreen.llm.filter_audit import FILTER_COLUMNS, audit_filter_orders, flag_documents
 from rulescreen.llm.language import identify_language, train_language_model
 from rulescreen.llm.near_duplicates import near_duplicate_classes
 from rulescreen.llm.neighbors import nearest_neighbors
 from rulescreen.llm.ngrams import score_perplexity, train_ngram_model
+from rulescreen.llm.pieces import PieceModel, decode_pieces, encode_pieces, load_piece_model
 from rulescreen.llm.quality import score_quality, train_quality_classifier
 from rulescreen.llm.toxicity import SEED_WORDS, score_toxicity, train_toxicity_chain
 from rulescreen.llm.url_filter import UrlRule, judge_urls
+from rulescreen.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
+from rulescreen.operators.keyed import lookup
+from rulescreen.session import as_table
 
 URL_RULES = ("block net/", "allow example.net/en/", "block example.com/de/", "allow org/fr/")
+# Fixed-point embeddings: steps per unit, and the whole number that stands for zero.
+FIXED_POINT_SCALE, FIXED_POINT_ZERO = 1024, 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +42,11 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
     return load_vocabulary(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
 
 
+def standard_piece_model(folder: str | None = None) -> PieceModel:
+    """The SentencePiece model of 32,000 pieces in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return load_piece_model(f"{folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
 def definition(name: str) -> str:
     """The DuckDB statement of what the query of that name returns."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
@@ -109,5 +121,46 @@ def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", *scores, "perplexity")
 
 
+def filter_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each of their 120 orders, and how much of that is good or toxic."""
+    flagged = flag_documents(read_table(spark, sf_dir, "documents"), keep=["lang"])
+    marks = named(is_good="bool_or(quality = 1)", is_toxic="bool_or(toxic = 1)")
+    labelled = lookup(flagged, read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*marks), ["doc_id"], "left")
+    return audit_filter_orders(labelled, FILTER_COLUMNS, "lang", {"good_lost": "is_good", "toxic_lost": "is_toxic"})
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whiten all fixed-point embeddings, and give a row for each vector and each of the eight leading components.
+
+    ``deviation`` is the exact squared distance of ``n`` times the vector from the sum of all ``n``, or null beyond 64
+    bits. An entry too large for a fixed-point number counts as not finite.
+    """
+    fixed = f"if(abs(c) < 1e15, floor({FIXED_POINT_SCALE} * double(c)) + {FIXED_POINT_ZERO}, NULL)"
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", *named(x=f"transform(embedding, c -> {fixed})"))
+    vectors = as_table(usable_vectors(vectors, "x")[0])
+    whitening = fit_whitening(vectors, components=8, vector_column="x")
+
+    sums = vectors.selectExpr("posexplode(x)").groupBy("pos").agg(F.try_sum("col")).collect()
+    sums, n = constant([total for _, total in sorted(sums)], "array<bigint>"), f"{whitening.count}L"
+    offsets = f"zip_with(x, {sums}, (entry, total) -> try_subtract(try_multiply({n}, entry), total))"
+    deviation = named(deviation=f"aggregate({offsets}, 0L, (total, d) -> try_add(total, try_multiply(d, d)))")
+    coordinates = whiten(vectors, whitening, "x").select("vec_id", *deviation, "whitened")
+    return coordinates.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        *named(component="pos + 1", n=n, deviation="deviation", whitened="col"),
+        *named(explained=f"get({constant(whitening.explained.tolist(), 'array<double>')}, pos)"),
+        F.lit(identity_error(vectors, whitening, "x")).alias("identity_error"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document into pieces with an end id and decode it, and give digests of the ids and of that text."""
+    documents, model = read_table(spark, sf_dir, "documents").select("doc_id", "text"), standard_piece_model()
+    coded = decode_pieces(encode_pieces(documents, model, add_eos=True), model)
+    spelled = "array_join(CAST(token_ids AS array<string>), ' ')"
+    digests = named(ids_sha256=f"sha2({spelled}, 256)", decoded_sha256="sha2(decoded, 256)")
+    return coded.select("doc_id", "n_tokens", *digests)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -95,11 +95,11 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
     joined[byte_offsets] = False
     starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
-    hashes = _hash_spans(data.lower(), starts, ends - starts)
+    hashes = hash_spans(data.lower(), starts, ends - starts)
     return Words(hashes, starts, ends, np.searchsorted(starts, byte_offsets), byte_offsets)
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time. Each piece is keyed by how many bytes remain, so the pieces can be summed."""
     view = octets(data)
 
