@@ -7,6 +7,8 @@ number all stay, ordered by role and then by a digest of their text.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,14 @@ _UP_TO_THIS_TURN = "PARTITION BY conv_id, segment ORDER BY turn, role, digest RO
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The markup around each turn, and the role whose turns a model learns from. The default is ChatML."""
+    """The markup around each turn, the role that a model learns from and the one that asks. The default is ChatML."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     end_of_turn: str = "<|im_end|>"
     separator: str = "\n"
     trained_role: str = "assistant"
+    asking_role: str = "user"
 
 
 def maximal_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
@@ -39,11 +42,10 @@ def maximal_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS)
     Of equal conversations the smallest id stays, and ``n_copies`` counts them. Only digests are shuffled. The
     128-bit hash of a prefix is that of the one before, XOR a hash of the new turn and its position.
     """
-    steps = as_table(_clean(turns, segment_turns).drop("text").distinct())
-    placed = _running(steps.withColumn("position", F.lit(1)), "sum", "+", "position")
+    placed = _positioned(as_table(_clean(turns, segment_turns).drop("text").distinct()))
     lanes = named(high="xxhash64(position, digest)", low="xxhash64(digest, position)")
     prefixes = as_table(
-        _running(placed.select("*", *lanes), "bit_xor", "^", "high", "low").select(
+        _running(placed.select("*", *lanes), "bit_xor", "{} ^ {}", "high", "low").select(
             "conv_id", "high", "low", *named(n_turns="position", is_whole="position = total_position")
         )
     )
@@ -54,39 +56,56 @@ def maximal_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS)
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    segment_turns: int = SEGMENT_TURNS,
+    part_turns: int | None = None,
 ) -> DataFrame:
-    """Render the maximal conversations as ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``.
+    """Render each maximal conversation as one row of ``conv_id``, ``part``, ``n_turns``, ``text`` and two marks.
 
-    A conversation of up to ``segment_turns`` turns is the one row of part 0. A longer one continues in further parts
-    of about that many turn numbers, so no task holds all of it. The spans are character ranges of ``text``, from 0
-    and without their end, over the trained role's texts and end-of-turn marks. Markup inside a text is left as it is.
+    ``trained_spans`` are character ranges of ``text``, from 0 and without their end, over the trained role's texts and
+    end-of-turn marks. ``has_markup`` warns that a role or text holds the template's own marks and so could forge a
+    turn; it is rendered as it is. ``part`` is 0, unless ``part_turns`` asks to continue a long conversation in further
+    rows of about that many turns, each of which opens with a turn of the asking role.
     """
     cleaned = _clean(turns, segment_turns)
-    sizes = cleaned.groupBy(*_SEGMENT).agg(*named(turns="count(DISTINCT turn)"))
-    parts = sizes.select(*_SEGMENT, *named(part=f"sum(turns) OVER ({_EARLIER_SEGMENTS}) div {segment_turns}"))
-    later_parts = as_table(parts.where("part > 0"))
-
-    kept = as_table(maximal_conversations(turns, segment_turns).select("conv_id"))
-    kept_later = later_parts.join(kept, "conv_id").select("conv_id", "part")
-    kept_parts = as_table(kept.select("conv_id", *named(part="0L")).unionByName(kept_later))
-    # Joined by the very keys that they are grouped by, the texts cross the network once.
-    grouped = (
-        cleaned.join(broadcast_if_small(later_parts), _SEGMENT, "left")
-        .fillna({"part": 0})
-        .join(broadcast_if_small(kept_parts), ["conv_id", "part"], "left_semi")
-        .groupBy("conv_id", "part")
-        .agg(*named(turns="sort_array(collect_set(struct(turn, role, hex(digest) AS digest, text)))"))
-    )
+    kept = broadcast_if_small(as_table(maximal_conversations(turns, segment_turns).select("conv_id")))
+    # Joined by the very key that they are grouped by, the texts of whole conversations cross the network once.
+    wanted = cleaned.join(kept, "conv_id", "left_semi")
+    ordered = named(turns="sort_array(collect_set(struct(turn, role, hex(digest) AS digest, text)))")
+    if part_turns:
+        later = broadcast_if_small(as_table(_later_parts(wanted, template.asking_role, part_turns)))
+        parted = wanted.join(later, ["conv_id", "turn", "digest"], "left").fillna({"part": 0})
+        grouped = parted.groupBy("conv_id", "part").agg(*ordered)
+    else:
+        grouped = wanted.groupBy("conv_id").agg(*named(part="0L"), *ordered)
     return grouped.select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(F.transform("turns", lambda turn: _rendered(turn, template)), "").alias("text"),
         _trained_spans(F.col("turns"), template).alias("trained_spans"),
+        F.exists("turns", lambda turn: _holds_markup(turn, template)).alias("has_markup"),
     )
 
 
+def _later_parts(cleaned: DataFrame, asking_role: str, part_turns: int) -> DataFrame:
+    """The turns beyond part 0 with their ``part``, which follows from the position of the last question up to there."""
+    placed = _positioned(as_table(cleaned.drop("text").distinct()))
+    asked = placed.select("*", F.when(F.col("role") == asking_role, F.col("position")).alias("asked_at"))
+    parts = _running(asked, "max", "greatest({}, {})", "asked_at")
+    return parts.select("conv_id", "turn", "digest", *named(part=f"(asked_at - 1) div {part_turns}")).where("part > 0")
+
+
+def _positioned(steps: DataFrame) -> DataFrame:
+    return _running(steps.withColumn("position", F.lit(1)), "sum", "{} + {}", "position")
+
+
+def _holds_markup(turn: Column, template: ChatTemplate) -> Column:
+    marks = filter(None, (template.before_role, template.end_of_turn))
+    return reduce(or_, (turn[field].contains(mark) for mark in marks for field in ("role", "text")), F.lit(False))
+
+
 def _clean(turns: DataFrame, segment_turns: int) -> DataFrame:
     filled = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
@@ -98,7 +117,7 @@ def _clean(turns: DataFrame, segment_turns: int) -> DataFrame:
     return filled.select("*", *named(segment=f"turn div {segment_turns}", digest=digest))
 
 
-def _running(steps: DataFrame, aggregate: str, operator: str, *columns: str) -> DataFrame:
+def _running(steps: DataFrame, aggregate: str, combined: str, *columns: str) -> DataFrame:
     """Replace each column by its running aggregate over the conversation, and add ``total_<column>``.
 
     Windows see one segment, or one row per segment, so a very long conversation is spread over many tasks.
@@ -107,8 +126,9 @@ def _running(steps: DataFrame, aggregate: str, operator: str, *columns: str) ->
     before = {f"before_{name}": f"coalesce({aggregate}({name}) OVER ({_EARLIER_SEGMENTS}), 0)" for name in columns}
     overall = {f"total_{name}": f"{aggregate}({name}) OVER (PARTITION BY conv_id)" for name in columns}
     carried = steps.join(totals.select(*_SEGMENT, *named(**before, **overall)), _SEGMENT)
-    running = {name: f"before_{name} {operator} {aggregate}({name}) OVER ({_UP_TO_THIS_TURN})" for name in columns}
-    return carried.withColumns({name: F.expr(formula) for name, formula in running.items()}).drop(*before)
+    within = {name: f"{aggregate}({name}) OVER ({_UP_TO_THIS_TURN})" for name in columns}
+    running = {name: F.expr(combined.format(f"before_{name}", own)) for name, own in within.items()}
+    return carried.withColumns(running).drop(*before)
 
 
 def _rendered(turn: Column, template: ChatTemplate) -> Column:
