@@ -40,18 +40,22 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.view(np.int64), np.append(0, ends)
 
 
-def fit_bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """A weight per bit and bucket, from each language's n-gram ``counts``.
+def fit_bit_classifiers(languages: np.ndarray, buckets: np.ndarray, counts: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """A weight per bit and bucket, from the ``counts`` of the pairs of a language and an n-gram bucket that occur.
 
     The weight is the log ratio of the n-gram's frequency on the bit's two sides, on which all languages count alike.
     It is then shifted and scaled so that the nearest language of either side averages 1 or -1.
     """
-    observed = counts / counts.sum(axis=1, keepdims=True)
-    profiles = (1 - _SMOOTHING) * observed + _SMOOTHING / BUCKETS
+    observed = counts / np.bincount(languages, counts)[languages]
+
+    def profile(side: np.ndarray) -> np.ndarray:
+        mean = np.bincount(buckets, observed * side[languages], BUCKETS) / side.sum()
+        return (1 - _SMOOTHING) * mean + _SMOOTHING / BUCKETS
+
     weights = np.zeros((code.shape[1], BUCKETS), np.float32)
     for bit, is_set in enumerate(code.T > 0):
-        ratios = np.log(profiles[is_set].mean(axis=0) / profiles[~is_set].mean(axis=0))
-        typical = observed @ ratios
+        ratios = np.log(profile(is_set) / profile(~is_set))
+        typical = np.bincount(languages, observed * ratios[buckets])
         above, below = typical[is_set].min(), typical[~is_set].max()
         if above - below < _SMOOTHING:
             above, below = 1, -1

@@ -19,7 +19,6 @@ from rulescreen.llm.texts import matrix_rows, text_blocks
 from rulescreen.session import as_table
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 _COUNTING_TASKS_PER_LANGUAGE = 8
 # How steeply a language's score falls as its decoding loss rises.
 _SHARPNESS = 8.0
@@ -45,7 +44,8 @@ def train_language_model(
     """Learn from the whole texts of at most ``max_rows_per_language`` documents of each language.
 
     Rows without a language, an id or a letter teach nothing, and repeated rows count once. Spark counts the n-grams
-    and measures each bit's accuracy, so only tables by language and bucket or bit are collected.
+    and measures each bit's accuracy, so only the counts that are not zero and a table by language and bit are
+    collected. There may be any number of languages.
     """
     labelled = documents.select(
         F.col(id_column).alias("id"),
@@ -56,13 +56,11 @@ def train_language_model(
     texts = labelled.join(chosen, ["id", "language"]).groupBy("id", "language").agg(*named(text="max(text)"))
     sample = as_table(texts.where(F.col("text").rlike(r"\p{L}")))
 
-    languages = sorted(row.language for row in sample.select("language").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{language_column} names more than {MAX_LANGUAGES} languages.")
+    languages = sorted(row.language for row in sample.select("language").distinct().collect())
     place = F.array_position(F.lit(languages).cast("array<string>"), F.col("language"))
     numbered = sample.withColumn("language", place - 1)
     code = codewords(len(languages))
-    ngram_weights = fit_bit_classifiers(_ngram_counts(numbered, len(languages)), code)
+    ngram_weights = fit_bit_classifiers(*_ngram_counts(numbered), code)
     return LanguageModel(languages, code, ngram_weights, decoding_weights(_accuracy(numbered, code, ngram_weights)))
 
 
@@ -73,16 +71,20 @@ def identify_language(
 
     The scores of all languages sum to 1. A text is ambiguous if the best leads the second by less than ``min_lead``;
     a tie goes to the first in alphabetical order. A text that is null or has no letter is ``und`` with score 0 and
-    ambiguous, and so is every text if no language was learned.
+    ambiguous, and so is every text if no language was learned. Repeated rows get equal results, an empty table stays
+    empty, and input columns of these names are replaced.
     """
     schema = "language string, language_score double, is_ambiguous boolean"
     return with_results(documents, [text_of(text_column)], partial(_identify_block, model, min_lead), schema)
 
 
-def _ngram_counts(sample: DataFrame, languages: int) -> np.ndarray:
+def _ngram_counts(sample: DataFrame) -> list[np.ndarray]:
+    """The language, bucket and count of every pair that occurs."""
     salted = sample.select("language", "text", *named(salt=f"pmod(hash(id), {_COUNTING_TASKS_PER_LANGUAGE})"))
     partial_counts = salted.groupBy("language", "salt").applyInArrow(_count_group, "language long, bucket long, n long")
-    return _collect_matrix(partial_counts.groupBy("language", "bucket").sum("n"), (languages, BUCKETS))
+    counts = partial_counts.groupBy("language", "bucket").sum("n").toArrow()
+    ordered = counts.sort_by([("language", "ascending"), ("bucket", "ascending")])
+    return [column.to_numpy() for column in ordered.columns]
 
 
 def _count_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rulescreen.llm import queries
 from rulescreen.llm.language import identify_language, train_language_model
+from rulescreen.llm.language.bits import BUCKETS, bit_outputs, fit_bit_classifiers, ngram_buckets
 from rulescreen.llm.language.codes import codewords, decoding_weights, weighted_losses
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, made_up_words, prose
@@ -78,6 +80,40 @@ def test_fewer_than_two_languages(spark, rows, expected):
     assert identify_language(documents(spark, ["text"]), model).first()[2:] == expected
 
 
+def test_three_hundred_languages_can_be_learned(spark):
+    def text_in(language, seed):
+        letters = [chr(0x4E00 + 64 * language + 7 * place) for place in range(6)]
+        return " ".join(made_up_words(60, letters, seed))
+
+    rows = frame(spark, [(number, text_in(number, 0), f"l{number:03}") for number in range(300)], SCHEMA)
+    unseen = documents(spark, [text_in(number, 1) for number in range(300)])
+    found = by_id(identify_language(unseen, train_language_model(rows)))
+    assert [row.language for row in found] == [f"l{number:03}" for number in range(300)]
+
+
+def test_the_bit_classifiers_equal_naive_bayes_on_plainly_counted_ngrams():
+    def ngrams(text):
+        padded = f" {text} ".encode() + b"\xff" * 3
+        return [padded[start : start + order] for order in (2, 3, 4) for start in range(len(padded) - 3)]
+
+    def frequency(ngram, side):
+        return 0.98 * np.mean([ngrams(text).count(ngram) / len(ngrams(text)) for text in side]) + 0.02 / BUCKETS
+
+    known, unseen, code = ["abab ba", "cdc dab", "efe fce"], ["bab", "cd ef", "xyz"], codewords(3)
+    counted = [np.unique(ngram_buckets(pa.array([text]))[0], return_counts=True) for text in known]
+    languages = np.repeat(range(3), [len(buckets) for buckets, _ in counted])
+    outputs = bit_outputs(fit_bit_classifiers(languages, *map(np.concatenate, zip(*counted)), code), pa.array(unseen))
+    for signs, found in zip(code.T, outputs.T):
+        sides = [[text for text, sign in zip(known, signs) if sign == wanted] for wanted in (1, -1)]
+        ratios = {
+            text: np.log([frequency(own, sides[0]) / frequency(own, sides[1]) for own in ngrams(text)])
+            for text in known + unseen
+        }
+        above, below = min(ratios[text].mean() for text in sides[0]), max(ratios[text].mean() for text in sides[1])
+        scaled = [(2 * ratios[text] - above - below) / (above - below) for text in unseen]
+        assert found == pytest.approx([math.tanh(own.sum() / (len(own) + 30)) for own in scaled], abs=1e-6)
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
     truth = queries.read_table(spark, data_dir, "documents").select("doc_id", "lang")
     held_out = queries.document_languages(spark, data_dir).where("held_out").join(truth, "doc_id").collect()
