@@ -1,22 +1,24 @@
 """Chunks, each a run of markers with the word behind it, and the table of their token ids."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from rulescreen.llm.arrays import offsets_of
 from rulescreen.llm.pieces.model import MARKER
 from rulescreen.llm.texts import binary_array, block_slices, flat_bytes
 
 ID_LISTS = pa.list_(pa.int32())
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 96 << 20
 _MARKER_BYTES = MARKER.encode()
 
 
 @dataclass(frozen=True)
 class Chunked:
-    """Texts as their distinct ``chunks``, the commonest first, and the chunk at each of their ``positions``."""
+    """Texts as their distinct ``chunks``, the chunk at each of their ``positions``, and their offsets in those."""
 
     chunks: pa.Array
     positions: np.ndarray
@@ -34,11 +36,22 @@ class Chunked:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_array(data, cuts).dictionary_encode()
-        positions = encoded.indices.to_numpy()
-        by_frequency = np.argsort(-np.bincount(positions), kind="stable")
-        ranks = np.empty(len(by_frequency), np.uint32)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
+
+    @classmethod
+    def united(cls, parts: Sequence["Chunked"]) -> "Chunked":
+        """The texts of all parts with one list of chunks. The commonest come first, so most positions are small."""
+        encoded = pa.concat_arrays([part.chunks for part in parts]).dictionary_encode()
+        places = np.split(encoded.indices.to_numpy(), np.cumsum([len(part.chunks) for part in parts])[:-1])
+        counts = np.zeros(len(encoded.dictionary), np.int64)
+        for part, own in zip(parts, places):
+            counts[own] += np.bincount(part.positions)
+        by_frequency = np.argsort(-counts, kind="stable")
+        ranks = np.empty(len(counts), np.int32)
         ranks[by_frequency] = np.arange(len(ranks))
-        return cls(encoded.dictionary.take(by_frequency), ranks[positions], np.searchsorted(cuts, text_offsets))
+        positions = np.concatenate([ranks[own][part.positions] for part, own in zip(parts, places)])
+        offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+        return cls(encoded.dictionary.take(by_frequency), positions, offsets)
 
 
 class ChunkTable:

@@ -23,11 +23,11 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, ids_column: str = "toke
     empty text. Null ids and ids outside the vocabulary are skipped. Repeated rows get equal results, an empty table
     stays empty, and an input column named ``decoded`` is replaced.
     """
-    return with_results(encoded, [F.col(ids_column)], _Decoder.of(model), "decoded string")
+    return with_results(encoded, [F.col(ids_column)], Decoder.of(model), "decoded string")
 
 
 @dataclass
-class _Decoder:
+class Decoder:
     """``spellings`` holds the bytes of every id within a text, followed by those of every id that opens a text.
 
     The few texts that are not just their ids' spellings in a row are left to SentencePiece.
@@ -40,7 +40,8 @@ class _Decoder:
     rewrites_texts: bool
 
     @classmethod
-    def of(cls, model: PieceModel) -> "_Decoder":
+    def of(cls, model: PieceModel) -> "Decoder":
+        """Spell out a model's vocabulary."""
         processor = model.processor()
         ids = list(range(processor.vocab_size()))
         is_control, is_byte = np.array(processor.is_control(ids)), np.array(processor.is_byte(ids))

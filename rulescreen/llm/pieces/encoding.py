@@ -9,21 +9,25 @@ The table of distinct chunks is cut into shards by their hash, and the corpus is
 """
 
 import hashlib
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rulescreen.llm.arrays import bounded_slices, offsets_of, run_offsets
 from rulescreen.llm.pieces import packing
 from rulescreen.llm.pieces.chunks import ID_LISTS, Chunked, ChunkTable
+from rulescreen.llm.pieces.decoding import Decoder
 from rulescreen.llm.pieces.model import PieceModel
-from rulescreen.llm.tasks import MAX_BROADCAST_BYTES, text_of, unused_name
+from rulescreen.llm.tasks import text_of, unused_name
 from rulescreen.llm.texts import flat_bytes, hash_spans, list_array, text_blocks
 from rulescreen.session import parallelism, spread
 
@@ -31,8 +35,12 @@ BLOCK_BYTES = 16 << 20
 # A parcel's address is a shard's number, or for the way back the negative ``home`` of the partition that it came from.
 _PARCELS = "address long, home long, block binary, shard long, content array<binary>"
 _LAYOUT = -1
-_REQUEST_BYTES_AT_ONCE = 8 << 20
-_POSITIONS_AT_ONCE = 1 << 18
+_MAX_MODEL_BYTES = 64 << 20
+_PARTS_PER_BLOCK = 16
+_REQUEST_BYTES_AT_ONCE = 4 << 20
+_POSITIONS_AT_ONCE = 1 << 16
+
+Item = TypeVar("Item")
 
 
 def encode_pieces(
@@ -40,6 +48,7 @@ def encode_pieces(
     model: PieceModel,
     add_bos: bool = False,
     add_eos: bool = False,
+    with_decoded: bool = False,
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -48,6 +57,7 @@ def encode_pieces(
     A null or empty text has only the start and end ids that are asked for, and invalid UTF-8 counts as U+FFFD. A text
     or word of any length is encoded whole. Repeated rows stay, an empty table stays empty, and input columns with the
     results' names are replaced. All other columns cross one shuffle, so select just those that are needed.
+    ``with_decoded`` adds what ``decode_pieces`` would, without sending the ids to a second Python worker.
 
     If the model's pieces can cross a marker, whole texts take the place of words. The table has as many shards as the
     session has shuffle partitions; allow one per two million distinct words.
@@ -56,31 +66,35 @@ def encode_pieces(
     opening, closing = [processor.bos_id()] * add_bos, [processor.eos_id()] * add_eos
     if min(opening + closing, default=0) < 0:
         raise ValueError("The model lacks the start or end id that was asked for.")
-    if len(model.content) > MAX_BROADCAST_BYTES:
+    if len(model.content) > _MAX_MODEL_BYTES:
         raise ValueError(f"A model of {len(model.content)} bytes is too large to broadcast.")
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model.content)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps((model, Decoder.of(model) if with_decoded else None)))
     stages = _Stages(shared, model.splits_at_markers(), parallelism(spark), block_bytes, opening, closing)
 
     def join(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key[0].as_py() < 0:
             yield from stages.join(parcels)
 
+    added = StructType.fromDDL("token_ids array<int>, n_tokens long" + ", decoded string" * with_decoded)
     # A struct needs a field even where the text is the only column.
-    filler, others = unused_name(), documents.drop(text_column, "token_ids", "n_tokens").columns
+    filler, others = unused_name(), documents.drop(text_column, *added.names).columns
     kept = F.struct(F.lit(True).alias(filler), *(f"`{name.replace('`', '``')}`" for name in others))
     texts = documents.select(kept.alias("kept"), F.coalesce(text_of(text_column), F.lit("")).alias("text"))
     # Both later stages read this one shuffle, and the answers are partitioned alike, so no layout is moved twice.
     sent = spread(texts.mapInArrow(stages.cut, _PARCELS), "address")
-    answers = spread(sent.mapInArrow(stages.answer, _PARCELS), "address")
-    result = texts.select("kept", F.lit(None).cast("array<int>").alias("token_ids")).schema
-    joined = sent.unionByName(answers).groupBy("address", "block").applyInArrow(join, result)
-    return joined.select("kept.*", "token_ids", F.size("token_ids").cast("long").alias("n_tokens")).drop(filler)
+    # A filter would be pushed below the shuffle and so part it in two. Each side only blanks what it does not need.
+    requests = sent.withColumn("content", F.expr("if(address >= 0, content, NULL)"))
+    layouts = sent.withColumn("content", F.expr("if(address < 0, content, NULL)"))
+    answers = spread(requests.mapInArrow(stages.answer, _PARCELS), "address")
+    result = StructType([texts.schema["kept"], *added])
+    joined = layouts.unionByName(answers).groupBy("address", "block").applyInArrow(join, result)
+    return joined.select("kept.*", *added.names).drop(filler)
 
 
 @dataclass(frozen=True)
 class _Stages:
-    model_content: Broadcast
+    model_and_decoder: Broadcast
     at_markers: bool
     shards: int
     block_bytes: int
@@ -88,13 +102,13 @@ class _Stages:
     closing: list[int]
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor, home = self._model.processor(), -1 - TaskContext.get().partitionId()
-        for number, rows in enumerate(_gathered(text_blocks(batches, self.block_bytes // 16), self.block_bytes)):
-            plain = rows["text"].cast(pa.binary()).to_pylist()
-            chunked = Chunked.of(pa.array(processor.normalize(plain), pa.large_binary()), self.at_markers)
+        home = -1 - TaskContext.get().partitionId()
+        for number, parts in enumerate(_gathered(self._chunked_parts(batches), self.block_bytes)):
+            kept, chunked = pa.concat_arrays([own for own, _ in parts]), Chunked.united([own for _, own in parts])
+            parts.clear()
             all_chunks, shards = packing.pack_texts(chunked.chunks), self._shards_of(chunked.chunks)
             block = hashlib.sha256(b"".join([number.to_bytes(8), *all_chunks])).digest()
-            sizes = pa.table({"kept": rows["kept"], "positions": np.diff(chunked.offsets)})
+            sizes = pa.table({"kept": kept, "positions": np.diff(chunked.offsets)})
             layout = [packing.pack_table(sizes), packing.pack_numbers(chunked.positions), *all_chunks]
             yield _parcels([(home, home, block, _LAYOUT, layout)])
 
@@ -105,9 +119,8 @@ class _Stages:
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(self._model.segmenter())
-        single = (batch[row : row + 1] for batch in batches for row in np.flatnonzero(batch["address"].to_numpy() >= 0))
-        for gathered in _gathered(single, _REQUEST_BYTES_AT_ONCE):
-            requests = gathered.to_pylist()
+        arrived = (parcel for batch in batches for parcel in batch.to_pylist() if parcel["address"] >= 0)
+        for requests in _gathered(((own, sum(map(len, own["content"]))) for own in arrived), _REQUEST_BYTES_AT_ONCE):
             asked = [packing.unpack_texts(*request["content"]) for request in requests]
             ids, bounds = table.ids_of(pa.concat_arrays(asked)), pairwise(offsets_of([len(own) for own in asked]))
             yield _parcels(
@@ -120,16 +133,26 @@ class _Stages:
         sizes, positions, *chunks = contents.pop(_LAYOUT)
         rows, positions = packing.unpack_table(sizes), packing.unpack_numbers(positions)
         chunk_ids = self._ids_of(packing.unpack_texts(*chunks), contents)
-        offsets = offsets_of(rows["positions"].to_numpy())
+        offsets, (_, decoder) = offsets_of(rows["positions"].to_numpy()), pickle.loads(self.model_and_decoder.value)
         for part in bounded_slices(np.diff(offsets) + 1, _POSITIONS_AT_ONCE):
             own = offsets[part.start : part.stop + 1]
             placed = chunk_ids.take(positions[own[0] : own[-1]])
             token_ids = self._framed(placed.flatten().to_numpy(), placed.offsets.to_numpy()[own - own[0]])
-            yield pa.record_batch({"kept": rows["kept"][part].combine_chunks(), "token_ids": token_ids})
+            columns = {"token_ids": token_ids, "n_tokens": token_ids.value_lengths().cast(pa.int64())}
+            if decoder:
+                (columns["decoded"],) = decoder(token_ids)
+            yield pa.record_batch({"kept": rows["kept"][part].combine_chunks(), **columns})
 
     @property
     def _model(self) -> PieceModel:
-        return PieceModel(self.model_content.value)
+        return pickle.loads(self.model_and_decoder.value)[0]
+
+    def _chunked_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[pa.Array, Chunked], int]]:
+        """Cut a few texts at a time, since that takes ten times their size. Only copies of their rows are kept."""
+        processor = self._model.processor()
+        for rows in text_blocks(batches, self.block_bytes // _PARTS_PER_BLOCK):
+            normalized = pa.array(processor.normalize(rows["text"].cast(pa.binary()).to_pylist()), pa.large_binary())
+            yield (pa.concat_arrays([rows["kept"]]), Chunked.of(normalized, self.at_markers)), rows.nbytes
 
     def _shards_of(self, chunks: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(chunks)
@@ -156,17 +179,17 @@ class _Stages:
         return list_array(framed, offsets + len(extra) * np.arange(len(offsets)))
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables that have just reached a size, except for the last."""
+def _gathered(sized_items: Iterable[tuple[Item, int]], min_bytes: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists that have just reached a size, except for the last."""
     waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
+    for item, item_bytes in sized_items:
+        waiting.append(item)
+        size += item_bytes
         if size >= min_bytes:
-            yield pa.Table.from_batches(waiting)
+            yield waiting
             waiting, size = [], 0
     if waiting:
-        yield pa.Table.from_batches(waiting)
+        yield waiting
 
 
 def _parcels(rows: Iterable[tuple[int, int, bytes, int, list[bytes]]]) -> pa.RecordBatch:

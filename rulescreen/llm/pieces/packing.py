@@ -13,7 +13,7 @@ _SIZE_BYTES = 8
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Integers below 2^31. All lowest bytes come first and so on, which lets small numbers compress well."""
-    return _compress(numbers.astype(_NUMBER).view(np.uint8).reshape(-1, _NUMBER.itemsize).T.copy().tobytes())
+    return _compress(np.ascontiguousarray(numbers, _NUMBER).view(np.uint8).reshape(-1, _NUMBER.itemsize).T.tobytes())
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:

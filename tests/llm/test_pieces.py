@@ -104,7 +104,8 @@ def test_any_ids_are_decoded_like_the_library_and_foreign_ones_are_skipped(spark
 
 
 def test_chunks_keep_their_markers_and_the_commonest_comes_first():
-    chunked = Chunked.of(pa.array(["▁▁b▁a▁", "", "▁a", "c▁a"]), at_markers=True)
+    parts = [Chunked.of(pa.array(texts), at_markers=True) for texts in (["▁▁b▁a▁"], [""], ["▁a", "c▁a"])]
+    chunked = Chunked.united(parts)
     assert [chunk.decode() for chunk in chunked.chunks.to_pylist()] == ["▁a", "▁▁b", "▁", "c"]
     assert (chunked.positions.tolist(), chunked.offsets.tolist()) == ([1, 0, 2, 0, 3, 0], [0, 3, 3, 4, 6])
 
