@@ -8,6 +8,7 @@ joined in afterwards. For the standard grid that is 108 times fewer rows.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 from rulescreen.functions.dates import month_of
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
 from rulescreen.functions.sql import computed_once, named, sorted_list
+from rulescreen.operators.balancing import in_even_ranges
 from rulescreen.operators.bars import histories
 from rulescreen.operators.branches import with_failure
+from rulescreen.operators.calendars import PAIR, common_months, trading_months
 from rulescreen.operators.grid import grid_members
-from rulescreen.operators.keyed import with_bundle
+from rulescreen.operators.keyed import lookup, with_bundle
 from rulescreen.operators.rsi import rsi_by_bar, with_rsi
 from rulescreen.operators.streaks import EXTREMES, PREVIOUS_EXTREMES, look_back
-from rulescreen.session import materialize, rebalance, scatter, spread
+from rulescreen.session import materialize, scatter, spread
 from rulescreen.settings import GRID_DAYS
 
 SERIES_FIELDS = ("indicator", "period", "indicator_ticker", "days", "trading_ticker")
@@ -41,13 +44,17 @@ class RuleSet:
     longest_streak: int
 
     @classmethod
-    def of_rules(cls, rules: DataFrame) -> "RuleSet":
-        """Group rules given by their fields. A series with very many rules is computed once per bundle."""
+    def of_rules(cls, rules: DataFrame, *further_keys: str) -> "RuleSet":
+        """Group rules given by their fields. A series with very many rules is computed once per bundle.
+
+        Rules that differ in any of the non-null ``further_keys`` are kept apart, and the series get those columns.
+        """
+        keys = (*SERIES_FIELDS, *further_keys)
         series = materialize(
-            with_bundle(rules, SERIES_FIELDS, "branch")
-            .groupBy(*SERIES_FIELDS, "bundle")
+            with_bundle(rules, keys, "branch")
+            .groupBy(*keys, "bundle")
             .agg(*named(members=sorted_list("branch", "direction", "threshold")))
-            .select(*named(series_id="monotonically_increasing_id()", since="date(NULL)"), *SERIES_FIELDS, "members")
+            .select(*named(series_id="monotonically_increasing_id()", since="date(NULL)"), *keys, "members")
         )
         return cls(series, longest_streak=series.agg(F.max("days")).first()[0] or 1)
 
@@ -95,15 +102,19 @@ class Evaluation:
     def daily_by_month(self) -> DataFrame:
         """The rows of ``daily`` with their ``year`` and ``month``, arranged for the daily store.
 
-        A series crosses the shuffle as twelve rows, one with all its Januaries and so on, so its members travel twelve
-        times however long its history is. These rows are sorted, and only then unpacked for each rule.
+        A month of a series will turn into its days times its members. By that weight, the months are cut into even
+        ranges of month and branch, one per task. They are sorted, and only then unpacked for each rule. So a write
+        gives about one file per month and one more per task, and a large month is split by branch.
         """
         fields = ("row_no", "close_price", "change", *EXTREMES, *PREVIOUS_EXTREMES)
-        months = _packed(self.series_days, fields, month="month(trade_date)")
-        ordered = rebalance(self._with_members(months), "month").sortWithinPartitions(F.expr("members[0].branch"))
-        by_rule = ordered.select("month", "month_days", F.inline("members"))
-        by_day = by_rule.select("month", "branch", "direction", "threshold", F.inline("month_days"))
-        return _with_returns(by_day).select("*", *named(year="year(trade_date)"))
+        months = self._with_members(_packed(self.series_days, fields, month_start=month_of("trade_date")))
+        placing = named(place="concat(month_start, members[0].branch)", weight="size(month_days) * size(members)")
+        weighed = materialize(months.select("month_start", "month_days", "members", *placing))
+        ordered = in_even_ranges(weighed, "place", "weight").sortWithinPartitions("place")
+        partition = named(year="year(month_start)", month="month(month_start)")
+        by_rule = ordered.select("*", *partition).select("year", "month", "month_days", F.inline("members"))
+        by_day = by_rule.select("year", "month", "branch", "direction", "threshold", F.inline("month_days"))
+        return _with_returns(by_day)
 
     def evaluated_series(self) -> DataFrame:
         """The series of the rule set that have any day."""
@@ -134,6 +145,23 @@ def evaluate_rsi(rule_set: RuleSet, closes: DataFrame) -> Evaluation:
     return Evaluation(rule_set, _align(_rsi_readings(rule_set.series, closes), closes, rule_set.longest_streak))
 
 
+def evaluate_changes(rules: DataFrame, closes: DataFrame) -> Evaluation:
+    """Evaluate each RSI rule from its day ``changed_from`` on, or wholly where that is null.
+
+    RSI still runs over each signal ticker's whole history. But a series is aligned and shuffled only from as many
+    common months before that day as it looks back days, since each of them holds at least one.
+    """
+    dated = rules.withColumn("changed_from", F.expr(f"coalesce(changed_from, DATE'{date.min}')"))
+    rule_set = RuleSet.of_rules(dated, "changed_from")
+    shared = common_months(rule_set.series.select(*PAIR).distinct(), trading_months(closes))
+    calendars = shared.groupBy(*PAIR).agg(*named(months="sort_array(collect_list(month_start))"))
+    lead_in = F.expr(f"try_element_at(filter(months, m -> m < {month_of('changed_from')}), -days)")
+    series = materialize(lookup(rule_set.series, calendars, PAIR).withColumn("since", lead_in).drop("months"))
+    evaluation = evaluate_rsi(replace(rule_set, series=series), closes)
+    days = evaluation.series_days.join(series.select("series_id", "changed_from").hint("merge"), "series_id")
+    return replace(evaluation, series_days=days.where("trade_date >= changed_from").drop("changed_from"))
+
+
 def evaluate_indicators(rule_set: RuleSet, indicators: DataFrame, closes: DataFrame) -> Evaluation:
     """Evaluate rules on any long table of ``ticker``, ``indicator``, ``period``, day and ``indicator_value``."""
     return Evaluation(rule_set, _align(_given_readings(rule_set.series, indicators), closes, rule_set.longest_streak))
