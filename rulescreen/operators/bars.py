@@ -20,10 +20,15 @@ def lines_of(lines: DataFrame, tickers: DataFrame) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Bar lines with an upper-case ticker, a parsed ``trade_date`` and a ``reason`` if they are unusable."""
+    """Bar lines with an upper-case ticker, a parsed ``trade_date`` and a ``reason`` if they are unusable.
+
+    Further columns stay, but for ``is_ragged``, by which lines from files report a wrong number of fields.
+    """
     parsed = [*named(ticker="upper(ticker)"), computed_once(trade_date=parse_bar_day("date_text"))]
-    reason = f"CASE WHEN trade_date IS NULL THEN 'bad_date' WHEN NOT {_GOOD_CLOSE} THEN 'bad_close' END"
-    return lines.select("line_no", *parsed, "date_text", *BAR_FIELDS).select("*", *named(reason=reason))
+    reason = f"""CASE WHEN {"is_ragged" if "is_ragged" in lines.columns else "false"} THEN 'field_count'
+        WHEN trade_date IS NULL THEN 'bad_date' WHEN NOT {_GOOD_CLOSE} THEN 'bad_close' END"""
+    values = [name for name in lines.columns if name not in ("line_no", "ticker")]
+    return lines.select("line_no", *parsed, *values).select("*", *named(reason=reason)).drop("is_ragged")
 
 
 def good_lines(lines: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
         .agg(
             *named(
                 lines="count(*)",
-                bad_dates="count_if(reason = 'bad_date')",
+                bad_dates="count_if(reason IN ('bad_date', 'field_count'))",
                 bad_closes="count_if(reason = 'bad_close')",
                 is_zero=f"max_by(close_price = 0, line_no) {good}",
                 is_inverted=f"max_by({inverted}, line_no) {good}",
