@@ -29,6 +29,11 @@ def compact(stored: DataFrame) -> DataFrame:
     return latest_per_key(cleaned, ["branch", "trade_date"], "run_id")
 
 
+def compact_for_store(stored: DataFrame) -> DataFrame:
+    """The rows of ``compact`` under the daily store's column names."""
+    return compact(stored).withColumnRenamed("factor", "trade_returns_day")
+
+
 def rule_months(stored: DataFrame) -> DataFrame:
     """The factors of ``compact`` as rule months, in a single shuffle."""
     # An empty slot means "no row", so a row with a null factor travels as NaN.

@@ -35,6 +35,11 @@ def usable_cells(shards: DataFrame) -> DataFrame:
     return latest_per_key(usable_rows(shards), ["branch", "month_year"], "shard_no")
 
 
+def with_cell(metrics: DataFrame) -> DataFrame:
+    """Add the four monthly metrics as one array ``cell``."""
+    return metrics.select("*", *named(cell=f"array({', '.join(CELL_FIELDS)})"))
+
+
 def stored_months(rows: DataFrame) -> list[str]:
     """The distinct values of ``month_year`` in order. The calendar keeps this list short."""
     return sorted(row.month_year for row in rows.select("month_year").distinct().collect())

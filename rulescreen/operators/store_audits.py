@@ -1,11 +1,13 @@
 """Figures about the daily store itself: its runs, its size and the spread of its factors."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_label, month_of
 from rulescreen.functions.numeric import finite_or
 from rulescreen.functions.sql import named
 from rulescreen.operators.keyed import lookup
+from rulescreen.schemas import CELL_FIELDS
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A quantile's rank is off by at most one part in this many.
@@ -28,6 +30,31 @@ def month_totals(stored: DataFrame, run_id: int) -> DataFrame:
     return months.select("branch", *named(month_year=month_label("month_start")), *totals)
 
 
+def month_contents(stored: DataFrame) -> DataFrame:
+    """Per branch and month: its rows and signals, the latest run among them, and the product of their factors."""
+    counts = named(row_count="count(*)", signal_rows="count_if(condition_met = 1)", last_run_id="max(run_id)")
+    gross = F.product(F.expr("coalesce(trade_returns_day, 1D)")).alias("gross_return")
+    months = stored.groupBy("branch", *named(month_year=month_of("trade_date"))).agg(*counts, gross)
+    return months.withColumn("month_year", F.expr(month_label("month_year")))
+
+
+def branch_contents(branches: DataFrame, stored: DataFrame, shard_rows: DataFrame) -> DataFrame:
+    """Add to each branch what the daily rows and the monthly cells hold of it, which may be nothing."""
+    days = stored.groupBy("branch").agg(*named(daily_rows="count(*)", signal_rows="count_if(condition_met = 1)"))
+    entries = {name: F.col("cell")[index] for index, name in enumerate(CELL_FIELDS)}
+    months = (
+        shard_rows.where("cell IS NOT NULL")
+        .groupBy("branch")
+        .agg(
+            F.count("*").alias("shard_months"),
+            F.product(entries["gross_return"]).alias("gross_return"),
+            F.avg(entries["days_in_market"]).alias("days_in_market"),
+        )
+    )
+    both = branches.join(days, "branch", "left").join(months, "branch", "left")
+    return both.fillna(0, ["daily_rows", "signal_rows", "shard_months"])
+
+
 def append_totals(stored: DataFrame, run_id: int) -> DataFrame:
     """Control totals per branch that set the rows of one run against all others."""
     days = stored.groupBy("branch", "trade_date").agg(

@@ -18,11 +18,12 @@ from rulescreen.operators.payloads import (
     payload_bars,
     rejected_payloads,
 )
-from rulescreen.session import materialize
+from rulescreen.schemas import BAR_FIELDS
+from rulescreen.session import materialize, meanwhile
 from rulescreen.sources.folders import is_partitioned_by
 from rulescreen.sources.ledger import read_ledger, write_ledger
 from rulescreen.sources.lists import read_branch_list, read_ticker_list
-from rulescreen.sources.prices import read_bar_lines, read_payloads, write_bars
+from rulescreen.sources.prices import read_bar_lines, read_bar_records, read_payloads, write_bars
 from rulescreen.sources.reports import write_findings
 
 
@@ -47,7 +48,7 @@ def ingest_payloads(spark: SparkSession, payloads: str, today: date, output: str
 def load_bars(spark: SparkSession, prices: str, output: str) -> DataFrame:
     """Validate stored bar lines into one series per ticker, and quarantine the bad lines."""
     lines = read_bar_lines(spark, prices)
-    write_findings(bars.rejected_lines(lines), f"{output}/rejected_lines", "Bar lines with a bad date or close")
+    write_findings(bars.rejected_lines(lines), f"{output}/rejected_lines", "Bar lines that were set aside")
     return bars.with_daily_change(bars.clean_bars(lines))
 
 
@@ -57,6 +58,20 @@ def import_prices(spark: SparkSession, prices: str, old_ledger: str, bar_folder:
     write_ledger(read_ledger(spark, old_ledger), ledger)
 
 
+def import_bar_files(spark: SparkSession, files: str, bar_folder: str, output: str) -> DataFrame:
+    """Import a folder of ``<TICKER>.csv`` files, as spreadsheets export them, replacing those tickers' stored bars.
+
+    Returns each imported bar with its ``record_no`` and the text of a ``note`` column, if its file has one. Records
+    with a wrong number of fields, a bad date or a bad close are listed in ``output`` as they were written.
+    """
+    records = materialize(read_bar_records(spark, files, ["note"]))
+    rejected = bars.rejected_lines(records).select("file_name", "record_no", "record", "reason")
+    with meanwhile(spark, write_findings, rejected, f"{output}/rejected_records", "Bar records that were set aside"):
+        imported = materialize(bars.clean_bars(records.drop("file_name", "record")))
+        write_bars(imported, bar_folder)
+    return imported.select("ticker", "trade_date", "record_no", "note", *BAR_FIELDS)
+
+
 def find_stale_symbols(
     spark: SparkSession, signal_list: str, traded_list: str, ledger: str, now: datetime
 ) -> DataFrame:

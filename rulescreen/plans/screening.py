@@ -86,6 +86,7 @@ def screen_all_indicators(
     explained = failed.select(*SERIES_FIELDS, *named(reason="'no_series_on_traded_dates'"))
     with meanwhile(spark, record_failed_series, explained, output):
         monthly_store(spark, store).replace(sharded(monthly_metrics(evaluation.rule_months()).drop("trading_days")))
+    monthly_store(spark, store).expire()
 
     report = cagr_report(split_metrics(read_cells(spark, store), split), split)
     indicator = named(indicator="if(rank IS NULL, NULL, substring_index(branch, '-', 1))")

@@ -1,35 +1,44 @@
 """Jobs that maintain the daily and monthly stores and export from them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescreen.functions.dates import month_end
 from rulescreen.functions.sql import named
-from rulescreen.operators import daily, monthly, walk_studies
+from rulescreen.operators import branches, daily, monthly, walk_studies
+from rulescreen.operators.fact_sheets import fact_sheets
 from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, Walk
 from rulescreen.sources.daily_store import DailyStore, read_branch_folders
-from rulescreen.sources.folders import next_numbered_child
+from rulescreen.sources.folders import EXACT_CSV_WRITE
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
+from rulescreen.sources.lists import read_branch_list
 from rulescreen.sources.monthly_store import monthly_store, read_cells, sharded
-from rulescreen.sources.wide_shards import read_wide_shards, write_wide_shards
+from rulescreen.sources.reports import write_findings
+from rulescreen.sources.wide_shards import gross_shards, read_wide_shards, replace_shards
 
 
 def import_daily_store(spark: SparkSession, returns: str, store: str) -> None:
     """Replace a partitioned daily store with the rows of a table, repeats included."""
-    DailyStore(spark, store).replace(DailyStore(spark, returns).read())
+    _replace_store(spark, store, DailyStore(spark, returns).read)
 
 
 def import_branch_folders(spark: SparkSession, returns: str, store: str) -> None:
     """Replace a partitioned daily store with the rows of one that pandas wrote with a folder per month and branch."""
-    DailyStore(spark, store).replace(read_branch_folders(spark, returns))
+    _replace_store(spark, store, lambda: read_branch_folders(spark, returns))
 
 
 def compact_daily_store(spark: SparkSession, returns: str, store: str) -> DataFrame:
     """Replace ``store`` with one usable factor per branch and day of ``returns``, from the latest run."""
-    compacted = DailyStore(spark, store)
-    compacted.replace(daily.compact(DailyStore(spark, returns).read()).withColumnRenamed("factor", "trade_returns_day"))
-    return compacted.read().withColumnRenamed("trade_returns_day", "factor")
+    _replace_store(spark, store, lambda: daily.compact_for_store(DailyStore(spark, returns).read()))
+    return DailyStore(spark, store).read().withColumnRenamed("trade_returns_day", "factor")
+
+
+def expire_daily_store(spark: SparkSession, store: str) -> None:
+    """Take the files that a daily store has replaced or abandoned out of it, so that any Parquet reader can open it."""
+    DailyStore(spark, store).expire()
 
 
 def rebuild_monthly_store(spark: SparkSession, returns: str, store: str, before_run: int | None = None) -> None:
@@ -37,7 +46,9 @@ def rebuild_monthly_store(spark: SparkSession, returns: str, store: str, before_
     stored = DailyStore(spark, returns).read()
     if before_run is not None:
         stored = stored.where(F.col("run_id") < before_run)
-    monthly_store(spark, store).replace(_monthly_cells(stored))
+    table = monthly_store(spark, store)
+    table.replace(_monthly_cells(stored))
+    table.expire()
 
 
 def merge_run_into_monthly_store(spark: SparkSession, returns: str, store: str, run_id: int) -> DataFrame:
@@ -52,16 +63,30 @@ def merge_run_into_monthly_store(spark: SparkSession, returns: str, store: str,
 
 
 def compact_monthly_store(spark: SparkSession, store: str) -> None:
-    """Merge a monthly store's upserts into one snapshot, which makes later reads a plain scan."""
-    monthly_store(spark, store).compact()
+    """Merge a monthly store's upserts into one snapshot, which any Parquet reader can open."""
+    table = monthly_store(spark, store)
+    table.compact()
+    table.expire()
+
+
+def write_fact_sheets(spark: SparkSession, returns: str, branch_list: str, output: str) -> DataFrame:
+    """Look up the listed rules in a daily store, and write key figures of each one's whole history as CSV.
+
+    Only the files that can hold a listed rule are opened. Ids that the store lacks are listed in ``output``.
+    """
+    listed = branches.listed_ids(read_branch_list(spark, branch_list)).select("branch")
+    sheets = materialize(fact_sheets(daily.compact(DailyStore(spark, returns).read(branches=listed))))
+    missing = listed.join(sheets, "branch", "left_anti")
+    with meanwhile(spark, write_findings, missing, f"{output}/missing_branches", "Listed rules that the store lacks"):
+        sheets.orderBy("branch").write.mode("overwrite").csv(f"{output}/fact_sheets", **EXACT_CSV_WRITE)
+    return sheets
 
 
 def export_winner_histories(spark: SparkSession, returns: str, output: str, walk: Walk = GEOMETRIC_WALK) -> DataFrame:
     """Write the whole history of each of the latest walk-forward winners as a CSV file; return the files' rows."""
     store = DailyStore(spark, returns)
     chosen = walk_studies.latest_winners(daily.rule_months(store.read(walk.span)), walk)
-    histories = daily.compact(store.read().join(chosen, "branch", "left_semi"))
-    write_branch_histories(histories.withColumnRenamed("factor", "trade_returns_day"), f"{output}/histories")
+    write_branch_histories(daily.compact_for_store(store.read(branches=chosen)), f"{output}/histories")
     return read_branch_histories(spark, f"{output}/histories")
 
 
@@ -70,20 +95,26 @@ def export_wide_shards(
 ) -> DataFrame:
     """Write monthly gross returns as wide month-by-branch files, and check that they read back unchanged.
 
-    Every run fills a new ``output/export=N``, since shards of different runs must not be mixed.
+    They replace the shards in ``output/shards``, and ``output/index`` tells each branch's shard.
     """
-    export = next_numbered_child(spark, output, "export")
     cells = read_cells(spark, shards, gross_suffices=True)
     with meanwhile(spark, _checksum, cells) as expected:
         rosters, matrices = monthly.shard_matrices(cells, shard_size)
         matrices = materialize(matrices)
-        write_wide_shards(rosters, matrices, export)
-    exported = read_wide_shards(spark, f"{export}/shards").select("*", *named(gross_return="cell[0]"))
+        replace_shards(gross_shards(rosters, matrices), f"{output}/shards")
+        rosters.selectExpr("shard", "explode(branches) AS branch").write.mode("overwrite").parquet(f"{output}/index")
+    exported = read_wide_shards(spark, f"{output}/shards").select("*", *named(gross_return="cell[0]"))
     if _checksum(exported.where("gross_return IS NOT NULL")) != expected.result():
-        raise RuntimeError(f"The wide shards in {export} do not read back as the cells they were made from.")
+        raise RuntimeError(f"The wide shards in {output} do not read back as the cells they were made from.")
     return matrices
 
 
+def _replace_store(spark: SparkSession, store: str, compute_rows: Callable[[], DataFrame]) -> None:
+    daily_store = DailyStore(spark, store)
+    daily_store.rewrite(compute_rows)
+    daily_store.expire()
+
+
 def _monthly_cells(stored: DataFrame) -> DataFrame:
     return sharded(daily.monthly_metrics(daily.rule_months(stored)).drop("trading_days"))
 

@@ -59,7 +59,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session like the caller's but for some settings, so that the caller's other jobs are not affected."""
     own = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if spark.conf.isModifiable(name):
+        # Settings outside Spark's own are Hadoop's, such as mounts and credentials.
+        if not name.startswith("spark.") or spark.conf.isModifiable(name):
             own.conf.set(name, value)
     return own
 

@@ -1,29 +1,42 @@
-"""The daily store: Parquet partitioned by year and month, clustered by branch and date within each file.
+"""The daily store: Parquet partitioned by year and month, with a range of branches in each file.
 
-Every write fills a new ``commit=N`` folder and then publishes a small manifest there, which names the earlier files
-that it retires. Readers follow the manifests, so a write takes effect at once or not at all, and no stored file is
-ever changed. A folder per branch and month would hold about 21 rows. Clustered files serve reads by branch nearly as
-well, through their row group statistics.
+A write fills a hidden folder, which becomes ``commit=<mark>`` as the write enters the store's manifest (see
+``manifests``). So it takes effect at once or not at all, and no stored file is ever changed. The manifest tells which
+files can hold a branch, which serves reads by branch as a folder per branch would, without its files of 21 rows.
 """
 
-import json
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+import logging
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rulescreen import schemas
 from rulescreen.functions.dates import within
 from rulescreen.functions.sql import named
 from rulescreen.operators.keyed import lookup
-from rulescreen.session import materialize, rebalance, under_settings
-from rulescreen.sources import folders
+from rulescreen.session import as_table, under_settings
+from rulescreen.sources import disposal, folders
+from rulescreen.sources.journal import Journal, WriteConflict
+from rulescreen.sources.manifests import BranchRanges, Change, DataFile, Manifest, ManifestLog
+
+log = logging.getLogger(__name__)
+
+ROWS_PER_FILE = 10_000_000
 
 _PARTITION = ("year", "month")
-_MANIFEST = "_manifest.json"
-_FILE = "substring_index(_metadata.file_path, '/', -4)"
+_FILE = ("commit", *_PARTITION, "file_name")
+_FILE_NAME = "concat('commit=', commit, '/year=', year, '/month=', month, '/', file_name)"
+_MONTH = "year * 100 + month"
+_LAST_MONTH = "999912"
+_LOG, _STAGED = "_log", "_staged"
+_COMMIT_FOLDER = re.compile("commit=([0-9a-f]{32})")
 _SECONDS_PER_DAY = 24 * 60 * 60
 # With a file open for each of a task's months, Spark does not sort the rows before it writes them.
 _OPEN_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "1200"}
@@ -47,127 +60,292 @@ def read_branch_folders(spark: SparkSession, path: str) -> DataFrame:
     return folders.read_table(spark, path, schema).select("branch", *columns, "trade_returns_day")
 
 
+class _Cancelled(WriteConflict):
+    """An expiry took the write for abandoned, so its files have to be written again."""
+
+
 @dataclass(frozen=True)
-class _Manifest:
-    """What a commit does to the earlier ones, and the store's highest run id afterwards, if that is known."""
+class _Staged:
+    """Files that are written but not yet part of the store."""
+
+    folder: str
+    files: list[DataFile]
+    last_run_id: int
+
+
+@dataclass
+class _Outdated:
+    """The stored rows that a write replaces. They are not worked out while the store is empty."""
+
+    find_keys: Callable[[], DataFrame]
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        """Distinct branches or branch-months, each with the day ``since`` which its rows go; null means all."""
+        return as_table(self.find_keys())
+
+    def files_in(self, manifest: Manifest) -> set[str]:
+        return self._ranges.files_in(manifest) if manifest.files else set()
+
+    def mark(self, stored: DataFrame) -> DataFrame:
+        matched = lookup(stored, self.keys.selectExpr("*", "true AS has_key"), self.keys.drop("since").columns, "left")
+        condition = "has_key IS NOT NULL AND (since IS NULL OR trade_date >= since)"
+        return matched.select(*stored.columns, *named(is_outdated=condition))
 
-    last_run_id: int | None
-    retired_files: list[str] = field(default_factory=list)
-    retires_all: bool = False
+    @cached_property
+    def _ranges(self) -> BranchRanges:
+        last_month = _MONTH if "month" in self.keys.columns else _LAST_MONTH
+        months = named(first_month="coalesce(year(since) * 100 + month(since), 0)", last_month=last_month)
+        return BranchRanges.covering(self.keys.select("branch", *months))
 
 
 @dataclass(frozen=True)
 class DailyStore:
-    """Rows per branch, day and run at ``path``. One job writes to a store at a time.
+    """Rows per branch, day and run at ``path``.
 
-    Rows to be written that already have a ``year`` and ``month`` are taken to be arranged, and are neither shuffled
-    nor sorted again. A write that names the ``run_id`` it got from ``next_run_id`` spares the next one a scan. A plain
-    table, or a folder of just ``year=/month=`` partitions, can be read but not written.
+    Any number of jobs may write at once. A write whose files another has changed meanwhile starts over, and raises
+    ``WriteConflict`` after that many ``attempts``. Rows to be written that already have a ``year`` and ``month`` are
+    taken to be arranged, and are neither shuffled nor sorted again. A plain table, or a folder of just ``year=/month=``
+    partitions, can be read but not written.
     """
 
     spark: SparkSession
     path: str
     schema: str = schemas.DAILY_RETURNS
+    attempts: int = 10
+    rows_per_file: int = ROWS_PER_FILE
 
-    def read(self, span: tuple[date, date] | None = None) -> DataFrame:
-        """All rows, or those in an inclusive range of days, for which only the months in it are opened."""
+    def read(self, span: tuple[date, date] | None = None, branches: DataFrame | None = None) -> DataFrame:
+        """All rows, or those in an inclusive range of days and of each ``branch`` in a table.
+
+        Only the files that can hold them are opened.
+        """
+        if branches is not None:
+            branches = as_table(branches.select("branch").distinct())
         if folders.is_table(self.path):
             rows = folders.read_table(self.spark, self.path, self.schema)
         else:
-            rows = self._live_rows()
-            if span:
-                rows = rows.where(f"year * 100 + month BETWEEN {span[0]:%Y%m} AND {span[1]:%Y%m}")
-            rows = rows.drop(*_PARTITION, "file")
-        return rows.where(within("trade_date", *span)) if span else rows
+            months = [day.year * 100 + day.month for day in span or (date.min, date.max)]
+            rows = self._open(*months, branches).drop(*_FILE)
+        if span:
+            rows = rows.where(within("trade_date", *span))
+        return rows if branches is None else lookup(rows, branches, ["branch"], "left_semi")
+
+    def read_as_plain_parquet(self) -> DataFrame:
+        """What any Parquet reader finds in the folder. After ``expire`` that is what ``read`` gives."""
+        return folders.read_table(self.spark, self.path, self.schema).drop(*_FILE)
+
+    def manifest(self) -> Manifest:
+        """The store's present files."""
+        return self._log.latest()
 
     def is_new(self) -> bool:
         """Whether no write has completed."""
-        return not self._manifests()
+        return not self.manifest().is_written
 
     def next_run_id(self) -> int:
-        """A run id above all stored ones."""
-        last_run_id = next(iter(self._manifests().values()), _Manifest(0)).last_run_id
-        if last_run_id is None:
-            (last_run_id,) = self.read().selectExpr("coalesce(max(run_id), 0)").first()
-        return last_run_id + 1
+        """Take a run id that is above all stored ones and that no other writer gets."""
+        self._require_writable()
+        return self._log.update(lambda manifest: Change(last_run_id=manifest.last_run_id + 1)).last_run_id
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole store."""
+        self.rewrite(lambda: rows)
+
+    def rewrite(self, compute_rows: Callable[[], DataFrame]) -> None:
+        """Like ``replace``, for rows that may come from the store itself. They are computed anew after a collision."""
+
+        def attempt() -> None:
+            before = self.manifest()
+            with self._staged(compute_rows()) as fresh:
+                self._commit([fresh], before.files, still_holds=lambda now: now.files == before.files)
 
-    def replace(self, rows: DataFrame, run_id: int | None = None) -> None:
-        """Make ``rows`` the whole store. They may come from the store itself."""
-        self._publish(self._new_commit(rows), _Manifest(run_id, retires_all=True))
+        self._retried(attempt, WriteConflict)
 
-    def append(self, rows: DataFrame, run_id: int | None = None) -> None:
-        """Add ``rows`` and keep all earlier ones."""
-        self._publish(self._new_commit(rows), _Manifest(run_id))
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` and keep all earlier ones. Appends never collide."""
+        self._add(rows, lambda fresh: self._commit([fresh], (), still_holds=lambda now: True))
 
-    def merge(self, rows: DataFrame, run_id: int | None = None) -> None:
+    def merge(self, rows: DataFrame) -> None:
         """Replace the branch-months that ``rows`` touch. Only the files that hold one of them are written again."""
-        commit, retired = self._new_commit(rows), []
-        if not self.is_new():
-            touched = materialize(self._scan([commit]).select("branch", *_PARTITION).distinct())
-            months = [str(row[0]) for row in touched.selectExpr("year * 100 + month").distinct().collect()]
-            stored = self._live_rows().where(f"year * 100 + month IN ({', '.join(months) or 'NULL'})")
-            retired = self._carry_over(stored, touched, commit)
-        self._publish(commit, _Manifest(run_id, retired))
-
-    def replace_branches(self, branches: DataFrame, rows: DataFrame, run_id: int | None = None) -> None:
-        """Replace all stored rows of each distinct ``branch`` in ``branches`` by ``rows``, which need not have any."""
-        commit = self._new_commit(rows)
-        self._publish(commit, _Manifest(run_id, self._carry_over(self._live_rows(), branches.select("branch"), commit)))
-
-    def _carry_over(self, stored: DataFrame, outdated: DataFrame, commit: str) -> list[str]:
-        """Name the files that hold an ``outdated`` key, and copy their other rows into the commit."""
-        keys, (lowest, highest) = outdated.columns, outdated.selectExpr("min(branch)", "max(branch)").first()
-        contents = stored.where(F.col("branch").between(lowest, highest)).select(*keys, "file").distinct()
-        files = sorted(row.file for row in contents.join(outdated, keys).select("file").distinct().collect())
-        if files:
-            others = lookup(stored.where(_is_one_of(files)), outdated, keys, "left_anti")
-            self._write(others.drop(*_PARTITION, "file"), commit)
-        return files
-
-    def _manifests(self) -> dict[str, _Manifest]:
-        """The completed commits that still count, by folder, newest first."""
-        found = {}
-        for number in reversed(folders.numbered_children(self.spark, self.path, "commit")):
-            commit = f"{self.path}/commit={number}"
-            if folders.exists(self.spark, f"{commit}/{_MANIFEST}"):
-                found[commit] = _Manifest(**json.loads(folders.read_small_file(self.spark, f"{commit}/{_MANIFEST}")))
-                if found[commit].retires_all:
-                    break
-        return found
-
-    def _live_rows(self) -> DataFrame:
-        if manifests := self._manifests():
-            retired = [name for manifest in manifests.values() for name in manifest.retired_files]
-            return self._scan(manifests).where(f"NOT {_is_one_of(retired)}")
-        if folders.numbered_children(self.spark, self.path, "commit"):
-            raise ValueError(f"No write to {self.path} has completed.")
-        return self._scan([self.path])
-
-    def _scan(self, paths: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, year int, month int").option("basePath", self.path)
-        return reader.parquet(*paths).select("*", *named(file=_FILE)).drop("commit")
-
-    def _new_commit(self, rows: DataFrame) -> str:
+
+        def touched(fresh: _Staged) -> DataFrame:
+            months = self._scan_staged(fresh.folder).select("branch", *_PARTITION).distinct()
+            return months.select("*", *named(since="make_date(year, month, 1)"))
+
+        self._add(rows, lambda fresh: self._commit_over(_Outdated(lambda: touched(fresh)), fresh))
+
+    def replace_branches(self, branches: DataFrame, rows: DataFrame) -> None:
+        """Replace the stored rows of each distinct ``branch`` in ``branches`` by ``rows``, which need not have any.
+
+        If ``branches`` has a column ``changed_from``, a branch's rows before that day stay, and the files of earlier
+        months are not even opened. Null there means the whole history.
+        """
+        since = "changed_from" if "changed_from" in branches.columns else "date(NULL)"
+        outdated = _Outdated(lambda: branches.select("branch", *named(since=since)))
+        self._add(rows, lambda fresh: self._commit_over(outdated, fresh))
+
+    def expire(self) -> None:
+        """Take the files that the store has replaced or abandoned out of the folder (see ``disposal``), and no others.
+
+        Writers may be at work meanwhile. A read that began before those files were replaced fails.
+        """
+        self._require_writable()
+        visible = set(folders.visible_names(self.spark, self.path))
+        manifest = self._log.update(lambda latest: self._abandoned(visible, latest))
+        if not manifest.retired:
+            return
+        folders.for_each(self._dispose, manifest.retired)
+        for folder in _folders_of(manifest.retired) - _folders_of(manifest.files):
+            if not folders.usage(self.spark, f"{self.path}/{folder}").files:
+                self._dispose(folder)
+        self._log.update(lambda latest: Change(expired=sorted(manifest.retired)))
+
+    @property
+    def _log(self) -> ManifestLog:
+        return ManifestLog(Journal(self.spark, f"{self.path}/{_LOG}"))
+
+    def _open(self, first_month: int, last_month: int, branches: DataFrame | None) -> DataFrame:
+        manifest = self.manifest()
+        if not manifest.is_written:
+            if any(name.startswith(("commit=", _LOG, _STAGED)) for name in folders.child_names(self.spark, self.path)):
+                raise ValueError(f"No write to {self.path} has completed.")
+            return self._scan(self.path, [""]).where(f"{_MONTH} BETWEEN {first_month} AND {last_month}")
+        names = {name for name, file in manifest.files.items() if first_month <= file.month <= last_month}
+        if branches is not None:
+            wanted = branches.select("branch", *named(first_month="0", last_month=_LAST_MONTH))
+            names &= BranchRanges.covering(wanted).files_in(manifest)
+        return self._scan_live(manifest, names)
+
+    def _scan_live(self, manifest: Manifest, names: Collection[str]) -> DataFrame:
+        """Whole folders are quicker to list. One that holds more or less than it should is not trusted."""
+        rows = self._scan(self.path, manifest.fewest_paths(names))
+        return rows if folders.input_file_count(rows) == len(names) else self._scan(self.path, sorted(names))
+
+    def _scan_staged(self, folder: str) -> DataFrame:
+        return self._scan(f"{self.path}/{_STAGED}", [folder])
+
+    def _scan(self, root: str, paths: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, commit string, year int, month int"
+        if not paths:
+            return folders.empty_table(self.spark, f"{schema}, file_name string")
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{path}" for path in paths))
+        return rows.select("*", "_metadata.file_name")
+
+    def _require_writable(self) -> None:
         if folders.is_table(self.path):
             raise ValueError(f"{self.path} is a plain table and can only be read.")
-        folders.require_only_partitions(self.spark, self.path, "commit")
-        commit = folders.next_numbered_child(self.spark, self.path, "commit")
-        self._write(rows, commit)
-        return commit
-
-    def _write(self, rows: DataFrame, commit: str) -> None:
-        """Rebalancing gives each month one file, and splits a month that is too large for one task."""
-        if "year" in rows.columns:
-            arranged = under_settings(rows, _OPEN_MONTHS)
-        else:
-            dated = rows.select("*", *named(year="year(trade_date)", month="month(trade_date)"))
-            arranged = rebalance(dated, *_PARTITION).sortWithinPartitions(*_PARTITION, "branch", "trade_date")
-        arranged.write.mode("append").partitionBy(*_PARTITION).parquet(commit)
+        for name in folders.visible_names(self.spark, self.path):
+            if not _COMMIT_FOLDER.fullmatch(name) and self.is_new():
+                raise ValueError(f"{self.path} is not a store that can be written: it holds {name}.")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[_Staged]:
+        """Write rows where no reader looks. Unless they are committed within the block, they are deleted again."""
+        self._require_writable()
+        folder = f"commit={disposal.new_mark()}"
+        try:
+            writer = _arranged(rows).write.partitionBy(*_PARTITION).option("maxRecordsPerFile", self.rows_per_file)
+            writer.options(**folders.NO_SUCCESS_FILE).parquet(f"{self.path}/{_STAGED}/{folder}")
+            lines = _file_lines(self._scan_staged(folder)).collect()
+            last_run_id = max((line.last_run_id for line in lines), default=0)
+            yield _Staged(folder, [DataFile(*line[:-1]) for line in lines], last_run_id)
+        finally:
+            self._dispose(f"{_STAGED}/{folder}")
+
+    def _add(self, rows: DataFrame, commit: Callable[[_Staged], None]) -> None:
+        def attempt() -> None:
+            with self._staged(rows) as fresh:
+                commit(fresh)
+
+        self._retried(attempt, _Cancelled)
+
+    def _commit_over(self, outdated: _Outdated, fresh: _Staged) -> None:
+        """Commit new files in place of outdated rows. After a collision, only the rows that stay are copied again."""
+
+        def attempt() -> None:
+            before = self.manifest()
+            candidates = outdated.files_in(before)
+            with ExitStack() as staging:
+                try:
+                    retired, carried = self._files_hit(outdated, before, candidates), []
+                    if retired:
+                        others = outdated.mark(self._scan_live(before, retired)).where("NOT is_outdated")
+                        carried.append(staging.enter_context(self._staged(others.drop(*_FILE, "is_outdated"))))
+                except (PySparkException, Py4JJavaError) as error:
+                    if candidates <= self.manifest().files.keys():
+                        raise
+                    raise WriteConflict(f"Files of {self.path} expired while this write was reading them.") from error
+                self._commit([fresh, *carried], retired, still_holds=lambda now: outdated.files_in(now) == candidates)
+
+        self._retried(attempt, WriteConflict, unless=_Cancelled)
+
+    def _files_hit(self, outdated: _Outdated, manifest: Manifest, candidates: set[str]) -> list[str]:
+        """The candidates that do hold an outdated row."""
+        if not candidates:
+            return []
+        hits = outdated.mark(self._scan_live(manifest, candidates)).where("is_outdated")
+        return [row.name for row in hits.select(*_FILE).distinct().select(*named(name=_FILE_NAME)).collect()]
+
+    def _commit(self, parts: list[_Staged], retired: Collection[str], still_holds: Callable[[Manifest], bool]) -> None:
+        """Move staged folders into the store and enter them in the manifest, unless the write's premise has lapsed."""
+        added, last_run_id = [file for part in parts for file in part.files], max(part.last_run_id for part in parts)
+        change = Change(added, sorted(retired), last_run_id=last_run_id, is_write=True)
+        filled = [part.folder for part in parts if part.files]
+        moves = [(f"{self.path}/{_STAGED}/{folder}", f"{self.path}/{folder}") for folder in filled]
+        while True:
+            now = self.manifest()
+            if now.cancelled.intersection(filled):
+                raise _Cancelled(f"An expiry of {self.path} has cancelled this write.")
+            if not still_holds(now):
+                raise WriteConflict(f"Another writer has changed the files of {self.path} that this write replaces.")
+            for hidden, shown in moves:
+                folders.move(self.spark, hidden, shown)
+            try:
+                self._log.publish(now, change)
+                return
+            except FileExistsError:
+                for hidden, shown in moves:
+                    folders.move(self.spark, shown, hidden, missing_ok=True)
+
+    def _retried(self, attempt: Callable[[], None], on: type[Exception], unless: type | tuple = ()) -> None:
+        for number in range(1, self.attempts):
+            try:
+                return attempt()
+            except unless:
+                raise
+            except on as conflict:
+                log.warning("%s Attempt %d of %d has failed.", conflict, number, self.attempts)
+        return attempt()
+
+    def _abandoned(self, visible: set[str], manifest: Manifest) -> Change | None:
+        """Retire the files of writes that stopped between moving in and entering the manifest."""
+        unknown = filter(_COMMIT_FOLDER.fullmatch, visible - _folders_of(manifest.retired.union(manifest.files)))
+        patterns = (f"{folder}/year=*/month=*/part-*.parquet" for folder in unknown)
+        names = [name for pattern in patterns for name in folders.matching_names(self.spark, self.path, pattern)]
+        return Change(retired=names, cancelled=sorted(_folders_of(names))) if names else None
+
+    def _dispose(self, name: str) -> None:
+        disposal.dispose(self.spark, self.path, name, mark=_COMMIT_FOLDER.search(name)[1])
+
+
+def _arranged(rows: DataFrame) -> DataFrame:
+    """Rows in ranges of month and branch. Further keys split a branch that has been stored very often."""
+    if "year" in rows.columns:
+        return under_settings(rows, _OPEN_MONTHS)
+    order = (*_PARTITION, "branch", "trade_date", "run_id")
+    dated = rows.select("*", *named(year="year(trade_date)", month="month(trade_date)"))
+    return dated.repartitionByRange(*order).sortWithinPartitions(*order)
+
 
-    def _publish(self, commit: str, manifest: _Manifest) -> None:
-        folders.publish_small_file(self.spark, f"{commit}/{_MANIFEST}", json.dumps(asdict(manifest)))
+def _file_lines(rows: DataFrame) -> DataFrame:
+    """For each file that the rows come from, the fields of a ``DataFile`` and its ``last_run_id``."""
+    # Extremes of texts take a sort, which is far shorter with one row per branch.
+    branches = rows.groupBy(*_FILE, "branch").agg(*named(run_id="max(run_id)"))
+    extremes = {"first_branch": "min(branch)", "last_branch": "max(branch)", "last_run_id": "coalesce(max(run_id), 0)"}
+    name = f"if(year IS NULL OR first_branch IS NULL, raise_error('A row needs a branch and a date.'), {_FILE_NAME})"
+    return branches.groupBy(*_FILE).agg(*named(**extremes)).select(*named(name=name, month=_MONTH), *extremes)
 
 
-def _is_one_of(files: list[str]) -> str:
-    """A condition that Spark checks per file, before it opens any."""
-    return f"file IN ({', '.join(map(repr, files))})" if files else "false"
+def _folders_of(names: Collection[str]) -> set[str]:
+    return {name.partition("/")[0] for name in names}

@@ -1,19 +1,34 @@
-"""Looking at folders through the cluster's own file system client."""
-
-from collections.abc import Iterator
-from contextlib import closing
-
-from py4j.java_gateway import JavaObject
+"""Working with folders through the cluster's own file system client."""
+
+import os
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, suppress
+from itertools import batched
+from typing import NamedTuple, TypeVar
+
+from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The name of the file that a row was read from. Spark reports it percent-encoded.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 # CSV options under which any text survives a write and a read. With another null marker than the empty text,
 # the reader tells a quoted empty text from a missing one.
 EXACT_CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 EXACT_CSV_READ = {**EXACT_CSV_WRITE, "multiLine": True, "nullValue": "\0"}
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_CONCURRENT_CALLS, _CALLS_PER_BATCH = 16, 1024
+
+Item = TypeVar("Item")
+
+
+class Usage(NamedTuple):
+    """The number of files below a path, and their total size."""
+
+    files: int
+    bytes: int
 
 
 def is_table(path: str) -> bool:
@@ -33,19 +48,25 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same to every process."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount point."""
+    file_system, location = locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if file_system.exists(location):
         entries = file_system.listStatusIterator(location)
         while entries.hasNext():
@@ -57,6 +78,31 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (name for name in child_names(spark, folder) if not name.startswith(("_", ".")))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a glob pattern."""
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in folder)
+    file_system, location = locate(spark, f"{literal}/{pattern}")
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
+def usage(spark: SparkSession, path: str) -> Usage:
+    """What lies at or below a path, which may be missing."""
+    file_system, location = locate(spark, path)
+    try:
+        summary = file_system.getContentSummary(location)
+    except Py4JJavaError:
+        if file_system.exists(location):
+            raise
+        return Usage(0, 0)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The length of ``rows.inputFiles()``, without fetching the names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def numbered_children(spark: SparkSession, folder: str, column: str) -> list[int]:
     """The numbers N of the subfolders named ``column=N``, in rising order."""
     prefix = f"{column}="
@@ -82,26 +128,80 @@ def require_only_partitions(spark: SparkSession, folder: str, column: str) -> No
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str, missing_ok: bool = False) -> None:
+    """Give a file or folder a path that is not in use."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    try:
+        if file_system.exists(new) or not file_system.rename(old, new):
+            raise OSError(f"Could not move {source} to {target}.")
+    except (OSError, Py4JJavaError):
+        if not missing_ok or file_system.exists(old):
+            raise
+
+
+def move_over(spark: SparkSession, file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    """Let a new file take the place of an earlier version, if there is one. The arguments are those of ``locate``."""
+    with suppress(Py4JJavaError):
+        if file_system.rename(source, target):
+            return
+    option_type = hadoop_class(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option_type, 1)
+    options[0] = option_type.OVERWRITE
+    hadoop_class(spark, "fs.FileUtil").rename(file_system, source, target, options)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, which may lie on another file system."""
+    (origin, old), (destination, new) = locate(spark, source), locate(spark, target)
+    hadoop_class(spark, "fs.FileUtil").copy(origin, old, destination, new, False, origin.getConf())
+
+
+def for_each(call: Callable[[Item], None], items: Iterable[Item]) -> None:
+    """Make one file system call per item, several at a time, holding only a batch of the items."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        for batch in batched(items, _CALLS_PER_BATCH):
+            list(pool.map(call, batch))
+
+
 def publish_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new file that appears complete or not at all."""
-    (file_system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.draft")
-    with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not create {path}.")
+    """Create a file that appears complete or not at all. If it exists, even since a moment, raise ``FileExistsError``.
+
+    That rests on a rename that refuses an existing target, as in HDFS. On a mounted file system a rename would
+    overwrite it, so a hard link takes its place.
+    """
+    (file_system, location), (_, draft) = locate(spark, path), locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    try:
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        real = file_system.resolvePath(draft).toUri()
+        if real.getScheme() == "file":
+            os.link(real.getPath(), os.path.join(os.path.dirname(real.getPath()), location.getName()))
+        elif not file_system.rename(draft, location):
+            raise FileExistsError(path) if file_system.exists(location) else OSError(f"Could not create {path}.")
+    finally:
+        file_system.delete(draft, False)
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a file, without a Spark job."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def locate(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, under the session's settings and any further ones, and the path in its form."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in (settings or {}).items():
+        configuration.set(name, value)
+    location = hadoop_class(spark, "fs.Path")(path)
+    return location.getFileSystem(configuration), location
+
+
+def hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    """One of Hadoop's Java classes."""
+    return JavaClass(f"org.apache.hadoop.{name}", spark.sparkContext._gateway._gateway_client)

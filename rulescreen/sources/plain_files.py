@@ -1,23 +1,30 @@
 """Files with names of their own directly in a folder, the layout that tools outside Spark expect.
 
-Spark's writer chooses its own file names, so tasks write and read these through Arrow. Arrow takes credentials from
-the executors' environment, not from Spark's Hadoop settings.
+Spark's writer chooses its own file names. So tasks write each file into a hidden partition of its own, and the files
+are then renamed into place. All of it goes through Spark's Hadoop file system, with its mounts and credentials.
 """
 
-import re
-import uuid
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rulescreen.session import materialize, spread
-from rulescreen.sources.folders import make_folder, qualified
+from rulescreen.functions.sql import named
+from rulescreen.session import as_table, materialize, scratch_folder
+from rulescreen.sources import disposal, folders
+from rulescreen.sources.journal import Journal, WriteConflict
 
 _LONGEST_NAME_BYTES = 200
+_ROSTER = "file_name string, mark string, slot bigint, is_dropped boolean"
+# On a mounted file system, Hadoop would otherwise put a hidden checksum file beside every file.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def can_name_a_file(text: str) -> str:
@@ -25,43 +32,163 @@ def can_name_a_file(text: str) -> str:
     return rf"(octet_length({text}) BETWEEN 1 AND {_LONGEST_NAME_BYTES} AND NOT {text} RLIKE r'[/:\p{{Cc}}]')"
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Create or replace each row's ``file_name`` with its ``content``, and return the rows without the content."""
-    make_folder(files.sparkSession, folder)
-    uri = qualified(files.sparkSession, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                write_whole_file(uri, name, content.as_buffer())
-            yield batch.drop_columns("content")
-
-    return materialize(files.mapInArrow(write, files.drop("content").schema))
+def write_files(files: DataFrame, folder: str, ending: str = "\n") -> DataFrame:
+    """Create or replace each distinct ``file_name`` with its ``content``, and return the rows without the content.
+
+    Every file appears whole, and all other files stay. Each content must close with ``ending``, because Spark's writer
+    cannot help closing a file with some text.
+    """
+    spark, mark = files.sparkSession, disposal.new_mark()
+    try:
+        listing = _stage(files, f"{folder}/_{mark}", ending)
+        _move_in(listing, f"{folder}/_{mark}", folder)
+    finally:
+        disposal.dispose(spark, folder, f"_{mark}", mark)
+    return listing.drop("slot")
+
+
+@dataclass(frozen=True)
+class FileSet:
+    """The files that a job publishes together in a folder, which may hold others too.
+
+    A publication is staged completely, and then committed by one journal entry. A stop before that changes nothing, and
+    after it the next use of the set completes the publication. Only files that the set has published, or is told to
+    drop, ever leave the folder. Its records and its archive lie beside the folder, in ``_<name>.records``.
+    """
+
+    spark: SparkSession
+    folder: str
+    ending: str = "\n"
+
+    def replace(self, files: DataFrame, also_dropped: DataFrame | None = None) -> DataFrame:
+        """Like ``write_files``, but the set's other files go, as does each other ``file_name`` in ``also_dropped``."""
+        earlier = self._members().select("file_name")
+        return self.update(files, earlier if also_dropped is None else earlier.union(also_dropped.select("file_name")))
+
+    def update(self, files: DataFrame, dropped: DataFrame) -> DataFrame:
+        """Create or replace some files, drop each other ``file_name`` in ``dropped``, and keep the rest."""
+        number, mark = self._journal.size(), disposal.new_mark()
+        self.finish()
+        try:
+            listing = _stage(files, f"{self._records}/{mark}/files", self.ending)
+            self._next_roster(listing, dropped, mark).write.parquet(f"{self._records}/{mark}/roster")
+        except BaseException:
+            disposal.dispose(self.spark, self._records, mark, mark)
+            raise
+        try:
+            self._journal.publish(number, {"mark": mark})
+        except FileExistsError as taken:
+            disposal.dispose(self.spark, self._records, mark, mark)
+            raise WriteConflict(f"Another job has published to {self.folder} meanwhile.") from taken
+        self.finish()
+        return listing.drop("slot")
+
+    def finish(self) -> None:
+        """Complete the latest publication if it was stopped. Every step can be repeated."""
+        mark = self._latest_mark()
+        own = f"{self._records}/{mark}"
+        if mark is None or folders.exists(self.spark, f"{own}/done"):
+            return
+        roster, archive = self._roster(mark), f"{self._records}/{disposal.ARCHIVE}/{mark}"
+        _move_in(roster.where("slot IS NOT NULL"), f"{own}/files", self.folder)
+        dropped = roster.where("is_dropped").select("file_name", "mark").toLocalIterator(prefetchPartitions=True)
+        folders.for_each(lambda row: disposal.dispose(self.spark, self.folder, *row, archive), dropped)
+        folders.make_folder(self.spark, f"{own}/done")
+        disposal.dispose(self.spark, own, "files", mark, archive)
+
+    @cached_property
+    def _records(self) -> str:
+        """Where nothing can be made beside the folder, as at the top of a mount, the records hide inside it."""
+        parent, slash, name = self.folder.rstrip("/").rpartition("/")
+        beside, inside = f"{parent}{slash}_{name}.records", f"{self.folder}/_records"
+        with suppress(Py4JJavaError):
+            if name not in (".", "..") and not folders.exists(self.spark, inside):
+                folders.make_folder(self.spark, beside)
+                if folders.exists(self.spark, beside):
+                    return beside
+        return inside
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self._records}/journal")
+
+    def _latest_mark(self) -> str | None:
+        return self._journal.read(size - 1)["mark"] if (size := self._journal.size()) else None
+
+    def _roster(self, mark: str) -> DataFrame:
+        return folders.read_table(self.spark, f"{self._records}/{mark}/roster", _ROSTER)
+
+    def _members(self) -> DataFrame:
+        """Each published ``file_name`` with the ``mark`` of the publication that wrote it."""
+        roster = self._roster(mark) if (mark := self._latest_mark()) else folders.empty_table(self.spark, _ROSTER)
+        return roster.where("NOT is_dropped").select("file_name", "mark")
+
+    def _next_roster(self, listing: DataFrame, dropped: DataFrame, mark: str) -> DataFrame:
+        mentions = self._members().unionByName(listing.select("file_name", "slot"), allowMissingColumns=True)
+        mentions = mentions.unionByName(dropped.selectExpr("file_name", "true AS goes"), allowMissingColumns=True)
+        outcome = named(
+            mark=f"if(count(slot) > 0, '{mark}', max(mark))",
+            slot="max(slot)",
+            is_dropped="count(slot) = 0 AND count(goes) > 0",
+        )
+        return mentions.groupBy("file_name").agg(*outcome)
+
+
+def read_files(spark: SparkSession, folder: str, suffix: str, with_hidden: bool = False) -> DataFrame:
+    """The ``file_name`` and binary ``content`` of each non-empty file whose name has that suffix.
+
+    Spark skips names that start with a dot or an underscore, as tickers of indices do. ``with_hidden`` reads those few
+    from copies in the shared folder.
+    """
+
+    def read(path: str, prefix: str = "") -> DataFrame:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(path).where("length > 0")
+        return files.select(*named(file_name=f"substr(substring_index(path, '/', -1), {len(prefix) + 1})"), "content")
+
+    visible = read(folder)
+    if not with_hidden or not (hidden := folders.matching_names(spark, folder, f"[._]*{suffix}")):
+        return visible
+    copies, prefix = scratch_folder(spark, "hidden-files"), "copy"
+    folders.for_each(lambda name: folders.copy(spark, f"{folder}/{name}", f"{copies}/{prefix}{name}"), hidden)
+    return visible.unionByName(read(copies, prefix))
 
 
 def summarize_files(files: DataFrame, folder: str, summarize: Callable[[bytes], list[dict]], schema: str) -> DataFrame:
-    """Read each row's ``file_name``, and repeat the row for every record of ``schema`` that ``summarize`` gives."""
-    uri, result_type = qualified(files.sparkSession, folder), StructType([*files.schema, *StructType.fromDDL(schema)])
+    """Read each row's CSV ``file_name``, and repeat the row for every record of ``schema`` that ``summarize`` gives."""
+    result_type = StructType([*files.schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result_type)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _open_folder(uri)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            with file_system.open_input_file(f"{path}/{row['file_name']}") as file:
-                yield pa.RecordBatch.from_pylist([row | record for record in summarize(file.read())], arrow_schema)
-
-    return spread(files, "file_name").mapInArrow(read, result_type)
-
-
-def write_whole_file(uri: str, name: str, content: pa.Buffer) -> None:
-    """Write under a hidden name first, so that a lost or repeated task never leaves half a file."""
-    file_system, path = _open_folder(uri)
-    file_system.create_dir(path)
-    hidden = f"{path}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(hidden) as file:
-        file.write(content)
-    file_system.move(hidden, f"{path}/{name}")
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        for batch in batches:
+            for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+                yield pa.RecordBatch.from_pylist([row | record for record in summarize(content.as_py())], arrow_schema)
+
+    contents = read_files(files.sparkSession, folder, ".csv", with_hidden=True)
+    return contents.join(files, "file_name").mapInArrow(read, result_type)
+
+
+def _stage(files: DataFrame, staging: str, ending: str) -> DataFrame:
+    """Write each content as the only file of a folder ``slot=N``, and return the rows with that number instead."""
+    numbered = materialize(files.withColumn("slot", F.monotonically_increasing_id()))
+    content, closing = "binary(content)", f"X'{ending.encode().hex()}'"
+    body = f"""CASE WHEN file_name IS NULL OR file_name RLIKE '[/:]|^[.]*$' THEN raise_error('A file name is unusable.')
+        WHEN endswith({content}, {closing}) THEN substr({content}, 1, length({content}) - length({closing}))
+        ELSE raise_error(concat(file_name, ' lacks the expected ending.')) END"""
+    writer = numbered.select("slot", *named(value=f"string({body})")).write.partitionBy("slot")
+    writer.options(**_WITHOUT_CHECKSUMS).text(staging, compression="none", lineSep=ending)
+    return as_table(numbered.drop("content"))
+
+
+def _move_in(listing: DataFrame, staging: str, folder: str) -> None:
+    """Rename the staged files that are still there. Only their names pass through the driver, a batch at a time."""
+    spark = listing.sparkSession
+    folders.make_folder(spark, folder)
+    staging, folder = folders.resolved(spark, staging), folders.resolved(spark, folder)
+    file_system, _ = folders.locate(spark, folder, _WITHOUT_CHECKSUMS)
+    path_of, only_data = folders.hadoop_class(spark, "fs.Path"), folders.hadoop_class(spark, "fs.GlobFilter")("part-*")
+
+    def move(row: Row) -> None:
+        for staged in file_system.listStatus(path_of(f"{staging}/slot={row.slot}"), only_data):
+            folders.move_over(spark, file_system, staged.getPath(), path_of(f"{folder}/{row.file_name}"))
+
+    folders.for_each(move, listing.select("slot", "file_name").toLocalIterator(prefetchPartitions=True))

@@ -1,15 +1,19 @@
 """Vendor payloads and the bar folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rulescreen import schemas
+from rulescreen.functions import csv_text
 from rulescreen.functions.dates import format_bar_day
 from rulescreen.functions.numeric import whole_number
 from rulescreen.functions.sql import computed_once, named
 from rulescreen.functions.text import from_folder_name
 from rulescreen.session import spread
-from rulescreen.sources.folders import FILE_NAME, is_partitioned_by, is_table, read_table, visible_names
+from rulescreen.sources.folders import is_partitioned_by, is_table, read_table, visible_names
 from rulescreen.sources.keyed_csv import write_csv_per_key
+from rulescreen.sources.plain_files import read_files
 
 # The header of a bar file, and where each column comes from.
 BAR_FILE_COLUMNS = {
@@ -30,38 +34,56 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ticker_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file with its ``file_name`` and ``csv_text``. A file in ``ticker=X`` goes by the name ``X.csv``."""
-    if next(visible_names(spark, folder), "").startswith("ticker="):
-        schema, name = "value string, ticker string", f"concat({from_folder_name('ticker')}, '.csv')"
-    else:
-        schema, name = "value string", FILE_NAME
-    files = spark.read.schema(schema).text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return files.select(*named(file_name=name, csv_text="value"))
+    if not next(visible_names(spark, folder), "").startswith("ticker="):
+        plain = read_files(spark, folder, ".csv", with_hidden=True)
+        return plain.select("file_name", *named(csv_text="make_valid_utf8(string(content))"))
+    files = spark.read.schema("value string, ticker string").text(folder, wholetext=True, pathGlobFilter="*.csv")
+    return files.select(*named(file_name=f"concat({from_folder_name('ticker')}, '.csv')", csv_text="value"))
 
 
 def read_bar_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Unvalidated bar lines, from a folder that ``write_bars`` keeps or one of plain ``<TICKER>.csv`` files.
-
-    Each file is read by the names in its own header, in any order and letter case. A missing column is null, so a
-    file without dates or closes gives only bad lines.
-    """
+    """Unvalidated bar lines, from a table or from the ``read_bar_records`` of a folder."""
     if is_table(path):
         return read_table(spark, path, schemas.BAR_LINES)
-    header = r"transform(split(lower(get(lines, 0)), ','), name -> btrim(name, ' \uFEFF'))"
-    places = {f"{name}_no": f"int(array_position({header}, '{name}')) - 1" for name in BAR_FILE_COLUMNS}
-    prices = {BAR_FILE_COLUMNS[name]: f"try_cast(get(fields, {name}_no) AS double)" for name in _PRICE_COLUMNS}
-    # Two spellings of a ticker are two files, whose lines must not tie.
-    line_no = "shiftleft(bigint(place), 32) + crc32(file_name)"
-    origin = named(line_no=line_no, ticker="left(file_name, length(file_name) - length('.csv'))")
-    volume = whole_number("get(fields, volume_no)")
+    return read_bar_records(spark, path).drop("file_name", "record_no", "record")
+
+
+def read_bar_records(spark: SparkSession, folder: str, text_columns: Sequence[str] = ()) -> DataFrame:
+    """Bar lines from a folder that ``write_bars`` keeps or one of plain ``<TICKER>.csv`` files, quoted or not.
+
+    Each comes with its ``file_name``, its ``record_no`` from 1 after the header, the ``record`` as written and any
+    further ``text_columns``. A file is read by the names in its own header, in any order and letter case. An empty
+    field or a missing column is null, so a file without dates or closes gives only bad lines. A record with more or
+    fewer fields than the header ``is_ragged`` and has no values, since they could belong to any column.
+    """
+    header = f"transform({csv_text.fields('lower(get(records, 0))')}, name -> trim(name))"
+    columns = [*BAR_FILE_COLUMNS, *text_columns]
+    places = {f"{name}_place": f"int(array_position(header, '{name}')) - 1" for name in columns}
+    texts = {f"{name}_field": csv_text.unquoted(f"get(fields, {name}_place)") for name in columns}
+    values = named(
+        date_text="nullif(date_field, '')",
+        **{BAR_FILE_COLUMNS[name]: f"try_cast({name}_field AS double)" for name in _PRICE_COLUMNS},
+        volume=whole_number("volume_field"),
+        **{name: f"nullif({name}_field, '')" for name in text_columns},
+    )
+    origin = named(
+        # Two spellings of a ticker are two files, whose lines must not tie.
+        line_no="shiftleft(bigint(record_no), 32) + crc32(file_name)",
+        ticker="left(file_name, length(file_name) - length('.csv'))",
+        record_no="bigint(record_no)",
+    )
     return (
-        read_ticker_files(spark, path)
+        read_ticker_files(spark, folder)
         .where(f"file_name <> '{schemas.LEDGER_FILE}'")
-        .select("file_name", computed_once(lines=r"""split(replace(csv_text, '"', ''), '\r?\n')"""))
-        .select("*", computed_once(**places))
-        .selectExpr("file_name", *places, "posexplode(lines) AS (place, line)")
-        .where("place > 0 AND line <> ''")
-        .select("*", *named(fields="split(line, ',')"))
-        .select(*origin, *named(date_text="nullif(get(fields, date_no), '')", **prices, volume=volume))
+        .select("file_name", computed_once(records=csv_text.records("csv_text")))
+        .select("*", computed_once(header=header))
+        .select("file_name", "records", computed_once(width="size(header)", **places))
+        .selectExpr("file_name", "width", *places, "posexplode(records) AS (record_no, record)")
+        .where("record_no > 0")
+        .select("*", *named(raw=csv_text.raw_fields("record")))
+        .select("*", *named(fields="if(size(raw) = width, raw, NULL)", is_ragged="size(raw) <> width"))
+        .select("file_name", "record_no", "record", "is_ragged", *named(**texts))
+        .select(*origin, *values, "is_ragged", "file_name", "record")
     )
 
 

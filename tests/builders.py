@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescreen import schemas
+from rulescreen.sources import disposal
 
 INF, NAN = float("inf"), float("nan")
 CLOSES = "ticker string, trade_date date, close_price double"
@@ -58,6 +60,11 @@ def read_lines(folder: Path, pattern: str = "*.csv") -> list[str]:
     return path.read_text(encoding="utf-8").splitlines()
 
 
+def names_in(folder: Path) -> list[str]:
+    """Everything directly in a folder, hidden or not."""
+    return sorted(path.name for path in folder.iterdir())
+
+
 def day(number: int) -> date:
     """The day that many days after 2024-01-01."""
     return date(2024, 1, 1) + timedelta(number)
@@ -106,6 +113,11 @@ def stop(*_arguments: object, **_keywords: object) -> None:
     raise InterruptedError
 
 
+def start_another_run(monkeypatch: pytest.MonkeyPatch) -> None:
+    """From here on, all that has been written is the work of an earlier run."""
+    monkeypatch.setattr(disposal, "_own_marks", set())
+
+
 def failing_late(rows: DataFrame) -> DataFrame:
     """The rows with a first column that raises an error behind their last shuffle."""
     failure = F.when(F.spark_partition_id() >= 0, F.raise_error("made-up failure")).otherwise(rows[0])

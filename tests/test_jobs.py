@@ -21,6 +21,7 @@ from tests.builders import (
     closes_of,
     day,
     frame,
+    names_in,
     payload_body,
     random_walk,
     read_lines,
@@ -64,6 +65,9 @@ def test_published_rule_files_feed_the_report_and_a_shorter_list_leaves_no_older
         listed = write_lines(tmp_path / "list.txt", *rules)
         published = publishing.publish_rule_files(spark, listed, ticker_files, *folders, shard_size=1)
         assert dict(published.select("shard", "branch").collect()) == dict(enumerate(rules))
+    assert names_in(tmp_path / "histories") == [f"{FLOW_RULE}.csv"]
+    assert names_in(tmp_path / "shards") == ["shard-0.parquet"]
+    assert pd.read_parquet(tmp_path / "shards" / "shard-0.parquet").loc["2024-02", FLOW_RULE][3] == 1.5
     lines = read_lines(tmp_path / "histories", f"{FLOW_RULE}.csv")
     assert lines == ["date,trade_returns_day", "2024-01-30,", "2024-01-31,1.2", "2024-02-01,1.5", "2024-02-02,1.0"]
     report = screening.back_forward_report(spark, f"{tmp_path}/shards", str(tmp_path), TWO_MONTHS)

@@ -17,7 +17,7 @@ from rulescreen.sources.ledger import read_ledger, write_ledger
 from rulescreen.sources.monthly_store import monthly_store, read_cells
 from rulescreen.sources.prices import read_bar_lines, write_bars
 from rulescreen.sources.versioned import SNAPSHOT_INTERVAL, VersionedTable
-from tests.builders import INF, NAN, bar_line, day, failing_late, frame, read_lines, write_lines
+from tests.builders import INF, NAN, bar_line, day, failing_late, frame, names_in, read_lines, write_lines
 from tests.compare import assert_same_rows
 
 BAR_HEADER = "date,open,high,low,close,volume"
@@ -148,9 +148,12 @@ def test_wide_shards_open_in_pandas_and_runs_are_not_mixed(spark, odd_dir, tmp_p
     shards = Tables(spark, odd_dir).path("monthly_shards")
     export_wide_shards(spark, shards, str(tmp_path / "wide export"), shard_size=4)
     export_wide_shards(spark, shards, str(tmp_path / "wide export"), shard_size=25)
-    folder = tmp_path / "wide export" / "export=2" / "shards"
-    assert sorted(path.name for path in folder.glob("*.parquet")) == ["shard-0.parquet", "shard-1.parquet"]
-    assert pd.read_parquet(folder / "shard-1.parquet").set_index("month-year").loc["2010-01", "steady"] == 1.01
+    folder = tmp_path / "wide export" / "shards"
+    assert names_in(folder) == ["shard-0.parquet", "shard-1.parquet"]
+    gathered = pd.concat(map(pd.read_parquet, folder.iterdir()), axis=1)
+    assert gathered.index.name == "month-year"
+    assert gathered.loc["2010-01", "steady"] == 1.01
+    assert gathered["month-year"].equals(gathered["😀"])
     columns = ("branch", "month_year", "gross_return")
     cells = monthly.usable_cells(Tables(spark, odd_dir).read("monthly_shards"))
     assert_same_rows(read_cells(spark, str(folder), gross_suffices=True).select(*columns), cells.select(*columns))
