@@ -18,6 +18,8 @@ from rulescreen.plans import (
     evaluation,
     grid,
     indicators,
+    list_edits,
+    loading,
     nightly,
     prices,
     publishing,
@@ -59,6 +61,7 @@ def query(spark: SparkSession, name: str, data_dir: str, save_to: str | None = N
 
 JOBS = (
     prices.import_prices,
+    prices.import_bar_files,
     prices.ingest_payloads,
     prices.load_bars,
     prices.refresh_prices,
@@ -74,10 +77,15 @@ JOBS = (
     evaluation.build_monthly_gross_store,
     stores.import_daily_store,
     stores.import_branch_folders,
+    loading.load_runs,
+    list_edits.apply_list_edits,
+    list_edits.sync_shards,
     stores.compact_daily_store,
+    stores.expire_daily_store,
     stores.rebuild_monthly_store,
     stores.merge_run_into_monthly_store,
     stores.compact_monthly_store,
+    stores.write_fact_sheets,
     stores.export_winner_histories,
     stores.export_wide_shards,
     publishing.publish_ticker_files,
