@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rulescreen.functions.dates import month_label
 from rulescreen.functions.sql import named
 from rulescreen.operators import branches, curves, daily, similarity, store_audits
-from rulescreen.plans import stores
+from rulescreen.plans import list_edits, loading, stores
 from rulescreen.queries.tables import Tables
 from rulescreen.session import scratch_folder
 from rulescreen.settings import AnchorWindows
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.monthly_store import MONTH_KEY, monthly_store
+from rulescreen.sources.wide_shards import read_wide_shards
 
 # The last anchor of the standard walk, with exactly 90 days back and 30 forward.
 LATEST_WINDOWS = AnchorWindows(anchor=date(2023, 12, 1), back_start=date(2023, 9, 2), forward_end=date(2023, 12, 31))
@@ -32,6 +33,32 @@ def scan_returns_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.window_rows(months, branches.listed_ids(tables.read("branch_list")), LATEST_WINDOWS)
 
 
+def concurrent_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store's Parquet files hold per rule and month after two writers have loaded all runs in two waves."""
+    store = scratch_folder(spark, "daily-store")
+    loading.load_runs(spark, Tables(spark, data_dir).path("daily_returns"), store, waves=2, writers=2)
+    return store_audits.month_contents(DailyStore(spark, store).read_as_plain_parquet())
+
+
+def apply_list_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's status, and what the store and the shards hold of it, after both were fitted to the branch list."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "list-edits")
+    store, shards = f"{output}/store", f"{output}/shards"
+    stores.compact_daily_store(spark, tables.path("daily_returns"), store)
+    list_edits.sync_shards(spark, store, shards)
+    inputs = tables.path("branch_list"), tables.path("price_bars")
+    statuses = list_edits.apply_list_edits(spark, *inputs, store, shards, output)
+    stored = DailyStore(spark, store).read_as_plain_parquet()
+    return store_audits.branch_contents(statuses, stored, read_wide_shards(spark, shards))
+
+
+def rule_fact_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key figures of each listed rule's whole history, looked up through the file index of a store of all rules."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "fact-sheets")
+    stores.compact_daily_store(spark, tables.path("daily_returns"), f"{output}/store")
+    return stores.write_fact_sheets(spark, f"{output}/store", tables.path("branch_list"), output)
+
+
 def export_branch_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of the latest walk-forward winners, as exported to one CSV file per rule."""
     returns = Tables(spark, data_dir).path("daily_returns")

@@ -180,3 +180,11 @@ def expected_parameter_hill_climb(folder):
             path.append(best_first(higher)[0])
     basins = Counter(path[-1] for path in paths)
     return [(path[0], path[-1], len(path) - 1, back[path[-1]].cagr, basins[path[-1]]) for path in paths]
+
+
+def expected_metrics_rollup(folder):
+    months = Counter(month[:4] for month in {month for own in usable_cells(folder).values() for month in own})
+    for branch, cells in usable_cells(folder).items():
+        for year, own in grouped(cells, lambda month: month[:4]).items():
+            metrics = rollups({branch: cells}, (f"{year}-01", f"{year}-12"))[branch][:4]
+            yield branch, int(year), len(own), len(own) == months[year], *metrics

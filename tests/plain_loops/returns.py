@@ -22,6 +22,7 @@ from tests.plain_loops.common import (
     ratio,
     table,
 )
+from tests.plain_loops.prices import entries
 
 Day = namedtuple("Day", "date met factor")
 Score = namedtuple("Score", "gain cagr drawdown romad")
@@ -238,3 +239,45 @@ def expected_rank_persistence(folder):
         if pairs := [(round(own.back.cagr, 6), round(own.forward.cagr, 6)) for own in everyone if own.forward]:
             varies = all(len(set(side)) > 1 for side in zip(*pairs))
             yield anchor, len(pairs), correlation(*zip(*pairs), method="ranked") if varies else None
+
+
+def expected_scan_returns_pruned(folder):
+    listed = entries(folder, "branch_list")
+    for row in table(folder, "daily_returns"):
+        if row.branch in listed and date(2023, 9, 2) <= row.trade_date <= date(2023, 12, 31):
+            yield *row, "back" if row.trade_date.month < 12 else "forward"
+
+
+def expected_walk_window_coverage(folder):
+    months = grouped(table(folder, "daily_returns"), lambda row: row.trade_date.replace(day=1))
+    reaches = {"exact": (3650, 3650), "snap_start": (90, 30), "whole_months": (90, 30)}
+    for (mode, (back, ahead)), anchor in product({**reaches, "whole_months_strict": (1080, 1080)}.items(), ANCHORS):
+        start, end = anchor - timedelta(back), anchor + timedelta(ahead)
+        start, end = start if mode == "exact" else start.replace(day=1), month_end(end) if "whole" in mode else end
+        steps = [end, *(start + timedelta(days) for days in range(0, (end - start).days, 20))]
+        needed = {day.replace(day=1) for day in steps}
+        active = {row.branch for row in months.get((anchor - timedelta(1)).replace(day=1), ())}
+        yield mode, anchor, start, end, len(needed), len(needed & set(months)), needed <= set(months), len(active)
+
+
+def expected_concurrent_store_load(folder):
+    runs, store = sorted(grouped(table(folder, "daily_returns"), lambda row: row.run_id).items()), {}
+    for wave in (runs[: math.ceil(len(runs) / 2)], runs[math.ceil(len(runs) / 2) :]):
+        latest = {row[:2]: row for _, rows in wave for row in rows}
+        store |= grouped(latest.values(), lambda row: (row.branch, str(row.trade_date)[:7]))
+    for key, rows in store.items():
+        gross = growth(row[4] for row in rows if finite(row[4]) and row[4] >= 0)
+        yield *key, len(rows), sum(row.condition_met == 1 for row in rows), max(row.run_id for row in rows), gross
+
+
+def expected_rule_fact_sheets(folder):
+    spells = grouped(expected_holding_spells(folder), lambda spell: spell[0])
+    for branch in histories(folder).keys() & entries(folder, "branch_list"):
+        days = histories(folder)[branch]
+        first, last, factors = days[0].date, days[-1].date, [day.factor for day in days]
+        months = [growth(day.factor for day in own) for own in grouped(days, lambda day: str(day.date)[:7]).values()]
+        missing = 12 * (last.year - first.year) + last.month - first.month + 1 - len(months)
+        shares = growth(factors) - 1, growth(factors) ** (252 / len(days)) - 1, deepest_fall(factors)
+        percents = [share and 100 * share for share in (*shares, mean(factor != 1 for factor in factors))]
+        wins = [round(spell[-1], 6) > 1 for spell in spells.get(branch, ())]
+        yield branch, len(days), first, last, missing, *percents, len(wins), sum(wins), min(months)

@@ -4,7 +4,7 @@ import math
 from collections import namedtuple
 from itertools import product, takewhile
 
-from tests.plain_loops import monthly, prices
+from tests.plain_loops import monthly, prices, returns
 from tests.plain_loops.common import Rule, decoded, finite, grouped, growth, mean, month_cell, ratio, table
 
 Day = namedtuple("Day", "date value met position close move factor")
@@ -145,3 +145,38 @@ def expected_screen_all_indicators(folder):
         cells.setdefault(branch, {})[month] = cell
     for branch, rank, *metrics in monthly.report(cells, ("2024-01", "2024-03"), ("2024-04", "2024-06")):
         yield branch, rank and rules[branch].indicator, rank, *metrics
+
+
+def expected_align_pair_calendar(folder):
+    closes = prices.closes(folder)
+    for signal, traded in {(rule.signal, rule.traded) for rule in listed_rules(folder).values()}:
+        shared = sorted(closes.get(signal, {}).keys() & closes.get(traded, {}).keys())
+        for before, date in zip([None, *shared], shared):
+            move = before and ratio(closes[traded][date], closes[traded][before])
+            steps = before and (date - before).days, None if move is None else move - 1
+            yield signal, traded, date, closes[signal][date], closes[traded][date], *steps
+
+
+def expected_build_monthly_gross_store(folder):
+    for branch, month, _, days in by_month(listed_days(folder)):
+        gross = growth(day.factor for day in days)
+        yield branch, month, None if math.isnan(gross) else gross
+
+
+def expected_append_daily_store(folder):
+    stored, evaluated = grouped(table(folder, "daily_returns"), lambda row: row.branch), listed_days(folder)
+    for branch in stored.keys() | evaluated.keys():
+        old, new = stored.get(branch, []), evaluated.get(branch, [])
+        dates = {row.trade_date for row in old} | {day.date for day in new}
+        yield branch, len(old), len(new), len(dates), sum(filter(finite, (d.move if d.position else 1 for d in new)))
+
+
+def expected_apply_list_edits(folder):
+    stored, listed, evaluated = returns.histories(folder), prices.entries(folder, "branch_list"), listed_days(folder)
+    outcomes = dict.fromkeys(stored, ("dropped", [])) | dict.fromkeys(listed, ("failed", []))
+    outcomes |= {branch: ("added", days) for branch, days in evaluated.items()}
+    outcomes |= {branch: ("kept", stored[branch]) for branch in listed if branch in stored}
+    for branch, (status, days) in outcomes.items():
+        cells = [cell for _, _, cell, _ in by_month({branch: days})]
+        figures = growth(cell[3] for cell in cells) if cells else None, mean(cell[1] for cell in cells)
+        yield branch, status, len(days), sum(day.met for day in days), len(cells), *figures
