@@ -104,18 +104,7 @@ class _Stages:
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home = -1 - TaskContext.get().partitionId()
         for number, parts in enumerate(_gathered(self._chunked_parts(batches), self.block_bytes)):
-            kept, chunked = pa.concat_arrays([own for own, _ in parts]), Chunked.united([own for _, own in parts])
-            parts.clear()
-            all_chunks, shards = packing.pack_texts(chunked.chunks), self._shards_of(chunked.chunks)
-            block = hashlib.sha256(b"".join([number.to_bytes(8), *all_chunks])).digest()
-            sizes = pa.table({"kept": kept, "positions": np.diff(chunked.offsets)})
-            layout = [packing.pack_table(sizes), packing.pack_numbers(chunked.positions), *all_chunks]
-            yield _parcels([(home, home, block, _LAYOUT, layout)])
-
-            order = np.argsort(shards, kind="stable")
-            ordered, runs = chunked.chunks.take(order), run_offsets(shards[order])
-            requests = zip(shards[order[runs[:-1]]].tolist(), (ordered[start:end] for start, end in pairwise(runs)))
-            yield _parcels((shard, home, block, shard, packing.pack_texts(chunks)) for shard, chunks in requests)
+            yield from self._block_parcels(home, number, parts)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(self._model.segmenter())
@@ -154,6 +143,21 @@ class _Stages:
             normalized = pa.array(processor.normalize(rows["text"].cast(pa.binary()).to_pylist()), pa.large_binary())
             yield (pa.concat_arrays([rows["kept"]]), Chunked.of(normalized, self.at_markers)), rows.nbytes
 
+    def _block_parcels(self, home: int, number: int, parts: list[tuple[pa.Array, Chunked]]) -> Iterator[pa.RecordBatch]:
+        """A block's layout and requests. It goes by a digest of its chunks, so no other block's answers reach it."""
+        kept, chunked = pa.concat_arrays([own for own, _ in parts]), Chunked.united([own for _, own in parts])
+        _let_go(parts)
+        all_chunks, shards = packing.pack_texts(chunked.chunks), self._shards_of(chunked.chunks)
+        block = hashlib.sha256(b"".join([number.to_bytes(8), *all_chunks])).digest()
+        sizes = pa.table({"kept": kept, "positions": np.diff(chunked.offsets)})
+        layout = [packing.pack_table(sizes), packing.pack_numbers(chunked.positions), *all_chunks]
+        yield _parcels([(home, home, block, _LAYOUT, layout)])
+
+        order = np.argsort(shards, kind="stable")
+        ordered, runs = chunked.chunks.take(order), run_offsets(shards[order])
+        requests = zip(shards[order[runs[:-1]]].tolist(), (ordered[start:end] for start, end in pairwise(runs)))
+        yield _parcels((shard, home, block, shard, packing.pack_texts(chunks)) for shard, chunks in requests)
+
     def _shards_of(self, chunks: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(chunks)
         return (hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(self.shards)).astype(np.int32)
@@ -180,16 +184,24 @@ class _Stages:
 
 
 def _gathered(sized_items: Iterable[tuple[Item, int]], min_bytes: int) -> Iterator[list[Item]]:
-    """Consecutive items in lists that have just reached a size, except for the last."""
+    """Consecutive items in lists that have just reached a size, but for the last. Each is emptied after its use."""
     waiting, size = [], 0
     for item, item_bytes in sized_items:
         waiting.append(item)
         size += item_bytes
         if size >= min_bytes:
             yield waiting
-            waiting, size = [], 0
+            size = 0
+            _let_go(waiting)
     if waiting:
         yield waiting
+        _let_go(waiting)
+
+
+def _let_go(items: list) -> None:
+    """Empty a list, and hand back the memory that Arrow would keep for itself, where NumPy cannot use it."""
+    items.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _parcels(rows: Iterable[tuple[int, int, bytes, int, list[bytes]]]) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from rulescreen.llm.language import identify_language, train_language_model
 from rulescreen.llm.near_duplicates import near_duplicate_classes
 from rulescreen.llm.neighbors import nearest_neighbors
 from rulescreen.llm.ngrams import score_perplexity, train_ngram_model
-from rulescreen.llm.pieces import PieceModel, decode_pieces, encode_pieces, load_piece_model
+from rulescreen.llm.pieces import PieceModel, encode_pieces, load_piece_model
 from rulescreen.llm.quality import score_quality, train_quality_classifier
 from rulescreen.llm.toxicity import SEED_WORDS, score_toxicity, train_toxicity_chain
 from rulescreen.llm.url_filter import UrlRule, judge_urls
@@ -156,7 +156,7 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document into pieces with an end id and decode it, and give digests of the ids and of that text."""
     documents, model = read_table(spark, sf_dir, "documents").select("doc_id", "text"), standard_piece_model()
-    coded = decode_pieces(encode_pieces(documents, model, add_eos=True), model)
+    coded = encode_pieces(documents, model, add_eos=True, with_decoded=True)
     spelled = "array_join(CAST(token_ids AS array<string>), ' ')"
     digests = named(ids_sha256=f"sha2({spelled}, 256)", decoded_sha256="sha2(decoded, 256)")
     return coded.select("doc_id", "n_tokens", *digests)

@@ -31,10 +31,10 @@ def jumbled_texts(count):
 
 
 def assert_encodes_like_the_library(spark, model, texts, block_bytes=20_000, **framing):
-    encoded = encode_pieces(documents(spark, texts), model, block_bytes=block_bytes, **framing)
+    encoded = encode_pieces(documents(spark, texts), model, with_decoded=True, block_bytes=block_bytes, **framing)
     expected = model.processor().encode([text or "" for text in texts], **framing)
     decoded = model.processor().decode(expected)
-    assert [row[1:] for row in by_id(decode_pieces(encoded, model))] == list(zip(expected, map(len, expected), decoded))
+    assert [row[1:] for row in by_id(encoded)] == list(zip(expected, map(len, expected), decoded))
 
 
 @pytest.mark.parametrize("framing", [{}, {"add_eos": True}, {"add_bos": True}, {"add_bos": True, "add_eos": True}])
