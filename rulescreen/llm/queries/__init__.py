@@ -80,10 +80,10 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flag toxic documents, with a probability for each kind of abuse and for toxicity overall."""
+    """Flag toxic documents, with a probability for toxicity and for each kind of abuse that the labelled texts show."""
     documents = read_table(spark, sf_dir, "documents")
     chain = train_toxicity_chain(documents, read_table(spark, sf_dir, "labels"), seed_words=SEED_WORDS)
-    categories = (f"{category}_score" for category in SEED_WORDS)
+    categories = (f"{category}_score" for category in chain.links if category != "toxic")
     return score_toxicity(documents, chain).select("doc_id", "is_toxic", "toxic_score", *categories)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 from rulescreen.llm.arrays import find_sorted, owners_of, sigmoid
 
 NO_FOLD = -1
+_ENTERING_WORDS = 16
 _MAX_SWEEPS, _TOLERANCE, _MAX_STEP, _RIDGE = 40, 0.02, 1.0, 0.01
 
 
@@ -74,19 +75,13 @@ def fit_links(
 ) -> list[Link]:
     """Fit one link per column of ``labels``.
 
-    ``candidates[category, fold]`` lists the words that may be used when that fold, or ``NO_FOLD``, is left out,
-    the most telling first. ``sparsity`` is the L1 penalty.
+    ``candidates[category, fold]`` lists the words that may be used when that fold, or ``NO_FOLD``, is left out.
+    ``sparsity`` is the L1 penalty, which alone decides how many of them get a weight.
     """
 
     def fit(category: int, left_out: int, earlier: np.ndarray) -> Link:
-        used = folds != left_out
-        rows, words = np.flatnonzero(used), list(candidates.get((category, left_out), ()))
-        holders = [own[used[own]] for own in map(texts.rows_with, words)]
-        columns = [(rows, column[rows]) for column in earlier.T] + [(own, np.ones(len(own))) for own in holders]
-        intercept, weights = _fit_logistic(columns, labels[:, category], rows, sparsity)
-        word_weights = np.zeros(vocabulary_size)
-        word_weights[words] = weights[category:]
-        return Link(intercept, weights[:category], word_weights)
+        words = np.array(candidates.get((category, left_out), ()), np.int64)
+        return _fit_link(texts, earlier, labels[:, category], folds != left_out, words, vocabulary_size, sparsity)
 
     links, out_of_fold = [], np.zeros(labels.shape)
     for category in range(labels.shape[1]):
@@ -98,15 +93,48 @@ def fit_links(
     return links
 
 
-def _fit_logistic(
-    columns: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rows: np.ndarray, sparsity: float
-) -> tuple[float, np.ndarray]:
-    """Coordinate descent on sparse columns, each given as its rows and their values.
+def _fit_link(
+    texts: Occurrences,
+    earlier: np.ndarray,
+    labels: np.ndarray,
+    is_used: np.ndarray,
+    candidates: np.ndarray,
+    vocabulary_size: int,
+    sparsity: float,
+) -> Link:
+    """Descend on a working set of words, and let in the steepest of the others until none would gain a weight.
 
     No weight may be negative, so padding abuse with harmless text cannot hide it.
     """
+    rows, working, categories = np.flatnonzero(is_used), np.zeros(0, np.int64), earlier.shape[1]
     intercept = float(np.log((labels[rows].sum() + 0.5) / ((1 - labels[rows]).sum() + 1)))
-    weights, margins = np.zeros(len(columns)), np.full(len(labels), intercept)
+    columns, weights = [(rows, column[rows]) for column in earlier.T], np.zeros(categories)
+    while True:
+        intercept, weights = _descend(columns, labels, rows, sparsity, intercept, weights)
+        link = Link(intercept, weights[:categories], np.bincount(working, weights[categories:], vocabulary_size))
+        errors = (labels - link.probabilities(texts, earlier)) * is_used
+        slopes = np.bincount(texts.words, errors[texts.rows], vocabulary_size)
+        waiting = np.setdiff1d(candidates[slopes[candidates] > sparsity], working)
+        if not len(waiting):
+            return link
+        entering = waiting[np.argsort(-slopes[waiting], kind="stable")[: _ENTERING_WORDS + len(working) // 2]]
+        holders = (own[is_used[own]] for own in map(texts.rows_with, entering))
+        columns += [(own, np.ones(len(own))) for own in holders]
+        working, weights = np.append(working, entering), np.append(weights, np.zeros(len(entering)))
+
+
+def _descend(
+    columns: Sequence[tuple[np.ndarray, np.ndarray]],
+    labels: np.ndarray,
+    rows: np.ndarray,
+    sparsity: float,
+    intercept: float,
+    weights: np.ndarray,
+) -> tuple[float, np.ndarray]:
+    """Coordinate descent from a given start, on sparse columns that are each given as their rows and values."""
+    weights, margins = weights.copy(), np.full(len(labels), intercept)
+    for weight, (own, values) in zip(weights, columns):
+        margins[own] += weight * values
 
     def newton_step(own: np.ndarray, values: np.ndarray, penalty_slope: float) -> float:
         predicted = sigmoid(margins[own])

@@ -1,6 +1,7 @@
 """Training a toxicity chain on labelled documents, and scoring a corpus with it."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -15,10 +16,11 @@ from rulescreen.llm.sampling import labelled_sample
 from rulescreen.llm.tasks import text_of, with_results
 from rulescreen.llm.texts import list_array, padded_matrix
 from rulescreen.llm.toxicity.chain import NO_FOLD, Chain, Occurrences, fit_links
-from rulescreen.llm.toxicity.seeds import seeded_label
+from rulescreen.llm.toxicity.seeds import UNSEEDED, seeded_labels
 from rulescreen.llm.toxicity.terms import distinct_terms, whole_word_keys
 from rulescreen.session import as_table
 
+PASSAGE_WORDS = 200
 # A word is a candidate if this many positive texts hold it, and more than chance explains by this many deviations.
 _MIN_POSITIVE_TEXTS, _MIN_DEVIATIONS = 2, 2.0
 
@@ -29,7 +31,6 @@ def train_toxicity_chain(
     label_columns: Sequence[str] = ("toxic",),
     seed_words: Mapping[str, Sequence[str]] | None = None,
     max_training_rows: int = 20_000,
-    max_words_per_link: int = 500,
     folds: int = 4,
     sparsity: float = 0.3,
     id_column: str = "doc_id",
@@ -38,46 +39,55 @@ def train_toxicity_chain(
     """Learn a chain over ``label_columns``, of which the last is the overall verdict, from the texts alone.
 
     Where the labels lack categories, ``seed_words`` adds some at the start of the chain: a document belongs to one if
-    its overall label is 1 and it holds a seed word. At most ``max_training_rows`` documents whose labels are all
-    known are used. Spark picks each link's candidate words, without the fold that the link is to predict, and only
-    their occurrences are collected. A category without a positive example stays below one half for every text.
+    its overall label is 1 and it holds a seed word, and to ``other_abuse`` if it holds none. Such a category that no
+    document belongs to is left out; a labelled one stays below one half for every text. At most ``max_training_rows``
+    documents whose labels are all known are used. Spark finds each link's candidate words, without the fold that the
+    link is to predict, and only their occurrences are collected.
     """
-    seed_words = seed_words or {}
-    categories = [*seed_words, *label_columns]
-    if len(set(categories)) < len(categories):
-        raise ValueError(f"Categories must have different names: {categories}")
+    derived = [*seed_words, UNSEEDED] if seed_words else []
+    if len({*derived, *label_columns}) < len(derived) + len(label_columns):
+        raise ValueError(f"Categories must have different names: {[*derived, *label_columns]}")
     sample = labelled_sample(documents, labels, label_columns, max_training_rows, id_column, text_column)
-    seeds = map(whole_word_keys, seed_words.values())
-    seeded = [F.array(seeded_label(F.element_at("labels", -1), F.col("words"), hashes)) for hashes in seeds]
-    examples = as_table(
-        with_results(sample, [F.col("text")], _list_words, "words array<long>").select(
-            "id", "words", F.concat(*seeded, "labels").alias("labels"), *named(fold=f"pmod(hash(id), {folds})")
-        )
-    )
-
-    picked = _telling_words(examples, len(categories), folds, max_words_per_link).collect()
-    vocabulary = np.unique(np.array([word for row in picked for word in row.words], np.int64))
-    candidates = {(row.category, row.left_out): np.searchsorted(vocabulary, row.words) for row in picked}
+    seeds = [whole_word_keys(words) for words in (seed_words or {}).values()]
+    seeded = seeded_labels(F.element_at("labels", -1), F.col("words"), seeds).alias("seeded")
+    worded = with_results(sample, [F.col("text")], _list_words, "words array<long>")
+    examples = as_table(worded.select("id", "words", "labels", seeded, *named(fold=f"pmod(hash(id), {folds})")))
+    found = sorted(row.pos for row in examples.selectExpr("posexplode(seeded)").where("col = 1").distinct().collect())
+    categories = [*(derived[place] for place in found), *label_columns]
+    all_labels = F.concat(*(F.slice("seeded", place + 1, 1) for place in found), "labels")
+    examples = examples.withColumn("labels", all_labels).drop("seeded")
+
+    picked = _telling_words(examples, len(categories), folds).toArrow()
+    vocabulary = np.unique(picked["word"].to_numpy())
+    by_link = picked.group_by(["category", "left_out"]).aggregate([("word", "list")])
+    keys = zip(by_link["category"].to_pylist(), by_link["left_out"].to_pylist())
+    candidates = {key: np.searchsorted(vocabulary, words.values) for key, words in zip(keys, by_link["word_list"])}
     narrowed = with_results(examples, [F.col("words")], partial(_keep_words, vocabulary), "words array<long>")
     table = narrowed.toArrow().sort_by("id")
     texts = Occurrences.of(vocabulary, *_flat_words(table["words"]))
     targets = padded_matrix(table["labels"], len(categories))
     links = fit_links(texts, targets, table["fold"].to_numpy(), candidates, len(vocabulary), sparsity)
-    return Chain(vocabulary, dict(zip(categories, links)))
+    weighed = np.logical_or.reduce([link.word_weights > 0 for link in links])
+    slim = (replace(link, word_weights=link.word_weights[weighed]) for link in links)
+    return Chain(vocabulary[weighed], dict(zip(categories, slim)))
 
 
-def score_toxicity(documents: DataFrame, chain: Chain, text_column: str = "text") -> DataFrame:
-    """Add ``<category>_score``, the whole text's probability for each category, and ``is_toxic``.
+def score_toxicity(
+    documents: DataFrame, chain: Chain, text_column: str = "text", passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
+    """Add ``<category>_score``, each category's probability in the text's worst passage, and ``is_toxic``.
 
-    That is true where the last category reaches one half. Words and their stems count by presence, in any letter case.
-    A null or empty text gets the scores of a text without any telling word.
+    That is true where the last category reaches one half. The whole text is cut into passages of at most
+    ``passage_words``, so that faint signs from all over a long text do not add up. Within a passage, words and their
+    stems count by presence, in any letter case. A null or empty text gets the scores of a text without any telling
+    word. Repeated rows get equal results, an empty table stays empty, and input columns of these names are replaced.
     """
     schema = ", ".join([*(f"`{category}_score` double" for category in chain.links), "is_toxic boolean"])
-    return with_results(documents, [text_of(text_column)], partial(_score_block, chain), schema)
+    return with_results(documents, [text_of(text_column)], partial(_score_block, chain, passage_words), schema)
 
 
-def _telling_words(examples: DataFrame, categories: int, folds: int, max_words: int) -> DataFrame:
-    """Per ``category`` and ``left_out`` fold, the ``words`` that go most clearly with label 1, the clearest first."""
+def _telling_words(examples: DataFrame, categories: int, folds: int) -> DataFrame:
+    """Per ``category`` and ``left_out`` fold, every ``word`` that goes with label 1 more than chance explains."""
     tallies = {f"texts_{fold}": f"count_if(fold = {fold})" for fold in range(folds)} | {
         f"positive_{category}_{fold}": f"count_if(fold = {fold} AND labels[{category}] = 1)"
         for category in range(categories)
@@ -93,16 +103,12 @@ def _telling_words(examples: DataFrame, categories: int, folds: int, max_words:
 
     tests = [test_row(category, fold) for category in range(categories) for fold in [NO_FOLD, *range(folds)]]
     by_word = examples.select("fold", "labels", *named(word="explode(words)")).groupBy("word").agg(*named(**tallies))
-    by_link = "PARTITION BY category, left_out ORDER BY deviations DESC, word"
     return (
         by_word.where(sum(F.col(f"texts_{fold}") for fold in range(folds)) >= _MIN_POSITIVE_TEXTS)
         .selectExpr("word", f"stack({len(tests)}, {', '.join(tests)}) AS (category, left_out, texts, positive, rate)")
         .withColumn("deviations", F.expr("try_divide(positive - texts * rate, sqrt(texts * rate * (1 - rate)))"))
         .where(f"positive >= {_MIN_POSITIVE_TEXTS} AND deviations >= {_MIN_DEVIATIONS}")
-        .withColumn("place", F.expr(f"row_number() OVER ({by_link})"))
-        .where(F.col("place") <= max_words)
-        .groupBy("category", "left_out")
-        .agg(*named(words="sort_array(collect_list(struct(place, word))).word"))
+        .select("category", "left_out", "word")
     )
 
 
@@ -111,7 +117,7 @@ def _flat_words(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def _list_words(texts: pa.Array) -> tuple[pa.Array]:
-    return (list_array(*distinct_terms(texts)),)
+    return (list_array(*distinct_terms(texts)[:2]),)
 
 
 def _keep_words(vocabulary: np.ndarray, lists: pa.Array) -> tuple[pa.Array]:
@@ -120,6 +126,7 @@ def _keep_words(vocabulary: np.ndarray, lists: pa.Array) -> tuple[pa.Array]:
     return (list_array(hashes[kept], np.searchsorted(kept, offsets)),)
 
 
-def _score_block(chain: Chain, texts: pa.Array) -> list[np.ndarray]:
-    scores = chain.probabilities(Occurrences.of(chain.vocabulary, *distinct_terms(texts)))
+def _score_block(chain: Chain, passage_words: int, texts: pa.Array) -> list[np.ndarray]:
+    *terms, passages = distinct_terms(texts, passage_words)
+    scores = np.maximum.reduceat(chain.probabilities(Occurrences.of(chain.vocabulary, *terms)), passages[:-1])
     return [*scores.T, scores[:, -1] >= 0.5]

@@ -12,8 +12,14 @@ SEED_WORDS = {
     "obscenity": ("asshole", "bastard", "bitch", "crap", "fuck", "fucking", "shit"),
     "threat": ("kill", "murder", "shoot", "stab", "strangle"),
 }
+UNSEEDED = "other_abuse"
 
 
-def seeded_label(is_toxic: Column, words: Column, seed_hashes: Sequence[int]) -> Column:
-    """1 where a document is labelled toxic and its word hashes include a seed, else 0."""
-    return is_toxic * F.arrays_overlap(words, F.lit(list(seed_hashes)).cast("array<long>")).cast("int")
+def seeded_labels(is_toxic: Column, words: Column, seed_hashes: Sequence[Sequence[int]]) -> Column:
+    """A list of labels: 1 where a toxic document's words include a seed of each kind, and last where they include none.
+
+    Without any kind of seed the list is empty.
+    """
+    holds = [F.arrays_overlap(words, F.lit(list(hashes)).cast("array<long>")) for hashes in seed_hashes]
+    kinds = [*holds, ~F.array_max(F.array(*holds))] if holds else []
+    return F.array(*(is_toxic * kind.cast("int") for kind in kinds)).cast("array<int>")

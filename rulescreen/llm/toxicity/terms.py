@@ -10,24 +10,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rulescreen.llm.arrays import count_in_rows, offsets_of
+from rulescreen.llm.arrays import count_in_rows, offsets_of, owners_of, ranges
 from rulescreen.llm.texts import ALPHANUMERIC, flat_bytes, octets, split_words
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _STEM_MASKS = np.array([(1 << 8 * size) - 1 for size in _STEM_BYTES], np.uint64)
 
 
-def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of each whole text's words and stems, in any letter case, and the offsets of the texts."""
-    lowered = pc.utf8_lower(texts)
-    words = split_words(lowered, ALPHANUMERIC)
-    stems = octets(flat_bytes(lowered)[0])[words.starts, None] & _STEM_MASKS
+def distinct_terms(texts: pa.Array, passage_words: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's distinct keys in any letter case, their offsets, and the offsets of each text's passages.
+
+    A text is cut into the fewest equal passages of at most ``passage_words``. By default it is one passage.
+    """
+    plain = _letters_and_digits(texts)
+    words = split_words(plain, ALPHANUMERIC)
+    passages = np.maximum(-(-words.counts // passage_words), 1) if passage_words else np.ones(len(texts), np.int64)
+    owners = owners_of(offsets_of(passages))
+    first_words = words.offsets[owners] + ranges(0, passages) * words.counts[owners] // passages[owners]
+    stems = octets(flat_bytes(plain)[0])[words.starts, None] & _STEM_MASKS
     is_long_enough = (words.ends - words.starts)[:, None] >= (1, *_STEM_BYTES)
     keys = np.column_stack([words.hashes, stems])[is_long_enough].view(np.int64)
-    distinct, _, offsets = count_in_rows(keys, offsets_of(is_long_enough.sum(axis=1))[words.offsets])
-    return distinct, offsets
+    distinct, _, offsets = count_in_rows(keys, offsets_of(is_long_enough.sum(axis=1))[np.append(first_words, -1)])
+    return distinct, offsets, offsets_of(passages)
 
 
 def whole_word_keys(words: Iterable[str]) -> list[int]:
     """The keys of these words without their stems."""
-    return split_words(pc.utf8_lower(pa.array([" ".join(words)])), ALPHANUMERIC).hashes.view(np.int64).tolist()
+    return split_words(_letters_and_digits(pa.array([" ".join(words)])), ALPHANUMERIC).hashes.view(np.int64).tolist()
+
+
+def _letters_and_digits(texts: pa.Array) -> pa.Array:
+    """Lower case, with a space for each sign or blank outside ASCII, such as a curly quote."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rulescreen.llm import queries
 from rulescreen.llm.toxicity import Chain, score_toxicity, train_toxicity_chain
-from rulescreen.llm.toxicity.chain import Occurrences, fit_links
+from rulescreen.llm.toxicity.chain import Link, Occurrences, fit_links
+from rulescreen.llm.toxicity.terms import whole_word_keys
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, made_up_words, prose
 
@@ -35,6 +36,36 @@ def test_an_earlier_link_that_only_memorizes_is_not_trusted():
     assert second.category_weights[0] < 0.5
 
 
+def test_every_telling_word_gets_a_weight_however_many_there_are():
+    words = np.arange(6000) % 1200
+    _, (link, _) = two_links(words, words < 600)
+    assert np.flatnonzero(link.word_weights).tolist() == list(range(600))
+
+
+def test_the_sparse_chain_agrees_with_a_plain_dense_one():
+    def fitted(features, targets):
+        weights, penalty = np.zeros(features.shape[1]), np.arange(features.shape[1]) > 0
+        for _ in range(6000):
+            slopes = (targets - 1 / (1 + np.exp(-features @ weights))) @ features - penalty * (1 + 0.01 * weights)
+            weights = np.maximum(weights + slopes / 150, np.where(penalty, 0, -np.inf))
+        return lambda rows: 1 / (1 + np.exp(-rows @ weights))
+
+    generator, folds = np.random.default_rng(0), np.arange(300) % 3
+    present = generator.random((300, 40)) < 0.1
+    first = present[:, :3].any(axis=1) ^ (generator.random(300) < 0.05)
+    labels = np.column_stack([first, (first | present[:, 3]) ^ (generator.random(300) < 0.05)]).astype(float)
+    learned_from = applied_to = np.column_stack([np.ones(300), present])
+    for targets in labels.T:
+        unseen = [fitted(learned_from[folds != fold], targets[folds != fold])(learned_from) for fold in range(3)]
+        applied_to = np.column_stack([applied_to, fitted(learned_from, targets)(applied_to)])
+        learned_from = np.column_stack([learned_from, np.choose(folds, unseen)])
+
+    texts = Occurrences(300, *np.nonzero(present.T)[::-1])
+    candidates = {(category, fold): range(40) for category in (0, 1) for fold in range(-1, 3)}
+    chain = Chain(np.arange(40), dict(zip("ab", fit_links(texts, labels, folds, candidates, 40, 1.0))))
+    assert chain.probabilities(texts) == pytest.approx(applied_to[:, -2:], abs=0.03)
+
+
 def test_categories_are_found_in_unseen_texts_and_odd_rows_are_harmless(spark):
     generator, vocabulary = random.Random(0), made_up_words(400)
     flags = [(int(number % 5 == 0), int(number % 7 == 0)) for number in range(420)]
@@ -43,7 +74,11 @@ def test_categories_are_found_in_unseen_texts_and_odd_rows_are_harmless(spark):
     rows = documents(spark, [*texts, buried, *ODD_TEXTS]).withColumns({"is_toxic": F.lit(3), "words": F.lit("old")})
     known = [(number, *own, max(own)) for number, own in enumerate(flags[:300])] + [(301, None, 1, 1)]
     labels = frame(spark, known * 2, "doc_id bigint, rude int, menacing int, toxic int")
-    chain = train_toxicity_chain(rows.union(rows), labels, ["rude", "menacing", "toxic"], {"seeded": ["Grixx"]})
+    seeds = {"seeded": ["Grixx"], "absent": ["nowhere"]}
+    chain = train_toxicity_chain(rows.union(rows), labels, ["rude", "menacing", "toxic"], seeds)
+    assert list(chain.links) == ["seeded", "other_abuse", "rude", "menacing", "toxic"]
+    quoted = by_id(score_toxicity(documents(spark, ['you "zork" ta', "you “zork” ta", "you\xa0zork\xa0ta"]), chain))
+    assert quoted[0][2:] == quoted[1][2:] == quoted[2][2:]
     scored = by_id(score_toxicity(rows, chain))
     assert [(row.rude_score > 0.5, row.menacing_score > 0.5) for row in scored[300:420]] == flags[300:]
     assert [row.seeded_score > 0.5 for row in scored[300:420]] == [menacing for _, menacing in flags[300:]]
@@ -59,6 +94,13 @@ def test_a_form_that_no_labelled_text_holds_is_found_by_its_stem(spark):
     assert [row.is_toxic for row in by_id(score_toxicity(rows, train_toxicity_chain(rows, labels)))] == flags
 
 
+def test_faint_signs_add_up_within_a_passage_but_not_across_a_long_text(spark):
+    signs = [f"sign{letter}" for letter in "abcdefgh"]
+    chain = Chain(np.sort(whole_word_keys(signs)), {"toxic": Link(-5.0, np.zeros(0), np.ones(len(signs)))})
+    texts = [(" harmless" * 2000 + " ").join(signs), "harmless " * 20_000 + " ".join(signs)]
+    assert [row.is_toxic for row in by_id(score_toxicity(documents(spark, texts), chain))] == [False, True]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     rows = documents(spark, ["zork", None])
     chain = train_toxicity_chain(rows.limit(0), frame(spark, [], "doc_id bigint, toxic int"))
