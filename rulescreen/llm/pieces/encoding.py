@@ -18,10 +18,11 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rulescreen.functions.sql import named
 from rulescreen.llm.arrays import bounded_slices, offsets_of, run_offsets
 from rulescreen.llm.pieces import packing
 from rulescreen.llm.pieces.chunks import ID_LISTS, Chunked, ChunkTable
@@ -32,11 +33,12 @@ from rulescreen.llm.texts import flat_bytes, hash_spans, list_array, text_blocks
 from rulescreen.session import parallelism, spread
 
 BLOCK_BYTES = 16 << 20
-# A parcel's address is a shard's number, or for the way back the negative ``home`` of the partition that it came from.
+# A parcel goes to a shard's address, or back to the negative ``home`` address of the partition that it came from.
 _PARCELS = "address long, home long, block binary, shard long, content array<binary>"
 _LAYOUT = -1
 _MAX_MODEL_BYTES = 64 << 20
 _PARTS_PER_BLOCK = 16
+_TRIES_PER_ADDRESS = 16
 _REQUEST_BYTES_AT_ONCE = 4 << 20
 _POSITIONS_AT_ONCE = 1 << 16
 
@@ -70,7 +72,7 @@ def encode_pieces(
         raise ValueError(f"A model of {len(model.content)} bytes is too large to broadcast.")
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(cloudpickle.dumps((model, Decoder.of(model) if with_decoded else None)))
-    stages = _Stages(shared, model.splits_at_markers(), parallelism(spark), block_bytes, opening, closing)
+    stages = _Stages(shared, model.splits_at_markers(), *_addresses(spark), block_bytes, opening, closing)
 
     def join(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key[0].as_py() < 0:
@@ -96,13 +98,14 @@ def encode_pieces(
 class _Stages:
     model_and_decoder: Broadcast
     at_markers: bool
-    shards: int
+    shards: np.ndarray
+    homes: np.ndarray
     block_bytes: int
     opening: list[int]
     closing: list[int]
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        home = -1 - TaskContext.get().partitionId()
+        home = int(self.homes[TaskContext.get().partitionId() % len(self.homes)])
         for number, parts in enumerate(_gathered(self._chunked_parts(batches), self.block_bytes)):
             yield from self._block_parcels(home, number, parts)
 
@@ -160,7 +163,7 @@ class _Stages:
 
     def _shards_of(self, chunks: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(chunks)
-        return (hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(self.shards)).astype(np.int32)
+        return self.shards[hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(len(self.shards))]
 
     def _ids_of(self, chunks: pa.Array, answers: dict[int, list[bytes]]) -> pa.Array:
         """The ids of a block's chunks, from its answers by shard.
@@ -183,6 +186,15 @@ class _Stages:
         return list_array(framed, offsets + len(extra) * np.arange(len(offsets)))
 
 
+def _addresses(spark: SparkSession) -> tuple[np.ndarray, np.ndarray]:
+    """For each task, a number from 0 up and a negative one that Spark's hash sends there. Others would collide."""
+    tasks = parallelism(spark)
+    numbers = spark.range(-_TRIES_PER_ADDRESS * tasks, _TRIES_PER_ADDRESS * tasks)
+    nearest = named(shard="min(id) FILTER (WHERE id >= 0)", home="max(id) FILTER (WHERE id < 0)")
+    found = numbers.groupBy(F.pmod(F.hash("id"), tasks)).agg(*nearest).toArrow()
+    return np.sort(found["shard"].drop_null()), np.sort(found["home"].drop_null())
+
+
 def _gathered(sized_items: Iterable[tuple[Item, int]], min_bytes: int) -> Iterator[list[Item]]:
     """Consecutive items in lists that have just reached a size, but for the last. Each is emptied after its use."""
     waiting, size = [], 0

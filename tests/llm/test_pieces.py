@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rulescreen.llm import queries
 from rulescreen.llm.pieces import PieceModel, decode_pieces, encode_pieces, encoding
@@ -82,6 +83,11 @@ def test_texts_are_read_once_and_no_layout_is_shuffled_twice(spark, model, data_
     assert (plan.count("FileScan"), plan.count("- Exchange"), plan.count("ReusedExchange")) == (1, 2, 1)
 
 
+def test_each_partition_comes_back_to_a_task_of_its_own(spark, model):
+    encoded = encode_pieces(spark.range(800, numPartitions=8).selectExpr("string(id) AS text"), model)
+    assert [size for _, size in encoded.groupBy(F.spark_partition_id()).count().collect()] == [100] * 8
+
+
 def test_repeated_rows_stay_and_other_columns_survive_or_are_replaced(spark, model):
     clashing = "'old' AS n_tokens", "1 AS token_ids", "2 AS decoded", "map('a', array(1)) AS kept"
     rows = spark.range(2).selectExpr("'a' AS text", *clashing, "DATE'2024-01-02' AS `a.b`")
