@@ -13,15 +13,16 @@ from pyspark.sql import SparkSession
 from rulescreen.llm.language import LanguageModel
 from rulescreen.llm.quality.boosting import Forest
 from rulescreen.llm.toxicity.chain import Chain, Link
+from rulescreen.llm.whitening import Whitening
 from rulescreen.sources.folders import exists, publish_small_file, read_small_file
 
-Classifier = Forest | LanguageModel | Chain
+Classifier = Forest | LanguageModel | Chain | Whitening
 
-_CLASSES = {kind.__name__: kind for kind in (Forest, LanguageModel, Chain, Link)}
+_CLASSES = {kind.__name__: kind for kind in (Forest, LanguageModel, Chain, Link, Whitening)}
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> None:
-    """Write a quality, language or toxicity classifier as a new file, which appears complete or not at all."""
+    """Write a quality, language or toxicity classifier, or a whitening, as a new file that appears complete."""
     if exists(spark, path):
         raise ValueError(f"{path} exists already.")
     publish_small_file(spark, path, json.dumps(classifier, default=_described))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rulescreen.llm import queries
+from rulescreen.llm.storage import load_classifier, save_classifier
 from rulescreen.llm.whitening import fit_whitening, identity_error, whiten
 from rulescreen.llm.whitening.fitting import spectrum_of
 from rulescreen.llm.whitening.secular import add_rank_one, deflate
@@ -113,6 +114,13 @@ def test_flat_directions_are_left_out_and_equal_variances_still_come_out_white(s
     assert len(whiten(vectors(spark, rows), whitening).collect()) == len(rows)
 
 
+def test_a_saved_whitening_gives_the_same_coordinates(spark, tmp_path):
+    table = vectors(spark, correlated(30, 4))
+    save_classifier(spark, fitted := fit_whitening(table, 2), f"{tmp_path}/whitening.json")
+    loaded = load_classifier(spark, f"{tmp_path}/whitening.json")
+    assert by_id(whiten(table, loaded), "vec_id") == by_id(whiten(table, fitted), "vec_id")
+
+
 def test_the_query_equals_exact_integers_and_a_dense_eigendecomposition(spark, data_dir, tmp_path):
     given = pq.read_table(f"{data_dir}/embeddings.parquet")["embedding"].to_pylist()
     faulty = [None, *([fault, *given[0][1:]] for fault in (None, NAN, INF, -1e30))]
