@@ -5,12 +5,16 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass, field
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulescreen.sources import disposal
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -43,6 +47,23 @@ SQL_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Steps:
+    """The intermediate tables of a job, oldest first."""
+
+    spark: SparkSession
+    marks: list[str] = field(default_factory=list)
+
+    def free(self, keep_latest: bool = False) -> None:
+        """Delete them. Nothing that was derived from them can be computed afterwards."""
+        while len(self.marks) > keep_latest:
+            mark = self.marks.pop(0)
+            disposal.dispose(self.spark, shared_folder(self.spark), f"step-{mark}", mark)
+
+
+_noted_steps: ContextVar[Steps | None] = ContextVar("noted_steps", default=None)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. ``settings`` override anything, the cluster's own the ``SQL_DEFAULTS``."""
     builder = SparkSession.builder.appName("rulescreen")
@@ -105,9 +126,22 @@ def as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of its plan. Repeated joins multiply that into numbers so long that
     planning stalls.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    spark, mark = rows.sparkSession, disposal.new_mark()
+    folder = f"{shared_folder(spark)}/step-{mark}"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if steps := _noted_steps.get():
+        steps.marks.append(mark)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def noting_steps(spark: SparkSession) -> Iterator[Steps]:
+    """Keep track of the tables that ``as_table`` writes during the block, so that a job can free them."""
+    token = _noted_steps.set(steps := Steps(spark))
+    try:
+        yield steps
+    finally:
+        _noted_steps.reset(token)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -146,6 +180,6 @@ def meanwhile(spark: SparkSession, step: Callable[..., Result], *arguments: obje
     """
     shared_folder(spark)
     with ThreadPoolExecutor(1) as pool:
-        started = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+        started = pool.submit(copy_context().run, inheritable_thread_target(spark)(step), *arguments)
         yield started
         started.result()

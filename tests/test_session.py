@@ -4,7 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from rulescreen.session import SHARED_FOLDER_SETTING, meanwhile, scatter, scratch_folder, shared_folder
+from rulescreen.session import (
+    SHARED_FOLDER_SETTING,
+    as_table,
+    meanwhile,
+    noting_steps,
+    scatter,
+    scratch_folder,
+    shared_folder,
+)
+from rulescreen.sources.folders import exists
 
 
 def test_scratch_folders_are_new_and_shared(spark):
@@ -34,3 +43,13 @@ def test_a_concurrent_step_hands_over_its_result(spark):
 def test_a_failed_concurrent_step_fails_the_job(spark):
     with pytest.raises(ZeroDivisionError), meanwhile(spark, divmod, 1, 0):
         pass
+
+
+def test_a_job_frees_its_own_steps_and_no_others(spark):
+    outside = as_table(spark.range(1))
+    with noting_steps(spark) as steps:
+        with meanwhile(spark, as_table, outside) as concurrent:
+            pass
+        last = as_table(concurrent.result())
+    steps.free(keep_latest=True)
+    assert [exists(spark, table.inputFiles()[0]) for table in (outside, concurrent.result(), last)] == [1, 0, 1]
