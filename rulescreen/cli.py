@@ -28,7 +28,8 @@ from rulescreen.plans import (
     stores,
     walk_forward,
 )
-from rulescreen.session import build_session
+from rulescreen.session import build_session, noting_steps
+from rulescreen.sources.journal import WriteConflict
 from rulescreen.streaming import prices as price_streams
 from rulescreen.streaming import returns as return_streams
 
@@ -81,6 +82,7 @@ JOBS = (
     list_edits.apply_list_edits,
     list_edits.sync_shards,
     stores.compact_daily_store,
+    stores.recluster_daily_store,
     stores.expire_daily_store,
     stores.rebuild_monthly_store,
     stores.merge_run_into_monthly_store,
@@ -134,9 +136,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rulescreen").setLevel(logging.INFO)
     try:
         job_arguments = _job_arguments(given["job"], given)
-        given["job"](build_session(), **job_arguments)
+        with noting_steps(build_session()) as steps:
+            given["job"](steps.spark, **job_arguments)
+        steps.free()
     except ValueError as problem:
         parser.error(str(problem))
+    except WriteConflict as conflict:
+        raise SystemExit(str(conflict)) from conflict
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -39,11 +39,16 @@ def with_gaps(entries: str, index: str, value: str, first_index: str) -> str:
     return f"flatten(transform({entries}, (e, i) -> {padded}))"
 
 
+def text_literal(text: str) -> str:
+    """Any text in quotes. A dollar sign is escaped too, or Spark could take it for the start of a variable."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
 def constant(value: list | dict | None, data_type: str) -> str:
     """A nested Python value (lists, dicts, numbers, dates, text) that Spark folds into one literal."""
     text = json.dumps(value, default=str, separators=(",", ":"))
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"from_json('{escaped}', '{data_type}')"
+    return f"from_json({text_literal(text)}, '{data_type}')"
 
 
 def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

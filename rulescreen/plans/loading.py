@@ -1,6 +1,7 @@
 """Loading evaluator runs into one daily store with several writers at once."""
 
 from contextlib import ExitStack
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ def load_runs(spark: SparkSession, returns: str, store: str, waves: int = 2, wri
 
     The runs are cut into ``waves`` of equal size, the earlier ones larger if need be. Within a wave, the ``writers``
     work at the same time, each on a range of branches. A wave replaces every branch-month in which it has a row, so
-    loading again, also after a stop, gives the same store.
+    loading again, also after a stop, gives the same store. Whatever write is still unfinished at the end counts as
+    abandoned.
     """
     if min(waves, writers) < 1:
         raise ValueError("waves and writers must be at least 1.")
@@ -28,7 +30,7 @@ def load_runs(spark: SparkSession, returns: str, store: str, waves: int = 2, wri
         with ExitStack() as running:
             for share in _cut_at(wave, "branch", branch_starts.result()):
                 running.enter_context(meanwhile(spark, write_runs, share, store))
-    DailyStore(spark, store).expire()
+    DailyStore(spark, store).expire(abandoned_after=timedelta(0))
 
 
 def write_runs(rows: DataFrame, store: str) -> None:

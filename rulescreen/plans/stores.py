@@ -1,6 +1,7 @@
 """Jobs that maintain the daily and monthly stores and export from them."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rulescreen.operators import branches, daily, monthly, walk_studies
 from rulescreen.operators.fact_sheets import fact_sheets
 from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, Walk
-from rulescreen.sources.daily_store import DailyStore, read_branch_folders
+from rulescreen.sources.daily_store import MAX_OVERLAP, DailyStore, read_branch_folders
 from rulescreen.sources.folders import EXACT_CSV_WRITE
 from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.lists import read_branch_list
@@ -36,9 +37,16 @@ def compact_daily_store(spark: SparkSession, returns: str, store: str) -> DataFr
     return DailyStore(spark, store).read().withColumnRenamed("trade_returns_day", "factor")
 
 
-def expire_daily_store(spark: SparkSession, store: str) -> None:
+def recluster_daily_store(spark: SparkSession, store: str, max_overlap: int = MAX_OVERLAP) -> None:
+    """Sort just those months of a daily store again in which many writes have left overlapping files."""
+    daily_store = DailyStore(spark, store)
+    daily_store.recluster(max_overlap)
+    daily_store.expire()
+
+
+def expire_daily_store(spark: SparkSession, store: str, abandoned_after_hours: float = 24.0) -> None:
     """Take the files that a daily store has replaced or abandoned out of it, so that any Parquet reader can open it."""
-    DailyStore(spark, store).expire()
+    DailyStore(spark, store).expire(timedelta(hours=abandoned_after_hours))
 
 
 def rebuild_monthly_store(spark: SparkSession, returns: str, store: str, before_run: int | None = None) -> None:
@@ -64,9 +72,7 @@ def merge_run_into_monthly_store(spark: SparkSession, returns: str, store: str,
 
 def compact_monthly_store(spark: SparkSession, store: str) -> None:
     """Merge a monthly store's upserts into one snapshot, which any Parquet reader can open."""
-    table = monthly_store(spark, store)
-    table.compact()
-    table.expire()
+    monthly_store(spark, store).expire()
 
 
 def write_fact_sheets(spark: SparkSession, returns: str, branch_list: str, output: str) -> DataFrame:

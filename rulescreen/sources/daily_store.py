@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -28,7 +28,9 @@ from rulescreen.sources.manifests import BranchRanges, Change, DataFile, Manifes
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 10_000_000
+ROWS_PER_FILE = 50_000_000
+MAX_OVERLAP = 4
+ABANDONED_AFTER = timedelta(hours=24)
 
 _PARTITION = ("year", "month")
 _FILE = ("commit", *_PARTITION, "file_name")
@@ -157,7 +159,7 @@ class DailyStore:
 
         def attempt() -> None:
             before = self.manifest()
-            with self._staged(compute_rows()) as fresh:
+            with self._reading(set(before.files)), self._staged(compute_rows()) as fresh:
                 self._commit([fresh], before.files, still_holds=lambda now: now.files == before.files)
 
         self._retried(attempt, WriteConflict)
@@ -185,14 +187,33 @@ class DailyStore:
         outdated = _Outdated(lambda: branches.select("branch", *named(since=since)))
         self._add(rows, lambda fresh: self._commit_over(outdated, fresh))
 
-    def expire(self) -> None:
+    def recluster(self, max_overlap: int = MAX_OVERLAP) -> None:
+        """Sort the months again in which more than that many files can hold one branch. No row changes.
+
+        Every append or merge adds files whose ranges overlap the earlier ones, which blunts the index over time.
+        """
+
+        def attempt() -> None:
+            before = self.manifest()
+            if crowded := set(before.crowded_files(max_overlap)):
+                with self._reading(crowded), self._staged(self._scan_live(before, crowded).drop(*_FILE)) as sorted_anew:
+                    self._commit([sorted_anew], crowded, still_holds=lambda now: crowded <= now.files.keys())
+
+        self._retried(attempt, WriteConflict)
+
+    def expire(self, abandoned_after: timedelta = ABANDONED_AFTER) -> None:
         """Take the files that the store has replaced or abandoned out of the folder (see ``disposal``), and no others.
 
-        Writers may be at work meanwhile. A read that began before those files were replaced fails.
+        A write that is still hidden counts as abandoned once it has been left alone that long. Writers may be at work
+        meanwhile: one that is mistaken for abandoned starts over. A read that began before a file was replaced fails.
         """
         self._require_writable()
         visible = set(folders.visible_names(self.spark, self.path))
-        manifest = self._log.update(lambda latest: self._abandoned(visible, latest))
+        idle = folders.names_unchanged_for(self.spark, f"{self.path}/{_STAGED}", abandoned_after)
+        hidden = set(filter(_COMMIT_FOLDER.fullmatch, idle))
+        manifest = self._log.update(lambda latest: self._abandoned(visible, hidden, latest))
+        for folder in hidden & manifest.cancelled:
+            self._dispose(f"{_STAGED}/{folder}")
         if not manifest.retired:
             return
         folders.for_each(self._dispose, manifest.retired)
@@ -212,10 +233,10 @@ class DailyStore:
                 raise ValueError(f"No write to {self.path} has completed.")
             return self._scan(self.path, [""]).where(f"{_MONTH} BETWEEN {first_month} AND {last_month}")
         names = {name for name, file in manifest.files.items() if first_month <= file.month <= last_month}
-        if branches is not None:
-            wanted = branches.select("branch", *named(first_month="0", last_month=_LAST_MONTH))
-            names &= BranchRanges.covering(wanted).files_in(manifest)
-        return self._scan_live(manifest, names)
+        if branches is None:
+            return self._scan_live(manifest, names)
+        ranges = BranchRanges.covering(branches.select("branch", *named(first_month="0", last_month=_LAST_MONTH)))
+        return self._scan_live(manifest, names & ranges.files_in(manifest)).where(ranges.condition())
 
     def _scan_live(self, manifest: Manifest, names: Collection[str]) -> DataFrame:
         """Whole folders are quicker to list. One that holds more or less than it should is not trusted."""
@@ -250,6 +271,10 @@ class DailyStore:
             lines = _file_lines(self._scan_staged(folder)).collect()
             last_run_id = max((line.last_run_id for line in lines), default=0)
             yield _Staged(folder, [DataFile(*line[:-1]) for line in lines], last_run_id)
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            if folder not in self.manifest().cancelled:
+                raise
+            raise _Cancelled(f"An expiry of {self.path} has taken this write's files.") from error
         finally:
             self._dispose(f"{_STAGED}/{folder}")
 
@@ -266,20 +291,25 @@ class DailyStore:
         def attempt() -> None:
             before = self.manifest()
             candidates = outdated.files_in(before)
-            with ExitStack() as staging:
-                try:
-                    retired, carried = self._files_hit(outdated, before, candidates), []
-                    if retired:
-                        others = outdated.mark(self._scan_live(before, retired)).where("NOT is_outdated")
-                        carried.append(staging.enter_context(self._staged(others.drop(*_FILE, "is_outdated"))))
-                except (PySparkException, Py4JJavaError) as error:
-                    if candidates <= self.manifest().files.keys():
-                        raise
-                    raise WriteConflict(f"Files of {self.path} expired while this write was reading them.") from error
+            with self._reading(candidates), ExitStack() as staging:
+                retired, carried = self._files_hit(outdated, before, candidates), []
+                if retired:
+                    others = outdated.mark(self._scan_live(before, retired)).where("NOT is_outdated")
+                    carried.append(staging.enter_context(self._staged(others.drop(*_FILE, "is_outdated"))))
                 self._commit([fresh, *carried], retired, still_holds=lambda now: outdated.files_in(now) == candidates)
 
         self._retried(attempt, WriteConflict, unless=_Cancelled)
 
+    @contextmanager
+    def _reading(self, names: set[str]) -> Iterator[None]:
+        """A Spark job that fails after another writer has retired some of its input counts as a collision."""
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            if names <= self.manifest().files.keys():
+                raise
+            raise WriteConflict(f"Files of {self.path} expired while this write was reading them.") from error
+
     def _files_hit(self, outdated: _Outdated, manifest: Manifest, candidates: set[str]) -> list[str]:
         """The candidates that do hold an outdated row."""
         if not candidates:
@@ -318,12 +348,13 @@ class DailyStore:
                 log.warning("%s Attempt %d of %d has failed.", conflict, number, self.attempts)
         return attempt()
 
-    def _abandoned(self, visible: set[str], manifest: Manifest) -> Change | None:
-        """Retire the files of writes that stopped between moving in and entering the manifest."""
-        unknown = filter(_COMMIT_FOLDER.fullmatch, visible - _folders_of(manifest.retired.union(manifest.files)))
-        patterns = (f"{folder}/year=*/month=*/part-*.parquet" for folder in unknown)
+    def _abandoned(self, visible: set[str], hidden: set[str], manifest: Manifest) -> Change | None:
+        """Cancel the writes that are not in the manifest, and retire the files of those that had just moved in."""
+        known = _folders_of(manifest.retired.union(manifest.files))
+        patterns = (f"{own}/year=*/month=*/part-*.parquet" for own in filter(_COMMIT_FOLDER.fullmatch, visible - known))
         names = [name for pattern in patterns for name in folders.matching_names(self.spark, self.path, pattern)]
-        return Change(retired=names, cancelled=sorted(_folders_of(names))) if names else None
+        cancelled = _folders_of(names) | (hidden - known - manifest.cancelled)
+        return Change(retired=names, cancelled=sorted(cancelled)) if cancelled else None
 
     def _dispose(self, name: str) -> None:
         disposal.dispose(self.spark, self.path, name, mark=_COMMIT_FOLDER.search(name)[1])

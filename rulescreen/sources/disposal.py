@@ -11,18 +11,15 @@ from pyspark.sql import SparkSession
 from rulescreen.sources import folders
 
 ARCHIVE = "_archive"
+# Hides archived files even from readers that take every ``*.parquet`` below a folder.
+ARCHIVED_SUFFIX = ".archived"
 
 _own_marks: set[str] = set()
 
 
 def new_mark() -> str:
     """A unique name under which this run is about to write something."""
-    return own(uuid.uuid4().hex)
-
-
-def own(mark: str) -> str:
-    """Note that this run writes whatever goes by ``mark``."""
-    _own_marks.add(mark)
+    _own_marks.add(mark := uuid.uuid4().hex)
     return mark
 
 
@@ -39,5 +36,10 @@ def dispose(spark: SparkSession, folder: str, name: str, mark: str | None, archi
         file_system.delete(location, True)
     elif file_system.exists(location):
         archive = archive or f"{folder}/{ARCHIVE}"
-        folders.make_folder(spark, archive)
-        folders.move(spark, path, f"{archive}/{name.replace('/', '.')}", missing_ok=True)
+        target = f"{archive}/{name}{ARCHIVED_SUFFIX}"
+        if folders.exists(spark, target):
+            target = f"{archive}/{uuid.uuid4().hex}/{name}{ARCHIVED_SUFFIX}"
+        folders.make_folder(spark, target.rpartition("/")[0])
+        folders.move(spark, path, target, missing_ok=True)
+        inner = [f"{target}/{own}" for own in folders.files_below(spark, target)]
+        folders.for_each(lambda file: folders.move(spark, file, file + ARCHIVED_SUFFIX, missing_ok=True), inner)

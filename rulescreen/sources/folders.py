@@ -1,10 +1,12 @@
 """Working with folders through the cluster's own file system client."""
 
 import os
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, suppress
+from datetime import timedelta
 from itertools import batched
 from typing import NamedTuple, TypeVar
 
@@ -86,6 +88,24 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
+def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths within a folder of all files at any depth; none if it is missing or no folder."""
+    file_system, location = locate(spark, folder)
+    for status in file_system.listStatus(location) if file_system.isDirectory(location) else ():
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from (f"{name}/{inner}" for inner in files_below(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
+def names_unchanged_for(spark: SparkSession, folder: str, age: timedelta) -> list[str]:
+    """The ``child_names`` that were last modified at least that long ago."""
+    (file_system, location), latest = locate(spark, folder), 1000 * (time.time() - age.total_seconds())
+    children = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [status.getPath().getName() for status in children if not age or status.getModificationTime() <= latest]
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """What lies at or below a path, which may be missing."""
     file_system, location = locate(spark, path)

@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -113,6 +113,18 @@ def stop(*_arguments: object, **_keywords: object) -> None:
     raise InterruptedError
 
 
+def before_first_call(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, intrusion: Callable) -> None:
+    """Let another job do its work just before a writer first calls that method."""
+    original = getattr(owner, method)
+
+    def intruded(*arguments: object, **keywords: object) -> object:
+        monkeypatch.setattr(owner, method, original)
+        intrusion()
+        return original(*arguments, **keywords)
+
+    monkeypatch.setattr(owner, method, intruded)
+
+
 def start_another_run(monkeypatch: pytest.MonkeyPatch) -> None:
     """From here on, all that has been written is the work of an earlier run."""
     monkeypatch.setattr(disposal, "_own_marks", set())

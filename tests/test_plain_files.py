@@ -12,7 +12,17 @@ from rulescreen.session import session_with
 from rulescreen.sources import disposal, folders
 from rulescreen.sources.journal import Journal, WriteConflict
 from rulescreen.sources.plain_files import FileSet, read_files, write_files
-from tests.builders import bar_line, day, frame, names_in, start_another_run, stop, write_lines, write_table
+from tests.builders import (
+    bar_line,
+    before_first_call,
+    day,
+    frame,
+    names_in,
+    start_another_run,
+    stop,
+    write_lines,
+    write_table,
+)
 
 
 def files(spark, **contents):
@@ -86,18 +96,12 @@ def test_a_stop_changes_nothing_before_the_commit_and_is_made_up_after(spark, pu
         assert contents_of(tmp_path / "set") == dict.fromkeys("abc", "old")
         published.replace(files(spark, a="new", d="new"))
     assert contents_of(tmp_path / "set") == dict.fromkeys("ad", "new")
-    assert sorted(path.name for path in tmp_path.glob(f"_set.records/{disposal.ARCHIVE}/*/?")) == ["b", "c"]
+    assert sorted(path.stem for path in tmp_path.glob("_set.records/_archive/*/?.archived")) == ["b", "c"]
 
 
 def test_of_two_publishers_the_later_commit_fails_and_changes_nothing(spark, published, tmp_path, monkeypatch):
-    publish = Journal.publish
-
-    def overtaken(*arguments):
-        monkeypatch.setattr(Journal, "publish", publish)
-        FileSet(spark, published.folder).replace(files(spark, rival="first"))
-        publish(*arguments)
-
-    monkeypatch.setattr(Journal, "publish", overtaken)
+    rival = FileSet(spark, published.folder)
+    before_first_call(monkeypatch, Journal, "publish", lambda: rival.replace(files(spark, rival="first")))
     with pytest.raises(WriteConflict, match="Another job"):
         published.replace(files(spark, a="second"))
     assert contents_of(tmp_path / "set") == {"rival": "first"}
