@@ -1,7 +1,8 @@
 """From raw documents to training tokens: quality, language, near copies, benchmark passages, then tokenization.
 
 Each stage takes the session, the documents that the stage before kept, and the folder with the ``labels`` and
-``benchmark`` tables. The filters return their input's columns, and learn from their own input.
+``benchmark`` tables. The filters return their input's columns, and learn from their own input. Every stage turns an
+empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from rulescreen.llm.language import identify_language, train_language_model
 from rulescreen.llm.near_duplicates import drop_near_duplicates
 from rulescreen.llm.quality import score_quality, train_quality_classifier
 from rulescreen.llm.queries import read_table, standard_vocabulary
-from rulescreen.session import as_table
+from rulescreen.session import as_table, noting_steps
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,10 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep one row with its smallest id. Texts without words are one class."""
+    """Of each class of exact and near copies, keep one row with its smallest id.
+
+    Texts without words are one class, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -63,10 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read again, after which all tables that led to it are freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_table(stage(spark, docs, sf_dir))
+    with noting_steps(spark) as steps:
+        for _, stage in STAGES:
+            docs = as_table(stage(spark, docs, sf_dir))
+            steps.free(keep_latest=True)
     return docs
 
 

@@ -38,7 +38,8 @@ def test_each_filter_drops_its_own_cases_and_keeps_the_columns(spark, folder):
     for (_, stage), ids in zip(corpus_pipeline.STAGES[:-1], expected, strict=True):
         docs = as_table(stage(spark, docs, folder))
         assert by_id(docs) == [original[number] for number in ids]
-    tokenized = by_id(corpus_pipeline.tokenize(spark, source, folder))
+    clashing = source.withColumns(dict.fromkeys(("token_ids", "n_tokens", "decoded", "round_trips"), F.lit("own")))
+    tokenized = by_id(corpus_pipeline.tokenize(spark, clashing, folder))
     assert [(row.round_trips, row.n_tokens > 0) for row in tokenized] == [(True, bool(row.text)) for row in original]
 
 
