@@ -2,7 +2,8 @@
 
 A statement reads the tables by their names. It may also read other statements, which it lists in a
 ``-- uses:`` line. A statement with an ``-- as:`` line goes by that name instead of its own, and so stands in
-for the input of the statements listed after it.
+for the input of the statements listed after it. Those in an ``-- embeds:`` line bring their own copies of their steps,
+so the same step can run again later on such a stand-in.
 """
 
 import re
@@ -16,7 +17,7 @@ def defined_names() -> list[str]:
 
 def definition(name: str) -> str:
     """A self-contained statement that needs only the tables."""
-    parts = [f"{_goes_by(step)} AS MATERIALIZED (\n{_statement(step)}\n)" for step in _steps(name)]
+    parts = [f"{_goes_by(step)} AS MATERIALIZED (\n{_with_embedded(step)}\n)" for step in _steps(name)]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {_goes_by(name)}"
 
 
@@ -25,6 +26,11 @@ def _statement(name: str) -> str:
     return path.read_text(encoding="utf-8").strip()
 
 
+def _with_embedded(name: str) -> str:
+    embedded = ",\n".join(f"{own} AS MATERIALIZED (\n{definition(own)}\n)" for own in _header(name, "embeds"))
+    return f"WITH {embedded}\n{_statement(name)}" if embedded else _statement(name)
+
+
 def _header(name: str, keyword: str) -> list[str]:
     return re.findall(r"\w+", " ".join(re.findall(f"^-- {keyword}:(.*)$", _statement(name), re.MULTILINE)))
 
