@@ -24,10 +24,11 @@ def null_if_nan(value: str) -> str:
 def whole_number(value: str) -> str:
     """A text or JSON number without its fraction, or null beyond 64 bits.
 
-    Spark's own cast turns the double 2^63 into the largest bigint. A decimal keeps the two apart.
+    Spark's own cast turns the double 2^63 into the largest bigint. A decimal keeps the two apart, but is too slow for
+    the usual small integer.
     """
-    exact = f"try_cast({value} AS decimal(38, 18))"
-    return f"if(abs(try_cast({value} AS double)) < 1e19, try_cast({exact} AS bigint), NULL)"
+    exact = f"try_cast(try_cast({value} AS decimal(38, 18)) AS bigint)"
+    return f"coalesce(try_cast({value} AS int), if(abs(try_cast({value} AS double)) < 1e19, {exact}, NULL))"
 
 
 def ratio(numerator: str, denominator: str) -> str:
