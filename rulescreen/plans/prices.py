@@ -91,23 +91,42 @@ def refresh_prices(spark: SparkSession, paths: PricePaths, now: datetime, output
 def refresh_in_waves(
     spark: SparkSession, paths: PricePaths, now: datetime, output: str, waves: int
 ) -> Iterator[DataFrame]:
-    """Run a refresh, yielding the ``symbol`` and ``ticker`` of each wave once it is written and logged.
-
-    Bars are written before the ledger. After a stop at any point, a symbol is therefore either logged and
-    complete, or still stale and written again by the next run.
-    """
+    """Run a refresh, yielding the ``symbol`` and ``ticker`` of each wave once it is written and logged."""
     if waves < 1:
         raise ValueError("waves must be at least 1.")
+    due = plan_refresh(spark, paths, now, output)
+    for wave in range(waves):
+        own = due.where(f"pmod(hash(ticker), {waves}) = {wave}")
+        apply_refresh(own, paths, now)
+        yield own.select("symbol", "ticker")
+
+
+def plan_refresh(spark: SparkSession, paths: PricePaths, now: datetime, output: str) -> DataFrame:
+    """The stale symbols that have a usable payload, with its ``bars``. The others are listed in ``output``.
+
+    The plan is fixed from here on. A payload that lands later waits for the next refresh.
+    """
     if not is_partitioned_by(spark, paths.ledger, "version"):
         raise ValueError(f"{paths.ledger} is not a ledger folder. Import it into one first.")
     stale = materialize(_stale_with_newest_payload(spark, paths, now))
     failed = stale.where("reason IS NOT NULL").select("symbol", "last_updated", "reason")
     write_findings(failed, f"{output}/failed_symbols", "Stale symbols without a usable payload")
-    for wave in range(waves):
-        due = stale.where(f"reason IS NULL AND pmod(hash(ticker), {waves}) = {wave}")
-        write_bars(payload_bars(due.where("writes_bars")), paths.bars)
-        write_ledger(freshness.log_refresh(read_ledger(spark, paths.ledger), due, now), paths.ledger)
-        yield due.select("symbol", "ticker")
+    return stale.where("reason IS NULL")
+
+
+def planned_bars(due: DataFrame) -> DataFrame:
+    """The histories that a ``plan_refresh`` will write, with one row per ticker and day."""
+    return payload_bars(due.where("writes_bars"))
+
+
+def apply_refresh(due: DataFrame, paths: PricePaths, now: datetime) -> None:
+    """Carry out a ``plan_refresh``, or the part of one for some tickers.
+
+    Bars are written before the ledger. After a stop at any point, a symbol is therefore either logged and
+    complete, or still stale and written again by the next run.
+    """
+    write_bars(planned_bars(due), paths.bars)
+    write_ledger(freshness.log_refresh(read_ledger(due.sparkSession, paths.ledger), due, now), paths.ledger)
 
 
 def preview_revisions(spark: SparkSession, payloads: str, prices: str, today: date) -> DataFrame:

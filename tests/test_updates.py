@@ -15,8 +15,10 @@ from rulescreen.session import session_with
 from rulescreen.sources import folders
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.monthly_store import monthly_store
+from rulescreen.sources.prices import read_bar_lines
 from tests.builders import (
     bar_line,
+    before_first_call,
     closes_of,
     day,
     frame,
@@ -52,31 +54,61 @@ def bar_table(path, closes):
     return write_table(path, [bar_line(number, *line) for number, line in enumerate(lines)], schemas.BAR_LINES)
 
 
+class Nights:
+    """Two tickers, of which the vendor only sends AAA, and the stores that nightly updates keep for them."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.count = spark, folder, 0
+        self.closes = {"AAA": history("AAA", 100), "BBB": history("BBB", 110)}
+        tickers = write_lines(folder / "tickers.txt", "AAA")
+        self.paths = prices.PricePaths(tickers, tickers, f"{folder}/landed.parquet", f"{folder}/bars", f"{folder}/log")
+        stored = bar_table(folder / "bars.parquet", self.closes)
+        prices.import_prices(spark, stored, "no ledger", self.paths.bars, self.paths.ledger)
+        self.returns, self.cells = DailyStore(spark, f"{folder}/daily"), monthly_store(spark, f"{folder}/monthly")
+
+    def land(self, closes):
+        self.count += 1
+        now = datetime.combine(day(200 + self.count), time(18))
+        payload = self.count, "aaa", now, payload_body(closes)
+        write_table(Path(self.paths.payloads) / f"{self.count}.parquet", [payload], schemas.PAYLOADS)
+        return now
+
+    def months_written(self, ids, **options):
+        """Run one more night, hold both stores to a fresh evaluation, and tell in which months files came or went."""
+        now, before = self.land(self.closes["AAA"]), self.returns.manifest().files
+        listed, stores = write_lines(self.folder / "list.txt", *ids), (self.returns.path, self.cells.folder)
+        nightly.nightly_update(self.spark, self.paths, listed, *stores, now, str(self.folder), **options)
+        expected = day_by_day(ids, self.closes)
+        assert_rows_are(self.returns.read_as_plain_parquet().drop("run_id").toArrow(), daily_rows(expected))
+        cells = [(own, month, *cell) for own, month, cell, _ in by_month(expected)]
+        assert_rows_are(self.cells.read().toArrow(), cells)
+        return {file.month % 100 for _, file in before.items() ^ self.returns.manifest().files.items()}
+
+
 def test_each_night_writes_only_the_months_that_changed_and_equals_a_fresh_build(spark, tmp_path):
-    closes = {"AAA": history("AAA", 100), "BBB": history("BBB", 110)}
-    tickers = write_lines(tmp_path / "tickers.txt", "AAA")
-    paths = prices.PricePaths(tickers, tickers, f"{tmp_path}/landed.parquet", f"{tmp_path}/bars", f"{tmp_path}/ledger")
-    prices.import_prices(spark, bar_table(tmp_path / "bars.parquet", closes), "no ledger", paths.bars, paths.ledger)
-    returns, cells = DailyStore(spark, f"{tmp_path}/daily"), monthly_store(spark, f"{tmp_path}/monthly")
-
-    def months_written(night, ids, **options):
-        now, before = datetime.combine(day(200 + night), time(18)), returns.manifest().files
-        write_table(Path(paths.payloads), [(night, "aaa", now, payload_body(closes["AAA"]))], schemas.PAYLOADS)
-        listed = write_lines(tmp_path / "list.txt", *ids)
-        nightly.nightly_update(spark, paths, listed, returns.path, cells.folder, now, str(tmp_path), **options)
-        expected = day_by_day(ids, closes)
-        assert_rows_are(returns.read_as_plain_parquet().drop("run_id").toArrow(), daily_rows(expected))
-        assert_rows_are(cells.read().toArrow(), [(own, month, *cell) for own, month, cell, _ in by_month(expected)])
-        return {file.month % 100 for _, file in before.items() ^ returns.manifest().files.items()}
-
-    assert months_written(0, [MOVING, STREAK, STEADY]) == {1, 2, 3, 4}
-    closes["AAA"] = history("AAA", 101)
-    assert months_written(1, [MOVING, STREAK, STEADY]) == {4}
-    assert dict(returns.read().groupBy("run_id").count().collect())[2] == 2 * 10
-    closes["AAA"][day(60)] *= 2
-    assert months_written(2, [MOVING, STREAK, STEADY]) == {3, 4}
-    closes["AAA"] = history("AAA", 55)
-    months_written(3, [MOVING, "rsi-4-BBB-<-55-1-BBB", STEADY], remove_unlisted=True)
+    nights = Nights(spark, tmp_path)
+    assert nights.months_written([MOVING, STREAK, STEADY]) == {1, 2, 3, 4}
+    nights.closes["AAA"] = history("AAA", 101)
+    assert nights.months_written([MOVING, STREAK, STEADY]) == {4}
+    assert dict(nights.returns.read().groupBy("run_id").count().collect())[2] == 2 * 10
+    nights.closes["AAA"][day(60)] *= 2
+    assert nights.months_written([MOVING, STREAK, STEADY]) == {3, 4}
+    nights.closes["AAA"] = history("AAA", 55)
+    nights.months_written([MOVING, "rsi-4-BBB-<-55-1-BBB", STEADY], remove_unlisted=True)
+
+
+def test_neither_an_import_between_nights_nor_a_payload_during_one_leaves_a_stale_row(spark, tmp_path, monkeypatch):
+    nights = Nights(spark, tmp_path)
+    before_first_call(monkeypatch, nightly, "apply_refresh", lambda: nights.land({day(0): 1.0}))
+    nights.months_written([MOVING, STEADY])
+    assert read_bar_lines(spark, nights.paths.bars).count() == 210
+
+    nights.closes["BBB"] = corrected = history("BBB", 80) | {day(70): 1.0}
+    records = (f"{when:%Y%m%d} 00:00,{close}" for when, close in corrected.items())
+    write_lines(tmp_path / "corrected" / "BBB.csv", "date,close", *records)
+    prices.import_bar_files(spark, f"{tmp_path}/corrected", nights.paths.bars, str(tmp_path))
+    assert nights.months_written([MOVING, STEADY]) == {3, 4}
+    assert nights.months_written([MOVING, STEADY]) == set()
 
 
 def test_an_evaluation_from_a_change_date_looks_back_across_gaps_and_thin_months(spark):
