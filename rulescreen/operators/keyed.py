@@ -25,15 +25,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return rows.groupBy(*keys).agg(*named(**newest))
 
 
-def latest_per_day(rows: DataFrame, key: str, value: str, version: str) -> DataFrame:
+def latest_per_day(rows: DataFrame, key: str, value: str, version: str, with_versions: bool = False) -> DataFrame:
     """Per key and ``month_start``, the array ``slots``: each day's latest non-null ``value``, null for no row.
 
     This resolves repeats, sorts by date and groups by month in one aggregate of fixed width. It shuffles one
-    row per month instead of one per day, and works unchanged on a stream.
+    row per month instead of one per day. ``with_versions`` adds the parallel array ``versions``.
     """
-    slots = ", ".join(f"max_by(value, version) FILTER (WHERE day_no = {day})" for day in _MONTH_DAYS)
+
+    def per_day(aggregate: str) -> str:
+        return "array(" + ", ".join(f"{aggregate} FILTER (WHERE day_no = {day})" for day in _MONTH_DAYS) + ")"
+
     dated = named(month_start=month_of("trade_date"), day_no="day(trade_date)", value=value, version=version)
-    return rows.select(key, *dated).groupBy(key, "month_start").agg(*named(slots=f"array({slots})"))
+    arrays = named(slots=per_day("max_by(value, version)"))
+    if with_versions:
+        arrays += named(versions=per_day("max(version)"))
+    return rows.select(key, *dated).groupBy(key, "month_start").agg(*arrays)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

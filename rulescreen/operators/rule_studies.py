@@ -34,14 +34,13 @@ def current_signals(evaluation: Evaluation) -> DataFrame:
 
 
 def signal_changes(evaluation: Evaluation) -> DataFrame:
-    """One row per rule with the date-ordered, possibly empty array of its enter and exit ``alerts``."""
-    changed = "condition_met <> coalesce(position, 0)"
+    """One row per rule whose signal ever changes, with the date-ordered array of its enter and exit ``alerts``."""
     return (
         evaluation.daily()
-        .where(f"{changed} OR row_no = 1")
+        .where("condition_met <> coalesce(position, 0)")
         .select("*", *named(action="if(condition_met = 1, 'enter', 'exit')"))
         .groupBy("series_id", "branch")
-        .agg(*named(alerts=sorted_list("trade_date", "action", "close_price", where=changed)))
+        .agg(*named(alerts=sorted_list("trade_date", "action", "close_price")))
         .drop("series_id")
     )
 

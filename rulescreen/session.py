@@ -41,9 +41,6 @@ SQL_DEFAULTS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "20000",
     # Cut per-anchor rankings before the shuffle for every top count the presets use.
     "spark.sql.optimizer.windowGroupLimitThreshold": "25000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

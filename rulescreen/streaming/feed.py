@@ -15,25 +15,25 @@ _REPLAY_ROWS_PER_TASK = 10_000_000
 class Feed:
     """Where Parquet files land and how they are taken in.
 
-    Without ``every_seconds`` a job returns once it has caught up. ``state_partitions`` is fixed by a stream's
-    first run and defaults to the session's shuffle partitions.
+    Without ``every_seconds`` a job returns once it has caught up. ``shuffle_partitions`` sizes the stages that
+    take in a batch, and defaults to the session's setting.
     """
 
     landing: str
     files_per_batch: int = 1000
     every_seconds: int | None = None
-    state_partitions: int | None = None
+    shuffle_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The landed rows as a stream."""
-        if self.state_partitions:
-            spark = session_with(spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)})
+        if self.shuffle_partitions:
+            spark = session_with(spark, {"spark.sql.shuffle.partitions": str(self.shuffle_partitions)})
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing)
 
-    def run(self, updates: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str) -> None:
-        """Hand each batch of new or changed rows to ``on_batch``, resuming from ``output/checkpoint``."""
+    def run(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str) -> None:
+        """Hand each batch of new rows to ``on_batch``, resuming from ``output/checkpoint``."""
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        writer = updates.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+        writer = rows.writeStream.foreachBatch(on_batch).trigger(**trigger)
         writer.option("checkpointLocation", f"{output}/checkpoint").start().awaitTermination()
 
 
@@ -43,4 +43,4 @@ def replay(rows: DataFrame, landing: str, batches: int) -> Feed:
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _REPLAY_ROWS_PER_TASK))
     rows.write.option("maxRecordsPerFile", math.ceil(row_count / (batches * tasks))).parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return Feed(landing, files_per_batch=max(1, math.ceil(files / batches)), state_partitions=tasks)
+    return Feed(landing, files_per_batch=max(1, math.ceil(files / batches)), shuffle_partitions=tasks)

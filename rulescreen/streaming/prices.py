@@ -1,6 +1,9 @@
-"""Streams of vendor payloads and bar lines."""
+"""Streams of vendor payloads and bar lines.
+
+No job keeps state in Spark. Each resolves a batch against its own tables as they were before that batch, so a batch
+that is repeated after a stop has the same effect.
+"""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rulescreen import schemas
 from rulescreen.functions.sql import named
 from rulescreen.operators import bars, branches, freshness, rsi, rule_studies
-from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
+from rulescreen.operators.evaluation import evaluate_changes
 from rulescreen.operators.keyed import SLOT_DATES, latest_per_day
 from rulescreen.operators.payloads import newest_usable, parse_payloads, payload_bars, rejected_payloads
 from rulescreen.plans.evaluation import read_rsi_rules
@@ -22,8 +25,9 @@ _HISTORIES = (
     f"bars array<struct<trade_date date, {schemas.BAR_VALUES}>>"
 )
 _REJECTED = "payload_id bigint, ticker string, reason string"
-_TICKER_MONTHS = "ticker string, month_start date, slots array<double>"
-_LATEST_RSI = "ticker string, trade_date date, bars bigint, rsi array<double>"
+_TICKER_MONTHS = "ticker string, month_start date, slots array<double>, versions array<bigint>"
+_MONTH_KEY = ("ticker", "month_start")
+_LATEST_RSI = f"ticker string, trade_date date, rsi array<double>, {rsi.STATE_SCHEMA}"
 _ALERTS = "branch string, alerts array<struct<trade_date date, action string, close_price double>>"
 
 
@@ -45,19 +49,26 @@ def stream_price_refresh(spark: SparkSession, feed: Feed, today: date, output: s
 
 
 def stream_latest_rsi(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
-    """Keep each ticker's latest RSI for all periods current as bar lines land; return one row per period."""
+    """Keep each ticker's latest RSI for all periods current as bar lines land; return one row per period.
+
+    New bars continue a ticker from its saved averages. Only a late or corrected one has its whole history read again.
+    """
     latest = VersionedTable(spark, f"{output}/latest_rsi", ("ticker",), _LATEST_RSI)
     closes = _StoredCloses(spark, output)
 
-    def on_batch(changed_months: DataFrame, batch_id: int) -> None:
-        affected = closes.upsert(changed_months, batch_id)
-        requests = rsi.with_periods(bars.histories(closes.of(affected)), RSI_PERIODS)
-        values = named(trade_date="array_max(bars.trade_date)", bars="bars_seen", rsi="rsi[0]")
-        latest.upsert(rsi.with_rsi(requests, latest_only=True).select("ticker", *values), batch_id)
-
-    feed.run(_changed_months(spark, feed), on_batch, output)
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        saved = latest.read(before_batch=batch_id).drop("rsi")
+        arrived = materialize(bars.histories(closes.add(lines, batch_id)).join(saved, "ticker", "left"))
+        requests = arrived.where("trade_date IS NULL OR bars[0].trade_date > trade_date").drop("trade_date")
+        if not (late := arrived.where("bars[0].trade_date <= trade_date")).isEmpty():
+            requests = requests.unionByName(bars.histories(closes.of(late)), allowMissingColumns=True)
+        computed = rsi.with_rsi(rsi.with_periods(requests, RSI_PERIODS), latest_only=True)
+        values = named(trade_date="array_max(bars.trade_date)", rsi="rsi[0]")
+        latest.upsert(computed.select("ticker", *values, *rsi.STATE_FIELDS), batch_id)
+
+    feed.run(feed.read(spark, schemas.BAR_LINES), on_batch, output)
     by_period = rsi.with_periods(latest.read(), RSI_PERIODS).selectExpr(
-        "ticker", "trade_date", "bars", "inline(arrays_zip(periods, rsi)) AS (period, rsi)"
+        "ticker", "trade_date", "bars_seen AS bars", "inline(arrays_zip(periods, rsi)) AS (period, rsi)"
     )
     return by_period.select("ticker", "period", "trade_date", "bars", "rsi")
 
@@ -65,41 +76,62 @@ def stream_latest_rsi(spark: SparkSession, feed: Feed, output: str) -> DataFrame
 def stream_signal_changes(spark: SparkSession, feed: Feed, branch_list: str, output: str) -> DataFrame:
     """Keep the listed rules' enter and exit alerts current as bar lines land; return all alerts.
 
-    A late line can move every later RSI value, so a rule's alerts are always replaced as a whole.
+    A line can move every later RSI value but no earlier one. So a rule is evaluated again from its first changed close,
+    and only written if that changes its alerts.
     """
     alerts = VersionedTable(spark, f"{output}/alerts", ("branch",), _ALERTS)
     closes = _StoredCloses(spark, output)
-    listed = RuleSet.of_rules(read_rsi_rules(spark, branch_list))
-
-    def on_batch(changed_months: DataFrame, batch_id: int) -> None:
-        series = materialize(freshness.affected_rules(listed.series, closes.upsert(changed_months, batch_id)))
-        evaluation = evaluate_rsi(replace(listed, series=series), closes.of(branches.named_tickers(series)))
-        alerts.upsert(rule_studies.signal_changes(evaluation), batch_id)
-
-    feed.run(_changed_months(spark, feed), on_batch, output)
+    listed = materialize(read_rsi_rules(spark, branch_list))
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        affected = freshness.affected_rules(listed, closes.add(lines, batch_id))
+        rules = materialize(affected.withColumnRenamed("recompute_from", "changed_from"))
+        if rules.isEmpty():
+            return
+        evaluation = evaluate_changes(rules, materialize(closes.of(branches.named_tickers(rules))))
+        fresh = rule_studies.signal_changes(evaluation)
+        alerts.upsert(_changed_alerts(rules, alerts.read(before_batch=batch_id), fresh), batch_id)
+
+    feed.run(feed.read(spark, schemas.BAR_LINES), on_batch, output)
     return alerts.read().selectExpr("branch", "inline(alerts)")
 
 
-def _changed_months(spark: SparkSession, feed: Feed) -> DataFrame:
-    """A stream of the ticker-months that got a good line. The state store resolves repeats and corrections."""
-    return latest_per_day(bars.good_lines(feed.read(spark, schemas.BAR_LINES)), "ticker", "close_price", "line_no")
+def _changed_alerts(rules: DataFrame, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Each rule's ``stored`` alerts before its day ``changed_from`` and then its ``fresh`` ones, where that is news."""
+    both = rules.join(stored.toDF("branch", "stored"), "branch", "left").join(fresh, "branch", "left")
+    staying = "filter(stored, alert -> alert.trade_date < changed_from)"
+    merged = both.select("branch", "stored", *named(alerts=f"flatten(array_compact(array({staying}, alerts)))"))
+    return merged.where("NOT alerts <=> stored").drop("stored")
 
 
 class _StoredCloses:
-    """The current closes of all tickers, packed by month."""
+    """The current closes of all tickers and the numbers of the lines that gave them, packed by month."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._table = VersionedTable(spark, f"{output}/closes", ("ticker", "month_start"), _TICKER_MONTHS)
-
-    def upsert(self, changed_months: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, and return each month's ``ticker`` with its first day as ``trade_date``."""
-        changed = materialize(changed_months)
-        self._table.upsert(changed, batch_id)
-        return changed.select("ticker", *named(trade_date="month_start"))
+        self._table = VersionedTable(spark, f"{output}/closes", _MONTH_KEY, _TICKER_MONTHS)
+
+    def add(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Store each day's good line with the highest number, and return the closes that this adds or changes."""
+        by_month = latest_per_day(bars.good_lines(lines), "ticker", "close_price", "line_no", with_versions=True)
+        arrived = materialize(by_month)
+        months = [row.month_start for row in arrived.select("month_start").distinct().collect()]
+        stored = self._table.read(before_batch=batch_id).toDF(*_MONTH_KEY, "old_slots", "old_versions")
+        both = arrived.join(stored.where(stored.month_start.isin(months)), list(_MONTH_KEY), "left")
+        current = "if(slot IS NULL OR versions[i] <= old_versions[i], old_slots[i], slot)"
+        outcome = named(
+            slots=f"transform(slots, (slot, i) -> {current})",
+            versions="transform(versions, (version, i) -> greatest(version, old_versions[i]))",
+            changes=f"transform(slots, (slot, i) -> if({current} <=> old_slots[i], NULL, slot))",
+        )
+        merged = materialize(both.select(*_MONTH_KEY, *outcome))
+        self._table.upsert(merged.drop("changes"), batch_id)
+        return _unpacked(merged.select(*_MONTH_KEY, *named(slots="changes")))
 
     def of(self, tickers: DataFrame) -> DataFrame:
         """The clean closes of the given tickers."""
-        months = self._table.read().join(tickers.select("ticker").distinct(), "ticker", "left_semi")
-        return months.selectExpr(
-            "ticker", f"inline(arrays_zip({SLOT_DATES}, array_compact(slots))) AS (trade_date, close_price)"
-        )
+        return _unpacked(self._table.read().join(tickers.select("ticker").distinct(), "ticker", "left_semi"))
+
+
+def _unpacked(months: DataFrame) -> DataFrame:
+    days = f"inline(arrays_zip({SLOT_DATES}, array_compact(slots))) AS (trade_date, close_price)"
+    return months.selectExpr("ticker", days)

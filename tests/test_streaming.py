@@ -1,16 +1,21 @@
 """Streams that are stopped, fed late corrections and restarted."""
 
+import random
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rulescreen import schemas
-from rulescreen.settings import Walk
+from rulescreen.operators import rsi
+from rulescreen.settings import RSI_PERIODS, Walk
 from rulescreen.sources.versioned import VersionedTable
 from rulescreen.streaming import prices, returns
 from rulescreen.streaming.feed import Feed
-from tests.builders import bar_line, day, payload_body, write_lines, write_table
+from tests.builders import bar_line, closes_of, day, payload_body, random_walk, write_lines, write_table
+from tests.plain_loops.common import decoded
+from tests.plain_loops.rules import on_rsi
 
 
 @pytest.fixture
@@ -53,6 +58,46 @@ def test_late_lines_move_the_latest_rsi_and_outdated_ones_do_not(spark, land, tm
     ]
 
 
+def test_new_bars_continue_the_rsi_exactly_without_its_history_even_in_a_repeated_batch(
+    spark, land, tmp_path, monkeypatch
+):
+    closes, upsert = random_walk(60, "AAA"), VersionedTable.upsert
+    lines = [bar_line(number, "AAA", day(number), close) for number, close in enumerate(closes)]
+    prices.stream_latest_rsi(spark, land(lines[:50], schemas.BAR_LINES), str(tmp_path))
+    monkeypatch.delattr(prices._StoredCloses, "of")
+
+    def stop_after_the_last_write(self, rows, batch):
+        upsert(self, rows, batch)
+        if "rsi" in rows.columns:
+            raise InterruptedError
+
+    feed = land([*lines[40:], bar_line(99, "AAA", day(3), closes[3])], schemas.BAR_LINES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(VersionedTable, "upsert", stop_after_the_last_write)
+        prices.stream_latest_rsi(spark, feed, str(tmp_path))
+    latest = prices.stream_latest_rsi(spark, feed, str(tmp_path))
+    whole = rsi.rsi_table(closes_of(spark, AAA=closes), RSI_PERIODS).where(f"trade_date = '{day(59)}'")
+    assert sorted(latest.where("bars = 60").drop("bars").collect()) == sorted(whole.collect())
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_alerts_equal_those_of_a_plain_loop_after_new_late_and_outdated_lines(spark, land, tmp_path):
+    ids = ["rsi-2-AAA->-50-1-BBB", "rsi-3-BBB-<-60-3-AAA"]
+    closes = {ticker: dict(zip(map(day, range(130)), random_walk(130, ticker))) for ticker in ("AAA", "BBB")}
+    lines = [bar_line(10, ticker, when, closes[ticker][when]) for when in closes["AAA"] for ticker in closes]
+    late = random.Random(0).sample(lines[190:230], 10)
+    land([line for line in lines[:240] if line not in late], schemas.BAR_LINES)
+    feed = land([*lines[240:], *late, bar_line(9, "AAA", day(5), 1.0)], schemas.BAR_LINES)
+    alerts = prices.stream_signal_changes(spark, feed, write_lines(tmp_path / "branches.txt", *ids), str(tmp_path))
+    expected = [
+        (branch, own.date, "enter" if met else "exit", closes[branch[-3:]][own.date])
+        for branch, days in on_rsi({branch: decoded(branch) for branch in ids}, closes).items()
+        for own, (before, met) in zip(days, pairwise([0, *(own.met for own in days)]))
+        if met != before
+    ]
+    assert sorted(alerts.collect()) == sorted(expected)
+
+
 def test_a_correction_withdraws_the_alerts_it_makes_wrong(spark, land, tmp_path):
     branch_list = write_lines(tmp_path / "branches.txt", "rsi-2-AAA->-75-1-AAA", "rsi-2-BBB->-75-1-BBB")
 
