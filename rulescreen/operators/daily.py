@@ -90,8 +90,7 @@ def in_months(rows: DataFrame, branch_months: DataFrame, keep: bool = True) -> D
     return lookup(dated, branch_months, ["branch", "month_start"], how).select(*rows.columns)
 
 
-def window_rows(stored: DataFrame, branches: DataFrame, windows: AnchorWindows) -> DataFrame:
-    """The given branches' stored rows in one anchor's windows, unchanged, each with its ``side``."""
+def with_side(rows: DataFrame, windows: AnchorWindows) -> DataFrame:
+    """Tell for the daily rows in one anchor's windows on which ``side`` of it they lie."""
     side = f"if({within('trade_date', windows.anchor, windows.forward_end)}, 'forward', 'back')"
-    in_windows = stored.where(within("trade_date", windows.back_start, windows.forward_end))
-    return lookup(in_windows, branches, ["branch"], "left_semi").select("*", *named(side=side))
+    return rows.select("*", *named(side=side))

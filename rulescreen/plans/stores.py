@@ -14,9 +14,9 @@ from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import GEOMETRIC_WALK, Walk
 from rulescreen.sources.daily_store import MAX_OVERLAP, DailyStore, read_branch_folders
 from rulescreen.sources.folders import EXACT_CSV_WRITE
-from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.lists import read_branch_list
 from rulescreen.sources.monthly_store import monthly_store, read_cells, sharded
+from rulescreen.sources.plain_csv import read_rule_files, write_rule_files
 from rulescreen.sources.reports import write_findings
 from rulescreen.sources.wide_shards import gross_shards, read_wide_shards, replace_shards
 
@@ -60,12 +60,15 @@ def rebuild_monthly_store(spark: SparkSession, returns: str, store: str, before_
 
 
 def merge_run_into_monthly_store(spark: SparkSession, returns: str, store: str, run_id: int) -> DataFrame:
-    """Recompute and upsert only the branch-months in which a run has rows; return those branch-months."""
+    """Recompute and upsert only the branch-months in which a run has rows; return those branch-months.
+
+    The daily store's index finds the run's own files, and then the other runs' files that can hold the same rules.
+    """
     daily_store = DailyStore(spark, returns)
-    touched = materialize(daily.touched_months(daily_store.read().where(F.col("run_id") == run_id)))
+    touched = materialize(daily.touched_months(daily_store.read(run_id=run_id)))
     first, last = touched.selectExpr("min(month_start)", "max(month_start)").first()
     if first is not None:
-        rows = daily.in_months(daily_store.read((first, month_end(last))), touched)
+        rows = daily.in_months(daily_store.read((first, month_end(last)), branches=touched), touched)
         monthly_store(spark, store).upsert(_monthly_cells(rows))
     return touched
 
@@ -89,11 +92,14 @@ def write_fact_sheets(spark: SparkSession, returns: str, branch_list: str, outpu
 
 
 def export_winner_histories(spark: SparkSession, returns: str, output: str, walk: Walk = GEOMETRIC_WALK) -> DataFrame:
-    """Write the whole history of each of the latest walk-forward winners as a CSV file; return the files' rows."""
+    """Write the whole history of each of the latest walk-forward winners as ``<id>.csv``; return the files' rows.
+
+    The files replace those of the former winners in ``output/histories`` as one set (see ``FileSet``).
+    """
     store = DailyStore(spark, returns)
     chosen = walk_studies.latest_winners(daily.rule_months(store.read(walk.span)), walk)
-    write_branch_histories(daily.compact_for_store(store.read(branches=chosen)), f"{output}/histories")
-    return read_branch_histories(spark, f"{output}/histories")
+    files = write_rule_files(daily.compact_for_store(store.read(branches=chosen)), f"{output}/histories")
+    return read_rule_files(files, f"{output}/histories")
 
 
 def export_wide_shards(

@@ -26,11 +26,12 @@ def compact_daily_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_returns_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed branches' rows in ``LATEST_WINDOWS``, read from only those months of a partitioned store."""
+    """The listed branches' rows in ``LATEST_WINDOWS``, read from only those of a store's files that can hold them."""
     tables, store = Tables(spark, data_dir), scratch_folder(spark, "daily-store")
     stores.import_daily_store(spark, tables.path("daily_returns"), store)
-    months = DailyStore(spark, store).read((LATEST_WINDOWS.back_start, LATEST_WINDOWS.forward_end))
-    return daily.window_rows(months, branches.listed_ids(tables.read("branch_list")), LATEST_WINDOWS)
+    span = LATEST_WINDOWS.back_start, LATEST_WINDOWS.forward_end
+    wanted = DailyStore(spark, store).read(span, branches.listed_ids(tables.read("branch_list")))
+    return daily.with_side(wanted, LATEST_WINDOWS)
 
 
 def concurrent_store_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,6 @@ class _Staged:
 
     folder: str
     files: list[DataFile]
-    last_run_id: int
 
 
 @dataclass
@@ -117,8 +116,10 @@ class DailyStore:
     attempts: int = 10
     rows_per_file: int = ROWS_PER_FILE
 
-    def read(self, span: tuple[date, date] | None = None, branches: DataFrame | None = None) -> DataFrame:
-        """All rows, or those in an inclusive range of days and of each ``branch`` in a table.
+    def read(
+        self, span: tuple[date, date] | None = None, branches: DataFrame | None = None, run_id: int | None = None
+    ) -> DataFrame:
+        """All rows, or those in an inclusive range of days, of each ``branch`` in a table, and of one run.
 
         Only the files that can hold them are opened.
         """
@@ -128,9 +129,11 @@ class DailyStore:
             rows = folders.read_table(self.spark, self.path, self.schema)
         else:
             months = [day.year * 100 + day.month for day in span or (date.min, date.max)]
-            rows = self._open(*months, branches).drop(*_FILE)
+            rows = self._open(*months, branches, run_id).drop(*_FILE)
         if span:
             rows = rows.where(within("trade_date", *span))
+        if run_id is not None:
+            rows = rows.where(rows.run_id == run_id)
         return rows if branches is None else lookup(rows, branches, ["branch"], "left_semi")
 
     def read_as_plain_parquet(self) -> DataFrame:
@@ -226,13 +229,14 @@ class DailyStore:
     def _log(self) -> ManifestLog:
         return ManifestLog(Journal(self.spark, f"{self.path}/{_LOG}"))
 
-    def _open(self, first_month: int, last_month: int, branches: DataFrame | None) -> DataFrame:
+    def _open(self, first_month: int, last_month: int, branches: DataFrame | None, run_id: int | None) -> DataFrame:
         manifest = self.manifest()
         if not manifest.is_written:
             if any(name.startswith(("commit=", _LOG, _STAGED)) for name in folders.child_names(self.spark, self.path)):
                 raise ValueError(f"No write to {self.path} has completed.")
             return self._scan(self.path, [""]).where(f"{_MONTH} BETWEEN {first_month} AND {last_month}")
-        names = {name for name, file in manifest.files.items() if first_month <= file.month <= last_month}
+        in_months = (file for file in manifest.files.values() if first_month <= file.month <= last_month)
+        names = {file.name for file in in_months if run_id is None or file.first_run_id <= run_id <= file.last_run_id}
         if branches is None:
             return self._scan_live(manifest, names)
         ranges = BranchRanges.covering(branches.select("branch", *named(first_month="0", last_month=_LAST_MONTH)))
@@ -268,9 +272,7 @@ class DailyStore:
         try:
             writer = _arranged(rows).write.partitionBy(*_PARTITION).option("maxRecordsPerFile", self.rows_per_file)
             writer.options(**folders.NO_SUCCESS_FILE).parquet(f"{self.path}/{_STAGED}/{folder}")
-            lines = _file_lines(self._scan_staged(folder)).collect()
-            last_run_id = max((line.last_run_id for line in lines), default=0)
-            yield _Staged(folder, [DataFile(*line[:-1]) for line in lines], last_run_id)
+            yield _Staged(folder, [DataFile(*line) for line in _file_lines(self._scan_staged(folder)).collect()])
         except (PySparkException, Py4JJavaError, OSError) as error:
             if folder not in self.manifest().cancelled:
                 raise
@@ -319,7 +321,8 @@ class DailyStore:
 
     def _commit(self, parts: list[_Staged], retired: Collection[str], still_holds: Callable[[Manifest], bool]) -> None:
         """Move staged folders into the store and enter them in the manifest, unless the write's premise has lapsed."""
-        added, last_run_id = [file for part in parts for file in part.files], max(part.last_run_id for part in parts)
+        added = [file for part in parts for file in part.files]
+        last_run_id = max((file.last_run_id for file in added), default=0)
         change = Change(added, sorted(retired), last_run_id=last_run_id, is_write=True)
         filled = [part.folder for part in parts if part.files]
         moves = [(f"{self.path}/{_STAGED}/{folder}", f"{self.path}/{folder}") for folder in filled]
@@ -370,10 +373,15 @@ def _arranged(rows: DataFrame) -> DataFrame:
 
 
 def _file_lines(rows: DataFrame) -> DataFrame:
-    """For each file that the rows come from, the fields of a ``DataFile`` and its ``last_run_id``."""
+    """For each file that the rows come from, the fields of a ``DataFile``."""
     # Extremes of texts take a sort, which is far shorter with one row per branch.
-    branches = rows.groupBy(*_FILE, "branch").agg(*named(run_id="max(run_id)"))
-    extremes = {"first_branch": "min(branch)", "last_branch": "max(branch)", "last_run_id": "coalesce(max(run_id), 0)"}
+    branches = rows.groupBy(*_FILE, "branch").agg(*named(first_run_id="min(run_id)", last_run_id="max(run_id)"))
+    extremes = {
+        "first_branch": "min(branch)",
+        "last_branch": "max(branch)",
+        "first_run_id": "coalesce(min(first_run_id), 0)",
+        "last_run_id": "coalesce(max(last_run_id), 0)",
+    }
     name = f"if(year IS NULL OR first_branch IS NULL, raise_error('A row needs a branch and a date.'), {_FILE_NAME})"
     return branches.groupBy(*_FILE).agg(*named(**extremes)).select(*named(name=name, month=_MONTH), *extremes)
 

@@ -1,45 +1,23 @@
-"""Folders with one CSV file per ticker or branch, laid out as ``<key>=<name>/part-*.csv``."""
+"""Folders with one CSV file per key, such as a ticker, laid out as ``<key>=<name>/part-*.csv``."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.text import from_folder_name, to_folder_name
-from rulescreen.session import spread
+from rulescreen.functions.text import to_folder_name
 
 
-def write_csv_per_key(
-    rows: DataFrame, folder: str, key: str, columns: Mapping[str, str], keep_other_keys: bool = True
-) -> None:
+def write_csv_per_key(rows: DataFrame, folder: str, key: str, columns: Mapping[str, str]) -> None:
     """Replace the file of every key in ``rows`` with the given ``columns``, oldest ``trade_date`` first.
 
-    Each key's rows must be in one partition. Files appear whole or not at all. Other keys' files stay unless
-    ``keep_other_keys`` is false.
+    Each key's rows must be in one partition. Files appear whole or not at all, and other keys' files stay.
     """
     by_key = rows.withColumn(key, F.expr(to_folder_name(key))).sortWithinPartitions(key, "trade_date")
     (
         by_key.selectExpr(key, *[f"{value} AS `{name}`" for name, value in columns.items()])
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_keys else "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .csv(folder, header=True)
     )
-
-
-def read_csv_per_key(spark: SparkSession, folder: str, key: str, schema: str) -> DataFrame:
-    """All files of such a folder, with ``key`` restored from the folder names."""
-    rows = spark.read.csv(folder, f"{schema}, {key} string", header=True)
-    return rows.withColumn(key, F.expr(from_folder_name(key)))
-
-
-def write_branch_histories(daily: DataFrame, folder: str) -> None:
-    """Replace an export of daily factors with one file for each branch in ``daily``."""
-    columns = {"date": "string(trade_date)", "trade_returns_day": "trade_returns_day"}
-    write_csv_per_key(spread(daily, "branch"), folder, "branch", columns, keep_other_keys=False)
-
-
-def read_branch_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``write_branch_histories`` wrote."""
-    rows = read_csv_per_key(spark, folder, "branch", "date date, trade_returns_day double")
-    return rows.selectExpr("branch", "date AS trade_date", "trade_returns_day")

@@ -4,8 +4,8 @@ import pytest
 
 from rulescreen.operators import bars, branches, daily, freshness, similarity, store_audits
 from rulescreen.operators.keyed import with_bundle
-from rulescreen.session import materialize
-from rulescreen.settings import AnchorWindows
+from rulescreen.session import materialize, scratch_folder
+from rulescreen.sources.daily_store import DailyStore
 from tests.builders import day
 
 
@@ -43,8 +43,8 @@ def rules_on_revised_tickers(rows):
 
 
 def rows_of_listed_branches(rows):
-    stored = rows.select("branch", "trade_date", "run_id")
-    return daily.window_rows(stored, branches.listed_ids(rows), AnchorWindows(day(1), day(0), day(2)))
+    rows.write.parquet(table := f"{scratch_folder(rows.sparkSession, 'returns')}.parquet")
+    return DailyStore(rows.sparkSession, table).read((day(0), day(2)), branches.listed_ids(rows))
 
 
 def rows_of_touched_months(rows):

@@ -12,9 +12,9 @@ from rulescreen.plans.screening import back_forward_gross, back_forward_report
 from rulescreen.plans.stores import export_wide_shards
 from rulescreen.queries.tables import Tables
 from rulescreen.sources.indicators import read_indicator_files
-from rulescreen.sources.keyed_csv import read_branch_histories, write_branch_histories
 from rulescreen.sources.ledger import read_ledger, write_ledger
 from rulescreen.sources.monthly_store import monthly_store, read_cells
+from rulescreen.sources.plain_csv import read_rule_files, write_rule_files
 from rulescreen.sources.prices import read_bar_lines, write_bars
 from rulescreen.sources.versioned import SNAPSHOT_INTERVAL, VersionedTable
 from tests.builders import INF, NAN, bar_line, day, failing_late, frame, names_in, read_lines, write_lines
@@ -76,13 +76,19 @@ def test_the_ledger_starts_empty_and_keeps_any_text(spark, odd_dir, tmp_path):
     assert read_lines(tmp_path / "ledger" / "version=2")[0] == "symbol,updated"
 
 
-def test_an_export_of_histories_replaces_the_earlier_one(spark, tmp_path):
-    schema = "branch string, trade_date date, trade_returns_day double"
-    rows = [("rsi-2-A.X-<-5-1-B", day(0), None), ("rsi-2-A.X-<-5-1-B", day(1), 1 / 3)]
-    write_branch_histories(frame(spark, [("former winner", day(0), 1.0)], schema), str(tmp_path))
-    write_branch_histories(frame(spark, rows[::-1], schema), str(tmp_path))
-    assert read_branch_histories(spark, str(tmp_path)).collect() == rows
-    assert read_lines(tmp_path / "branch=rsi-2-A.X-<-5-1-B")[:2] == ["date,trade_returns_day", "2024-01-01,"]
+def test_an_export_of_histories_replaces_the_earlier_one_and_nothing_else(spark, tmp_path):
+    schema, folder = "branch string, trade_date date, trade_returns_day double", tmp_path / "histories"
+    rows = [("_INDEX", day(0), INF), ("a/b", day(0), 1e-9)]
+    rows += [("rsi-2-A.X-<-5-1-B", day(0), None), ("rsi-2-A.X-<-5-1-B", day(1), 1 / 3)]
+    write_lines(folder / "notes.csv", "kept by hand")
+    write_rule_files(frame(spark, [("former winner", day(0), 1.0)], schema), str(folder))
+    with pytest.raises(Exception, match="made-up failure"):
+        write_rule_files(failing_late(frame(spark, rows, schema)), str(folder))
+    assert names_in(folder) == ["former winner.csv", "notes.csv"]
+    files = write_rule_files(frame(spark, rows[::-1], schema), str(folder))
+    assert sorted(read_rule_files(files, str(folder)).collect()) == rows
+    assert names_in(folder) == sorted(["notes.csv", *(row.file_name for row in files.collect())])
+    assert read_lines(folder, "rsi-2-A.X-<-5-1-B.csv")[:2] == ["date,trade_returns_day", "2024-01-01,"]
 
 
 def test_upserts_write_only_their_rows_can_be_repeated_and_are_kept_by_a_compaction(spark, tmp_path):
