@@ -1,30 +1,14 @@
-"""Matching a corpus against a benchmark. The benchmark's fingerprints go to the documents, which stay in place."""
-
-import math
-from collections.abc import Iterable
-from functools import reduce
+"""Matching a corpus against a benchmark. A small benchmark's fingerprints go to the documents, which stay in place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.sql import named
-from rulescreen.llm.decontamination.winnowing import SPAN_FIELDS, BenchmarkIndex
-from rulescreen.llm.tasks import text_of, unused_name, with_results
-from rulescreen.session import as_table
+from rulescreen.llm.decontamination.joining import match_by_join
+from rulescreen.llm.decontamination.winnowing import SPANS, BenchmarkIndex
+from rulescreen.llm.tasks import text_of, with_results
 
-_SPANS = f"array<struct<{', '.join(f'{name}: long' for name in SPAN_FIELDS)}>>"
-_MATCHES = f"n_words long, hit_spans {_SPANS}, item_ids array<string>"
+_MATCHES = f"n_words long, hit_spans {SPANS}, item_ids array<string>"
 _HIT_WORDS = "aggregate(hit_spans, 0L, (total, span) -> total + span.end_word - span.start_word)"
-_MERGED_SPANS = f"""
-    aggregate(sort_array(flatten(collect_list(hit_spans))), CAST(array() AS {_SPANS}), (merged, span) ->
-        CASE WHEN span.start_word <= try_element_at(merged, -1).end_word
-            THEN array_append(slice(merged, 1, size(merged) - 1), named_struct(
-                'start_word', element_at(merged, -1).start_word,
-                'end_word', greatest(element_at(merged, -1).end_word, span.end_word),
-                'start_byte', element_at(merged, -1).start_byte,
-                'end_byte', greatest(element_at(merged, -1).end_byte, span.end_byte)))
-            ELSE array_append(merged, span) END)
-"""
 _BYTES_PER_ITEM = 32
 
 
@@ -44,35 +28,18 @@ def find_contamination(
     - ``hit_spans``: the maximal runs of hit words as ranges of words and of UTF-8 bytes, from 0 and without their end;
     - ``item_ids``: the distinct ids of the items that occur, as sorted strings. An item without id hits unlisted.
 
-    Null texts have no words, and items without words never occur. A benchmark of more than ``max_index_bytes`` is
-    split into parts of about that size; each costs one more scan of the corpus, and the result is the same.
+    Null texts have no words, and items without words never occur. Time is linear in the length of texts and items,
+    however repetitive. Repeated rows get equal results, an empty table stays empty, and input columns of these names
+    are replaced. A benchmark of at most ``max_index_bytes`` is broadcast, and a larger one is joined through the
+    shuffle with the same result. Either way the documents are scanned once.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_of("text").alias("text")).distinct()
     size = f"coalesce(sum(octet_length(concat_ws('', item_id, text)) + {_BYTES_PER_ITEM}), 1)"
-    parts = math.ceil(items.agg(F.expr(size)).first()[0] / max_index_bytes)
-
-    def matched(rows: DataFrame, part: int) -> DataFrame:
-        index = BenchmarkIndex.of(items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow(), window)
-        return with_results(rows, [text_of(text_column)], index.match, _MATCHES)
-
-    if parts == 1:
-        matches = matched(documents, 0)
+    if items.agg(F.expr(size)).first()[0] <= max_index_bytes:
+        index = BenchmarkIndex.of(items.toArrow(), window)
+        matches = with_results(documents, [text_of(text_column)], index.match, _MATCHES)
     else:
-        scans = (matched(documents.select(text_column), part) for part in range(parts))
-        matches = _join_merged(documents, scans, text_column)
+        matches = match_by_join(documents, items, window, max_index_bytes, text_column)
     return matches.withColumns({"n_hit": F.expr(_HIT_WORDS), "is_contaminated": F.size("hit_spans") > 0})
-
-
-def _join_merged(documents: DataFrame, scans: Iterable[DataFrame], text_column: str) -> DataFrame:
-    """Unite what the scans found for each distinct text, and give that to every document with this text."""
-    digest = F.unhex(F.sha2(F.coalesce(text_of(text_column), F.lit("")), 256))
-    results = ["n_words", "hit_spans", "item_ids"]
-    stored = [as_table(scan.select(digest.alias("digest"), *results).distinct()) for scan in scans]
-    item_ids = "sort_array(array_distinct(flatten(collect_list(item_ids))))"
-    united = named(n_words="max(n_words)", hit_spans=_MERGED_SPANS, item_ids=item_ids)
-    found = as_table(reduce(DataFrame.unionByName, stored).groupBy("digest").agg(*united))
-    packed = unused_name()
-    joined = documents.join(found.select(F.struct("*").alias(packed)), digest == F.col(packed)["digest"])
-    return joined.withColumns({name: F.col(packed)[name] for name in results}).drop(packed)

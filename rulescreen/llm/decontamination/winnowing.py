@@ -2,21 +2,35 @@
 
 See Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003). A window of
 words selects its smallest k-gram hash, wherever it stands. Two texts that share a window therefore share a
-fingerprint at the same place in it, and extending that hit word by word recovers the window.
+fingerprint at the same place in it. Such a hit is extended to the few windows around it, and each of those is looked
+up once among the benchmark's distinct windows. So the work is linear, however often either side repeats itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rulescreen.llm.arrays import bounded_slices, find_sorted, hash_columns, offsets_of, owners_of, ranges, run_offsets
+from rulescreen.llm.arrays import (
+    GOLDEN_GAMMA,
+    bounded_slices,
+    distinct,
+    find_sorted,
+    hash_columns,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    reduce_rows,
+    run_offsets,
+)
 from rulescreen.llm.texts import ALPHANUMERIC, Words, list_array, split_words, text_blocks
 
 SPAN_FIELDS = ("start_word", "end_word", "start_byte", "end_byte")
-_HITS_PER_STEP = 1 << 19
+SPANS = f"array<struct<{', '.join(f'{name}: long' for name in SPAN_FIELDS)}>>"
+_IDS_PER_STEP = 1 << 19
 _NO_ID = -1
 
 
@@ -40,84 +54,118 @@ def winnow(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, window: i
     return np.flatnonzero(selected), grams[selected]
 
 
+def item_windows(window: int, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Each item's window size, its fingerprints, and its *passages*: the hashes of all its windows.
+
+    An item that is shorter than ``window`` has its own length as window size.
+    """
+    words = split_words(texts, ALPHANUMERIC)
+    sizes = np.minimum(words.counts, window)
+    prints, passages = np.zeros((2, len(words.hashes)), np.int64)
+    is_selected, opens_window = np.zeros((2, len(words.hashes)), bool)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        firsts, counts = words.offsets[:-1][sizes == size], words.counts[sizes == size]
+        (positions, selected), starts = winnow(words.hashes, firsts, counts, size), ranges(firsts, counts - size + 1)
+        prints[positions], is_selected[positions] = selected.view(np.int64), True
+        passages[starts], opens_window[starts] = _passages(words, starts, size), True
+
+    def per_item(values: np.ndarray, kept: np.ndarray) -> pa.Array:
+        return list_array(values[kept], offsets_of(kept)[words.offsets])
+
+    return sizes, per_item(prints, is_selected), per_item(passages, opens_window)
+
+
+def extended_hits(words: Words, sizes: Sequence[int], select: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The rising starts, the ends and the passages of the windows around each fingerprint that ``select`` picks."""
+    found = [np.zeros((3, 0), np.int64)]
+    for size in sizes:
+        positions, prints = winnow(words.hashes, words.offsets[:-1], words.counts, size)
+        hits = positions[select(prints.view(np.int64))]
+        rows = np.searchsorted(words.offsets, hits, "right") - 1
+        first = np.maximum(hits - size // 2, words.offsets[rows])
+        starts = np.unique(ranges(first, np.minimum(hits, words.offsets[rows + 1] - size) - first + 1))
+        found.append(np.stack([starts, starts + size, _passages(words, starts, size)]))
+    windows = np.hstack(found)
+    return windows[:, np.argsort(windows[0], kind="stable")]
+
+
+def spans_per_text(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ranges of a block's words, by rising start, as each text's list of ``SPAN_FIELDS``."""
+    rows = np.searchsorted(words.offsets, starts, "right") - 1
+    first_word, first_byte = words.offsets[rows], words.byte_offsets[rows]
+    in_words = [starts - first_word, ends - first_word]
+    in_bytes = [words.starts[starts] - first_byte, words.ends[ends - 1] - first_byte]
+    spans = pa.StructArray.from_arrays([*in_words, *in_bytes], SPAN_FIELDS)
+    return list_array(spans, np.searchsorted(starts, words.offsets))
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The items' word hashes, each item's place among the sorted ``ids``, and fingerprints by window size.
+    """A benchmark's window sizes, its sorted distinct fingerprints and passages, and the items behind each passage.
 
-    The fingerprints are sorted and come with their positions. An item that is shorter than the window is indexed
-    with its own length as window size.
+    Passages of the same items, such as those of a shared template, have the same number in ``item_sets``. The
+    ``members`` of those sets are places among the sorted ``ids``.
     """
 
-    hashes: np.ndarray
-    offsets: np.ndarray
+    sizes: list[int]
+    prints: np.ndarray
+    passages: np.ndarray
+    item_sets: np.ndarray
+    members: np.ndarray
+    member_offsets: np.ndarray
     ids: pa.Array
-    id_places: np.ndarray
-    fingerprints: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "BenchmarkIndex":
         """Index a table of ``item_id`` and ``text``."""
-        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        blocks = [[np.zeros(0, np.int64)] * 4]
         for block in text_blocks(items.to_batches()):
-            words = split_words(block["text"], ALPHANUMERIC)
-            hashes.append(words.hashes)
-            counts.append(words.counts)
-        hashes, counts = np.concatenate(hashes), np.concatenate(counts)
-        offsets, sizes, fingerprints = offsets_of(counts), np.minimum(counts, window), {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            positions, prints = winnow(hashes, offsets[:-1][sizes == size], counts[sizes == size], size)
-            order = np.argsort(prints)
-            fingerprints[size] = prints[order], positions[order]
+            sizes, prints, passages = item_windows(window, block["text"])
+            blocks.append([sizes, *map(np.asarray, (prints.values, passages.values, passages.value_lengths()))])
+        sizes, prints, passages, counts = map(np.concatenate, zip(*blocks))
         ids = pc.unique(items["item_id"]).drop_null().sort()
-        return cls(hashes, offsets, ids, pc.index_in(items["item_id"], ids).fill_null(_NO_ID).to_numpy(), fingerprints)
+        places = np.repeat(pc.index_in(items["item_id"], ids).fill_null(_NO_ID).to_numpy(), counts)
+
+        order = np.lexsort((places, passages))
+        order = order[run_offsets(passages[order], places[order])[:-1]]
+        places, runs = places[order], run_offsets(passages[order])
+        _, examples, item_sets = distinct(reduce_rows(np.add, hash_columns([places]), runs))
+        set_sizes = np.diff(runs)[examples]
+        return cls(
+            np.unique(sizes[sizes > 0]).tolist(),
+            np.unique(prints),
+            passages[order[runs[:-1]]],
+            item_sets.astype(np.int32),
+            places[ranges(runs[examples], set_sizes)],
+            offsets_of(set_sizes),
+            ids,
+        )
 
     def match(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """Each text's number of words, its maximal spans of hit words, and the sorted ids of the items behind them."""
         words = split_words(texts, ALPHANUMERIC)
-        owners = owners_of(words.offsets)
-        depth_changes, pairs = np.zeros(len(owners) + 1, np.int64), np.zeros(0, np.int64)
-        for starts, ends, items in self._shared_runs(words, owners):
-            np.add.at(depth_changes, starts, 1)
-            np.add.at(depth_changes, ends, -1)
-            places = self.id_places[items]
-            pairs = np.union1d(pairs, (owners[starts] * len(self.ids) + places)[places != _NO_ID])
-        rows, places = np.divmod(pairs, max(len(self.ids), 1))
-        ids = list_array(self.ids.take(places), np.searchsorted(rows, np.arange(len(texts) + 1)))
-        return words.counts, _spans(words, owners, np.cumsum(depth_changes[:-1]) > 0), ids
-
-    def _shared_runs(self, words: Words, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Starts, ends and items of shared runs of at least a window. Together they cover every shared window."""
-        for window, (prints, item_positions) in self.fingerprints.items():
-            positions, own_prints = winnow(words.hashes, words.offsets[:-1], words.counts, window)
-            found, first = find_sorted(prints, own_prints)
-            partners = np.searchsorted(prints, own_prints[found], "right") - first
-            for step in bounded_slices(partners, _HITS_PER_STEP):
-                here = np.repeat(positions[found[step]], partners[step])
-                there = item_positions[ranges(first[step], partners[step])]
-                rows, items = owners[here], np.searchsorted(self.offsets, there, "right") - 1
-                room_before = np.minimum(here - words.offsets[rows], there - self.offsets[items])
-                room_after = np.minimum(words.offsets[rows + 1] - here, self.offsets[items + 1] - there)
-                before = self._agreement(words, here - 1, there - 1, -1, np.minimum(room_before, window // 2))
-                after = self._agreement(words, here, there, 1, np.minimum(room_after, window))
-                whole = before + after >= window
-                yield (here - before)[whole], (here + after)[whole], items[whole]
-
-    def _agreement(self, words: Words, here: np.ndarray, there: np.ndarray, step: int, room: np.ndarray) -> np.ndarray:
-        """For how many words, at most ``room``, text and item agree from each pair of positions on."""
-        lengths, going = np.zeros(len(here), np.int64), np.flatnonzero(room > 0)
-        while len(going):
-            moved = step * lengths[going]
-            going = going[words.hashes[here[going] + moved] == self.hashes[there[going] + moved]]
-            lengths[going] += 1
-            going = going[lengths[going] < room[going]]
-        return lengths
-
-
-def _spans(words: Words, owners: np.ndarray, is_hit: np.ndarray) -> pa.Array:
-    runs = run_offsets(owners, is_hit)
-    starts, ends = (bounds[is_hit[runs[:-1]]] for bounds in (runs[:-1], runs[1:]))
-    first_word, first_byte = words.offsets[owners[starts]], words.byte_offsets[owners[starts]]
-    in_words = [starts - first_word, ends - first_word]
-    in_bytes = [words.starts[starts] - first_byte, words.ends[ends - 1] - first_byte]
-    spans = pa.StructArray.from_arrays([*in_words, *in_bytes], SPAN_FIELDS)
-    return list_array(spans, np.searchsorted(starts, words.offsets))
+        starts, ends, passages = extended_hits(words, self.sizes, lambda prints: find_sorted(self.prints, prints)[0])
+        (found, places), owners = find_sorted(self.passages, passages), owners_of(words.offsets)
+        opening, closing = (np.bincount(bounds[found], minlength=len(owners) + 1) for bounds in (starts, ends))
+        is_hit = np.cumsum(opening - closing)[:-1] > 0
+        runs = run_offsets(owners, is_hit)
+        spans = spans_per_text(words, *(bounds[is_hit[runs[:-1]]] for bounds in (runs[:-1], runs[1:])))
+        return words.counts, spans, self._item_ids(owners[starts[found]], self.item_sets[places], len(texts))
+
+    def _item_ids(self, rows: np.ndarray, item_sets: np.ndarray, row_count: int) -> pa.Array:
+        """Unite each row's sets. A pair of a row and a set or an item is packed into the halves of one integer."""
+        rows, item_sets = np.divmod(np.unique(rows << 32 | item_sets), 1 << 32)
+        firsts, pairs = self.member_offsets[item_sets], np.zeros(0, np.int64)
+        sizes = self.member_offsets[item_sets + 1] - firsts
+        for step in bounded_slices(sizes, _IDS_PER_STEP):
+            places = self.members[ranges(firsts[step], sizes[step])]
+            pairs = np.union1d(pairs, (np.repeat(rows[step], sizes[step]) << 32 | places)[places != _NO_ID])
+        rows, places = np.divmod(pairs, 1 << 32)
+        return list_array(self.ids.take(places), np.searchsorted(rows, np.arange(row_count + 1)))
+
+
+def _passages(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
+    state = np.full(len(starts), GOLDEN_GAMMA)
+    for shift in range(size):
+        state = mix(state + words.hashes[starts + shift])
+    return state.view(np.int64)

@@ -11,15 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rulescreen.llm import queries
+from rulescreen.llm import crowds, queries
 from rulescreen.llm.decontamination import find_contamination
-from rulescreen.llm.decontamination.winnowing import BenchmarkIndex, winnow
+from rulescreen.llm.decontamination.winnowing import BenchmarkIndex, extended_hits, winnow
+from rulescreen.llm.texts import ALPHANUMERIC, split_words
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
 ITEMS = "item_id bigint, text string"
 TEXTS = st.lists(st.lists(st.sampled_from("aab"), max_size=18).map(" ".join), min_size=1, max_size=4)
+BOTH_ROUTES = pytest.mark.parametrize("route", [{}, {"max_index_bytes": 0}], ids=["broadcast", "join"])
 
 
 def hits_by_brute_force(text, items, window):
@@ -55,13 +57,26 @@ def test_winnowing_keeps_two_sevenths_of_the_grams():
     assert len(winnow(hashes, np.array([0]), np.array([50_000]), 10)[0]) == pytest.approx(50_000 * 2 / 7, rel=0.02)
 
 
-def test_odd_rows_worked_by_hand(spark):
+def test_repeated_words_and_a_shared_template_are_indexed_and_extended_once():
+    echo, template = "ha " * 200_000, " ".join(f"w{number}" for number in range(500))
+    items = [echo, *(f"{template} answer{number}" for number in range(1000))]
+    index = BenchmarkIndex.of(pa.table({"item_id": [*map(str, range(len(items)))], "text": items}), 10)
+    assert (len(index.passages), len(index.members)) == (1 + 491 + 1000, 1 + 1000 + 1000)
+    starts, _, _ = extended_hits(split_words(pa.array([echo]), ALPHANUMERIC), index.sizes, np.flatnonzero)
+    assert len(starts) == 200_000 - 9
+    _, spans, ids = index.match(pa.array([echo, template]))
+    assert [len(positions(own)) for own in spans.to_pylist()] == [200_000, 500]
+    assert ids.value_lengths().to_pylist() == [1, 1000]
+
+
+@BOTH_ROUTES
+def test_odd_rows_worked_by_hand(spark, route):
     passage = "one two three four five six seven eight nine ten"
     items = [(10, f"zero {passage}"), (9, passage), (9, passage), (None, "Café_au"), (3, "?!"), (4, None)]
     buried = "x " * 400_000 + passage.upper().replace(" ", ",\n")
     texts = ["é, CAFé-AU lait", "CAFÉ au", passage[:-4], buried, *ODD_TEXTS]
     rows = documents(spark, texts).withColumns({"n_hit": F.lit("old"), "item_ids": F.lit(0)})
-    found = by_id(find_contamination(rows.union(rows), frame(spark, items, ITEMS)))
+    found = by_id(find_contamination(rows.union(rows), frame(spark, items, ITEMS), **route))
     assert found[::2] == found[1::2]
     assert [(row.n_words, row.n_hit, row.hit_spans, row.item_ids) for row in found[:10:2]] == [
         (4, 2, [(1, 3, 4, 12)], []),
@@ -73,19 +88,24 @@ def test_odd_rows_worked_by_hand(spark):
     assert {row.doc_id for row in found if row.is_contaminated} == {0, 3}
 
 
-def test_empty_tables(spark):
+@BOTH_ROUTES
+def test_empty_tables(spark, route):
     rows, items = documents(spark, ["a b"]), frame(spark, [(1, "a")], ITEMS)
-    assert find_contamination(rows, items.limit(0)).select("n_words", "is_contaminated").collect() == [(2, False)]
-    assert find_contamination(rows.limit(0), items).collect() == []
+    unmatched = find_contamination(rows, items.limit(0), **route)
+    assert unmatched.select("n_words", "is_contaminated").collect() == [(2, False)]
+    assert find_contamination(rows.limit(0), items, **route).collect() == []
 
 
-def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same_result(spark):
-    generator = random.Random(0)
+def test_a_benchmark_beyond_the_broadcast_bound_gives_the_same_result_in_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "MIN_SLICE_ROWS", 3)
+    generator, scanned = random.Random(0), spark.sparkContext.accumulator(0)
     texts = [" ".join(generator.choices("abc", k=size)) for size in [12] * 10 + [40] * 30]
     rows = documents(spark, [*texts[10:], *texts[10:], None]).withColumn("digest", F.lit(1))
     items = frame(spark, list(enumerate(texts[:10])), ITEMS)
     whole = by_id(find_contamination(rows, items, window=5))
-    assert by_id(find_contamination(rows, items, window=5, max_index_bytes=200)) == whole
+    counted = rows.mapInArrow(lambda batches: (scanned.add(len(own)) or own for own in batches), rows.schema)
+    assert by_id(find_contamination(counted, items, window=5, max_index_bytes=200)) == whole
+    assert scanned.value == len(whole)
     expected = [hits_by_brute_force(row.text or "", enumerate(texts[:10]), 5) for row in whole]
     assert [(positions(row.hit_spans), row.item_ids) for row in whole] == expected
 
