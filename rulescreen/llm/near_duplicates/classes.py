@@ -38,13 +38,19 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The document with the smallest id of each class, with all its columns. Of its repeated rows, one stays."""
+    """The document with the smallest id of each class, with all its columns. Rows without an id go.
+
+    Of several rows with that id, the one with the smallest text stays, and among those the smallest when written as
+    JSON. An empty table stays empty.
+    """
     classes = near_duplicate_classes(documents, similarity, id_column, text_column)
     duplicates = as_table(classes.where("is_duplicate").select(id_column))
     kept = documents.dropna(subset=id_column).join(broadcast_if_small(duplicates), id_column, "left_anti")
     repeated = as_table(documents.groupBy(id_column).count().where("count > 1").select(id_column))
     if not repeated.isEmpty():
         repeated = broadcast_if_small(repeated)
-        once_each = kept.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+        rows, row = kept.join(repeated, id_column, "left_semi").select(F.struct("*").alias("row")), F.col("row")
+        smallest = F.min_by(row, F.struct(row[text_column], F.to_json(row)))
+        once_each = rows.groupBy(row[id_column].alias("id")).agg(smallest.alias("row")).select("row.*")
         kept = kept.join(repeated, id_column, "left_anti").union(once_each)
     return kept.to(documents.schema)

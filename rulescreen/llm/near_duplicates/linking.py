@@ -4,24 +4,26 @@
 2. Texts in buckets that still hold several classes are dealt into new buckets by their rarest shingles, of which two
    linked texts must share one. Texts that only have boilerplate in common part here, however many they are.
 3. In the new buckets, growing numbers of pivots are verified against the members of other classes and then retire,
-   until one class is left in each.
+   until one class is left in each. Texts of one template have no rare shingles, but their parities part them before
+   any text is fetched.
 
-No bucket is capped, and a pair is only skipped if it cannot be linked or is already in one class. Crowded buckets,
-shingles and pivots are salted, so that no task joins or verifies a whole crowd.
+No bucket is capped, and a pair is only skipped if it cannot be linked, is already in one class or has been verified.
+Crowded buckets, shingles and pivots are salted, so that no task joins or verifies a whole crowd.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescreen.functions.sql import named
+from rulescreen.functions.sql import computed_once, named
 from rulescreen.llm.crowds import salted_lookup
-from rulescreen.llm.near_duplicates.similarity import Similarity
+from rulescreen.llm.near_duplicates.similarity import PARITY_BITS, Similarity
 from rulescreen.llm.tasks import broadcast_if_small, is_small, with_results
 from rulescreen.operators.graphs import connected_components
 from rulescreen.operators.keyed import BUNDLE_ROWS
 from rulescreen.session import as_table
 
 _FIRST_PIVOTS, _PIVOT_GROWTH = 16, 64
+_SHINGLES = "shingles array<struct<shingle: long, weight: long>>, n_shingles long, repeats long, parity array<long>"
 
 
 def linked_classes(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -31,16 +33,21 @@ def linked_classes(entries: DataFrame, texts: DataFrame, similarity: Similarity)
     involved = as_table(members.select(*named(id="explode(array(id, pivot))")).distinct())
     candidates = as_table(texts.join(broadcast_if_small(involved), "id", "left_semi").distinct())
 
-    classes = connected_components(_verified(members, candidates, similarity))
+    tried = as_table(members.select("id", "pivot").distinct())
+    classes = connected_components(_verified(tried, candidates, similarity))
     labelled = _labelled(members.drop("pivot"), classes)
     mixed = labelled.groupBy("bucket").agg(*named(size="count(*)", is_mixed="min(label) < max(label)"))
     unsettled = as_table(_in_buckets(members, as_table(mixed.where("is_mixed"))).select("id").distinct())
-    waiting = _rare_shingle_buckets(candidates.join(broadcast_if_small(unsettled), "id", "left_semi"), similarity)
+    open_texts = candidates.join(broadcast_if_small(unsettled), "id", "left_semi")
+    listed = as_table(with_results(open_texts, [F.col("text")], similarity.shingles, _SHINGLES).drop("text"))
+    waiting = _rare_shingle_buckets(listed, similarity)
 
     quota = _FIRST_PIVOTS
     while not waiting.isEmpty():
         contested = _with_pivots(_labelled(waiting, classes), quota, similarity)
-        bridges = _verified(_pivot_pairs(contested, similarity), candidates, similarity)
+        pairs = _pivot_pairs(contested.join(listed.select("id", "parity"), "id"), similarity)
+        untried = as_table(pairs.join(tried, ["id", "pivot"], "left_anti"))
+        bridges, tried = _verified(untried, candidates, similarity), tried.unionByName(untried)
         if not bridges.isEmpty():
             classes = connected_components(classes.toDF("node", "other").unionByName(bridges))
         waiting = contested.where(f"NOT is_pivot AND outsiders > {quota}").select(*waiting.columns)
@@ -56,8 +63,7 @@ def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``id`` and ``pivot`` that are linked, as edges."""
-    pairs = as_table(pairs.select("id", "pivot").distinct())
+    """Those of the stored, distinct pairs of ``id`` and ``pivot`` that are linked, as edges."""
     partners = pairs.groupBy("pivot").agg(*named(size="count(*)"))
     with_text = salted_lookup(pairs.join(texts, "id"), texts.toDF("pivot", "other"), "pivot", partners)
     judged = with_results(with_text, [F.col("text"), F.col("other")], similarity.verify, "is_linked boolean")
@@ -69,15 +75,13 @@ def _labelled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return known.withColumn("label", F.coalesce("label", "id"))
 
 
-def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_shingle_buckets(listed: DataFrame, similarity: Similarity) -> DataFrame:
     """Put each text into the ``bucket`` of every shingle that could be the rarest one it shares with a near copy.
 
     All rarer shingles would then be unshared, which gives the text at least ``odds`` and leaves at most ``sharable``
     shingles. ``previous`` is the bucket of its next rarer shingle. Shingles of a single text lead to no pair.
     """
-    schema = "shingles array<struct<shingle: long, weight: long>>, n_shingles long, repeats long"
-    listed = with_results(texts, [F.col("text")], similarity.shingles, schema)
-    shingles = as_table(listed.select("id", "n_shingles", "repeats", F.inline("shingles")))
+    shingles = listed.select("id", "n_shingles", "repeats", F.inline("shingles"))
     holders = as_table(shingles.groupBy("shingle").agg(*named(size="count(*)")).where("size > 1"))
     commonest_first = "PARTITION BY id ORDER BY size DESC, shingle"
     placed = named(
@@ -114,19 +118,25 @@ def _with_pivots(members: DataFrame, quota: int, similarity: Similarity) -> Data
 
 
 def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each pivot with its bucket's members of other classes, in salted bundles.
+    """Each pivot with its bucket's members of other classes, in salted bundles; the smaller id becomes ``pivot``.
 
     Two texts with the same previous bucket have met in a rarer one, so they are not paired again.
     """
-    traits = "struct(label, odds, n_shingles, repeats, sharable, previous)"
+    traits = "struct(label, odds, n_shingles, repeats, sharable, previous, parity)"
     bundles = f"ceil(population / {BUNDLE_ROWS})"
     copies = named(pivot="id", own=traits, bundle=f"explode(sequence(0L, {bundles} - 1))")
     pivots = members.where("is_pivot").select("bucket", *copies)
     bundled = members.withColumn("bundle", F.expr(f"pmod(xxhash64(id), {bundles})"))
+    differing = " + ".join(f"bit_count(parity[{word}] ^ own.parity[{word}])" for word in range(PARITY_BITS // 64))
+    most_shared = f"greatest((n_shingles + own.n_shingles - ({differing})) div 2, 1)"
     return (
         bundled.join(pivots, ["bucket", "bundle"])
         .where("label <> own.label AND (NOT is_pivot OR pivot < id) AND (previous = own.previous) IS NOT TRUE")
         .where(F.expr(f"{_least_odds('', 'own.sharable')} + {_least_odds('own.', 'sharable')}") <= similarity.max_odds)
+        .select("id", "pivot", "odds", "n_shingles", "repeats", "own", computed_once(shared=most_shared))
+        .where(F.expr(f"{_least_odds('', 'shared')} + {_least_odds('own.', 'shared')}") <= similarity.max_odds)
+        .select(*named(id="greatest(id, pivot)", pivot="least(id, pivot)"))
+        .distinct()
     )
 
 

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rulescreen.llm.arrays import hash_columns, mix, reduce_rows
+from rulescreen.llm.arrays import hash_columns, mix, owners_of, reduce_rows
 from rulescreen.llm.near_duplicates.probminhash import probability_jaccard, signatures, weighted_shingles
 from rulescreen.llm.texts import binary_array, list_array, matrix_rows
 
+PARITY_BITS = 1024
 _ROUNDING = 1e-9
 
 
@@ -46,12 +47,19 @@ class Similarity:
         buckets = hash_columns([np.arange(self.bands), *np.moveaxis(slots, 2, 0)])
         return binary_array(digests.tobytes(), 16 * np.arange(len(texts) + 1)), matrix_rows(buckets.view(np.int64))
 
-    def shingles(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Each text's shingles with their weights, their number, and how much of its weight comes from repeats."""
+    def shingles(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]:
+        """Each text's shingles with their weights, their number, the weight that comes from repeats, and its *parity*.
+
+        Every distinct shingle flips one bit of the parity. Two texts therefore differ in at least as many shingles as
+        their parities differ in bits.
+        """
         found = weighted_shingles(texts, self.shingle_words)
         listed = pa.StructArray.from_arrays([found.hashes.view(np.int64), found.weights], ["shingle", "weight"])
         repeats = reduce_rows(np.add, found.weights - 1, found.offsets)
-        return list_array(listed, found.offsets), np.diff(found.offsets), repeats
+        flipped = owners_of(found.offsets) * PARITY_BITS + found.hashes.view(np.int64) % PARITY_BITS
+        parity = np.packbits(np.bincount(flipped, minlength=len(texts) * PARITY_BITS) & 1).view(np.int64)
+        parities = matrix_rows(parity.reshape(len(texts), -1))
+        return list_array(listed, found.offsets), np.diff(found.offsets), repeats, parities
 
     def verify(self, texts: pa.Array, others: pa.Array) -> tuple[np.ndarray]:
         """Whether the exact similarity of each pair reaches the threshold."""
