@@ -1,7 +1,7 @@
-"""The distributed search. The top of the kd-tree cuts the projected space into cells, which tasks index further."""
+"""The distributed search. Queries are routed to the ``cells`` within their reach, which tasks index further."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rulescreen.functions.sql import computed_once, named
-from rulescreen.llm.arrays import offsets_of
+from rulescreen.llm.neighbors.cells import Cells, norm_ranges, project_rows
 from rulescreen.llm.neighbors.kdtree import KdTree
 from rulescreen.llm.neighbors.projection import Projection
 from rulescreen.llm.neighbors.shard import Shard
 from rulescreen.llm.sampling import bounded_sample
 from rulescreen.llm.tasks import with_results
-from rulescreen.llm.texts import list_array, matrix_rows, padded_matrix
+from rulescreen.llm.texts import matrix_rows, padded_matrix
 from rulescreen.session import as_table, spread
 
 _QUERIES_PER_STEP = 4096
+# Norms are counted in steps of this ratio, of which the range of doubles has fewer than 150,000.
+_NORM_STEP = 1.01
+# A further range costs each query one more cell. That pays once a cell's worth of rows falls this far short of theirs.
+_SHORTFALL = 0.05
 _HITS = pa.schema({"query_id": pa.int64(), "neighbor_id": pa.int64(), "score": pa.float64()})
 
 
@@ -28,8 +32,9 @@ _HITS = pa.schema({"query_id": pa.int64(), "neighbor_id": pa.int64(), "score": p
 class Search:
     """How to search. Each true neighbor is found with a probability of at least ``confidence``.
 
-    The cuts between at most ``max_cells`` cells are fitted on at most ``max_sample_rows`` rows; every row is indexed.
-    A task gets about ``shard_rows`` rows and ``block_queries`` queries at most, however crowded its cell is.
+    Rows are parted into at most ``max_ranges`` ranges of norm, and those into roughly ``max_cells`` cells at most. The
+    cuts are fitted on at most ``max_sample_rows`` rows; every row is indexed. A task gets about ``shard_rows`` rows and
+    ``block_queries`` queries at most, however crowded its cell is.
     """
 
     dimensions: int = 10
@@ -39,6 +44,7 @@ class Search:
     block_queries: int = 16_384
     max_cells: int = 4096
     max_sample_rows: int = 100_000
+    max_ranges: int = 16
 
 
 def nearest_neighbors(
@@ -55,26 +61,22 @@ def nearest_neighbors(
     to the smaller id. Ids are integers, and repeated rows count once. A row takes no part if its id is null, or if its
     vector is null, zero or has a null or non-finite component. Shorter vectors are filled up with zeros.
 
-    Each query first searches its own cell. Its k-th score there decides which other cells are within its reach.
+    Each query first searches its own cell in every range. Its k-th score there decides which others are within reach.
     """
     asked, rows = (as_table(_usable(side, id_column, vector_column)) for side in (queries, corpus))
-    count, longest = rows.agg(F.count("*"), F.expr("coalesce(max(norm), 1)")).first()
     (width,) = rows.unionByName(asked).agg(F.expr("coalesce(max(size(vector)), 1)")).first()
-    projection = Projection.draw(width, longest, search.dimensions, search.confidence, search.seed)
-    cell_count = min(math.ceil(count / search.shard_rows), search.max_cells)
-    cells = KdTree.fit(_sample_points(rows, projection, search), cell_count)
-    indexed = with_results(rows.drop("norm"), [F.col("vector")], partial(_cell_of_rows, projection, cells), "cell long")
+    cells = _fit_cells(rows, width, search)
+    indexed = with_results(rows.drop("norm"), [F.col("vector")], cells.of_rows, "cell long")
     sizes = as_table(indexed.groupBy("cell").agg(*named(shards=f"ceil(count(*) / {search.shard_rows})")))
-    search_cells = partial(_search_cells, indexed, sizes, projection, k, search.block_queries)
+    search_cells = partial(_search_cells, indexed, sizes, cells, k, search.block_queries)
 
     unique = asked.groupBy("id").agg(*named(vector="max(vector)"))
-    at_home = with_results(unique, [F.col("vector")], partial(_home_cell, projection, cells), "cells array<long>")
+    at_home = with_results(unique, [F.col("vector")], cells.homes, "cells array<long>")
     first_hits = as_table(_ranked(search_cells(at_home.withColumn("floor", F.lit(-math.inf))), k))
     floors = first_hits.where(F.col("rank") == k).select(*named(id="query_id", floor="score"))
     floored = unique.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
-    route = partial(_other_cells, projection, cells)
-    further_hits = search_cells(with_results(floored, [F.col("vector"), F.array("floor")], route, "cells array<long>"))
-    return _ranked(first_hits.drop("rank").unionByName(further_hits), k)
+    abroad = with_results(floored, [F.col("vector"), F.array("floor")], cells.others_in_reach, "cells array<long>")
+    return _ranked(first_hits.drop("rank").unionByName(search_cells(abroad)), k)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -83,20 +85,30 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return narrow.select("*", norm).where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
 
 
-def _sample_points(rows: DataFrame, projection: Projection, search: Search) -> np.ndarray:
+def _fit_cells(rows: DataFrame, width: int, search: Search) -> Cells:
+    by_step = rows.groupBy(*named(step=f"floor(log({_NORM_STEP}, norm))")).agg(F.max("norm"), F.count("*"))
+    steps = by_step.drop("step").collect() or [(1.0, 0)]
+    cell_rows = max(search.shard_rows, sum(count for _, count in steps) / search.max_cells)
+    ranges = norm_ranges(steps, _SHORTFALL * cell_rows, search.max_ranges)
+    unit = Projection.draw(width, 1.0, search.dimensions, search.confidence, search.seed)
+    projections = [replace(unit, longest=longest) for longest in ranges]
+
     chosen = rows.join(bounded_sample(rows.select("id"), search.max_sample_rows), "id")
-    points = with_results(chosen, [F.col("vector")], partial(_project_rows, projection), "point array<double>")
-    sample = points.groupBy("id").agg(*named(point="max(point)")).toArrow().sort_by("id")
-    return padded_matrix(sample["point"], search.dimensions)
+    placed = with_results(chosen, [F.col("vector")], partial(_placed, projections), "number long, point array<double>")
+    by_id = placed.groupBy("id").agg(*named(own="max(struct(number, point))"))
+    sample = by_id.select("id", "own.*").toArrow().sort_by("id")
+    numbers, points = sample["number"].to_numpy(), padded_matrix(sample["point"], search.dimensions)
+    leaves = (math.ceil(count / cell_rows) for count in ranges.values())
+    return Cells(projections, [KdTree.fit(points[numbers == number], own) for number, own in enumerate(leaves)])
 
 
 def _search_cells(
-    indexed: DataFrame, sizes: DataFrame, projection: Projection, k: int, block_queries: int, routed: DataFrame
+    indexed: DataFrame, sizes: DataFrame, cells: Cells, k: int, block_queries: int, routed: DataFrame
 ) -> DataFrame:
     """Let each block of the queries that visit a cell meet each shard of that cell's rows."""
     visits = as_table(routed).select("id", "vector", "floor", *named(cell="explode(cells)"))
     blocks = visits.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {block_queries})"))
-    # One row per cell, so max_cells bounds this table.
+    # One row per cell, of which there are fewer than twice max_cells and max_ranges together.
     tiling = F.broadcast(as_table(blocks.join(sizes, "cell")))
     row_tiles = named(shard="pmod(xxhash64(id), shards)", block="explode(sequence(0L, blocks - 1))")
     query_tiles = named(shard="explode(sequence(0L, shards - 1))", block="pmod(xxhash64(id), blocks)")
@@ -105,14 +117,15 @@ def _search_cells(
     queries = spread(visits.join(tiling, "cell").select("cell", *query_tiles, "id", "vector", "floor"), *tile)
 
     def search_tile(own_rows: pa.Table, own_queries: pa.Table) -> pa.Table:
-        return _search_tile(projection, k, own_rows, own_queries)
+        return _search_tile(cells, k, own_rows, own_queries)
 
     return rows.groupBy(*tile).cogroup(queries.groupBy(*tile)).applyInArrow(search_tile, from_arrow_schema(_HITS))
 
 
-def _search_tile(projection: Projection, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_tile(cells: Cells, k: int, rows: pa.Table, queries: pa.Table) -> pa.Table:
     if not rows.num_rows:
         return _HITS.empty_table()
+    projection = cells.projection_of(rows["cell"][0].as_py())
     shard = Shard.of(projection, rows["id"].to_numpy(), padded_matrix(rows["vector"], projection.width), k)
     found = []
     for step in queries.combine_chunks().to_batches(_QUERIES_PER_STEP):
@@ -127,22 +140,6 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", *rank, "neighbor_id", "score").where(F.col("rank") <= k)
 
 
-def _project_rows(projection: Projection, vectors: pa.Array) -> tuple[pa.Array]:
-    return (matrix_rows(projection.of_rows(padded_matrix(vectors, projection.width))),)
-
-
-def _cell_of_rows(projection: Projection, cells: KdTree, vectors: pa.Array) -> tuple[np.ndarray]:
-    return (cells.leaves_of(projection.of_rows(padded_matrix(vectors, projection.width))),)
-
-
-def _home_cell(projection: Projection, cells: KdTree, vectors: pa.Array) -> tuple[pa.Array]:
-    return (matrix_rows(cells.leaves_of(projection.of_queries(padded_matrix(vectors, projection.width)))[:, None]),)
-
-
-def _other_cells(projection: Projection, cells: KdTree, vectors: pa.Array, floors: pa.Array) -> tuple[pa.Array]:
-    queries = padded_matrix(vectors, projection.width)
-    points = projection.of_queries(queries)
-    reach = projection.reach(floors.flatten().to_numpy(), projection.best_scores(queries))
-    wanted = cells.leaf_distances(points) <= reach[:, None]
-    wanted[np.arange(len(points)), cells.leaves_of(points)] = False
-    return (list_array(np.nonzero(wanted)[1], offsets_of(wanted.sum(axis=1))),)
+def _placed(projections: list[Projection], vectors: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    numbers, points = project_rows(projections, vectors)
+    return numbers, matrix_rows(points)

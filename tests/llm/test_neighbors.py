@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rulescreen.llm import queries
 from rulescreen.llm.neighbors import Search, nearest_neighbors
+from rulescreen.llm.neighbors.cells import norm_ranges
 from rulescreen.llm.neighbors.projection import Projection, chi_square_quantile
 from rulescreen.llm.neighbors.shard import Shard
 from tests.builders import frame
@@ -48,6 +49,31 @@ def test_on_clustered_vectors_the_search_stops_after_few_leaves(monkeypatch):
     assert recall(list(zip(asked[numbers], [1, 2, 3, 4, 5] * 80, ids, scores)), vectors, asked, 5) >= 0.95
 
 
+def test_norms_are_parted_where_many_rows_would_fall_short_and_into_no_more_ranges_than_allowed():
+    assert norm_ranges([(1.0, 600), (0.999, 400), (3.0, 1), (2.0, 1)], 50, 16) == {1.0: 1000, 3.0: 2}
+    ranges = norm_ranges([(1.01**step, 1000) for step in range(500)], 50, 16)
+    assert (4 < len(ranges) <= 16, sum(ranges.values()), max(ranges)) == (True, 500_000, 1.01**499)
+
+
+def test_one_long_vector_does_not_bring_the_other_clusters_within_reach(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(80, 32)).repeat(50, axis=0) + 0.1 * random.normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 3
+    in_reach, verify = spark.sparkContext.accumulator(0), Shard._verify
+
+    def counting(shard, leaf, asked, points, reach, low):
+        own = shard.points[shard.offsets[leaf] : shard.offsets[leaf + 1]]
+        in_reach.add(int((((points[:, None] - own) ** 2).sum(axis=2) <= reach[:, None]).sum()))
+        return verify(shard, leaf, asked, points, reach, low)
+
+    monkeypatch.setattr(Shard, "_verify", counting)
+    rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = nearest_neighbors(rows.where("vec_id % 50 = 0"), rows, 5, Search(shard_rows=500)).collect()
+    assert recall(found, vectors, range(0, 4000, 50), 5) >= 0.95
+    assert 0 < in_reach.value < 0.05 * 80 * 4000
+
+
 def test_many_cells_shards_and_blocks_with_unequal_norms_and_a_crowd_of_copies(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(900, 12)) * random.uniform(0.2, 3, (900, 1))
