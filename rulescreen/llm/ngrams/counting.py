@@ -8,13 +8,16 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulescreen.llm.arrays import run_offsets
 from rulescreen.llm.ngrams.model import (
+    MAX_SHIPPED_BYTES,
     NGRAM_VALUES,
     NgramModel,
     estimate_discounts,
@@ -22,7 +25,7 @@ from rulescreen.llm.ngrams.model import (
     ngram_table,
     tables_at,
 )
-from rulescreen.llm.ngrams.tables import VOCABULARY, Tables
+from rulescreen.llm.ngrams.tables import MAX_FILES, VOCABULARY, AddShard, Tables
 from rulescreen.llm.ngrams.tallies import RUN_SCHEMA, Tally, merge_runs, merge_tallies, narrowed
 from rulescreen.llm.ngrams.tokens import FIRST_TOKEN_ID, START_ID, Tokens, token_hashes
 from rulescreen.llm.tasks import text_of
@@ -31,6 +34,7 @@ from rulescreen.session import scratch_folder
 from rulescreen.sources.folders import exists
 
 _BLOCK_BYTES = 8 << 20
+_WORD_TOTALS = "tokens long, distinct long"
 _COUNT_CLASSES = ("ones", "twos", "threes", "fours", "others")
 
 
@@ -39,13 +43,14 @@ def train_ngram_model(
     folder: str | None = None,
     order: int = 3,
     text_bytes_per_shard: int = 10 << 20,
+    max_shipped_bytes: int = MAX_SHIPPED_BYTES,
     text_column: str = "text",
 ) -> NgramModel:
     """Count all whole texts into a model in the new ``folder``, by default a scratch folder. Executors must reach it.
 
     A null text counts as an empty one, and a repeated row counts each time. Without any row, the model knows no token
     and gives every text the probability 1. The tables take eight bytes per distinct n-gram. A task's memory follows
-    ``text_bytes_per_shard``, not the size of the corpus.
+    ``text_bytes_per_shard``, not the size of the corpus. See ``make_mappable`` for ``max_shipped_bytes``.
     """
     spark = documents.sparkSession
     folder = folder or scratch_folder(spark, "ngram-model")
@@ -54,19 +59,19 @@ def train_ngram_model(
     texts = documents.select(text_of(text_column).alias("text"))
     (text_bytes,) = documents.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()
     shards = max(math.ceil(text_bytes / text_bytes_per_shard), spark.sparkContext.defaultParallelism)
-    tables = tables_at(spark, f"{folder}/{uuid.uuid4().hex}", shards)
+    tables = tables_at(spark, f"{folder}/{uuid.uuid4().hex}", shards, ((shards - 1) // MAX_FILES).bit_length())
 
     word_runs = texts.mapInArrow(partial(_count_tokens, shards), RUN_SCHEMA)
-    word_totals = _per_shard(word_runs, shards, partial(_write_vocabulary, tables), "tokens long, distinct long")
+    word_totals = _per_shard(word_runs, tables, VOCABULARY, partial(_write_vocabulary, shards), _WORD_TOTALS)
     train_tokens, distinct_tokens = word_totals.groupBy().sum().first()
-    make_mappable(spark, tables, VOCABULARY)
+    make_mappable(spark, folder, tables, [VOCABULARY], max_shipped_bytes)
 
     runs = texts.mapInArrow(partial(_count_ngrams, tables, order), RUN_SCHEMA)
     for size in range(order, 0, -1):
-        runs = _per_shard(runs, shards, partial(_write_order, tables, size, size == order), RUN_SCHEMA)
+        write = partial(_write_order, shards, size, size == order)
+        runs = _per_shard(runs, tables, ngram_table(size), write, RUN_SCHEMA)
     runs.write.format("noop").mode("append").save()
-    for size in range(1, order + 1):
-        make_mappable(spark, tables, ngram_table(size))
+    make_mappable(spark, folder, tables, [*map(ngram_table, range(1, order + 1))], max_shipped_bytes)
 
     schema = ", ".join(f"{name} long" for name in ("size", "total", *_COUNT_CLASSES))
     census = spark.range(shards).mapInArrow(partial(_count_counts, tables, order), schema)
@@ -78,15 +83,30 @@ def train_ngram_model(
     return model
 
 
-def _per_shard(runs: DataFrame, shards: int, finish: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Stream each shard's runs through ``finish`` in a task of its own. An empty run gives every shard its file."""
+def _per_shard(
+    runs: DataFrame, tables: Tables, name: str, finish: Callable[..., Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Write a table with a task per file, which streams one shard's runs after the other through ``finish``.
 
-    def finish_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from finish(key[0].as_py(), batches)
+    An empty run gives every shard its turn.
+    """
+
+    def finish_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_shard = groupby(_cut_between_shards(batches), lambda batch: batch["shard"][0].as_py())
+        for number, shards in groupby(by_shard, lambda group: group[0] >> tables.shard_bits):
+            with tables.writing(name, number) as store:
+                for shard, own in shards:
+                    yield from finish(store, shard, own)
+
+    empty_runs = runs.sparkSession.range(tables.shards, numPartitions=1).selectExpr("id AS shard", "0L AS size")
+    file_number = F.shiftright("shard", tables.shard_bits).cast("int")
+    dealt = runs.unionByName(empty_runs, allowMissingColumns=True).repartitionById(tables.files, file_number)
+    return dealt.sortWithinPartitions("shard").mapInArrow(finish_files, schema)
 
-    empty_runs = runs.sparkSession.range(shards, numPartitions=1).selectExpr("id AS shard", "0L AS size")
-    dealt = runs.unionByName(empty_runs, allowMissingColumns=True).withColumn("shard", F.col("shard").cast("int"))
-    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(finish_group, schema)
+
+def _cut_between_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[start:end] for start, end in pairwise(run_offsets(batch["shard"].to_numpy())))
 
 
 def _count_tokens(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +115,14 @@ def _count_tokens(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     yield merge_tallies((Tally([hashes], [narrowed(counts)]) for hashes, counts in counted), 1, 1).runs(shards)
 
 
-def _write_vocabulary(tables: Tables, shard: int, runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_vocabulary(
+    shards: int, store: AddShard, shard: int, runs: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Shards take turns in giving out ids, each to its most frequent token first. Small ids compress well."""
-    tokens = merge_runs(runs, tables.shards, 1, 1)
+    tokens = merge_runs(runs, shards, 1, 1)
     tokens = tokens[np.argsort(tokens.counts[0], kind="stable")[::-1]]
-    ids = narrowed(FIRST_TOKEN_ID + shard + tables.shards * np.arange(len(tokens)))
-    tables.write(VOCABULARY, shard, tokens.keys, [*tokens.counts, ids])
+    ids = narrowed(FIRST_TOKEN_ID + shard + shards * np.arange(len(tokens)))
+    store(tokens.keys, [*tokens.counts, ids])
     yield pa.record_batch({"tokens": [int(tokens.counts[0].sum())], "distinct": [len(tokens)]})
 
 
@@ -112,17 +134,17 @@ def _count_ngrams(tables: Tables, order: int, batches: Iterator[pa.RecordBatch])
 
 
 def _write_order(
-    tables: Tables, size: int, is_highest: bool, shard: int, runs: Iterator[pa.RecordBatch]
+    shards: int, size: int, is_highest: bool, store: AddShard, _shard: int, runs: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Store a shard of one order, and tell the next lower order about each n-gram's suffix and context.
 
     An n-gram with several start marks is only padding: it is not stored, and hands its whole count to its suffix.
     """
-    ngrams = merge_runs(runs, tables.shards, size, 1 if is_highest else NGRAM_VALUES)
+    ngrams = merge_runs(runs, shards, size, 1 if is_highest else NGRAM_VALUES)
     stored = ngrams[np.flatnonzero(ngrams.keys[1] != START_ID)] if size > 1 else ngrams
-    tables.write(ngram_table(size), shard, stored.keys, stored.counts)
+    store(stored.keys, stored.counts)
     if size > 1:
-        yield merge_tallies([_as_suffixes(ngrams), _as_contexts(stored)], size - 1, NGRAM_VALUES).runs(tables.shards)
+        yield merge_tallies([_as_suffixes(ngrams), _as_contexts(stored)], size - 1, NGRAM_VALUES).runs(shards)
 
 
 def _as_suffixes(ngrams: Tally) -> Tally:

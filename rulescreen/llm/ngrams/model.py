@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rulescreen.llm.ngrams.tables import VOCABULARY, Tables
-from rulescreen.sources.folders import qualified
+from rulescreen.sources.folders import qualified, usage
 
 NGRAM_VALUES = 5
+MAX_SHIPPED_BYTES = 64 << 30
 # The discounts of adjusted counts of 0, 1, 2 and more, where a corpus is too small or odd to estimate them.
 FALLBACK_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
 _SUMMARY = "summary"
@@ -43,25 +44,33 @@ class NgramModel:
         spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(f"{folder}/{_SUMMARY}")
 
 
-def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
-    """Open a model that was trained into ``folder``."""
+def load_ngram_model(spark: SparkSession, folder: str, max_shipped_bytes: int = MAX_SHIPPED_BYTES) -> NgramModel:
+    """Open a model that was trained into ``folder``. See ``make_mappable`` for the bound."""
     summary = json.loads(spark.read.text(f"{folder}/{_SUMMARY}").first().value)
     stored = Tables(**summary.pop("tables"))
-    model = NgramModel(tables_at(spark, f"{folder}/{stored.uri.rpartition('/')[2]}", stored.shards), **summary)
-    for name in [VOCABULARY, *map(ngram_table, range(1, model.order + 1))]:
-        make_mappable(spark, model.tables, name)
+    tables = tables_at(spark, f"{folder}/{stored.uri.rpartition('/')[2]}", stored.shards, stored.shard_bits)
+    model = NgramModel(tables, **summary)
+    make_mappable(spark, folder, tables, [VOCABULARY, *map(ngram_table, range(1, model.order + 1))], max_shipped_bytes)
     return model
 
 
-def tables_at(spark: SparkSession, path: str, shards: int) -> Tables:
+def tables_at(spark: SparkSession, path: str, shards: int, shard_bits: int) -> Tables:
     """Tables on a mounted file system are mapped in place. Those in HDFS or an object store have to be shipped."""
     uri = qualified(spark, path)
-    return Tables(uri, shards, is_shipped=not uri.startswith("file:"))
+    return Tables(uri, shards, shard_bits, is_shipped=not uri.startswith("file:"))
 
 
-def make_mappable(spark: SparkSession, tables: Tables, name: str) -> None:
-    """Have a finished table shipped, where that is needed, to all present and future executors."""
-    if tables.is_shipped:
+def make_mappable(spark: SparkSession, folder: str, tables: Tables, names: Sequence[str], max_bytes: int) -> None:
+    """Have finished tables shipped, where that is needed, to all present and future executors.
+
+    A model whose ``folder`` exceeds ``max_bytes`` is refused rather than left to fill their disks. On a mounted file
+    system nothing is copied, so any size will do.
+    """
+    if not tables.is_shipped:
+        return
+    if (size := usage(spark, folder).bytes) > max_bytes:
+        raise ValueError(f"{folder} has {size} bytes, too many to copy to every executor. Mount it on them instead.")
+    for name in names:
         spark.sparkContext.addFile(tables.folder(name), recursive=True)
 
 

@@ -22,6 +22,8 @@ def score_perplexity(documents: DataFrame, model: NgramModel, text_column: str =
     ``n_tokens`` includes the end token, which is all that a null or empty text has, and ``n_known`` of them occurred in
     training. All unknown words share one more slot of the vocabulary, so scores are finite. ``unigram_log10`` is the
     score of an add-one unigram model of the same training texts, as a yardstick.
+
+    Repeated rows get equal results, an empty table stays empty, and input columns of these names are replaced.
     """
     return with_results(documents, [text_of(text_column)], partial(_score_block, model), _SCORES, _BLOCK_BYTES)
 

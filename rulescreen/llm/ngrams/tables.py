@@ -1,7 +1,10 @@
-"""Tables of counts as sorted hash arrays, one file per shard, which tasks map into memory instead of loading them."""
+"""Tables of counts as a few sorted hash arrays, which tasks map into memory instead of loading them."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,78 +15,126 @@ from rulescreen.llm.arrays import distinct, hash_columns, run_offsets
 from rulescreen.llm.ngrams.tallies import shard_of
 
 VOCABULARY = "words"
+MAX_FILES = 128
+_TRAILER_BYTES = 8
+
+AddShard = Callable[[list[np.ndarray], list[np.ndarray]], None]
+
+
+class MappedFile(NamedTuple):
+    """The entries and value columns of some shards in a row. For each shard, where its own start, and its mask."""
+
+    entries: np.ndarray
+    first_entries: np.ndarray
+    first_columns: np.ndarray
+    pointer_masks: np.ndarray
+    matrix: np.ndarray
 
 
 @dataclass
 class Tables:
     """The folders whose names start with ``uri``. A file holds sorted 64-bit entries and a matrix of value columns.
 
-    In the vocabulary, an entry is a whole hash and the matrix follows the entries. N-grams have few different values,
-    so the matrix lists each once and an entry's low bits point there: eight bytes hold an n-gram and all its counts.
+    The ``shards`` grow with the corpus, since a task counts one at a time in memory. The files do not: each holds two
+    to the power of ``shard_bits`` shards, and that many top bits of an entry tell its shard. So shards that are written
+    one after the other form one sorted array, and a lookup searches at most ``MAX_FILES`` arrays.
+
+    In the vocabulary, the rest of an entry is its hash and the matrix follows the entries. N-grams have few different
+    values, so the matrix lists each once per shard and an entry's low bits point there: eight bytes hold an n-gram and
+    all its counts.
 
     ``is_shipped`` says that Spark copies the folders to each executor, because they cannot be mapped where they lie.
     """
 
     uri: str
     shards: int
+    shard_bits: int
     is_shipped: bool
-    mapped: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, repr=False)
-
-    def write(self, name: str, shard: int, keys: list[np.ndarray], values: list[np.ndarray]) -> None:
-        """Store one shard. The file appears complete or not at all, and a retried task writes the same bytes."""
-        hashes = hash_columns(keys)
-        if name == VOCABULARY:
-            listed = np.argsort(hashes)
-            entries = hashes[listed]
-        else:
-            _, listed, pointers = distinct(hash_columns(values))
-            entries = np.sort(hashes & ~_pointer_mask(len(listed)) | pointers.astype(np.uint64))
+    mapped: dict[tuple[str, int], MappedFile] = field(default_factory=dict, repr=False)
+
+    @property
+    def files(self) -> int:
+        """How many files each table has."""
+        return (self.shards - 1 >> self.shard_bits) + 1
+
+    @contextmanager
+    def writing(self, name: str, number: int) -> Iterator[AddShard]:
+        """Give a function that takes the keys and values of each of a file's shards in turn.
+
+        The file appears complete or not at all, and a retried task writes the same bytes.
+        """
+        directory, matrices = [], []
+
+        def add_shard(keys: list[np.ndarray], values: list[np.ndarray]) -> None:
+            hashes, mask = self._placed(hash_columns(keys), np.uint64(len(directory))), np.uint64(0)
+            if name == VOCABULARY:
+                listed = np.argsort(hashes)
+                entries = hashes[listed]
+            else:
+                _, listed, pointers = distinct(hash_columns(values))
+                mask = np.uint64((1 << max(len(listed) - 1, 0).bit_length()) - 1)
+                entries = np.sort(hashes & ~mask | pointers.astype(np.uint64))
+            first_column = directory[-1][1] + matrices[-1].shape[1] if matrices else 0
+            directory.append((file.tell() // entries.itemsize, first_column, int(mask)))
+            matrices.append(np.array([column[listed] for column in values]))
+            file.write(entries.tobytes())
+
         file_system, folder = FileSystem.from_uri(self.folder(name).replace("s3a://", "s3://", 1))
         file_system.create_dir(folder)
         attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
         with file_system.open_output_stream(attempt) as file:
-            for array in (entries, np.array([column[listed] for column in values])):
+            yield add_shard
+            trailer = file.tell().to_bytes(_TRAILER_BYTES)
+            for array in (np.array(directory, np.int64).T.copy(), np.hstack(matrices)):
                 pa.ipc.write_tensor(pa.Tensor.from_numpy(array), file)
-        file_system.move(attempt, f"{folder}/{shard}.tensors")
+            file.write(trailer)
+        file_system.move(attempt, f"{folder}/{number}.arrays")
 
     def folder(self, name: str) -> str:
-        """Where a table's shards lie. Its last part is unique among models, as Spark requires of shipped folders."""
+        """Where a table's files lie. Its last part is unique among models, as Spark requires of shipped folders."""
         return f"{self.uri}-{name}"
 
-    def arrays(self, name: str, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """A shard's entries and matrix. The workers of a machine share the mapped pages."""
-        if (name, shard) not in self.mapped:
+    def arrays(self, name: str, number: int) -> MappedFile:
+        """One of a table's files. The workers of a machine share the mapped pages."""
+        if (name, number) not in self.mapped:
             uri = self.folder(name)
             folder = SparkFiles.get(uri.rpartition("/")[2]) if self.is_shipped else FileSystem.from_uri(uri)[1]
-            with pa.memory_map(f"{folder}/{shard}.tensors") as file:
-                self.mapped[name, shard] = pa.ipc.read_tensor(file).to_numpy(), pa.ipc.read_tensor(file).to_numpy()
-        return self.mapped[name, shard]
+            with pa.memory_map(f"{folder}/{number}.arrays") as file:
+                entry_bytes = int.from_bytes(file.read_at(_TRAILER_BYTES, file.size() - _TRAILER_BYTES))
+                entries = np.frombuffer(file.read_buffer(entry_bytes), np.uint64)
+                directory, matrix = pa.ipc.read_tensor(file).to_numpy(), pa.ipc.read_tensor(file).to_numpy()
+            self.mapped[name, number] = MappedFile(entries, *directory, matrix)
+        return self.mapped[name, number]
 
     def first_values(self, name: str, shard: int) -> np.ndarray:
         """The first value of every n-gram in a shard."""
-        entries, matrix = self.arrays(name, shard)
-        return matrix[0, entries & _pointer_mask(matrix.shape[1])]
+        number, own = divmod(shard, 1 << self.shard_bits)
+        file = self.arrays(name, number)
+        start, end = np.append(file.first_entries, len(file.entries))[own : own + 2]
+        pointers = file.entries[start:end].view(np.int64) & file.pointer_masks[own]
+        return file.matrix[0, file.first_columns[own] + pointers]
 
     def lookup(self, name: str, keys: list[np.ndarray]) -> np.ndarray:
-        """A column of values for each row of keys, all 0 for an absent one. Each shard is searched once."""
+        """A column of values for each row of keys, all 0 for an absent one. Each file is searched once."""
         wanted, examples, inverse = distinct(hash_columns(keys))
         shards = shard_of([key.take(examples) for key in keys], self.shards)
         by_shard, places = np.argsort(shards, kind="stable"), np.empty(len(wanted), np.int64)
         places[by_shard] = np.arange(len(wanted))
-        groups = np.split(by_shard, run_offsets(shards.take(by_shard))[1:-1])
-        values = np.hstack([self._search(name, int(shards[own[0]]), wanted.take(own)) for own in groups])
+        groups = np.split(by_shard, run_offsets(shards.take(by_shard) >> self.shard_bits)[1:-1])
+        values = np.hstack([self._search(name, shards.take(own), wanted.take(own)) for own in groups])
         return values.take(places.take(inverse), axis=1)
 
-    def _search(self, name: str, shard: int, hashes: np.ndarray) -> np.ndarray:
-        entries, matrix = self.arrays(name, shard)
-        if not len(entries):
-            return np.zeros((len(matrix), len(hashes)), np.uint8)
-        mask = _pointer_mask(1 if name == VOCABULARY else matrix.shape[1])
-        places = np.searchsorted(entries, hashes & ~mask)
-        nearest = entries.take(places, mode="clip")
-        pointers = places if name == VOCABULARY else (nearest & mask).view(np.int64)
-        return matrix.take(pointers, axis=1, mode="clip") * (nearest ^ hashes <= mask)
-
-
-def _pointer_mask(choices: int) -> np.uint64:
-    return np.uint64((1 << max(choices - 1, 0).bit_length()) - 1)
+    def _search(self, name: str, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Look up hashes whose shards all lie in one file."""
+        file = self.arrays(name, int(shards[0]) >> self.shard_bits)
+        if not len(file.entries):
+            return np.zeros((len(file.matrix), len(hashes)), np.uint8)
+        own = shards & np.int64((1 << self.shard_bits) - 1)
+        hashes, masks = self._placed(hashes, own.view(np.uint64)), file.pointer_masks.take(own).view(np.uint64)
+        places = np.searchsorted(file.entries, hashes & ~masks)
+        nearest = file.entries.take(places, mode="clip")
+        pointers = places if name == VOCABULARY else file.first_columns.take(own) + (nearest & masks).view(np.int64)
+        return file.matrix.take(pointers, axis=1, mode="clip") * (nearest ^ hashes <= masks)
+
+    def _placed(self, hashes: np.ndarray, shards_in_file: np.ndarray | np.uint64) -> np.ndarray:
+        return hashes >> self.shard_bits | shards_in_file << 64 - self.shard_bits if self.shard_bits else hashes
