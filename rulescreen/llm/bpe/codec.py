@@ -29,6 +29,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "tex
     The ids are a list, or with ``packed`` one binary of little-endian unsigned 32-bit integers, as training shards
     hold them. A null or empty text has no tokens. A special token's spelling in a text becomes that token. Time is
     linear in the length of a text, even if it is all one word.
+
+    Repeated rows get equal results, an empty table stays empty, and input columns of these names are replaced.
     """
     encoder = _Encoder(vocabulary, character_classes(), packed)
     return with_results(documents, [text_of(text_column)], encoder, encoder.schema, _BLOCK_BYTES)
@@ -38,7 +40,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
     """Add the ``decoded`` text of listed or packed ids, special tokens included.
 
     Null decodes to the empty text. Null and unknown ids are skipped, as is a packed id that is cut short. Bytes that
-    form no character become U+FFFD.
+    form no character become U+FFFD. Repeated rows get equal results, an empty table stays empty, and an input column
+    named ``decoded`` is replaced.
     """
     decoder = partial(_decode_block, pa.array(vocabulary.tokens, pa.large_binary()))
     return with_results(encoded, [F.col(ids_column)], decoder, "decoded string")

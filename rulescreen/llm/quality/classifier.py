@@ -38,7 +38,8 @@ def train_quality_classifier(
 def score_quality(documents: DataFrame, forest: Forest, text_column: str = "text") -> DataFrame:
     """Add ``quality_score``, the probability that the whole text is good, and ``is_good``: at least one half.
 
-    A null, empty or blank text scores 0.
+    A null, empty or blank text scores 0. Repeated rows get equal results, an empty table stays empty, and input columns
+    of these names are replaced.
     """
     scorer = partial(_score_block, forest)
     return with_results(documents, [text_of(text_column)], scorer, "quality_score double, is_good boolean")

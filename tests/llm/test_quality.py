@@ -53,6 +53,30 @@ def test_the_forest_learns_an_interaction_and_its_arrays_equal_a_walk_down_each_
     assert forest.probabilities(matrix[:50]) == pytest.approx([walked(row) for row in matrix[:50]])
 
 
+def test_histograms_grow_the_trees_that_trying_every_cut_grows():
+    generator, settings = np.random.default_rng(1), Boosting(trees=5, depth=3, min_leaf_rows=20)
+    matrix = generator.integers(0, 8, (600, 3)).astype(float)
+    labels = (matrix[:, 0] * matrix[:, 1] + generator.normal(0, 8, 600) > 12).astype(int)
+
+    def grow(rows, depth):
+        def worth(own):
+            return gradients[own].sum() ** 2 / (hessians[own].sum() + settings.penalty)
+
+        cuts = [(rows & (column <= cut), rows & (column > cut)) for column in matrix.T for cut in range(7)]
+        allowed = [sides for sides in cuts if depth and min(map(np.sum, sides)) >= settings.min_leaf_rows]
+        best = max(allowed, key=lambda sides: sum(map(worth, sides)), default=())
+        if sum(map(worth, best)) > worth(rows):
+            return sum(grow(side, depth - 1) for side in best)
+        return rows * gradients[rows].sum() / (hessians[rows].sum() + settings.penalty)
+
+    margins = np.full(600, np.log((labels.sum() + 1) / (601 - labels.sum())))
+    for _ in range(settings.trees):
+        predicted = 1 / (1 + np.exp(-margins))
+        gradients, hessians = labels - predicted, predicted * (1 - predicted)
+        margins = margins + settings.learning_rate * grow(np.ones(600, bool), settings.depth)
+    assert fit_forest(matrix, labels, settings).probabilities(matrix) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_junk_is_told_from_prose_and_odd_rows_get_defined_scores(spark):
     generator, vocabulary = random.Random(0), made_up_words(300)
     good = [prose(generator, vocabulary, generator.randint(20, 90)) for _ in range(60)]
