@@ -24,9 +24,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit two languages about equally. Every learned language stays.
+    """Drop texts that are null, have no letter, or fit no learned language or two about equally.
 
-    If no document names its language, there is nothing to judge by and all stay.
+    Every learned language stays. If no document names its language, there is nothing to judge by and all stay.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -37,7 +37,7 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of exact and near copies, keep one row with its smallest id.
 
-    Texts without words are one class, and rows without an id go.
+    Texts without words are one class, and rows without an id go. Of several rows with that id the smallest text stays.
     """
     return drop_near_duplicates(docs)
 

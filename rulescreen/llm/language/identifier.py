@@ -65,17 +65,19 @@ def train_language_model(
 
 
 def identify_language(
-    documents: DataFrame, model: LanguageModel, min_lead: float = 0.2, text_column: str = "text"
+    documents: DataFrame, model: LanguageModel, min_lead: float = 0.2, max_loss: float = 0.7, text_column: str = "text"
 ) -> DataFrame:
     """Add the ``language`` of the nearest codeword, its ``language_score`` from 0 to 1, and ``is_ambiguous``.
 
     The scores of all languages sum to 1. A text is ambiguous if the best leads the second by less than ``min_lead``;
-    a tie goes to the first in alphabetical order. A text that is null or has no letter is ``und`` with score 0 and
-    ambiguous, and so is every text if no language was learned. Repeated rows get equal results, an empty table stays
-    empty, and input columns of these names are replaced.
+    a tie goes to the first in alphabetical order. It is also ambiguous if even the nearest codeword has a loss above
+    ``max_loss``, as in a language that was never learned: a typical text has 0.47, and one that says nothing has 1.
+
+    A text that is null or has no letter is ``und`` with score 0 and ambiguous, and so is every text if no language was
+    learned. Repeated rows get equal results, an empty table stays empty, and input columns of these names are replaced.
     """
     schema = "language string, language_score double, is_ambiguous boolean"
-    return with_results(documents, [text_of(text_column)], partial(_identify_block, model, min_lead), schema)
+    return with_results(documents, [text_of(text_column)], partial(_identify_block, model, min_lead, max_loss), schema)
 
 
 def _ngram_counts(sample: DataFrame) -> list[np.ndarray]:
@@ -115,12 +117,14 @@ def _collect_matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return matrix
 
 
-def _identify_block(model: LanguageModel, min_lead: float, texts: pa.Array) -> tuple[np.ndarray, ...]:
+def _identify_block(model: LanguageModel, min_lead: float, max_loss: float, texts: pa.Array) -> tuple[np.ndarray, ...]:
     if not model.languages:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.ones(len(texts), bool)
-    odds = np.exp(-_SHARPNESS * weighted_losses(bit_outputs(model.ngram_weights, texts), model.code, model.trust))
+    losses = weighted_losses(bit_outputs(model.ngram_weights, texts), model.code, model.trust)
+    odds = np.exp(-_SHARPNESS * losses)
     scores = np.sort(odds / odds.sum(axis=1, keepdims=True), axis=1)
     best, second = scores[:, -1], scores[:, :-1].max(axis=1, initial=0)
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     nearest = np.where(has_letter, np.array(model.languages, object)[odds.argmax(axis=1)], UNDETERMINED)
-    return nearest, np.where(has_letter, best, 0.0), ~has_letter | (best - second < min_lead)
+    is_ambiguous = ~has_letter | (best - second < min_lead) | (losses.min(axis=1) > max_loss)
+    return nearest, np.where(has_letter, best, 0.0), is_ambiguous

@@ -66,6 +66,14 @@ def test_an_even_mixture_is_ambiguous(spark, model):
     assert 30 < min(flagged) <= max(flagged) < 70
 
 
+def test_languages_that_were_never_learned_are_ambiguous(spark, model):
+    generator = random.Random(3)
+    foreign = [made_up_words(300, generator.sample(SYLLABLES, 14), seed) for seed in range(40)]
+    texts = documents(spark, [prose(generator, words, 200) for words in foreign])
+    by_lead_alone = identify_language(texts, model, max_loss=math.inf).where("is_ambiguous").count()
+    assert identify_language(texts, model).where("is_ambiguous").count() >= 36 > by_lead_alone
+
+
 def test_odd_rows_get_defined_results(spark, model):
     rows = documents(spark, [*ODD_TEXTS, "€ 🙂 ½"]).withColumn("language", F.lit(1))
     found = by_id(identify_language(rows, model))
