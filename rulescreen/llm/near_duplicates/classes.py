@@ -53,4 +53,4 @@ def drop_near_duplicates(
         smallest = F.min_by(row, F.struct(row[text_column], F.to_json(row)))
         once_each = rows.groupBy(row[id_column].alias("id")).agg(smallest.alias("row")).select("row.*")
         kept = kept.join(repeated, id_column, "left_anti").union(once_each)
-    return kept.to(documents.schema)
+    return kept.to(documents.schema.toNullable())
