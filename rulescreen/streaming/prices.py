@@ -15,7 +15,7 @@ from rulescreen.operators.evaluation import evaluate_changes
 from rulescreen.operators.keyed import SLOT_DATES, latest_per_day
 from rulescreen.operators.payloads import newest_usable, parse_payloads, payload_bars, rejected_payloads
 from rulescreen.plans.evaluation import read_rsi_rules
-from rulescreen.session import materialize
+from rulescreen.session import as_table, materialize
 from rulescreen.settings import RSI_PERIODS
 from rulescreen.sources.versioned import VersionedTable
 from rulescreen.streaming.feed import Feed
@@ -81,7 +81,7 @@ def stream_signal_changes(spark: SparkSession, feed: Feed, branch_list: str, out
     """
     alerts = VersionedTable(spark, f"{output}/alerts", ("branch",), _ALERTS)
     closes = _StoredCloses(spark, output)
-    listed = materialize(read_rsi_rules(spark, branch_list))
+    listed = as_table(read_rsi_rules(spark, branch_list))
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         affected = freshness.affected_rules(listed, closes.add(lines, batch_id))

@@ -111,6 +111,17 @@ def test_neither_an_import_between_nights_nor_a_payload_during_one_leaves_a_stal
     assert nights.months_written([MOVING, STEADY]) == set()
 
 
+def test_the_search_for_rules_that_a_store_lacks_decodes_none_of_its_rows(spark, tmp_path, monkeypatch, capsys):
+    nights = Nights(spark, tmp_path)
+    nights.returns.append(frame(spark, [(MOVING, day(0), 1, 0, None)], schemas.DAILY_RETURNS))
+    nights.cells.replace(folders.empty_table(spark, schemas.MONTHLY_METRICS))
+    monkeypatch.setattr(nightly, "_earliest", lambda changes: stop(changes[2].explain()))
+    with pytest.raises(InterruptedError):
+        nights.months_written([MOVING])
+    plan = capsys.readouterr().out
+    assert ("commit#" in plan, "split(" in plan) == (True, False)
+
+
 def test_an_evaluation_from_a_change_date_looks_back_across_gaps_and_thin_months(spark):
     thin = [close if number % 29 == 0 or number > 300 else None for number, close in enumerate(random_walk(330, 1))]
     closes = {"AAA": history("AAA", 330), "BBB": {day(number): close for number, close in enumerate(thin) if close}}
