@@ -35,6 +35,8 @@ SQL_DEFAULTS = {
     # Returns compress very well, so even a small file holds enough rows for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark's small first-level aggregate map only slows down groups by branch, which are many and have long keys.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Split a hot key's join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a history of up to eighty years in a window's memory buffer.
