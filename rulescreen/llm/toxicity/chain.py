@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rulescreen.llm.arrays import find_sorted, owners_of, sigmoid
+from rulescreen.llm.arrays import find_sorted, offsets_of, owners_of, sigmoid
 
 NO_FOLD = -1
 _ENTERING_WORDS = 16
@@ -31,9 +31,21 @@ class Occurrences:
         order = np.argsort(words, kind="stable")
         return cls(len(offsets) - 1, owners_of(offsets)[found[order]], words[order])
 
+    @classmethod
+    def of_places(cls, places: Sequence[np.ndarray]) -> "Occurrences":
+        """From each text's places in the vocabulary. Pairs are sorted in place and kept in 32 bits, to spare memory."""
+        offsets = offsets_of(np.array([len(own) for own in places], np.int64))
+        pairs = np.empty(offsets[-1], np.int64)
+        for row, own in enumerate(places):
+            pairs[offsets[row] : offsets[row + 1]] = own.astype(np.int64) << 32 | row
+        pairs.sort()
+        rows = pairs.astype(np.int32)
+        pairs >>= 32
+        return cls(len(places), rows, pairs.astype(np.int32))
+
     def rows_with(self, word: int) -> np.ndarray:
         """The texts that hold a word."""
-        return self.rows[slice(*np.searchsorted(self.words, [word, word + 1]))]
+        return self.rows[slice(*np.searchsorted(self.words, np.array([word, word + 1], self.words.dtype)))]
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,10 @@
 """Training a toxicity chain on labelled documents, and scoring a corpus with it."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulescreen.functions.sql import named
-from rulescreen.llm.arrays import find_sorted, offsets_of
+from rulescreen.llm.arrays import find_sorted, offsets_of, owners_of
 from rulescreen.llm.sampling import labelled_sample
 from rulescreen.llm.tasks import text_of, with_results
 from rulescreen.llm.texts import list_array, padded_matrix
@@ -57,14 +59,13 @@ def train_toxicity_chain(
     all_labels = F.concat(*(F.slice("seeded", place + 1, 1) for place in found), "labels")
     examples = examples.withColumn("labels", all_labels).drop("seeded")
 
-    picked = _telling_words(examples, len(categories), folds).toArrow()
-    vocabulary = np.unique(picked["word"].to_numpy())
-    by_link = picked.group_by(["category", "left_out"]).aggregate([("word", "list")])
-    keys = zip(by_link["category"].to_pylist(), by_link["left_out"].to_pylist())
-    candidates = {key: np.searchsorted(vocabulary, words.values) for key, words in zip(keys, by_link["word_list"])}
-    narrowed = with_results(examples, [F.col("words")], partial(_keep_words, vocabulary), "words array<long>")
+    fits = list(product(range(len(categories)), [NO_FOLD, *range(folds)]))
+    picked = _telling_words(examples, len(categories), folds, fits).toArrow().sort_by("word")
+    vocabulary, (numbers, offsets) = picked["word"].to_numpy(), _flat_lists(picked["fits"])
+    candidates = {fit: owners_of(offsets)[numbers == number] for number, fit in enumerate(fits)}
+    narrowed = with_results(examples, [F.col("words")], partial(_pack_places, vocabulary), "words binary")
     table = narrowed.toArrow().sort_by("id")
-    texts = Occurrences.of(vocabulary, *_flat_words(table["words"]))
+    texts = Occurrences.of_places([_unpack_places(own.as_py()) for own in table["words"]])
     targets = padded_matrix(table["labels"], len(categories))
     links = fit_links(texts, targets, table["fold"].to_numpy(), candidates, len(vocabulary), sparsity)
     weighed = np.logical_or.reduce([link.word_weights > 0 for link in links])
@@ -86,8 +87,11 @@ def score_toxicity(
     return with_results(documents, [text_of(text_column)], partial(_score_block, chain, passage_words), schema)
 
 
-def _telling_words(examples: DataFrame, categories: int, folds: int) -> DataFrame:
-    """Per ``category`` and ``left_out`` fold, every ``word`` that goes with label 1 more than chance explains."""
+def _telling_words(examples: DataFrame, categories: int, folds: int, fits: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each ``word`` that goes with label 1 more than chance explains, and the numbers of the ``fits`` where it does.
+
+    A fit is a category and the fold that is left out.
+    """
     tallies = {f"texts_{fold}": f"count_if(fold = {fold})" for fold in range(folds)} | {
         f"positive_{category}_{fold}": f"count_if(fold = {fold} AND labels[{category}] = 1)"
         for category in range(categories)
@@ -95,24 +99,25 @@ def _telling_words(examples: DataFrame, categories: int, folds: int) -> DataFram
     }
     totals = examples.agg(*named(**tallies)).first()
 
-    def test_row(category: int, left_out: int) -> str:
+    def test_row(number: int, category: int, left_out: int) -> str:
         texts = [f"texts_{fold}" for fold in range(folds) if fold != left_out]
         positive = [f"positive_{category}_{fold}" for fold in range(folds) if fold != left_out]
         rate = sum(totals[name] for name in positive) / max(sum(totals[name] for name in texts), 1)
-        return f"{category}, {left_out}, {' + '.join(texts)}, {' + '.join(positive)}, {rate}D"
+        return f"{number}, {' + '.join(texts)}, {' + '.join(positive)}, {rate}D"
 
-    tests = [test_row(category, fold) for category in range(categories) for fold in [NO_FOLD, *range(folds)]]
+    tests = [test_row(number, *fit) for number, fit in enumerate(fits)]
     by_word = examples.select("fold", "labels", *named(word="explode(words)")).groupBy("word").agg(*named(**tallies))
     return (
         by_word.where(sum(F.col(f"texts_{fold}") for fold in range(folds)) >= _MIN_POSITIVE_TEXTS)
-        .selectExpr("word", f"stack({len(tests)}, {', '.join(tests)}) AS (category, left_out, texts, positive, rate)")
+        .selectExpr("word", f"stack({len(tests)}, {', '.join(tests)}) AS (fit, texts, positive, rate)")
         .withColumn("deviations", F.expr("try_divide(positive - texts * rate, sqrt(texts * rate * (1 - rate)))"))
         .where(f"positive >= {_MIN_POSITIVE_TEXTS} AND deviations >= {_MIN_DEVIATIONS}")
-        .select("category", "left_out", "word")
+        .groupBy("word")
+        .agg(*named(fits="collect_list(smallint(fit))"))
     )
 
 
-def _flat_words(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
 
 
@@ -120,10 +125,16 @@ def _list_words(texts: pa.Array) -> tuple[pa.Array]:
     return (list_array(*distinct_terms(texts)[:2]),)
 
 
-def _keep_words(vocabulary: np.ndarray, lists: pa.Array) -> tuple[pa.Array]:
-    hashes, offsets = _flat_words(lists)
-    kept, _ = find_sorted(vocabulary, hashes)
-    return (list_array(hashes[kept], np.searchsorted(kept, offsets)),)
+def _pack_places(vocabulary: np.ndarray, lists: pa.Array) -> tuple[list[bytes]]:
+    """Each text's places in the vocabulary, as compressed steps. Its hashes would take several times the memory."""
+    hashes, offsets = _flat_lists(lists)
+    kept, places = find_sorted(vocabulary, hashes)
+    by_text = np.split(places, np.searchsorted(kept, offsets[1:-1]))
+    return ([zlib.compress(np.diff(own, prepend=0).astype(np.int32).tobytes()) for own in by_text],)
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.int32).cumsum(dtype=np.int32)
 
 
 def _score_block(chain: Chain, passage_words: int, texts: pa.Array) -> list[np.ndarray]:
