@@ -4,7 +4,7 @@ See Read, Pfahringer, Holmes and Frank, "Classifier Chains for Multi-label Class
 out-of-fold probabilities of the earlier ones, so it trusts them as far as they hold on texts they have not seen.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,7 @@ from rulescreen.llm.arrays import find_sorted, offsets_of, owners_of, sigmoid
 
 NO_FOLD = -1
 _ENTERING_WORDS = 16
+_PAIRS_PER_STEP = 1 << 19
 _MAX_SWEEPS, _TOLERANCE, _MAX_STEP, _RIDGE = 40, 0.02, 1.0, 0.01
 
 
@@ -32,16 +33,17 @@ class Occurrences:
         return cls(len(offsets) - 1, owners_of(offsets)[found[order]], words[order])
 
     @classmethod
-    def of_places(cls, places: Sequence[np.ndarray]) -> "Occurrences":
-        """From each text's places in the vocabulary. Pairs are sorted in place and kept in 32 bits, to spare memory."""
-        offsets = offsets_of(np.array([len(own) for own in places], np.int64))
-        pairs = np.empty(offsets[-1], np.int64)
-        for row, own in enumerate(places):
-            pairs[offsets[row] : offsets[row + 1]] = own.astype(np.int64) << 32 | row
-        pairs.sort()
-        rows = pairs.astype(np.int32)
-        pairs >>= 32
-        return cls(len(places), rows, pairs.astype(np.int32))
+    def of_places(cls, size: int, vocabulary_size: int, places_of: Callable[[int], np.ndarray]) -> "Occurrences":
+        """From each text's distinct places in the vocabulary. A counting sort needs no memory beside the result."""
+        counts = np.zeros(vocabulary_size, np.int64)
+        for row in range(size):
+            counts[places_of(row)] += 1
+        rows, free = np.empty(counts.sum(), np.min_scalar_type(size)), offsets_of(counts)
+        for row in range(size):
+            places = places_of(row)
+            rows[free[places]] = row
+            free[places] += 1
+        return cls(size, rows, np.repeat(np.arange(vocabulary_size, dtype=np.int32), counts))
 
     def rows_with(self, word: int) -> np.ndarray:
         """The texts that hold a word."""
@@ -58,7 +60,7 @@ class Link:
 
     def probabilities(self, texts: Occurrences, earlier: np.ndarray) -> np.ndarray:
         """The category's probability for each text, given a column of probabilities per earlier category."""
-        from_words = np.bincount(texts.rows, self.word_weights[texts.words], texts.size)
+        from_words = _sums(self.word_weights, texts.words, texts.rows, texts.size)
         return sigmoid(self.intercept + (earlier * self.category_weights).sum(axis=1) + from_words)
 
 
@@ -105,6 +107,12 @@ def fit_links(
     return links
 
 
+def _sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` targets, the sum of the values of the sources that it is paired with, in bounded steps."""
+    steps = (slice(start, start + _PAIRS_PER_STEP) for start in range(0, len(sources), _PAIRS_PER_STEP))
+    return sum((np.bincount(targets[step], values.take(sources[step]), size) for step in steps), np.zeros(size))
+
+
 def _fit_link(
     texts: Occurrences,
     earlier: np.ndarray,
@@ -125,7 +133,7 @@ def _fit_link(
         intercept, weights = _descend(columns, labels, rows, sparsity, intercept, weights)
         link = Link(intercept, weights[:categories], np.bincount(working, weights[categories:], vocabulary_size))
         errors = (labels - link.probabilities(texts, earlier)) * is_used
-        slopes = np.bincount(texts.words, errors[texts.rows], vocabulary_size)
+        slopes = _sums(errors, texts.rows, texts.words, vocabulary_size)
         waiting = np.setdiff1d(candidates[slopes[candidates] > sparsity], working)
         if not len(waiting):
             return link

@@ -65,7 +65,7 @@ def train_toxicity_chain(
     candidates = {fit: owners_of(offsets)[numbers == number] for number, fit in enumerate(fits)}
     narrowed = with_results(examples, [F.col("words")], partial(_pack_places, vocabulary), "words binary")
     table = narrowed.toArrow().sort_by("id")
-    texts = Occurrences.of_places([_unpack_places(own.as_py()) for own in table["words"]])
+    texts = Occurrences.of_places(len(table), len(vocabulary), lambda row: _unpack_places(table["words"][row].as_py()))
     targets = padded_matrix(table["labels"], len(categories))
     links = fit_links(texts, targets, table["fold"].to_numpy(), candidates, len(vocabulary), sparsity)
     weighed = np.logical_or.reduce([link.word_weights > 0 for link in links])
