@@ -1,8 +1,10 @@
 """What jobs store, shuffle and leave to tasks on the way to their results. All rows and files are made up."""
 
+from rulescreen import schemas
 from rulescreen.operators import evaluation
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
-from tests.builders import closes_of, frame, random_walk
+from rulescreen.sources import folders, plain_csv
+from tests.builders import closes_of, day, frame, names_in, random_walk, stop
 from tests.compare import assert_same_rows
 
 
@@ -21,3 +23,18 @@ def test_the_ids_of_a_grid_are_not_stored_with_each_month(spark, monkeypatch):
     columns = "branch", "trade_date", "condition_met", "trade_returns_day"
     assert_same_rows(evaluated.daily_by_month().select(*columns), evaluated.daily().select(*columns))
     assert ["branch" in rows.schema.simpleString() for rows in stored] == [False]
+
+
+def plan_of(rows, capsys):
+    rows.explain()
+    return capsys.readouterr().out
+
+
+def test_many_rule_files_are_renamed_and_read_back_by_tasks(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(folders, "move_over", stop)
+    ids, folder = [*(f"rsi-2-A.X-<-{number}-1-B" for number in range(100)), "_ÖL", ".x"], tmp_path / "rules"
+    daily = frame(spark, [(own, day(0), 1, 0, 1.5) for own in ids], schemas.DAILY_RETURNS)
+    figures = plain_csv.rule_file_figures(plain_csv.write_rule_files(daily, str(folder)), str(folder))
+    assert sorted(figures.collect()) == sorted((own, f"{own}.csv", "2024-01", 1, 1.5) for own in ids)
+    assert names_in(folder) == sorted(f"{own}.csv" for own in ids)
+    assert "Join" not in plan_of(figures, capsys)
