@@ -10,7 +10,7 @@ from rulescreen.operators import bars, freshness, payloads, tickers
 from rulescreen.plans import nightly, prices
 from rulescreen.queries.tables import AS_OF, Tables
 from rulescreen.schemas import BAR_FIELDS
-from rulescreen.session import scratch_folder
+from rulescreen.session import as_table, scratch_folder
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.ledger import read_ledger
 from rulescreen.sources.monthly_store import MONTH_KEY, monthly_store
@@ -122,5 +122,6 @@ def _stored_bars(spark: SparkSession, paths: prices.PricePaths) -> DataFrame:
 
 
 def _mark_refreshed(rows: DataFrame, refreshed: DataFrame, key: str) -> DataFrame:
-    marks = refreshed.select(key, *named(refreshed="true")).distinct()
+    # Stored, so that Spark sees how small the marks are before it shuffles the rows.
+    marks = as_table(refreshed.select(key, *named(refreshed="true")).distinct())
     return rows.join(marks, key, "left").fillna({"refreshed": False})

@@ -1,10 +1,13 @@
 """What jobs store, shuffle and leave to tasks on the way to their results. All rows and files are made up."""
 
+from collections import Counter
+
 from rulescreen import schemas
 from rulescreen.operators import evaluation
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.sources import folders, plain_csv
-from tests.builders import closes_of, day, frame, names_in, random_walk, stop
+from rulescreen.sources.prices import read_bar_lines
+from tests.builders import closes_of, day, frame, names_in, random_walk, stop, write_lines
 from tests.compare import assert_same_rows
 
 
@@ -38,3 +41,12 @@ def test_many_rule_files_are_renamed_and_read_back_by_tasks(spark, tmp_path, mon
     assert sorted(figures.collect()) == sorted((own, f"{own}.csv", "2024-01", 1, 1.5) for own in ids)
     assert names_in(folder) == sorted(f"{own}.csv" for own in ids)
     assert "Join" not in plan_of(figures, capsys)
+
+
+def test_the_longest_histories_of_a_bar_folder_are_read_by_different_tasks(spark, tmp_path):
+    for number in range(128):
+        lines = [f"{day(own):%Y%m%d} 00:00,1" for own in range(300 if number < 8 else 1)]
+        write_lines(tmp_path / f"ticker=T{number:03}" / "part-0.csv", "date,close", *lines)
+    sizes = Counter(read_bar_lines(spark, str(tmp_path)).selectExpr("spark_partition_id()").collect())
+    assert sizes.total() == 8 * 300 + 120
+    assert max(sizes.values()) < sizes.total() / 4
