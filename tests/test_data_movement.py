@@ -5,6 +5,7 @@ from collections import Counter
 from rulescreen import schemas
 from rulescreen.operators import evaluation
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
+from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import folders, plain_csv
 from rulescreen.sources.prices import read_bar_lines
 from tests.builders import closes_of, day, frame, names_in, random_walk, stop, write_lines
@@ -50,3 +51,10 @@ def test_the_longest_histories_of_a_bar_folder_are_read_by_different_tasks(spark
     sizes = Counter(read_bar_lines(spark, str(tmp_path)).selectExpr("spark_partition_id()").collect())
     assert sizes.total() == 8 * 300 + 120
     assert max(sizes.values()) < sizes.total() / 4
+
+
+def test_nightly_totals_spell_a_month_once_and_not_for_each_of_its_days(spark, odd_dir, capsys):
+    plan = plan_of(nightly_update(spark, odd_dir), capsys)
+    counting = [line for line in plan.splitlines() if "partial_count" in line]
+    assert counting
+    assert all("month_start" in line for line in counting)
