@@ -14,6 +14,8 @@ QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 _QUANTILE_ACCURACY = 1000
 # Distinct counts are exact up to 2**14 and have a standard error of 0.8 percent beyond.
 _SKETCH_SIZE_LOG2 = 14
+# A month's distinct days as bits, so that one row is shuffled for all of them. Bit 0 stands for a missing date.
+_DAY_MASK = "bit_or(shiftleft(1L, coalesce(day(trade_date), 0)))"
 
 
 def month_totals(stored: DataFrame, run_id: int) -> DataFrame:
@@ -57,18 +59,19 @@ def branch_contents(branches: DataFrame, stored: DataFrame, shard_rows: DataFram
 
 def append_totals(stored: DataFrame, run_id: int) -> DataFrame:
     """Control totals per branch that set the rows of one run against all others."""
-    days = stored.groupBy("branch", "trade_date").agg(
+    months = stored.groupBy("branch", *named(month_start=month_of("trade_date"))).agg(
         *named(
+            day_mask=_DAY_MASK,
             old_rows=f"count_if(run_id <> {run_id})",
             new_rows=f"count_if(run_id = {run_id})",
             new_sum=f"sum(if(run_id = {run_id}, {finite_or('trade_returns_day', '0D')}, 0D))",
         )
     )
-    return days.groupBy("branch").agg(
+    return months.groupBy("branch").agg(
         *named(
             old_rows="sum(old_rows)",
             appended_rows="sum(new_rows)",
-            stored_dates="count(*)",
+            stored_dates="sum(bit_count(day_mask))",
             appended_factor_sum="sum(new_sum)",
         )
     )

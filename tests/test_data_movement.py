@@ -3,7 +3,7 @@
 from collections import Counter
 
 from rulescreen import schemas
-from rulescreen.operators import evaluation
+from rulescreen.operators import evaluation, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import folders, plain_csv
@@ -58,3 +58,15 @@ def test_nightly_totals_spell_a_month_once_and_not_for_each_of_its_days(spark, o
     counting = [line for line in plan.splitlines() if "partial_count" in line]
     assert counting
     assert all("month_start" in line for line in counting)
+
+
+def shuffles_days(rows, capsys):
+    return any("Exchange" in line and "trade_date" in line for line in plan_of(rows, capsys).splitlines())
+
+
+def test_the_dates_of_an_appended_store_are_counted_without_shuffling_them(spark, capsys):
+    rows = [("a", day(number), 1, 0, 9.0) for number in (0, 0, 30, 366)]
+    rows += [("a", day(number), 2, 0, 2.0) for number in range(30, 70)]
+    totals = store_audits.append_totals(frame(spark, rows, schemas.DAILY_RETURNS), run_id=2)
+    assert not shuffles_days(totals, capsys)
+    assert totals.collect() == [("a", 4, 40, 42, 80.0)]
