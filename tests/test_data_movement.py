@@ -6,7 +6,8 @@ from rulescreen import schemas
 from rulescreen.operators import evaluation, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.queries.prices import nightly_update
-from rulescreen.sources import folders, plain_csv
+from rulescreen.sources import daily_store, folders, plain_csv
+from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.prices import read_bar_lines
 from tests.builders import closes_of, day, frame, names_in, random_walk, stop, write_lines
 from tests.compare import assert_same_rows
@@ -70,3 +71,13 @@ def test_the_dates_of_an_appended_store_are_counted_without_shuffling_them(spark
     totals = store_audits.append_totals(frame(spark, rows, schemas.DAILY_RETURNS), run_id=2)
     assert not shuffles_days(totals, capsys)
     assert totals.collect() == [("a", 4, 40, 42, 80.0)]
+
+
+def test_a_merge_finds_its_files_from_one_row_per_branch_and_file(spark, tmp_path, monkeypatch):
+    store, old = DailyStore(spark, str(tmp_path)), [(own, day(n), 1, 0, 1.0) for own in "ab" for n in range(31)]
+    store.append(frame(spark, old, schemas.DAILY_RETURNS))
+    sizes, mark = [], daily_store._Outdated.mark
+    monkeypatch.setattr(daily_store._Outdated, "mark", lambda own, rows: sizes.append(rows.count()) or mark(own, rows))
+    store.merge(frame(spark, new := [("a", day(9), 2, 1, 2.0)], schemas.DAILY_RETURNS))
+    assert sorted(store.read().collect()) == new + old[31:]
+    assert sizes[0] == 2
