@@ -3,13 +3,13 @@
 from collections import Counter
 
 from rulescreen import schemas
-from rulescreen.operators import evaluation, store_audits
+from rulescreen.operators import bars, evaluation, rsi, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.prices import read_bar_lines
-from tests.builders import closes_of, day, frame, names_in, random_walk, stop, write_lines
+from tests.builders import bar_line, closes_of, day, frame, names_in, random_walk, stop, write_lines
 from tests.compare import assert_same_rows
 
 
@@ -81,3 +81,22 @@ def test_a_merge_finds_its_files_from_one_row_per_branch_and_file(spark, tmp_pat
     store.merge(frame(spark, new := [("a", day(9), 2, 1, 2.0)], schemas.DAILY_RETURNS))
     assert sorted(store.read().collect()) == new + old[31:]
     assert sizes[0] == 2
+
+
+def bars_of(spark, *tickers):
+    lines = [bar_line(n, own, day(n), close) for own in tickers for n, close in enumerate(random_walk(60, own))]
+    return bars.clean_bars(frame(spark, lines, schemas.BAR_LINES))
+
+
+def test_daily_changes_are_computed_once_per_history(spark, capsys):
+    histories = rsi.indicator_histories(bars_of(spark, "A"), [2])
+    read_by_bar = histories.selectExpr("transform(bars, (b, i) -> pct_change[i])")
+    assert max(line.count("transform(bars#") for line in plan_of(read_by_bar, capsys).splitlines()) == 1
+
+
+def test_rsi_texts_from_the_table_are_those_that_spark_spells(spark, tmp_path):
+    periods = range(2, 70)
+    for as_text in (False, True):
+        histories = rsi.indicator_histories(bars_of(spark, "A"), periods, as_text)
+        plain_csv.write_ticker_files(histories, f"{tmp_path}/{as_text}", periods)
+    assert (tmp_path / "True" / "A.csv").read_bytes() == (tmp_path / "False" / "A.csv").read_bytes()
