@@ -8,7 +8,7 @@ from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
-from rulescreen.sources.prices import read_bar_lines
+from rulescreen.sources.prices import read_bar_lines, read_bar_records
 from tests.builders import bar_line, closes_of, day, frame, names_in, random_walk, stop, write_lines
 from tests.compare import assert_same_rows
 
@@ -100,3 +100,13 @@ def test_rsi_texts_from_the_table_are_those_that_spark_spells(spark, tmp_path):
         histories = rsi.indicator_histories(bars_of(spark, "A"), periods, as_text)
         plain_csv.write_ticker_files(histories, f"{tmp_path}/{as_text}", periods)
     assert (tmp_path / "True" / "A.csv").read_bytes() == (tmp_path / "False" / "A.csv").read_bytes()
+
+
+def test_quoted_files_are_read_in_place_whatever_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "copy", stop)
+    notes = {'"é"': "é", '""': None, '"a,""b"""': 'a,"b"', '"a"b': "ab", '""""': '"'}
+    for name in ("A.csv", "_B.csv"):
+        write_lines(tmp_path / name, '"close","note"', *(f'"1.5",{note}' for note in notes))
+    records = read_bar_records(spark, str(tmp_path), ["note"]).select("ticker", "record_no", "close_price", "note")
+    expected = [(ticker, number, 1.5, note) for ticker in ("A", "_B") for number, note in enumerate(notes.values(), 1)]
+    assert sorted(records.collect()) == expected
