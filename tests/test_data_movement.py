@@ -2,13 +2,14 @@
 
 from collections import Counter
 
-from rulescreen import schemas
+from rulescreen import schemas, session
 from rulescreen.operators import bars, evaluation, rsi, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
-from rulescreen.sources.prices import read_bar_lines, read_bar_records
+from rulescreen.sources.keyed_csv import write_csv_per_key
+from rulescreen.sources.prices import BAR_FILE_COLUMNS, read_bar_lines, read_bar_records, write_bars
 from tests.builders import bar_line, closes_of, day, frame, names_in, random_walk, stop, write_lines
 from tests.compare import assert_same_rows
 
@@ -110,3 +111,19 @@ def test_quoted_files_are_read_in_place_whatever_their_names(spark, tmp_path, mo
     records = read_bar_records(spark, str(tmp_path), ["note"]).select("ticker", "record_no", "close_price", "note")
     expected = [(ticker, number, 1.5, note) for ticker in ("A", "_B") for number, note in enumerate(notes.values(), 1)]
     assert sorted(records.collect()) == expected
+
+
+def texts_by_partition(folder):
+    return sorted((path.parent.name, path.read_bytes()) for path in folder.glob("ticker=*/*.csv"))
+
+
+def test_tasks_replace_the_bar_files_of_sparks_writer_by_the_same_texts(spark, tmp_path):
+    small_batches = session.session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    tickers = ["A", "^X", "A/B", "ÖL", "%41+", "K=V", "", "A B", "\"#'*:?\\{[]}<>|"]
+    clean = bars_of(small_batches, *tickers)
+    write_csv_per_key(session.spread(clean, "ticker"), str(tmp_path), "ticker", BAR_FILE_COLUMNS)
+    before = texts_by_partition(tmp_path)
+    write_bars(clean, str(tmp_path))
+    assert texts_by_partition(tmp_path) == before
+    assert len(list(tmp_path.glob("ticker=*/*"))) == len(tickers)
+    assert Counter(row.ticker for row in read_bar_lines(spark, str(tmp_path)).collect()) == dict.fromkeys(tickers, 60)
