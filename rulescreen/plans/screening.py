@@ -15,12 +15,12 @@ from rulescreen.operators.grid_screen import grid_split_metrics
 from rulescreen.operators.indicator_files import indicator_values
 from rulescreen.operators.split import GROSS_FOOTERS, cagr_report, gross_report, split_metrics, survivorship_report
 from rulescreen.plans.grid import GridPaths, read_grid, record_failed_series, record_grid_failures
-from rulescreen.plans.indicators import write_indicators
+from rulescreen.plans.indicators import store_indicators
 from rulescreen.session import materialize, meanwhile
 from rulescreen.settings import CAGR_SPLIT, GROSS_SPLIT, RSI_PERIODS, Split
 from rulescreen.sources.indicators import read_indicator_files
 from rulescreen.sources.lists import read_indicator_spec, read_ticker_list
-from rulescreen.sources.monthly_store import monthly_store, read_cells, read_shard_rows, sharded
+from rulescreen.sources.monthly_store import monthly_store, read_cells, read_shard_rows
 from rulescreen.sources.prices import read_bar_lines
 from rulescreen.sources.reports import write_csv_report
 
@@ -73,7 +73,7 @@ def screen_all_indicators(
     lines = read_bar_lines(spark, prices)
     clean, grid = materialize(bars.clean_bars(lines)), read_grid(spark, lists, lines)
     periods = rsi_periods(read_indicator_spec(spark, lists.indicator_spec)) or RSI_PERIODS[:1]
-    write_indicators(read_ticker_list(spark, lists.signal_list), clean, output, periods)
+    store_indicators(read_ticker_list(spark, lists.signal_list), clean, output, periods)
     own = indicator_values(read_indicator_files(spark, f"{output}/indicators"))
     outside = indicator_values(read_indicator_files(spark, indicators))
     # An earlier run may have left the file of a ticker that has no bars any more.
@@ -85,7 +85,8 @@ def screen_all_indicators(
     failed = rule_set.series.join(evaluation.evaluated_series().select("series_id"), "series_id", "left_anti")
     explained = failed.select(*SERIES_FIELDS, *named(reason="'no_series_on_traded_dates'"))
     with meanwhile(spark, record_failed_series, explained, output):
-        monthly_store(spark, store).replace(sharded(monthly_metrics(evaluation.rule_months()).drop("trading_days")))
+        # The cells come series by series, so each branch lies in one stretch of one file without a sort of all cells.
+        monthly_store(spark, store).replace(monthly_metrics(evaluation.rule_months()).drop("series_id", "trading_days"))
     monthly_store(spark, store).expire()
 
     report = cagr_report(split_metrics(read_cells(spark, store), split), split)

@@ -5,6 +5,7 @@ from collections import Counter
 from rulescreen import schemas, session
 from rulescreen.operators import bars, evaluation, rsi, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
+from rulescreen.plans import indicators
 from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
@@ -127,3 +128,11 @@ def test_tasks_replace_the_bar_files_of_sparks_writer_by_the_same_texts(spark, t
     assert texts_by_partition(tmp_path) == before
     assert len(list(tmp_path.glob("ticker=*/*"))) == len(tickers)
     assert Counter(row.ticker for row in read_bar_lines(spark, str(tmp_path)).collect()) == dict.fromkeys(tickers, 60)
+
+
+def test_indicators_that_tasks_store_equal_those_of_sparks_writer(spark, tmp_path):
+    listed, clean = frame(spark, [(1, "A"), (2, "B")], schemas.TICKER_LINES), bars_of(spark, "A", "B", "C")
+    indicators.write_indicators(listed, clean, f"{tmp_path}/spark", [2, 14, 99])
+    indicators.store_indicators(listed, clean, f"{tmp_path}/tasks", [2, 14, 99])
+    assert texts_by_partition(tmp_path / "tasks/indicators") == texts_by_partition(tmp_path / "spark/indicators")
+    assert len(list(tmp_path.glob("tasks/indicators/*/*"))) == 2
