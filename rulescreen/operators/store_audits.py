@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from rulescreen.functions.dates import month_label, month_of
 from rulescreen.functions.numeric import finite_or
 from rulescreen.functions.sql import named
+from rulescreen.operators.daily import in_months
 from rulescreen.operators.keyed import lookup
 from rulescreen.schemas import CELL_FIELDS
+from rulescreen.session import as_table
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 # A quantile's rank is off by at most one part in this many.
@@ -78,32 +80,30 @@ def append_totals(stored: DataFrame, run_id: int) -> DataFrame:
 
 
 def audit_runs(stored: DataFrame) -> DataFrame:
-    """Per run: its rows, its exact copies, and how many of its days later runs rewrote or contradicted."""
-    written = stored.groupBy("branch", "trade_date", "run_id").agg(
-        *named(rows="count(*)", signal="first(condition_met)", factor="first(trade_returns_day)")
-    )
-    rewritten = (
-        stored.groupBy("branch", "trade_date")
-        .agg(
-            *named(
-                first_run="min(run_id)",
-                last_run="max(run_id)",
-                last_signal="max_by(condition_met, run_id)",
-                last_factor="max_by(trade_returns_day, run_id)",
-            )
-        )
-        .where("last_run > first_run")
-    )
+    """Per run: its rows, its exact copies, and how many of its days later runs rewrote or contradicted.
+
+    Rows are counted by month. Values are compared only in the months of a branch in which two runs share a day.
+    """
+    by_month = stored.groupBy("branch", *named(month_start=month_of("trade_date")), "run_id")
+    months = as_table(by_month.agg(*named(rows="count(*)", day_mask=_DAY_MASK)))
+    repeats = named(shared_days="sum(bit_count(day_mask)) - bit_count(bit_or(day_mask))")
+    contested = as_table(months.groupBy("branch", "month_start").agg(*repeats).where("shared_days > 0"))
+    by_day = in_months(stored, contested).groupBy("branch", "trade_date", "run_id")
+    written = as_table(by_day.agg(*named(signal="first(condition_met)", factor="first(trade_returns_day)")))
+    last = named(last_run="max(run_id)", last_signal="max_by(signal, run_id)", last_factor="max_by(factor, run_id)")
+    compared = lookup(written, written.groupBy("branch", "trade_date").agg(*last), ["branch", "trade_date"])
+    differs = named(differs="NOT (signal <=> last_signal AND factor <=> last_factor)")
+    superseded = compared.where("run_id < last_run").select("run_id", *differs)
     return (
-        lookup(written, rewritten, ["branch", "trade_date"], "left")
+        months.unionByName(superseded, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
             *named(
                 stored_rows="sum(rows)",
                 branches="count(DISTINCT branch)",
-                copies="sum(rows - 1)",
-                superseded="count_if(run_id < last_run)",
-                contradicted="count_if(run_id < last_run AND NOT (signal <=> last_signal AND factor <=> last_factor))",
+                copies="sum(rows - bit_count(day_mask))",
+                superseded="count(differs)",
+                contradicted="count_if(differs)",
             )
         )
     )

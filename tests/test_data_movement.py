@@ -136,3 +136,12 @@ def test_indicators_that_tasks_store_equal_those_of_sparks_writer(spark, tmp_pat
     indicators.store_indicators(listed, clean, f"{tmp_path}/tasks", [2, 14, 99])
     assert texts_by_partition(tmp_path / "tasks/indicators") == texts_by_partition(tmp_path / "spark/indicators")
     assert len(list(tmp_path.glob("tasks/indicators/*/*"))) == 2
+
+
+def test_an_audit_compares_only_the_months_in_which_runs_share_a_day(spark, monkeypatch):
+    rows = [("a", day(number), 1, 0, 1.0) for number in (0, *range(100))]
+    rows += [("a", day(0), 2, 0, 1.0), ("a", day(30), 2, 0, None), ("a", day(100), 2, 0, 1.0), ("b", day(0), 2, 1, 1.0)]
+    compared = inputs_of(monkeypatch, store_audits, "lookup")
+    audit = store_audits.audit_runs(frame(spark, rows, schemas.DAILY_RETURNS))
+    assert sorted(audit.collect()) == [(1, 101, 1, 1, 2, 1), (2, 4, 2, 0, 0, 0)]
+    assert [own.count() for own in compared] == [31 + 2]
