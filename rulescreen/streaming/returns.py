@@ -16,7 +16,7 @@ from rulescreen.functions.dates import month_of, month_starts
 from rulescreen.functions.sql import named, sorted_list
 from rulescreen.operators import daily
 from rulescreen.operators.walk import pick_winners, score_windows, window_bounds
-from rulescreen.session import materialize, rebalance
+from rulescreen.session import rebalance
 from rulescreen.settings import GEOMETRIC_WALK, AnchorWindows, Walk
 from rulescreen.sources.folders import child_names
 from rulescreen.sources.monthly_store import monthly_store
@@ -70,10 +70,9 @@ class _FiledDays:
     folder: str
 
     def add(self, rows: DataFrame) -> tuple[DataFrame, set[date]]:
-        """File a batch, and return it with its months."""
-        batch = materialize(rows.select("*", *named(month_start=month_of("trade_date"))))
-        by_month = rebalance(batch, "month_start").sortWithinPartitions("month_start", "branch")
-        by_month.write.mode("append").partitionBy("month_start").parquet(self.folder)
+        """File a batch, and return it with its months. Reading its landed files again costs less than a copy would."""
+        batch = rows.select("*", *named(month_start=month_of("trade_date")))
+        rebalance(batch, "month_start").write.mode("append").partitionBy("month_start").parquet(self.folder)
         return batch, {row.month_start for row in batch.select("month_start").distinct().collect()}
 
     def of(self, months: Iterable[date]) -> DataFrame:

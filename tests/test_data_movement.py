@@ -1,6 +1,7 @@
 """What jobs store, shuffle and leave to tasks on the way to their results. All rows and files are made up."""
 
 from collections import Counter
+from datetime import date
 
 from rulescreen import schemas, session
 from rulescreen.operators import bars, evaluation, rsi, store_audits
@@ -11,7 +12,9 @@ from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.keyed_csv import write_csv_per_key
 from rulescreen.sources.prices import BAR_FILE_COLUMNS, read_bar_lines, read_bar_records, write_bars
-from tests.builders import bar_line, closes_of, day, frame, names_in, random_walk, stop, write_lines
+from rulescreen.streaming import returns
+from rulescreen.streaming.feed import Feed
+from tests.builders import bar_line, closes_of, day, frame, names_in, random_walk, stop, write_lines, write_table
 from tests.compare import assert_same_rows
 
 
@@ -145,3 +148,17 @@ def test_an_audit_compares_only_the_months_in_which_runs_share_a_day(spark, monk
     audit = store_audits.audit_runs(frame(spark, rows, schemas.DAILY_RETURNS))
     assert sorted(audit.collect()) == [(1, 101, 1, 1, 2, 1), (2, 4, 2, 0, 0, 0)]
     assert [own.count() for own in compared] == [31 + 2]
+
+
+def landed(folder, name, rows):
+    (folder / "landing").mkdir(exist_ok=True)
+    write_table(folder / "landing" / f"{name}.parquet", rows, schemas.DAILY_RETURNS)
+    return Feed(str(folder / "landing"))
+
+
+def test_a_stream_files_a_batch_without_another_copy_of_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", stop)
+    feed = landed(tmp_path, "first", [("a", date(2023, 6, number), 1, 1, 1.1) for number in range(1, 31)])
+    leaders = returns.stream_anchor_leaders(spark, feed, f"{tmp_path}/output")
+    assert sorted((row.anchor.month, row.branch) for row in leaders.collect()) == [(7, "a"), (8, "a"), (9, "a")]
+    assert spark.read.parquet(f"{tmp_path}/output/days").count() == 30
