@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from rulescreen import schemas, session
 from rulescreen.operators import bars, evaluation, rsi, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
@@ -162,3 +164,13 @@ def test_a_stream_files_a_batch_without_another_copy_of_it(spark, tmp_path, monk
     leaders = returns.stream_anchor_leaders(spark, feed, f"{tmp_path}/output")
     assert sorted((row.anchor.month, row.branch) for row in leaders.collect()) == [(7, "a"), (8, "a"), (9, "a")]
     assert spark.read.parquet(f"{tmp_path}/output/days").count() == 30
+
+
+@pytest.mark.parametrize(("last", "scans"), [("é", 0), ("z" * 5000, 1)], ids=["recorded", "too long to record"])
+def test_new_files_are_read_again_only_if_their_footers_lack_the_bounds(spark, tmp_path, monkeypatch, last, scans):
+    store, scanned = DailyStore(spark, str(tmp_path)), inputs_of(monkeypatch, daily_store, "_file_lines")
+    rows = [("a", day(0), 7, 0, 1.0), ("m", day(0), 3, 0, 1.0), (last, day(1), 5, 0, 1.0)]
+    store.append(frame(spark, rows, schemas.DAILY_RETURNS))
+    assert [file[1:] for file in store.manifest().files.values()] == [(202401, "a", last, 3, 7)]
+    assert sorted(store.read().collect()) == rows
+    assert len(scanned) == scans
