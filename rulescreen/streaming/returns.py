@@ -34,8 +34,10 @@ def stream_monthly_metrics(spark: SparkSession, feed: Feed, output: str) -> Data
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         batch, months = filed.add(rows)
         if months:
-            touched = daily.in_months(filed.of(months), daily.touched_months(batch))
-            store.upsert(daily.monthly_metrics(daily.rule_months(touched)), batch_id)
+            # Days are packed before the join, which then shuffles a row per month instead of one per day.
+            packed = daily.rule_months(filed.of(months))
+            touched = packed.join(daily.touched_months(batch), ["branch", "month_start"], "left_semi")
+            store.upsert(daily.monthly_metrics(touched), batch_id)
 
     feed.run(feed.read(spark, schemas.DAILY_RETURNS), on_batch, output)
     return store.read()

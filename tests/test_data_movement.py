@@ -14,6 +14,7 @@ from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
 from rulescreen.sources.keyed_csv import write_csv_per_key
 from rulescreen.sources.prices import BAR_FILE_COLUMNS, read_bar_lines, read_bar_records, write_bars
+from rulescreen.sources.versioned import VersionedTable
 from rulescreen.streaming import returns
 from rulescreen.streaming.feed import Feed
 from tests.builders import bar_line, closes_of, day, frame, names_in, random_walk, stop, write_lines, write_table
@@ -174,3 +175,14 @@ def test_new_files_are_read_again_only_if_their_footers_lack_the_bounds(spark, t
     assert [file[1:] for file in store.manifest().files.values()] == [(202401, "a", last, 3, 7)]
     assert sorted(store.read().collect()) == rows
     assert len(scanned) == scans
+
+
+def test_filed_days_are_packed_before_they_meet_the_touched_months(spark, tmp_path, monkeypatch, capsys):
+    large = session.session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    upsert = VersionedTable.upsert
+    monkeypatch.setattr(VersionedTable, "upsert", lambda own, rows, batch: rows.explain() or upsert(own, rows, batch))
+    feed = landed(tmp_path, "first", [("a", day(0), 1, 1, 9.0), ("a", day(0), 2, 1, 2.0), ("a", day(30), 1, 1, 3.0)])
+    cells = returns.stream_monthly_metrics(large, feed, f"{tmp_path}/output")
+    assert cells.select("branch", "trading_days", "gross_return").collect() == [("a", 2, 6)]
+    plan = capsys.readouterr().out
+    assert plan.index("LeftSemi") < plan.index("partial_max_by")
