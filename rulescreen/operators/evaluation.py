@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from rulescreen.functions.branch_ids import encode_id
 from rulescreen.functions.dates import month_of
 from rulescreen.functions.returns import fires, gross_factor, infinite_as_cash
-from rulescreen.functions.sql import computed_once, named, sorted_list
+from rulescreen.functions.sql import computed_once, named, sorted_list, struct_of
 from rulescreen.operators.balancing import in_even_ranges
 from rulescreen.operators.bars import histories
 from rulescreen.operators.branches import with_failure
 from rulescreen.operators.calendars import PAIR, common_months, trading_months
 from rulescreen.operators.grid import RULES_PER_SERIES, grid_members
 from rulescreen.operators.keyed import lookup, with_bundle
-from rulescreen.operators.rsi import rsi_by_bar, with_rsi
+from rulescreen.operators.rsi import with_rsi
 from rulescreen.operators.streaks import EXTREMES, PREVIOUS_EXTREMES, look_back
 from rulescreen.session import materialize, scatter, spread
 from rulescreen.settings import GRID_DAYS, GRID_DIRECTIONS, GRID_THRESHOLDS
@@ -193,11 +193,18 @@ def _rsi_readings(series: DataFrame, closes: DataFrame) -> DataFrame:
     requests = _shared_out(series, signal_histories, ["indicator_ticker"]).select(
         "wanted", "bars", *named(periods="array_distinct(wanted.period)")
     )
-    value = named(indicator_value="element_at(rsi, int(array_position(periods, period)))")
+    is_start = f"NOT {month_of('dates[i]')} <=> {month_of('get(dates, i - 1)')}"
+    bounds = computed_once(bounds=f"array_append(filter(sequence(0, size(dates) - 1), i -> {is_start}), size(dates))")
+    month = struct_of({name: f"slice({name}, start + 1, bounds[i + 1] - start)" for name in ("dates", "rsi")})
+    months = F.expr(f"inline(transform(slice(bounds, 1, size(bounds) - 1), (start, i) -> {month}))")
+    values = "transform(rsi, bar -> element_at(bar, int(array_position(periods, period))))"
     return (
-        rsi_by_bar(with_rsi(requests), "wanted", "periods")
-        .select("trade_date", "periods", "rsi", F.inline("wanted"))
-        .select(*_REQUEST_FIELDS, "trade_date", *value)
+        with_rsi(requests)
+        .select("wanted", "periods", "rsi", computed_once(dates="bars.trade_date"))
+        .select("*", bounds)
+        .select("wanted", "periods", months)
+        .select("dates", "periods", "rsi", F.inline("wanted"))
+        .select(*_REQUEST_FIELDS, "dates", *named(month_start=month_of("dates[0]"), readings=values))
     )
 
 
@@ -205,11 +212,11 @@ def _given_readings(series: DataFrame, indicators: DataFrame) -> DataFrame:
     keys = ["indicator_ticker", "indicator", "period"]
     packed = (
         indicators.withColumnRenamed("ticker", "indicator_ticker")
-        .groupBy(*keys)
-        .agg(*named(readings="collect_list(struct(trade_date, indicator_value))"))
+        .groupBy(*keys, *named(month_start=month_of("trade_date")))
+        .agg(*named(given="collect_list(struct(trade_date, indicator_value))"))
+        .select(*keys, "month_start", *named(dates="given.trade_date", readings="given.indicator_value"))
     )
-    by_day = _shared_out(series, packed, keys).select("wanted", F.inline("readings"))
-    return by_day.select("trade_date", "indicator_value", F.inline("wanted"))
+    return _shared_out(series, packed, keys).select("month_start", "dates", "readings", F.inline("wanted"))
 
 
 def _shared_out(series: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
@@ -223,12 +230,28 @@ def _shared_out(series: DataFrame, sources: DataFrame, keys: list[str]) -> DataF
 
 
 def _align(readings: DataFrame, closes: DataFrame, longest_streak: int) -> DataFrame:
-    """Keep the readings on which the traded ticker has a close, and give them that close."""
+    """Keep the readings on which the traded ticker has a close, and give them that close.
+
+    Both travel as one row per ``month_start``, whose ``dates`` and ``readings`` are unpacked after the last shuffle.
+    """
+    traded = (
+        spread(closes.select("ticker", "trade_date", "close_price"), "ticker")
+        .groupBy(*named(trading_ticker="ticker", month_start=month_of("trade_date")))
+        .agg(*named(bars="collect_list(struct(trade_date, close_price))"))
+        .select("trading_ticker", "month_start", *named(traded_dates="bars.trade_date", closes="bars.close_price"))
+    )
     # Spark takes exploded rows to be as small as their source; without the hint it would broadcast the readings.
-    traded = closes.select(*named(trading_ticker="ticker"), "trade_date", "close_price").hint("merge")
-    common = readings.where("since IS NULL OR trade_date >= since").join(traded, ["trade_date", "trading_ticker"])
-    kept = common.select("series_id", "period", "days", "trade_date", "indicator_value", "close_price")
-    return look_back(spread(kept, "series_id"), longest_streak)
+    wanted = readings.where(f"since IS NULL OR month_start >= {month_of('since')}").hint("merge")
+    months = spread(lookup(wanted, traded, ["month_start", "trading_ticker"]), "series_id")
+    values = named(indicator_value="readings[day_no]", close_price="closes[bar_no]")
+    kept = (
+        months.sortWithinPartitions("series_id", "month_start")
+        .selectExpr("*", "posexplode_outer(dates) AS (day_no, trade_date)")
+        .select("*", *named(bar_no="int(array_position(traded_dates, trade_date)) - 1"))
+        .where("bar_no >= 0 AND (since IS NULL OR trade_date >= since)")
+        .select("series_id", "period", "days", "trade_date", *values)
+    )
+    return look_back(kept, longest_streak)
 
 
 def _packed(series_days: DataFrame, fields: Sequence[str], **period: str) -> DataFrame:

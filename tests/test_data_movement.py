@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from rulescreen import schemas, session
-from rulescreen.operators import bars, evaluation, rsi, store_audits
+from rulescreen.operators import bars, branches, evaluation, rsi, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.plans import indicators
 from rulescreen.queries.prices import nightly_update
@@ -186,3 +186,17 @@ def test_filed_days_are_packed_before_they_meet_the_touched_months(spark, tmp_pa
     assert cells.select("branch", "trading_days", "gross_return").collect() == [("a", 2, 6)]
     plan = capsys.readouterr().out
     assert plan.index("LeftSemi") < plan.index("partial_max_by")
+
+
+def one_rule_on(closes):
+    ids = frame(closes.sparkSession, [("rsi-2-A->-50-1-B",)], "branch string")
+    return evaluate_rsi(RuleSet.of_rules(branches.well_formed(ids)), closes)
+
+
+def test_calendars_with_gaps_are_aligned_without_shuffling_their_days(spark, capsys):
+    signal = [None if number % 7 == 0 else close for number, close in enumerate(random_walk(100, "a"))]
+    traded = [None if 31 <= number < 62 else close for number, close in enumerate(random_walk(95, "b"))]
+    days = one_rule_on(closes_of(spark, A=signal, B=traded)).series_days
+    assert not shuffles_days(days, capsys)
+    expected = [(day(number), both[1]) for number, both in enumerate(zip(signal, traded)) if None not in both]
+    assert sorted(days.select("trade_date", "close_price").collect()) == expected
