@@ -9,6 +9,7 @@ from rulescreen import schemas, session
 from rulescreen.operators import bars, branches, evaluation, rsi, store_audits
 from rulescreen.operators.evaluation import RuleSet, evaluate_rsi
 from rulescreen.plans import indicators
+from rulescreen.plans.evaluation import run_rows
 from rulescreen.queries.prices import nightly_update
 from rulescreen.sources import daily_store, folders, plain_csv
 from rulescreen.sources.daily_store import DailyStore
@@ -200,3 +201,11 @@ def test_calendars_with_gaps_are_aligned_without_shuffling_their_days(spark, cap
     assert not shuffles_days(days, capsys)
     expected = [(day(number), both[1]) for number, both in enumerate(zip(signal, traded)) if None not in both]
     assert sorted(days.select("trade_date", "close_price").collect()) == expected
+
+
+def test_closes_travel_to_the_daily_store_only_if_it_holds_them(spark, monkeypatch):
+    evaluated = one_rule_on(closes_of(spark, A=[1.0, 2.0, 3.0], B=[4.0, 4.0, 6.0]))
+    stored = inputs_of(monkeypatch, evaluation, "materialize")
+    assert [row.value for row in run_rows(evaluated, 1, value="trade_returns_day").collect()] == [None, 1, 1.5]
+    assert [row.value for row in run_rows(evaluated, 1, value="close_price").collect()] == [4, 4, 6]
+    assert ["close_price" in rows.schema.simpleString() for rows in stored] == [False, True]
