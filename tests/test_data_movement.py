@@ -65,9 +65,8 @@ def test_the_longest_histories_of_a_bar_folder_are_read_by_different_tasks(spark
 
 def test_nightly_totals_spell_a_month_once_and_not_for_each_of_its_days(spark, odd_dir, capsys):
     plan = plan_of(nightly_update(spark, odd_dir), capsys)
-    counting = [line for line in plan.splitlines() if "partial_count" in line]
-    assert counting
-    assert all("month_start" in line for line in counting)
+    assert "trunc(trade_date" in plan
+    assert "cast(trade_date" not in plan
 
 
 def shuffles_days(rows, capsys):
